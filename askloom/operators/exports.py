@@ -241,36 +241,43 @@ def response_cutoff(exports: Exports, body: DataFrame, cutoff: datetime, column:
     return timed.filter(time <= F.lit(in_utc.isoformat()).cast("timestamp_ntz")).select(body.columns)
 
 
-def _side_by_side(exports: Exports, body: DataFrame, *pair: Column | str) -> DataFrame:
-    def last_record(export: Column) -> Column:
-        return F.max_by("cells", F.when(export, F.col("record_no")))
-
-    response, labels = [*exports.keys, "shard", "ResponseID"], F.col("use_labels")
-    paired = body.groupBy(*response, *pair).agg(last_record(labels).alias("labels"), last_record(~labels).alias("codes"))
-    return paired.select(*response, "labels", "codes")
+def _last_records() -> list[Column]:
+    labels = F.col("use_labels")
+    return [
+        F.max_by("cells", F.when(labels, F.col("record_no"))).alias("labels"),
+        F.max_by("cells", F.when(~labels, F.col("record_no"))).alias("codes"),
+    ]
 
 
 def code_label_join(exports: Exports, body: DataFrame) -> DataFrame:
     """Pair every `labels` record with every `codes` record of the same response id.
 
-    Unpaired records stay, and those without an id never pair. This is a full outer join, done in
-    place: the takes of a response are numbered, codes first, and each is sent to meet the numbers
-    of the other export. Copies of a record share their number, and so count once.
+    Unpaired records stay, and those without an id never pair. `labels_again` and `codes_again` mark
+    all pairs of a record but its first.
+
+    This is a full outer join, done in place: the takes of a response are numbered, codes first,
+    and each is sent to meet the numbers of the other export. Copies of a record share their
+    number, and so count once.
     """
-    labels, take = F.col("use_labels"), F.col("take")
-    response = Window.partitionBy(*exports.keys, "shard", "ResponseID", "anonymous").orderBy("use_labels", "record_no")
-    all_takes = response.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    numbered = body.withColumn("anonymous", anonymous_record()).withColumn("take", F.dense_rank().over(response))
-    counted = numbered.withColumns(
-        {"last_code": F.max(F.when(~labels, take)).over(all_takes), "last_label": F.max(F.when(labels, take)).over(all_takes)}
+    response, labels, take = [*exports.keys, "shard", "ResponseID", "anonymous"], F.col("use_labels"), F.col("take")
+    in_order = Window.partitionBy(*response).orderBy("use_labels", "record_no")
+    all_takes = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    last_code, last_label = (F.max(F.when(export, take)).over(all_takes) for export in (~labels, labels))
+    code_takes, label_takes = F.sequence(F.lit(1), "last_code"), F.sequence(F.col("last_code") + 1, "last_label")
+    meetings = (
+        body.withColumn("anonymous", anonymous_record())
+        .withColumn("take", F.dense_rank().over(in_order))
+        .withColumns({"last_code": last_code, "last_label": last_label})
+        .select("*", F.posexplode_outer(F.when(labels, code_takes).otherwise(label_takes)).alias("met", "partner"))
     )
-    code_takes = F.sequence(F.lit(1), "last_code")
-    label_takes = F.sequence(F.col("last_code") + 1, "last_label")
-    met = counted.withColumn("partner", F.explode_outer(F.when(labels, code_takes).otherwise(label_takes)))
-    return _side_by_side(exports, met, "anonymous", F.least(take, "partner"), F.greatest(take, "partner"))
+    again = F.zeroifnull("met") > 0
+    pairs = meetings.groupBy(*response, F.least(take, "partner").alias("low"), F.greatest(take, "partner").alias("high"))
+    return pairs.agg(
+        *_last_records(), F.max(again & labels).alias("labels_again"), F.max(again & ~labels).alias("codes_again")
+    ).drop("anonymous", "low", "high")
 
 
 def final_responses(exports: Exports) -> DataFrame:
     """One row per response id with its last `labels` record and its last `codes` record."""
-    body = export_body(exports, last_takes_only=True)
-    return _side_by_side(exports, body.filter(F.isnotnull("ResponseID") & F.col("has_cells")))
+    body = export_body(exports, last_takes_only=True).filter(F.isnotnull("ResponseID") & F.col("has_cells"))
+    return body.groupBy(*exports.keys, "shard", "ResponseID").agg(*_last_records())

@@ -93,7 +93,9 @@ def responses_long(exports: Exports, cutoff: datetime | None = None, cutoff_colu
     columns = export_columns(exports)
     sized = columns.dropna(subset="label_at").join(filled, keys, "left").fillna(0, ["label_responses", "code_responses"])
     empty = sized.filter(~has_cell(F.col("label_responses") > 0, F.col("code_responses") > 0))
-    rows = column_map_join(exports, paired, columns).select(*keys[1:], *LONG_COLUMNS)
+    # Retakes multiply the cells that pair. A column that only one export has gives one cell per record.
+    is_surplus = (F.col("labels_again") & F.isnull("code_at")) | (F.col("codes_again") & F.isnull("label_at"))
+    rows = column_map_join(exports, paired, columns).filter(~is_surplus).select(*keys[1:], *LONG_COLUMNS)
     return rows.unionByName(empty.select(*keys, "QRecode", "QID", F.col("column_key").alias("CQID")), True)
 
 

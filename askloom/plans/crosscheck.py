@@ -1,30 +1,32 @@
 """A second statement of the jobs' results, as plain SQL for DuckDB over the raw tables.
 
 The SQL shares no code with the jobs and takes the obvious route, cell by cell, however slow. A file
-that builds on others names them in a first line such as `-- uses: final_answers, codebook`.
+that builds on others names them in its first line: `-- uses: final_answers, codebook`. Writing
+`last_takes as kept_responses` there puts one file in the place of another for all that follow.
 """
 
 from __future__ import annotations
 
+import json
+from html.entities import name2codepoint
 from pathlib import Path
 
 _USES = "-- uses:"
 
 
-def _files() -> dict[str, Path]:
-    return {path.stem: path for path in Path(__file__).parent.glob("*/*.sql")}
-
-
 def crosscheck_sql(name: str) -> str:
     """The self-contained query for the result of that name."""
-    files, steps = _files(), {}
-
-    def include(step: str) -> None:
-        text = files[step].read_text(encoding="utf-8")
-        if text.startswith(_USES):
-            for used in text.splitlines()[0].removeprefix(_USES).split(","):
-                include(used.strip())
-        steps.setdefault(step, text)
+    files = {path.stem: path for path in Path(__file__).parent.glob("*/*.sql")}
+    steps: dict[str, str] = {}
+
+    def include(entry: str) -> None:
+        file, _, role = entry.strip().partition(" as ")
+        if (role or file) not in steps:
+            text = files[file].read_text(encoding="utf-8")
+            if text.startswith(_USES):
+                for used in text.splitlines()[0].removeprefix(_USES).split(","):
+                    include(used)
+            steps[role or file] = text.replace("{named_entities}", json.dumps(name2codepoint))
 
     include(name)
     return "WITH " + ",\n".join(f"{step} AS (\n{text})" for step, text in steps.items()) + f"\nSELECT * FROM {name}"
