@@ -118,12 +118,18 @@ def choice_settings(classified: DataFrame) -> DataFrame:
     return _first_values(keyed, CHOICE, F.col("QPath"), "choice_settings")
 
 
-def choice_attributes(leaf_rows: DataFrame) -> DataFrame:
-    """One row per choice with a map of its `choice_attributes`, such as `Display`."""
+def choice_leaves(leaf_rows: DataFrame) -> DataFrame:
+    """The filled leaves that describe a choice, with its `CQID` and the `attribute` that they hold."""
     qpath, setting = F.col("QPath"), F.col("ChoiceSetting")
     filled = leaf_rows.filter(F.col("is_choice") & setting.isNotNull() & F.col("leaf_value").isNotNull())
-    keyed = filled.withColumn("CQID", paths.choice_key(F.col("QID"), qpath))
-    return _first_values(keyed, [*QUESTION, "CQID"], paths.choice_attribute(qpath, setting), "choice_attributes")
+    return filled.withColumns(
+        {"CQID": paths.choice_key(F.col("QID"), qpath), "attribute": paths.choice_attribute(qpath, setting)}
+    )
+
+
+def choice_attributes(leaf_rows: DataFrame) -> DataFrame:
+    """One row per choice with a map of its `choice_attributes`, such as `Display`."""
+    return _first_values(choice_leaves(leaf_rows), [*QUESTION, "CQID"], F.col("attribute"), "choice_attributes")
 
 
 def choice_order(classified: DataFrame) -> DataFrame:
@@ -151,7 +157,7 @@ def question_settings_join(attributes: DataFrame, settings: DataFrame) -> DataFr
 
 def choice_settings_join(choices: DataFrame, settings: DataFrame) -> DataFrame:
     """Add each choice's settings. Settings of choices that no longer exist are dropped."""
-    return choices.join(settings, CHOICE, "left")
+    return choices.join(settings, CHOICE, "left").select(*choices.columns, "choice_settings")
 
 
 def choice_order_join(choices: DataFrame, order: DataFrame) -> DataFrame:
@@ -178,8 +184,13 @@ def described_choices(classified: DataFrame) -> DataFrame:
 
 def widen(rows: DataFrame, **wanted: Sequence[str]) -> DataFrame:
     """Replace each named map column by a column for each of the wanted keys; dots become '_'."""
-    values = {key.replace(".", "_"): F.col(source)[key] for source, keys in wanted.items() for key in keys}
-    return rows.withColumns(values).drop(*wanted)
+    columns = []
+    for name in rows.columns:
+        if name in wanted:
+            columns += [F.col(name)[key].alias(key.replace(".", "_")) for key in wanted[name]]
+        else:
+            columns.append(name)
+    return rows.select(columns)
 
 
 def _most_used_names(rows: DataFrame, how_many: int) -> list[tuple[str, str]]:

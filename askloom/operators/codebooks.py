@@ -63,7 +63,7 @@ def placed_choices(definitions: DataFrame) -> DataFrame:
         .withColumns({"QuestionText": wording(about), **{name: about[name] for name in KIND_COLUMNS}})
         .drop("questions", "about")
     )
-    return with_choices(questions)
+    return with_choices(questions).withColumn("CQID", codebook_key(F.col("CQID"), F.col("QID")))
 
 
 def codebook(definitions: DataFrame) -> DataFrame:
@@ -72,7 +72,7 @@ def codebook(definitions: DataFrame) -> DataFrame:
     Questions in no block are left out, and all page breaks share the one row with `CQID` ''.
     """
     keys = carried(definitions)
-    rows = placed_choices(by_definition(definitions)).withColumn("CQID", codebook_key(F.col("CQID"), F.col("QID")))
+    rows = placed_choices(by_definition(definitions))
     return conform_columns(first_per_key(rows, [*keys, "CQID"], READING_ORDER), keys)
 
 

@@ -219,6 +219,11 @@ def export_body(exports: Exports, last_takes_only: bool = False) -> DataFrame:
     return usable.select(*keys, "shard", *record, response_id, (F.col("use_labels") | F.col("has_codes")).alias("has_cells"))
 
 
+def distinct_records(exports: Exports, body: DataFrame) -> DataFrame:
+    """The records of `export_body`, each once."""
+    return body.dropDuplicates([*exports.keys, "shard", "use_labels", "record_no"])
+
+
 def anonymous_record() -> Column:
     """What tells apart the records of `export_body` that have no id; null for all others."""
     return F.when(F.isnull("ResponseID"), F.struct("use_labels", "record_no"))

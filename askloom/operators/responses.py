@@ -15,6 +15,7 @@ from askloom.functions.keys import response_key
 from askloom.operators.exports import (
     Exports,
     code_label_join,
+    distinct_records,
     export_body,
     export_columns,
     final_responses,
@@ -99,6 +100,31 @@ def responses_long(exports: Exports, cutoff: datetime | None = None, cutoff_colu
     return rows.unionByName(empty.select(*keys, "QRecode", "QID", F.col("column_key").alias("CQID")), True)
 
 
+def _unpivot(exports: Exports, use_labels: bool, position: str) -> DataFrame:
+    records = distinct_records(exports, export_body(exports).filter(F.col("use_labels") == use_labels))
+    columns = export_columns(exports).filter(F.isnotnull(position) & (F.col("QRecode") != ID_COLUMN))
+    cell = exports.cell("cells", position).alias("cell")
+    return join_shards(exports, records, columns).select(*exports.keys, "ResponseID", "QRecode", cell)
+
+
+def unpivot_labels(exports: Exports) -> DataFrame:
+    """The labels export alone as one row per record and column, the id column aside."""
+    return _unpivot(exports, True, "label_at").withColumnRenamed("cell", "TxtRespAnswer")
+
+
+def unpivot_codes(exports: Exports) -> DataFrame:
+    """The codes export alone as one row per record and column, the id column aside."""
+    return _unpivot(exports, False, "code_at").withColumn("NumRespAnswer", numeric_or_blank(F.col("cell"))).drop("cell")
+
+
+def response_id_rows(exports: Exports) -> DataFrame:
+    """The rows that `unpivot_labels` leaves out: one per labels record, with its id as the label."""
+    records = distinct_records(exports, export_body(exports).filter("use_labels"))
+    return records.select(
+        *exports.keys, "ResponseID", F.lit(ID_COLUMN).alias("QRecode"), F.col("ResponseID").alias("TxtRespAnswer")
+    )
+
+
 def wide_to_long(
     labels: DataFrame,
     codes: DataFrame,
