@@ -2,8 +2,9 @@
 
 Survey comments are too short for per-document topic models, so topics are sought in how words
 go together over all answers. Words in one clause go together as a matter of phrasing ("went wrong
-twice"); words in different clauses of an answer do so because they share a subject. Only the
-latter are counted, and the resulting affinities are factorised into topics.
+twice"); words in the front and back half of an answer do so because they share a subject. Only the
+latter are counted, and the resulting affinities are factorised into topics. Filler words go with
+everything alike and drop out, so no language needs a stop list.
 """
 
 from __future__ import annotations
@@ -25,33 +26,29 @@ NO_TOPIC = 0
 _CLAUSE_END = r"[,;:.!?()\n…]+"
 _SHORTEST_WORD = 3
 _FEWEST_ANSWERS = 3
-# Two words are related if they meet this many standard deviations more often than by chance.
-_SIGNIFICANCE = 3.0
+# However long an answer is, its meetings of words weigh no more than this in total.
+_WEIGHT_OF_AN_ANSWER = 50
 _LABEL_WORDS = 6
 _STARTS, _STEPS = 4, 200
 
 
 def _count_meetings(batches: Iterator[pd.DataFrame], index: dict[str, int]) -> Iterator[pd.DataFrame]:
-    """One task's sums of how often two words occur in an answer without ever sharing a clause."""
+    """One task's sums of how often word `a` is in the front half of an answer and `b` in the back."""
     meetings = np.zeros((len(index), len(index)))
-    for clauses in (clauses for batch in batches for clauses in batch["clauses"]):
-        known = [[index[word] for word in clause if word in index] for clause in clauses]
-        used = np.unique([word for clause in known for word in clause]).astype(int)
-        apart = np.ones((len(used), len(used)))
-        for clause in known:
-            at = np.searchsorted(used, clause)
-            apart[at[:, None], at] = 0
-        meetings[used[:, None], used] += apart / (len(clauses) - 1)
+    for batch in batches:
+        for halves in zip(batch["front"], batch["back"]):
+            front, back = ([index[word] for word in half if word in index] for half in halves)
+            if front and back:
+                meetings[np.ix_(front, back)] += min(1, _WEIGHT_OF_AN_ANSWER / (len(front) * len(back)))
     a, b = meetings.nonzero()
     yield pd.DataFrame({"a": a, "b": b, "weight": meetings[a, b]})
 
 
 def _affinities(meetings: np.ndarray) -> np.ndarray:
-    """Pointwise mutual information of the pairs that meet significantly often, else 0."""
-    totals = meetings.sum(axis=1)
-    expected = np.outer(totals, totals) / max(totals.sum(), 1e-12)
-    related = meetings - expected > _SIGNIFICANCE * np.sqrt(expected + 0.25)
-    return np.log(np.divide(meetings, expected, out=np.ones_like(meetings), where=related))
+    """Positive pointwise mutual information, with each count lowered by its standard error."""
+    by_chance = np.outer(meetings.sum(axis=1), meetings.sum(axis=0)) / max(meetings.sum(), 1e-12)
+    observed, expected = meetings + meetings.T, by_chance + by_chance.T
+    return np.log(np.maximum((observed - np.sqrt(observed) + 1) / (expected + 1), 1))
 
 
 def _factorise(affinity: np.ndarray, topics: int, seed: int) -> np.ndarray:
@@ -71,13 +68,13 @@ def _factorise(affinity: np.ndarray, topics: int, seed: int) -> np.ndarray:
 
 def _fit(answers: DataFrame, topics: int, vocabulary_size: int, seed: int) -> tuple[list[str], np.ndarray]:
     """The most used words and their weights in each topic. Both are bounded by `vocabulary_size`."""
-    used = answers.select(F.explode(F.array_distinct(F.flatten("clauses"))).alias("word")).groupBy("word").count()
+    used = answers.select(F.explode(F.array_union("front", "back")).alias("word")).groupBy("word").count()
     common = used.filter(F.col("count") >= _FEWEST_ANSWERS).orderBy(F.desc("count"), "word")
     vocabulary = [row.word for row in common.take(vocabulary_size)]
     if not vocabulary:
         return [], np.zeros((0, topics))
     count = partial(_count_meetings, index={word: at for at, word in enumerate(vocabulary)})
-    partial_sums = answers.select("clauses").filter(F.size("clauses") > 1).mapInPandas(count, "a int, b int, weight double")
+    partial_sums = answers.select("front", "back").filter(F.size("front") > 0).mapInPandas(count, "a int, b int, weight double")
     sums = partial_sums.groupBy("a", "b").agg(F.round(F.sum("weight"), 6).alias("weight")).toArrow()
     meetings = np.zeros((len(vocabulary), len(vocabulary)))
     meetings[sums["a"].to_numpy(), sums["b"].to_numpy()] = sums["weight"].to_numpy()
@@ -90,7 +87,13 @@ def comment_topics(typed: DataFrame, topics: int = 8, vocabulary_size: int = 2_0
     Answers without any topical word, such as numbers and "nothing", get topic 0 and no words.
     """
     pieces = F.transform(F.split("text", _CLAUSE_END), lambda clause: F.array_distinct(words(clause, _SHORTEST_WORD)))
-    answers = materialize(typed.withColumn("clauses", F.filter(pieces, lambda clause: F.size(clause) > 0)))
+    middle = F.floor(F.size("clauses") / 2).cast("int")
+    halves = {
+        "front": F.array_distinct(F.flatten(F.slice("clauses", 1, middle))),
+        "back": F.array_distinct(F.flatten(F.slice("clauses", middle + 1, middle + 1))),
+    }
+    split = typed.withColumn("clauses", F.filter(pieces, lambda clause: F.size(clause) > 0))
+    answers = materialize(split.withColumns(halves).drop("clauses"))
     vocabulary, weights = _fit(answers, topics, vocabulary_size, seed)
     index = {word: at for at, word in enumerate(vocabulary)}
 
@@ -98,7 +101,7 @@ def comment_topics(typed: DataFrame, topics: int = 8, vocabulary_size: int = 2_0
     def assign(word_lists: pd.Series) -> pd.DataFrame:
         found = word_lists.reset_index(drop=True).explode().map(index).dropna()
         evidence = np.zeros((len(word_lists), topics))
-        np.add.at(evidence, found.index.to_numpy(), weights[found.to_numpy(int)])
+        np.add.at(evidence, found.index.to_numpy(), weights[found.to_numpy(int)] ** 2)
         total = evidence.sum(axis=1)
         topic = np.where(total > 0, evidence.argmax(axis=1) + 1, NO_TOPIC)
         return pd.DataFrame({"topic": topic, "topic_share": evidence.max(axis=1) / np.where(total > 0, total, np.nan)})
@@ -107,7 +110,7 @@ def comment_topics(typed: DataFrame, topics: int = 8, vocabulary_size: int = 2_0
         return ", ".join(vocabulary[at] for at in np.argsort(-column, kind="stable")[:_LABEL_WORDS] if column[at] > 0)
 
     labels = F.lit([None, *map(label, weights.T)])
-    assigned = answers.withColumn("found", assign(F.array_distinct(F.flatten("clauses"))))
+    assigned = answers.withColumn("found", assign(F.array_union("front", "back")))
     return assigned.select(
         *typed.columns, "found.topic", F.get(labels, "found.topic").alias("topic_terms"), "found.topic_share"
     )

@@ -148,7 +148,12 @@ def wide_to_long(
     paired = both.groupBy("ResponseID").agg(*(F.first(side, True).alias(side) for side in ("labels", "codes")))
 
     layout = [
-        {"QRecode": name, "import_id": import_ids.get(name), "label_at": at, "code_at": at}
+        {
+            "QRecode": name,
+            "import_id": import_ids.get(name),
+            "label_at": at if name in labels.columns else None,
+            "code_at": at if name in codes.columns else None,
+        }
         for at, name in enumerate(names)
     ]
     layout.append({"QRecode": ID_COLUMN, "label_at": len(names)})

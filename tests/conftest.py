@@ -6,8 +6,9 @@ import pytest
 
 from askloom.session import build_session
 from askloom.sinks.batched import BatchedTable
-
-pytest.register_assert_rewrite("tests.support")
+from tests.odd_account import odd_account
+from tests.plain_archives import PlainPulls
+from tests.support import write_tables
 
 
 def pytest_addoption(parser):
@@ -36,32 +37,35 @@ def sample_dir():
 
 @pytest.fixture(scope="session")
 def odd_tables(request):
-    from tests.odd_account import odd_account
-
     return odd_account(request.config.getoption("--odd-seed"))
 
 
 @pytest.fixture(scope="session")
 def odd_dir(spark, odd_tables, tmp_path_factory):
-    from tests.support import write_tables
-
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables)
 
 
 @pytest.fixture
 def interrupted(monkeypatch):
-    """Run a job so that it is stopped just before its nth write to a stored table."""
+    """Run a job, and stop it just before or just after its first write beyond those allowed."""
 
-    def run(job, writes_allowed):
+    def run(job, writes_allowed, after_writing=False):
         add, left = BatchedTable.add, iter(range(writes_allowed))
 
         def add_or_stop(table, batch, *arguments, **options):
-            if not table.has(batch) and next(left, None) is None:
+            stops = not table.has(batch) and next(left, None) is None
+            if after_writing or not stops:
+                add(table, batch, *arguments, **options)
+            if stops:
                 raise InterruptedError("stopped by the test")
-            add(table, batch, *arguments, **options)
 
         with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
             patch.setattr(BatchedTable, "add", add_or_stop)
             job()
 
     return run
+
+
+@pytest.fixture(scope="session")
+def odd_pulls(spark, odd_tables, tmp_path_factory):
+    return PlainPulls(odd_tables["export_archives"], tmp_path_factory.mktemp("pulls"))
