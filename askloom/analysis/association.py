@@ -20,7 +20,7 @@ def _contingency_tables(exports: Exports, definitions: DataFrame) -> DataFrame:
     the task that forms them.
     """
     columns = columns_of(exports, definitions, is_single_choice()).filter("item = '' and loop_no = ''")
-    coded = read_answers(exports, columns).filter("NumRespAnswer != ''")
+    coded = read_answers(exports.codes_only(), columns).filter("NumRespAnswer != ''")
     forms = coded.groupBy(*RESPONSE).agg(F.sort_array(F.collect_list(F.struct("question_id", "NumRespAnswer"))).alias("form"))
     smallest_codes = F.filter("form", lambda code, at: ~code["question_id"].eqNullSafe(F.get("form", at - 1)["question_id"]))
     pairs = (

@@ -14,7 +14,7 @@ from askloom.operators.exports import Exports, export_columns
 
 def typed_answers(exports: Exports) -> DataFrame:
     """One row per filled text box, with its `text`."""
-    answers = labelled_answers(exports, export_columns(exports).filter(F.col("item").endswith("TEXT")))
+    answers = labelled_answers(exports.labels_only(), export_columns(exports).filter(F.col("item").endswith("TEXT")))
     return answers.select("SurveyID", "ResponseID", "QRecode", "question_id", F.col("TxtRespAnswer").alias("text"))
 
 

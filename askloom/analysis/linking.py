@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from askloom.analysis.common import QUESTION, by_question_id, count_with_respondents
-from askloom.functions.text import normal_wording
+from askloom.functions.documents import parse
+from askloom.functions.headers import position_of
+from askloom.functions.text import html_to_text, normal_wording
 from askloom.operators.exports import Exports, final_responses, per_shard
-from askloom.operators.questions import WORDING_SCHEMA, question_rows, question_texts, wording
+from askloom.operators.questions import WORDING_SCHEMA, display_markup, question_rows, question_texts, wording
 from askloom.operators.respondents import question_columns, responses_with_facts, with_questions_answered
 from askloom.operators.responses import read_answers
 from askloom.operators.scaling import lookup_join
@@ -57,6 +59,45 @@ def unmatched_answer_keys(exports: Exports, codebook: DataFrame) -> DataFrame:
     return unmatched.select(*QUESTION, key, reason.alias("reason"), "cells", "respondents")
 
 
+def repaired_answer_keys(exports: Exports, definitions: DataFrame) -> DataFrame:
+    """Every given answer with `true_CQID`, the key that the questionnaire gives to what was answered.
+
+    An answer's own key is built from its exported code, so it misses the codebook, or hits the wrong
+    row, where choices were recoded, labels equal their codes or a question has sub-questions. Among
+    choices that share a code the label decides, or else the first is taken. An answer that lists
+    several codes gives a row for each. The key is null if no such choice exists.
+    """
+    schema = "Choices map<string,string>, RecodeValues map<string,string>, AdditionalQuestions map<string,string>"
+    questions = by_question_id(question_rows(definitions, schema)).select(*QUESTION, "question.*")
+    choices = questions.withColumns(
+        {
+            "choice_ids": F.coalesce(F.map_keys("Choices"), F.array()),
+            "choice_codes": F.transform(F.map_keys("Choices"), lambda key: F.coalesce(F.col("RecodeValues")[key], key)),
+            "choice_texts": F.transform(F.map_values("Choices"), lambda choice: html_to_text(display_markup(choice))),
+        }
+    ).withColumn("coded_texts", F.zip_with("choice_codes", "choice_texts", lambda code, text: F.array(code, text)))
+
+    question_id = F.col("question_id")
+    sub_id, choice_id = (F.regexp_extract("item", r"\A(?:#([0-9]+))?-([0-9]+)", group) for group in (1, 2))
+    sub_question = parse(F.col("AdditionalQuestions")[sub_id], "Choices map<string,string>")
+    in_sub_question = F.concat(question_id, F.lit("#"), sub_id, F.lit("-"), choice_id)
+    of_column = (
+        F.when(sub_id != "", F.when(F.map_contains_key(sub_question["Choices"], choice_id), in_sub_question))
+        .when(F.array_size("choice_ids") == 0, question_id)
+        .when(F.array_contains("choice_ids", choice_id), F.concat_ws("-", question_id, choice_id))
+    )
+    columns = question_columns(exports).join(choices, QUESTION, "left").withColumn("of_column", of_column)
+
+    lists_choices = (F.col("item") == "") & (F.array_size("choice_ids") > 0)
+    code = F.explode_outer(F.when(lists_choices, F.array_distinct(F.split("raw_code", ","))))
+    by_label = position_of("coded_texts", F.array("code", "TxtRespAnswer"))
+    picked = F.get("choice_ids", F.coalesce(by_label, position_of("choice_codes", F.col("code"))))
+    of_code = F.concat(question_id, F.lit("-"), picked)
+    answers = read_answers(exports, columns).filter("answered").withColumn("code", code)
+    true_key = F.coalesce("of_column", of_code).alias("true_CQID")
+    return answers.select("SurveyID", "ResponseID", "QRecode", "TxtRespAnswer", "CQID", true_key)
+
+
 def question_bank(exports: Exports, definitions: DataFrame) -> DataFrame:
     """The wordings that several surveys ask with the same question type, and how often they are answered."""
     questions = question_rows(definitions, f"{WORDING_SCHEMA}, QuestionType string").select(

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from askloom.analysis.common import QUESTION, RESPONSE, by_question_id, columns_of
-from askloom.functions.cells import numeric_or_blank, plain_number
+from askloom.functions.cells import numeric_or_blank, plain_number, present
 from askloom.functions.headers import ID_COLUMN
-from askloom.operators.exports import Exports, anonymous_record, export_body, export_columns
+from askloom.operators.exports import Exports, anonymous_record, export_body, export_columns, final_responses
 from askloom.operators.questions import question_settings
 from askloom.operators.respondents import answered_columns, question_columns, responses_with_facts, with_column_list
 from askloom.operators.responses import column_map_join, read_answers
@@ -134,6 +136,21 @@ def value_labels(exports: Exports) -> DataFrame:
     return coded.withColumn("is_conflict", has_other_partner(code) | has_other_partner(label))
 
 
+def swallowed_labels(exports: Exports) -> DataFrame:
+    """The labels, such as 'N/A' or 'NA', that people gave but that are read as missing, per column.
+
+    `coded` counts those that came with a real code, which proves that they are an answer option.
+    """
+    markers, marker = exports.missing_markers, F.col("TxtRespAnswer").alias("marker")
+    literal = replace(exports, missing_markers=[""])
+    as_written = column_map_join(literal, final_responses(exports), question_columns(exports))
+    return (
+        as_written.filter(F.col("TxtRespAnswer").isin(*markers))
+        .groupBy("SurveyID", "QRecode", "question_id", marker)
+        .agg(F.count("*").alias("cells"), F.count(present(F.col("raw_code"), markers)).alias("coded"))
+    )
+
+
 def column_profile(exports: Exports) -> DataFrame:
     """Per export column: exact fill counts and length, and a sketch of how many labels differ."""
     label = "TxtRespAnswer"

@@ -119,7 +119,7 @@ def side_by_side_counts(exports: Exports, definitions: DataFrame) -> DataFrame:
     """Picks of each label by sub-question and statement, with the wording of both where it is known."""
     keys = [*QUESTION, "sub_id", "choice_id", "TxtRespAnswer"]
     columns = with_item_parts(export_columns(exports), "#([0-9]+)-([0-9]+)(?:-[0-9]+)?", "sub_id", "choice_id")
-    counts = labelled_answers(exports, columns).groupBy(*keys).agg(F.count("*").alias("picks"))
+    counts = labelled_answers(exports.labels_only(), columns).groupBy(*keys).agg(F.count("*").alias("picks"))
     questions = by_question_id(question_rows(definitions, "AdditionalQuestions map<string,string>"))
     subs = questions.select(*QUESTION, F.inline(members(F.col("question.AdditionalQuestions")))).select(
         *QUESTION,
@@ -147,7 +147,7 @@ def multi_select_reach(exports: Exports, definitions: DataFrame) -> DataFrame:
     several = columns_of(exports, definitions, (F.col("QuestionType") == "MC") & (F.col("Selector") == "MAVR"))
     listed = F.regexp_extract_all("raw_code", F.lit("(?<![^,])[0-9]++(?![^,])"), 0)
     ticked = F.when(F.col("item") == "", listed).when(F.col("num_value") == 1, F.array("choice_id"))
-    ticks = read_answers(exports, with_item_parts(several, "(?:-([0-9]+))?", "choice_id")).select(
+    ticks = read_answers(exports.codes_only(), with_item_parts(several, "(?:-([0-9]+))?", "choice_id")).select(
         *RESPONSE, "question_id", F.explode(ticked).alias("choice")
     )
     ballots = ticks.groupBy(*RESPONSE, "question_id").agg(F.sort_array(F.collect_set("choice")).alias("choices"))
@@ -207,7 +207,7 @@ def click_heatmap(exports: Exports, grid_size: float = 50) -> DataFrame:
     if grid_size <= 0:
         raise ValueError("grid_size must be positive")
     columns = with_item_parts(export_columns(exports), "-xyValues-([xy])", "aspect")
-    clicks = read_answers(exports, columns).groupBy(*RESPONSE, "question_id", "loop_no").agg(
+    clicks = read_answers(exports.codes_only(), columns).groupBy(*RESPONSE, "question_id", "loop_no").agg(
         *(F.floor(_smallest(axis) / grid_size).alias(f"cell_{axis}") for axis in "xy")
     )
     counts = clicks.dropna().groupBy(*QUESTION, "cell_x", "cell_y").agg(F.count("*").alias("clicks"))
@@ -227,7 +227,7 @@ def banner_tables(exports: Exports, definitions: DataFrame) -> DataFrame:
         return heading(field["QRecode"], F.coalesce(value, F.lit(NO_CATEGORY)))
 
     banner = F.array_append(F.transform("columns", category_in), heading(F.lit(ALL), F.lit(ALL)))
-    responses = with_column_list(exports, final_responses(exports), field_columns, "QRecode")
+    responses = with_column_list(exports, final_responses(exports.labels_only()), field_columns, "QRecode")
     picks = column_map_join(exports, responses.withColumn("banner", banner), _whole_question_columns(exports))
     table = [*QUESTION, "field_name", "category"]
     counts = (

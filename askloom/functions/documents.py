@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from askloom.functions.loops import ColumnRule, unfold
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_NODES = "array<struct<path: string, value: string, is_object: boolean>>"
+_NODE = "struct<path: string, value: string, is_object: boolean>"
+_ALL_BUT_BRACES = r'(?:[^{}"]++|"(?:[^"\\]++|\\.)*+")++'
 _ESCAPE_OR_TEXT = r"\\uD[89AB]\w\w\\uD[C-F]\w\w|\\.|[^\\]+"
 
 
@@ -55,6 +56,40 @@ def without_escaped_pairs(json_text: Column) -> Column:
     return F.array_join(F.transform(F.regexp_extract_all(json_text, F.lit(_ESCAPE_OR_TEXT), 0), spell), "")
 
 
+def nesting_depth(json_text: Column) -> Column:
+    """How many objects lie inside each other at the deepest point of a JSON text; 0 for null."""
+
+    def track(depths: Column, brace: Column) -> Column:
+        current = depths[0] + F.when(brace == "{", 1).otherwise(-1)
+        return F.array(current, F.greatest(current, depths[1]))
+
+    braces = F.split(F.regexp_replace(json_text, _ALL_BUT_BRACES, ""), "")
+    return F.zeroifnull(F.aggregate(braces, F.lit([0, 0]), track)[1])
+
+
+def _children(node: Column, keep: ColumnRule | None) -> Column:
+    def child(member: Column, typed: Column) -> Column:
+        value, unquoted = member["value"], string_only(typed).isNull()
+        has_escapes = value.startswith("[") & unquoted & value.contains("\\uD")
+        return F.struct(
+            F.concat_ws(".", node["path"], member["key"]).alias("path"),
+            F.when(has_escapes, without_escaped_pairs(value)).otherwise(value).alias("value"),
+            (value.startswith("{") & unquoted).alias("is_object"),
+        )
+
+    # Only a typed reading tells an object from a string that looks like one. It is rarely needed.
+    text = node["value"]
+    ambiguous = text.contains('":"{') | text.contains('":"[')
+    types = F.coalesce(F.when(ambiguous, F.map_values(parse(text, "map<string,variant>"))), F.array())
+    found = F.zip_with(F.map_entries(parse(text, "map<string,string>")), types, child)
+    return F.coalesce(F.filter(found, keep) if keep else found, F.array())
+
+
+def _leaves_under(node: Column, keep: ColumnRule | None) -> Column:
+    start = F.array(node).cast(f"array<{_NODE}>")
+    return unfold(start, lambda inner: inner["is_object"], lambda inner: _children(inner, keep), nesting_depth(node["value"]))
+
+
 def leaves(json_object: Column, root: Column | None = None, keep: ColumnRule | None = None) -> Column:
     """The leaves of a JSON object at any depth, as `path` and `value` pairs in written order.
 
@@ -62,24 +97,8 @@ def leaves(json_object: Column, root: Column | None = None, keep: ColumnRule | N
     given. Lists are leaves and empty objects give nothing. `keep` sees every node as a struct of
     `path`, `value` and `is_object`; an object that it rejects is never opened.
     """
-
-    def children(node: Column) -> Column:
-        def child(member: Column, typed: Column) -> Column:
-            value, unquoted = member["value"], string_only(typed).isNull()
-            spelled = F.when(value.startswith("[") & unquoted, without_escaped_pairs(value)).otherwise(value)
-            return F.struct(
-                F.concat_ws(".", node["path"], member["key"]).alias("path"),
-                spelled.alias("value"),
-                (value.startswith("{") & unquoted).alias("is_object"),
-            )
-
-        # Only a typed reading tells an object from a string that looks like one. It is rarely needed.
-        text = node["value"]
-        ambiguous = text.contains('":"{') | text.contains('":"[')
-        types = F.when(ambiguous, F.map_values(parse(text, "map<string,variant>")))
-        found = F.zip_with(F.map_entries(parse(text, "map<string,string>")), F.coalesce(types, F.array()), child)
-        return F.coalesce(F.filter(found, keep) if keep else found, F.array())
-
-    start = F.struct(F.lit(None) if root is None else root, json_object, F.lit(True))
-    levels = F.coalesce(F.regexp_count(json_object, F.lit(r"\{")), F.lit(0)) + 1
-    return unfold(F.array(start).cast(_NODES), lambda node: node["is_object"], children, levels)
+    top = F.struct(F.lit(None) if root is None else root, json_object, F.lit(True)).cast(_NODE)
+    if root is not None:
+        return _leaves_under(top, keep)
+    # A whole document is unfolded member by member, so that a deep one does not hold up the others.
+    return F.flatten(F.transform(_children(top, keep), lambda member: _leaves_under(member, keep)))

@@ -13,6 +13,9 @@ ID_COLUMN, OTHER_ID_COLUMN = "ResponseID", "ResponseId"
 # Record 0 of an export names the columns, 1 holds their wording and 2 their import ids.
 NAME_RECORD, IMPORT_RECORD, FIRST_RESPONSE = 0, 2, 3
 
+# Nearly every import cell has this shape, which is far cheaper to match than to parse.
+_USUAL_IMPORT_CELL = r"""\A\{['"]ImportId['"]: ?['"]([\w#-]+)['"]\}\z"""
+
 
 def column_names(cells: Column) -> Column:
     """Unique names for the cells of a name record: a second `Q1` becomes `Q1.1`, a third `Q1.2`."""
@@ -32,7 +35,8 @@ def column_names(cells: Column) -> Column:
 def import_id(cell: Column) -> Column:
     """The `ImportId` string of a header cell, which is JSON in either kind of quotes; else null."""
     text = F.replace(cell, F.lit("'"), F.lit('"'))
-    return F.when(is_json(text), string_only(parse(text, "ImportId variant")["ImportId"]))
+    parsed = F.when(is_json(text), string_only(parse(text, "ImportId variant")["ImportId"]))
+    return F.coalesce(F.get(F.regexp_extract_all(cell, F.lit(_USUAL_IMPORT_CELL), 1), 0), parsed)
 
 
 def position_of(names: Column | str, name: Column | str) -> Column:

@@ -10,34 +10,19 @@ from pyspark.sql import functions as F
 ColumnRule = Callable[[Column], Column]
 
 
-def repeat_while(start: Column, more: ColumnRule, step: ColumnRule, enough: Column) -> Column:
-    """Apply `step` to `start` for as long as `more` holds.
+def repeat(start: Column, step: ColumnRule, times: Column) -> Column:
+    """Apply `step` to `start` as many times as each row needs.
 
-    `enough` is a number of steps that is certain to suffice; spare steps cost next to nothing.
+    Spark copies the state after every step, so `times` should not be much larger than necessary.
     Cast `start` to a declared type, so that its fields may turn null along the way.
     """
+    return F.aggregate(F.array_repeat(F.lit(0), times), start, lambda state, _: step(state))
 
-    def loop(state: Column, done: bool) -> Column:
-        return F.struct(state.alias("state"), F.lit(done).alias("done"))
-
-    def advance(current: Column, _: Column) -> Column:
-        state = current["state"]
-        return (
-            F.when(current["done"], current)
-            .when(more(state), loop(step(state), False))
-            .otherwise(loop(state, True))
-        )
-
-    return F.aggregate(F.array_repeat(F.lit(0), enough), loop(start, False), advance)["state"]
-
-
-def unfold(roots: Column, is_open: ColumnRule, expand: ColumnRule, enough: Column) -> Column:
-    """Replace each open node by the array `expand` makes of it until none is left, keeping order."""
-    return repeat_while(
-        roots,
-        lambda nodes: F.exists(nodes, is_open),
-        lambda nodes: F.flatten(
-            F.transform(nodes, lambda node: F.when(is_open(node), expand(node)).otherwise(F.array(node)))
-        ),
-        enough,
-    )
+
+def unfold(roots: Column, is_open: ColumnRule, expand: ColumnRule, levels: Column) -> Column:
+    """Replace each open node by the array that `expand` makes of it, level by level, keeping order."""
+
+    def one_level(nodes: Column) -> Column:
+        return F.flatten(F.transform(nodes, lambda node: F.when(is_open(node), expand(node)).otherwise(F.array(node))))
+
+    return repeat(roots, one_level, levels)

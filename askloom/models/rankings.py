@@ -55,7 +55,7 @@ def rank_strengths(exports: Exports, definitions: DataFrame) -> DataFrame:
     """
     columns = with_item_parts(columns_of(exports, definitions, F.col("QuestionType") == "RO"), "-([0-9]+)", "choice_id")
     ballot = [*RESPONSE, "question_id", "loop_no"]
-    ranks = read_answers(exports, columns).groupBy(*ballot, "choice_id").agg(F.min("num_value").alias("rank")).dropna()
+    ranks = read_answers(exports.codes_only(), columns).groupBy(*ballot, "choice_id").agg(F.min("num_value").alias("rank")).dropna()
     ballots = ranks.groupBy(*ballot).agg(F.collect_list(F.struct("choice_id", "rank")).alias("ranks"))
     duels = ballots.withColumn("a", F.explode("ranks")).withColumn("b", F.explode("ranks"))
     # A choice also meets itself once per ballot; that row carries its own count and mean rank.

@@ -106,7 +106,7 @@ def rating_imputation(codes: DataFrame) -> DataFrame:
     @F.pandas_udf("array<double>")
     def predict(answers: pd.DataFrame) -> pd.Series:
         predicted = predict_from_others(answers.to_numpy(float), means, covariance)[:, : len(RATING_COLUMNS)]
-        return pd.Series(list(predicted.clip(LOWEST_RATING, HIGHEST_RATING)))
+        return pd.Series(list(predicted.clip(LOWEST_RATING, HIGHEST_RATING).round(6)))
 
     side_by_side = responses.select(
         "response_id",

@@ -53,6 +53,14 @@ class Exports:
         """The cell of a record at a position; null if it is missing or the record too short."""
         return present(F.get(record, position), self.missing_markers)
 
+    def labels_only(self) -> Exports:
+        """Without the responses of the codes export, which halves the work of a report on labels."""
+        return replace(self, records=self.records.filter("use_labels"))
+
+    def codes_only(self) -> Exports:
+        """Without the responses of the labels export. Its header still names the questions."""
+        return replace(self, records=self.records.filter("not use_labels"))
+
     def only(self, surveys: DataFrame) -> Exports:
         """The exports of some surveys. Other records drop out when they find no header."""
         return replace(self, headers=self.headers.join(surveys, "SurveyID", "left_semi"))

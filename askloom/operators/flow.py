@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from askloom.functions.documents import parse
+from askloom.functions.documents import nesting_depth, parse
 from askloom.functions.loops import unfold
 from askloom.operators.definitions import carried, flow_list
 
@@ -94,7 +94,7 @@ def flow_tree(definitions: DataFrame) -> DataFrame:
         return F.concat(F.array(opened), _subflow(node["children"], node))
 
     keys = carried(definitions)
-    levels = F.regexp_count(F.array_join("flow", ""), F.lit(r"\["))
+    levels = F.array_max(F.transform("flow", nesting_depth))
     nodes = unfold(_subflow(F.col("flow"), None), lambda node: node["children"].isNotNull(), with_children, levels)
     visits = definitions.select(*keys, flow_list().alias("flow")).select(
         *keys, F.posexplode(nodes).alias("visit_no", "node")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from askloom.operators.scaling import lookup_join
-from askloom.session import materialize, ship_with_tasks
+from askloom.session import materialize, materialize_table, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -27,12 +27,12 @@ def follow_links(nodes: DataFrame, starts: DataFrame, group: str, node: str, lin
     a link spans, so a chain of a million nodes takes twenty passes and never sits in one task.
     """
     key = [group, node]
-    nodes = materialize(nodes.join(starts.select(*key, F.lit(True).alias("visited")), key, "left").fillna(False))
+    nodes = materialize_table(nodes.join(starts.select(*key, F.lit(True).alias("visited")), key, "left").fillna(False))
     state, found = nodes.select(*key, "visited", F.col(link).alias("jump")), None
     while True:
         targets = state.select(group, F.col(node).alias("jump"), F.col("jump").alias("onward"))
         arrivals = state.filter("visited").select(group, F.col("jump").alias(node), F.lit(True).alias("arrived"))
-        state = materialize(
+        state = materialize_table(
             state.join(targets, [group, "jump"], "left")
             .join(arrivals.distinct(), key, "left")
             .select(*key, F.coalesce("arrived", "visited").alias("visited"), F.col("onward").alias("jump"))
@@ -72,13 +72,13 @@ def connected_components(edges: DataFrame, few_edges: int = FEW_EDGES) -> DataFr
     for seed in count():
         ends = edges.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
         lowest = F.least(*(F.struct(F.xxhash64(end, F.lit(seed)).alias("luck"), F.col(end).alias("id")) for end in "ab"))
-        merged = materialize(ends.groupBy("node").agg(F.min(lowest)["id"].alias("component")))
+        merged = materialize_table(ends.groupBy("node").agg(F.min(lowest)["id"].alias("component")))
         merges.append(merged)
         for end in "ab":
             renamed = lookup_join(edges, merged.withColumnRenamed("node", end), [end])
             edges = renamed.drop(end).withColumnRenamed("component", end)
         between = edges.filter("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        edges = materialize(between.distinct())
+        edges = materialize_table(between.distinct())
         if (left := edges.count()) <= few_edges:
             break
     if left:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from askloom.functions.documents import members, parse
 from askloom.functions.headers import position_of
-from askloom.functions.loops import ColumnRule, repeat_while
+from askloom.functions.loops import ColumnRule, repeat
 from askloom.functions.text import html_to_text
 from askloom.operators.blocks import BLOCK_SCHEMA, ELEMENT_SCHEMA
 from askloom.operators.definitions import block_map, is_readable, question_map
@@ -55,7 +55,7 @@ def _reachable(definitions: DataFrame, schema: str, links_of: ColumnRule, about:
 
     def search_from(qid: Column, direct: Column) -> Column:
         start = F.struct(F.array(), F.array(), direct, F.lit(1)).cast(_SEARCH)
-        done = repeat_while(start, lambda search: F.size(search["frontier"]) > 0, widen, F.size("ids") + 1)
+        done = repeat(start, widen, F.when(F.size(direct) > 0, F.col("longest_path")).otherwise(0))
 
         def row(target: Column, hops: Column) -> Column:
             fields = {"QID": qid, "target": target, "hops": hops, "target_at": position_of("ids", target)}
@@ -69,6 +69,7 @@ def _reachable(definitions: DataFrame, schema: str, links_of: ColumnRule, about:
         .withColumn("listed", members(F.col("listed")))
         .withColumns({"ids": F.col("listed.key"), "questions": F.transform("listed.value", lambda q: parse(q, schema))})
         .withColumn("links", F.transform("questions", links_of))
+        .withColumn("longest_path", F.size(F.filter("links", lambda direct: F.size(direct) > 0)))
         .select("SurveyID", F.inline(F.flatten(F.zip_with("ids", "links", search_from))))
     )
 

@@ -10,7 +10,7 @@ from askloom.functions.headers import NAME_RECORD, column_names, position_of
 from askloom.operators.exports import Exports, final_responses, join_shards, open_exports
 from askloom.operators.responses import read_answers
 from askloom.operators.scaling import lookup_join, spread, with_group_values, with_previous
-from askloom.session import materialize
+from askloom.session import materialize, materialize_table
 from askloom.sources.archives import export_records, inspect_archives
 
 PULL = ["SurveyID", "pull_id"]
@@ -66,12 +66,12 @@ def latest_pulls(verdicts: DataFrame) -> DataFrame:
 
 def open_pulls(archives: DataFrame, pulls: DataFrame) -> Exports:
     """Unpack the archives of some pulls, once, as exports keyed by survey and pull."""
-    return open_exports(materialize(export_records(archives.join(pulls, PULL, "left_semi"))), PULL)
+    return open_exports(materialize_table(export_records(archives.join(pulls, PULL, "left_semi"))), PULL)
 
 
 def open_latest_pulls(archives: DataFrame, verdicts: DataFrame) -> Exports:
     """Unpack each survey's last usable pull. Earlier pulls are never split into records."""
-    return open_exports(materialize(export_records(archives.join(latest_pulls(verdicts), PULL, "left_semi"))))
+    return open_exports(materialize_table(export_records(archives.join(latest_pulls(verdicts), PULL, "left_semi"))))
 
 
 def pulled_answers(pulls: Exports) -> DataFrame:

@@ -19,6 +19,8 @@ from askloom.operators.exports import (
     export_body,
     export_columns,
     final_responses,
+    header_columns,
+    is_response,
     join_shards,
     response_cutoff,
     with_column_keys,
@@ -82,22 +84,24 @@ def responses_long(exports: Exports, cutoff: datetime | None = None, cutoff_colu
     A labels column that gets no cell keeps one row without a response, so that an empty survey
     still shows its columns.
     """
-    keys, body = list(exports.keys), export_body(exports)
-    filled = exports.headers.select(*keys, "label_responses", "code_responses")
+    keys, body, headers = list(exports.keys), export_body(exports), exports.headers
+    sizes = {"label_responses": F.col("use_labels"), "code_responses": ~F.col("use_labels")}
     if cutoff is not None:
         body = response_cutoff(exports, body, cutoff, cutoff_column)
-    paired = code_label_join(exports, body)
-    if cutoff is not None:
-        filled = paired.groupBy(*keys).agg(
-            F.count("labels").alias("label_responses"), F.count("codes").alias("code_responses")
-        )
-    columns = export_columns(exports)
-    sized = columns.dropna(subset="label_at").join(filled, keys, "left").fillna(0, ["label_responses", "code_responses"])
-    empty = sized.filter(~has_cell(F.col("label_responses") > 0, F.col("code_responses") > 0))
+        counts = (F.count_if(export & is_response()).alias(name) for name, export in sizes.items())
+        headers = headers.drop(*sizes).join(body.groupBy(*keys).agg(*counts), keys, "left")
+
+    cells = column_map_join(exports, code_label_join(exports, body), export_columns(exports))
     # Retakes multiply the cells that pair. A column that only one export has gives one cell per record.
     is_surplus = (F.col("labels_again") & F.isnull("code_at")) | (F.col("codes_again") & F.isnull("label_at"))
-    rows = column_map_join(exports, paired, columns).filter(~is_surplus).select(*keys[1:], *LONG_COLUMNS)
-    return rows.unionByName(empty.select(*keys, "QRecode", "QID", F.col("column_key").alias("CQID")), True)
+    rows = cells.filter(~is_surplus).select(*keys[1:], *LONG_COLUMNS)
+
+    unanswered = headers.fillna(0, list(sizes)).filter("label_responses = 0")
+    empty_columns = header_columns(unanswered, [*keys, "code_responses"]).filter(
+        "label_at is not null and (code_at is null or code_responses = 0)"
+    )
+    placeholders = empty_columns.select(*keys, "QRecode", "QID", F.col("column_key").alias("CQID"))
+    return rows.unionByName(placeholders, allowMissingColumns=True)
 
 
 def _unpivot(exports: Exports, use_labels: bool, position: str) -> DataFrame:

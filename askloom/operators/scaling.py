@@ -19,11 +19,13 @@ def spread(scan: DataFrame) -> DataFrame:
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join many rows with few rows per key, so that Spark can split the tasks of a hot key.
 
-    Adaptive execution splits a skewed join only if both sides come straight from the join's own
-    shuffle, which an aggregate by the same key would skip. Rebalancing restores that shuffle, and
-    measures the lookup before Spark decides whether it is small enough to broadcast.
+    Adaptive execution leaves a skewed join alone if it shares its shuffle with an aggregate by the
+    same key, before or after it. Joining on the key's hash as well gives it a shuffle of its own.
+    Whether the lookup is small enough to be broadcast instead is left to Spark's size check.
     """
-    return rows.join(lookup.hint("rebalance"), list(on), how)
+    key_hash = F.xxhash64(*on)
+    joined = rows.withColumn("_hash", key_hash).join(lookup.withColumn("_hash", key_hash), ["_hash", *on], how)
+    return joined.drop("_hash")
 
 
 def with_previous(

@@ -40,6 +40,11 @@ def value_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.value_labels(read_exports(spark, data_dir))
 
 
+def swallowed_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the real answers, such as "N/A", that are lost because they look like a missing value."""
+    return quality.swallowed_labels(read_exports(spark, data_dir))
+
+
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every export column: how full it is, how long its labels get and about how many differ."""
     return quality.column_profile(read_exports(spark, data_dir))

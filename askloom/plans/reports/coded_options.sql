@@ -1,6 +1,6 @@
 -- uses: final_answers, question_members, question_settings, plain_texts
 -- The choices and scale points of the surveys that have answers, with the code that exports use.
-SELECT o.SurveyID, o.QID AS question_id, QuestionType, Selector, o.holder, o.member_id AS option_id,
+SELECT o.SurveyID, o.QID AS question_id, QuestionType, Selector, o.holder, o.member_id AS option_id, o.written_at,
        coalesce(r.member ->> '$', o.member_id) AS code, coalesce(plain, '') AS option_text,
        row_number() OVER (PARTITION BY o.SurveyID, o.QID, o.holder, code ORDER BY o.written_at) = 1 AS gets_picks
 FROM question_members o

@@ -10,6 +10,11 @@ from askloom.operators.respondents import responses_with_facts
 from askloom.plans.inputs import read_definitions, read_exports, read_versions
 
 
+def _labelled_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The responses that have facts at all: those in a labels export."""
+    return responses_with_facts(read_exports(spark, data_dir).labels_only())
+
+
 def option_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how many respondents picked each option, with the question's wording."""
     return tabulation.option_counts(read_exports(spark, data_dir), read_definitions(spark, data_dir))
@@ -92,7 +97,7 @@ def question_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fieldwork_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each survey's responses day by day, empty days included."""
-    return fieldwork.fieldwork_progress(responses_with_facts(read_exports(spark, data_dir)))
+    return fieldwork.fieldwork_progress(_labelled_responses(spark, data_dir))
 
 
 def recommend_score_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,12 +107,12 @@ def recommend_score_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_panel_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many different panel members answered in each month, each year and overall."""
-    return fieldwork.panel_reach(responses_with_facts(read_exports(spark, data_dir)))
+    return fieldwork.panel_reach(_labelled_responses(spark, data_dir))
 
 
 def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median, 90th and 99th percentile of the time it takes to finish each survey."""
-    return fieldwork.duration_quantiles(responses_with_facts(read_exports(spark, data_dir)))
+    return fieldwork.duration_quantiles(_labelled_responses(spark, data_dir))
 
 
 def comment_top_terms(spark: SparkSession, data_dir: str, how_many: int = 10) -> DataFrame:

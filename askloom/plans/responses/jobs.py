@@ -65,6 +65,11 @@ def answers_with_codebook(spark: SparkSession, data_dir: str) -> DataFrame:
     return linking.answers_with_codebook(read_exports(spark, data_dir), codebook)
 
 
+def repaired_answer_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every answer the key of the choice that was really picked, undoing recodes."""
+    return linking.repaired_answer_keys(read_exports(spark, data_dir), read_definitions(spark, data_dir))
+
+
 def answers_wide(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give the cleaned answers as one row per respondent, for statistics packages.
 

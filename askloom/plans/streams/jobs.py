@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from askloom.operators.batches import DEFAULT_BATCHES
 from askloom.session import output_folder
+from askloom.sinks.batched import BatchedTable
 from askloom.streaming import aggregates, archives, records
 from askloom.streaming.runner import store_updates, stream_table
 
@@ -50,10 +51,16 @@ def stream_address_bursts(
 def stream_export_status(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
-    """Follow every export request to its end. `is_failed` reports the failed and cancelled ones."""
+    """Follow every export request until it completes, fails or is cancelled.
+
+    Keeps all of them in `requests`, and reports the failed and cancelled ones in `failed_requests`.
+    """
     folder = output_folder(spark, output_dir, "stream_export_status")
     polls = stream_table(spark, data_dir, "export_polls", "polled_at", folder, batches)
-    return store_updates(aggregates.export_status(polls), ["export_id"], folder, "requests")
+    requests = store_updates(aggregates.export_status(polls), ["export_id"], folder, "requests")
+    report = BatchedTable(spark, f"{folder}/failed_requests", requests.schema)
+    report.replace(requests.last_batch() or "none", requests.read().filter("is_failed"))
+    return requests.read().drop("batch_no")
 
 
 def stream_rolling_score(
@@ -62,4 +69,5 @@ def stream_rolling_score(
     """Keep the tracker's recommendation score by area over rolling four-week windows."""
     folder = output_folder(spark, output_dir, "stream_rolling_score")
     codes = stream_table(spark, data_dir, "tracker_codes", "end_date", folder, batches)
-    return store_updates(aggregates.rolling_score(codes), ["window_start", "area"], folder, "scores")
+    scores = store_updates(aggregates.rolling_score(codes), ["window_start", "area"], folder, "scores")
+    return scores.read().drop("batch_no")

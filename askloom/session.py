@@ -15,6 +15,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.checkpoint.compress": "true",
@@ -51,11 +52,21 @@ def output_folder(spark: SparkSession, chosen: str | None, job: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder, where they outlive any executor."""
+    """Compute `rows` once, as a checkpoint in the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
+def materialize_table(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but as Parquet, which is slower to start but splits and has a measured size.
+
+    Loops need this: a checkpoint inherits a size estimate, which every pass of joins multiplies.
+    """
+    path = output_folder(rows.sparkSession, None, "step")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table that the optimiser knows to be empty, and so drops from joins and unions."""
     return spark.range(1).selectExpr(f"inline(cast(null AS array<struct<{schema}>>))").limit(0)

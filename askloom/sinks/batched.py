@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -48,19 +49,20 @@ class BatchedTable:
 
         `merged` promises that the rows need no merging among themselves.
         """
-        parts = self._parts()
-        if any(part.batch == batch for part in parts):
+        if self.has(batch):
             return
-        live = _live(parts)
-        rows = rows.select(self._scan([]).columns)
-        rewrite = self.merge is not None and (not live or len(live) >= self.rewrite_every)
-        if rewrite and live:
+        live, rows = _live(self._parts()), rows.select(self._scan([]).columns)
+        rewrite = self.merge is not None and len(live) >= self.rewrite_every
+        if rewrite:
             rows = self.merge(self._scan(live).unionByName(rows))
         elif self.merge and not merged:
             rows = self.merge(rows)
-        writer = survey_writer(rows) if self.by_survey else rows.write
-        name = f"{len(parts):08d}.{'table' if rewrite else 'batch'}.{batch}.{uuid.uuid4().hex[:8]}"
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(f"{self.path}/part={name}")
+        self._write(batch, rows, is_whole_table=rewrite)
+
+    def replace(self, batch: str, rows: DataFrame) -> None:
+        """Make a batch the whole table, unless it is there already."""
+        if not self.has(batch):
+            self._write(batch, rows, is_whole_table=True)
 
     def read(self, before: str | None = None, survey_id: str | None = None) -> DataFrame:
         """The table, or one survey of it. `before` gives it as a repeated batch first found it."""
@@ -76,10 +78,23 @@ class BatchedTable:
         """What was written for one batch."""
         return self._scan([part for part in self._parts() if part.batch == batch])
 
+    def last_batch(self) -> str | None:
+        """The name of the batch that was added last."""
+        parts = self._parts()
+        return parts[-1].batch if parts else None
+
     def folder_of(self, batch: str) -> str:
         """Where the files of one batch lie."""
         return next(part.path for part in self._parts() if part.batch == batch)
 
+    def _write(self, batch: str, rows: DataFrame, is_whole_table: bool) -> None:
+        if not re.fullmatch(r"[\w-]+", batch):
+            raise ValueError(f"not a batch name: {batch!r}")
+        kind, attempt = "table" if is_whole_table else "batch", uuid.uuid4().hex[:8]
+        writer = survey_writer(rows) if self.by_survey else rows.write
+        marking = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        marking.parquet(f"{self.path}/part={len(self._parts()):08d}.{kind}.{batch}.{attempt}")
+
     def _parts(self, before: str | None = None) -> list[_Part]:
         parts = []
         for folder in finished_subfolders(self.spark, self.path):

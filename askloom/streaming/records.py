@@ -14,7 +14,7 @@ from askloom.functions.cells import export_time, present
 from askloom.functions.headers import ID_COLUMN, IMPORT_RECORD, NAME_RECORD, column_names, position_of
 from askloom.operators.exports import export_headers, header_columns, is_header, is_response
 from askloom.operators.scaling import lookup_join
-from askloom.session import materialize
+from askloom.session import materialize, materialize_table
 from askloom.sinks.batched import BatchedTable
 from askloom.streaming.runner import run_stream
 
@@ -40,14 +40,17 @@ class RecordIntake:
         A response may be admitted more than once, just as it may be delivered more than once.
         """
         self.headers.add(batch, records.filter(is_header()).dropna(subset="cells"))
-        names_columns = F.col("record_no") == NAME_RECORD
-        named = self.headers.read().filter(names_columns).withColumn("names", column_names(F.col("cells")))
-        positions = named.select(*_EXPORT, *(position_of("names", name).alias(name) for name in columns)).distinct()
+        is_name_record = F.col("record_no") == NAME_RECORD
+        wanted = self.headers.read().filter(is_name_record).join(records.select(_EXPORT).distinct(), _EXPORT)
+        named = wanted.withColumn("names", column_names(F.col("cells")))
+        positions = named.select(*_EXPORT, *(position_of("names", name).alias(name) for name in columns))
+        known = materialize_table(positions.distinct())
 
         responses = records.filter(is_response())
-        self.waiting.add(batch, lookup_join(responses, named.select(_EXPORT), _EXPORT, "left_anti"))
-        released = self.waiting.read(before=batch).join(records.filter(names_columns), _EXPORT, "left_semi")
-        readable = lookup_join(released.unionByName(responses), positions, _EXPORT)
+        self.waiting.add(batch, lookup_join(responses, known.select(_EXPORT), _EXPORT, "left_anti"))
+        newly_named = records.filter(is_name_record).select(_EXPORT)
+        released = lookup_join(self.waiting.read(before=batch), newly_named, _EXPORT, "left_semi")
+        readable = lookup_join(released.unionByName(responses), known, _EXPORT)
         return readable.withColumns({name: present(F.get("cells", name)) for name in columns})
 
 

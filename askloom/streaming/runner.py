@@ -52,8 +52,8 @@ def run_stream(stream: DataFrame, work_dir: str, handle: BatchHandler, output_mo
         query.stop()
 
 
-def store_updates(aggregate: DataFrame, keys: Sequence[str], work_dir: str, name: str) -> DataFrame:
-    """Run a streaming aggregate, keeping its changed rows in a table, and return that table."""
+def store_updates(aggregate: DataFrame, keys: Sequence[str], work_dir: str, name: str) -> BatchedTable:
+    """Run a streaming aggregate into a table, whose rows also tell the `batch_no` that last changed them."""
     values = [column for column in aggregate.columns if column not in keys]
 
     def newest(rows: DataFrame) -> DataFrame:
@@ -70,4 +70,4 @@ def store_updates(aggregate: DataFrame, keys: Sequence[str], work_dir: str, name
         table.add(batch, rows.withColumn("batch_no", F.lit(batch).cast("bigint")), merged=True)
 
     run_stream(aggregate, work_dir, store, "update")
-    return table.read().drop("batch_no")
+    return table

@@ -14,7 +14,7 @@ from askloom.operators.responses import responses_long, wide_to_long
 from askloom.plans.responses import jobs
 from askloom.sinks.analysis_files import write_survey_files
 from askloom.sinks.tables import read_survey, write_by_survey
-from tests.support import as_rows, assert_same_rows, export, frame, raw_frame, rows_of, write_tables
+from tests.support import as_rows, assert_same_rows, export, frame, raw_frame, rows_of, sql_table, write_tables
 
 ID, END, CHOICE = ("ResponseID", "responseId"), ("EndDate", "endDate"), ("Q1", "QID1")
 
@@ -71,6 +71,17 @@ def test_missing_markers_can_be_narrowed_to_keep_real_answers(spark):
     assert ("R_1", "Q1", "99", "N/A", "QID1-99") in rows_of(cells)
 
 
+def test_repaired_keys_find_the_choice_whose_text_is_the_label(spark, sample_dir):
+    codebook = sql_table(sample_dir, "codebook").to_pandas().query("Selector in ('SAVR', 'SAHR', 'DL') and CQID != QID")
+    answers = jobs.repaired_answer_keys(spark, sample_dir).filter("QRecode not like '%TEXT%'").dropna().toPandas()
+
+    def share_right(key):
+        joined = answers.merge(codebook, left_on=["SurveyID", key], right_on=["SurveyID", "CQID"])
+        return (joined.TxtRespAnswer == joined.Display).mean()
+
+    assert share_right("true_CQID") > 0.99 > share_right("CQID")
+
+
 def test_wide_tables_may_differ_in_columns_and_types(spark):
     labels = frame(spark, [(1, "Yes", "x")] * 2, "id int, `q.1` string, note string")
     codes = frame(spark, [(1, 5), (2, None)], "id int, `q.1` int")

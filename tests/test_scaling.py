@@ -80,8 +80,9 @@ def test_spark_splits_the_hot_key_of_a_lookup_join(spark):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
     }
-    with settings(spark, low_thresholds):
-        assert "skew=true" in executed_plan(scaling.with_group_values(rows, ["key"], F.count("*")))
+    with settings(spark, {**low_thresholds, "spark.sql.adaptive.forceOptimizeSkewedJoin": "false"}):
+        counted = scaling.with_group_values(rows, ["key"], F.count("*").alias("size"))
+        assert "skew=true" in executed_plan(counted.groupBy("key").agg(F.max("size"), F.max("load")))
 
 
 def test_order_and_neighbours_carry_across_periods(spark):

@@ -69,4 +69,7 @@ def test_stream_resumes_after_a_stop_in_mid_batch(spark, odd_dir, tmp_path, inte
 
 def test_state_survives_a_stop_between_storing_a_batch_and_noting_it(spark, odd_dir, tmp_path, interrupted):
     interrupted(lambda: jobs.stream_export_status(spark, odd_dir, str(tmp_path)), writes_allowed=2, after_writing=True)
-    assert_same_rows(jobs.stream_export_status(spark, odd_dir, str(tmp_path)), sql_table(odd_dir, "stream_export_status"))
+    requests = jobs.stream_export_status(spark, odd_dir, str(tmp_path))
+    assert_same_rows(requests, sql_table(odd_dir, "stream_export_status"))
+    reported = spark.read.parquet(f"{tmp_path}/failed_requests").select(requests.columns)
+    assert_same_rows(reported, requests.filter("status in ('failed', 'cancelled')"))
