@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from askloom.analysis.common import QUESTION, RESPONSE, columns_of, total, with_item_parts
@@ -21,34 +21,40 @@ def _contingency_tables(exports: Exports, definitions: DataFrame) -> DataFrame:
     """
     columns = columns_of(exports, definitions, is_single_choice()).filter("item = '' and loop_no = ''")
     coded = read_answers(exports.codes_only(), columns).filter("NumRespAnswer != ''")
-    forms = coded.groupBy(*RESPONSE).agg(F.sort_array(F.collect_list(F.struct("question_id", "NumRespAnswer"))).alias("form"))
-    smallest_codes = F.filter("form", lambda code, at: ~code["question_id"].eqNullSafe(F.get("form", at - 1)["question_id"]))
+    form = F.sort_array(F.collect_list(F.struct("question_id", "NumRespAnswer"))).alias("form")
+
+    def is_first_of_question(code: Column, at: Column) -> Column:
+        return ~code["question_id"].eqNullSafe(F.get("form", at - 1)["question_id"])
+
     pairs = (
-        forms.select("SurveyID", smallest_codes.alias("form"))
+        coded.groupBy(*RESPONSE)
+        .agg(form)
+        .select("SurveyID", F.filter("form", is_first_of_question).alias("form"))
         .select("*", F.posexplode_outer("form").alias("at", "a"))
         .select("SurveyID", "a", F.explode(F.slice("form", F.col("at") + 2, F.size("form"))).alias("b"))
         .select("SurveyID", "a.question_id", "b.question_id", "a.NumRespAnswer", "b.NumRespAnswer")
         .toDF(*_TABLE, "code_a", "code_b")
     )
     cells = pairs.groupBy(pairs.columns).agg(F.count("*").alias("responses"))
-    return cells.repartition(*_TABLE).withColumns(
-        {
-            "row_total": total("responses", *_TABLE, "code_a").cast("double"),
-            "column_total": total("responses", *_TABLE, "code_b").cast("double"),
-            "table_total": total("responses", *_TABLE).cast("double"),
-        }
-    ).withColumn("expected", F.col("row_total") * F.col("column_total") / F.col("table_total"))
+    margins = {
+        "row_total": total("responses", *_TABLE, "code_a").cast("double"),
+        "column_total": total("responses", *_TABLE, "code_b").cast("double"),
+        "table_total": total("responses", *_TABLE).cast("double"),
+    }
+    expected = F.col("row_total") * F.col("column_total") / F.col("table_total")
+    return cells.repartition(*_TABLE).withColumns(margins).withColumn("expected", expected)
 
 
 def question_crosstabs(exports: Exports, definitions: DataFrame) -> DataFrame:
     """For every pair of single-choice questions, the responses with each pair of codes."""
-    row_share = (F.col("responses") / F.col("row_total")).alias("row_share")
-    return _contingency_tables(exports, definitions).select(*_TABLE, "code_a", "code_b", "responses", row_share, "expected")
+    cells = _contingency_tables(exports, definitions).withColumn("row_share", F.col("responses") / F.col("row_total"))
+    return cells.select(*_TABLE, "code_a", "code_b", "responses", "row_share", "expected")
 
 
 def question_associations(exports: Exports, definitions: DataFrame) -> DataFrame:
     """Chi-square and Cramér's V for every pair of single-choice questions in which both vary."""
     responses, expected, rows, columns = (F.col(name) for name in ("responses", "expected", "rows", "columns"))
+    # The shares within one row, or one column, add up to 1, so summing them counts rows and columns.
     tables = _contingency_tables(exports, definitions).groupBy(*_TABLE).agg(
         F.sum(responses).alias("responses"),
         F.round(F.sum(responses / F.col("row_total"))).cast("bigint").alias("rows"),
@@ -70,20 +76,24 @@ def question_associations(exports: Exports, definitions: DataFrame) -> DataFrame
 
 def scale_reliability(exports: Exports, definitions: DataFrame) -> DataFrame:
     """Cronbach's alpha of each matrix question, over the responses that rated all its statements."""
+    k, value, variance = F.col("statements"), F.col("value"), F.col("variance")
     matrix = columns_of(exports, definitions, F.col("QuestionType") == "Matrix").filter("loop_no = ''")
-    k, value = F.col("statements"), F.col("value")
-    columns = with_item_parts(matrix, "-[0-9]+").withColumn("statements", F.count("*").over(Window.partitionBy(*QUESTION)))
-    ratings = read_answers(exports, columns.filter(k > 1)).dropna(subset=["num_value", "TxtRespAnswer"])
+    statements = F.count("*").over(Window.partitionBy(*QUESTION))
+    columns = with_item_parts(matrix, "-[0-9]+").withColumn("statements", statements).filter(k > 1)
+    ratings = read_answers(exports, columns).dropna(subset=["num_value", "TxtRespAnswer"])
     in_order = F.sort_array(F.collect_list(F.struct("QRecode", "num_value")))["num_value"]
-    complete = ratings.groupBy(*RESPONSE, "question_id", k).agg(in_order.alias("values"), F.sum("num_value").alias("total"))
     # The response's total follows its ratings as one more series, so one pass gives all variances.
-    series = complete.filter(F.size("values") == k).select(
-        *QUESTION, k, F.posexplode(F.array_append("values", F.col("total"))).alias("series", "value")
+    series = (
+        ratings.groupBy(*RESPONSE, "question_id", k)
+        .agg(in_order.alias("values"), F.sum("num_value").alias("total"))
+        .filter(F.size("values") == k)
+        .select(*QUESTION, k, F.posexplode(F.array_append("values", F.col("total"))).alias("series", "value"))
     )
     spreads = series.groupBy(*QUESTION, k, "series").agg(
         F.count("*").alias("responses"),
         F.when(F.min(value) < F.max(value), F.var_samp(value)).otherwise(0.0).alias("variance"),
     )
-    is_total, variance = F.col("series") == k, F.col("variance")
+    is_total = F.col("series") == k
     ratio = F.try_divide(F.sum(F.when(~is_total, variance)), F.max(F.when(is_total, variance)))
-    return spreads.filter("responses > 1").groupBy(*QUESTION, k, "responses").agg((k / (k - 1) * (1 - ratio)).alias("alpha"))
+    alpha = (k / (k - 1) * (1 - ratio)).alias("alpha")
+    return spreads.filter("responses > 1").groupBy(*QUESTION, k, "responses").agg(alpha)

@@ -35,6 +35,7 @@ def frequent_replies(typed: DataFrame, least_share: float = 0.005) -> DataFrame:
     """
     replies = typed.select(folded(F.col("text")).alias("reply")).filter("reply != ''")
     listed, tracked = math.ceil(1.25 / least_share), math.ceil(50 / least_share)
-    sketched = replies.agg(F.expr(f"approx_top_k(reply, {listed}, {tracked})").alias("top"), F.count("*").alias("total"))
+    sketch = F.expr(f"approx_top_k(reply, {listed}, {tracked})")
+    sketched = replies.agg(sketch.alias("top"), F.count("*").alias("total"))
     counted = sketched.select("total", F.inline("top").alias("reply", "occurrences"))
     return counted.filter(F.col("occurrences") >= 0.9 * least_share * F.col("total")).drop("total")

@@ -42,7 +42,9 @@ def labelled_answers(exports: Exports, columns: DataFrame) -> DataFrame:
 
 def count_with_respondents(answers: DataFrame, keys: Sequence[str], rows_as: str) -> DataFrame:
     """Count rows and distinct `respondents` per key. Shards share no response, so their counts add up."""
-    per_shard = answers.groupBy(*keys, "shard").agg(F.count("*").alias("rows"), F.count_distinct("ResponseID").alias("ids"))
+    per_shard = answers.groupBy(*keys, "shard").agg(
+        F.count("*").alias("rows"), F.count_distinct("ResponseID").alias("ids")
+    )
     return per_shard.groupBy(*keys).agg(F.sum("rows").alias(rows_as), F.sum("ids").alias("respondents"))
 
 

@@ -14,50 +14,50 @@ from askloom.operators.responses import column_map_join, has_cell
 _PERCENTILES = (50, 90, 99)
 
 
-def question_funnel(exports: Exports) -> DataFrame:
-    """Per question, in export order: the responses that reached it, answered it and stopped after it."""
-    survey, place = Window.partitionBy("SurveyID"), F.col("place")
+def _columns_in_question_order(exports: Exports) -> DataFrame:
+    """The question columns with their question's `place` in the export, from 1."""
     first_column = F.min("column_no").over(Window.partitionBy(*QUESTION))
-    columns = (
-        question_columns(exports)
-        .repartition("SurveyID")
-        .withColumn("first_column", first_column)
-        .withColumn("place", F.dense_rank().over(survey.orderBy(F.asc_nulls_last("first_column"), "question_id")))
-    )
-    finished, last = F.col("finished").eqNullSafe(True), F.coalesce(F.array_max("places"), F.lit(0))
-    # A response is counted at the places it answered and at the furthest it got to. Summing the
-    # latter backwards gives everyone who reached a place, without a row per question passed.
-    progress = (
+    order = Window.partitionBy("SurveyID").orderBy(F.asc_nulls_last("first_column"), "question_id")
+    columns = question_columns(exports).repartition("SurveyID").withColumn("first_column", first_column)
+    return columns.withColumn("place", F.dense_rank().over(order))
+
+
+def _progress_by_place(exports: Exports, columns: DataFrame) -> DataFrame:
+    """Per survey and place, the responses that `answered` there, and those that got no further."""
+    finished, is_end = F.col("finished").eqNullSafe(True), F.col("event") == 0
+    furthest = F.when(finished, F.array_max("columns.place")).otherwise(F.zeroifnull(F.array_max("places")))
+    events = (
         with_column_list(exports, responses_with_facts(exports), columns, "place")
         .withColumn("places", F.array_distinct(answered_columns(exports)["place"]))
-        .select(
-            "SurveyID",
-            "places",
-            finished.alias("finished"),
-            F.when(finished, F.array_max("columns.place")).otherwise(last).alias("furthest"),
-            F.isnotnull("labels").alias("has_labels"),
-            F.isnotnull("codes").alias("has_codes"),
-        )
+        .withColumns({"furthest": furthest, "has_labels": F.isnotnull("labels"), "has_codes": F.isnotnull("codes")})
+        .select("*", F.posexplode(F.array_prepend("places", F.col("furthest"))).alias("event", "place"))
     )
-    is_end = F.col("event") == 0
-    events = progress.select("*", F.posexplode(F.array_prepend("places", F.col("furthest"))).alias("event", "place"))
-    tallies = events.groupBy("SurveyID", place).agg(
+    return events.groupBy("SurveyID", "place").agg(
         F.count_if(~is_end).alias("answered"),
         F.count_if(is_end).alias("ended"),
-        F.count_if(is_end & ~F.col("finished")).alias("stopped"),
+        F.count_if(is_end & ~finished).alias("stopped"),
         F.max("has_labels").alias("has_labels"),
         F.max("has_codes").alias("has_codes"),
     )
-    questions = columns.groupBy(*QUESTION, place).agg(F.max("label_at").alias("label_at"), F.max("code_at").alias("code_at"))
-    funnel = questions.join(tallies, ["SurveyID", "place"], "full").fillna(0, ["answered", "ended", "stopped"]).withColumns(
-        {
-            "reached": F.sum("ended").over(survey.orderBy(place.desc())),
-            "was_asked": has_cell(F.max("has_labels").over(survey), F.max("has_codes").over(survey)),
-        }
+
+
+def question_funnel(exports: Exports) -> DataFrame:
+    """Per question, in export order: the responses that reached it, answered it and stopped after it.
+
+    A response is counted once, at the furthest place it got to. Summing those counts backwards
+    gives everyone who reached a place, without a row for every question that a response passed.
+    """
+    survey, columns = Window.partitionBy("SurveyID"), _columns_in_question_order(exports)
+    questions = columns.groupBy(*QUESTION, "place").agg(*(F.max(at).alias(at) for at in ("label_at", "code_at")))
+    funnel = (
+        questions.join(_progress_by_place(exports, columns), ["SurveyID", "place"], "full")
+        .fillna(0, ["answered", "ended", "stopped"])
+        .withColumn("reached", F.sum("ended").over(survey.orderBy(F.desc("place"))))
+        .withColumn("was_asked", has_cell(F.max("has_labels").over(survey), F.max("has_codes").over(survey)))
     )
     return funnel.filter("was_asked").select(
         *QUESTION,
-        F.row_number().over(survey.orderBy(place)).alias("step"),
+        F.row_number().over(survey.orderBy("place")).alias("step"),
         "reached",
         "answered",
         "stopped",
@@ -67,18 +67,19 @@ def question_funnel(exports: Exports) -> DataFrame:
 
 def fieldwork_progress(facts: DataFrame) -> DataFrame:
     """Each survey's responses for every day from its first to its last, with running totals."""
-    day, calendar = F.col("day"), Window.partitionBy("SurveyID").orderBy("end_day")
-    busy_days = facts.groupBy("SurveyID", F.col("ended_at").cast("date").alias("day")).agg(
-        F.count("*").alias("responses"), F.count_if("finished").alias("completes")
-    ).dropna(subset="day")
-    until = F.coalesce(F.date_sub(F.lead(day).over(Window.partitionBy("SurveyID").orderBy(day)), 1), day)
-    all_days = busy_days.withColumn("gap", F.datediff(until, day)).withColumn("later", F.explode(F.sequence(F.lit(0), "gap")))
+    day, survey = F.col("day"), Window.partitionBy("SurveyID")
+    idle_days = F.zeroifnull(F.datediff(F.lead(day).over(survey.orderBy(day)), day) - 1)
     counts = (F.when(F.col("later") == 0, F.col(name)).otherwise(0).alias(name) for name in ("responses", "completes"))
-    return all_days.select("SurveyID", F.date_add(day, "later").alias("end_day"), *counts).withColumns(
-        {
-            "running_completes": F.sum("completes").over(calendar),
-            "last_7_days": F.sum("responses").over(calendar.rowsBetween(-6, Window.currentRow)),
-        }
+    calendar = survey.orderBy("end_day")
+    return (
+        facts.groupBy("SurveyID", F.col("ended_at").cast("date").alias("day"))
+        .agg(F.count("*").alias("responses"), F.count_if("finished").alias("completes"))
+        .dropna(subset="day")
+        .withColumn("idle_days", idle_days)
+        .withColumn("later", F.explode(F.sequence(F.lit(0), "idle_days")))
+        .select("SurveyID", F.date_add(day, "later").alias("end_day"), *counts)
+        .withColumn("running_completes", F.sum("completes").over(calendar))
+        .withColumn("last_7_days", F.sum("responses").over(calendar.rowsBetween(-6, Window.currentRow)))
     )
 
 
@@ -104,7 +105,8 @@ def panel_reach(facts: DataFrame) -> DataFrame:
     Members are sketched once, by month; the longer periods are unions of those sketches.
     """
     dated = facts.select(month_of(F.col("ended_at")).alias("month"), "panel_ref").dropna()
-    months = dated.groupBy("month").agg(F.count("*").alias("responses"), F.hll_sketch_agg("panel_ref", 15).alias("sketch"))
+    sketch = F.hll_sketch_agg("panel_ref", 15).alias("sketch")
+    months = dated.groupBy("month").agg(F.count("*").alias("responses"), sketch)
     periods = months.withColumn("period", F.explode(F.array("month", F.substring("month", 1, 4), F.lit("all"))))
     return periods.groupBy("period").agg(
         F.sum("responses").alias("responses"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("members")
@@ -114,7 +116,6 @@ def panel_reach(facts: DataFrame) -> DataFrame:
 def duration_quantiles(facts: DataFrame) -> DataFrame:
     """Percentiles of the seconds that finished responses took, per survey and for '(all)', to 0.01% of rank."""
     timed = facts.filter("finished and seconds is not null")
-    quantiles = F.percentile_approx("seconds", [percent / 100 for percent in _PERCENTILES], 10_000)
-    return timed.rollup("SurveyID").agg(
-        F.count("*").alias("responses"), *(quantiles[at].alias(f"p{percent}") for at, percent in enumerate(_PERCENTILES))
-    ).fillna("(all)", "SurveyID")
+    sketch = F.percentile_approx("seconds", [percent / 100 for percent in _PERCENTILES], 10_000)
+    percentiles = (sketch[at].alias(f"p{percent}") for at, percent in enumerate(_PERCENTILES))
+    return timed.rollup("SurveyID").agg(F.count("*").alias("responses"), *percentiles).fillna("(all)", "SurveyID")

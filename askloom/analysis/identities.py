@@ -16,21 +16,20 @@ def respondent_identities(facts: DataFrame) -> DataFrame:
     The graph has a node per panel id or address and an edge per pair seen together. Responses are
     not nodes, so an address on a billion responses is no larger than any other.
     """
-    responses = materialize(
-        facts.select(
-            "SurveyID",
-            "ResponseID",
-            F.concat(F.lit("panel:"), "panel_ref").alias("a"),
-            F.concat(F.lit("mail:"), "email").alias("b"),
-        )
-    ).withColumns({"node": F.coalesce("a", "b"), "own_id": F.concat_ws("/", "SurveyID", "ResponseID")})
-    components = connected_components(responses.select("a", "b").dropna().distinct())
+    response = ["SurveyID", "ResponseID"]
+    panel, mail = F.concat(F.lit("panel:"), "panel_ref"), F.concat(F.lit("mail:"), "email")
+    contacts = materialize(facts.select(*response, panel.alias("a"), mail.alias("b")))
+    components = connected_components(contacts.select("a", "b").dropna().distinct())
+
+    responses = contacts.select(*response, F.coalesce("a", "b").alias("node"))
+    own_id = F.concat_ws("/", *response)
     linked = lookup_join(responses.dropna(subset="node"), components, ["node"], "left")
     persons = with_group_values(
-        linked.withColumn("person", F.coalesce("component", "node")),
+        linked.select(*response, F.coalesce("component", "node").alias("person")),
         ["person"],
-        F.min("own_id").alias("person_id"),
+        F.min(own_id).alias("person_id"),
         F.count("*").alias("person_responses"),
         F.count_distinct("SurveyID").alias("person_surveys"),
-    ).select("SurveyID", "ResponseID", "person_id", "person_responses", "person_surveys")
-    return persons.union(responses.filter(F.isnull("node")).select("SurveyID", "ResponseID", "own_id", F.lit(1), F.lit(1)))
+    )
+    alone = responses.filter(F.isnull("node")).select(*response, own_id, F.lit(1), F.lit(1))
+    return persons.drop("person").union(alone)

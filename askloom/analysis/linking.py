@@ -10,7 +10,14 @@ from askloom.functions.documents import parse
 from askloom.functions.headers import position_of
 from askloom.functions.text import html_to_text, normal_wording
 from askloom.operators.exports import Exports, final_responses, per_shard
-from askloom.operators.questions import WORDING_SCHEMA, display_markup, question_rows, question_texts, wording
+from askloom.operators.questions import (
+    WORDING_SCHEMA,
+    display_markup,
+    exported_codes,
+    question_rows,
+    question_texts,
+    wording,
+)
 from askloom.operators.respondents import question_columns, responses_with_facts, with_questions_answered
 from askloom.operators.responses import read_answers
 from askloom.operators.scaling import lookup_join
@@ -72,7 +79,7 @@ def repaired_answer_keys(exports: Exports, definitions: DataFrame) -> DataFrame:
     choices = questions.withColumns(
         {
             "choice_ids": F.coalesce(F.map_keys("Choices"), F.array()),
-            "choice_codes": F.transform(F.map_keys("Choices"), lambda key: F.coalesce(F.col("RecodeValues")[key], key)),
+            "choice_codes": exported_codes(F.map_keys("Choices"), F.col("RecodeValues")),
             "choice_texts": F.transform(F.map_values("Choices"), lambda choice: html_to_text(display_markup(choice))),
         }
     ).withColumn("coded_texts", F.zip_with("choice_codes", "choice_texts", lambda code, text: F.array(code, text)))
@@ -104,7 +111,7 @@ def question_bank(exports: Exports, definitions: DataFrame) -> DataFrame:
         "SurveyID", "QID", normal_wording(wording(F.col("question"))).alias("wording"), "question.QuestionType"
     )
     responses = with_questions_answered(exports, final_responses(exports))
-    answers = responses.select("SurveyID", F.explode_outer("question_ids").alias("question_id")).groupBy(*QUESTION).count()
+    answers = responses.withColumn("question_id", F.explode_outer("question_ids")).groupBy(*QUESTION).count()
     pooled = by_question_id(questions).join(answers, QUESTION, "left").groupBy("wording", "QuestionType").agg(
         F.count_distinct("SurveyID").alias("surveys"),
         F.count("*").alias("questions"),
@@ -132,6 +139,7 @@ def wording_at_response(exports: Exports, versions: DataFrame) -> DataFrame:
         "version_no", F.coalesce(current, F.lit(0))
     )
     keys = ["SurveyID", "version_no", "question_id"]
-    counts = dated.withColumn("question_id", F.explode("question_ids")).groupBy(*keys).agg(F.count("*").alias("responses"))
+    answered = dated.withColumn("question_id", F.explode("question_ids"))
+    counts = answered.groupBy(*keys).agg(F.count("*").alias("responses"))
     texts = by_question_id(question_texts(versions.select("SurveyID", "version_no", "body")))
     return counts.join(texts, keys, "left").select(*keys, "QuestionText", "responses")

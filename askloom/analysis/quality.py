@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from askloom.analysis.common import QUESTION, RESPONSE, by_question_id, columns_of
-from askloom.functions.cells import numeric_or_blank, plain_number, present
+from askloom.functions.cells import plain_number, present
 from askloom.functions.headers import ID_COLUMN
 from askloom.operators.exports import Exports, anonymous_record, export_body, export_columns, final_responses
 from askloom.operators.questions import question_settings
-from askloom.operators.respondents import answered_columns, question_columns, responses_with_facts, with_column_list
+from askloom.operators.respondents import aligned_answers, question_columns, responses_with_facts, with_column_list
 from askloom.operators.responses import column_map_join, read_answers
 from askloom.operators.scaling import lookup_join, with_median_band
 from askloom.session import materialize
@@ -74,10 +74,12 @@ def careless_respondents(exports: Exports, definitions: DataFrame) -> DataFrame:
     matrices = question_settings(definitions).filter("QuestionType = 'Matrix'")
     marked = by_question_id(matrices).select(*QUESTION, F.lit(True).alias("in_grid"))
     # Reading the id column too gives every response a row, whether or not its survey has a grid.
-    columns = export_columns(exports).join(marked, QUESTION, "left").filter(F.col("in_grid") | (F.col("QRecode") == ID_COLUMN))
+    is_needed = F.col("in_grid") | (F.col("QRecode") == ID_COLUMN)
+    columns = export_columns(exports).join(marked, QUESTION, "left").filter(is_needed)
     cells = column_map_join(exports, responses_with_facts(exports).filter("finished"), columns)
     grids = cells.groupBy(*RESPONSE, "seconds", "question_id", "loop_no").agg(
-        (F.count("num_value") >= SMALLEST_GRID).alias("counts"), (F.min("num_value") == F.max("num_value")).alias("flat")
+        (F.count("num_value") >= SMALLEST_GRID).alias("counts"),
+        (F.min("num_value") == F.max("num_value")).alias("flat"),
     )
     responses = materialize(
         grids.groupBy(*RESPONSE, "seconds").agg(
@@ -103,16 +105,11 @@ def duplicate_submissions(exports: Exports) -> DataFrame:
 
     Forms are compared by their SHA-256 digest, so only a few bytes per response are shuffled.
     """
-
-    def answer(column: Column) -> Column:
-        code = numeric_or_blank(exports.cell("codes", column["code_at"]))
-        return F.array(column["QRecode"], code, exports.cell("labels", column["label_at"]))
-
     addressed = responses_with_facts(exports).filter(F.isnotnull("address"))
-    forms = with_column_list(exports, addressed, question_columns(exports), "QRecode").withColumn(
-        "form", F.transform(answered_columns(exports), answer)
-    )
-    digest = F.when(F.size("form") >= SMALLEST_FORM, F.unhex(F.sha2(F.to_json("form"), 256)))
+    listed = with_column_list(exports, addressed, question_columns(exports), "QRecode")
+    forms = listed.withColumns(aligned_answers(exports))
+    answers = F.size(F.array_compact(F.zip_with("labels", "codes", lambda label, code: F.coalesce(label, code))))
+    digest = F.when(answers >= SMALLEST_FORM, F.unhex(F.sha2(F.to_json(F.array("codes", "labels")), 256)))
     digests = materialize(forms.select("SurveyID", "ResponseID", "address", "ended_at", digest.alias("digest")))
     submissions, same = digests.dropna(subset="digest"), ["SurveyID", "address", "digest"]
     earliest = F.min(F.struct(F.isnull("ended_at"), "ended_at", "ResponseID"))["ResponseID"]
@@ -152,12 +149,20 @@ def swallowed_labels(exports: Exports) -> DataFrame:
 
 
 def column_profile(exports: Exports) -> DataFrame:
-    """Per export column: exact fill counts and length, and a sketch of how many labels differ."""
-    label = "TxtRespAnswer"
-    return read_answers(exports).groupBy("SurveyID", "QRecode").agg(
-        F.count("*").alias("cells"),
-        F.count(label).alias("filled"),
-        F.count("num_value").alias("numbers"),
+    """Per export column: exact fill counts and length, and to about 1% how many labels differ.
+
+    Equal labels are counted where they lie, and only a sketch of each shard's labels is shuffled.
+    """
+    column, label = ["SurveyID", "QRecode"], F.col("TxtRespAnswer")
+    labels = (
+        read_answers(exports)
+        .groupBy(*column, "shard", label)
+        .agg(F.count("*").alias("cells"), F.count("num_value").alias("numbers"))
+    )
+    return labels.groupBy(*column).agg(
+        F.sum("cells").alias("cells"),
+        F.sum(F.when(label.isNotNull(), F.col("cells")).otherwise(0)).alias("filled"),
+        F.sum("numbers").alias("numbers"),
         F.max(F.length(label)).alias("longest"),
         F.hll_sketch_estimate(F.hll_sketch_agg(label, 13)).alias("distinct_labels"),
     )

@@ -20,7 +20,7 @@ from askloom.functions.headers import position_of
 from askloom.functions.text import folded, html_to_text
 from askloom.operators.exports import Exports, export_columns, final_responses, join_shards
 from askloom.operators.flow import embedded_fields, flow_elements
-from askloom.operators.questions import display_markup, is_single_choice, question_rows, question_texts
+from askloom.operators.questions import display_markup, exported_codes, is_single_choice, question_rows, question_texts
 from askloom.operators.respondents import with_column_list
 from askloom.operators.responses import column_map_join, read_answers, with_answer
 from askloom.operators.scaling import with_group_values, with_median_band
@@ -61,13 +61,13 @@ def _coded_options(definitions: DataFrame, kind: Column, member: str) -> DataFra
     Of several options with one code, the first gets the picks: only it has a `NumRespAnswer`.
     """
     questions = by_question_id(question_rows(definitions, _OPTIONS)).select(*QUESTION, "question.*").filter(kind)
-    listed = questions.withColumn("options", members(F.col(member))).withColumn(
-        "codes", F.transform("options.key", lambda key: F.coalesce(F.col("RecodeValues")[key], key))
+    options = (
+        questions.withColumns({"options": members(F.col(member)), "choice_ids": F.map_keys("Choices")})
+        .withColumn("codes", exported_codes(F.col("options.key"), F.col("RecodeValues")))
+        .select(*QUESTION, "choice_ids", "codes", F.posexplode("options").alias("position", "option"))
     )
     code = F.get("codes", "position")
-    return listed.select(
-        *QUESTION, F.map_keys("Choices").alias("choice_ids"), "codes", F.posexplode("options").alias("position", "option")
-    ).select(
+    return options.select(
         *QUESTION,
         "choice_ids",
         F.col("option.key").alias("option_id"),
@@ -217,7 +217,8 @@ def click_heatmap(exports: Exports, grid_size: float = 50) -> DataFrame:
 def banner_tables(exports: Exports, definitions: DataFrame) -> DataFrame:
     """Every one-column question broken down by each embedded field of its survey, and in total."""
     fields = embedded_fields(flow_elements(definitions)).select("SurveyID", F.col("Field").alias("QRecode"))
-    field_columns = export_columns(exports).dropna(subset="column_no").join(fields, ["SurveyID", "QRecode"], "left_semi")
+    mapped = export_columns(exports).dropna(subset="column_no")
+    field_columns = mapped.join(fields, ["SurveyID", "QRecode"], "left_semi")
 
     def heading(name: Column, category: Column) -> Column:
         return F.struct(name.alias("field_name"), category.alias("category"))

@@ -55,7 +55,8 @@ def tracker_responses(export: DataFrame, *names: str) -> DataFrame:
 
 def panel_transitions(labels: DataFrame) -> DataFrame:
     """How panel members' renewal answer and score change from one response to their next."""
-    responses = tracker_responses(labels, "panel_ref", "end_date", "q1", "q3").dropna(subset=["panel_ref", "end_date", "q3"])
+    required = ["panel_ref", "end_date", "q3"]
+    responses = tracker_responses(labels, *required, "q1").dropna(subset=required)
     day, order = F.col("end_date").cast("date"), ["end_date", "response_id"]
     moves = with_previous(responses, ["panel_ref"], day, order, ["q1", "q3"]).dropna(subset="previous")
     return moves.groupBy(

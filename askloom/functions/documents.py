@@ -87,7 +87,8 @@ def _children(node: Column, keep: ColumnRule | None) -> Column:
 
 def _leaves_under(node: Column, keep: ColumnRule | None) -> Column:
     start = F.array(node).cast(f"array<{_NODE}>")
-    return unfold(start, lambda inner: inner["is_object"], lambda inner: _children(inner, keep), nesting_depth(node["value"]))
+    levels = nesting_depth(node["value"])
+    return unfold(start, lambda inner: inner["is_object"], lambda inner: _children(inner, keep), levels)
 
 
 def leaves(json_object: Column, root: Column | None = None, keep: ColumnRule | None = None) -> Column:

@@ -25,7 +25,8 @@ def breakoff_risk(codes: DataFrame, test_from: date) -> DataFrame:
     combination of categories, so the fit iterates over few rows. Categories are hashed, so one
     that was never seen simply carries no evidence.
     """
-    known = tracker_responses(codes.filter(F.col("finished").isin("0", "1")), "start_date", "finished", *EMBEDDED_FIELDS)
+    decided = codes.filter(F.col("finished").isin("0", "1"))
+    known = tracker_responses(decided, "start_date", "finished", *EMBEDDED_FIELDS)
     responses = materialize(
         known.dropna(subset="start_date").select(
             "response_id",

@@ -75,7 +75,7 @@ def _harmonise(rows: DataFrame, identity: Sequence[str], scope: str, text: str,
     wordless = F.when(F.size("words") == 0, F.struct(*identity)).alias("own")
     rows = materialize(rows.withColumn("node", _fingerprint(scope, "words", wordless)))
     line = [*identity, scope]
-    earlier = rows.select(*line, (F.col("version_no") + 1).alias("version_no"), F.col("node").alias("a"), F.col("words").alias("old"))
+    earlier = rows.selectExpr(*line, "version_no + 1 AS version_no", "node AS a", "words AS old")
     kept = F.size(F.array_intersect("old", "words"))
     edited = rows.join(earlier, [*line, "version_no"]).filter("a != node")
     successions = edited.filter((kept > 0) & (kept >= KEPT_WORDS * F.least(F.size("old"), F.size("words"))))
@@ -104,9 +104,17 @@ def harmonised_questions(versions: DataFrame) -> DataFrame:
         "question.Choices",
     )
     questions = materialize(listed).filter(F.col("QuestionType") != _TEXT_ONLY_TYPE)
-    worded = lookup_join(questions.withColumn("text_id", _fingerprint("QuestionText")), _core_words(questions), ["text_id"], "left")
-    worded = worded.drop("text_id").withColumn("words", F.coalesce("words", F.array()))
-    matched = materialize(_harmonise(worded, ["SurveyID", "QID"], "QuestionType", "QuestionText", "harmonised_question"))
+    identified = questions.withColumn("text_id", _fingerprint("QuestionText"))
+    worded = lookup_join(identified, _core_words(questions), ["text_id"], "left").drop("text_id")
+    matched = materialize(
+        _harmonise(
+            worded.withColumn("words", F.coalesce("words", F.array())),
+            identity=["SurveyID", "QID"],
+            scope="QuestionType",
+            text="QuestionText",
+            result="harmonised_question",
+        )
+    )
 
     choices = matched.select(*_ASKED, "harmonised_question_id", F.inline(members(F.col("Choices")))).select(
         *_ASKED,
@@ -118,10 +126,10 @@ def harmonised_questions(versions: DataFrame) -> DataFrame:
     tokens = F.regexp_extract_all(F.lower("Display"), F.lit(r"-?\p{N}[\p{N}.]*|[\p{L}\p{M}]+|\p{S}"), 0)
     options = _harmonise(
         choices.withColumn("words", F.sort_array(F.array_distinct(tokens))),
-        ["SurveyID", "QID", "choice_id"],
-        "harmonised_question_id",
-        "Display",
-        "harmonised_choice",
+        identity=["SurveyID", "QID", "choice_id"],
+        scope="harmonised_question_id",
+        text="Display",
+        result="harmonised_choice",
     )
     return matched.join(options, [*_ASKED, "harmonised_question_id"], "left").select(
         *_ASKED,

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from askloom.analysis.common import QUESTION, RESPONSE, columns_of, with_item_parts
 from askloom.operators.exports import Exports
 from askloom.operators.responses import read_answers
+from askloom.operators.scaling import spread_by
 from askloom.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -53,14 +54,18 @@ def rank_strengths(exports: Exports, definitions: DataFrame) -> DataFrame:
 
     Spark counts the wins, so a question's task sees one row per pair of its choices.
     """
-    columns = with_item_parts(columns_of(exports, definitions, F.col("QuestionType") == "RO"), "-([0-9]+)", "choice_id")
+    ranked = columns_of(exports, definitions, F.col("QuestionType") == "RO")
+    answers = read_answers(exports.codes_only(), with_item_parts(ranked, "-([0-9]+)", "choice_id"))
     ballot = [*RESPONSE, "question_id", "loop_no"]
-    ranks = read_answers(exports.codes_only(), columns).groupBy(*ballot, "choice_id").agg(F.min("num_value").alias("rank")).dropna()
+    ranks = answers.groupBy(*ballot, "choice_id").agg(F.min("num_value").alias("rank")).dropna()
     ballots = ranks.groupBy(*ballot).agg(F.collect_list(F.struct("choice_id", "rank")).alias("ranks"))
-    duels = ballots.withColumn("a", F.explode("ranks")).withColumn("b", F.explode("ranks"))
     # A choice also meets itself once per ballot; that row carries its own count and mean rank.
-    tallies = duels.filter("a.rank < b.rank or a.choice_id = b.choice_id").groupBy(
-        *QUESTION, F.col("a.choice_id").alias("winner"), F.col("b.choice_id").alias("loser")
-    ).agg(F.count("*").alias("count"), F.avg("a.rank").alias("mean_rank"))
+    tallies = (
+        ballots.withColumn("a", F.explode("ranks"))
+        .withColumn("b", F.explode("ranks"))
+        .filter("a.rank < b.rank or a.choice_id = b.choice_id")
+        .groupBy(*QUESTION, F.col("a.choice_id").alias("winner"), F.col("b.choice_id").alias("loser"))
+        .agg(F.count("*").alias("count"), F.avg("a.rank").alias("mean_rank"))
+    )
     schema = "SurveyID string, question_id string, choice_id string, rankings bigint, mean_rank double, strength double"
-    return tallies.groupBy(*QUESTION).applyInPandas(_fit_question, schema)
+    return spread_by(tallies, QUESTION).groupBy(*QUESTION).applyInPandas(_fit_question, schema)

@@ -52,7 +52,8 @@ def key_drivers(codes: DataFrame, penalty: float = 1.0) -> DataFrame:
 
     variables = [*RATING_COLUMNS, "q1"]
     sums = tracker_responses(codes, "end_quarter", *variables).dropna().groupBy("end_quarter").agg(_products(variables))
-    return sums.groupBy("end_quarter").applyInPandas(fit, "end_quarter string, term string, coefficient double, responses bigint")
+    schema = "end_quarter string, term string, coefficient double, responses bigint"
+    return sums.groupBy("end_quarter").applyInPandas(fit, schema)
 
 
 def rating_components(codes: DataFrame, components: int = 2) -> DataFrame:
@@ -91,7 +92,8 @@ def predict_from_others(values: np.ndarray, means: np.ndarray, covariance: np.nd
 
 def _joint_distribution(responses: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Means and covariance of ratings and score, each entry from all responses that have its answers."""
-    averages = responses.agg(_products([f"({name} - {middle})" for name, middle in _MIDPOINTS.items()], "avg")).first()[0]
+    from_middle = [f"({name} - {middle})" for name, middle in _MIDPOINTS.items()]
+    averages = responses.agg(_products(from_middle, "avg")).first()["products"]
     moments = _symmetric(np.array(averages, float), len(_MIDPOINTS) + 1)
     shifts = np.nan_to_num(moments[0, 1:])
     variances, axes = np.linalg.eigh(np.nan_to_num(moments[1:, 1:] - np.outer(shifts, shifts)))

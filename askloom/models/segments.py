@@ -17,7 +17,9 @@ ship_with_tasks(__name__)
 _MOST_STEPS = 300
 
 
-def _k_means(points: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+def _k_means(
+    points: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator
+) -> tuple[np.ndarray, np.ndarray]:
     """One weighted run from a k-means++ start: each point's cluster and squared distance to its mean."""
     centres = [points[rng.choice(len(points), p=weights / weights.sum())]]
     while len(centres) < k:

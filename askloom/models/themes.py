@@ -26,9 +26,10 @@ def code_comment_themes(labels: DataFrame, themes: DataFrame, test_from: date) -
 
     Comments coded on or after `test_from` are held out, so that they measure the model.
     """
+    age = F.lit(test_from).cast("timestamp_ntz") - F.col("coded_at")
     latest = themes.groupBy("response_id").agg(
         F.max("coded_at").alias("coded_at"),
-        F.min(F.struct(F.lit(test_from).cast("timestamp_ntz") - F.col("coded_at"), "theme"))["theme"].alias("coded_theme"),
+        F.min_by("theme", F.struct(age, "theme")).alias("coded_theme"),
     )
     is_test = F.coalesce(F.col("coded_at").cast("date") >= F.lit(test_from), F.lit(False))
     result = ["response_id", "coded_theme", "is_test"]

@@ -74,7 +74,8 @@ def _fit(answers: DataFrame, topics: int, vocabulary_size: int, seed: int) -> tu
     if not vocabulary:
         return [], np.zeros((0, topics))
     count = partial(_count_meetings, index={word: at for at, word in enumerate(vocabulary)})
-    partial_sums = answers.select("front", "back").filter(F.size("front") > 0).mapInPandas(count, "a int, b int, weight double")
+    halved = answers.select("front", "back").filter(F.size("front") > 0)
+    partial_sums = halved.mapInPandas(count, "a int, b int, weight double")
     sums = partial_sums.groupBy("a", "b").agg(F.round(F.sum("weight"), 6).alias("weight")).toArrow()
     meetings = np.zeros((len(vocabulary), len(vocabulary)))
     meetings[sums["a"].to_numpy(), sums["b"].to_numpy()] = sums["weight"].to_numpy()

@@ -109,7 +109,9 @@ def stale_definitions(catalog: DataFrame, definitions: DataFrame) -> DataFrame:
     fetched = definitions.groupBy("SurveyID").agg(F.max("fetched_at").alias("definition_at"))
     modified, defined = F.col("modified_at"), F.col("definition_at")
     reason = (
-        F.when(defined.isNull(), "no_definition").when(modified.isNull(), "unknown").when(modified > defined, "modified")
+        F.when(defined.isNull(), "no_definition")
+        .when(modified.isNull(), "unknown")
+        .when(modified > defined, "modified")
     )
     listed = catalog.select("SurveyID", catalog_time(F.col("LastModified")).alias("modified_at"))
     compared = listed.join(fetched, "SurveyID", "left")

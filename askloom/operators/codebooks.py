@@ -12,6 +12,7 @@ from askloom.functions.keys import codebook_key
 from askloom.operators.blocks import block_layout
 from askloom.operators.definitions import VERSION_ORDER, carried, question_map
 from askloom.operators.questions import KIND_COLUMNS, KIND_SCHEMA, WORDING_SCHEMA, with_choices, wording
+from askloom.operators.scaling import spread_by
 
 # The codebook's columns, in order. The names are the ones that existing analyses expect.
 CODEBOOK_COLUMNS = [
@@ -34,8 +35,7 @@ def by_definition(definitions: DataFrame) -> DataFrame:
 
     Whatever is grouped afterwards came out of a single row, so no group can grow with the table.
     """
-    partitions = int(definitions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return definitions.repartition(partitions, *carried(definitions))
+    return spread_by(definitions, carried(definitions))
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

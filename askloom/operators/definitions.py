@@ -67,7 +67,8 @@ def definition_sections(definitions: DataFrame) -> DataFrame:
     """One row per definition with its `Questions`, `Blocks` and `Flow` as JSON."""
     keys = carried(definitions)
     result = _result("Questions: string, Blocks: string, SurveyFlow: struct<Flow: string>").alias("result")
-    return definitions.select(*keys, result).select(*keys, "result.Questions", "result.Blocks", "result.SurveyFlow.Flow")
+    parsed = definitions.select(*keys, result)
+    return parsed.select(*keys, "result.Questions", "result.Blocks", "result.SurveyFlow.Flow")
 
 
 def section_members(definitions: DataFrame, section: Column) -> DataFrame:

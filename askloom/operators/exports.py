@@ -194,37 +194,54 @@ def join_shards(
     return rows.join(per_shard(lookup).hint(strategy), [*exports.keys, "shard"], how)
 
 
+def _response_id(exports: Exports) -> Column:
+    return exports.cell("cells", own_export("label_id_at", "code_id_at"))
+
+
+def _shard(by: Column, shards: Column) -> Column:
+    return F.pmod(F.xxhash64(by), shards).cast("int")
+
+
+def _assign_shards(exports: Exports, responses: DataFrame, last_takes_only: bool) -> DataFrame:
+    """Give each response record its `shard`.
+
+    Only the records of large surveys need their id for that. There are at most `MOST_LARGE_SURVEYS`,
+    so their id positions are broadcast. Only they can hold a flood of copies of one record, or of
+    takes of one response, so only they are thinned out by a partial aggregate on the way.
+    """
+    keys, record_no = list(exports.keys), F.col("record_no")
+    in_one_shard = responses.withColumn("shard", _shard(record_no, F.lit(1)))
+    if not exports.has_large_surveys:
+        return in_one_shard
+    large = F.broadcast(exports.headers.filter("shards > 1").select(*keys, "shards", "label_id_at", "code_id_at"))
+    sender = F.coalesce(_response_id(exports), record_no.cast("string"))
+    alike = _response_id(exports) if last_takes_only else record_no
+    thinned = (
+        responses.join(large, keys)
+        .withColumns({"shard": _shard(sender, F.col("shards")), "alike": alike})
+        .groupBy("alike", *keys, "shard", "use_labels")
+        .agg(F.max(record_no).alias("record_no"), F.max_by("cells", record_no).alias("cells"))
+    )
+    return in_one_shard.join(large, keys, "left_anti").unionByName(thinned.drop("alike"))
+
+
 def export_body(exports: Exports, last_takes_only: bool = False) -> DataFrame:
     """The response records of all usable exports, in their shards and with their `ResponseID`.
 
-    Only large surveys need their ids before the shuffle; there are at most `MOST_LARGE_SURVEYS`,
-    so their id positions are broadcast. Only they can hold a flood of copies of one record, or of
-    takes of one response that `last_takes_only` allows to be dropped, so only they are thinned out
-    on the way. Callers must still expect copies and retakes.
+    `has_cells` is false in a codes export that has nothing but ids. Copies of a record may remain,
+    and so may earlier takes even where `last_takes_only` allows them to be dropped.
     """
     keys, record = list(exports.keys), ["use_labels", "record_no", "cells"]
-    responses = exports.records.filter(is_response()).select(*keys, *record)
-    id_positions = exports.headers.select(
-        *keys, "shards", "label_id_at", "code_id_at", (F.array_size("code_names") > 1).alias("has_codes")
+    sharded = _assign_shards(exports, exports.records.filter(is_response()).select(*keys, *record), last_takes_only)
+    layouts = exports.headers.select(
+        *keys, "shards", "label_id_at", "code_id_at", F.array_size("code_names").alias("code_columns")
+    )
+    return (
+        join_shards(exports, sharded, layouts, strategy="shuffle_hash")
+        .filter(own_export("label_id_at", "code_id_at").isNotNull())
+        .withColumns({"ResponseID": _response_id(exports), "has_cells": F.expr("use_labels or code_columns > 1")})
+        .select(*keys, "shard", *record, "ResponseID", "has_cells")
     )
-    id_at = own_export("label_id_at", "code_id_at")
-    response_id = exports.cell("cells", id_at).alias("ResponseID")
-
-    def shard(by: Column | str, shards: Column | str) -> Column:
-        return F.pmod(F.xxhash64(by), shards).cast("int").alias("shard")
-
-    placed = responses.select("*", shard("record_no", F.lit(1)))
-    if exports.has_large_surveys:
-        large = F.broadcast(id_positions.filter("shards > 1"))
-        identified = responses.join(large, keys).select("*", response_id)
-        heavy = identified.select("*", shard(F.coalesce("ResponseID", F.col("record_no").cast("string")), "shards"))
-        same = "ResponseID" if last_takes_only else "record_no"
-        thinned = heavy.groupBy(*keys, "shard", "use_labels", F.col(same).alias("same")).agg(
-            F.max("record_no").alias("record_no"), F.max_by("cells", "record_no").alias("cells")
-        )
-        placed = placed.join(large, keys, "left_anti").unionByName(thinned.drop("same"))
-    usable = join_shards(exports, placed, id_positions, strategy="shuffle_hash").filter(id_at.isNotNull())
-    return usable.select(*keys, "shard", *record, response_id, (F.col("use_labels") | F.col("has_codes")).alias("has_cells"))
 
 
 def distinct_records(exports: Exports, body: DataFrame) -> DataFrame:
@@ -284,10 +301,13 @@ def code_label_join(exports: Exports, body: DataFrame) -> DataFrame:
         .select("*", F.posexplode_outer(F.when(labels, code_takes).otherwise(label_takes)).alias("met", "partner"))
     )
     again = F.zeroifnull("met") > 0
-    pairs = meetings.groupBy(*response, F.least(take, "partner").alias("low"), F.greatest(take, "partner").alias("high"))
-    return pairs.agg(
-        *_last_records(), F.max(again & labels).alias("labels_again"), F.max(again & ~labels).alias("codes_again")
-    ).drop("anonymous", "low", "high")
+    pair = {"low": F.least(take, "partner"), "high": F.greatest(take, "partner")}
+    return (
+        meetings.withColumns(pair)
+        .groupBy(*response, *pair)
+        .agg(*_last_records(), F.max(again & labels).alias("labels_again"), F.max(again & ~labels).alias("codes_again"))
+        .drop("anonymous", *pair)
+    )
 
 
 def final_responses(exports: Exports) -> DataFrame:

@@ -9,9 +9,6 @@ from askloom.functions.documents import nesting_depth, parse
 from askloom.functions.loops import unfold
 from askloom.operators.definitions import carried, flow_list
 
-FLOW_COLUMNS = ["FlowSort", "FlowID", "BlockID", "FlowType"]
-FIELD_COLUMNS = ["Field", "Type", "Value"]
-
 _ELEMENT = "FlowID string, ID string, Type string"
 _FIELD = "Field string, Type string, Value string"
 _TREE_NODES = (
@@ -21,7 +18,7 @@ _TREE_NODES = (
 
 
 def flow_steps() -> Column:
-    """A definition's top-level flow as an array of structs with the `FLOW_COLUMNS` and `EmbeddedData`."""
+    """A definition's top-level flow as an array with one struct for each row of `flow_elements`."""
     elements = F.transform(flow_list(), lambda element: parse(element, f"{_ELEMENT}, EmbeddedData string"))
     return F.transform(
         elements,

@@ -9,7 +9,7 @@ from collections.abc import Iterator
 from itertools import count
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from askloom.operators.scaling import lookup_join
@@ -46,11 +46,13 @@ def follow_links(nodes: DataFrame, starts: DataFrame, group: str, node: str, lin
 
 
 def _join_remainder(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The components of a few edges, by union-find."""
     parent: dict[str, str] = {}
 
     def root(node: str) -> str:
         while parent.setdefault(node, node) != node:
-            parent[node] = node = parent[parent[node]]
+            parent[node] = parent[parent[node]]
+            node = parent[node]
         return node
 
     for batch in batches:
@@ -60,33 +62,39 @@ def _join_remainder(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield pd.DataFrame({"node": list(parent), "component": [root(node) for node in parent]})
 
 
+def _contract(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+    """Merge every node into whichever hashes lowest, itself or a neighbour: the merges, and the edges left."""
+
+    def with_hash(end: str) -> Column:
+        return F.struct(F.xxhash64(end, F.lit(seed)).alias("hash"), F.col(end).alias("node"))
+
+    ends = edges.withColumn("node", F.explode(F.array("a", "b")))
+    lowest = F.min(F.least(with_hash("a"), with_hash("b")))["node"]
+    merges = materialize_table(ends.groupBy("node").agg(lowest.alias("component")))
+    for end in ("a", "b"):
+        renamed = lookup_join(edges, merges.withColumnRenamed("node", end), [end])
+        edges = renamed.drop(end).withColumnRenamed("component", end)
+    left = edges.filter("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return merges, materialize_table(left.distinct())
+
+
 def connected_components(edges: DataFrame, few_edges: int = FEW_EDGES) -> DataFrame:
     """Give every `node` named in the string columns `a` and `b` its `component`, which is a member.
 
-    Each pass merges every node into the neighbour that hashes lowest, which is expected to shrink
-    the graph by a constant factor (randomised contraction; Bögeholz, Brand and Todor, 2020). A
-    hub costs only a partial aggregate and a join that Spark can split. Once no more than
-    `few_edges` are left, one small task finishes faster than further passes would.
+    Each pass is expected to shrink the graph by a constant factor (randomised contraction;
+    Bögeholz, Brand and Todor, 2020). A hub costs only a partial aggregate and a join that Spark can
+    split. Once no more than `few_edges` are left, one small task finishes faster than more passes.
     """
-    merges = []
+    passes = []
     for seed in count():
-        ends = edges.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
-        lowest = F.least(*(F.struct(F.xxhash64(end, F.lit(seed)).alias("luck"), F.col(end).alias("id")) for end in "ab"))
-        merged = materialize_table(ends.groupBy("node").agg(F.min(lowest)["id"].alias("component")))
-        merges.append(merged)
-        for end in "ab":
-            renamed = lookup_join(edges, merged.withColumnRenamed("node", end), [end])
-            edges = renamed.drop(end).withColumnRenamed("component", end)
-        between = edges.filter("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        edges = materialize_table(between.distinct())
+        merges, edges = _contract(edges, seed)
+        passes.append(merges)
         if (left := edges.count()) <= few_edges:
             break
     if left:
-        merges.append(edges.coalesce(1).mapInPandas(_join_remainder, "node string, component string"))
-    components = merges.pop()
-    for merged in reversed(merges):
-        later = components.toDF("component", "final")
-        components = lookup_join(merged, later, ["component"], "left").select(
-            "node", F.coalesce("final", "component").alias("component")
-        )
+        passes.append(edges.coalesce(1).mapInPandas(_join_remainder, "node string, component string"))
+    components = passes.pop()
+    for merges in reversed(passes):
+        traced = lookup_join(merges, components.toDF("component", "final"), ["component"], "left")
+        components = traced.select("node", F.coalesce("final", "component").alias("component"))
     return materialize(components)

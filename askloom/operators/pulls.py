@@ -11,14 +11,14 @@ from askloom.operators.exports import Exports, final_responses, join_shards, ope
 from askloom.operators.responses import read_answers
 from askloom.operators.scaling import lookup_join, spread, with_group_values, with_previous
 from askloom.session import materialize, materialize_table
-from askloom.sources.archives import export_records, inspect_archives
+from askloom.sources.archives import ARCHIVE_KEY_SCHEMA, export_records, inspect_archives
 
 PULL = ["SurveyID", "pull_id"]
 
 # The statuses that an export request reports while it runs, when it is ready and when it gave up.
 RUNNING, COMPLETE, FAILURES = "in progress", "complete", ("cancelled", "failed")
 
-VERDICT_SCHEMA = "SurveyID string, pull_id bigint, use_labels boolean, status string, usable boolean, rejected_bytes binary"
+VERDICT_SCHEMA = f"{ARCHIVE_KEY_SCHEMA}, status string, usable boolean, rejected_bytes binary"
 
 _ANSWER = ["QID", "CQID", "NumRespAnswer", "TxtRespAnswer"]
 PULLED_ANSWER_SCHEMA = (
@@ -31,7 +31,8 @@ _PULLS_PER_PERIOD = 1 << 16
 def archive_records(archives: DataFrame) -> DataFrame:
     """The records of all archives, with unique names in the first and missing cells as null in the others."""
     cells = F.col("cells")
-    read = F.when(F.col("record_no") == NAME_RECORD, column_names(cells)).otherwise(F.transform(cells, lambda cell: present(cell)))
+    values = F.transform(cells, lambda cell: present(cell))
+    read = F.when(F.col("record_no") == NAME_RECORD, column_names(cells)).otherwise(values)
     return export_records(archives).select("pull_id", "use_labels", "record_no", "SurveyID", read.alias("cells"))
 
 
@@ -71,7 +72,9 @@ def open_pulls(archives: DataFrame, pulls: DataFrame) -> Exports:
 
 def open_latest_pulls(archives: DataFrame, verdicts: DataFrame) -> Exports:
     """Unpack each survey's last usable pull. Earlier pulls are never split into records."""
-    return open_exports(materialize_table(export_records(archives.join(latest_pulls(verdicts), PULL, "left_semi"))))
+    # With its size measured, a short list of pulls is broadcast and the other archives stay where they are.
+    latest = materialize_table(latest_pulls(verdicts))
+    return open_exports(materialize_table(export_records(archives.join(latest, PULL, "left_semi"))))
 
 
 def pulled_answers(pulls: Exports) -> DataFrame:

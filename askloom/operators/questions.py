@@ -49,6 +49,11 @@ def display_markup(option: Column) -> Column:
     return parse(option, "Display string")["Display"]
 
 
+def exported_codes(ids: Column, recodes: Column) -> Column:
+    """The code that exports use for each of some choice or answer ids: its recode, or else the id."""
+    return F.transform(ids, lambda key: F.coalesce(recodes[key], key))
+
+
 def is_single_choice() -> Column:
     """Whether a row's `QuestionType` and `Selector` allow exactly one choice."""
     return (F.col("QuestionType") == "MC") & F.col("Selector").isin(*SINGLE_CHOICE_SELECTORS)

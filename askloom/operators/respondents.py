@@ -60,11 +60,20 @@ def answered_columns(exports: Exports) -> Column:
     """The entries of a response's column list in which it has a label or a code."""
 
     def is_answered(column: Column) -> Column:
-        return F.coalesce(exports.cell("labels", column["label_at"]), exports.cell("codes", column["code_at"])).isNotNull()
+        label, code = exports.cell("labels", column["label_at"]), exports.cell("codes", column["code_at"])
+        return label.isNotNull() | code.isNotNull()
 
     return F.filter("columns", is_answered)
 
 
+def aligned_answers(exports: Exports) -> dict[str, Column]:
+    """A response's `codes` and `labels` as they stand in the long table, one for each entry of its column list."""
+    return {
+        "codes": F.transform("columns.code_at", lambda at: numeric_or_blank(exports.cell("codes", at))),
+        "labels": F.transform("columns.label_at", lambda at: exports.cell("labels", at)),
+    }
+
+
 def with_questions_answered(exports: Exports, responses: DataFrame) -> DataFrame:
     """Add `question_ids`, the distinct questions of which a response answered any part."""
     listed = with_column_list(exports, responses, question_columns(exports), "question_id")
@@ -88,10 +97,6 @@ def answers_wide(exports: Exports) -> DataFrame:
     def has_question(record: str, position: str) -> Column:
         return F.isnotnull(record) & F.array_max(f"columns.{position}").isNotNull()
 
-    return listed.filter(has_question("labels", "label_at") | has_question("codes", "code_at")).select(
-        *keys,
-        "ResponseID",
-        F.col("columns.QRecode").alias("names"),
-        F.transform("columns.code_at", lambda at: numeric_or_blank(exports.cell("codes", at))).alias("codes"),
-        F.transform("columns.label_at", lambda at: exports.cell("labels", at)).alias("labels"),
-    )
+    asked = listed.filter(has_question("labels", "label_at") | has_question("codes", "code_at"))
+    wide = asked.withColumns({"names": F.col("columns.QRecode"), **aligned_answers(exports)})
+    return wide.select(*keys, "ResponseID", "names", "codes", "labels")

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from askloom.session import shuffle_partitions
+
 _SKETCH_ACCURACY = 10_000
 
 
@@ -16,6 +18,11 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
+def spread_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffle by key for work that is costly per byte, where Spark would merge tasks that look small."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+
+
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join many rows with few rows per key, so that Spark can split the tasks of a hot key.
 

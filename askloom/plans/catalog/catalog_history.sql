@@ -6,7 +6,8 @@ WITH numbered AS (
     FROM catalog_entries
     WHERE SurveyID IS NOT NULL
 ), runs AS (
-    SELECT SurveyID, Survey_Name, IsActive, min(overall) AS first_no, min(fetched_at) AS valid_from, count(*) AS sightings
+    SELECT SurveyID, Survey_Name, IsActive, min(overall) AS first_no, min(fetched_at) AS valid_from,
+           count(*) AS sightings
     FROM numbered
     GROUP BY SurveyID, Survey_Name, IsActive, overall - alike
 )

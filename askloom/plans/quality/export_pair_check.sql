@@ -5,7 +5,8 @@ WITH usable AS (
     SELECT SurveyID, ResponseID, count(*) FILTER (use_labels) AS labels, count(*) FILTER (NOT use_labels) AS codes
     FROM response_records GROUP BY ALL
 ), lone_names AS (
-    SELECT SurveyID FROM export_names JOIN usable USING (SurveyID, use_labels) GROUP BY SurveyID, QRecode HAVING count(*) = 1
+    SELECT SurveyID
+    FROM export_names JOIN usable USING (SurveyID, use_labels) GROUP BY SurveyID, QRecode HAVING count(*) = 1
 )
 SELECT SurveyID,
        SurveyID IN (SELECT SurveyID FROM usable WHERE use_labels) AS has_labels,

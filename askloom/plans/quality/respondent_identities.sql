@@ -1,6 +1,7 @@
 -- uses: respondent_facts
 WITH RECURSIVE handles AS (
-    SELECT SurveyID, ResponseID, SurveyID || '/' || ResponseID AS own_id, 'p' || panel_ref AS panel, 'm' || email AS mail,
+    SELECT SurveyID, ResponseID, SurveyID || '/' || ResponseID AS own_id, 'p' || panel_ref AS panel,
+           'm' || email AS mail,
            coalesce(panel, mail, 'r' || own_id) AS handle
     FROM respondent_facts
 ), links AS (

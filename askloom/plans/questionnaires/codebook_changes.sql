@@ -8,7 +8,8 @@ WITH older AS (
                 WHEN o.QuestionText != n.QuestionText OR o.Display != n.Display THEN 'reworded'
                 WHEN o.FlowSort IS DISTINCT FROM n.FlowSort OR o.BlockElementSort != n.BlockElementSort
                      OR o.ChoiceOrder_y IS DISTINCT FROM n.ChoiceOrder_y THEN 'moved' END AS change,
-           o.QuestionText AS old_question, n.QuestionText AS new_question, o.Display AS old_display, n.Display AS new_display
+           o.QuestionText AS old_question, n.QuestionText AS new_question, o.Display AS old_display,
+           n.Display AS new_display
     FROM versioned_codebook n FULL JOIN older o USING (SurveyID, version_no, CQID)
 )
 SELECT SurveyID, version_no, CQID, fetched_at, change, old_question, new_question, old_display, new_display

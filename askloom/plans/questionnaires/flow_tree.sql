@@ -11,6 +11,7 @@ WITH RECURSIVE nodes AS (
 )
 SELECT SurveyID, (row_number() OVER (PARTITION BY SurveyID ORDER BY place) - 1)::INT AS visit_no,
        (len(place) - 1)::INT AS depth, array_to_string(place, '.') AS flow_path,
-       node ->> 'FlowID' AS FlowID, node ->> 'Type' AS FlowType, node ->> 'ID' AS BlockID, parent_flow_id, is_conditional
+       node ->> 'FlowID' AS FlowID, node ->> 'Type' AS FlowType, node ->> 'ID' AS BlockID, parent_flow_id,
+       is_conditional
 FROM nodes
 WHERE len(place) > 0

@@ -13,6 +13,7 @@ WITH picked AS (
     SELECT SurveyID, question_id, '(all)', '(all)', TxtRespAnswer FROM picked
 )
 SELECT *, count(*) AS picks,
-       (sum(picks) OVER (PARTITION BY SurveyID, question_id, field_name, category))::BIGINT AS base, picks / base AS share
+       (sum(picks) OVER (PARTITION BY SurveyID, question_id, field_name, category))::BIGINT AS base,
+       picks / base AS share
 FROM broken_down
 GROUP BY SurveyID, question_id, field_name, category, TxtRespAnswer

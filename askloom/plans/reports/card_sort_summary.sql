@@ -8,6 +8,7 @@ WITH placed AS (
     WHERE regexp_full_match(item, '-[0-9]+-Group') AND TxtRespAnswer IS NOT NULL
 )
 SELECT SurveyID, question_id, choice_id, box, count(*) AS placements,
-       placements / sum(placements) OVER (PARTITION BY SurveyID, question_id, choice_id) AS share, avg(place) AS mean_rank
+       placements / sum(placements) OVER (PARTITION BY SurveyID, question_id, choice_id) AS share,
+       avg(place) AS mean_rank
 FROM placed
 GROUP BY SurveyID, question_id, choice_id, box

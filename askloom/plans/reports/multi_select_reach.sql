@@ -2,7 +2,8 @@
 WITH answers AS (
     FROM answers_with_settings WHERE QuestionType = 'MC' AND Selector = 'MAVR'
 ), marks AS (
-    SELECT SurveyID, question_id, ResponseID, item[2:] AS choice FROM answers WHERE starts_with(item, '-') AND num_value = 1
+    SELECT SurveyID, question_id, ResponseID, item[2:] AS choice
+    FROM answers WHERE starts_with(item, '-') AND num_value = 1
     UNION
     SELECT SurveyID, question_id, ResponseID, unnest(string_split(cell, ','))
     FROM answers JOIN response_cells USING (SurveyID, ResponseID, QRecode)

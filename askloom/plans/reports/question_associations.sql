@@ -2,8 +2,10 @@
 WITH grid AS (
     SELECT SurveyID, question_a, question_b, code_a, code_b, coalesce(responses, 0) AS observed,
            row_total * column_total / sum(responses) OVER (PARTITION BY SurveyID, question_a, question_b) AS due
-    FROM (SELECT SurveyID, question_a, question_b, code_a, sum(responses) AS row_total FROM question_crosstabs GROUP BY ALL)
-    JOIN (SELECT SurveyID, question_a, question_b, code_b, sum(responses) AS column_total FROM question_crosstabs GROUP BY ALL)
+    FROM (SELECT SurveyID, question_a, question_b, code_a, sum(responses) AS row_total
+          FROM question_crosstabs GROUP BY ALL)
+    JOIN (SELECT SurveyID, question_a, question_b, code_b, sum(responses) AS column_total
+          FROM question_crosstabs GROUP BY ALL)
          USING (SurveyID, question_a, question_b)
     LEFT JOIN question_crosstabs USING (SurveyID, question_a, question_b, code_a, code_b)
 ), sums AS (

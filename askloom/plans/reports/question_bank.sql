@@ -1,6 +1,7 @@
 -- uses: final_answers, question_texts, question_settings
 WITH answering AS (
-    SELECT SurveyID, question_id AS QID, count(DISTINCT ResponseID) AS people FROM final_answers WHERE answered GROUP BY ALL
+    SELECT SurveyID, question_id AS QID, count(DISTINCT ResponseID) AS people
+    FROM final_answers WHERE answered GROUP BY ALL
 )
 SELECT regexp_replace(lower(QuestionText), '[\s\v\x85\pZ]+', ' ', 'g') AS wording, QuestionType,
        count(DISTINCT SurveyID) AS surveys, count(*) AS questions, min(SurveyID) AS first_survey,

@@ -2,7 +2,8 @@
 WITH codes AS (
     SELECT SurveyID, ResponseID, question_id, min(NumRespAnswer) AS code
     FROM answers_with_settings
-    WHERE item = '' AND loop_no = '' AND QuestionType = 'MC' AND Selector IN ('SAVR', 'SAHR', 'DL') AND NumRespAnswer != ''
+    WHERE item = '' AND loop_no = '' AND QuestionType = 'MC' AND Selector IN ('SAVR', 'SAHR', 'DL')
+        AND NumRespAnswer != ''
     GROUP BY ALL
 ), cells AS (
     SELECT SurveyID, a.question_id AS question_a, b.question_id AS question_b, a.code AS code_a, b.code AS code_b,

@@ -10,7 +10,8 @@ WITH ratings AS (
     WINDOW response AS (PARTITION BY SurveyID, question_id, ResponseID)
     QUALIFY count(*) OVER response = statements
 ), spreads AS (
-    SELECT SurveyID, question_id, statements, count(*) AS responses, var_samp(num_value) AS own, var_samp(total) AS of_total
+    SELECT SurveyID, question_id, statements, count(*) AS responses, var_samp(num_value) AS own,
+           var_samp(total) AS of_total
     FROM complete GROUP BY SurveyID, question_id, statements, QRecode
 )
 SELECT SurveyID, question_id, statements, responses,

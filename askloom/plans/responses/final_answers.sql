@@ -5,6 +5,7 @@ SELECT SurveyID, ResponseID, QRecode, QID, CQID, NumRespAnswer, TxtRespAnswer,
        CASE WHEN regexp_full_match(NumRespAnswer, '-?[0-9]+(\.[0-9]+)?') THEN NumRespAnswer::DOUBLE END AS num_value
 FROM (SELECT *,
              CASE WHEN regexp_matches(QID, '^([0-9]+_)?QID[0-9]')
-                  THEN regexp_extract(QID, '(?s)^([0-9]*)_?(QID[0-9]+)(.*)', ['loop_no', 'question_id', 'item']) END AS parts
+                  THEN regexp_extract(QID, '(?s)^([0-9]*)_?(QID[0-9]+)(.*)', ['loop_no', 'question_id', 'item']) END
+                      AS parts
       FROM responses_long)
 WHERE ResponseID IS NOT NULL

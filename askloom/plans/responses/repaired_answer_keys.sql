@@ -12,7 +12,8 @@ WITH choices AS (
     LEFT JOIN question_objects q ON q.SurveyID = a.SurveyID AND q.QID = a.question_id
     WHERE answered AND a.question_id IS NOT NULL
 ), pieces AS (
-    SELECT *, unnest(if(item = '' AND has_choices AND cell IS NOT NULL, list_distinct(string_split(cell, ',')), [NULL])) AS piece
+    SELECT *, unnest(if(item = '' AND has_choices AND cell IS NOT NULL, list_distinct(string_split(cell, ',')),
+          [NULL])) AS piece
     FROM answers
 )
 SELECT SurveyID, ResponseID, QRecode, TxtRespAnswer, CQID,

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from askloom.functions.headers import ID_COLUMN
 from askloom.operators.scaling import lookup_join
+from askloom.session import shuffle_partitions
 
 ROWS_PER_FILE = 1_000_000
 
@@ -27,7 +28,7 @@ def write_survey_files(wide: DataFrame, path: str, values: str = "codes", rows_p
     Spark's CSV writer has one header for the whole table, so the records are composed here and
     written as text. A large survey is spread over several files, and each starts with the header.
     """
-    tasks = int(wide.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(wide.sparkSession)
     surveys = wide.groupBy("SurveyID", "names").agg(
         F.least(F.ceil(F.count("*") / rows_per_file), F.lit(tasks)).alias("files")
     )

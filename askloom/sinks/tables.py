@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from askloom.session import shuffle_partitions
+
 BUCKET_COLUMNS = ("survey_buckets", "survey_bucket")
 
 
@@ -26,7 +28,7 @@ def survey_writer(rows: DataFrame) -> DataFrameWriter:
     session has shuffle partitions instead, and are sorted within each file. Nothing is shuffled,
     so a large survey is written by many tasks.
     """
-    buckets = F.lit(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    buckets = F.lit(shuffle_partitions(rows.sparkSession))
     placed = rows.withColumns(dict(zip(BUCKET_COLUMNS, (buckets, _bucket(F.col("SurveyID"), buckets)))))
     return placed.sortWithinPartitions(*BUCKET_COLUMNS, "SurveyID").write.partitionBy(*BUCKET_COLUMNS)
 

@@ -26,8 +26,8 @@ from askloom.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 ARCHIVE_KEYS = ["SurveyID", "pull_id", "use_labels"]
+ARCHIVE_KEY_SCHEMA = "SurveyID string, pull_id bigint, use_labels boolean"
 
-_KEYS = "SurveyID string, pull_id bigint, use_labels boolean"
 _KEY_FIELDS = [("SurveyID", pa.string()), ("pull_id", pa.int64()), ("use_labels", pa.bool_())]
 _RECORD = pa.schema([*_KEY_FIELDS, ("record_no", pa.int64()), ("cells", pa.list_(pa.string()))])
 _VERDICT = pa.schema(
@@ -153,10 +153,9 @@ def inspect_archives(archives: DataFrame, count_responses: bool = False) -> Data
     case the content comes back as `rejected_bytes`. Only `count_responses` splits the whole CSV,
     to fill in `responses` and `ragged`.
     """
-    return archives.select(*ARCHIVE_KEYS, "zip_bytes").mapInArrow(
-        partial(_inspect, count=count_responses),
-        f"{_KEYS}, status string, column_count int, responses bigint, ragged bigint, rejected_bytes binary",
-    )
+    verdict = "status string, column_count int, responses bigint, ragged bigint, rejected_bytes binary"
+    inspect = partial(_inspect, count=count_responses)
+    return archives.select(*ARCHIVE_KEYS, "zip_bytes").mapInArrow(inspect, f"{ARCHIVE_KEY_SCHEMA}, {verdict}")
 
 
 def export_records(archives: DataFrame) -> DataFrame:
@@ -165,4 +164,4 @@ def export_records(archives: DataFrame) -> DataFrame:
     An archive delivered twice is opened once. One that yields no UTF-8 text gives no rows.
     """
     once = archives.select(*ARCHIVE_KEYS, "zip_bytes").dropDuplicates(ARCHIVE_KEYS)
-    return once.mapInArrow(_unpack, f"{_KEYS}, record_no bigint, cells array<string>")
+    return once.mapInArrow(_unpack, f"{ARCHIVE_KEY_SCHEMA}, record_no bigint, cells array<string>")

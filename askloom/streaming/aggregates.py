@@ -39,7 +39,8 @@ def export_status(polls: DataFrame) -> DataFrame:
 
 def rolling_score(codes: DataFrame) -> DataFrame:
     """The tracker's net score by area over four-week windows that start every Monday."""
-    scored = codes.select("response_id", *map(tracker_value, ("end_date", "area", "q1"))).fillna("(none)", "area").dropna()
+    values = codes.select("response_id", *map(tracker_value, ("end_date", "area", "q1")))
+    scored = values.fillna("(none)", "area").dropna()
     # Spark counts windows from 1970-01-01, a Thursday.
     weeks = F.window("end_date", "28 days", "7 days", startTime="4 days")
     counts = scored.dropDuplicates(["response_id"]).groupBy(weeks, "area").agg(

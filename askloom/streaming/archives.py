@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 
 from askloom.operators.pulls import PULL, open_pulls, usable_pulls, with_usable
 from askloom.operators.responses import LONG_SCHEMA, responses_long
-from askloom.session import materialize
+from askloom.session import materialize, materialize_table
 from askloom.sinks.batched import BatchedTable
-from askloom.sources.archives import ARCHIVE_KEYS, inspect_archives
+from askloom.sources.archives import ARCHIVE_KEY_SCHEMA, ARCHIVE_KEYS, inspect_archives
 from askloom.streaming.runner import run_stream
 
-_ARCHIVE = "SurveyID string, pull_id bigint, use_labels boolean"
+_VERDICT = f"{ARCHIVE_KEY_SCHEMA}, status string, rejected_bytes binary"
 
 
 def load_archive_stream(stream: DataFrame, work_dir: str) -> DataFrame:
@@ -21,8 +21,8 @@ def load_archive_stream(stream: DataFrame, work_dir: str) -> DataFrame:
     `waiting` holds the sound ones that came before their other half.
     """
     spark = stream.sparkSession
-    verdicts = BatchedTable(spark, f"{work_dir}/verdicts", f"{_ARCHIVE}, status string, rejected_bytes binary")
-    waiting = BatchedTable(spark, f"{work_dir}/waiting", f"{_ARCHIVE}, zip_bytes binary")
+    verdicts = BatchedTable(spark, f"{work_dir}/verdicts", _VERDICT)
+    waiting = BatchedTable(spark, f"{work_dir}/waiting", f"{ARCHIVE_KEY_SCHEMA}, zip_bytes binary")
     responses = BatchedTable(spark, f"{work_dir}/responses", f"pull_id bigint, {LONG_SCHEMA}")
 
     def complete_pulls(seen: DataFrame, touched: DataFrame) -> DataFrame:
@@ -35,7 +35,8 @@ def load_archive_stream(stream: DataFrame, work_dir: str) -> DataFrame:
         complete = materialize(complete_pulls(verdicts.read(), sound))
         waiting.add(batch, arrived.join(sound.join(complete, PULL, "left_anti"), ARCHIVE_KEYS, "left_semi"))
 
-        completed_now = materialize(complete.join(complete_pulls(verdicts.read(before=batch), sound), PULL, "left_anti"))
+        completed_before = complete_pulls(verdicts.read(before=batch), sound)
+        completed_now = materialize_table(complete.join(completed_before, PULL, "left_anti"))
         if not responses.has(batch) and not completed_now.isEmpty():
             both_halves = waiting.read(before=batch).unionByName(arrived)
             responses.add(batch, responses_long(open_pulls(both_halves, completed_now)))

@@ -25,6 +25,11 @@ _RESPONSE = ["SurveyID", "ResponseID"]
 _SENDER = ["SurveyID", "address"]
 _ANSWER = ["SurveyID", "QRecode", "TxtRespAnswer"]
 _RECORD = "SurveyID string, use_labels boolean, record_no bigint, recorded_at timestamp_ntz, cells array<string>"
+_ARRIVAL = "SurveyID string, ResponseID string, labels_at timestamp_ntz, codes_at timestamp_ntz"
+_TAKE = "SurveyID string, ResponseID string, record_no bigint, cells array<string>"
+_TALLY = "SurveyID string, QRecode string, TxtRespAnswer string, responses bigint"
+_SUBMISSION = "SurveyID string, record_no bigint, address string, ended_at timestamp_ntz"
+_BURST = "SurveyID string, address string, first_end timestamp_ntz, last_end timestamp_ntz, submissions bigint"
 
 
 class RecordIntake:
@@ -62,8 +67,7 @@ def pair_records(stream: DataFrame, work_dir: str) -> DataFrame:
     """One row per response id: when it first appeared in either export, and whether both have it."""
     spark, labels, recorded = stream.sparkSession, F.col("use_labels"), F.col("recorded_at")
     intake = RecordIntake(spark, work_dir)
-    schema = "SurveyID string, ResponseID string, labels_at timestamp_ntz, codes_at timestamp_ntz"
-    arrivals = BatchedTable(spark, f"{work_dir}/arrivals", schema, _earliest_arrivals)
+    arrivals = BatchedTable(spark, f"{work_dir}/arrivals", _ARRIVAL, _earliest_arrivals)
 
     def handle(records: DataFrame, batch: str) -> None:
         identified = intake.admit(records, batch, ID_COLUMN).dropna(subset=ID_COLUMN)
@@ -98,13 +102,11 @@ def tally_answers(stream: DataFrame, work_dir: str) -> DataFrame:
     """
     spark = stream.sparkSession
     intake = RecordIntake(spark, work_dir)
-    take_schema = "SurveyID string, ResponseID string, record_no bigint, cells array<string>"
-    tally_schema = "SurveyID string, QRecode string, TxtRespAnswer string, responses bigint"
-    takes = BatchedTable(spark, f"{work_dir}/takes", take_schema, _last_takes)
-    tallies = BatchedTable(spark, f"{work_dir}/tallies", tally_schema, _sum_tallies)
+    takes = BatchedTable(spark, f"{work_dir}/takes", _TAKE, _last_takes)
+    tallies = BatchedTable(spark, f"{work_dir}/tallies", _TALLY, _sum_tallies)
 
     def handle(records: DataFrame, batch: str) -> None:
-        arrived = materialize(_last_takes(intake.admit(records, batch, ID_COLUMN).dropna(subset=ID_COLUMN)))
+        arrived = materialize_table(_last_takes(intake.admit(records, batch, ID_COLUMN).dropna(subset=ID_COLUMN)))
         takes.add(batch, arrived, merged=True)
 
         retaken = arrived.select(*_RESPONSE, F.lit(True).alias("retaken"))
@@ -148,16 +150,17 @@ def detect_bursts(stream: DataFrame, work_dir: str) -> DataFrame:
     """The runs of two or more submissions to one survey from one address."""
     spark, record = stream.sparkSession, ["SurveyID", "record_no"]
     intake = RecordIntake(spark, work_dir)
-    submission_schema = "SurveyID string, record_no bigint, address string, ended_at timestamp_ntz"
-    burst_schema = "SurveyID string, address string, first_end timestamp_ntz, last_end timestamp_ntz, submissions bigint"
-    counted = BatchedTable(spark, f"{work_dir}/submissions", submission_schema)
-    bursts = BatchedTable(spark, f"{work_dir}/bursts", burst_schema, merge_bursts)
+    counted = BatchedTable(spark, f"{work_dir}/submissions", _SUBMISSION)
+    bursts = BatchedTable(spark, f"{work_dir}/bursts", _BURST, merge_bursts)
 
     def handle(records: DataFrame, batch: str) -> None:
-        arrived = intake.admit(records, batch, "IPAddress", "EndDate").select(
+        submissions = intake.admit(records, batch, "IPAddress", "EndDate").select(
             *record, F.col("IPAddress").alias("address"), export_time(F.col("EndDate")).alias("ended_at")
         )
-        counted.add(batch, arrived.dropna().dropDuplicates(record).join(counted.read(before=batch), record, "left_anti"))
+        arrived = materialize_table(submissions.dropna().distinct())
+        # The stored side is narrowed to the batch first, so that it is only scanned and not shuffled.
+        repeats = counted.read(before=batch).join(arrived, record, "left_semi")
+        counted.add(batch, arrived.join(repeats, record, "left_anti"))
         alone = {"first_end": F.col("ended_at"), "last_end": F.col("ended_at"), "submissions": F.lit(1)}
         bursts.add(batch, counted.read_batch(batch).withColumns(alone))
 

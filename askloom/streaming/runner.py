@@ -21,7 +21,9 @@ def stream_folder(spark: SparkSession, folder: str, table: str, files_per_batch:
     return with_survey_key(reader.option("maxFileAge", "36500d").parquet(folder))
 
 
-def stream_table(spark: SparkSession, data_dir: str, table: str, arrival: str, work_dir: str, batches: int) -> DataFrame:
+def stream_table(
+    spark: SparkSession, data_dir: str, table: str, arrival: str, work_dir: str, batches: int
+) -> DataFrame:
     """Read a raw table as a stream that delivers its present content in about `batches` batches.
 
     A folder is watched where it lies, so a later run picks up new files. Spark cannot watch a single

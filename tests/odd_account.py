@@ -21,7 +21,8 @@ NUMBERS = ["1", "2", "3", "3", "10", "-1", "2.5", "1e3", "1_000", "1,200", " 7",
 COMMENTS = ["No", " no ", "Très très bien, merci", "MERCI beaucoup 🙂", 'said "fine",\nthen left', "NA", "  ", "", "42"]
 TIMES = [
     "2024-03-31 23:59:59", "2024-04-01 00:00:00", "2024-04-01 01:00:00", "2024-04-01 02:00:01", "2024-03-10 02:30:00",
-    "2024-03-31 23:00:00", "2023-12-31 10:00:00", "2024-02-30 10:00:00", "2024-3-1 10:00:00", "2024-03-01 10:00:00\n", "",
+    "2024-03-31 23:00:00", "2023-12-31 10:00:00", "2024-02-30 10:00:00", "2024-3-1 10:00:00",
+    "2024-03-01 10:00:00\n", "",
 ]
 METADATA = {
     "StartDate": TIMES,
@@ -77,9 +78,15 @@ def _question(rng: Random, kind: str, selector: str) -> dict:
 
     def nested() -> dict:
         text = _sometimes(rng, rng.choice(TEXTS), None, 3, chance=0.3)
-        return {"QuestionText": text, "Selector": rng.choice(["Likert", "TE", None]), "Choices": options(), "Answers": options()}
+        return {
+            "QuestionText": text,
+            "Selector": rng.choice(["Likert", "TE", None]),
+            "Choices": options(),
+            "Answers": options(),
+        }
 
     limits = _sometimes(rng, {"Min": rng.choice(["2", 0, "", "1e1"]), "Max": rng.choice(["10", 2.5, None])}, [])
+    number_rules = {"ContentType": "ValidNumber", "ValidNumber": limits}
     occasional = {
         "QuestionText_Unsafe": _sometimes(rng, rng.choice(TEXTS), None),
         "DataExportTag": f"Q{rng.randint(1, 20)}",
@@ -91,7 +98,9 @@ def _question(rng: Random, kind: str, selector: str) -> dict:
         "Labels": options(),
         "Groups": ["Keep 🙂", {"a": [1, 2.5]}],
         "Language": _sometimes(rng, {code: nested() for code in rng.sample(["DE", "de", "FR"], 2)}, []),
-        "DynamicChoices": {"Locator": _sometimes(rng, f"q://QID{rng.randint(1, 14)}/Selected", "q://QID1", " q://QID1/x")},
+        "DynamicChoices": {
+            "Locator": _sometimes(rng, f"q://QID{rng.randint(1, 14)}/Selected", "q://QID1", " q://QID1/x")
+        },
         "DynamicChoicesData": rng.choice([[], {"Count": 2}, {"1": {"Display": "carried"}}]),
         "DisplayLogic": _condition(rng, rng.choice([1, 2, 14])),
     }
@@ -102,7 +111,7 @@ def _question(rng: Random, kind: str, selector: str) -> dict:
         "Choices": options(),
         **({"Answers": options()} if kind == "Matrix" else {}),
         **({"AdditionalQuestions": {"2": nested(), "1": nested()}} if kind == "SBS" else {}),
-        **({"Validation": {"Settings": {"ContentType": "ValidNumber", "ValidNumber": limits}}} if selector == "SL" else {}),
+        **({"Validation": {"Settings": number_rules}} if selector == "SL" else {}),
         **{name: value for name, value in occasional.items() if rng.random() < 0.45},
     }
     return dict(rng.sample(list(members.items()), len(members)))
@@ -110,7 +119,11 @@ def _question(rng: Random, kind: str, selector: str) -> dict:
 
 def _flow(rng: Random, depth: int) -> list:
     def field() -> dict:
-        return {"Field": rng.choice(["area", "area", "wave", None]), "Type": "Custom", "Value": rng.choice(["", "A", None])}
+        return {
+            "Field": rng.choice(["area", "area", "wave", None]),
+            "Type": "Custom",
+            "Value": rng.choice(["", "A", None]),
+        }
 
     steps = [{"Type": "Block", "ID": f"BL_{rng.randint(0, 4)}"} for _ in range(3 if depth == 0 else 1)]
     steps.append({"Type": "EmbeddedData", "EmbeddedData": _sometimes(rng, [field() for _ in range(4)], [], None)})
@@ -123,7 +136,12 @@ def _definition(rng: Random, questions: dict) -> str:
     elements = [{"Type": "Question", "QuestionID": f"QID{n}"} for n in [*range(1, 15), *rng.sample(range(1, 14), 2)]]
     elements = rng.sample([*elements, {"Type": "Page Break"}, {"Type": "Page Break"}], len(elements) + 1)
     blocks = {
-        f"BL_{n}": {"ID": f"BL_{n}", "Type": "Standard", "Description": _sometimes(rng, f"Part {n}", None), "BlockElements": elements[n::4]}
+        f"BL_{n}": {
+            "ID": f"BL_{n}",
+            "Type": "Standard",
+            "Description": _sometimes(rng, f"Part {n}", None),
+            "BlockElements": elements[n::4],
+        }
         for n in rng.sample(range(4), 4)
     }
     body = definition(questions, {**blocks, "BL_X": rng.choice([[], False, {"ID": "BL_X"}])}, _flow(rng, 0))
@@ -141,7 +159,8 @@ def _exports(rng: Random, size: int) -> dict[bool, list]:
     people = []
     for number in range(size):
         response_id = _sometimes(rng, f"R_{number}", "R_0", "R_1", "", "NA", chance=0.25)
-        cells = rng.choice(people) if people and rng.random() < 0.25 else [rng.choice(values or [0]) for *_, values in columns]
+        is_copy = people and rng.random() < 0.25
+        cells = rng.choice(people) if is_copy else [rng.choice(values or [0]) for *_, values in columns]
         last = _sometimes(rng, len(columns), 9, 20, chance=0.2)
         people.append([response_id if column[2] is None else cell for column, cell in zip(columns[:last], cells)])
 
@@ -155,7 +174,10 @@ def _exports(rng: Random, size: int) -> dict[bool, list]:
             return {"1": "Yes", "2": "No", "9": "No"}[value] if is_worded else value
 
         responses = [[cell(person, at) for at in shown] for person in people if rng.random() < 0.93]
-        records = export([columns[at][:2] for at in shown], *(_sometimes(rng, cells, cells[:12], [*cells, "extra"]) for cells in responses))
+        records = export(
+            [columns[at][:2] for at in shown],
+            *(_sometimes(rng, cells, cells[:12], [*cells, "extra"]) for cells in responses),
+        )
         broken = ["{'ImportId': ", "QID1", '{"ImportId": 5}', '{"ImportId": "QID1"} x', '[{"ImportId": "QID1"}]', None]
         records[2] = [_sometimes(rng, header, *broken, chance=0.04) for header in records[2]]
         return records
@@ -186,12 +208,20 @@ def _pulls(rng: Random) -> tuple[list[tuple], list[tuple]]:
             for use_labels, records in exports.items():
                 records[0][renamed], records[edited][10] = f"Q{pull_id}_new", rng.choice(NUMBERS)
                 whole = zipped([cells for at, cells in enumerate(records) if at < 3 or rng.random() < 0.85])
-                archives.append((pull_id, survey, use_labels, day(rng.random()), _sometimes(rng, whole, *damaged, whole[:-30])))
+                archives.append(
+                    (pull_id, survey, use_labels, day(rng.random()), _sometimes(rng, whole, *damaged, whole[:-30]))
+                )
                 for second in range(rng.randint(0, 4)):
                     status = rng.choice(["in progress", "complete", "complete", "failed", "cancelled", "Queued", None])
-                    reply = {"status": status, "percentComplete": rng.choice([10.0, 99.5, float("nan"), None]), "file": f"f{second}"}
+                    reply = {
+                        "status": status,
+                        "percentComplete": rng.choice([10.0, 99.5, float("nan"), None]),
+                        "file": f"f{second}",
+                    }
                     request = f"ES_{pull_id}_{use_labels}"
-                    polls.append((request, pull_id, survey, use_labels, day(rng.random()), _sometimes(rng, reply, None)))
+                    polls.append(
+                        (request, pull_id, survey, use_labels, day(rng.random()), _sometimes(rng, reply, None))
+                    )
     return [archive for archive in archives if rng.random() < 0.95], polls
 
 
@@ -202,7 +232,9 @@ def _catalog_pages(rng: Random) -> list[tuple]:
             "name": rng.choice(["Pilot", "Pilot", " pilot é", None]),
             "isActive": rng.choice([True, True, False, "true", 1]),
             "creationDate": "2023-01-01T00:00:00Z",
-            "lastModified": rng.choice(["2023-06-01T00:00:00Z", "2024-06-01T00:00:00Z", "2024-02-30T00:00:00Z", "2024-06-01"]),
+            "lastModified": rng.choice(
+                ["2023-06-01T00:00:00Z", "2024-06-01T00:00:00Z", "2024-02-30T00:00:00Z", "2024-06-01"]
+            ),
         }
         return {name: value for name, value in fields.items() if rng.random() < 0.95}
 
@@ -212,7 +244,9 @@ def _catalog_pages(rng: Random) -> list[tuple]:
         for url, following in zip(urls, [*urls[1:], rng.choice([None, None, urls[0], urls[-1], "list?lost"])]):
             for _ in range(_sometimes(rng, 1, 0, 2, 2, 2, chance=0.1)):
                 whole = listing(*(entry() for _ in range(rng.randint(0, 5))), next_page=following)
-                body = _sometimes(rng, whole, None, whole[:-3], whole + "x", '{"result": {"elements": {}}}', chance=0.06)
+                body = _sometimes(
+                    rng, whole, None, whole[:-3], whole + "x", '{"result": {"elements": {}}}', chance=0.06
+                )
                 pages.append((len(pages), listing_id, url, day(rng.randint(0, 9) / 2), body))
     return pages
 
@@ -236,10 +270,19 @@ def _tracker(rng: Random) -> list[tuple]:
 def odd_account(seed: int) -> dict[str, list[tuple]]:
     """The rows of the raw tables, shuffled, with copies wherever a table may hold them."""
     rng = Random(seed)
-    unreadable = [None, '{"meta": {"error": 1}}', '{"result": []}', '{"result": {"Questions": {"QID1": {', '{"result": {}} x']
-    initial, refetches = [("SV_bare", day(70), definition([], [], False))], [(-1, "SV_late", day(9), definition({"QID1": {}}))]
+    unreadable = [
+        None,
+        '{"meta": {"error": 1}}',
+        '{"result": []}',
+        '{"result": {"Questions": {"QID1": {',
+        '{"result": {}} x',
+    ]
+    initial = [("SV_bare", day(70), definition([], [], False))]
+    refetches = [(-1, "SV_late", day(9), definition({"QID1": {}}))]
     for survey in [*SURVEYS, "SV_unlisted"]:
-        questions = {f"QID{n}": _sometimes(rng, _question(rng, *kind[:2]), [], chance=0.03) for n, kind in enumerate(KINDS, 1)}
+        questions = {
+            f"QID{n}": _sometimes(rng, _question(rng, *kind[:2]), [], chance=0.03) for n, kind in enumerate(KINDS, 1)
+        }
         initial.append((survey, day(70), rng.choice(unreadable) if survey == "SV_10" else _definition(rng, questions)))
         for _ in range(rng.randint(0, 2)):
             questions = {**copy.deepcopy(questions), "QID1": _question(rng, "MC", "SAVR")}

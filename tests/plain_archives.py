@@ -65,7 +65,10 @@ class PlainPulls:
     def rows(self, query: str) -> list[dict]:
         """The rows of a cross-check query for every usable pull, with their `pull_id`."""
         rows = sql_table(self.folder, query).to_pylist()
-        return [{"pull_id": int(row["SurveyID"].split("@")[1]), **row, "SurveyID": row["SurveyID"].split("@")[0]} for row in rows]
+        return [
+            {"pull_id": int(row["SurveyID"].split("@")[1]), **row, "SurveyID": row["SurveyID"].split("@")[0]}
+            for row in rows
+        ]
 
     def latest_responses(self) -> list[tuple]:
         """The long responses of each survey's last usable pull."""
@@ -78,7 +81,13 @@ class PlainPulls:
         for row in sorted(self.rows("final_answers"), key=lambda row: row["pull_id"]):
             key, pull = (row["SurveyID"], row["ResponseID"], row["QRecode"]), row["pull_id"]
             answer = row["QID"], row["CQID"], row["NumRespAnswer"], row["TxtRespAnswer"]
-            stored[key] = (*key, *answer, stored[key][-3] if key in stored else pull, pull, pull < self.usable[key[0]][-1])
+            stored[key] = (
+                *key,
+                *answer,
+                stored[key][-3] if key in stored else pull,
+                pull,
+                pull < self.usable[key[0]][-1],
+            )
         return list(stored.values())
 
     def verdicts(self) -> list[tuple]:
@@ -100,11 +109,17 @@ class PlainPulls:
             forms[row["pull_id"]][row["ResponseID"]][row["QRecode"]] = row["TxtRespAnswer"]
         for survey, pulls in self.usable.items():
             for before, pull in zip(pulls, pulls[1:]):
-                old, new = ({who: form for who, form in forms[side].items() if "ResponseID" in form} for side in (before, pull))
+                old, new = (
+                    {who: form for who, form in forms[side].items() if "ResponseID" in form} for side in (before, pull)
+                )
                 shared = names[before] & names[pull]
-                edited = sum(any(old[who][name] != new[who][name] for name in shared) for who in old.keys() & new.keys())
+                edited = sum(
+                    any(old[who][name] != new[who][name] for name in shared) for who in old.keys() & new.keys()
+                )
                 counts = len(new.keys() - old.keys()), len(old.keys() - new.keys()), edited
-                rows.append((survey, pull, before, *counts, sorted(names[pull] - shared), sorted(names[before] - shared)))
+                rows.append(
+                    (survey, pull, before, *counts, sorted(names[pull] - shared), sorted(names[before] - shared))
+                )
         return rows
 
     def outcomes(self, polls: list[tuple]) -> list[tuple]:

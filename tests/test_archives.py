@@ -17,7 +17,10 @@ def archive_rows(contents):
 
 def test_any_text_splits_as_it_does_character_by_character(spark):
     rng = Random(0)
-    texts = ["".join(rng.choices(['"', '"', ",", "\n", "\r\n", "\r", "a", " ", "é\0"], k=rng.randint(0, 14))) for _ in range(1500)]
+    texts = [
+        "".join(rng.choices(['"', '"', ",", "\n", "\r\n", "\r", "a", " ", "é\0"], k=rng.randint(0, 14)))
+        for _ in range(1500)
+    ]
     texts.append("id\n" + "x" * 300_000 + "\n" + "y,z\n" * 10)
     records = export_records(raw_frame(spark, "export_archives", archive_rows(map(zipped, texts))))
     expected = [(at, number, cells) for at, text in enumerate(texts) for number, cells in enumerate(split_csv(text))]
@@ -39,10 +42,14 @@ def test_records_get_unique_names_and_nulls_for_missing_cells(spark, tmp_path):
 
 def test_no_damage_to_an_archive_stops_the_job(spark):
     whole = zipped(export([("ResponseID", "id")], *([f"R_{number}"] for number in range(20))))
-    flipped = [whole[:at] + bytes([whole[at] ^ bits]) + whole[at + 1 :] for at in range(len(whole)) for bits in (1, 0x84)]
-    archives = raw_frame(spark, "export_archives", archive_rows([*flipped, *(whole[:end] for end in range(len(whole)))]))
+    flipped = [
+        whole[:at] + bytes([whole[at] ^ bits]) + whole[at + 1 :] for at in range(len(whole)) for bits in (1, 0x84)
+    ]
+    archives = raw_frame(
+        spark, "export_archives", archive_rows([*flipped, *(whole[:end] for end in range(len(whole)))])
+    )
     verdicts = inspect_archives(archives, count_responses=True).select("status", "responses").distinct()
-    assert {("ok", 20), ("not_zip", None)} <= set(verdicts.collect()) <= {("ok", 20), ("not_zip", None), ("empty", None)}
+    assert set(verdicts.collect()) - {("empty", None)} == {("ok", 20), ("not_zip", None)}
 
 
 def test_validation_reports_every_archive_and_quarantines_the_broken(spark, odd_dir, odd_tables, odd_pulls, tmp_path):
@@ -57,7 +64,9 @@ def test_validation_reports_every_archive_and_quarantines_the_broken(spark, odd_
 def test_responses_come_from_each_surveys_last_usable_pull(spark, odd_dir, odd_pulls, tmp_path):
     assert_same_rows(jobs.responses_from_archives(spark, odd_dir, str(tmp_path)), odd_pulls.latest_responses())
     unusable = [(row[0], row[1], row[3].replace("ok", "half_pull")) for row in odd_pulls.verdicts() if not row[-1]]
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/unusable_archives").select("pull_id", "use_labels", "reason"), unusable)
+    assert_same_rows(
+        spark.read.parquet(f"{tmp_path}/unusable_archives").select("pull_id", "use_labels", "reason"), unusable
+    )
 
 
 def test_pull_changes(spark, odd_dir, odd_pulls):
@@ -84,6 +93,9 @@ def test_downloads_that_landed_as_files_load_like_tables(spark, tmp_path):
     root = str(tmp_path)
 
     assert_same_rows(survey_catalog(spark, root).select("SurveyID", "Survey_Name"), [("007", "Café"), ("008", None)])
-    answers = jobs.responses_from_archives(spark, root, survey_id="007").join(codebook(spark, root), ["SurveyID", "CQID"])
+    responses = jobs.responses_from_archives(spark, root, survey_id="007")
+    answers = responses.join(codebook(spark, root), ["SurveyID", "CQID"])
     assert_same_rows(answers.select("SurveyID", "CQID", "ResponseID", "Display"), [("007", "QID1-1", "R_1", "Sí")])
-    assert_same_rows(account_refresh(spark, root), [("007", "Café", 1, "archive", 2, 1), ("008", None, 0, "none", 0, 0)])
+    assert_same_rows(
+        account_refresh(spark, root), [("007", "Café", 1, "archive", 2, 1), ("008", None, 0, "none", 0, 0)]
+    )

@@ -15,12 +15,21 @@ def shown(*elements):
 
 
 FLOW = [
-    {"FlowID": "FL_1", "Type": "EmbeddedData", "EmbeddedData": [{"Field": "source", "Type": "Recipient"}, {"Field": "panel", "Type": "Custom", "Value": "A"}]},
+    {
+        "FlowID": "FL_1",
+        "Type": "EmbeddedData",
+        "EmbeddedData": [{"Field": "source", "Type": "Recipient"}, {"Field": "panel", "Type": "Custom", "Value": "A"}],
+    },
     {"FlowID": "FL_2", "Type": "Block", "ID": "BL_1"},
     {"FlowID": "FL_3", "Type": "Branch", "Flow": [{"FlowID": "FL_4", "Type": "Block", "ID": "BL_2"}]},
 ]
 BLOCKS = {
-    "BL_1": {"ID": "BL_1", "Type": "Default", "Description": "Main", "BlockElements": shown("QID1", "", "QID2", "", "QID3")},
+    "BL_1": {
+        "ID": "BL_1",
+        "Type": "Default",
+        "Description": "Main",
+        "BlockElements": shown("QID1", "", "QID2", "", "QID3"),
+    },
     "BL_2": {"ID": "BL_2", "Type": "Standard", "Description": "Extra", "Unheard": 1, "BlockElements": shown("QID4")},
     "BL_3": {"ID": "BL_3", "Type": "Trash", "Description": None, "BlockElements": shown("QID5")},
 }
@@ -29,7 +38,10 @@ QUESTIONS = {
         "QuestionText": "Outdated",
         "QuestionText_Unsafe": "<b>Your financial outlook?</b>",
         "QuestionType": "MC",
-        "Choices": {"1": {"Display": "Good"}, "2": {"Display": "<i>Poor</i>", "Image": {"Display": "cloud", "ImageLocation": "IM_1"}}},
+        "Choices": {
+            "1": {"Display": "Good"},
+            "2": {"Display": "<i>Poor</i>", "Image": {"Display": "cloud", "ImageLocation": "IM_1"}},
+        },
         "ChoiceOrder": [2, "1", 2],
         "RecodeValues": {"1": "5", "2": 1},
         "VariableNaming": {"1": "good", "2": "poor"},
@@ -52,7 +64,13 @@ QUESTIONS = {
         "Choices": {"1": {"Display": "Store"}},
         "ChoiceOrder": ["1"],
         "ChoiceDataExportTags": False,
-        "AdditionalQuestions": {"1": {"QuestionText": "Visited", "Choices": {"1": {"Display": "Store"}}, "Answers": {"1": {"Display": "Yes"}}}},
+        "AdditionalQuestions": {
+            "1": {
+                "QuestionText": "Visited",
+                "Choices": {"1": {"Display": "Store"}},
+                "Answers": {"1": {"Display": "Yes"}},
+            }
+        },
     },
     "QID5": {"QuestionText": "Only in an incomplete block", "QuestionType": "TE", "Selector": "SL"},
 }
@@ -60,7 +78,11 @@ QUESTIONS = {
 
 @pytest.fixture(scope="module")
 def outlook(spark, tmp_path_factory):
-    rows = [("SV_1", day(0), definition(QUESTIONS, BLOCKS, FLOW)), ("SV_2", day(0), '{"result": {"Ques'), ("SV_3", day(0), None)]
+    rows = [
+        ("SV_1", day(0), definition(QUESTIONS, BLOCKS, FLOW)),
+        ("SV_2", day(0), '{"result": {"Ques'),
+        ("SV_3", day(0), None),
+    ]
     return write_tables(tmp_path_factory.mktemp("outlook"), survey_definitions=rows)
 
 
@@ -110,7 +132,8 @@ def test_answer_scales_keep_their_written_order(spark, outlook):
 def test_unfiltered_codebook_has_a_column_for_every_name(spark, outlook):
     rows = {row.CQID: row for row in jobs.codebook_all_attributes(spark, outlook).collect()}
     poor = rows["QID1-2"]
-    assert (poor.Wording, poor.QuestionText, poor.Validation_Settings_ForceResponse) == ("Your financial outlook?", "Outdated", "ON")
+    assert (poor.Wording, poor.QuestionText) == ("Your financial outlook?", "Outdated")
+    assert poor.Validation_Settings_ForceResponse == "ON"
     assert (poor.Display, poor.Choice_Display, poor.Choice_RecodeValues) == ("Poor", "<i>Poor</i>", "1")
     assert (rows["QID2"].QuestionType, rows["QID2"].questiontype_2) == ("TE", "odd")
     assert rows["QID3-1"].Labels == '{"2":{"Display":"🙂"},"1":{"Display":"Meh"}}'
@@ -119,7 +142,8 @@ def test_unfiltered_codebook_has_a_column_for_every_name(spark, outlook):
 
 
 def test_names_beyond_the_column_limit_are_kept_as_json(spark, outlook):
-    narrow = attributes.unfiltered_codebook(read_definitions(spark, outlook), most_columns=2).filter("CQID = 'QID1-2'").first()
+    rows = attributes.unfiltered_codebook(read_definitions(spark, outlook), most_columns=2)
+    narrow = rows.filter("CQID = 'QID1-2'").first()
     others = json.loads(narrow.other_attributes)
     assert narrow.QuestionType == "MC" and "QuestionType" not in others["attributes"]
     assert others["choice_settings"] == {"RecodeValues": "1", "VariableNaming": "poor"}
@@ -136,7 +160,10 @@ def test_flows_and_chains_are_followed_to_any_depth(spark, tmp_path):
     for level in reversed(range(depth)):
         flow = [{"FlowID": f"FL_{level}", "Type": "Branch" if level == 100 else "Group", "Flow": flow}]
     ring = {
-        f"QID{n}": {"DynamicChoices": {"Locator": f"q://QID{(n + 1) % depth}/All"}, "Choices": {"1": {}} if n == 0 else []}
+        f"QID{n}": {
+            "DynamicChoices": {"Locator": f"q://QID{(n + 1) % depth}/All"},
+            "Choices": {"1": {}} if n == 0 else [],
+        }
         for n in range(depth)
     }
     data = write_tables(tmp_path, survey_definitions=[("SV_1", day(0), definition(ring, flow=flow))])

@@ -1,5 +1,6 @@
 """Every job that has a cross-check query returns exactly that query's rows."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -13,18 +14,29 @@ CHECKED = [name for name in JOBS if any(Path(askloom.plans.__file__).parent.glob
 CORE = ["survey_catalog", "codebook", "responses_long", "tracker_long", "option_counts"]
 
 
-def check(spark, data_dir, name):
-    actual, expected = JOBS[name](spark, data_dir), sql_table(data_dir, name)
-    assert expected.num_rows > 0
-    assert actual.columns == expected.column_names
-    assert_same_rows(actual, expected)
+@pytest.fixture(scope="module")
+def folders(odd_dir, sample_dir):
+    return {"odd": odd_dir, "sample": sample_dir}
+
 
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """The selected jobs, run a few at a time: on small inputs each one mostly waits for its planning."""
 
-@pytest.mark.parametrize("name", CHECKED)
-def test_job_agrees_with_sql_on_odd_downloads(spark, odd_dir, name):
-    check(spark, odd_dir, name)
+    def run(downloads, name):
+        return JOBS[name](spark, folders[downloads]).toArrow()
 
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["downloads"], case["name"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
-@pytest.mark.parametrize("name", CORE)
-def test_job_agrees_with_sql_on_sample_downloads(spark, sample_dir, name):
-    check(spark, sample_dir, name)
+
+@pytest.mark.parametrize(
+    ("downloads", "name"), [*(("odd", name) for name in CHECKED), *(("sample", name) for name in CORE)]
+)
+def test_job_agrees_with_sql(folders, results, downloads, name):
+    actual, expected = results[downloads, name].result(), sql_table(folders[downloads], name)
+    assert expected.num_rows > 0
+    assert actual.column_names == expected.column_names
+    assert_same_rows(actual, expected)

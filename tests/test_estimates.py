@@ -15,7 +15,8 @@ from tests.support import assert_same_rows, rows_of, sql_table, tracker_row, wri
 
 
 def test_column_profile(spark, odd_dir):
-    estimated, exact = rows_of(approx_column_profile(spark, odd_dir)), rows_of(sql_table(odd_dir, "exact_column_profile"))
+    estimated = rows_of(approx_column_profile(spark, odd_dir))
+    exact = rows_of(sql_table(odd_dir, "exact_column_profile"))
     assert [row[:-1] for row in estimated] == [row[:-1] for row in exact]
     assert [row[-1] for row in estimated] == pytest.approx([row[-1] for row in exact], rel=0.05)
 
@@ -59,7 +60,8 @@ def test_frequent_comments(spark, odd_dir):
 
 def test_frequent_replies_stand_out_from_a_flood_of_unique_ones(spark):
     slot = F.col("id") % 1000
-    text = F.when(slot < 5, " Just Enough").when(slot < 8, "too rare").when(slot < 108, "no").otherwise(F.col("id").cast("string"))
+    stock = F.when(slot < 5, " Just Enough").when(slot < 8, "too rare").when(slot < 108, "no")
+    text = stock.otherwise(F.col("id").cast("string"))
     found = dict(comments.frequent_replies(spark.range(500_000).select(text.alias("text"))).collect())
     assert found == pytest.approx({"no": 50_000, "just enough": 2_500}, abs=250)
 
@@ -76,4 +78,6 @@ def test_bootstrap_intervals_match_normal_theory_and_repeat(spark, sample_dir):
 
 def test_a_single_response_is_its_own_interval(spark, tmp_path):
     rows = [tracker_row("R_1", end_date="2024-05-01 10:00:00", q1=7)] * 2 + [tracker_row("R_2", end_date="soon", q1=3)]
-    assert_same_rows(bootstrap_score_intervals(spark, write_tables(tmp_path, tracker_codes=rows)), [("2024-Q2", 1, 7.0, 7.0, 7.0)])
+    assert_same_rows(
+        bootstrap_score_intervals(spark, write_tables(tmp_path, tracker_codes=rows)), [("2024-Q2", 1, 7.0, 7.0, 7.0)]
+    )

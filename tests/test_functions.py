@@ -42,22 +42,34 @@ def test_html_to_text(spark):
 
 def test_only_whole_standard_json_is_valid(spark):
     valid = ['{"a": [1, {"b": null}]}', " {} \n", "[]", '"text"']
-    invalid = [None, "", '{"a": {"b": 1}', '{"a": 1}}', '{"a": 1} x', "{'a': 1}", '{"a": NaN}', '{"a": 1,}', '{"a": "\\q"}']
+    invalid = [
+        None, "", '{"a": {"b": 1}', '{"a": 1}}', '{"a": 1} x', "{'a': 1}", '{"a": NaN}', '{"a": 1,}', '{"a": "\\q"}'
+    ]
     assert_examples(spark, documents.is_json, {**dict.fromkeys(valid, True), **dict.fromkeys(invalid, False)})
 
 
 def test_missing_markers_match_exactly(spark):
-    assert_examples(spark, cells.present, {"N/A": None, "": None, None: None, "n/A": "n/A", " NA": " NA", "None": "None"})
+    assert_examples(
+        spark, cells.present, {"N/A": None, "": None, None: None, "n/A": "n/A", " NA": " NA", "None": "None"}
+    )
 
 
 def test_times_must_be_real_and_exactly_spelled(spark):
     spring_gap = {"2024-03-10 02:30:00": datetime(2024, 3, 10, 2, 30)}
-    bad = ["2023-02-29 00:00:00", "2024-03-10 24:00:00", "2024-3-10 02:30:00", "2024-03-10 02:30:00\n", "0000-01-01 00:00:00"]
+    bad = [
+        "2023-02-29 00:00:00",
+        "2024-03-10 24:00:00",
+        "2024-3-10 02:30:00",
+        "2024-03-10 02:30:00\n",
+        "0000-01-01 00:00:00",
+    ]
     assert_examples(spark, cells.export_time, {**spring_gap, **dict.fromkeys(bad)})
 
 
 def test_plain_numbers(spark):
-    assert_examples(spark, cells.plain_number, {"-2.50": -2.5, "007": 7.0, **dict.fromkeys(["+1", ".5", "5.", "1e3", "1\n", "٣"])})
+    assert_examples(
+        spark, cells.plain_number, {"-2.50": -2.5, "007": 7.0, **dict.fromkeys(["+1", ".5", "5.", "1e3", "1\n", "٣"])}
+    )
 
 
 def reads_as_float(value):
@@ -69,14 +81,22 @@ def reads_as_float(value):
 
 
 @FEW_LARGE_EXAMPLES
-@given(st.lists(st.lists(st.sampled_from([*"1170._-+e Ed\t,", "inf", "inity", "NaN"]), max_size=6).map("".join), min_size=150))
+@given(
+    st.lists(
+        st.lists(st.sampled_from([*"1170._-+e Ed\t,", "inf", "inity", "NaN"]), max_size=6).map("".join), min_size=150
+    )
+)
 def test_codes_are_kept_exactly_if_python_reads_them_as_floats(spark, codes):
     codes = [*codes, "1_000", "0x1p3", "1d", "5.", ".5e-1_0", "\u00a05"]
     assert_examples(spark, cells.numeric_or_blank, {code: code if reads_as_float(code) else "" for code in codes})
 
 
 @FEW_LARGE_EXAMPLES
-@given(st.lists(st.lists(st.sampled_from(["Q", "q", "Q.1", "Q.2", "Q.1.1", "", None, "ResponseId", "ResponseID"])), min_size=30))
+@given(
+    st.lists(
+        st.lists(st.sampled_from(["Q", "q", "Q.1", "Q.2", "Q.1.1", "", None, "ResponseId", "ResponseID"])), min_size=30
+    )
+)
 def test_repeated_column_names_take_the_first_free_suffix(spark, records):
     def named(record):
         names = []
@@ -89,8 +109,21 @@ def test_repeated_column_names_take_the_first_free_suffix(spark, records):
 
 
 def test_import_ids(spark):
-    good = {"{'ImportId': 'QID1'}": "QID1", '{"timeZone":"Z","ImportId":"endDate"}': "endDate", '{"ImportId": "Q\\u00e9"}': "Qé"}
-    bad = [None, "", "QID1", "{'ImportId': ", "{'Id': 'QID1'}", '{"ImportId": 5}', "{\"ImportId\": \"it's\"}", "{'ImportId': 'Q'}}"]
+    good = {
+        "{'ImportId': 'QID1'}": "QID1",
+        '{"timeZone":"Z","ImportId":"endDate"}': "endDate",
+        '{"ImportId": "Q\\u00e9"}': "Qé",
+    }
+    bad = [
+        None,
+        "",
+        "QID1",
+        "{'ImportId': ",
+        "{'Id': 'QID1'}",
+        '{"ImportId": 5}',
+        "{\"ImportId\": \"it's\"}",
+        "{'ImportId': 'Q'}}",
+    ]
     assert_examples(spark, headers.import_id, {**good, **dict.fromkeys(bad)})
 
 
@@ -129,10 +162,15 @@ def test_response_keys(spark):
     [
         (
             lambda QID, QPath, ChoiceSetting: F.array(QID, QPath, ChoiceSetting),
-            {"QID1.Selector": ["QID1", "Selector", None], "QID1.Validation.Settings.Type": ["QID1", "Validation.Settings", "Type"]},
+            {
+                "QID1.Selector": ["QID1", "Selector", None],
+                "QID1.Validation.Settings.Type": ["QID1", "Validation.Settings", "Type"],
+            },
         ),
         (
-            lambda QID, QPath, ChoiceSetting: F.array(paths.choice_key(QID, QPath), paths.choice_attribute(QPath, ChoiceSetting)),
+            lambda QID, QPath, ChoiceSetting: F.array(
+                paths.choice_key(QID, QPath), paths.choice_attribute(QPath, ChoiceSetting)
+            ),
             {
                 "QID1.Choices.2.Image.Display": ["QID1-2", "Image.Display"],
                 "QID4.AdditionalQuestions.1.Choices.3.Display": ["QID4#1-3", "Display"],
@@ -145,7 +183,11 @@ def test_response_keys(spark):
         ),
         (
             lambda QID, QPath, ChoiceSetting: paths.answer_id(QPath),
-            {"QID3.Answers.2.Display": "2", "QID4.AdditionalQuestions.1.Answers.2.Display": "#1-2", "QID3.AnswersX.a": None},
+            {
+                "QID3.Answers.2.Display": "2",
+                "QID4.AdditionalQuestions.1.Answers.2.Display": "#1-2",
+                "QID3.AnswersX.a": None,
+            },
         ),
     ],
 )

@@ -16,7 +16,7 @@ from askloom.sinks.analysis_files import write_survey_files
 from askloom.sinks.tables import read_survey, write_by_survey
 from tests.support import as_rows, assert_same_rows, export, frame, raw_frame, rows_of, sql_table, write_tables
 
-ID, END, CHOICE = ("ResponseID", "responseId"), ("EndDate", "endDate"), ("Q1", "QID1")
+ID, CHOICE = ("ResponseID", "responseId"), ("Q1", "QID1")
 
 
 def long_cells(spark, labels, codes, markers=None, **cutoff):
@@ -28,7 +28,9 @@ def long_cells(spark, labels, codes, markers=None, **cutoff):
 def test_labels_stand_beside_codes_whatever_the_column_order(spark):
     text, grid = ("Q2", "QID2-TEXT"), ("Q2", "QID3-1")
     labels = export([ID, CHOICE, text, grid], ["R_1", "Good", "new job", "High"], ["R_2", "", "42", "Low"])
-    codes = export([text, grid, ("ResponseId", "id"), CHOICE], ["42", "1", "R_2"], ["new job", "2", "R_1", "1", "surplus"])
+    codes = export(
+        [text, grid, ("ResponseId", "id"), CHOICE], ["42", "1", "R_2"], ["new job", "2", "R_1", "1", "surplus"]
+    )
     expected = [
         ("R_1", "ResponseID", None, "R_1", "ResponseID"),
         ("R_1", "Q1", "1", "Good", "QID1-1"),
@@ -58,7 +60,9 @@ def test_retakes_multiply_only_the_cells_that_pair_and_missing_ids_never_pair(sp
 
 
 def test_cutoff_is_inclusive_and_leaves_the_columns_of_an_emptied_survey(spark):
-    records = export([ID, ("Saved", "x")], ["R_1", "2024-05-01 10:00:00"], ["R_2", "2024-05-01 10:00:01"], ["R_3", "soon"])
+    records = export(
+        [ID, ("Saved", "x")], ["R_1", "2024-05-01 10:00:00"], ["R_2", "2024-05-01 10:00:01"], ["R_3", "soon"]
+    )
     noon_in_paris = datetime(2024, 5, 1, 12, tzinfo=timezone(timedelta(hours=2)))
     kept = long_cells(spark, records, records, cutoff=noon_in_paris, cutoff_column="Saved")
     assert_same_rows(kept.select("ResponseID"), [("R_1",), ("R_1",)])
@@ -86,12 +90,15 @@ def test_wide_tables_may_differ_in_columns_and_types(spark):
     labels = frame(spark, [(1, "Yes", "x")] * 2, "id int, `q.1` string, note string")
     codes = frame(spark, [(1, 5), (2, None)], "id int, `q.1` int")
     long = wide_to_long(labels, codes, "SV_1", "id", {"q.1": "QID1"}).select("ResponseID", "QRecode", "CQID")
-    assert_same_rows(long, [("1", "q.1", "QID1-5"), ("1", "note", "note"), ("1", "ResponseID", "ResponseID"), ("2", "q.1", "QID1")])
+    assert_same_rows(
+        long, [("1", "q.1", "QID1-5"), ("1", "note", "note"), ("1", "ResponseID", "ResponseID"), ("2", "q.1", "QID1")]
+    )
 
 
 def test_unusable_exports_are_listed_and_stored_results_never_overwritten(spark, tmp_path):
     sound, nameless = export([ID, CHOICE], ["R_1", "1"]), [None, *export([ID], ["R_1"], ["R_2"])[1:]]
-    rows = as_rows("SV_1", True, sound) + as_rows("SV_1", False, nameless) + as_rows("SV_2", True, export([CHOICE], ["1"]))
+    rows = as_rows("SV_1", True, sound) + as_rows("SV_1", False, nameless)
+    rows += as_rows("SV_2", True, export([CHOICE], ["1"]))
     data, output = write_tables(tmp_path / "raw", export_rows=rows), str(tmp_path / "out")
     assert jobs.responses_long(spark, data, output).count() == 2
     expected = [("SV_1", False, "no_names", 2), ("SV_2", True, "no_id", 1)]
@@ -115,7 +122,8 @@ def test_one_survey_is_read_from_a_single_folder(spark, tmp_path):
 
 def test_analysis_files_give_back_every_cell_under_their_own_header(spark, tmp_path):
     awkward = ['say "hi"', "a,b", "two\nlines", " padded ", None]
-    rows = [("SV_big", f"R_{n}", ["Q1"], [str(n)]) for n in range(50)] + [("SV/odd", "R_1", ["a", "b,c", "d", "e", "f"], awkward)]
+    rows = [("SV_big", f"R_{n}", ["Q1"], [str(n)]) for n in range(50)]
+    rows.append(("SV/odd", "R_1", ["a", "b,c", "d", "e", "f"], awkward))
     wide = frame(spark, rows, "SurveyID string, ResponseID string, names array<string>, codes array<string>")
     write_survey_files(wide, f"{tmp_path}/files", rows_per_file=20)
 

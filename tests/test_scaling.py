@@ -16,7 +16,18 @@ from askloom.operators.responses import final_answers, responses_long
 from askloom.plans.catalog.jobs import catalog_page_chains
 from askloom.plans.inputs import read_definitions, read_exports, read_versions
 from askloom.sources.tables import read_table
-from tests.support import as_rows, assert_same_rows, day, executed_plan, export, frame, listing, raw_frame, sql_table, write_tables
+from tests.support import (
+    as_rows,
+    assert_same_rows,
+    day,
+    executed_plan,
+    export,
+    frame,
+    listing,
+    raw_frame,
+    sql_table,
+    write_tables,
+)
 
 
 @contextmanager
@@ -32,7 +43,8 @@ def settings(spark, values):
 
 
 @pytest.mark.parametrize(
-    "name", ["responses_long", "final_answers", "export_pair_check", "option_counts", "question_funnel", "wording_at_response"]
+    "name",
+    ["responses_long", "final_answers", "export_pair_check", "option_counts", "question_funnel", "wording_at_response"],
 )
 def test_cutting_surveys_into_shards_changes_no_result(spark, odd_dir, name):
     exports = open_exports(read_table(spark, odd_dir, "export_rows"), smallest_shard=20)
@@ -50,7 +62,9 @@ def test_cutting_surveys_into_shards_changes_no_result(spark, odd_dir, name):
 
 
 def test_a_hot_survey_is_spread_and_floods_are_thinned_out_first(spark):
-    rows = as_rows("SV_1", True, export([("ResponseID", "id")], *([f"R_{n}"] for n in range(1_000)), *[["R_again"]] * 1_000))
+    rows = as_rows(
+        "SV_1", True, export([("ResponseID", "id")], *([f"R_{n}"] for n in range(1_000)), *[["R_again"]] * 1_000)
+    )
     exports = open_exports(raw_frame(spark, "export_rows", rows + [rows[5]] * 1_000), smallest_shard=300)
     sizes = [row["count"] for row in export_body(exports, last_takes_only=True).groupBy("shard").count().collect()]
     assert len(sizes) == 10 and sum(sizes) == 1_001 and max(sizes) < 150
@@ -66,7 +80,11 @@ def shuffles_of(plan, column):
 def test_records_and_definitions_are_shuffled_once_and_cells_never(spark, sample_dir):
     exports, definitions = read_exports(spark, sample_dir), read_definitions(spark, sample_dir)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
-        for rows in (responses_long(exports), final_answers(exports), linking.answers_with_codebook(exports, codebook(definitions))):
+        for rows in (
+            responses_long(exports),
+            final_answers(exports),
+            linking.answers_with_codebook(exports, codebook(definitions)),
+        ):
             plan = rows._jdf.queryExecution().executedPlan()
             assert [shuffles_of(plan, column) for column in (" cells", " labels", "TxtRespAnswer")] == [1, 0, 0]
             assert not any(slow in plan.toString() for slow in ("Python", "Cartesian", "NestedLoop"))
@@ -74,7 +92,9 @@ def test_records_and_definitions_are_shuffled_once_and_cells_never(spark, sample
 
 
 def test_spark_splits_the_hot_key_of_a_lookup_join(spark):
-    rows = spark.range(0, 60_000, numPartitions=8).selectExpr("if(id % 2 = 0, 0, id % 101) AS key", "sha2(string(id), 256) AS load")
+    rows = spark.range(0, 60_000, numPartitions=8).selectExpr(
+        "if(id % 2 = 0, 0, id % 101) AS key", "sha2(string(id), 256) AS load"
+    )
     low_thresholds = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
@@ -88,7 +108,9 @@ def test_spark_splits_the_hot_key_of_a_lookup_join(spark):
 def test_order_and_neighbours_carry_across_periods(spark):
     rows = frame(spark, [(key, at) for key in "ab" for at in (1, 2, 15, 40, 41, 42)], "key string, at int")
     period = F.floor(F.col("at") / 10)
-    numbered = scaling.with_position(scaling.with_previous(rows, ["key"], period, ["at"], ["at"]), ["key"], period, ["at"])
+    numbered = scaling.with_position(
+        scaling.with_previous(rows, ["key"], period, ["at"], ["at"]), ["key"], period, ["at"]
+    )
     expected = [(1, None, 1, 6), (2, 1, 2, 6), (15, 2, 3, 6), (40, 15, 4, 6), (41, 40, 5, 6), (42, 41, 6, 6)]
     assert_same_rows(numbered.select("at", F.col("previous.at").alias("before"), "position", "positions"), expected * 2)
 
@@ -96,15 +118,26 @@ def test_order_and_neighbours_carry_across_periods(spark):
 def test_a_band_keeps_the_exact_median_and_few_values(spark):
     rng = np.random.default_rng(0)
     groups = {size: rng.lognormal(size=size) for size in (1, 2, 3, 4, 1_000, 100_000, 100_001)}
-    rows = frame(spark, [(1, None), *((size, value) for size, values in groups.items() for value in values)], "key int, value double")
-    banded = scaling.with_median_band(rows, ["key"], "value").groupBy("key").agg(F.median("banded"), F.count_distinct("banded") < 200)
+    rows = frame(
+        spark,
+        [(1, None), *((size, value) for size, values in groups.items() for value in values)],
+        "key int, value double",
+    )
+    by_key = scaling.with_median_band(rows, ["key"], "value").groupBy("key")
+    banded = by_key.agg(F.median("banded"), F.count_distinct("banded") < 200)
     assert_same_rows(banded, [(size, float(np.median(values)), True) for size, values in groups.items()])
 
 
 @pytest.mark.parametrize("few_edges", [0, 10_000])
 def test_components_of_a_long_chain_a_hub_and_a_ring(spark, few_edges):
     chain = [f"chain{n}" for n in Random(0).sample(range(300), 300)]
-    edges = [*zip(chain, chain[1:]), *(("hub", f"hub{n}") for n in range(300)), ("ring0", "ring1"), ("ring1", "ring0"), ("self", "self")]
+    edges = [
+        *zip(chain, chain[1:]),
+        *(("hub", f"hub{n}") for n in range(300)),
+        ("ring0", "ring1"),
+        ("ring1", "ring0"),
+        ("self", "self"),
+    ]
     found = connected_components(frame(spark, edges, "a string, b string"), few_edges).toPandas()
     sizes = found.groupby(["component", found.node.str.rstrip("0123456789")]).size()
     assert sorted(sizes) == [1, 2, 300, 301] and found.component.nunique() == 4
@@ -113,5 +146,9 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark, few_edges):
 def test_a_long_listing_is_followed_to_its_end(spark, tmp_path):
     urls = ["list", *(f"list?{n}" for n in range(1, 700))]
     links = [*zip(urls, [*urls[1:], None]), ("list?stray", urls[5])]
-    pages = [(at, 1, url, day(0), listing({"id": "SV_1"}, next_page=following)) for at, (url, following) in enumerate(links)]
-    assert_same_rows(catalog_page_chains(spark, write_tables(tmp_path, catalog_pages=pages)), [(1, "complete", 700, 700, 1)])
+    pages = [
+        (at, 1, url, day(0), listing({"id": "SV_1"}, next_page=following)) for at, (url, following) in enumerate(links)
+    ]
+    assert_same_rows(
+        catalog_page_chains(spark, write_tables(tmp_path, catalog_pages=pages)), [(1, "complete", 700, 700, 1)]
+    )

@@ -39,7 +39,10 @@ def test_a_late_record_joins_two_bursts(spark, tmp_path):
 
 
 def test_a_pull_is_appended_once_when_its_second_half_lands(spark, tmp_path):
-    labels, codes = ((7, "SV_1", side, day(0), zipped(export(COLUMNS, ["R_1", cell]))) for side, cell in ((True, "Yes"), (False, "1")))
+    labels, codes = (
+        (7, "SV_1", side, day(0), zipped(export(COLUMNS, ["R_1", cell])))
+        for side, cell in ((True, "Yes"), (False, "1"))
+    )
 
     def keys_after(*arrivals):
         long = jobs.stream_archive_responses(spark, land(tmp_path, "export_archives", arrivals), f"{tmp_path}/out")
@@ -58,7 +61,12 @@ def test_archive_stream_resumes_and_gives_every_usable_pull(spark, odd_dir, odd_
 
 @pytest.mark.parametrize(
     ("name", "writes_allowed"),
-    [("stream_record_pairing", 4), ("stream_answer_tallies", 6), ("stream_address_bursts", 6), ("stream_rolling_score", 2)],
+    [
+        ("stream_record_pairing", 4),
+        ("stream_answer_tallies", 6),
+        ("stream_address_bursts", 6),
+        ("stream_rolling_score", 2),
+    ],
 )
 def test_stream_resumes_after_a_stop_in_mid_batch(spark, odd_dir, tmp_path, interrupted, name, writes_allowed):
     job = getattr(jobs, name)

@@ -15,7 +15,8 @@ from tests.support import assert_same_rows, day, definition, frame, sql_table, w
 
 def test_strengths_make_expected_wins_equal_observed_wins(spark, odd_dir):
     given = sql_table(odd_dir, "given_ranks").to_pandas()
-    found = jobs.rank_strengths(spark, odd_dir).toPandas().set_index(["SurveyID", "question_id", "choice_id"]).sort_index()
+    choice = ["SurveyID", "question_id", "choice_id"]
+    found = jobs.rank_strengths(spark, odd_dir).toPandas().set_index(choice).sort_index()
     plain = given.groupby(found.index.names).place.agg(["count", "mean"])
     assert found.rankings.to_dict() == plain["count"].to_dict() and np.allclose(found.mean_rank, plain["mean"])
     for question, ranks in given.groupby(["SurveyID", "question_id"]):
@@ -23,7 +24,8 @@ def test_strengths_make_expected_wins_equal_observed_wins(spark, odd_dir):
         wins = (places[:, :, None] < places[:, None, :]).sum(axis=0) + 0.5 * (1 - np.eye(places.shape[1]))
         strength = found.strength[question].to_numpy()
         assert strength.sum() == pytest.approx(1)
-        assert ((wins + wins.T) * strength[:, None] / (strength[:, None] + strength)).sum(axis=1) == pytest.approx(wins.sum(axis=1))
+        expected_wins = (wins + wins.T) * strength[:, None] / (strength[:, None] + strength)
+        assert expected_wins.sum(axis=1) == pytest.approx(wins.sum(axis=1))
 
 
 def test_strengths_converge_when_everybody_agrees():
@@ -35,20 +37,32 @@ def test_strengths_converge_when_everybody_agrees():
 
 def test_topics_recover_planted_subjects_and_not_phrasing(spark):
     rng = Random(0)
-    subjects = [["parcel", "courier", "van", "depot"], ["invoice", "refund", "receipt", "tariff"], ["clerk", "manager", "crew", "agent"]]
+    subjects = [
+        ["parcel", "courier", "van", "depot"],
+        ["invoice", "refund", "receipt", "tariff"],
+        ["clerk", "manager", "crew", "agent"],
+    ]
     phrases = ["made my day", "went wrong twice", "needs more work"]
     rows = [
-        (subject, ", and ".join(f"the {noun} {rng.choice(phrases)}" for noun in rng.sample(subjects[subject], rng.randint(1, 3))))
+        (
+            subject,
+            ", and ".join(
+                f"the {noun} {rng.choice(phrases)}" for noun in rng.sample(subjects[subject], rng.randint(1, 3))
+            ),
+        )
         for subject in rng.choices(range(3), k=900)
     ]
-    found = comment_topics(frame(spark, [*rows, (-1, "42"), (-1, "nothing")], "subject int, text string"), topics=3).toPandas()
+    found = comment_topics(
+        frame(spark, [*rows, (-1, "42"), (-1, "nothing")], "subject int, text string"), topics=3
+    ).toPandas()
     pairs = set(zip(found.subject, found.topic))
     assert len(pairs) == found.topic.nunique() == 4 and (-1, 0) in pairs
     assert set(found.topic_terms[found.subject == 0].iloc[0].split(", ")) == set(subjects[0])
 
 
 def test_topics_follow_hand_coded_themes(spark, sample_dir):
-    comments = spark.read.parquet(f"{sample_dir}/tracker_labels.parquet").selectExpr("response_id", "q5 AS text").dropna()
+    labels = spark.read.parquet(f"{sample_dir}/tracker_labels.parquet")
+    comments = labels.selectExpr("response_id", "q5 AS text").dropna()
     found = comment_topics(comments).toPandas().merge(pd.read_parquet(f"{sample_dir}/comment_themes.parquet"))
     assert pd.crosstab(found.topic, found.theme).max(axis=1).sum() / len(found) >= 0.6
 
@@ -61,16 +75,28 @@ def test_every_typed_answer_gets_one_topic(spark, odd_dir):
 
 def test_rewordings_are_matched_and_other_subjects_kept_apart(spark, tmp_path):
     def asking(text, *choices, kind="MC"):
-        return {"QuestionText": text, "QuestionType": kind, "Choices": {key: {"Display": label} for key, label in choices}}
-
-    others = {f"QID{n}": asking(f"How was the {thing}? Pick one.") for n, thing in enumerate(["app", "bill", "shop"], 5)}
+        return {
+            "QuestionText": text,
+            "QuestionType": kind,
+            "Choices": {key: {"Display": label} for key, label in choices},
+        }
+
+    others = {
+        f"QID{n}": asking(f"How was the {thing}? Pick one.") for n, thing in enumerate(["app", "bill", "shop"], 5)
+    }
     initial = {
-        "SV_1": {"QID1": asking("How was the delivery?", ("1", "Good"), ("2", "-1"), ("3", "+1")), "QID2": asking("Your age?")},
+        "SV_1": {
+            "QID1": asking("How was the delivery?", ("1", "Good"), ("2", "-1"), ("3", "+1")),
+            "QID2": asking("Your age?"),
+        },
         "SV_2": {"QID3": asking("<b>HOW was  the delivery?</b> Pick one. ${e://Field/area}", ("7", "good")), **others},
         "SV_3": {"QID1": asking("How was the delivery?", kind="TE"), "QID2": asking(""), "QID3": asking(""), **others},
         "SV_4": {"QID1": asking("How was the delivery last week?", ("1", "Good (new)")), **others},
     }
-    edited = {"QID1": asking("How was the delivery last week?", ("1", "Good (new)")), "QID2": asking("Where do you live?")}
+    edited = {
+        "QID1": asking("How was the delivery last week?", ("1", "Good (new)")),
+        "QID2": asking("Where do you live?"),
+    }
     data = write_tables(
         tmp_path,
         survey_definitions=[(survey, day(0), definition(questions)) for survey, questions in initial.items()],
@@ -79,7 +105,9 @@ def test_rewordings_are_matched_and_other_subjects_kept_apart(spark, tmp_path):
     found = harmonised_questions(spark, data).toPandas()
 
     def groups(rows, shared_id, columns):
-        members = ({"/".join(map(str, row)) for row in group[columns].to_numpy()} for _, group in rows.groupby(shared_id))
+        members = (
+            {"/".join(map(str, row)) for row in group[columns].to_numpy()} for _, group in rows.groupby(shared_id)
+        )
         return sorted(sorted(group) for group in members if len(group) > 1)
 
     assert groups(found, "harmonised_question_id", ["SurveyID", "version_no", "QID"]) == [

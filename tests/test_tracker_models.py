@@ -57,9 +57,17 @@ def test_raking_shares_out_absent_categories_and_skips_unusable_ones(spark, tmp_
 
 def test_weighted_report(spark, sample_dir, raked):
     scored = raked.dropna(subset="given_score")
-    levels = pd.concat(scored.assign(**dict.fromkeys(pooled, "(all)")) for pooled in ([], ["area"], ["age_band"], FIELDS))
+    levels = pd.concat(
+        scored.assign(**dict.fromkeys(pooled, "(all)")) for pooled in ([], ["area"], ["age_band"], FIELDS)
+    )
     expected = [
-        (*key, len(g), g.given_score.mean(), np.average(g.given_score, weights=g.weight), g.weight.sum() ** 2 / (g.weight**2).sum())
+        (
+            *key,
+            len(g),
+            g.given_score.mean(),
+            np.average(g.given_score, weights=g.weight),
+            g.weight.sum() ** 2 / (g.weight**2).sum(),
+        )
         for key, g in levels.groupby(["end_quarter", "area", "age_band"])
     ]
     assert_same_rows(jobs.weighted_tracker_report(spark, sample_dir), expected)
@@ -123,12 +131,15 @@ def test_imputation_beats_the_statement_means(spark, sample_dir, ratings):
     assert np.array_equal(found.observed, observed, equal_nan=True)
     assert np.array_equal(found.completed, observed.fillna(found.predicted))
     assert found.predicted.stack().between(1, 5).all()
-    assert np.nanmean((found.predicted - observed) ** 2) ** 0.5 <= 0.6 * np.nanmean((observed - observed.mean()) ** 2) ** 0.5
+    error, baseline = (np.nanmean((guess - observed) ** 2) ** 0.5 for guess in (found.predicted, observed.mean()))
+    assert error <= 0.6 * baseline
 
 
 def test_a_prediction_never_sees_its_own_rating():
     means, covariance = np.full(3, 3.0), np.full((3, 3), 0.5) + 0.5 * np.eye(3)
-    predicted = predict_from_others(np.array([[1, 4, 5], [5, 4, 5], [np.nan, 4, 5], [2, np.nan, np.nan]]), means, covariance)
+    predicted = predict_from_others(
+        np.array([[1, 4, 5], [5, 4, 5], [np.nan, 4, 5], [2, np.nan, np.nan]]), means, covariance
+    )
     assert predicted[:, 0] == pytest.approx([4, 4, 4, 3])
 
 
@@ -146,10 +157,16 @@ def test_breakoff_risk_ignores_held_out_outcomes_and_covers_unseen_categories(sp
             tracker_row(f"T_{n}", start_date="2024-07-01 00:00:00", finished=finished, device=device)
             for n, device in enumerate(["phone", " PHONE", "watch", None])
         ]
-        data = write_tables(tmp_path / name, tracker_codes=[*learned, *later, tracker_row("X", start_date=MAY, finished="True")])
-        return [risk for _, risk in rows_of(jobs.breakoff_risk(spark, data).filter("is_test").select("response_id", "risk"))]
+        data = write_tables(
+            tmp_path / name, tracker_codes=[*learned, *later, tracker_row("X", start_date=MAY, finished="True")]
+        )
+        return [
+            risk for _, risk in rows_of(jobs.breakoff_risk(spark, data).filter("is_test").select("response_id", "risk"))
+        ]
 
-    learned = [tracker_row(f"R_{n}", start_date=MAY, finished=n % 2, device=["phone", "laptop"][n % 2]) for n in range(40)]
+    learned = [
+        tracker_row(f"R_{n}", start_date=MAY, finished=n % 2, device=["phone", "laptop"][n % 2]) for n in range(40)
+    ]
     phone, shouted, unseen, missing = risks("finishing", learned, 1)
     assert 1 > phone == shouted > unseen == missing > 0
     assert risks("quitting", learned, 0) == pytest.approx([phone, shouted, unseen, missing])
@@ -166,10 +183,19 @@ def test_themes_are_mostly_right_on_held_out_comments(spark, sample_dir):
 
 
 def test_the_latest_coding_counts_and_held_out_themes_are_not_learned(spark, tmp_path):
-    comments = [tracker_row(f"R_{n}", q5=text) for n, text in enumerate(["late parcel", "rude clerk", "LATE PARCEL", "N/A"])]
+    comments = [
+        tracker_row(f"R_{n}", q5=text) for n, text in enumerate(["late parcel", "rude clerk", "LATE PARCEL", "N/A"])
+    ]
     codings = [("R_0", "app", day(1)), ("R_0", "price", day(2)), ("R_0", "delivery", day(2)), ("R_1", "staff", day(2))]
     held_out = [("R_2", "secret", day(182)), ("R_9", "orphan", day(1))]
-    found = jobs.comment_theme_coding(spark, write_tables(tmp_path / "a", tracker_labels=comments, comment_themes=codings + held_out))
-    assert_same_rows(found, [("R_0", "delivery", False, "delivery"), ("R_1", "staff", False, "staff"), ("R_2", "secret", True, "delivery")])
-    untaught = jobs.comment_theme_coding(spark, write_tables(tmp_path / "b", tracker_labels=comments, comment_themes=held_out))
+    found = jobs.comment_theme_coding(
+        spark, write_tables(tmp_path / "a", tracker_labels=comments, comment_themes=codings + held_out)
+    )
+    assert_same_rows(
+        found,
+        [("R_0", "delivery", False, "delivery"), ("R_1", "staff", False, "staff"), ("R_2", "secret", True, "delivery")],
+    )
+    untaught = jobs.comment_theme_coding(
+        spark, write_tables(tmp_path / "b", tracker_labels=comments, comment_themes=held_out)
+    )
     assert_same_rows(untaught.select("predicted_theme"), [(None,)] * 3)
