@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -20,3 +20,11 @@ def finished_subfolders(spark: SparkSession, folder: str) -> list[str]:
     """The names of the subfolders that a Spark write has marked with `_SUCCESS`."""
     file_system, markers = _locate(spark, f"{folder}/*/_SUCCESS")
     return [marker.getPath().getParent().getName() for marker in file_system.globStatus(markers) or []]
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The `uri` of every file that Spark has listed for a scan, without fetching the list into Python."""
+    spark = scan.sparkSession
+    uris = spark._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toSeq()
+    listed = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).toDF("uri")

@@ -5,11 +5,14 @@ from __future__ import annotations
 import sys
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # Results are the same without these settings; they only make the jobs faster.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -31,8 +34,24 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks that the session gives a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The tasks for a shuffle that Spark cannot resize: as many as are configured, or else one per core."""
+    return int(spark.conf.get(SHUFFLE_PARTITIONS, None) or spark.sparkContext.defaultParallelism)
+
+
+@contextmanager
+def settings_for_now(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Change some of the session's settings, and put them back as they were afterwards."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -12,12 +12,32 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from askloom.folders import listed_files
+
 _FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_FOLDER_COLUMNS = ("SurveyID", "pull_id", "kind")
+
+
+def _unescaped(text: Column) -> Column:
+    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
 
 
-def _files(spark: SparkSession, folder: str, pattern: str, *folder_columns: str) -> DataFrame:
+def _files(spark: SparkSession, folder: str, suffix: str, *folder_columns: str) -> DataFrame:
+    """One row per file. Spark skips files of zero bytes, so these failed downloads are added without content."""
     reader = spark.read.format("binaryFile").schema(", ".join((_FILE, *folder_columns)))
-    return reader.option("pathGlobFilter", pattern).load(folder)
+    files = reader.option("pathGlobFilter", f"*{suffix}").load(folder)
+    read = files.select(F.col("_metadata.file_path").alias("uri"))
+
+    def located(rows: DataFrame) -> DataFrame:
+        return rows.select(_unescaped(F.regexp_replace("uri", ":///", ":/")).alias("path"))
+
+    skipped = located(listed_files(files)).filter(F.col("path").endswith(suffix)).subtract(located(read))
+    from_path = {
+        name: _unescaped(F.regexp_extract("path", f".*/{name}=([^/]*)/", 1)).cast(kind)
+        for name, kind in files.dtypes
+        if name in _FOLDER_COLUMNS
+    }
+    return files.unionByName(skipped.withColumns(from_path), allowMissingColumns=True)
 
 
 def _landed_at() -> Column:
@@ -31,7 +51,7 @@ def _body() -> Column:
 
 def catalog_scan(spark: SparkSession, root: str) -> DataFrame:
     """One row per page of the survey list. The files count as one listing."""
-    return _files(spark, f"{root}/catalog", "*.json").select(
+    return _files(spark, f"{root}/catalog", ".json").select(
         F.xxhash64("path").alias("page_id"),
         F.lit(0).cast("bigint").alias("listing_id"),
         F.col("path").alias("page_url"),
@@ -42,13 +62,13 @@ def catalog_scan(spark: SparkSession, root: str) -> DataFrame:
 
 def definition_scan(spark: SparkSession, root: str) -> DataFrame:
     """One row per questionnaire file. Each survey's folder holds one."""
-    files = _files(spark, f"{root}/definitions", "*.json", "SurveyID string")
+    files = _files(spark, f"{root}/definitions", ".json", "SurveyID string")
     return files.select("SurveyID", _landed_at().alias("fetched_at"), _body())
 
 
 def export_archive_scan(spark: SparkSession, root: str) -> DataFrame:
     """One row per export archive. Without `pull_id` folders every survey has the one pull 0."""
-    files = _files(spark, f"{root}/exports", "*.zip", "SurveyID string")
+    files = _files(spark, f"{root}/exports", ".zip", "SurveyID string", "kind string")
     return files.select(
         (F.col("pull_id") if "pull_id" in files.columns else F.lit(0)).cast("bigint").alias("pull_id"),
         "SurveyID",

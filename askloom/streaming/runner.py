@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from askloom.session import SHUFFLE_PARTITIONS, settings_for_now, shuffle_partitions
 from askloom.sinks.batched import BatchedTable
 from askloom.sources.tables import SCHEMAS, table_path, with_survey_key
 
@@ -47,7 +48,8 @@ def run_stream(stream: DataFrame, work_dir: str, handle: BatchHandler, output_mo
     is what a `BatchedTable` needs to take it exactly once.
     """
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{work_dir}/progress")
-    query = writer.foreachBatch(lambda rows, number: handle(rows, str(number))).trigger(availableNow=True).start()
+    with settings_for_now(stream.sparkSession, {SHUFFLE_PARTITIONS: shuffle_partitions(stream.sparkSession)}):
+        query = writer.foreachBatch(lambda rows, number: handle(rows, str(number))).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:

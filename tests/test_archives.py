@@ -6,7 +6,7 @@ from askloom.plans.catalog.jobs import survey_catalog
 from askloom.plans.pulls import jobs
 from askloom.plans.pulls.refresh import account_refresh
 from askloom.plans.questionnaires.jobs import codebook
-from askloom.sources.archives import export_records, inspect_archives
+from askloom.sources.archives import ARCHIVE_KEYS, export_records, inspect_archives
 from tests.plain_archives import split_csv
 from tests.support import assert_same_rows, day, definition, export, listing, raw_frame, write_tables, zipped
 
@@ -99,3 +99,13 @@ def test_downloads_that_landed_as_files_load_like_tables(spark, tmp_path):
     assert_same_rows(
         account_refresh(spark, root), [("007", "Café", 1, "archive", 2, 1), ("008", None, 0, "none", 0, 0)]
     )
+
+
+def test_a_file_of_zero_bytes_is_quarantined_rather_than_overlooked(spark, tmp_path):
+    for kind, content in (("labels", b""), ("codes", zipped("ResponseID\nid\nid"))):
+        folder = tmp_path / f"raw data+/exports/SurveyID=SV+1 %2F/pull_id=4/kind={kind}"
+        folder.mkdir(parents=True)
+        (folder / "e [1].zip").write_bytes(content)
+        (folder / "notes.txt").write_bytes(b"")
+    verdicts = jobs.archive_validation(spark, f"{tmp_path}/raw data+").select(*ARCHIVE_KEYS, "status")
+    assert_same_rows(verdicts, [("SV+1 /", 4, True, "not_zip"), ("SV+1 /", 4, False, "ok")])

@@ -1,6 +1,5 @@
 """Hot keys are spread without changing results, and plans keep their shape."""
 
-from contextlib import contextmanager
 from random import Random
 
 import numpy as np
@@ -15,6 +14,7 @@ from askloom.operators.graphs import connected_components
 from askloom.operators.responses import final_answers, responses_long
 from askloom.plans.catalog.jobs import catalog_page_chains
 from askloom.plans.inputs import read_definitions, read_exports, read_versions
+from askloom.session import settings_for_now
 from askloom.sources.tables import read_table
 from tests.support import (
     as_rows,
@@ -30,18 +30,6 @@ from tests.support import (
 )
 
 
-@contextmanager
-def settings(spark, values):
-    before = {name: spark.conf.get(name) for name in values}
-    try:
-        for name, value in values.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 @pytest.mark.parametrize(
     "name",
     ["responses_long", "final_answers", "export_pair_check", "option_counts", "question_funnel", "wording_at_response"],
@@ -57,7 +45,7 @@ def test_cutting_surveys_into_shards_changes_no_result(spark, odd_dir, name):
         "wording_at_response": lambda: linking.wording_at_response(exports, read_versions(spark, odd_dir)),
     }
     assert exports.has_large_surveys
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with settings_for_now(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert_same_rows(build[name](), sql_table(odd_dir, name))
 
 
@@ -79,7 +67,7 @@ def shuffles_of(plan, column):
 
 def test_records_and_definitions_are_shuffled_once_and_cells_never(spark, sample_dir):
     exports, definitions = read_exports(spark, sample_dir), read_definitions(spark, sample_dir)
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+    with settings_for_now(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
         for rows in (
             responses_long(exports),
             final_answers(exports),
@@ -100,7 +88,7 @@ def test_spark_splits_the_hot_key_of_a_lookup_join(spark):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
     }
-    with settings(spark, {**low_thresholds, "spark.sql.adaptive.forceOptimizeSkewedJoin": "false"}):
+    with settings_for_now(spark, {**low_thresholds, "spark.sql.adaptive.forceOptimizeSkewedJoin": "false"}):
         counted = scaling.with_group_values(rows, ["key"], F.count("*").alias("size"))
         assert "skew=true" in executed_plan(counted.groupBy("key").agg(F.max("size"), F.max("load")))
 
