@@ -52,20 +52,24 @@ def _fit_question(key: tuple, tallies: pd.DataFrame) -> pd.DataFrame:
 def rank_strengths(exports: Exports, definitions: DataFrame) -> DataFrame:
     """Each ranked choice's number of rankings, mean rank and strength.
 
-    Spark counts the wins, so a question's task sees one row per pair of its choices.
+    Spark counts equal ballots and then the wins within them, so a question's task sees one row per
+    pair of its choices however many people ranked them.
     """
     ranked = columns_of(exports, definitions, F.col("QuestionType") == "RO")
     answers = read_answers(exports.codes_only(), with_item_parts(ranked, "-([0-9]+)", "choice_id"))
     ballot = [*RESPONSE, "question_id", "loop_no"]
     ranks = answers.groupBy(*ballot, "choice_id").agg(F.min("num_value").alias("rank")).dropna()
-    ballots = ranks.groupBy(*ballot).agg(F.collect_list(F.struct("choice_id", "rank")).alias("ranks"))
+    ballots = ranks.groupBy(*ballot).agg(F.sort_array(F.collect_list(F.struct("choice_id", "rank"))).alias("ranks"))
+    votes = F.col("count")
     # A choice also meets itself once per ballot; that row carries its own count and mean rank.
     tallies = (
-        ballots.withColumn("a", F.explode("ranks"))
+        ballots.groupBy(*QUESTION, "shard", "ranks")
+        .count()
+        .withColumn("a", F.explode("ranks"))
         .withColumn("b", F.explode("ranks"))
         .filter("a.rank < b.rank or a.choice_id = b.choice_id")
         .groupBy(*QUESTION, F.col("a.choice_id").alias("winner"), F.col("b.choice_id").alias("loser"))
-        .agg(F.count("*").alias("count"), F.avg("a.rank").alias("mean_rank"))
+        .agg(F.sum(votes).alias("count"), (F.sum(votes * F.col("a.rank")) / F.sum(votes)).alias("mean_rank"))
     )
     schema = "SurveyID string, question_id string, choice_id string, rankings bigint, mean_rank double, strength double"
     return spread_by(tallies, QUESTION).groupBy(*QUESTION).applyInPandas(_fit_question, schema)

@@ -1,8 +1,4 @@
-"""Cutting a backlog of downloads into the batches in which it is loaded.
-
-A batch is named after its content. A restarted job thus skips what it has loaded, and yet never
-skips rows that have arrived since.
-"""
+"""Cutting a backlog of downloads into the batches in which it is loaded."""
 
 from __future__ import annotations
 
@@ -17,13 +13,17 @@ def _content_name(*identity: str) -> Column:
     return F.substring(F.sha2(F.concat_ws(" ", F.count("*"), checksum), 256), 1, 16)
 
 
-def batch_name(rows: DataFrame, *identity: str) -> str:
-    """The name of a batch whose rows are identified by these columns."""
-    return rows.agg(_content_name(*identity)).first()[0]
+def whole_batch(rows: DataFrame, *identity: str) -> list[tuple[str, DataFrame]]:
+    """The rows as one batch, named after the values of its `identity` columns; none if there are no rows."""
+    size, name = rows.agg(F.count("*"), _content_name(*identity)).first()
+    return [(name, rows)] if size else []
 
 
 def split_batches(rows: DataFrame, id_column: str, batches: int) -> list[tuple[str, DataFrame]]:
-    """Named batches that together hold every row: equal ranges of an id, which reach the scan as filters."""
+    """Batches that together hold every row: equal ranges of an id, which reach the scan as filters.
+
+    Each is named after the ids in it, so that only the very same batch is ever skipped as done.
+    """
     if batches < 1:
         raise ValueError("batches must be at least 1")
     ids = F.col(id_column)
@@ -33,3 +33,18 @@ def split_batches(rows: DataFrame, id_column: str, batches: int) -> list[tuple[s
     number = F.floor((ids.cast("decimal(20,0)") - lowest) / float(highest - lowest + 1) * batches)
     ranges = rows.groupBy(number).agg(F.min(ids), F.max(ids), _content_name(id_column)).collect()
     return [(name, rows.filter(ids.between(first, last))) for _, first, last, name in sorted(ranges)]
+
+
+def survey_cuts(surveys: DataFrame, batches: int) -> DataFrame:
+    """The `SurveyID`s at which the second and later of some ranges start that hold about equally many surveys."""
+    ranges = surveys.select("SurveyID").repartitionByRange(batches, "SurveyID")
+    starts = ranges.groupBy(F.spark_partition_id()).agg(F.min("SurveyID").alias("SurveyID"))
+    return starts.select("SurveyID").orderBy("SurveyID").offset(1)
+
+
+def survey_ranges(cuts: DataFrame) -> list[Column]:
+    """A condition for each range that `survey_cuts` mark off. Any `SurveyID` meets exactly one."""
+    starts, survey = sorted(row["SurveyID"] for row in cuts.collect()), F.col("SurveyID")
+    from_start = [F.lit(True), *(survey >= start for start in starts)]
+    before_next = [*(survey < start for start in starts), F.lit(True)]
+    return [lower & upper for lower, upper in zip(from_start, before_next)]

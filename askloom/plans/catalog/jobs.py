@@ -29,13 +29,19 @@ def catalog_upsert(
 ) -> DataFrame:
     """Keep one current row per survey, with when it was first and last listed.
 
-    Merges the pages into `current_catalog` batch by batch. Run it again on the same `output_dir` to
-    resume, or to merge further pages. Surveys that later listings omit stay.
+    Merges the pages into `current_catalog` batch by batch, and notes them in `merged_pages`. Run it
+    again on the same `output_dir` to resume, or to merge further pages. Surveys that later listings
+    omit stay.
     """
-    path = f"{output_folder(spark, output_dir, 'catalog_upsert')}/current_catalog"
-    table = BatchedTable(spark, path, catalog.SIGHTING_SCHEMA, catalog.merge_sightings, rewrite_every=1)
-    for batch, pages in split_batches(read_table(spark, data_dir, "catalog_pages"), "page_id", batches):
+    folder = output_folder(spark, output_dir, "catalog_upsert")
+    merged = BatchedTable(spark, f"{folder}/merged_pages", "page_id bigint")
+    table = BatchedTable(
+        spark, f"{folder}/current_catalog", catalog.SIGHTING_SCHEMA, catalog.merge_sightings, rewrite_every=1
+    )
+    new_pages = merged.not_yet_stored(read_table(spark, data_dir, "catalog_pages"))
+    for batch, pages in split_batches(new_pages, "page_id", batches):
         table.add(batch, catalog.sightings(pages))
+        merged.add(batch, pages)
     return table.read().drop("page_id", "position")
 
 

@@ -48,12 +48,15 @@ def responses_upsert(
     """Merge successive pulls into one table of answers, applying edits and marking deletions.
 
     Merges into `answers` batch by batch, and keeps every archive's verdict, with the content of the
-    broken ones, in `verdicts`. Run it again on the same `output_dir` to resume.
+    broken ones, in `verdicts`. Run it again on the same `output_dir` to resume, or to merge
+    further pulls and those whose other half has landed since.
     """
     folder = output_folder(spark, output_dir, "responses_upsert")
     answers = BatchedTable(spark, f"{folder}/answers", pulls.PULLED_ANSWER_SCHEMA, pulls.merge_pulled_answers)
     ledger = BatchedTable(spark, f"{folder}/verdicts", pulls.VERDICT_SCHEMA)
-    for batch, archives in split_batches(read_table(spark, data_dir, "export_archives"), "pull_id", batches):
+    merged = pulls.usable_pulls(ledger.read())
+    new_archives = read_table(spark, data_dir, "export_archives").join(merged, pulls.PULL, "left_anti")
+    for batch, archives in split_batches(new_archives, "pull_id", batches):
         if not ledger.has(batch):
             verdicts = pulls.archive_verdicts(archives)
             answers.add(batch, pulls.pulled_answers(pulls.open_pulls(archives, pulls.usable_pulls(verdicts))))

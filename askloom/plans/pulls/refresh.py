@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askloom.operators import catalog, codebooks, pulls
+from askloom.operators.batches import survey_cuts, survey_ranges
 from askloom.operators.definitions import readable_definitions, unreadable_definitions
-from askloom.operators.exports import open_exports, unusable_exports
+from askloom.operators.exports import Exports, open_exports, unusable_exports
 from askloom.operators.responses import LONG_SCHEMA, responses_long
 from askloom.session import output_folder
 from askloom.sinks.batched import BatchedTable
+from askloom.sources.archives import ARCHIVE_KEYS
 from askloom.sources.tables import has_table, read_table
 
 
@@ -24,27 +24,26 @@ class AccountTables:
         self.codebook = BatchedTable(spark, f"{folder}/codebook", codebooks.CODEBOOK_SCHEMA)
         self.responses = BatchedTable(spark, f"{folder}/responses", LONG_SCHEMA, by_survey=True)
         self.rejects = BatchedTable(spark, f"{folder}/rejects", "input string, identity string, reason string")
+        self.cuts = BatchedTable(spark, f"{folder}/cuts", "SurveyID string")
         self.loaded = BatchedTable(
             spark, f"{folder}/loaded", "SurveyID string, source string, response_rows bigint, respondents bigint"
         )
 
-    def set_aside(self, table: str, rejected: DataFrame, *identity: str) -> None:
+    def set_aside(self, batch: str, table: str, rejected: DataFrame, *identity: str) -> None:
         """Note which rows of a raw table were not loaded, and why."""
         where = F.to_json(F.struct(*identity)).alias("identity")
-        self.rejects.add(table, rejected.select(F.lit(table).alias("input"), where, "reason"))
+        self.rejects.add(batch, rejected.select(F.lit(table).alias("input"), where, "reason"))
 
     def pending_surveys(self) -> DataFrame:
         """The listed surveys that have no responses yet."""
         return self.catalog.read().join(self.loaded.read(), "SurveyID", "left_anti").select("SurveyID")
 
-    def load_responses(self, source: str, build: Callable[[], DataFrame]) -> None:
-        """Write one source's responses, then record its surveys as done with what was written."""
-        if not self.responses.has(source):
-            self.responses.add(source, build())
-        written = self.responses.read_batch(source).groupBy("SurveyID").agg(
+    def record_as_done(self, batch: str, source: str) -> None:
+        """Note the surveys of a batch of responses, with counts of what was really written."""
+        written = self.responses.read_batch(batch).groupBy("SurveyID").agg(
             F.count("*").alias("response_rows"), F.count_distinct("ResponseID").alias("respondents")
         )
-        self.loaded.add(source, written.withColumn("source", F.lit(source)))
+        self.loaded.add(batch, written.withColumn("source", F.lit(source)))
 
     def report(self) -> DataFrame:
         """One row per listed survey with what the tables hold for it."""
@@ -54,37 +53,48 @@ class AccountTables:
         return counted.fillna(0).fillna("none", "source")
 
 
-def account_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def _open_archives(tables: AccountTables, batch: str, archives: DataFrame) -> Exports:
+    verdicts = pulls.archive_verdicts(archives)
+    tables.set_aside(batch, "export_archives", pulls.unusable_archives(verdicts), *ARCHIVE_KEYS)
+    return pulls.open_latest_pulls(archives, verdicts.join(tables.pending_surveys(), "SurveyID", "left_semi"))
+
+
+def _open_rows(tables: AccountTables, batch: str, records: DataFrame) -> Exports:
+    exports = open_exports(records)
+    tables.set_aside(batch, "export_rows", unusable_exports(exports), "SurveyID", "use_labels")
+    return exports.only(tables.pending_surveys())
+
+
+# Where a survey's responses may come from, best first: a name, its raw table and how to open that.
+_SOURCES = (("archive", "export_archives", _open_archives), ("rows", "export_rows", _open_rows))
+
+
+def account_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 1) -> DataFrame:
     """Load catalog, codebook and responses for every listed survey, and report what was loaded.
 
     A survey's responses come from its last usable pull, or else from its unpacked exports. Bad
     inputs go to `rejects` and never stop the job. One `output_dir` holds one refresh: running it
-    again finishes the steps that are left and repeats none.
+    again finishes the steps that are left and repeats none. With several `batches`, each source is
+    loaded a range of surveys at a time, so that a stop costs less.
     """
     tables = AccountTables(spark, output_folder(spark, output_dir, "account_refresh"))
 
     pages = read_table(spark, data_dir, "catalog_pages")
-    tables.set_aside("catalog_pages", catalog.unreadable_pages(pages), "page_id", "page_url")
+    tables.set_aside("pages", "catalog_pages", catalog.unreadable_pages(pages), "page_id", "page_url")
     tables.catalog.add("all", catalog.current_catalog(pages))
 
     fetches = read_table(spark, data_dir, "survey_definitions")
-    tables.set_aside("survey_definitions", unreadable_definitions(fetches), "SurveyID")
+    tables.set_aside("definitions", "survey_definitions", unreadable_definitions(fetches), "SurveyID")
     listed = readable_definitions(fetches).join(tables.catalog.read(), "SurveyID", "left_semi")
     tables.codebook.add("all", codebooks.codebook(listed))
 
-    def from_archives() -> DataFrame:
-        archives = read_table(spark, data_dir, "export_archives")
-        verdicts = pulls.archive_verdicts(archives)
-        tables.set_aside("export_archives", pulls.unusable_archives(verdicts), "SurveyID", "pull_id", "use_labels")
-        wanted = verdicts.join(tables.pending_surveys(), "SurveyID", "left_semi")
-        return responses_long(pulls.open_latest_pulls(archives, wanted))
-
-    def from_rows() -> DataFrame:
-        exports = open_exports(read_table(spark, data_dir, "export_rows"))
-        tables.set_aside("export_rows", unusable_exports(exports), "SurveyID", "use_labels")
-        return responses_long(exports.only(tables.pending_surveys()))
-
-    for source, table, build in (("archive", "export_archives", from_archives), ("rows", "export_rows", from_rows)):
-        if has_table(spark, data_dir, table):
-            tables.load_responses(source, build)
+    tables.cuts.add("all", survey_cuts(tables.catalog.read(), batches))
+    for number, in_range in enumerate(survey_ranges(tables.cuts.read())):
+        for source, table, open_source in _SOURCES:
+            batch = f"{source}-{number}"
+            if has_table(spark, data_dir, table) and not tables.responses.has(batch):
+                exports = open_source(tables, batch, read_table(spark, data_dir, table).filter(in_range))
+                tables.responses.add(batch, responses_long(exports))
+            if tables.responses.has(batch):
+                tables.record_as_done(batch, source)
     return tables.report()

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from askloom.models import harmonise
 from askloom.operators import attributes, blocks, codebooks, flow, logic, questions
-from askloom.operators.batches import DEFAULT_BATCHES, batch_name, split_batches
+from askloom.operators.batches import DEFAULT_BATCHES, split_batches, whole_batch
 from askloom.operators.definitions import latest_definitions, readable_definitions, unreadable_definitions
-from askloom.plans.inputs import read_definitions, read_versions
+from askloom.plans.inputs import read_definitions, read_fetches, read_versions
 from askloom.session import materialize, output_folder
 from askloom.sinks.batched import BatchedTable
 from askloom.sinks.tables import write_table
@@ -18,6 +17,8 @@ from askloom.sources.tables import read_table
 # The objects of a question that hold one setting per choice id.
 CHOICE_SETTINGS = ["RecodeValues", "VariableNaming", "ChoiceDataExportTags", "AnalyzeChoices"]
 
+_FETCH = "SurveyID string, fetched_at timestamp_ntz, fetch_id bigint"
+
 
 def codebook(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, survey_id: str | None = None
@@ -37,16 +38,20 @@ def codebook_upsert(
 ) -> DataFrame:
     """Keep the codebook of each survey's newest readable questionnaire.
 
-    Loads the first fetches into `current_codebook`, then merges the refetches batch by batch. A
-    survey is replaced whole or not at all. Run it again on the same `output_dir` to resume.
+    Loads the first fetches into `current_codebook`, then merges the refetches batch by batch, and
+    notes both in `merged_fetches`. A survey is replaced whole or not at all. Run it again on the
+    same `output_dir` to resume, or to merge further fetches.
     """
-    path = f"{output_folder(spark, output_dir, 'codebook_upsert')}/current_codebook"
-    table = BatchedTable(spark, path, codebooks.VERSIONED_CODEBOOK_SCHEMA, codebooks.merge_codebooks)
-    initial = read_table(spark, data_dir, "survey_definitions").withColumn("fetch_id", F.lit(None).cast("bigint"))
-    refetches = split_batches(read_table(spark, data_dir, "definition_refetches"), "fetch_id", batches)
-    for batch, fetches in [(batch_name(initial, "SurveyID", "fetched_at"), initial), *refetches]:
-        if not table.has(batch):
-            table.add(batch, codebooks.versioned_codebook(materialize(latest_definitions(fetches))), merged=True)
+    folder = output_folder(spark, output_dir, "codebook_upsert")
+    merged = BatchedTable(spark, f"{folder}/merged_fetches", _FETCH)
+    table = BatchedTable(
+        spark, f"{folder}/current_codebook", codebooks.VERSIONED_CODEBOOK_SCHEMA, codebooks.merge_codebooks
+    )
+    new_fetches = merged.not_yet_stored(read_fetches(spark, data_dir))
+    initial = whole_batch(new_fetches.filter("fetch_id is null"), "SurveyID", "fetched_at")
+    for batch, fetches in initial + split_batches(new_fetches.filter("fetch_id is not null"), "fetch_id", batches):
+        table.add(batch, codebooks.versioned_codebook(materialize(latest_definitions(fetches))), merged=True)
+        merged.add(batch, fetches)
     return table.read().dropna(subset="CQID").drop("fetch_id")
 
 

@@ -78,6 +78,17 @@ class BatchedTable:
         """What was written for one batch."""
         return self._scan([part for part in self._parts() if part.batch == batch])
 
+    def not_yet_stored(self, rows: DataFrame) -> DataFrame:
+        """The rows whose values in this table's columns are not in it. Null equals null."""
+        stored = self.read()
+        return rows.join(stored, [rows[name].eqNullSafe(stored[name]) for name in stored.columns], "left_anti")
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that a rewrite has made needless, even for repeating the last batch. They may be deleted."""
+        parts = self._parts()
+        needed = _live(parts[:-1]) + parts[-1:]
+        return [part.path for part in parts if part not in needed]
+
     def last_batch(self) -> str | None:
         """The name of the batch that was added last."""
         parts = self._parts()
@@ -93,7 +104,8 @@ class BatchedTable:
         kind, attempt = "table" if is_whole_table else "batch", uuid.uuid4().hex[:8]
         writer = survey_writer(rows) if self.by_survey else rows.write
         marking = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        marking.parquet(f"{self.path}/part={len(self._parts()):08d}.{kind}.{batch}.{attempt}")
+        number = max((part.number for part in self._parts()), default=-1) + 1
+        marking.parquet(f"{self.path}/part={number:08d}.{kind}.{batch}.{attempt}")
 
     def _parts(self, before: str | None = None) -> list[_Part]:
         parts = []

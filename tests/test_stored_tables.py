@@ -1,5 +1,6 @@
 """Jobs that merge into stored tables: stopping, resuming, repeating and adding later."""
 
+import shutil
 from collections import Counter
 
 import pytest
@@ -11,7 +12,7 @@ from askloom.plans.pulls.jobs import responses_upsert
 from askloom.plans.pulls.refresh import AccountTables, account_refresh
 from askloom.plans.questionnaires.jobs import codebook_upsert
 from askloom.sinks.batched import BatchedTable
-from tests.support import assert_same_rows, day, definition, frame, land, listing, rows_of, sql_table
+from tests.support import assert_same_rows, day, definition, export, frame, land, listing, rows_of, sql_table, zipped
 
 COUNTS = "name string, total bigint"
 
@@ -33,6 +34,12 @@ def test_a_batch_counts_once_and_only_if_it_was_written_whole(spark, tmp_path):
     assert_same_rows(table.read(before="c"), [("all", 4), ("a", 1), ("b", 1)])
     assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) == 2
 
+    assert len(table.superseded_folders()) == 2
+    for folder in table.superseded_folders():
+        shutil.rmtree(folder)
+    table.add("e", frame(spark, [("all", 1)], COUNTS))
+    assert_same_rows(table.read(), [("all", 9), *((name, 1) for name in "abcd")])
+
 
 def test_batches_hold_every_row_once_even_for_extreme_ids(spark):
     ids = [(-(2**63),), (-1,), (0,), (0,), (2**63 - 2,), (2**63 - 1,)]
@@ -51,6 +58,7 @@ def test_a_page_that_lands_late_moves_only_the_first_sighting(spark, tmp_path):
     catalog_upsert(spark, data, output)
     land(tmp_path, "catalog_pages", [(6, 0, "list", day(2), listing({"id": "SV_1", "name": "Old"}))])
     assert_same_rows(catalog_upsert(spark, data, output), [("SV_1", None, None, None, None, day(2), day(9))])
+    assert_same_rows(spark.read.parquet(f"{output}/merged_pages").select("page_id"), [(5,), (6,)])
 
 
 def test_newer_definitions_replace_whole_surveys_across_a_stop(spark, tmp_path, interrupted):
@@ -67,7 +75,7 @@ def test_newer_definitions_replace_whole_surveys_across_a_stop(spark, tmp_path,
     ]
     land(tmp_path, "survey_definitions", initial)
     data, output = land(tmp_path, "definition_refetches", refetches), f"{tmp_path}/out"
-    interrupted(lambda: codebook_upsert(spark, data, output, batches=2), writes_allowed=2)
+    interrupted(lambda: codebook_upsert(spark, data, output, batches=2), writes_allowed=3)
     stored = codebook_upsert(spark, data, output, batches=1).select("SurveyID", "CQID", "fetched_at")
     assert_same_rows(stored, [("SV_edited", "QID3", day(7)), ("SV_kept", "QID1", day(5)), ("SV_kept", "QID2", day(5))])
 
@@ -79,6 +87,19 @@ def test_pull_merge_resumes_and_ignores_how_pulls_are_batched(spark, odd_dir, od
     assert_same_rows(responses_upsert(spark, odd_dir, str(tmp_path), batches=2), expected)
 
 
+def test_a_half_pull_is_merged_once_its_other_half_lands(spark, tmp_path):
+    def half(pull_id, use_labels, response_id):
+        return pull_id, "SV_1", use_labels, day(0), zipped(export([("ResponseID", "id")], [response_id]))
+
+    def deletions_after(*archives):
+        stored = responses_upsert(spark, land(tmp_path, "export_archives", archives), f"{tmp_path}/out", batches=1)
+        return stored.select("ResponseID", "is_deleted")
+
+    first_pull = half(1, True, "R_1"), half(1, False, "R_1")
+    assert_same_rows(deletions_after(*first_pull, half(2, True, "R_2")), [("R_1", False)])
+    assert_same_rows(deletions_after(half(2, False, "R_2")), [("R_1", True), ("R_2", False)])
+
+
 def test_account_refresh_resumes_and_then_changes_nothing(spark, odd_dir, odd_pulls, tmp_path, interrupted):
     names = {row[0]: row[1] for row in rows_of(sql_table(odd_dir, "catalog_upsert"))}
     codebook = [row for row in rows_of(sql_table(odd_dir, "codebook")) if row[0] in names]
@@ -91,7 +112,7 @@ def test_account_refresh_resumes_and_then_changes_nothing(spark, odd_dir, odd_pu
         sizes = len(own), len({row[2] for row in own} - {None})
         return survey, names[survey], Counter(row[0] for row in codebook)[survey], source, *sizes
 
-    interrupted(lambda: account_refresh(spark, odd_dir, str(tmp_path)), writes_allowed=6)
+    interrupted(lambda: account_refresh(spark, odd_dir, str(tmp_path), batches=2), writes_allowed=7)
     assert_same_rows(account_refresh(spark, odd_dir, str(tmp_path)), map(report, names))
     files = sorted(tmp_path.rglob("*"))
     assert_same_rows(account_refresh(spark, odd_dir, str(tmp_path)), map(report, names))

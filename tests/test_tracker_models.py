@@ -18,21 +18,50 @@ def rated(response_id, ratings, **cells):
     return tracker_row(response_id, **dict(zip(RATINGS, ratings)), **cells)
 
 
+def made_up_tracker():
+    """Responses that follow two hidden attitudes, with odd cells, copies and a quarter of one response."""
+    rng = np.random.default_rng(0)
+
+    def mostly(value, *faults):
+        return value if rng.random() < 0.96 else rng.choice([None, *faults])
+
+    rows = [rated("R_lone", "12345123", end_date="2021-01-01 00:00:00", q1=5, area="a", age_band="a", channel="b")]
+    for number, attitudes in enumerate(rng.normal(3, 1.3, (300, 2))):
+        marks = (attitudes.repeat(4) + rng.normal(0, 0.4, 8)).round().clip(1, 5).astype(int)
+        cells = {
+            "end_date": mostly(f"2024-0{rng.integers(1, 7)}-15 10:00:00", "2024-02-30 10:00:00", "5/1/2024"),
+            "q1": mostly(marks[0] + marks[7], "11", "7.0", "N/A"),
+            **{field: mostly(rng.choice(["a", "a", " A", "b"]), "c", "NULL") for field in FIELDS},
+        }
+        rows.append(rated(f"R_{number}", [mostly(mark, "99", " 3", "0") for mark in marks], **cells))
+    return rows + rows[::7]
+
+
+@pytest.fixture(scope="module", params=["sample", "made_up"])
+def tracker_dir(request, spark, sample_dir, tmp_path_factory):
+    if request.param == "sample":
+        return sample_dir
+    targets = [(field, *target) for field in FIELDS for target in (("a", 0.6), ("b", 0.4))]
+    return write_tables(tmp_path_factory.mktemp("tracker"), tracker_codes=made_up_tracker(), weight_targets=targets)
+
+
 @pytest.fixture(scope="module")
-def ratings(sample_dir):
-    cells = pd.read_parquet(f"{sample_dir}/tracker_codes.parquet").drop_duplicates().set_index("response_id")[RATINGS]
+def ratings(tracker_dir):
+    cells = pd.read_parquet(f"{tracker_dir}/tracker_codes.parquet").drop_duplicates().set_index("response_id")[RATINGS]
     return cells.where(cells.isin(list("12345"))).astype(float)
 
 
 @pytest.fixture(scope="module")
-def dated(sample_dir):
-    return sql_table(sample_dir, "dated_tracker_codes").to_pandas().set_index("response_id")
+def dated(tracker_dir):
+    return sql_table(tracker_dir, "dated_tracker_codes").to_pandas().set_index("response_id")
 
 
 @pytest.fixture(scope="module")
-def raked(sample_dir, dated):
+def raked(tracker_dir, dated):
     """The responses with weights that are raked one by one."""
-    targets = pd.read_parquet(f"{sample_dir}/weight_targets.parquet").set_index(["field_name", "category"]).target_share
+    targets = pd.read_parquet(
+        f"{tracker_dir}/weight_targets.parquet"
+    ).set_index(["field_name", "category"]).target_share
     known = dated[np.all([dated[field].isin(targets[field].index) for field in FIELDS], axis=0)]
     quarters = [quarter.assign(weight=1.0) for _, quarter in known.groupby("end_quarter")]
     for quarter in quarters:
@@ -42,8 +71,8 @@ def raked(sample_dir, dated):
     return pd.concat(quarters)
 
 
-def test_raking_weights(spark, sample_dir, raked):
-    assert_same_rows(jobs.raking_weights(spark, sample_dir), raked[["end_quarter", "weight"]].itertuples())
+def test_raking_weights(spark, tracker_dir, raked):
+    assert_same_rows(jobs.raking_weights(spark, tracker_dir), raked[["end_quarter", "weight"]].itertuples())
 
 
 def test_raking_shares_out_absent_categories_and_skips_unusable_ones(spark, tmp_path):
@@ -55,7 +84,7 @@ def test_raking_shares_out_absent_categories_and_skips_unusable_ones(spark, tmp_
     assert_same_rows(weights.drop("end_quarter"), [("R_0", 3.0), *((f"R_{n}", 1 / 3) for n in (1, 2, 3))])
 
 
-def test_weighted_report(spark, sample_dir, raked):
+def test_weighted_report(spark, tracker_dir, raked):
     scored = raked.dropna(subset="given_score")
     levels = pd.concat(
         scored.assign(**dict.fromkeys(pooled, "(all)")) for pooled in ([], ["area"], ["age_band"], FIELDS)
@@ -70,19 +99,19 @@ def test_weighted_report(spark, sample_dir, raked):
         )
         for key, g in levels.groupby(["end_quarter", "area", "age_band"])
     ]
-    assert_same_rows(jobs.weighted_tracker_report(spark, sample_dir), expected)
+    assert_same_rows(jobs.weighted_tracker_report(spark, tracker_dir), expected)
 
 
-def test_score_regression_equals_penalised_least_squares(spark, sample_dir, ratings, dated):
+def test_score_regression_equals_penalised_least_squares(spark, tracker_dir, ratings, dated):
     expected = []
     for quarter, rows in ratings.join(dated[["end_quarter", "given_score"]]).dropna().groupby("end_quarter"):
         design = np.block([[np.ones((len(rows), 1)), rows[RATINGS].to_numpy()], [np.zeros((8, 1)), np.eye(8)]])
         solution = np.linalg.lstsq(design, np.append(rows.given_score, np.zeros(8)))[0]
         expected += [(quarter, term, value, len(rows)) for term, value in zip(["intercept", *RATINGS], solution)]
-    assert_same_rows(jobs.key_drivers(spark, sample_dir), expected)
+    assert_same_rows(jobs.key_drivers(spark, tracker_dir), expected)
 
 
-def test_components_equal_the_singular_vectors(spark, sample_dir, ratings):
+def test_components_equal_the_singular_vectors(spark, tracker_dir, ratings):
     complete = ratings.dropna()
     _, sizes, axes = np.linalg.svd(complete - complete.mean(), full_matrices=False)
     expected = [
@@ -90,7 +119,7 @@ def test_components_equal_the_singular_vectors(spark, sample_dir, ratings):
         for at in (0, 1)
         for name, loading in zip(RATINGS, axes[at])
     ]
-    assert_same_rows(jobs.rating_components(spark, sample_dir), expected)
+    assert_same_rows(jobs.rating_components(spark, tracker_dir), expected)
 
 
 def test_components_need_two_different_responses_and_start_positive(spark, tmp_path):
@@ -109,14 +138,14 @@ def plain_k_means_cost(points, seed):
     return squares.min(axis=1).sum()
 
 
-def test_segments_are_as_tight_as_the_best_of_ten_plain_runs(spark, sample_dir, ratings):
-    found, complete = jobs.respondent_segments(spark, sample_dir).toPandas().set_index("response_id"), ratings.dropna()
+def test_segments_are_as_tight_as_the_best_of_ten_plain_runs(spark, tracker_dir, ratings):
+    found, complete = jobs.respondent_segments(spark, tracker_dir).toPandas().set_index("response_id"), ratings.dropna()
     assert sorted(found.index) == sorted(complete.index)
     offsets = complete - complete.groupby(found.segment).transform("mean")
     assert np.allclose(found.distance[complete.index], np.linalg.norm(offsets, axis=1))
     assert list(found.segment.value_counts().index) == [0, 1, 2, 3]
     assert (found.distance**2).sum() <= 1.005 * min(plain_k_means_cost(complete.to_numpy(), seed) for seed in range(10))
-    assert_same_rows(jobs.respondent_segments(spark, sample_dir), found.itertuples())
+    assert_same_rows(jobs.respondent_segments(spark, tracker_dir), found.itertuples())
 
 
 def test_fewer_patterns_than_segments(spark, tmp_path):
@@ -125,8 +154,8 @@ def test_fewer_patterns_than_segments(spark, tmp_path):
     assert_same_rows(segments, [("R_1", 1, 0.0), ("R_2", 0, 0.0), ("R_3", 0, 0.0)])
 
 
-def test_imputation_beats_the_statement_means(spark, sample_dir, ratings):
-    found = jobs.rating_imputation(spark, sample_dir).toPandas().pivot(index="response_id", columns="statement")
+def test_imputation_beats_the_statement_means(spark, tracker_dir, ratings):
+    found = jobs.rating_imputation(spark, tracker_dir).toPandas().pivot(index="response_id", columns="statement")
     observed = ratings.dropna(how="all").sort_index()
     assert np.array_equal(found.observed, observed, equal_nan=True)
     assert np.array_equal(found.completed, observed.fillna(found.predicted))
