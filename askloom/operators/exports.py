@@ -2,7 +2,7 @@
 
 Every survey has other columns, so a record is an array and its meaning lies in the survey's
 header. Bringing the two together is the one large join of the library, and it is built so that
-the records move once:
+records are placed once and cells never move:
 
 * Records are placed by survey and `shard`. Most surveys have one shard; a large one is cut by
   response id into as many as its size calls for.
@@ -34,8 +34,9 @@ from askloom.functions.headers import (
 )
 from askloom.session import materialize
 
+# A survey is large, and is cut into shards, if it has more records than `SMALLEST_SHARD` and more
+# than one in `MOST_LARGE_SURVEYS` of all records. There cannot be more large surveys than that.
 SMALLEST_SHARD = 10_000
-# A shard holds at least this fraction of all records, so at most this many surveys have several.
 MOST_LARGE_SURVEYS = 100_000
 
 
@@ -214,11 +215,12 @@ def _assign_shards(exports: Exports, responses: DataFrame, last_takes_only: bool
     if not exports.has_large_surveys:
         return in_one_shard
     large = F.broadcast(exports.headers.filter("shards > 1").select(*keys, "shards", "label_id_at", "code_id_at"))
-    sender = F.coalesce(_response_id(exports), record_no.cast("string"))
+    # Records without an id never pair, so any shard will do for them.
+    placed_by = F.coalesce(_response_id(exports), record_no.cast("string"))
     alike = _response_id(exports) if last_takes_only else record_no
     thinned = (
         responses.join(large, keys)
-        .withColumns({"shard": _shard(sender, F.col("shards")), "alike": alike})
+        .withColumns({"shard": _shard(placed_by, F.col("shards")), "alike": alike})
         .groupBy("alike", *keys, "shard", "use_labels")
         .agg(F.max(record_no).alias("record_no"), F.max_by("cells", record_no).alias("cells"))
     )

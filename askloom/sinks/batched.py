@@ -10,10 +10,12 @@ from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from askloom.folders import finished_subfolders
 from askloom.session import no_rows
-from askloom.sinks.tables import BUCKET_COLUMNS, select_survey, survey_writer
+from askloom.sinks.tables import select_survey, survey_writer
 
 
 class _Part(NamedTuple):
@@ -51,7 +53,7 @@ class BatchedTable:
         """
         if self.has(batch):
             return
-        live, rows = _live(self._parts()), rows.select(self._scan([]).columns)
+        live, rows = _live(self._parts()), rows.select(self._columns)
         rewrite = self.merge is not None and len(live) >= self.rewrite_every
         if rewrite:
             rows = self.merge(self._scan(live).unionByName(rows))
@@ -70,9 +72,18 @@ class BatchedTable:
         rows = self._scan(live, survey_id)
         return self.merge(rows) if self.merge and len(live) > 1 else rows
 
-    def read_unmerged(self, before: str | None = None) -> DataFrame:
-        """The stored rows as they lie, for callers that pick a few keys before they merge."""
-        return self._scan(_live(self._parts(before)))
+    def find(self, pick: Callable[[DataFrame], DataFrame], before: str | None = None) -> DataFrame:
+        """The few stored rows that `pick` keeps, unmerged.
+
+        A first pass reads only the columns that `pick` looks at. Whole rows are then read only from
+        the files in which it found any.
+        """
+        live, file = _live(self._parts(before)), F.col("_metadata.file_path")
+        if not live:
+            return self._scan([])
+        stored = self._files(live)
+        files = [row[0] for row in pick(stored.select("*", file.alias("_file"))).select("_file").distinct().collect()]
+        return pick(stored.filter(file.isin(files))).select(self._columns) if files else self._scan([])
 
     def read_batch(self, batch: str) -> DataFrame:
         """What was written for one batch."""
@@ -114,12 +125,19 @@ class BatchedTable:
             parts.append(_Part(int(number), kind == "table", batch, f"{self.path}/{folder}"))
         return list(takewhile(lambda part: part.batch != before, sorted(parts)))
 
+    @property
+    def _columns(self) -> list[str]:
+        return StructType.fromDDL(self.schema).names
+
+    def _files(self, parts: list[_Part]) -> DataFrame:
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*(part.path for part in parts))
+
     def _scan(self, parts: list[_Part], survey_id: str | None = None) -> DataFrame:
         if not parts:
             return no_rows(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        rows = reader.parquet(*(part.path for part in parts))
-        return (rows if survey_id is None else select_survey(rows, survey_id)).drop("part", *BUCKET_COLUMNS)
+        rows = self._files(parts)
+        return (rows if survey_id is None else select_survey(rows, survey_id)).select(self._columns)
 
 
 def _live(parts: list[_Part]) -> list[_Part]:

@@ -38,8 +38,8 @@ def load_archive_stream(stream: DataFrame, work_dir: str) -> DataFrame:
         completed_before = complete_pulls(verdicts.read(before=batch), sound)
         completed_now = materialize_table(complete.join(completed_before, PULL, "left_anti"))
         if not responses.has(batch) and not completed_now.isEmpty():
-            both_halves = waiting.read(before=batch).unionByName(arrived)
-            responses.add(batch, responses_long(open_pulls(both_halves, completed_now)))
+            first_halves = waiting.find(lambda rows: rows.join(completed_now, PULL, "left_semi"), before=batch)
+            responses.add(batch, responses_long(open_pulls(first_halves.unionByName(arrived), completed_now)))
 
     run_stream(stream, work_dir, handle)
     return responses.read()

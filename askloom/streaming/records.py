@@ -54,7 +54,7 @@ class RecordIntake:
         responses = records.filter(is_response())
         self.waiting.add(batch, lookup_join(responses, known.select(_EXPORT), _EXPORT, "left_anti"))
         newly_named = records.filter(is_name_record).select(_EXPORT)
-        released = lookup_join(self.waiting.read(before=batch), newly_named, _EXPORT, "left_semi")
+        released = self.waiting.find(lambda rows: lookup_join(rows, newly_named, _EXPORT, "left_semi"), before=batch)
         readable = lookup_join(released.unionByName(responses), known, _EXPORT)
         return readable.withColumns({name: present(F.get("cells", name)) for name in columns})
 
@@ -94,6 +94,27 @@ def _before_and_after(before: DataFrame, after: DataFrame) -> DataFrame:
     return after.withColumn("responses", F.lit(1)).unionByName(before.withColumn("responses", F.lit(-1)))
 
 
+def _affected_takes(takes: BatchedTable, batch: str, arrived: DataFrame, records: DataFrame) -> DataFrame:
+    """The stored takes whose answers a batch may change: those retaken, and all under new import ids."""
+    retaken = arrived.select(*_RESPONSE, F.lit(True).alias("retaken"))
+    remapped = records.filter(F.col("record_no") == IMPORT_RECORD).select("SurveyID", F.lit(True).alias("remapped"))
+
+    def affected(stored: DataFrame) -> DataFrame:
+        marked = lookup_join(stored, remapped.distinct(), ["SurveyID"], "left").join(retaken, _RESPONSE, "left")
+        return marked.filter("retaken or remapped")
+
+    return _last_takes(takes.find(affected, before=batch))
+
+
+def _closed_answers(responses: DataFrame, headers: DataFrame) -> DataFrame:
+    """The labels in closed question columns, each side of `_before_and_after` read by its own headers."""
+    side = ["SurveyID", "responses"]
+    layouts = materialize(export_headers(headers, side))
+    columns = header_columns(layouts, side).filter(~F.col("item").rlike("TEXT|xyValues"))
+    cells = lookup_join(responses, columns.select(*side, "QRecode", "label_at"), side)
+    return cells.withColumn("TxtRespAnswer", present(F.get("cells", "label_at"))).dropna(subset="TxtRespAnswer")
+
+
 def tally_answers(stream: DataFrame, work_dir: str) -> DataFrame:
     """How many responses give each label in each closed question column, counting last takes only.
 
@@ -108,20 +129,10 @@ def tally_answers(stream: DataFrame, work_dir: str) -> DataFrame:
     def handle(records: DataFrame, batch: str) -> None:
         arrived = materialize_table(_last_takes(intake.admit(records, batch, ID_COLUMN).dropna(subset=ID_COLUMN)))
         takes.add(batch, arrived, merged=True)
-
-        retaken = arrived.select(*_RESPONSE, F.lit(True).alias("retaken"))
-        remapped = records.filter(F.col("record_no") == IMPORT_RECORD).select("SurveyID", F.lit(True).alias("remapped"))
-        stored = lookup_join(takes.read_unmerged(before=batch), remapped.distinct(), ["SurveyID"], "left")
-        old = materialize(_last_takes(stored.join(retaken, _RESPONSE, "left").filter("retaken or remapped")))
+        old = materialize(_affected_takes(takes, batch, arrived, records))
         responses = _before_and_after(old, _last_takes(old.unionByName(arrived)))
-
-        layout = ["SurveyID", "responses"]
         headers = _before_and_after(intake.headers.read(before=batch), intake.headers.read())
-        touched = materialize(export_headers(headers.join(records.select("SurveyID").distinct(), "SurveyID"), layout))
-        columns = header_columns(touched, layout).filter(~F.col("item").rlike("TEXT|xyValues"))
-        cells = lookup_join(responses, columns.select(*layout, "QRecode", "label_at"), layout)
-        labelled = cells.withColumn("TxtRespAnswer", present(F.get("cells", "label_at")))
-        tallies.add(batch, labelled.dropna(subset="TxtRespAnswer"))
+        tallies.add(batch, _closed_answers(responses, headers.join(records.select("SurveyID").distinct(), "SurveyID")))
 
     run_stream(stream.filter("use_labels"), work_dir, handle)
     return tallies.read()

@@ -2,6 +2,7 @@
 
 import shutil
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -41,6 +42,17 @@ def test_a_batch_counts_once_and_only_if_it_was_written_whole(spark, tmp_path):
     assert_same_rows(table.read(), [("all", 9), *((name, 1) for name in "abcd")])
 
 
+def test_finding_a_few_rows_reads_only_their_files(spark, tmp_path):
+    table = BatchedTable(spark, f"{tmp_path}/a table", COUNTS)
+    for name in "ab":
+        table.add(name, frame(spark, [(name, 1), ("other", 2)], COUNTS))
+    found = table.find(lambda rows: rows.filter("upper(name) = 'B'"))
+    # The other batch is deliberately ruined, so opening it would fail.
+    for file in Path(table.folder_of("a")).glob("*.parquet"):
+        file.write_bytes(b"ruined")
+    assert_same_rows(found, [("b", 1)])
+
+
 def test_batches_hold_every_row_once_even_for_extreme_ids(spark):
     ids = [(-(2**63),), (-1,), (0,), (0,), (2**63 - 2,), (2**63 - 1,)]
     batches = split_batches(frame(spark, ids, "id bigint"), "id", 3)
