@@ -28,14 +28,19 @@ def present(cell: Column, markers: Sequence[str] = MISSING_MARKERS) -> Column:
     return F.when(~cell.isin(*markers), cell)
 
 
+def _is_number(text: Column, pattern: str) -> Column:
+    """Whether a text matches a number pattern. Most codes are one digit, which needs no pattern."""
+    return ((F.octet_length(text) == 1) & text.between("0", "9")) | text.rlike(pattern)
+
+
 def numeric_or_blank(code: Column) -> Column:
     """The code as written if it reads as a floating-point number, else ''. Null stays null."""
-    return F.when(~code.rlike(_FLOAT_TEXT), "").otherwise(code)
+    return F.when(~_is_number(code, _FLOAT_TEXT), "").otherwise(code)
 
 
 def plain_number(text: Column) -> Column:
     """The value of digits with an optional minus sign and fraction; null for any other text."""
-    return F.when(text.rlike(_PLAIN_NUMBER), text.try_cast("double"))
+    return F.when(_is_number(text, _PLAIN_NUMBER), text.try_cast("double"))
 
 
 def scale_point(text: Column, lowest: int, highest: int) -> Column:

@@ -21,7 +21,8 @@ def column_names(cells: Column) -> Column:
     """Unique names for the cells of a name record: a second `Q1` becomes `Q1.1`, a third `Q1.2`."""
 
     def give(given: Column, name: Column) -> Column:
-        suffixed = F.transform(F.sequence(F.lit(1), F.size(given)), lambda n: F.concat_ws(".", name, n))
+        rivals = F.size(F.filter(given, lambda other: other.startswith(name)))
+        suffixed = F.transform(F.sequence(F.lit(1), rivals), lambda n: F.concat_ws(".", name, n))
         first_free = F.get(F.array_except(suffixed, given), 0)
         return F.concat(given, F.array(F.when(F.array_contains(given, name), first_free).otherwise(name)))
 

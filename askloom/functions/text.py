@@ -12,6 +12,8 @@ SPACE = r"\p{IsWhite_Space}"
 
 # What is not wording: comments, scripts and styles with their content, and every other tag.
 _MARKUP = r"(?is)<!--.*?-->|<(script|style)(?=[\s/>]).*?</\1\s*>|<[a-z/][^>]*+>"
+# After the last '>' nothing can be markup. Taking that text in one piece saves a search from every '<' in it.
+_UNCLOSED_REST = r"(?<rest><[a-z/!][^>]*+\z)"
 _OUTER_SPACE = rf"\A{SPACE}++|(?<!{SPACE}){SPACE}++\z"
 _NAMED_ENTITIES = json.dumps({name: chr(point) for name, point in name2codepoint.items()})
 
@@ -44,7 +46,7 @@ def html_to_text(html: Column) -> Column:
 
     Entities are decoded after the tags are gone, so an escaped `&lt;b&gt;` stays visible.
     """
-    visible = F.regexp_replace(F.coalesce(html, F.lit("")), _MARKUP, "")
+    visible = F.regexp_replace(F.coalesce(html, F.lit("")), f"{_MARKUP}|{_UNCLOSED_REST}", "${rest}")
     return F.regexp_replace(decode_entities(visible), _OUTER_SPACE, "")
 
 

@@ -36,18 +36,18 @@ def block_elements(blocks: DataFrame) -> DataFrame:
     )
 
 
-def flow_block_join(elements: DataFrame) -> DataFrame:
-    """Repeat each element for every step in its `flow` array that shows its block.
+def flow_block_join(blocks: DataFrame) -> DataFrame:
+    """Repeat each block for every step in its `flow` array that shows it.
 
-    Blocks and flow come from the same row, so they meet without a shuffle. The elements of a block
-    that no top-level step shows stay, with a null position.
+    Blocks and flow come from the same row, so they meet without a shuffle. A block that no
+    top-level step shows stays, with a null position.
     """
     shows_block = F.filter("flow", lambda step: step["BlockID"] == F.col("BlockID"))
-    placed = elements.withColumn("step", F.explode_outer(shows_block))
-    keys = carried(elements, "flow", *BLOCK_COLUMNS, *ELEMENT_COLUMNS)
-    return placed.select(*keys, "step.FlowSort", "step.FlowID", *BLOCK_COLUMNS, *ELEMENT_COLUMNS)
+    block = [*BLOCK_COLUMNS, "BlockElements"]
+    placed = blocks.withColumn("step", F.explode_outer(shows_block))
+    return placed.select(*carried(blocks, "flow", *block), "step.FlowSort", "step.FlowID", *block)
 
 
 def block_layout(definitions: DataFrame) -> DataFrame:
     """The elements of every block in order, with the block's place in the top-level flow."""
-    return flow_block_join(block_elements(block_attributes(definitions.withColumn("flow", flow_steps()))))
+    return block_elements(flow_block_join(block_attributes(definitions.withColumn("flow", flow_steps()))))

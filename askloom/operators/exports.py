@@ -34,10 +34,12 @@ from askloom.functions.headers import (
 )
 from askloom.session import materialize
 
-# A survey is large, and is cut into shards, if it has more records than `SMALLEST_SHARD` and more
-# than one in `MOST_LARGE_SURVEYS` of all records. There cannot be more large surveys than that.
-SMALLEST_SHARD = 10_000
+# A survey is large, and is cut into shards, if it has more records than `LARGE_ABOVE` and more than
+# one in `MOST_LARGE_SURVEYS` of all records. There cannot be more large surveys than that.
+LARGE_ABOVE = 10_000
 MOST_LARGE_SURVEYS = 100_000
+# Shards are this many times smaller than the limit, so that they spread evenly over the tasks.
+_SHARDS_AT_THE_LIMIT = 4
 
 
 @dataclass(frozen=True)
@@ -64,7 +66,7 @@ class Exports:
 
     def only(self, surveys: DataFrame) -> Exports:
         """The exports of some surveys. Other records drop out when they find no header."""
-        return replace(self, headers=self.headers.join(surveys, "SurveyID", "left_semi"))
+        return replace(self, headers=materialize(self.headers.join(surveys, "SurveyID", "left_semi")))
 
 
 def is_header() -> Column:
@@ -119,7 +121,7 @@ def open_exports(
     records: DataFrame,
     keys: Sequence[str] = ("SurveyID",),
     missing_markers: Sequence[str] = MISSING_MARKERS,
-    smallest_shard: int = SMALLEST_SHARD,
+    large_above: int = LARGE_ABOVE,
 ) -> Exports:
     """Read the headers of `records` and size each survey's shards. This runs a Spark job.
 
@@ -128,9 +130,9 @@ def open_exports(
     headers = materialize(export_headers(records, keys))
     size = F.zeroifnull("label_responses") + F.zeroifnull("code_responses")
     total, largest = headers.agg(F.sum(size), F.max(size)).first()
-    shard_size = max(smallest_shard, math.ceil((total or 0) / MOST_LARGE_SURVEYS))
-    sized = headers.withColumn("shards", F.greatest(F.ceil(size / shard_size), F.lit(1)).cast("int"))
-    return Exports(records, sized, tuple(keys), (largest or 0) > shard_size, missing_markers)
+    limit = max(large_above, math.ceil((total or 0) / MOST_LARGE_SURVEYS))
+    shards = F.when(size > limit, F.ceil(size * _SHARDS_AT_THE_LIMIT / limit)).otherwise(1).cast("int")
+    return Exports(records, headers.withColumn("shards", shards), tuple(keys), (largest or 0) > limit, missing_markers)
 
 
 def unusable_exports(exports: Exports) -> DataFrame:

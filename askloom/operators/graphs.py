@@ -28,7 +28,7 @@ def follow_links(nodes: DataFrame, starts: DataFrame, group: str, node: str, lin
     """
     key = [group, node]
     nodes = materialize_table(nodes.join(starts.select(*key, F.lit(True).alias("visited")), key, "left").fillna(False))
-    state, found = nodes.select(*key, "visited", F.col(link).alias("jump")), None
+    state, found_before = nodes.select(*key, "visited", F.col(link).alias("jump")), None
     while True:
         targets = state.select(group, F.col(node).alias("jump"), F.col("jump").alias("onward"))
         arrivals = state.filter("visited").select(group, F.col("jump").alias(node), F.lit(True).alias("arrived"))
@@ -37,9 +37,10 @@ def follow_links(nodes: DataFrame, starts: DataFrame, group: str, node: str, lin
             .join(arrivals.distinct(), key, "left")
             .select(*key, F.coalesce("arrived", "visited").alias("visited"), F.col("onward").alias("jump"))
         )
-        before, (found, unfinished) = found, state.filter("visited").agg(F.count("*"), F.count("jump")).first()
-        if found == before or not unfinished:
+        found, with_way_on = state.filter("visited").agg(F.count("*"), F.count("jump")).first()
+        if found == found_before or not with_way_on:
             break
+        found_before = found
     known = nodes.select(group, F.col(node).alias(link), F.lit(True).alias("leads_on"))
     walked = nodes.drop("visited").join(state.drop("jump"), key)
     return walked.join(known, [group, link], "left").fillna(False, "leads_on")

@@ -37,47 +37,41 @@ def _prerequisites(question: Column) -> Column:
     return F.array_union(F.coalesce(named, F.array()), _carry_source(question))
 
 
-def _reachable(definitions: DataFrame, schema: str, links_of: ColumnRule, about: ColumnRule) -> DataFrame:
-    """One row per question (`QID`) and id reached from it (`target`), with the fewest `hops`.
-
-    `target_at` is the target's position in its questionnaire, null if there is no such question,
-    and `about` picks what to keep of the target question.
-    """
-
-    def of_question(values: str, qid: Column) -> Column:
-        return F.get(values, position_of("ids", qid))
-
-    def widen(search: Column) -> Column:
-        frontier, found = search["frontier"], F.concat(search["found"], search["frontier"])
-        onward = F.flatten(F.array_compact(F.transform(frontier, lambda qid: of_question("links", qid))))
-        hops = F.concat(search["hops"], F.array_repeat(search["distance"], F.size(frontier)))
-        return F.struct(found, hops, F.array_except(onward, found), search["distance"] + 1).cast(_SEARCH)
-
-    def search_from(qid: Column, direct: Column) -> Column:
-        start = F.struct(F.array(), F.array(), direct, F.lit(1)).cast(_SEARCH)
-        done = repeat(start, widen, F.when(F.size(direct) > 0, F.col("longest_path")).otherwise(0))
+def _one_step_further(search: Column) -> Column:
+    """Advance a breadth-first search over a questionnaire's `ids` and the `links` of each."""
+    frontier, found = search["frontier"], F.concat(search["found"], search["frontier"])
+    onward = F.flatten(F.array_compact(F.transform(frontier, lambda qid: F.get("links", position_of("ids", qid)))))
+    hops = F.concat(search["hops"], F.array_repeat(search["distance"], F.size(frontier)))
+    return F.struct(found, hops, F.array_except(onward, found), search["distance"] + 1).cast(_SEARCH)
 
-        def row(target: Column, hops: Column) -> Column:
-            fields = {"QID": qid, "target": target, "hops": hops, "target_at": position_of("ids", target)}
-            fields["about"] = about(of_question("questions", target))
-            return F.struct(*(value.alias(name) for name, value in fields.items()))
 
-        return F.flatten(F.transform(F.array(done), lambda search: F.zip_with(search["found"], search["hops"], row)))
+def _reachable(definitions: DataFrame, schema: str, links_of: ColumnRule) -> DataFrame:
+    """One row per question (`QID`) and id reached from it (`target`), with the fewest `hops`.
 
-    return (
+    `questions` holds the survey's questions, parsed by `schema`, and `target_at` the target's
+    position among them; that is null if there is no such question.
+    """
+    graphs = (
         definitions.select("SurveyID", question_map().alias("listed"))
         .withColumn("listed", members(F.col("listed")))
         .withColumns({"ids": F.col("listed.key"), "questions": F.transform("listed.value", lambda q: parse(q, schema))})
         .withColumn("links", F.transform("questions", links_of))
-        .withColumn("longest_path", F.size(F.filter("links", lambda direct: F.size(direct) > 0)))
-        .select("SurveyID", F.inline(F.flatten(F.zip_with("ids", "links", search_from))))
+        .withColumn("starts", F.filter(F.arrays_zip("ids", "links"), lambda start: F.size(start["links"]) > 0))
+        .withColumn("longest_path", F.size("starts"))
+    )
+    start = F.struct(F.array(), F.array(), "direct", F.lit(1)).cast(_SEARCH)
+    return (
+        graphs.select("*", F.inline_outer("starts").alias("QID", "direct"))
+        .withColumn("search", repeat(start, _one_step_further, F.col("longest_path")))
+        .select("*", F.inline(F.arrays_zip("search.found", "search.hops")).alias("target", "hops"))
+        .withColumn("target_at", position_of("ids", F.col("target")))
     )
 
 
 def carried_choices(definitions: DataFrame) -> DataFrame:
     """The choices that each question inherits, with the question they come from and its distance."""
-    sources = _reachable(definitions, f"{_CARRIES}, Choices string", _carry_source, lambda source: source["Choices"])
-    choices = sources.filter("target != QID").withColumn("choices", parse("about", "map<string,string>"))
+    sources = _reachable(definitions, f"{_CARRIES}, Choices map<string,string>", _carry_source).filter("target != QID")
+    choices = sources.withColumn("choices", F.get("questions", "target_at")["Choices"])
     return choices.select("SurveyID", "QID", "target", "hops", F.inline(members(F.col("choices")))).select(
         "SurveyID",
         "QID",
@@ -90,8 +84,7 @@ def carried_choices(definitions: DataFrame) -> DataFrame:
 
 def question_dependencies(definitions: DataFrame) -> DataFrame:
     """Every id that a question depends on through display conditions or carried choices."""
-    reached = _reachable(definitions, f"{_CARRIES}, DisplayLogic variant", _prerequisites, lambda _: F.lit(None))
-    return reached.select(
+    return _reachable(definitions, f"{_CARRIES}, DisplayLogic variant", _prerequisites).select(
         "SurveyID", "QID", F.col("target").alias("depends_on"), "hops", F.isnotnull("target_at").alias("is_known")
     )
 

@@ -68,10 +68,9 @@ def answered_columns(exports: Exports) -> Column:
 
 def aligned_answers(exports: Exports) -> dict[str, Column]:
     """A response's `codes` and `labels` as they stand in the long table, one for each entry of its column list."""
-    return {
-        "codes": F.transform("columns.code_at", lambda at: numeric_or_blank(exports.cell("codes", at))),
-        "labels": F.transform("columns.label_at", lambda at: exports.cell("labels", at)),
-    }
+    codes = F.transform("columns.code_at", lambda at: exports.cell("codes", at))
+    labels = F.transform("columns.label_at", lambda at: exports.cell("labels", at))
+    return {"codes": F.transform(codes, numeric_or_blank), "labels": labels}
 
 
 def with_questions_answered(exports: Exports, responses: DataFrame) -> DataFrame:

@@ -46,16 +46,30 @@ def catalog_upsert(
 
 
 def catalog_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show when each survey was renamed, closed or reopened, as periods of validity."""
+    """Show when each survey was renamed, closed or reopened, as periods of validity.
+
+    One row per survey and period. A period ends when the next begins, and the last is open. Going back
+    to an earlier name starts a new period.
+    """
     return catalog.catalog_history(read_table(spark, data_dir, "catalog_pages"))
 
 
 def stale_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name the surveys whose questionnaire must be fetched again, and why."""
+    """Name the surveys whose questionnaire must be fetched again, and why.
+
+    Covers listed surveys only. The `reason` is 'no_definition' if none is readable, 'unknown' if the
+    catalog has no valid time of change, and 'modified' if the survey changed after its last readable
+    fetch.
+    """
     current = catalog.current_catalog(read_table(spark, data_dir, "catalog_pages"))
     return catalog.stale_definitions(current, read_fetches(spark, data_dir).filter(is_readable()))
 
 
 def catalog_page_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that each listing landed whole, by following its next-page links to their end."""
+    """Check that each listing landed whole, by following its next-page links to their end.
+
+    One row per listing. Its `ending` is 'complete', 'loop', or 'broken' where a link leads to no
+    readable page. Of a page that was fetched twice the later readable copy counts. `unreached` counts
+    the readable pages that the chain never came to.
+    """
     return catalog.page_chains(read_table(spark, data_dir, "catalog_pages"))

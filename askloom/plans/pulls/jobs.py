@@ -34,7 +34,11 @@ def archive_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Check every archive before it is loaded. Writes the broken ones, with their status, to `quarantine`."""
+    """Check every archive before it is loaded. Writes the broken ones, with their status, to `quarantine`.
+
+    One row per archive. For a sound one it counts columns, responses and the `ragged` responses that
+    have too few or too many cells. `usable` says whether both archives of its pull are sound.
+    """
     verdicts = pulls.archive_verdicts(read_table(spark, data_dir, "export_archives"), count_responses=True)
     archive = ["pull_id", "use_labels", "SurveyID", "status"]
     broken = verdicts.filter("status != 'ok'").select(*archive, F.col("rejected_bytes").alias("zip_bytes"))
@@ -65,13 +69,22 @@ def responses_upsert(
 
 
 def pull_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare what was requested with what landed, and name the pulls that must be repeated."""
+    """Compare what was requested with what landed, and name the pulls that must be repeated.
+
+    The `outcome` is 'loaded' if both archives are sound, else 'failed' if a request gave up,
+    'bad_download' if both completed, or 'unfinished'. Only a survey's last pull can need a retry, since
+    each pull holds all responses so far.
+    """
     verdicts = pulls.archive_verdicts(read_table(spark, data_dir, "export_archives"))
     return pulls.pull_outcomes(read_table(spark, data_dir, "export_polls"), verdicts)
 
 
 def pull_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the responses, and name the columns, that changed from one pull of a survey to the next."""
+    """Count the responses, and name the columns, that changed from one pull of a survey to the next.
+
+    One row per usable pull but a survey's first. Only labels are compared, and an edit counts only in
+    columns that both pulls have.
+    """
     archives = read_table(spark, data_dir, "export_archives")
     usable = pulls.usable_pulls(pulls.archive_verdicts(archives))
     return pulls.pull_changes(pulls.open_pulls(archives.filter("use_labels"), usable))

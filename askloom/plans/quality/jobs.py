@@ -11,37 +11,65 @@ from askloom.plans.inputs import read_definitions, read_exports
 
 
 def export_pair_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per survey where the label and code exports disagree in responses or columns."""
+    """Show per survey where the label and code exports disagree in responses or columns.
+
+    An export without names or id column counts as absent. Ids are counted once, however often they
+    repeat.
+    """
     return quality.export_pair_check(read_exports(spark, data_dir))
 
 
 def unmatched_answer_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the answers that a join with the codebook would lose, and say why."""
+    """Find the answers that a join with the codebook would lose, and say why.
+
+    The `reason` is 'no_codebook' or 'unknown_question' where the questionnaire is at fault, 'bare_key'
+    or 'no_code' where the answer names no choice, and otherwise 'unknown_choice'.
+    """
     return linking.unmatched_answer_keys(read_exports(spark, data_dir), codebook(read_definitions(spark, data_dir)))
 
 
 def number_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the typed answers that break their question's number rules."""
+    """List the typed answers that break their question's number rules.
+
+    The `violation` is 'not_a_number', 'below_min' or 'above_max'. Only plain numbers pass, so '1,200'
+    and '1e3' do not.
+    """
     return quality.number_rule_violations(read_exports(spark, data_dir), read_definitions(spark, data_dir))
 
 
 def careless_respondents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag those who took under a third of the median time, or gave one answer throughout every grid."""
+    """Flag those who took under a third of the median time, or gave one answer throughout every grid.
+
+    One row per finished response. A grid is a matrix question, in one pass of its loop, with at least
+    three statements rated.
+    """
     return quality.careless_respondents(read_exports(spark, data_dir), read_definitions(spark, data_dir))
 
 
 def duplicate_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the forms that one address sent more than once, and name the response to keep."""
+    """Find the forms that one address sent more than once, and name the response to keep.
+
+    A form is all of a response's answers to questions; it takes three to tell a copy from a
+    coincidence. `kept_id` is the copy that ended first.
+    """
     return quality.duplicate_submissions(read_exports(spark, data_dir))
 
 
 def value_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recover from the exports which label goes with which code, and flag conflicts."""
+    """Recover from the exports which label goes with which code, and flag conflicts.
+
+    Text boxes are left out, and so are columns whose labels always equal their codes. A conflict is a
+    code with two labels or a label with two codes.
+    """
     return quality.value_labels(read_exports(spark, data_dir))
 
 
 def swallowed_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the real answers, such as "N/A", that are lost because they look like a missing value."""
+    """Count the real answers, such as "N/A", that are lost because they look like a missing value.
+
+    One row per question column and spelling. If there are many, open the exports with fewer
+    `missing_markers`.
+    """
     return quality.swallowed_labels(read_exports(spark, data_dir))
 
 
@@ -51,5 +79,9 @@ def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def respondent_identities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Link responses across surveys to persons, through shared panel ids and mail addresses."""
+    """Link responses across surveys to persons, through shared panel ids and mail addresses.
+
+    One row per response. Links chain to any length, so a shared address joins all who used it. A person
+    is named after their first response in text order.
+    """
     return identities.respondent_identities(responses_with_facts(read_exports(spark, data_dir)))

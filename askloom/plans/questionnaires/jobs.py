@@ -56,83 +56,146 @@ def codebook_upsert(
 
 
 def codebook_all_attributes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the codebook with a column for every attribute and setting found in any questionnaire."""
+    """Write the codebook with a column for every attribute and setting found in any questionnaire.
+
+    Has the codebook's rows. A nested setting's column is named after its path, as in
+    `Validation_Settings_ForceResponse`, and those of choices start with `Choice_`. Writes
+    `unfiltered_codebook`.
+    """
     path = f"{output_folder(spark, output_dir, 'codebook_all_attributes')}/unfiltered_codebook"
     return write_table(attributes.unfiltered_codebook(read_definitions(spark, data_dir)), path)
 
 
 def codebook_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the questions and choices that each new version added, removed, reworded or moved."""
+    """Show the questions and choices that each new version added, removed, reworded or moved.
+
+    One row per version and key that differs from the version before. Versions are a survey's readable
+    fetches in time order. Texts are compared without markup, so restyling is no change.
+    """
     return codebooks.codebook_changes(read_versions(spark, data_dir))
 
 
 def definition_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Report the faults that make the codebook lose or merge rows. Writes `definition_issues`."""
+    """Report the faults that make the codebook lose or merge rows. Writes `definition_issues`.
+
+    The `issue` is 'unreadable', 'unplaced_question', 'repeated_question', 'unknown_question',
+    'incomplete_block', 'unknown_block' or 'repeated_tag', and `subject` is the id or tag at fault.
+    """
     issues = logic.definition_issues(read_table(spark, data_dir, "survey_definitions"))
     return write_table(issues, f"{output_folder(spark, output_dir, 'definition_validation')}/definition_issues")
 
 
 def question_leaves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every untranslated value in every question under its dotted path, for ad hoc searches."""
+    """List every untranslated value in every question under its dotted path, for ad hoc searches.
+
+    `leaf_no` keeps the order in which a survey's values were written. A list is one value, given as
+    JSON.
+    """
     return attributes.question_leaves(read_definitions(spark, data_dir))
 
 
 def question_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each question's wording without its markup."""
+    """Give each question's wording without its markup.
+
+    The wording is `QuestionText_Unsafe`, or `QuestionText` where that is lacking.
+    """
     return questions.question_texts(read_definitions(spark, data_dir))
 
 
 def question_choices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every choice with its key, text, image, variable name and display position."""
+    """List every choice with its key, text, image, variable name and display position.
+
+    Choices of sub-questions are included. `ChoiceOrder_y` and `CRecode` are null for a choice that the
+    question's order list omits.
+    """
     return questions.question_choices(codebooks.by_definition(read_definitions(spark, data_dir)))
 
 
 def question_settings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each question's type, scale labels, validation rules and first sub-question."""
+    """Give each question's type, scale labels, validation rules and first sub-question.
+
+    One row per question, whether or not a block shows it. Values are text as written.
+    """
     return questions.question_settings(read_definitions(spark, data_dir))
 
 
 def choice_settings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gather recodes, variable names, export tags and analysis flags under the choice key."""
+    """Gather recodes, variable names, export tags and analysis flags under the choice key.
+
+    A setting keyed by two ids, such as '1-2', goes under the question's own key. Settings of deleted
+    choices stay.
+    """
     classified = attributes.classify_paths(question_leaves(spark, data_dir))
     return attributes.widen(attributes.choice_settings(classified), choice_settings=CHOICE_SETTINGS)
 
 
 def answer_scale(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the answer scales of matrix and side-by-side questions, which the codebook leaves out."""
+    """List the answer scales of matrix and side-by-side questions, which the codebook leaves out.
+
+    One row per value of a scale point, markup included. `AnswerSort` follows the written order, not the
+    display order.
+    """
     return attributes.answer_scale(question_leaves(spark, data_dir))
 
 
 def block_layout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the questions and page breaks of every block, with the block's place in the flow."""
+    """List the questions and page breaks of every block, with the block's place in the flow.
+
+    A block that the flow shows twice appears twice. One that only a branch shows, or none, has a null
+    `FlowSort`.
+    """
     return blocks.block_layout(read_definitions(spark, data_dir))
 
 
 def flow_outline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each survey's top-level flow with the embedded fields that it sets."""
+    """List each survey's top-level flow with the embedded fields that it sets.
+
+    An element that sets fields gives a row for each field that has a name and a type; any other gives
+    one row.
+    """
     return flow.flow_outline(read_definitions(spark, data_dir))
 
 
 def flow_tree(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each survey's whole flow, including what lies under branches and randomisers."""
+    """List each survey's whole flow, including what lies under branches and randomisers.
+
+    `flow_path` spells out the way to an element, as in '2.0.1'. `is_conditional` marks all that lies
+    under a branch, which some respondents never see.
+    """
     return flow.flow_tree(read_definitions(spark, data_dir))
 
 
 def translation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many questions and choices are translated into each of a survey's languages."""
+    """Show how many questions and choices are translated into each of a survey's languages.
+
+    A text counts as translated if its translation is a string that is not empty. Surveys without
+    translations give no rows.
+    """
     return questions.translation_coverage(read_definitions(spark, data_dir))
 
 
 def carried_choices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the choices that questions take over from other questions, however indirectly."""
+    """List the choices that questions take over from other questions, however indirectly.
+
+    `hops` is 1 for the direct source. A chain passes through questions without choices of their own,
+    and stops where it would repeat itself.
+    """
     return logic.carried_choices(read_definitions(spark, data_dir))
 
 
 def question_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List all that each question depends on, to show what deleting a question would break."""
+    """List all that each question depends on, to show what deleting a question would break.
+
+    `hops` is the shortest way there. A question on a cycle depends on itself, and `is_known` is false
+    for a link to a question that no longer exists.
+    """
     return logic.question_dependencies(read_definitions(spark, data_dir))
 
 
 def harmonised_questions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give questions and choices ids that hold across surveys and rewordings, so trends can span them."""
+    """Give questions and choices ids that hold across surveys and rewordings, so trends can span them.
+
+    One row per choice, or choiceless question, of every version. Each id comes with its most used
+    wording and its number of surveys, so that a match can be checked by eye.
+    """
     return harmonise.harmonised_questions(read_versions(spark, data_dir))

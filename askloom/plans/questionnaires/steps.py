@@ -51,8 +51,9 @@ def block_elements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flow_block_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The block elements at every place where the flow shows their block."""
-    return blocks.block_layout(read_definitions(spark, data_dir))
+    """Every block at each place where the flow shows it."""
+    with_flow = read_definitions(spark, data_dir).withColumn("flow", flow.flow_steps())
+    return blocks.flow_block_join(blocks.block_attributes(with_flow))
 
 
 def json_path_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,7 +144,8 @@ def question_choice_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def block_question_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The block layout with the questions and choices that it shows."""
-    return attributes.block_question_join(flow_block_join(spark, data_dir), question_choice_join(spark, data_dir))
+    layout = blocks.block_layout(read_definitions(spark, data_dir))
+    return attributes.block_question_join(layout, question_choice_join(spark, data_dir))
 
 
 def codebook_key(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,115 +16,200 @@ def _labelled_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def option_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count how many respondents picked each option, with the question's wording."""
+    """Count how many respondents picked each option, with the question's wording.
+
+    Covers the questions that take one column, with the passes of a loop pooled. `share` is of the
+    question's picks. Options are told apart by key and label as exported; see `recoded_choice_counts`
+    for the true choices.
+    """
     return tabulation.option_counts(read_exports(spark, data_dir), read_definitions(spark, data_dir))
 
 
 def recoded_choice_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tabulate single-choice questions by their true choices, including those that nobody picked."""
+    """Tabulate single-choice questions by their true choices, including those that nobody picked.
+
+    An exported code is traced back to its choice through the question's recodes. Of choices that share
+    a code, the first gets the picks.
+    """
     return tabulation.recoded_choice_counts(read_exports(spark, data_dir), read_definitions(spark, data_dir))
 
 
 def matrix_scale_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tabulate each matrix statement over its whole answer scale."""
+    """Tabulate each matrix statement over its whole answer scale.
+
+    One row per statement and scale point, unused points included, with recodes undone. `share` is of
+    the statement's picks.
+    """
     return tabulation.matrix_scale_counts(read_exports(spark, data_dir), read_definitions(spark, data_dir))
 
 
 def side_by_side_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tabulate side-by-side questions by sub-question and statement."""
+    """Tabulate side-by-side questions by sub-question and statement.
+
+    One row per label that was picked. The two wordings are null where the questionnaire lacks them.
+    """
     return tabulation.side_by_side_counts(read_exports(spark, data_dir), read_definitions(spark, data_dir))
 
 
 def multi_select_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many respondents each choice, and each pair, reaches in tick-all-that-apply questions."""
+    """Show how many respondents each choice, and each pair, reaches in tick-all-that-apply questions.
+
+    `reach` is the share of those who ticked anything who ticked either choice. A choice paired with
+    itself gives its own count. Exports with a column per choice and with comma-joined codes are both
+    read.
+    """
     return tabulation.multi_select_reach(read_exports(spark, data_dir), read_definitions(spark, data_dir))
 
 
 def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise the numbers that respondents typed or set on sliders."""
+    """Summarise the numbers that respondents typed or set on sliders.
+
+    One row per column. Answers that are no plain number are only counted, and no outlier is removed.
+    """
     return tabulation.numeric_summary(read_exports(spark, data_dir), read_definitions(spark, data_dir))
 
 
 def card_sort_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show into which box each card was sorted, and how high it ranked there."""
+    """Show into which box each card was sorted, and how high it ranked there.
+
+    `share` is of the card's placements. `mean_rank` ignores placements without a rank.
+    """
     return tabulation.card_sort_summary(read_exports(spark, data_dir))
 
 
 def click_heatmap(spark: SparkSession, data_dir: str, grid_size: float = 50) -> DataFrame:
-    """Count the clicks on each picture in squares of `grid_size`."""
+    """Count the clicks on each picture in squares of `grid_size`.
+
+    A click needs both coordinates. Only squares that were clicked get a row.
+    """
     return tabulation.click_heatmap(read_exports(spark, data_dir), grid_size)
 
 
 def banner_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Break every one-column question down by its survey's embedded fields, beside the total."""
+    """Break every one-column question down by its survey's embedded fields, beside the total.
+
+    Categories ignore case and surrounding spaces, and '(none)' holds the responses without one. The
+    total is the field '(all)'.
+    """
     return tabulation.banner_tables(read_exports(spark, data_dir), read_definitions(spark, data_dir))
 
 
 def rank_strengths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn rankings into a mean rank and a preference strength for each choice."""
+    """Turn rankings into a mean rank and a preference strength for each choice.
+
+    Strengths add up to 1 per question; their ratio is the odds that one choice is ranked above another.
+    Every pair starts with half a win each way, so a choice that never won keeps a strength above 0.
+    """
     return rankings.rank_strengths(read_exports(spark, data_dir), read_definitions(spark, data_dir))
 
 
 def question_crosstabs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cross-tabulate every pair of single-choice questions within each survey."""
+    """Cross-tabulate every pair of single-choice questions within each survey.
+
+    One row per pair of codes that somebody gave, with the count `expected` if the questions were
+    unrelated. Looped questions are left out.
+    """
     return association.question_crosstabs(read_exports(spark, data_dir), read_definitions(spark, data_dir))
 
 
 def question_associations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how strongly single-choice questions are related, to find the crosstabs worth reading."""
+    """Measure how strongly single-choice questions are related, to find the crosstabs worth reading.
+
+    Gives chi-square without continuity correction, and Cramér's V from 0 (unrelated) to 1.
+    """
     return association.question_associations(read_exports(spark, data_dir), read_definitions(spark, data_dir))
 
 
 def scale_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure whether a matrix question's statements can be summed into one scale (Cronbach's alpha)."""
+    """Measure whether a matrix question's statements can be summed into one scale (Cronbach's alpha).
+
+    Only responses that rated every statement count, so 'N/A' excludes one. `alpha` is null if all their
+    totals are equal.
+    """
     return association.scale_reliability(read_exports(spark, data_dir), read_definitions(spark, data_dir))
 
 
 def question_bank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the questions that several surveys ask in the same words, so that answers can be pooled."""
+    """Find the questions that several surveys ask in the same words, so that answers can be pooled.
+
+    One row per wording and question type; markup, case and spacing do not matter.
+    `harmonised_questions` also matches rewordings.
+    """
     return linking.question_bank(read_exports(spark, data_dir), read_definitions(spark, data_dir))
 
 
 def wording_at_response(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count answers under the wording that was current when each response started."""
+    """Count answers under the wording that was current when each response started.
+
+    One row per question and version. Version 0 holds the responses that started before the first fetch
+    or at an unknown time.
+    """
     return linking.wording_at_response(read_exports(spark, data_dir), read_versions(spark, data_dir))
 
 
 def question_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many respondents reached, answered and gave up after each question."""
+    """Show how many respondents reached, answered and gave up after each question.
+
+    A response reached a question if it finished, or answered that question or a later one. `stopped`
+    counts the unfinished responses whose last answer it was.
+    """
     return fieldwork.question_funnel(read_exports(spark, data_dir))
 
 
 def fieldwork_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track each survey's responses day by day, empty days included."""
+    """Track each survey's responses day by day, empty days included.
+
+    A response belongs to the day on which it ended. `completes` are the finished ones.
+    """
     return fieldwork.fieldwork_progress(_labelled_responses(spark, data_dir))
 
 
 def recommend_score_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report promoters minus detractors by month for every recommendation question."""
+    """Report promoters minus detractors by month for every recommendation question.
+
+    Promoters give 9 or 10 and detractors 6 or less. `score` runs from -100 to 100, and `score_to_date`
+    takes in all earlier months too.
+    """
     return fieldwork.recommend_score_trend(read_exports(spark, data_dir), read_definitions(spark, data_dir))
 
 
 def approx_panel_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many different panel members answered in each month, each year and overall."""
+    """Estimate how many different panel members answered in each month, each year and overall.
+
+    `responses` is exact and `members` off by about 1%.
+    """
     return fieldwork.panel_reach(_labelled_responses(spark, data_dir))
 
 
 def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median, 90th and 99th percentile of the time it takes to finish each survey."""
+    """Estimate the median, 90th and 99th percentile of the time it takes to finish each survey.
+
+    Each percentile is a duration that occurred, in seconds. The row '(all)' covers all surveys.
+    """
     return fieldwork.duration_quantiles(_labelled_responses(spark, data_dir))
 
 
 def comment_top_terms(spark: SparkSession, data_dir: str, how_many: int = 10) -> DataFrame:
-    """List the words most used in the typed answers to each question."""
+    """List the words most used in the typed answers to each question.
+
+    A word has at least four letters and counts once per answer, whatever its case.
+    """
     return comments.top_terms(comments.typed_answers(read_exports(spark, data_dir)), how_many)
 
 
 def approx_frequent_comments(spark: SparkSession, data_dir: str, least_share: float = 0.005) -> DataFrame:
-    """Find the stock replies, such as "nothing", that make up a large share of all typed answers."""
+    """Find the stock replies, such as "nothing", that make up a large share of all typed answers.
+
+    Replies are compared in lower case without surrounding spaces. None that reaches `least_share` is
+    missed.
+    """
     return comments.frequent_replies(comments.typed_answers(read_exports(spark, data_dir)), least_share)
 
 
 def comment_topics(spark: SparkSession, data_dir: str, topic_count: int = 8) -> DataFrame:
-    """Discover what typed answers are about, without labels, and give each answer its topic."""
+    """Discover what typed answers are about, without labels, and give each answer its topic.
+
+    `topic_terms` are the topic's leading words, and `topic_share` says how clearly the answer belongs
+    to it. Topic 0 holds the answers without any topical word.
+    """
     return topics.comment_topics(comments.typed_answers(read_exports(spark, data_dir)), topic_count)

@@ -34,12 +34,19 @@ def responses_long(
 def responses_until_cutoff(
     spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF, cutoff_column: str = "EndDate"
 ) -> DataFrame:
-    """Build the long responses as of one instant, so that both exports hold the same respondents."""
+    """Build the long responses as of one instant, so that both exports hold the same respondents.
+
+    A record stays if its cell in `cutoff_column` is a valid time no later than `cutoff`.
+    """
     return responses.responses_long(read_exports(spark, data_dir), cutoff, cutoff_column)
 
 
 def export_column_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which question each export column stands for."""
+    """Show which question each export column stands for.
+
+    One row per column of each labels export. A repeated name gets a suffix, as in 'Q1.1'. `QID` falls
+    back to the name where the import id is broken or names no question.
+    """
     return exports.export_column_map(read_table(spark, data_dir, "export_rows"))
 
 
@@ -50,23 +57,38 @@ def response_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def final_answers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give one row per respondent and column, keeping only the last take. All reports start here."""
+    """Give one row per respondent and column, keeping only the last take. All reports start here.
+
+    Responses without an id are left out. A question id such as '2_QID14-3' is split into `loop_no`,
+    `question_id` and `item`, which are null for metadata columns. `num_value` is the code if it is a
+    plain number.
+    """
     return responses.final_answers(read_exports(spark, data_dir))
 
 
 def respondent_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each response's timing, completion, contact fields and number of questions answered."""
+    """Give each response's timing, completion, contact fields and number of questions answered.
+
+    The facts come from the labels export. A malformed time is null, and so is a negative duration.
+    """
     return respondents.respondent_facts(read_exports(spark, data_dir))
 
 
 def answers_with_codebook(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put block, question wording and choice text beside every given answer."""
+    """Put block, question wording and choice text beside every given answer.
+
+    Keys are matched as they are. An answer whose key the codebook lacks stays, with `matched` false.
+    """
     codebook = codebooks.codebook(read_definitions(spark, data_dir))
     return linking.answers_with_codebook(read_exports(spark, data_dir), codebook)
 
 
 def repaired_answer_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every answer the key of the choice that was really picked, undoing recodes."""
+    """Give every answer the key of the choice that was really picked, undoing recodes.
+
+    Join `true_CQID` with the codebook's `CQID` where `unmatched_answer_keys` shows that the answer's
+    own key fails.
+    """
     return linking.repaired_answer_keys(read_exports(spark, data_dir), read_definitions(spark, data_dir))
 
 

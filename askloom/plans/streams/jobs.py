@@ -18,7 +18,11 @@ from askloom.streaming.runner import store_updates, stream_table
 def stream_archive_responses(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
-    """Turn every pull into long responses as soon as both of its archives have landed."""
+    """Turn every pull into long responses as soon as both of its archives have landed.
+
+    Appends to `responses`, once per pull, however far apart and however often its archives come. Broken
+    ones are kept in `verdicts`.
+    """
     folder = output_folder(spark, output_dir, "stream_archive_responses")
     stream = stream_table(spark, data_dir, "export_archives", "requested_at", folder, batches)
     return archives.load_archive_stream(stream, folder)
@@ -27,7 +31,11 @@ def stream_archive_responses(
 def stream_record_pairing(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
-    """Match label and code records as they arrive, and show the responses that lack their other half."""
+    """Match label and code records as they arrive, and show the responses that lack their other half.
+
+    One row per response id, with its first arrival in either export and the `state` 'paired',
+    'labels_only' or 'codes_only'.
+    """
     folder = output_folder(spark, output_dir, "stream_record_pairing")
     return records.pair_records(stream_table(spark, data_dir, "export_rows", "recorded_at", folder, batches), folder)
 
@@ -35,7 +43,10 @@ def stream_record_pairing(
 def stream_answer_tallies(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
-    """Keep live counts of each answer, taking back those that a retake replaces."""
+    """Keep live counts of each answer, taking back those that a retake replaces.
+
+    `tallies` is current after every batch. Text boxes and clicks are not counted.
+    """
     folder = output_folder(spark, output_dir, "stream_answer_tallies")
     return records.tally_answers(stream_table(spark, data_dir, "export_rows", "recorded_at", folder, batches), folder)
 
@@ -43,7 +54,10 @@ def stream_answer_tallies(
 def stream_address_bursts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
-    """Detect runs of submissions from one address, at most an hour apart, which hint at ballot stuffing."""
+    """Detect runs of submissions from one address, at most an hour apart, which hint at ballot stuffing.
+
+    Every labels record counts once, retakes included. A record that comes late may join two bursts.
+    """
     folder = output_folder(spark, output_dir, "stream_address_bursts")
     return records.detect_bursts(stream_table(spark, data_dir, "export_rows", "recorded_at", folder, batches), folder)
 
@@ -66,7 +80,11 @@ def stream_export_status(
 def stream_rolling_score(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
-    """Keep the tracker's recommendation score by area over rolling four-week windows."""
+    """Keep the tracker's recommendation score by area over rolling four-week windows.
+
+    A window starts every Monday, so each response counts in four. A late response still updates its
+    windows.
+    """
     folder = output_folder(spark, output_dir, "stream_rolling_score")
     codes = stream_table(spark, data_dir, "tracker_codes", "end_date", folder, batches)
     scores = store_updates(aggregates.rolling_score(codes), ["window_start", "area"], folder, "scores")

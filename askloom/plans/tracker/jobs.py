@@ -32,51 +32,89 @@ def tracker_long(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 
 def panel_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count how panel members' renewal answer and score changed from one response to their next."""
+    """Count how panel members' renewal answer and score changed from one response to their next.
+
+    One row per quarter of the later response and pair of answers. Responses without a renewal answer
+    are skipped over.
+    """
     return tracker.panel_transitions(_labels(spark, data_dir))
 
 
 def raking_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weight each quarter's respondents so that area, age band and channel match the population."""
+    """Weight each quarter's respondents so that area, age band and channel match the population.
+
+    Weights are raked in 20 sweeps, are not trimmed, and add up to the quarter's number of responses. A
+    response with a category that `weight_targets` lacks gets no weight.
+    """
     return tracker.raking_weights(_codes(spark, data_dir), read_table(spark, data_dir, "weight_targets"))
 
 
 def weighted_tracker_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the weighted score and effective sample size by quarter, area and age band."""
+    """Report the weighted score and effective sample size by quarter, area and age band.
+
+    '(all)' marks the subtotals. `effective_n` is the size of an unweighted sample that would be as
+    precise.
+    """
     return tracker.weighted_report(_codes(spark, data_dir), read_table(spark, data_dir, "weight_targets"))
 
 
 def bootstrap_score_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put a resampled 95% confidence interval around each quarter's mean score."""
+    """Put a resampled 95% confidence interval around each quarter's mean score.
+
+    The draws are seeded, so the same responses give the same interval.
+    """
     return tracker.bootstrap_intervals(_codes(spark, data_dir))
 
 
 def respondent_segments(spark: SparkSession, data_dir: str, segment_count: int = 4) -> DataFrame:
-    """Group respondents into segments by their eight ratings."""
+    """Group respondents into segments by their eight ratings.
+
+    Covers those who gave all eight. Segment 0 is the largest, and `distance` shows how untypical of it
+    a member is.
+    """
     return segments.respondent_segments(_codes(spark, data_dir), segment_count)
 
 
 def key_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate for each quarter how much each rated aspect adds to the recommendation score."""
+    """Estimate for each quarter how much each rated aspect adds to the recommendation score.
+
+    A `coefficient` is the gain in score for one more point of that rating. A slight ridge penalty keeps
+    it defined in quarters with few responses.
+    """
     return ratings.key_drivers(_codes(spark, data_dir))
 
 
 def rating_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce the eight ratings to two main components, to show which statements move together."""
+    """Reduce the eight ratings to two main components, to show which statements move together.
+
+    A component's first loading that is not 0 is positive. There are no rows unless the responses
+    differ.
+    """
     return ratings.rating_components(_codes(spark, data_dir))
 
 
 def rating_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict each rating from the respondent's other answers, and fill in the skipped ones."""
+    """Predict each rating from the respondent's other answers, and fill in the skipped ones.
+
+    A rating is never used to predict itself, so `predicted` beside `observed` shows how far to trust
+    the filled-in values.
+    """
     return ratings.rating_imputation(_codes(spark, data_dir))
 
 
 def breakoff_risk(spark: SparkSession, data_dir: str, test_from: date = DEFAULT_TEST_START) -> DataFrame:
-    """Predict who will give up before the end. Responses from `test_from` on are held out."""
+    """Predict who will give up before the end. Responses from `test_from` on are held out.
+
+    `risk` is a probability, from device, channel, area and age band. Compare it with `broke_off` where
+    `is_test` is true.
+    """
     return breakoff.breakoff_risk(_codes(spark, data_dir), test_from)
 
 
 def comment_theme_coding(spark: SparkSession, data_dir: str, test_from: date = DEFAULT_TEST_START) -> DataFrame:
-    """Give every comment a theme, learned from hand-coded ones. Those coded from `test_from` on are held out."""
+    """Give every comment a theme, learned from hand-coded ones. Those coded from `test_from` on are held out.
+
+    Compare `predicted_theme` with `coded_theme` where `is_test` is true.
+    """
     coded = read_table(spark, data_dir, "comment_themes")
     return themes.code_comment_themes(_labels(spark, data_dir), coded, test_from)

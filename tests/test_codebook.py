@@ -114,9 +114,8 @@ def test_one_survey_alone_gets_the_rows_it_has_among_all(spark, odd_dir):
     assert_same_rows(jobs.codebook(spark, odd_dir, survey_id="SV_3"), among_all)
 
 
-def test_last_stages_equal_the_finished_tables(spark, odd_dir):
+def test_the_last_stage_equals_the_finished_codebook(spark, odd_dir):
     assert_same_rows(steps.conform_columns(spark, odd_dir), sql_table(odd_dir, "codebook"))
-    assert_same_rows(steps.flow_block_join(spark, odd_dir), sql_table(odd_dir, "block_layout"))
 
 
 def test_flow_is_listed_in_order_with_its_fields(spark, outlook):

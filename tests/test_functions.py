@@ -35,6 +35,7 @@ def test_html_to_text(spark):
         "1 < 2 > 0 <b": "1 < 2 > 0 <b",
         "\u2003&nbsp;financial  plan\n": "financial  plan",
         "a" + " " * 50_000 + "b<br>": "a" + " " * 50_000 + "b",
+        "<p>" + "<a<!--" * 100_000 + "&lt;": "<a<!--" * 100_000 + "<",
         None: "",
     }
     assert_examples(spark, text.html_to_text, examples)

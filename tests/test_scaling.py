@@ -35,7 +35,7 @@ from tests.support import (
     ["responses_long", "final_answers", "export_pair_check", "option_counts", "question_funnel", "wording_at_response"],
 )
 def test_cutting_surveys_into_shards_changes_no_result(spark, odd_dir, name):
-    exports = open_exports(read_table(spark, odd_dir, "export_rows"), smallest_shard=20)
+    exports = open_exports(read_table(spark, odd_dir, "export_rows"), large_above=20)
     build = {
         "responses_long": lambda: responses_long(exports),
         "final_answers": lambda: final_answers(exports),
@@ -53,7 +53,7 @@ def test_a_hot_survey_is_spread_and_floods_are_thinned_out_first(spark):
     rows = as_rows(
         "SV_1", True, export([("ResponseID", "id")], *([f"R_{n}"] for n in range(1_000)), *[["R_again"]] * 1_000)
     )
-    exports = open_exports(raw_frame(spark, "export_rows", rows + [rows[5]] * 1_000), smallest_shard=300)
+    exports = open_exports(raw_frame(spark, "export_rows", rows + [rows[5]] * 1_000), large_above=1_200)
     sizes = [row["count"] for row in export_body(exports, last_takes_only=True).groupBy("shard").count().collect()]
     assert len(sizes) == 10 and sum(sizes) == 1_001 and max(sizes) < 150
 
