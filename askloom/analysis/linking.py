@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from askloom.analysis.common import QUESTION, by_question_id, count_with_respondents
+from askloom.functions.cells import hour_of
 from askloom.functions.documents import parse
 from askloom.functions.headers import position_of
 from askloom.functions.text import html_to_text, normal_wording
-from askloom.operators.exports import Exports, final_responses, per_shard
+from askloom.operators.exports import Exports, final_responses
 from askloom.operators.questions import (
     WORDING_SCHEMA,
     display_markup,
@@ -20,7 +21,8 @@ from askloom.operators.questions import (
 )
 from askloom.operators.respondents import question_columns, responses_with_facts, with_questions_answered
 from askloom.operators.responses import read_answers
-from askloom.operators.scaling import lookup_join
+from askloom.operators.scaling import lookup_join, with_running_max
+from askloom.session import materialize
 
 _DESCRIPTION = ["BlockDescription", "QuestionText", "QuestionType", "Display"]
 
@@ -66,14 +68,8 @@ def unmatched_answer_keys(exports: Exports, codebook: DataFrame) -> DataFrame:
     return unmatched.select(*QUESTION, key, reason.alias("reason"), "cells", "respondents")
 
 
-def repaired_answer_keys(exports: Exports, definitions: DataFrame) -> DataFrame:
-    """Every given answer with `true_CQID`, the key that the questionnaire gives to what was answered.
-
-    An answer's own key is built from its exported code, so it misses the codebook, or hits the wrong
-    row, where choices were recoded, labels equal their codes or a question has sub-questions. Among
-    choices that share a code the label decides, or else the first is taken. An answer that lists
-    several codes gives a row for each. The key is null if no such choice exists.
-    """
+def _columns_with_choices(exports: Exports, definitions: DataFrame) -> DataFrame:
+    """The question columns with their question's choices, and the key `of_column` where the column decides it."""
     schema = "Choices map<string,string>, RecodeValues map<string,string>, AdditionalQuestions map<string,string>"
     questions = by_question_id(question_rows(definitions, schema)).select(*QUESTION, "question.*")
     choices = questions.withColumns(
@@ -93,13 +89,23 @@ def repaired_answer_keys(exports: Exports, definitions: DataFrame) -> DataFrame:
         .when(F.array_size("choice_ids") == 0, question_id)
         .when(F.array_contains("choice_ids", choice_id), F.concat_ws("-", question_id, choice_id))
     )
-    columns = question_columns(exports).join(choices, QUESTION, "left").withColumn("of_column", of_column)
+    return question_columns(exports).join(choices, QUESTION, "left").withColumn("of_column", of_column)
+
+
+def repaired_answer_keys(exports: Exports, definitions: DataFrame) -> DataFrame:
+    """Every given answer with `true_CQID`, the key that the questionnaire gives to what was answered.
 
+    An answer's own key is built from its exported code, so it misses the codebook, or hits the wrong
+    row, where choices were recoded, labels equal their codes or a question has sub-questions. Among
+    choices that share a code the label decides, or else the first is taken. An answer that lists
+    several codes gives a row for each. The key is null if no such choice exists.
+    """
     lists_choices = (F.col("item") == "") & (F.array_size("choice_ids") > 0)
     code = F.explode_outer(F.when(lists_choices, F.array_distinct(F.split("raw_code", ","))))
     by_label = position_of("coded_texts", F.array("code", "TxtRespAnswer"))
     picked = F.get("choice_ids", F.coalesce(by_label, position_of("choice_codes", F.col("code"))))
-    of_code = F.concat(question_id, F.lit("-"), picked)
+    of_code = F.concat("question_id", F.lit("-"), picked)
+    columns = _columns_with_choices(exports, definitions)
     answers = read_answers(exports, columns).filter("answered").withColumn("code", code)
     true_key = F.coalesce("of_column", of_code).alias("true_CQID")
     return answers.select("SurveyID", "ResponseID", "QRecode", "TxtRespAnswer", "CQID", true_key)
@@ -124,22 +130,17 @@ def question_bank(exports: Exports, definitions: DataFrame) -> DataFrame:
 def wording_at_response(exports: Exports, versions: DataFrame) -> DataFrame:
     """Per question and version of `definition_versions`, the responses that began under that wording.
 
-    This is an as-of join: fetches and responses are sorted into one timeline per shard, and each
-    response takes the last version before it. Version 0 stands for none.
+    This is an as-of join: a survey's fetches and responses form one timeline, and each response takes
+    the last version fetched by its start. Version 0 stands for none.
     """
-    responses = with_questions_answered(exports, responses_with_facts(exports)).select(
-        "SurveyID", "shard", F.col("started_at").alias("at"), "question_ids"
-    )
-    fetches = versions.join(exports.headers, "SurveyID").select(
-        "SurveyID", "shards", F.col("fetched_at").alias("at"), "version_no"
-    )
-    timeline = Window.partitionBy("SurveyID", "shard").orderBy("at", F.asc_nulls_last("version_no"))
-    current = F.max("version_no").over(timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    dated = responses.unionByName(per_shard(fetches), allowMissingColumns=True).withColumn(
-        "version_no", F.coalesce(current, F.lit(0))
-    )
+    responses = with_questions_answered(exports, responses_with_facts(exports))
+    starts = responses.select("SurveyID", F.col("started_at").alias("at"), F.lit(0).alias("version_no"), "question_ids")
+    fetches = versions.select("SurveyID", F.col("fetched_at").alias("at"), "version_no")
+    timeline = materialize(starts.unionByName(fetches, allowMissingColumns=True))
+    timed, order = timeline.filter("at is not null"), ["at", F.desc("version_no")]
+    dated = with_running_max(timed, ["SurveyID"], hour_of(F.col("at")), order, "version_no")
     keys = ["SurveyID", "version_no", "question_id"]
-    answered = dated.withColumn("question_id", F.explode("question_ids"))
+    answered = dated.unionByName(timeline.filter("at is null")).withColumn("question_id", F.explode("question_ids"))
     counts = answered.groupBy(*keys).agg(F.count("*").alias("responses"))
     texts = by_question_id(question_texts(versions.select("SurveyID", "version_no", "body")))
     return counts.join(texts, keys, "left").select(*keys, "QuestionText", "responses")

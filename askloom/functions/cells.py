@@ -58,6 +58,11 @@ def catalog_time(text: Column) -> Column:
     return F.regexp_extract(text, rf"\A({_DATE}T{_TIME})Z\z", 1).try_cast("timestamp_ntz")
 
 
+def hour_of(time: Column) -> Column:
+    """The hour as '2023-01-31 09', whatever the session's time zone."""
+    return F.substring(time.cast("string"), 1, 13)
+
+
 def month_of(time: Column) -> Column:
     """The month as '2023-01', whatever the session's time zone."""
     return F.substring(time.cast("string"), 1, 7)

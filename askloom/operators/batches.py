@@ -19,10 +19,11 @@ def whole_batch(rows: DataFrame, *identity: str) -> list[tuple[str, DataFrame]]:
     return [(name, rows)] if size else []
 
 
-def split_batches(rows: DataFrame, id_column: str, batches: int) -> list[tuple[str, DataFrame]]:
+def split_batches(rows: DataFrame, id_column: str, batches: int, *identity: str) -> list[tuple[str, DataFrame]]:
     """Batches that together hold every row: equal ranges of an id, which reach the scan as filters.
 
-    Each is named after the ids in it, so that only the very same batch is ever skipped as done.
+    Each is named after its ids and any further `identity` columns, so that only the very same batch
+    is ever skipped as done.
     """
     if batches < 1:
         raise ValueError("batches must be at least 1")
@@ -31,7 +32,7 @@ def split_batches(rows: DataFrame, id_column: str, batches: int) -> list[tuple[s
     if lowest is None:
         return []
     number = F.floor((ids.cast("decimal(20,0)") - lowest) / float(highest - lowest + 1) * batches)
-    ranges = rows.groupBy(number).agg(F.min(ids), F.max(ids), _content_name(id_column)).collect()
+    ranges = rows.groupBy(number).agg(F.min(ids), F.max(ids), _content_name(id_column, *identity)).collect()
     return [(name, rows.filter(ids.between(first, last))) for _, first, last, name in sorted(ranges)]
 
 

@@ -213,6 +213,7 @@ def _assign_shards(exports: Exports, responses: DataFrame, last_takes_only: bool
     takes of one response, so only they are thinned out by a partial aggregate on the way.
     """
     keys, record_no = list(exports.keys), F.col("record_no")
+    # This is always 0. A literal would be folded out of the shuffle key, which `survey_writer` relies on.
     in_one_shard = responses.withColumn("shard", _shard(record_no, F.lit(1)))
     if not exports.has_large_surveys:
         return in_one_shard

@@ -40,8 +40,8 @@ def with_previous(
 ) -> DataFrame:
     """Add `previous`, a struct of the `values` of the key's preceding row; null on its first row.
 
-    `period` must never fall as `order` rises. Rows are sorted one period at a time, and only the
-    last row of each period meets the key's other periods.
+    `period` must not be null, nor fall as `order` rises. Rows are sorted one period at a time, and
+    only the last row of each period meets the key's other periods.
     """
     rows, value, slot = rows.withColumn("_period", period), F.struct(*values), [*keys, "_period"]
     ends = rows.groupBy(*slot).agg(F.max_by(value, F.struct(*order)).alias("_end"))
@@ -65,6 +65,19 @@ def with_position(rows: DataFrame, keys: Sequence[str], period: Column, order: S
     return rows.join(offsets, slot).withColumn("position", position).drop("_period", "_earlier")
 
 
+def with_running_max(
+    rows: DataFrame, keys: Sequence[str], period: Column, order: Sequence[Column | str], column: str
+) -> DataFrame:
+    """Replace a column by its greatest value so far within the key. `period` is as in `with_previous`."""
+    rows, slot = rows.withColumn("_period", period), [*keys, "_period"]
+    earlier_periods = Window.partitionBy(*keys).orderBy("_period").rowsBetween(Window.unboundedPreceding, -1)
+    peaks = rows.groupBy(*slot).agg(F.max(column).alias("_peak"))
+    handed_on = peaks.withColumn("_peak", F.max("_peak").over(earlier_periods))
+    so_far = Window.partitionBy(*slot).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = F.greatest(F.max(column).over(so_far), "_peak")
+    return rows.join(handed_on, slot).withColumn(column, running).drop("_period", "_peak")
+
+
 def with_median_band(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     """Add `banded`: the value, pulled into a narrow band around its key's median.
 

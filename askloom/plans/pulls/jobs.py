@@ -60,7 +60,7 @@ def responses_upsert(
     ledger = BatchedTable(spark, f"{folder}/verdicts", pulls.VERDICT_SCHEMA)
     merged = pulls.usable_pulls(ledger.read())
     new_archives = read_table(spark, data_dir, "export_archives").join(merged, pulls.PULL, "left_anti")
-    for batch, archives in split_batches(new_archives, "pull_id", batches):
+    for batch, archives in split_batches(new_archives, "pull_id", batches, "SurveyID", "use_labels"):
         if not ledger.has(batch):
             verdicts = pulls.archive_verdicts(archives)
             answers.add(batch, pulls.pulled_answers(pulls.open_pulls(archives, pulls.usable_pulls(verdicts))))

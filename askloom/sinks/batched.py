@@ -17,6 +17,8 @@ from askloom.folders import finished_subfolders
 from askloom.session import no_rows
 from askloom.sinks.tables import select_survey, survey_writer
 
+_FEW_FILES = 2_000
+
 
 class _Part(NamedTuple):
     number: int
@@ -76,14 +78,17 @@ class BatchedTable:
         """The few stored rows that `pick` keeps, unmerged.
 
         A first pass reads only the columns that `pick` looks at. Whole rows are then read only from
-        the files in which it found any.
+        the files in which it found any, or from all files if those are too many to list.
         """
         live, file = _live(self._parts(before)), F.col("_metadata.file_path")
         if not live:
             return self._scan([])
         stored = self._files(live)
-        files = [row[0] for row in pick(stored.select("*", file.alias("_file"))).select("_file").distinct().collect()]
-        return pick(stored.filter(file.isin(files))).select(self._columns) if files else self._scan([])
+        hits = pick(stored.select("*", file.alias("_file"))).select("_file").distinct()
+        files = [row[0] for row in hits.take(_FEW_FILES + 1)]
+        if not files:
+            return self._scan([])
+        return pick(stored.filter(file.isin(files)) if len(files) <= _FEW_FILES else stored).select(self._columns)
 
     def read_batch(self, batch: str) -> DataFrame:
         """What was written for one batch."""

@@ -69,7 +69,7 @@ def definition_scan(spark: SparkSession, root: str) -> DataFrame:
 def export_archive_scan(spark: SparkSession, root: str) -> DataFrame:
     """One row per export archive. Without `pull_id` folders every survey has the one pull 0."""
     files = _files(spark, f"{root}/exports", ".zip", "SurveyID string", "kind string")
-    return files.select(
+    return files.filter(F.col("kind").isin("labels", "codes")).select(
         (F.col("pull_id") if "pull_id" in files.columns else F.lit(0)).cast("bigint").alias("pull_id"),
         "SurveyID",
         (F.col("kind") == "labels").alias("use_labels"),

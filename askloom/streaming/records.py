@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from askloom.functions.cells import export_time, present
+from askloom.functions.cells import export_time, hour_of, present
 from askloom.functions.headers import ID_COLUMN, IMPORT_RECORD, NAME_RECORD, column_names, position_of
 from askloom.operators.exports import export_headers, header_columns, is_header, is_response
 from askloom.operators.scaling import lookup_join
@@ -44,7 +44,7 @@ class RecordIntake:
 
         A response may be admitted more than once, just as it may be delivered more than once.
         """
-        self.headers.add(batch, records.filter(is_header()).dropna(subset="cells"))
+        self.headers.add(batch, records.filter(is_header()).dropna(subset="cells").distinct())
         is_name_record = F.col("record_no") == NAME_RECORD
         wanted = self.headers.read().filter(is_name_record).join(records.select(_EXPORT).distinct(), _EXPORT)
         named = wanted.withColumn("names", column_names(F.col("cells")))
@@ -149,7 +149,7 @@ def merge_bursts(bursts: DataFrame) -> DataFrame:
         F.max("last_end").alias("last_end"),
         F.sum("submissions").alias("submissions"),
     ]
-    hours = bursts.groupBy(*_SENDER, F.substring(F.col("first_end").cast("string"), 1, 13).alias("hour")).agg(*extent)
+    hours = bursts.groupBy(*_SENDER, hour_of(F.col("first_end")).alias("hour")).agg(*extent)
     timeline = Window.partitionBy(*_SENDER).orderBy("hour")
     busy_until = F.max("last_end").over(timeline.rowsBetween(Window.unboundedPreceding, -1)) + F.expr(BURST_GAP)
     marked = hours.withColumn("is_new", F.col("first_end") > busy_until)

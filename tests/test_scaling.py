@@ -103,6 +103,14 @@ def test_order_and_neighbours_carry_across_periods(spark):
     assert_same_rows(numbered.select("at", F.col("previous.at").alias("before"), "position", "positions"), expected * 2)
 
 
+def test_a_running_maximum_carries_across_periods(spark):
+    rows = frame(
+        spark, [("a", 1, 0), ("a", 2, 3), ("a", 15, 0), ("a", 40, 5), ("b", 41, 0)], "key string, at int, v int"
+    )
+    running = scaling.with_running_max(rows, ["key"], F.floor(F.col("at") / 10), ["at"], "v")
+    assert_same_rows(running.select("at", "v"), [(1, 0), (2, 3), (15, 3), (40, 5), (41, 0)])
+
+
 def test_a_band_keeps_the_exact_median_and_few_values(spark):
     rng = np.random.default_rng(0)
     groups = {size: rng.lognormal(size=size) for size in (1, 2, 3, 4, 1_000, 100_000, 100_001)}
