@@ -63,7 +63,7 @@ def _join_remainder(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield pd.DataFrame({"node": list(parent), "component": [root(node) for node in parent]})
 
 
-def _contract(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+def _merge_neighbours(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
     """Merge every node into whichever hashes lowest, itself or a neighbour: the merges, and the edges left."""
 
     def with_hash(end: str) -> Column:
@@ -88,7 +88,7 @@ def connected_components(edges: DataFrame, few_edges: int = FEW_EDGES) -> DataFr
     """
     passes = []
     for seed in count():
-        merges, edges = _contract(edges, seed)
+        merges, edges = _merge_neighbours(edges, seed)
         passes.append(merges)
         if (left := edges.count()) <= few_edges:
             break
