@@ -41,6 +41,10 @@ MAX_REPEAT_PERCENT = 30
 
 # Prose stops gaining entropy at about this many tokens, so longer texts are held to the same mark.
 ENTROPY_HORIZON = 256
+# In shorter texts, characters per token vary noticeably by chance.
+STEADY_WORDS = 250
+# Spreads count as at least these shares of the median, lest a flood of copies close a band around itself.
+_LEAST_SPREAD = {"chars_per_token": 0.025, "entropy_ratio": 0.055}
 
 NAMED_SCRIPTS = (
     "Latin", "Greek", "Cyrillic", "Armenian", "Hebrew", "Arabic", "Devanagari", "Bengali", "Tamil", "Thai",
@@ -184,43 +188,50 @@ def _band_names(language: str | None) -> list[Column]:
 def fit_bands(
     measured: DataFrame,
     language: str | None = "lang",
-    chars_per_token: tuple[float, float] = (0.75, 1.6),
+    fertility_spreads: float = 3.5,
+    entropy_spreads: float = 2.0,
     extra_byte_share: float = 0.2,
-    entropy_floor: float = 0.8,
 ) -> DataFrame:
-    """The accepted ranges of every language and every script, set around its medians.
+    """What is usual in every language and every script, and how far a text may stray from it.
 
-    One row per `band`, such as 'lang:de' or 'script:Latin'. `chars_per_token` and `entropy_floor`
-    are multiples of the median, `extra_byte_share` is added to it. The medians cover all rows that
-    pass the base rules, rounded to hundredths so that even the largest language is a small histogram.
+    One row per `band`, such as 'lang:de' or 'script:Latin'. Limits lie some interquartile ranges
+    ("spreads") from the medians, so junk cannot move them much. The quartiles cover all rows that pass
+    the base rules, rounded to thousandths so that even the largest language is a small histogram.
     """
+
+    def quantile(name: str, share: float) -> Column:
+        return F.percentile(F.round(name, 3), [0.25, 0.5, 0.75])[int(4 * share) - 1]
+
+    def spread(name: str) -> Column:
+        return F.greatest(quantile(name, 0.75) - quantile(name, 0.25), _LEAST_SPREAD[name] * quantile(name, 0.5))
+
     members = measured.filter("NOT base_failed").withColumn("band", F.explode(F.array(*_band_names(language))))
-    fertility, bytes_used, entropy = (
-        F.median(F.round(name, 2)) for name in ("chars_per_token", "byte_share", "entropy_ratio")
-    )
     return members.dropna(subset="band").groupBy("band").agg(
-        (fertility * chars_per_token[0]).alias("min_chars_per_token"),
-        (fertility * chars_per_token[1]).alias("max_chars_per_token"),
-        (bytes_used + extra_byte_share).alias("max_byte_share"),
-        (entropy * entropy_floor).alias("min_entropy_ratio"),
+        quantile("chars_per_token", 0.5).alias("usual_chars_per_token"),
+        (fertility_spreads * spread("chars_per_token")).alias("chars_per_token_leeway"),
+        (quantile("byte_share", 0.5) + extra_byte_share).alias("max_byte_share"),
+        (quantile("entropy_ratio", 0.5) - entropy_spreads * spread("entropy_ratio")).alias("min_entropy_ratio"),
     )
 
 
 def apply_bands(measured: DataFrame, bands: DataFrame, language: str | None = "lang") -> DataFrame:
     """Add each row's `band`, the first rule it is `rejected_by`, and whether it is `kept`.
 
-    A row is held to the band of its language, or of its script if its language is null. A value on
-    the edge of a band passes. Where `bands` has no such row, only the base rules and the need for
-    a letter apply. Input columns named like those of `bands` are dropped.
+    A row is held to the band of its language, or of its script if its language is null. Under
+    `STEADY_WORDS` words, its leeway grows as the error of a mean does. A value on a limit passes.
+    Where `bands` has no such row, only the base rules and the need for a letter apply. Input columns
+    named like those of `bands` are dropped.
     """
     limits = [name for name in bands.columns if name != "band"]
     banded = measured.withColumn("band", F.coalesce(*_band_names(language))).drop(*limits)
+    excess = F.col("chars_per_token") - F.col("usual_chars_per_token")
+    leeway = F.col("chars_per_token_leeway") * F.sqrt(F.greatest(F.try_divide(F.lit(STEADY_WORDS), "n_words"), F.lit(1)))
     rejected_by = (
         F.when(F.col("base_failed"), "base_rules")
         .when(F.col("script") == "None", "no_letters")
         .when(F.col("byte_share") > F.col("max_byte_share"), "byte_fallback")
-        .when(F.col("chars_per_token") < F.col("min_chars_per_token"), "short_tokens")
-        .when(F.col("chars_per_token") > F.col("max_chars_per_token"), "long_tokens")
+        .when(excess < -leeway, "short_tokens")
+        .when(excess > leeway, "long_tokens")
         .when(F.col("entropy_ratio") < F.col("min_entropy_ratio"), "low_entropy")
     )
     judged = lookup_join(banded, bands, ["band"], "left")
