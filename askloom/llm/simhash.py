@@ -88,7 +88,8 @@ def drop_near_duplicates(
     member = F.struct(F.col(key).isNull().alias("no_key"), F.col(key).alias("key"), F.xxhash64(text).alias("text_hash"))
     rows = docs.select(member.alias("member"), F.col(text).alias("text"), F.struct("*").alias("row"))
     prints = saved(with_fingerprint(rows.drop("row"), "text", shingle_words).drop("text"))
-    keepers = _with_component(prints, max_distance).select(F.col("component").alias("member")).distinct()
-    # One row per member and task is shuffled, however often a row is repeated.
-    once = rows.groupBy("member").agg(F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row"))
-    return once.join(keepers, "member", "left_semi").select("row.*")
+    keepers = saved(_with_component(prints, max_distance).filter("member = component").groupBy("member").count())
+    kept = lookup_join(rows, keepers, ["member"], "left_semi")
+    if not keepers.filter("count > 1").isEmpty():
+        kept = kept.groupBy("member").agg(F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row"))
+    return kept.select("row.*")
