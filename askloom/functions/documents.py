@@ -14,23 +14,53 @@ from askloom.functions.loops import ColumnRule, unfold
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _NODE = "struct<path: string, value: string, is_object: boolean>"
-_ALL_BUT_BRACES = r'(?:[^{}"]++|"(?:[^"\\]++|\\.)*+")++'
+_VISITS = "array<struct<value: variant, fields: map<string,variant>>>"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_ALL_BUT_BRACES = rf'(?:[^{{}}"]++|{_STRING})++'
 _ESCAPE_OR_TEXT = r"\\uD[89AB]\w\w\\uD[C-F]\w\w|\\.|[^\\]+"
 
+# Spark respells the numbers that have a fraction or an exponent, and minus zero. A false alarm only costs time.
+_MAY_BE_RESPELLED = r"[:,\[]\s*+(?:-0|-?[0-9]++[.eE])"
+_NEXT_NUMBER = rf'\G((?:[^-0-9"]++|{_STRING})*+)([-0-9][-+.eE0-9]*+)'
+_NUMBER_MARK = "\ufdd0number:"  # starts with a code point that Unicode keeps out of texts
+
+
+def _with_numbers_quoted(text: Column | str, schema: str) -> Column:
+    """The members of a schema as JSON in which every number stands, as written, inside a string.
+
+    Numbers are read as marked strings. When the result is written out again, a mark is dropped, and
+    with it the quotes if the number lies within a list or object that is read as text.
+    """
+    marked = F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_NUMBER_MARK}$2"')
+    written = F.to_json(F.from_json(marked, schema, _STRICT))
+    return F.regexp_replace(written, rf'\\"{_NUMBER_MARK}([^\\]*+)\\"|{_NUMBER_MARK}', "$1")
+
 
 def parse(text: Column | str, schema: str) -> Column:
-    """Read standard JSON. A member of another type than declared becomes null."""
+    """Read standard JSON. A member of another type than declared becomes null.
+
+    Numbers that are read as text keep their spelling, unless the schema asks for a variant, which keeps types.
+    """
+    if "variant" not in schema:
+        text = F.col(text) if isinstance(text, str) else text
+        text = F.when(text.rlike(_MAY_BE_RESPELLED), _with_numbers_quoted(text, schema)).otherwise(text)
     return F.from_json(text, schema, _STRICT)
 
 
-def is_json(text: Column) -> Column:
-    """Whether the whole text is one valid JSON value.
+def is_json(text: Column, with_object: str | None = None) -> Column:
+    """Whether the whole text is one valid JSON value and, if asked, has a member of that name which is an object.
 
     Spark stops reading after the first value, so the text is wrapped with an end marker that can
-    only be reached if nothing is cut off or left over.
+    only be reached if nothing is cut off. Further members would fit in there too, but not in a list.
     """
     wrapped = F.concat(F.lit('{"value":'), text, F.lit(',"end":true}'))
-    return parse(wrapped, "end boolean")["end"].isNotNull()
+    schema = f"end boolean, value struct<{with_object}: struct<_: boolean>>" if with_object else "end boolean"
+
+    def is_whole(read: Column) -> Column:
+        return read["end"].isNotNull() & (read["value"][with_object].isNotNull() if with_object else True)
+
+    is_alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))).eqNullSafe(1)
+    return F.exists(F.array(F.from_json(wrapped, schema, _STRICT)), is_whole) & is_alone
 
 
 def members(mapping: Column) -> Column:
@@ -103,3 +133,18 @@ def leaves(json_object: Column, root: Column | None = None, keep: ColumnRule | N
         return _leaves_under(top, keep)
     # A whole document is unfolded member by member, so that a deep one does not hold up the others.
     return F.flatten(F.transform(_children(top, keep), lambda member: _leaves_under(member, keep)))
+
+
+def objects_within(json_text: Column) -> Column:
+    """Every object at any depth of a JSON text, lists included, as a map from its keys to variants."""
+
+    def opened(node: Column) -> Column:
+        fields = node["value"].try_cast("map<string,variant>")
+        inner = F.coalesce(F.map_values(fields), node["value"].try_cast("array<variant>"), F.array())
+        unopened = F.transform(inner, lambda value: F.struct(value, F.lit(None))).cast(_VISITS)
+        return F.concat(F.array(F.struct(F.lit(None), fields)).cast(_VISITS), unopened)
+
+    start = F.array(F.struct(F.try_parse_json(json_text), F.lit(None))).cast(_VISITS)
+    levels = nesting_depth(F.translate(json_text, "[]", "{}"))
+    visits = unfold(start, lambda node: node["value"].isNotNull(), opened, levels)
+    return F.filter(visits["fields"], lambda fields: fields.isNotNull())

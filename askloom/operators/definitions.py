@@ -16,6 +16,9 @@ from askloom.operators.scaling import spread, with_position
 # Versions are ordered by fetch time. On a tie the initial load, which has no fetch id, comes first.
 VERSION_ORDER = ["fetched_at", "fetch_id"]
 
+# The sections share one schema, so that Spark parses a body once however many of them a job uses.
+_SECTIONS = "Questions: map<string,string>, Blocks: map<string,string>, SurveyFlow: struct<Flow: array<string>>"
+
 
 def _result(schema: str) -> Column:
     return parse("body", f"result struct<{schema}>")["result"]
@@ -23,7 +26,7 @@ def _result(schema: str) -> Column:
 
 def is_readable() -> Column:
     """Whether `body` is valid JSON with a `result` object."""
-    return is_json(F.col("body")) & _result("SurveyID: string").isNotNull()
+    return is_json(F.col("body"), with_object="result")
 
 
 def questions_text() -> Column:
@@ -33,17 +36,17 @@ def questions_text() -> Column:
 
 def question_map() -> Column:
     """A definition's questions, each as JSON under its id."""
-    return _result("Questions: map<string,string>")["Questions"]
+    return _result(_SECTIONS)["Questions"]
 
 
 def block_map() -> Column:
     """A definition's blocks, each as JSON under its key."""
-    return _result("Blocks: map<string,string>")["Blocks"]
+    return _result(_SECTIONS)["Blocks"]
 
 
 def flow_list() -> Column:
     """The top-level elements of a definition's flow, each as JSON."""
-    return _result("SurveyFlow: struct<Flow: array<string>>")["SurveyFlow"]["Flow"]
+    return _result(_SECTIONS)["SurveyFlow"]["Flow"]
 
 
 def carried(rows: DataFrame, *consumed: str) -> list[str]:
