@@ -5,19 +5,11 @@ Every pass is saved to the shared folder, which keeps plans short and survives l
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import count
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from askloom.operators.scaling import lookup_join
-from askloom.session import materialize, materialize_table, ship_with_tasks
-
-ship_with_tasks(__name__)
-
-FEW_EDGES = 200_000
+from askloom.operators.scaling import lookup_join, with_group_values
+from askloom.session import materialize_table
 
 
 def follow_links(nodes: DataFrame, starts: DataFrame, group: str, node: str, link: str) -> DataFrame:
@@ -46,32 +38,35 @@ def follow_links(nodes: DataFrame, starts: DataFrame, group: str, node: str, lin
     return walked.join(known, [group, link], "left").fillna(False, "leads_on")
 
 
-def _join_remainder(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The components of a few edges, by union-find."""
-    parent: dict[str, str] = {}
-
-    def root(node: str) -> str:
-        while parent.setdefault(node, node) != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
+def reachable(links: DataFrame, group: str) -> DataFrame:
+    """Every `target` that a `source` leads to within its group over one or more links, with the fewest `hops`.
 
-    for batch in batches:
-        for a, b in zip(batch["a"], batch["b"]):
-            low, high = sorted((root(a), root(b)))
-            parent[high] = low
-    yield pd.DataFrame({"node": list(parent), "component": [root(node) for node in parent]})
+    Each pass doubles the distance covered. It extends only the ways of exactly the length covered so
+    far, since any longer shortest way starts with one of those. So a chain yields each pair once.
+    """
+    ways, covered = materialize_table(links.select(group, "source", "target", F.lit(1).alias("hops")).distinct()), 1
+    while not (longest := ways.filter(F.col("hops") == covered)).isEmpty():
+        onward = ways.select(group, F.col("source").alias("via"), "target", (F.col("hops") + covered).alias("hops"))
+        longer = lookup_join(longest.select(group, "source", F.col("target").alias("via")), onward, [group, "via"])
+        known = ways.unionByName(longer.drop("via")).groupBy(group, "source", "target")
+        ways, covered = materialize_table(known.agg(F.min("hops").alias("hops"))), 2 * covered
+    return ways
 
 
 def _merge_neighbours(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
-    """Merge every node into whichever hashes lowest, itself or a neighbour: the merges, and the edges left."""
+    """One pass of contraction: the merges, and the edges left.
+
+    Every node points to the neighbour that hashes lowest, and merges into the lower of that one and
+    the one it points to in turn. Looking two steps ahead collapses a hub with all its spokes at once.
+    """
 
-    def with_hash(end: str) -> Column:
-        return F.struct(F.xxhash64(end, F.lit(seed)).alias("hash"), F.col(end).alias("node"))
+    def hashed(node: str) -> Column:
+        return F.struct(F.xxhash64(node, F.lit(seed)).alias("hash"), F.col(node).alias("node"))
 
-    ends = edges.withColumn("node", F.explode(F.array("a", "b")))
-    lowest = F.min(F.least(with_hash("a"), with_hash("b")))["node"]
-    merges = materialize_table(ends.groupBy("node").agg(lowest.alias("component")))
+    ends = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
+    pointers = ends.groupBy("node").agg(F.min(hashed("neighbour"))["node"].alias("near"))
+    ahead = lookup_join(pointers, pointers.toDF("near", "far"), ["near"])
+    merges = materialize_table(ahead.select("node", F.least(hashed("near"), hashed("far"))["node"].alias("component")))
     for end in ("a", "b"):
         renamed = lookup_join(edges, merges.withColumnRenamed("node", end), [end])
         edges = renamed.drop(end).withColumnRenamed("component", end)
@@ -79,23 +74,19 @@ def _merge_neighbours(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame
     return merges, materialize_table(left.distinct())
 
 
-def connected_components(edges: DataFrame, few_edges: int = FEW_EDGES) -> DataFrame:
-    """Give every `node` named in the string columns `a` and `b` its `component`, which is a member.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Give every `node` named in the columns `a` and `b` its `component`: the smallest node that it can reach.
 
     Each pass is expected to shrink the graph by a constant factor (randomised contraction;
-    Bögeholz, Brand and Todor, 2020). A hub costs only a partial aggregate and a join that Spark can
-    split. Once no more than `few_edges` are left, one small task finishes faster than more passes.
+    Bögeholz, Brand and Todor, 2020). A hub costs only a partial aggregate and a join that Spark can split.
     """
     passes = []
-    for seed in count():
-        merges, edges = _merge_neighbours(edges, seed)
+    while not passes or not edges.isEmpty():
+        merges, edges = _merge_neighbours(edges, len(passes))
         passes.append(merges)
-        if (left := edges.count()) <= few_edges:
-            break
-    if left:
-        passes.append(edges.coalesce(1).mapInPandas(_join_remainder, "node string, component string"))
-    components = passes.pop()
+    merged = passes.pop()
     for merges in reversed(passes):
-        traced = lookup_join(merges, components.toDF("component", "final"), ["component"], "left")
-        components = traced.select("node", F.coalesce("final", "component").alias("component"))
-    return materialize(components)
+        traced = lookup_join(merges, merged.toDF("component", "final"), ["component"], "left")
+        merged = traced.select("node", F.coalesce("final", "component").alias("component"))
+    labelled = with_group_values(materialize_table(merged), ["component"], F.min("node").alias("smallest"))
+    return labelled.select("node", F.col("smallest").alias("component"))

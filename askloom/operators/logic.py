@@ -1,8 +1,4 @@
-"""How the questions of a questionnaire lean on each other, and the faults in its wiring.
-
-Links never leave their questionnaire, which is a single row. They are therefore followed inside
-that row, to any length, without a shuffle or a job per step.
-"""
+"""How the questions of a questionnaire lean on each other, and the faults in its wiring."""
 
 from __future__ import annotations
 
@@ -11,17 +7,17 @@ from pyspark.sql import functions as F
 
 from askloom.functions.documents import members, parse
 from askloom.functions.headers import position_of
-from askloom.functions.loops import ColumnRule, repeat
+from askloom.functions.loops import ColumnRule
 from askloom.functions.text import html_to_text
 from askloom.operators.blocks import BLOCK_SCHEMA, ELEMENT_SCHEMA
 from askloom.operators.definitions import block_map, is_readable, question_map
 from askloom.operators.flow import flow_steps
-from askloom.operators.questions import display_markup
-from askloom.operators.scaling import spread
+from askloom.operators.graphs import reachable
+from askloom.operators.questions import display_markup, question_rows
+from askloom.operators.scaling import lookup_join, spread
 
 _CARRIES = "DynamicChoices struct<Locator: string>"
 _NAMED_QUESTION = r'[{,]"QuestionID":("(?:[^"\\]++|\\.)*+")'
-_SEARCH = "struct<found: array<string>, hops: array<int>, frontier: array<string>, distance: int>"
 
 
 def _carry_source(question: Column) -> Column:
@@ -37,44 +33,20 @@ def _prerequisites(question: Column) -> Column:
     return F.array_union(F.coalesce(named, F.array()), _carry_source(question))
 
 
-def _one_step_further(search: Column) -> Column:
-    """Advance a breadth-first search over a questionnaire's `ids` and the `links` of each."""
-    frontier, found = search["frontier"], F.concat(search["found"], search["frontier"])
-    onward = F.flatten(F.array_compact(F.transform(frontier, lambda qid: F.get("links", position_of("ids", qid)))))
-    hops = F.concat(search["hops"], F.array_repeat(search["distance"], F.size(frontier)))
-    return F.struct(found, hops, F.array_except(onward, found), search["distance"] + 1).cast(_SEARCH)
-
-
-def _reachable(definitions: DataFrame, schema: str, links_of: ColumnRule) -> DataFrame:
-    """One row per question (`QID`) and id reached from it (`target`), with the fewest `hops`.
-
-    `questions` holds the survey's questions, parsed by `schema`, and `target_at` the target's
-    position among them; that is null if there is no such question.
-    """
-    graphs = (
-        definitions.select("SurveyID", question_map().alias("listed"))
-        .withColumn("listed", members(F.col("listed")))
-        .withColumns({"ids": F.col("listed.key"), "questions": F.transform("listed.value", lambda q: parse(q, schema))})
-        .withColumn("links", F.transform("questions", links_of))
-        .withColumn("starts", F.filter(F.arrays_zip("ids", "links"), lambda start: F.size(start["links"]) > 0))
-        .withColumn("longest_path", F.size("starts"))
-    )
-    start = F.struct(F.array(), F.array(), "direct", F.lit(1)).cast(_SEARCH)
-    return (
-        graphs.select("*", F.inline_outer("starts").alias("QID", "direct"))
-        .withColumn("search", repeat(start, _one_step_further, F.col("longest_path")))
-        .select("*", F.inline(F.arrays_zip("search.found", "search.hops")).alias("target", "hops"))
-        .withColumn("target_at", position_of("ids", F.col("target")))
-    )
+def _reached(questions: DataFrame, links_of: ColumnRule) -> DataFrame:
+    """One row per question (`source`) and id reached from it (`target`), with the fewest `hops`."""
+    target = F.explode(links_of(F.col("question"))).alias("target")
+    return reachable(questions.select("SurveyID", F.col("QID").alias("source"), target), "SurveyID")
 
 
 def carried_choices(definitions: DataFrame) -> DataFrame:
     """The choices that each question inherits, with the question they come from and its distance."""
-    sources = _reachable(definitions, f"{_CARRIES}, Choices map<string,string>", _carry_source).filter("target != QID")
-    choices = sources.withColumn("choices", F.get("questions", "target_at")["Choices"])
-    return choices.select("SurveyID", "QID", "target", "hops", F.inline(members(F.col("choices")))).select(
+    questions = question_rows(definitions, f"{_CARRIES}, Choices map<string,string>")
+    offered = questions.select("SurveyID", F.col("QID").alias("target"), "question.Choices")
+    inherited = lookup_join(_reached(questions, _carry_source).filter("source != target"), offered, ["SurveyID", "target"])
+    return inherited.select("*", F.inline(members(F.col("Choices")))).select(
         "SurveyID",
-        "QID",
+        F.col("source").alias("QID"),
         F.col("target").alias("source_qid"),
         F.col("key").alias("choice_id"),
         "hops",
@@ -84,9 +56,10 @@ def carried_choices(definitions: DataFrame) -> DataFrame:
 
 def question_dependencies(definitions: DataFrame) -> DataFrame:
     """Every id that a question depends on through display conditions or carried choices."""
-    return _reachable(definitions, f"{_CARRIES}, DisplayLogic variant", _prerequisites).select(
-        "SurveyID", "QID", F.col("target").alias("depends_on"), "hops", F.isnotnull("target_at").alias("is_known")
-    )
+    questions = question_rows(definitions, f"{_CARRIES}, DisplayLogic variant")
+    known = questions.select("SurveyID", F.col("QID").alias("target"), F.lit(True).alias("is_known"))
+    checked = lookup_join(_reached(questions, _prerequisites), known, ["SurveyID", "target"], "left").fillna(False)
+    return checked.select("SurveyID", F.col("source").alias("QID"), F.col("target").alias("depends_on"), "hops", "is_known")
 
 
 def _repeated(values: Column) -> Column:
