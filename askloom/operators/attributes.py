@@ -24,7 +24,6 @@ from askloom.session import materialize
 
 QUESTION = ["SurveyID", "QID"]
 CHOICE = ["SurveyID", "CQID"]
-MOST_COLUMNS = 1_000
 
 # The four maps of an unfiltered codebook row, with the prefix of the columns made from each.
 _COLUMN_PREFIXES = {"attributes": "", "settings": "", "choice_attributes": "Choice_", "choice_settings": "Choice_"}
@@ -193,12 +192,12 @@ def widen(rows: DataFrame, **wanted: Sequence[str]) -> DataFrame:
     return rows.select(columns)
 
 
-def _most_used_names(rows: DataFrame, how_many: int) -> list[tuple[str, str]]:
+def _used_names(rows: DataFrame) -> list[tuple[str, str]]:
+    """The map and key behind each column to be made. They are the result's schema, and so are fetched."""
     sources = [F.struct(F.lit(name).alias("source"), F.map_keys(name).alias("names")) for name in _COLUMN_PREFIXES]
-    used = rows.select(F.inline(F.array(*sources))).select("source", F.explode("names").alias("name"))
-    ranked = used.groupBy("source", "name").count().orderBy(F.desc("count"), "source", "name").take(how_many)
+    used = rows.select(F.inline(F.array(*sources))).select("source", F.explode("names")).distinct()
     order = list(_COLUMN_PREFIXES)
-    return sorted(((row.source, row.name) for row in ranked), key=lambda pair: (order.index(pair[0]), pair[1]))
+    return sorted(map(tuple, used.collect()), key=lambda pair: (order.index(pair[0]), pair[1]))
 
 
 def _free_name(wanted: str, taken: set[str]) -> str:
@@ -212,12 +211,10 @@ def _free_name(wanted: str, taken: set[str]) -> str:
     return name
 
 
-def unfiltered_codebook(definitions: DataFrame, most_columns: int = MOST_COLUMNS) -> DataFrame:
+def unfiltered_codebook(definitions: DataFrame) -> DataFrame:
     """The codebook's rows with a column for every attribute and setting that the definitions use.
 
     `Wording` and `Display` are plain text; every discovered column holds its value as written.
-    Should there be more than `most_columns` names, the rarest stay in `other_attributes`, a JSON
-    object, so that the schema is bounded and nothing is lost.
     """
     classified = materialize(classify_paths(collapse_labels(question_leaves(definitions), definitions)))
     placed = block_question_join(block_layout(definitions), described_choices(classified))
@@ -226,15 +223,10 @@ def unfiltered_codebook(definitions: DataFrame, most_columns: int = MOST_COLUMNS
 
     fixed = ["SurveyID", "FlowSort", "FlowID", *BLOCK_COLUMNS, *ELEMENT_COLUMNS, "CQID", "ChoiceOrder_y", "CRecode"]
     fixed += ["Wording", "Display"]
-    taken = {name.lower() for name in (*fixed, "other_attributes")}
-    names = _most_used_names(rows, most_columns)
-
-    def left_over(source: str) -> Column:
-        has_column = [name for owner, name in names if owner == source]
-        rest = F.map_filter(source, lambda key, _: ~key.isin(has_column))
-        return F.when(F.size(rest) > 0, rest).alias(source)
-
-    others = F.to_json(F.struct(*map(left_over, _COLUMN_PREFIXES))) if len(names) == most_columns else F.lit("{}")
+    taken = {name.lower() for name in fixed}
     texts = {"Wording": wording(F.col("attributes")), "Display": html_to_text(F.col("choice_attributes")["Display"])}
-    values = (F.col(source)[name].alias(_free_name(_COLUMN_PREFIXES[source] + name, taken)) for source, name in names)
-    return rows.withColumns(texts).select(*fixed, *values, others.alias("other_attributes"))
+    values = [
+        F.col(source)[name].alias(_free_name(_COLUMN_PREFIXES[source] + name, taken))
+        for source, name in _used_names(rows)
+    ]
+    return rows.withColumns(texts).select(*fixed, *values)

@@ -1,11 +1,7 @@
 """The codebook and its relatives, on a questionnaire whose rows were worked out by hand."""
 
-import json
-
 import pytest
 
-from askloom.operators import attributes
-from askloom.plans.inputs import read_definitions
 from askloom.plans.questionnaires import jobs, steps
 from tests.support import assert_same_rows, day, definition, rows_of, sql_table, write_tables
 
@@ -137,15 +133,39 @@ def test_unfiltered_codebook_has_a_column_for_every_name(spark, outlook):
     assert (rows["QID2"].QuestionType, rows["QID2"].questiontype_2) == ("TE", "odd")
     assert rows["QID3-1"].Labels == '{"2":{"Display":"🙂"},"1":{"Display":"Meh"}}'
     assert rows["QID4#1-1"].AdditionalQuestions_QuestionText == "Visited"
-    assert {row.other_attributes for row in rows.values()} == {"{}"}
 
 
-def test_names_beyond_the_column_limit_are_kept_as_json(spark, outlook):
-    rows = attributes.unfiltered_codebook(read_definitions(spark, outlook), most_columns=2)
-    narrow = rows.filter("CQID = 'QID1-2'").first()
-    others = json.loads(narrow.other_attributes)
-    assert narrow.QuestionType == "MC" and "QuestionType" not in others["attributes"]
-    assert others["choice_settings"] == {"RecodeValues": "1", "VariableNaming": "poor"}
+def test_unfiltered_codebook_has_no_limit_on_its_columns(spark, tmp_path):
+    question = {f"Attribute{n}": n for n in range(1_005)}
+    data = write_tables(tmp_path, survey_definitions=[("SV_1", day(0), definition({"QID1": question}))])
+    (row,) = jobs.codebook_all_attributes(spark, data).collect()
+    assert {name: int(row[name]) for name in question} == question
+
+
+def test_numbers_keep_their_spelling_as_leaves_and_inside_lists(spark, tmp_path):
+    numbers = ["0.0005", "10000000.5", "1.50", "1e3", "-0", "12"]
+    listed = f'[{",".join(numbers)},{{"a":[2.50]}},"3.50","x\\":1.0"]'
+    question = ", ".join([*(f'"N{at}": {number}' for at, number in enumerate(numbers)), f'"List": {listed}', '"Text": "a:1.0"'])
+    body = '{"result": {"Questions": {"QID1": {' + question + "}}}}"
+    leaves = jobs.question_leaves(spark, write_tables(tmp_path, survey_definitions=[("SV_1", day(0), body)]))
+    assert_same_rows(leaves.select("leaf_no", "leaf_value"), enumerate([*numbers, listed, "a:1.0"]))
+
+
+def test_a_section_of_the_wrong_type_spoils_no_other(spark, tmp_path):
+    blocks = {"BL_1": {"ID": "BL_1", "Type": "Default", "Description": "Main", "BlockElements": shown("QID1")}}
+    bodies = {"SV_1": definition([{"QID1": {}}], blocks), "SV_2": definition({"QID2": {}}, [blocks], False)}
+    data = write_tables(tmp_path, survey_definitions=[(survey, day(0), body) for survey, body in bodies.items()])
+    assert_same_rows(jobs.block_layout(spark, data).select("SurveyID", "FlowID", "QID"), [("SV_1", "FL_1", "QID1")])
+    assert_same_rows(jobs.question_texts(spark, data), [("SV_2", "QID2", "")])
+
+
+def test_a_long_chain_of_dependencies_gives_every_pair_once(spark, tmp_path):
+    chain = {f"QID{n}": {"DisplayLogic": {"QuestionID": f"QID{n - 1}"}} for n in range(1, 801)}
+    data = write_tables(tmp_path, survey_definitions=[("SV_1", day(0), definition(chain))])
+    found = jobs.question_dependencies(spark, data).toPandas()
+    assert len(found) == 800 * 801 // 2
+    assert (found.hops == found.QID.str[3:].astype(int) - found.depends_on.str[3:].astype(int)).all()
+    assert (found.is_known == (found.depends_on != "QID0")).all()
 
 
 def test_unfiltered_codebook_has_the_codebooks_rows(spark, odd_dir):
