@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +14,10 @@ from askloom.analysis.tracker import tracker_responses
 from askloom.functions.text import words
 from askloom.session import materialize
 
+# Words are hashed, so that every one counts and no vocabulary is gathered. Most buckets stay empty,
+# so each gets little smoothing.
+_BUCKETS, _SMOOTHING = 1 << 18, 0.003
+
 
 def _evidence(text: Column) -> Column:
     """A comment's distinct words, and its length in powers of two, which even '-' has."""
@@ -46,9 +50,9 @@ def code_comment_themes(labels: DataFrame, themes: DataFrame, test_from: date) -
 
     stages = [
         StringIndexer(inputCol="coded_theme", outputCol="label", stringOrderType="alphabetAsc"),
-        CountVectorizer(inputCol="evidence", outputCol="features"),
-        NaiveBayes(smoothing=0.3),
+        HashingTF(inputCol="evidence", outputCol="features", numFeatures=_BUCKETS),
+        NaiveBayes(smoothing=_SMOOTHING),
     ]
-    names, vocabulary, classifier = Pipeline(stages=stages).fit(examples).stages
+    names, hashing, classifier = Pipeline(stages=stages).fit(examples).stages
     naming = IndexToString(inputCol="prediction", outputCol="predicted_theme", labels=names.labels)
-    return naming.transform(classifier.transform(vocabulary.transform(comments))).select(*result, "predicted_theme")
+    return naming.transform(classifier.transform(hashing.transform(comments))).select(*result, "predicted_theme")

@@ -1,117 +1,133 @@
 """Topics in typed answers, found without labels.
 
-Survey comments are too short for per-document topic models, so topics are sought in how words
-go together over all answers. Words in one clause go together as a matter of phrasing ("went wrong
-twice"); words in the front and back half of an answer do so because they share a subject. Only the
-latter are counted, and the resulting affinities are factorised into topics. Filler words go with
-everything alike and drop out, so no language needs a stop list.
+Survey comments are too short for per-document topic models, so topics are sought in how words go
+together over all answers. Words in neighbouring clauses go together because they share a subject.
+Words in one clause may do so as a mere phrase ("went wrong twice"), so that evidence fades for a
+word as the other kind grows. Filler words go with everything alike and drop out, so no language
+needs a stop list.
+
+The affinities are a sparse table over all words. Spark's ALS factorises it into a short vector per
+word, k-means groups those into topics, and each answer takes the topic that its words vote for.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import partial
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import Normalizer
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from askloom.functions.text import words
-from askloom.session import materialize, ship_with_tasks
-
-ship_with_tasks(__name__)
+from askloom.operators.scaling import lookup_join
+from askloom.session import materialize_table, no_rows, shuffle_partitions
 
 NO_TOPIC = 0
 _CLAUSE_END = r"[,;:.!?()\n…]+"
-_SHORTEST_WORD = 3
-_FEWEST_ANSWERS = 3
+# A word meets this many of those that follow it, so the work is linear in an answer's length.
+_REACH = 12
 # However long an answer is, its meetings of words weigh no more than this in total.
-_WEIGHT_OF_AN_ANSWER = 50
+_WEIGHT_OF_AN_ANSWER = 100
+# After this many meetings across clauses, a word's meetings within clauses count half.
+_FADING = 10
+_LEAST_AFFINITY, _LEAST_WEIGHT = 0.3, 0.1
 _LABEL_WORDS = 6
-_STARTS, _STEPS = 4, 200
-
-
-def _count_meetings(batches: Iterator[pd.DataFrame], index: dict[str, int]) -> Iterator[pd.DataFrame]:
-    """One task's sums of how often word `a` is in the front half of an answer and `b` in the back."""
-    meetings = np.zeros((len(index), len(index)))
-    for batch in batches:
-        for halves in zip(batch["front"], batch["back"]):
-            front, back = ([index[word] for word in half if word in index] for half in halves)
-            if front and back:
-                meetings[np.ix_(front, back)] += min(1, _WEIGHT_OF_AN_ANSWER / (len(front) * len(back)))
-    a, b = meetings.nonzero()
-    yield pd.DataFrame({"a": a, "b": b, "weight": meetings[a, b]})
-
-
-def _affinities(meetings: np.ndarray) -> np.ndarray:
-    """Positive pointwise mutual information, with each count lowered by its standard error."""
-    by_chance = np.outer(meetings.sum(axis=1), meetings.sum(axis=0)) / max(meetings.sum(), 1e-12)
-    observed, expected = meetings + meetings.T, by_chance + by_chance.T
-    return np.log(np.maximum((observed - np.sqrt(observed) + 1) / (expected + 1), 1))
-
-
-def _factorise(affinity: np.ndarray, topics: int, seed: int) -> np.ndarray:
-    """Non-negative word weights W, a column per topic, such that W W' is close to the affinities."""
-
-    def run(rng: np.random.Generator) -> np.ndarray:
-        weights = rng.random((len(affinity), topics)) * 2 * np.sqrt(affinity.mean() / topics)
-        for _ in range(_STEPS):
-            weights *= 0.5 + 0.5 * (affinity @ weights) / (weights @ (weights.T @ weights) + 1e-12)
-        return weights
-
-    runs = [run(np.random.default_rng([seed, start])) for start in range(_STARTS)]
-    best = min(runs, key=lambda weights: np.linalg.norm(affinity - weights @ weights.T))
-    best[best < 0.05 * best.max()] = 0
-    return best[:, np.argsort(-best.sum(axis=0), kind="stable")]
-
-
-def _fit(answers: DataFrame, topics: int, vocabulary_size: int, seed: int) -> tuple[list[str], np.ndarray]:
-    """The most used words and their weights in each topic. Both are bounded by `vocabulary_size`."""
-    used = answers.select(F.explode(F.array_union("front", "back")).alias("word")).groupBy("word").count()
-    common = used.filter(F.col("count") >= _FEWEST_ANSWERS).orderBy(F.desc("count"), "word")
-    vocabulary = [row.word for row in common.take(vocabulary_size)]
-    if not vocabulary:
-        return [], np.zeros((0, topics))
-    count = partial(_count_meetings, index={word: at for at, word in enumerate(vocabulary)})
-    halved = answers.select("front", "back").filter(F.size("front") > 0)
-    partial_sums = halved.mapInPandas(count, "a int, b int, weight double")
-    sums = partial_sums.groupBy("a", "b").agg(F.round(F.sum("weight"), 6).alias("weight")).toArrow()
-    meetings = np.zeros((len(vocabulary), len(vocabulary)))
-    meetings[sums["a"].to_numpy(), sums["b"].to_numpy()] = sums["weight"].to_numpy()
-    return vocabulary, _factorise(_affinities(meetings), topics, seed)
-
-
-def comment_topics(typed: DataFrame, topics: int = 8, vocabulary_size: int = 2_000, seed: int = 0) -> DataFrame:
+
+
+def _meetings(texts: DataFrame) -> DataFrame:
+    """In how many answers (`n`) word `a` comes shortly before word `b`, `across` clauses or within one."""
+
+    def placed_words(clause: Column, number: Column) -> Column:
+        return F.transform(words(clause), lambda word: F.struct(word.alias("word"), number.alias("clause")))
+
+    def met(a: Column, at: Column) -> Column:
+        def meeting(b: Column) -> Column:
+            return F.struct((a["clause"] != b["clause"]).alias("across"), a["word"].alias("a"), b["word"].alias("b"))
+
+        following = F.transform(F.sequence(at + 1, at + _REACH), lambda later: F.get("placed", later))
+        return F.transform(F.array_compact(following), meeting)
+
+    placed = texts.select("count", F.flatten(F.transform(F.split("text", _CLAUSE_END), placed_words)).alias("placed"), "text_id")
+    pairs = placed.select("text_id", "count", F.size("placed").alias("words"), F.inline(F.flatten(F.transform("placed", met))))
+    in_all = F.col("words") * F.least((F.col("words") - 1) / 2, F.lit(_REACH))
+    weight = F.col("count") * F.least(F.lit(1), _WEIGHT_OF_AN_ANSWER / in_all)
+    return pairs.distinct().groupBy("across", "a", "b").agg(F.round(F.sum(weight), 6).alias("n"))
+
+
+def _affinities(meetings: DataFrame) -> DataFrame:
+    """Pointwise mutual information of the words that go together, with each count lowered by its standard error."""
+    both_ways = meetings.selectExpr("across", "stack(2, a, b, n, 0D, b, a, 0D, n) AS (a, b, leads, follows)")
+    margins = both_ways.groupBy("across", F.col("a").alias("word")).agg(*(F.sum(way).alias(way) for way in ("leads", "follows")))
+    met_across = F.sum(F.when(F.col("across"), F.col("leads") + F.col("follows")).otherwise(0))
+    margins = margins.select("across", "word", F.struct("leads", "follows", met_across.over(Window.partitionBy("word")).alias("met")))
+    pairs = both_ways.groupBy("across", "a", "b").agg(F.sum(F.col("leads") + F.col("follows")).alias("n"))
+    for end in ("a", "b"):
+        pairs = lookup_join(pairs, margins.toDF("across", end, f"of_{end}"), ["across", end])
+    pairs = pairs.join(F.broadcast(meetings.groupBy("across").agg(F.sum("n").alias("total"))), "across")
+
+    # Some words mostly end a clause and others open one, so across clauses the order matters.
+    in_order = F.expr("of_a.leads * of_b.follows + of_a.follows * of_b.leads")
+    anyhow = F.expr("(of_a.leads + of_a.follows) * (of_b.leads + of_b.follows) / 2")
+    by_chance = F.when(F.col("across"), in_order).otherwise(anyhow) / F.col("total")
+    information = F.log(F.greatest((F.col("n") - F.sqrt("n") + 1) / (by_chance + 1), F.lit(1)))
+    trust = F.when(F.col("across"), 1).otherwise(1 / (1 + F.greatest("of_a.met", "of_b.met") / _FADING))
+    evidence = pairs.select("across", "a", "b", (trust * information).alias("affinity"))
+    # Words that never share a clause but share their partners, like the nouns of one subject, hold
+    # together only if each also goes with itself.
+    own = evidence.filter("NOT across").groupBy("a", F.col("a").alias("b")).agg(F.max("affinity").alias("affinity"))
+    affinities = evidence.drop("across").unionByName(own).groupBy("a", "b").agg(F.round(F.sum("affinity"), 4).alias("affinity"))
+    return affinities.filter(F.col("affinity") > _LEAST_AFFINITY)
+
+
+def _word_vectors(affinities: DataFrame, size: int, seed: int) -> DataFrame:
+    """The direction (`features`) of every word that the factors account for, and the `weight` that they give it."""
+    if affinities.isEmpty():
+        return no_rows(affinities.sparkSession, "word string")
+    hashed = affinities.withColumns({"user": F.hash("a"), "item": F.hash("b")})
+    factoriser = ALS(rank=size, implicitPrefs=True, alpha=3.0, regParam=0.01, seed=seed, ratingCol="affinity")
+    model = factoriser.setNumBlocks(shuffle_partitions(affinities.sparkSession)).fit(hashed)
+    factors = model.userFactors.toDF("user", "left").join(model.itemFactors.toDF("user", "right"), "user")
+    product = F.aggregate(F.zip_with("left", "right", lambda x, y: x * y), F.lit(0.0), lambda x, y: x + y)
+    vectors = hashed.select(F.col("a").alias("word"), "user").distinct().join(factors, "user").select(
+        "word",
+        array_to_vector(F.zip_with("left", "right", lambda x, y: x + y)).alias("vector"),
+        F.round(product, 3).alias("weight"),
+    )
+    return Normalizer(inputCol="vector", outputCol="features").transform(vectors.filter(F.col("weight") > _LEAST_WEIGHT))
+
+
+def _word_topics(vectors: DataFrame, topics: int, seed: int) -> DataFrame:
+    if vectors.isEmpty():
+        return no_rows(vectors.sparkSession, "word string, topic int, weight double")
+    clustered = KMeans(k=topics, weightCol="weight", initSteps=4, seed=seed).fit(vectors).transform(vectors)
+    return clustered.select("word", (F.col("prediction") + 1).alias("topic"), "weight")
+
+
+def _topic_terms(weights: DataFrame) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy("topic").orderBy(F.desc("weight"), "word"))
+    leading = weights.withColumn("place", place).filter(F.col("place") <= _LABEL_WORDS)
+    terms = F.array_join(F.sort_array(F.collect_list(F.struct("place", "word")))["word"], ", ")
+    return leading.groupBy("topic").agg(terms.alias("topic_terms"))
+
+
+def comment_topics(typed: DataFrame, topics: int = 8, seed: int = 0) -> DataFrame:
     """Give each row's `text` a `topic` from 1, that topic's leading words and its share of the evidence.
 
-    Answers without any topical word, such as numbers and "nothing", get topic 0 and no words.
+    Every answer and every word is learned from. Answers without any topical word, such as numbers
+    and "nothing", get topic 0 and no words.
     """
-    pieces = F.transform(F.split("text", _CLAUSE_END), lambda clause: F.array_distinct(words(clause, _SHORTEST_WORD)))
-    middle = F.floor(F.size("clauses") / 2).cast("int")
-    halves = {
-        "front": F.array_distinct(F.flatten(F.slice("clauses", 1, middle))),
-        "back": F.array_distinct(F.flatten(F.slice("clauses", middle + 1, middle + 1))),
-    }
-    split = typed.withColumn("clauses", F.filter(pieces, lambda clause: F.size(clause) > 0))
-    answers = materialize(split.withColumns(halves).drop("clauses"))
-    vocabulary, weights = _fit(answers, topics, vocabulary_size, seed)
-    index = {word: at for at, word in enumerate(vocabulary)}
-
-    @F.pandas_udf("topic int, topic_share double")
-    def assign(word_lists: pd.Series) -> pd.DataFrame:
-        found = word_lists.reset_index(drop=True).explode().map(index).dropna()
-        evidence = np.zeros((len(word_lists), topics))
-        np.add.at(evidence, found.index.to_numpy(), weights[found.to_numpy(int)] ** 2)
-        total = evidence.sum(axis=1)
-        topic = np.where(total > 0, evidence.argmax(axis=1) + 1, NO_TOPIC)
-        return pd.DataFrame({"topic": topic, "topic_share": evidence.max(axis=1) / np.where(total > 0, total, np.nan)})
-
-    def label(column: np.ndarray) -> str:
-        return ", ".join(vocabulary[at] for at in np.argsort(-column, kind="stable")[:_LABEL_WORDS] if column[at] > 0)
-
-    labels = F.lit([None, *map(label, weights.T)])
-    assigned = answers.withColumn("found", assign(F.array_union("front", "back")))
-    return assigned.select(
-        *typed.columns, "found.topic", F.get(labels, "found.topic").alias("topic_terms"), "found.topic_share"
+    answers = materialize_table(typed.withColumn("text_id", F.unhex(F.md5("text"))))
+    texts = materialize_table(answers.groupBy("text_id", "text").count())
+    affinities = materialize_table(_affinities(materialize_table(_meetings(texts))))
+    weights = _word_topics(materialize_table(_word_vectors(affinities, topics, seed)), topics, seed)
+
+    used = texts.select("text_id", F.explode(F.array_distinct(words(F.col("text")))).alias("word"))
+    votes = lookup_join(used, weights, ["word"]).groupBy("text_id", "topic").agg(F.round(F.sum("weight"), 3).alias("vote"))
+    chosen = votes.groupBy("text_id").agg(
+        F.min_by("topic", F.struct(-F.col("vote"), "topic")).alias("topic"),
+        (F.max("vote") / F.round(F.sum("vote"), 3)).alias("topic_share"),
     )
+    described = chosen.join(F.broadcast(_topic_terms(weights)), "topic")
+    assigned = lookup_join(answers, described, ["text_id"], "left").fillna(NO_TOPIC, "topic")
+    return assigned.select(*typed.columns, "topic", "topic_terms", "topic_share")
