@@ -9,7 +9,7 @@ from askloom.analysis.common import QUESTION, columns_of, net_score, promoter_co
 from askloom.functions.cells import month_of, scale_point
 from askloom.operators.exports import Exports
 from askloom.operators.respondents import answered_columns, question_columns, responses_with_facts, with_column_list
-from askloom.operators.responses import column_map_join, has_cell
+from askloom.operators.responses import answers_of, has_cell
 
 _PERCENTILES = (50, 90, 99)
 
@@ -86,7 +86,7 @@ def fieldwork_progress(facts: DataFrame) -> DataFrame:
 def recommend_score_trend(exports: Exports, definitions: DataFrame) -> DataFrame:
     """The net score of every 0-to-10 recommendation question, by month and to date."""
     columns = columns_of(exports, definitions, F.col("Selector") == "NPS").filter("item = ''")
-    scores = column_map_join(exports, responses_with_facts(exports), columns).select(
+    scores = answers_of(exports, responses_with_facts(exports), columns).select(
         *QUESTION, month_of(F.col("ended_at")).alias("end_month"), scale_point(F.col("raw_code"), 0, 10).alias("given")
     )
     months = scores.dropna().groupBy(*QUESTION, "end_month").agg(

@@ -13,7 +13,7 @@ from askloom.functions.headers import ID_COLUMN
 from askloom.operators.exports import Exports, anonymous_record, export_body, export_columns, final_responses
 from askloom.operators.questions import question_settings
 from askloom.operators.respondents import aligned_answers, question_columns, responses_with_facts, with_column_list
-from askloom.operators.responses import column_map_join, read_answers
+from askloom.operators.responses import answers_of, read_answers
 from askloom.operators.scaling import lookup_join, with_median_band
 from askloom.session import materialize
 
@@ -76,7 +76,7 @@ def careless_respondents(exports: Exports, definitions: DataFrame) -> DataFrame:
     # Reading the id column too gives every response a row, whether or not its survey has a grid.
     is_needed = F.col("in_grid") | (F.col("QRecode") == ID_COLUMN)
     columns = export_columns(exports).join(marked, QUESTION, "left").filter(is_needed)
-    cells = column_map_join(exports, responses_with_facts(exports).filter("finished"), columns)
+    cells = answers_of(exports, responses_with_facts(exports).filter("finished"), columns)
     grids = cells.groupBy(*RESPONSE, "seconds", "question_id", "loop_no").agg(
         (F.count("num_value") >= SMALLEST_GRID).alias("counts"),
         (F.min("num_value") == F.max("num_value")).alias("flat"),
@@ -140,7 +140,7 @@ def swallowed_labels(exports: Exports) -> DataFrame:
     """
     markers, marker = exports.missing_markers, F.col("TxtRespAnswer").alias("marker")
     literal = replace(exports, missing_markers=[""])
-    as_written = column_map_join(literal, final_responses(exports), question_columns(exports))
+    as_written = answers_of(literal, final_responses(exports), question_columns(exports))
     return (
         as_written.filter(F.col("TxtRespAnswer").isin(*markers))
         .groupBy("SurveyID", "QRecode", "question_id", marker)

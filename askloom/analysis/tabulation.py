@@ -22,7 +22,7 @@ from askloom.operators.exports import Exports, export_columns, final_responses,
 from askloom.operators.flow import embedded_fields, flow_elements
 from askloom.operators.questions import display_markup, exported_codes, is_single_choice, question_rows, question_texts
 from askloom.operators.respondents import with_column_list
-from askloom.operators.responses import column_map_join, read_answers, with_answer
+from askloom.operators.responses import answers_of, read_answers, with_answer
 from askloom.operators.scaling import with_group_values, with_median_band
 from askloom.session import materialize
 
@@ -229,7 +229,7 @@ def banner_tables(exports: Exports, definitions: DataFrame) -> DataFrame:
 
     banner = F.array_append(F.transform("columns", category_in), heading(F.lit(ALL), F.lit(ALL)))
     responses = with_column_list(exports, final_responses(exports.labels_only()), field_columns, "QRecode")
-    picks = column_map_join(exports, responses.withColumn("banner", banner), _whole_question_columns(exports))
+    picks = answers_of(exports, responses.withColumn("banner", banner), _whole_question_columns(exports))
     table = [*QUESTION, "field_name", "category"]
     counts = (
         picks.filter(F.isnotnull("TxtRespAnswer"))

@@ -29,7 +29,13 @@ _JOB_MODULES = (
     "questionnaires.steps",
     "responses.steps",
 )
-_READERS = {int: int, float: float, date: date.fromisoformat, datetime: datetime.fromisoformat}
+_READERS = {
+    int: int,
+    float: float,
+    date: date.fromisoformat,
+    datetime: datetime.fromisoformat,
+    datetime | None: lambda text: None if text == "none" else datetime.fromisoformat(text),
+}
 
 
 def all_jobs() -> dict[str, Job]:

@@ -2,7 +2,19 @@
 
 from __future__ import annotations
 
+import re
+import warnings
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from askloom.session import no_rows, shuffle_partitions
+
+# A file or folder that Spark takes for none of the data.
+_HIDDEN = re.compile(r"/(?:\.|_[^/=]*(?:/|$))")
 
 
 def _locate(spark: SparkSession, path: str):
@@ -16,15 +28,52 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether `path` names a single file."""
+    file_system, located = _locate(spark, path)
+    return file_system.getFileStatus(located).isFile()
+
+
+def count_files(spark: SparkSession, folder: str, at_most: int) -> int:
+    """How many data files lie under a folder. The listing stops once there are `at_most`."""
+    file_system, located = _locate(spark, folder)
+    files, count = file_system.listFiles(located, True), 0
+    while count < at_most and files.hasNext():
+        count += not files.next().getPath().getName().startswith(("_", "."))
+    return count
+
+
 def finished_subfolders(spark: SparkSession, folder: str) -> list[str]:
     """The names of the subfolders that a Spark write has marked with `_SUCCESS`."""
     file_system, markers = _locate(spark, f"{folder}/*/_SUCCESS")
     return [marker.getPath().getParent().getName() for marker in file_system.globStatus(markers) or []]
 
 
-def listed_files(scan: DataFrame) -> DataFrame:
-    """The `uri` of every file that Spark has listed for a scan, without fetching the list into Python."""
-    spark = scan.sparkSession
-    uris = spark._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toSeq()
-    listed = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING())
-    return DataFrame(listed.toDF(), spark).toDF("uri")
+def empty_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The `path` of every file of zero bytes under a folder, which Spark's readers pass over in silence.
+
+    One task lists the folder itself and all tasks share its subfolders. They do so through Arrow, so
+    on a store that Arrow has no access to there is only a warning.
+    """
+    file_system, located = _locate(spark, folder)
+    qualified = file_system.makeQualified(located)
+    prefix, uri = qualified.toString(), re.sub("^s3[an]:", "s3:", qualified.toUri().toASCIIString())
+    try:
+        store, base = fs.FileSystem.from_uri(uri)
+    except (pa.ArrowException, OSError) as error:
+        warnings.warn(f"Files of zero bytes under {folder} cannot be found: {error}", stacklevel=2)
+        return no_rows(spark, "path string")
+
+    def entries(folders: DataFrame, recursive: bool) -> DataFrame:
+        def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for path, is_folder in zip(*batch.to_pydict().values()):
+                    found = store.get_file_info(fs.FileSelector(path, recursive=recursive) if is_folder else [path])
+                    kept = [e for e in found if not e.size and not _HIDDEN.search(e.path.removeprefix(base))]
+                    yield pa.record_batch([[e.path for e in kept], [not e.is_file for e in kept]], batch.schema)
+
+        return folders.mapInArrow(listed, "path string, is_folder boolean")
+
+    root = spark.range(1, numPartitions=1).select(F.lit(base).alias("path"), F.lit(True).alias("is_folder"))
+    below = entries(entries(root, recursive=False).repartition(shuffle_partitions(spark), "path"), recursive=True)
+    return below.filter("NOT is_folder").select(F.concat(F.lit(prefix), F.substr("path", F.lit(len(base) + 1))).alias("path"))

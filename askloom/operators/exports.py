@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from askloom.functions import keys as key_rules
@@ -32,7 +32,7 @@ from askloom.functions.headers import (
     import_id,
     position_of,
 )
-from askloom.session import materialize
+from askloom.session import materialize_measured
 
 # A survey is large, and is cut into shards, if it has more records than `LARGE_ABOVE` and more than
 # one in `MOST_LARGE_SURVEYS` of all records. There cannot be more large surveys than that.
@@ -51,6 +51,7 @@ class Exports:
     keys: tuple[str, ...]
     has_large_surveys: bool
     missing_markers: Sequence[str]
+    key_positions: frozenset[int]  # where any export has its id, or the time that a cutoff goes by
 
     def cell(self, record: str, position: Column | str) -> Column:
         """The cell of a record at a position; null if it is missing or the record too short."""
@@ -64,9 +65,21 @@ class Exports:
         """Without the responses of the labels export. Its header still names the questions."""
         return replace(self, records=self.records.filter("not use_labels"))
 
+    def without_answers(self) -> Exports:
+        """With null for all cells but those that place a record, so that records are cheap to shuffle."""
+        kept = F.lit([position in self.key_positions for position in range(max(self.key_positions, default=0) + 1)])
+        cells = F.zip_with(F.slice("cells", 1, F.size(kept)), kept, lambda cell, is_key: F.when(is_key, cell))
+        return replace(self, records=self.records.filter(is_response()).withColumn("cells", cells))
+
     def only(self, surveys: DataFrame) -> Exports:
-        """The exports of some surveys. Other records drop out when they find no header."""
-        return replace(self, headers=materialize(self.headers.join(surveys, "SurveyID", "left_semi")))
+        """The exports of some surveys.
+
+        If those prove to be no more than `MOST_LARGE_SURVEYS`, their ids are broadcast and other records
+        are dropped at the scan. Otherwise these drop out when they find no header.
+        """
+        headers, measured = materialize_measured(self.headers.join(surveys, "SurveyID", "left_semi"), n=F.count("*"))
+        wanted = self.records.join(F.broadcast(headers.select("SurveyID")), "SurveyID", "left_semi")
+        return replace(self, headers=headers, records=wanted if measured["n"] <= MOST_LARGE_SURVEYS else self.records)
 
 
 def is_header() -> Column:
@@ -87,23 +100,19 @@ def own_export(for_labels: str, for_codes: str) -> Column:
 def export_headers(records: DataFrame, keys: Sequence[str] = ("SurveyID",)) -> DataFrame:
     """One row per survey: the names, id position and number of responses of either export.
 
-    `import_ids` come from the labels export. Responses shrink to a count before anything moves;
-    it is null for an export that has no records at all.
+    `import_ids` come from the labels export. Cells are read for header records only. Responses are
+    counted by their numbers alone; the count is null for an export that has no records at all.
     """
-    labels = F.col("use_labels")
-    summary = records.groupBy(
-        *keys,
-        "use_labels",
-        is_response().alias("is_response"),
-        F.when(is_header(), F.col("record_no")).alias("header_no"),
-        F.when(is_header(), F.col("cells")).alias("header"),
-    ).count()
+    labels, export = F.col("use_labels"), [*keys, "use_labels"]
+    counts = records.groupBy(*export).agg(F.count_if(F.col("record_no") >= FIRST_RESPONSE).alias("count"))
+    headers = records.filter(is_header()).select(*export, "record_no", F.col("cells").alias("header"))
+    summary = headers.unionByName(counts, allowMissingColumns=True)
 
     def header(export: Column, record_no: int) -> Column:
-        return F.first(F.when(export & (F.col("header_no") == record_no), F.col("header")), ignorenulls=True)
+        return F.first(F.when(export & (F.col("record_no") == record_no), F.col("header")), ignorenulls=True)
 
     def responses(export: Column) -> Column:
-        return F.sum(F.when(export, F.when(F.col("is_response"), F.col("count")).otherwise(0)))
+        return F.sum(F.when(export, F.col("count")))
 
     gathered = summary.groupBy(*keys).agg(
         column_names(header(labels, NAME_RECORD)).alias("label_names"),
@@ -117,6 +126,11 @@ def export_headers(records: DataFrame, keys: Sequence[str] = ("SurveyID",)) -> D
     )
 
 
+def _positions_used(what: str) -> dict[str, Column]:
+    """The places at which exports have a column. There are no more of them than the widest has columns."""
+    return {export: F.collect_set(f"{export}_{what}_at") for export in ("label", "code")}
+
+
 def open_exports(
     records: DataFrame,
     keys: Sequence[str] = ("SurveyID",),
@@ -127,12 +141,34 @@ def open_exports(
 
     `records` has `use_labels`, `record_no` and `cells`, and the `keys` that identify a pair of exports.
     """
-    headers = materialize(export_headers(records, keys))
     size = F.zeroifnull("label_responses") + F.zeroifnull("code_responses")
-    total, largest = headers.agg(F.sum(size), F.max(size)).first()
-    limit = max(large_above, math.ceil((total or 0) / MOST_LARGE_SURVEYS))
+    headers, measured = materialize_measured(
+        export_headers(records, keys), total=F.sum(size), largest=F.max(size), **_positions_used("id")
+    )
+    limit = max(large_above, math.ceil((measured["total"] or 0) / MOST_LARGE_SURVEYS))
     shards = F.when(size > limit, F.ceil(size * _SHARDS_AT_THE_LIMIT / limit)).otherwise(1).cast("int")
-    return Exports(records, headers.withColumn("shards", shards), tuple(keys), (largest or 0) > limit, missing_markers)
+    has_large, positions = (measured["largest"] or 0) > limit, frozenset(measured["label"] + measured["code"])
+    return Exports(records, headers.withColumn("shards", shards), tuple(keys), has_large, missing_markers, positions)
+
+
+def utc_time(instant: datetime) -> Column:
+    """An instant as exports have them. One without a time zone is taken to be UTC already."""
+    in_utc = instant.astimezone(timezone.utc).replace(tzinfo=None) if instant.tzinfo else instant
+    return F.lit(in_utc.isoformat()).cast("timestamp_ntz")
+
+
+def response_cutoff(exports: Exports, cutoff: datetime | DataFrame, column: str = "EndDate") -> Exports:
+    """Keep the records whose own cell in `column` is a valid time at or before a cutoff.
+
+    That is one instant for all, or a table with the `cutoff` of each of the exports' keys.
+    """
+    if isinstance(cutoff, DataFrame):
+        limited = exports.headers.join(cutoff.select(*exports.keys, "cutoff"), list(exports.keys))
+    else:
+        limited = exports.headers.withColumn("cutoff", utc_time(cutoff))
+    positions = {f"{export}_time_at": position_of(f"{export}_names", column) for export in ("label", "code")}
+    headers, used = materialize_measured(limited.withColumns(positions), **_positions_used("time"))
+    return replace(exports, headers=headers, key_positions=exports.key_positions.union(*used.values()))
 
 
 def unusable_exports(exports: Exports) -> DataFrame:
@@ -174,9 +210,9 @@ def header_columns(headers: DataFrame, carried: Sequence[str]) -> DataFrame:
     return with_column_keys(columns)
 
 
-def export_columns(exports: Exports) -> DataFrame:
+def export_columns(exports: Exports, carried: Sequence[str] = ()) -> DataFrame:
     """The `header_columns` of all surveys. Filter or join these to choose which cells are read."""
-    return header_columns(exports.headers, [*exports.keys, "shards"])
+    return header_columns(exports.headers, [*exports.keys, "shards", *carried])
 
 
 def export_column_map(records: DataFrame) -> DataFrame:
@@ -201,6 +237,19 @@ def _response_id(exports: Exports) -> Column:
     return exports.cell("cells", own_export("label_id_at", "code_id_at"))
 
 
+def _layouts(exports: Exports) -> DataFrame:
+    """The little that is needed of a survey's headers to place and choose its records."""
+    cutoff = [name for name in ("cutoff", "label_time_at", "code_time_at") if name in exports.headers.columns]
+    width = F.array_size("code_names").alias("code_columns")
+    return exports.headers.select(*exports.keys, "shards", "label_id_at", "code_id_at", width, *cutoff)
+
+
+def _in_time(records: DataFrame) -> DataFrame:
+    """Of records that have met their `_layouts`, those within the cutoff if there is one."""
+    time = export_time(F.get("cells", own_export("label_time_at", "code_time_at")))
+    return records.filter(time <= F.col("cutoff")) if "cutoff" in records.columns else records
+
+
 def _shard(by: Column, shards: Column) -> Column:
     return F.pmod(F.xxhash64(by), shards).cast("int")
 
@@ -217,12 +266,12 @@ def _assign_shards(exports: Exports, responses: DataFrame, last_takes_only: bool
     in_one_shard = responses.withColumn("shard", _shard(record_no, F.lit(1)))
     if not exports.has_large_surveys:
         return in_one_shard
-    large = F.broadcast(exports.headers.filter("shards > 1").select(*keys, "shards", "label_id_at", "code_id_at"))
+    large = F.broadcast(_layouts(exports).filter("shards > 1"))
     # Records without an id never pair, so any shard will do for them.
     placed_by = F.coalesce(_response_id(exports), record_no.cast("string"))
     alike = _response_id(exports) if last_takes_only else record_no
     thinned = (
-        responses.join(large, keys)
+        _in_time(responses.join(large, keys))
         .withColumns({"shard": _shard(placed_by, F.col("shards")), "alike": alike})
         .groupBy("alike", *keys, "shard", "use_labels")
         .agg(F.max(record_no).alias("record_no"), F.max_by("cells", record_no).alias("cells"))
@@ -238,11 +287,8 @@ def export_body(exports: Exports, last_takes_only: bool = False) -> DataFrame:
     """
     keys, record = list(exports.keys), ["use_labels", "record_no", "cells"]
     sharded = _assign_shards(exports, exports.records.filter(is_response()).select(*keys, *record), last_takes_only)
-    layouts = exports.headers.select(
-        *keys, "shards", "label_id_at", "code_id_at", F.array_size("code_names").alias("code_columns")
-    )
     return (
-        join_shards(exports, sharded, layouts, strategy="shuffle_hash")
+        _in_time(join_shards(exports, sharded, _layouts(exports), strategy="shuffle_hash"))
         .filter(own_export("label_id_at", "code_id_at").isNotNull())
         .withColumns({"ResponseID": _response_id(exports), "has_cells": F.expr("use_labels or code_columns > 1")})
         .select(*keys, "shard", *record, "ResponseID", "has_cells")
@@ -259,63 +305,11 @@ def anonymous_record() -> Column:
     return F.when(F.isnull("ResponseID"), F.struct("use_labels", "record_no"))
 
 
-def response_cutoff(exports: Exports, body: DataFrame, cutoff: datetime, column: str = "EndDate") -> DataFrame:
-    """Keep the records whose own cell in `column` is a valid time at or before `cutoff`.
-
-    A cutoff without a time zone is taken as UTC, like the times in an export.
-    """
-    in_utc = cutoff.astimezone(timezone.utc).replace(tzinfo=None) if cutoff.tzinfo else cutoff
-    positions = exports.headers.select(
-        *exports.keys,
-        "shards",
-        position_of("label_names", column).alias("label_time_at"),
-        position_of("code_names", column).alias("code_time_at"),
-    )
-    time = export_time(F.get("cells", own_export("label_time_at", "code_time_at")))
-    timed = join_shards(exports, body, positions, strategy="shuffle_hash")
-    return timed.filter(time <= F.lit(in_utc.isoformat()).cast("timestamp_ntz")).select(body.columns)
-
-
-def _last_records() -> list[Column]:
-    labels = F.col("use_labels")
-    return [
-        F.max_by("cells", F.when(labels, F.col("record_no"))).alias("labels"),
-        F.max_by("cells", F.when(~labels, F.col("record_no"))).alias("codes"),
-    ]
-
-
-def code_label_join(exports: Exports, body: DataFrame) -> DataFrame:
-    """Pair every `labels` record with every `codes` record of the same response id.
-
-    Unpaired records stay, and those without an id never pair. `labels_again` and `codes_again` mark
-    all pairs of a record but its first.
-
-    This is a full outer join, done in place: the takes of a response are numbered, codes first,
-    and each is sent to meet the numbers of the other export. Copies of a record share their
-    number, and so count once.
-    """
-    response, labels, take = [*exports.keys, "shard", "ResponseID", "anonymous"], F.col("use_labels"), F.col("take")
-    in_order = Window.partitionBy(*response).orderBy("use_labels", "record_no")
-    all_takes = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    last_code, last_label = (F.max(F.when(export, take)).over(all_takes) for export in (~labels, labels))
-    code_takes, label_takes = F.sequence(F.lit(1), "last_code"), F.sequence(F.col("last_code") + 1, "last_label")
-    meetings = (
-        body.withColumn("anonymous", anonymous_record())
-        .withColumn("take", F.dense_rank().over(in_order))
-        .withColumns({"last_code": last_code, "last_label": last_label})
-        .select("*", F.posexplode_outer(F.when(labels, code_takes).otherwise(label_takes)).alias("met", "partner"))
-    )
-    again = F.zeroifnull("met") > 0
-    pair = {"low": F.least(take, "partner"), "high": F.greatest(take, "partner")}
-    return (
-        meetings.withColumns(pair)
-        .groupBy(*response, *pair)
-        .agg(*_last_records(), F.max(again & labels).alias("labels_again"), F.max(again & ~labels).alias("codes_again"))
-        .drop("anonymous", *pair)
-    )
-
-
 def final_responses(exports: Exports) -> DataFrame:
     """One row per response id with its last `labels` record and its last `codes` record."""
+    labels, record_no = F.col("use_labels"), F.col("record_no")
     body = export_body(exports, last_takes_only=True).filter(F.isnotnull("ResponseID") & F.col("has_cells"))
-    return body.groupBy(*exports.keys, "shard", "ResponseID").agg(*_last_records())
+    return body.groupBy(*exports.keys, "shard", "ResponseID").agg(
+        F.max_by("cells", F.when(labels, record_no)).alias("labels"),
+        F.max_by("cells", F.when(~labels, record_no)).alias("codes"),
+    )

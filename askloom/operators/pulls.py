@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from askloom.functions.cells import present
 from askloom.functions.headers import NAME_RECORD, column_names, position_of
-from askloom.operators.exports import Exports, final_responses, join_shards, open_exports
-from askloom.operators.responses import read_answers
+from askloom.operators.exports import Exports, export_columns, final_responses, join_shards, open_exports, utc_time
+from askloom.operators.responses import answers_of
 from askloom.operators.scaling import lookup_join, spread, with_group_values, with_previous
 from askloom.session import materialize, materialize_table
 from askloom.sources.archives import ARCHIVE_KEY_SCHEMA, export_records, inspect_archives
@@ -65,24 +67,45 @@ def latest_pulls(verdicts: DataFrame) -> DataFrame:
     return usable_pulls(verdicts).groupBy("SurveyID").agg(F.max("pull_id").alias("pull_id"))
 
 
+def _unpacked(archives: DataFrame, pulls: DataFrame) -> DataFrame:
+    # With its size measured, a short list of pulls is broadcast and the other archives stay where they are.
+    chosen = archives.join(materialize_table(pulls), PULL, "left_semi")
+    return materialize_table(export_records(chosen, inspected=True))
+
+
 def open_pulls(archives: DataFrame, pulls: DataFrame) -> Exports:
-    """Unpack the archives of some pulls, once, as exports keyed by survey and pull."""
-    return open_exports(materialize_table(export_records(archives.join(pulls, PULL, "left_semi"))), PULL)
+    """Unpack the archives of some usable pulls, once, as exports keyed by survey and pull."""
+    return open_exports(_unpacked(archives, pulls), PULL)
 
 
 def open_latest_pulls(archives: DataFrame, verdicts: DataFrame) -> Exports:
     """Unpack each survey's last usable pull. Earlier pulls are never split into records."""
-    # With its size measured, a short list of pulls is broadcast and the other archives stay where they are.
-    latest = materialize_table(latest_pulls(verdicts))
-    return open_exports(materialize_table(export_records(archives.join(latest, PULL, "left_semi"))))
+    return open_exports(_unpacked(archives, latest_pulls(verdicts)))
+
+
+def pull_cutoffs(archives: DataFrame, pulls: DataFrame, latest: datetime | None) -> DataFrame:
+    """Each pull's `cutoff`: the whole second in which its labels were requested, or `latest` if that is earlier."""
+    requests = archives.filter("use_labels").groupBy(*PULL).agg(F.min("requested_at").alias("requested_at"))
+    earlier = F.col("requested_at") if latest is None else F.least("requested_at", utc_time(latest))
+    whole_second = F.substring_index(earlier.cast("string"), ".", 1).cast("timestamp_ntz")
+    return requests.join(pulls, PULL).select(*PULL, whole_second.alias("cutoff"))
 
 
 def pulled_answers(pulls: Exports) -> DataFrame:
-    """The final answers of `open_pulls`, in the form that `merge_pulled_answers` takes."""
-    pull_id = F.col("pull_id")
-    return read_answers(pulls).select(
-        "SurveyID", "ResponseID", "QRecode", *_ANSWER, pull_id.alias("first_pull_id"), pull_id.alias("last_pull_id")
+    """The final answers of `open_pulls`, in the form that `merge_pulled_answers` takes.
+
+    Every pull repeats all earlier responses. Among the pulls that give a response the same columns,
+    only the last one's records are turned into cells.
+    """
+    layout = F.unhex(F.sha2(F.to_json(F.array("label_names", "code_names")), 256)).alias("layout")
+    responses = join_shards(pulls, final_responses(pulls), pulls.headers.select(*PULL, "shards", layout))
+    alike = responses.groupBy("SurveyID", "ResponseID", "layout", F.isnull("labels"), F.isnull("codes")).agg(
+        F.min("pull_id").alias("first_pull_id"),
+        F.max_by(F.struct("pull_id", "shard", "labels", "codes"), "pull_id").alias("last"),
     )
+    answers = answers_of(pulls, alike.select("SurveyID", "ResponseID", "first_pull_id", "last.*"), export_columns(pulls))
+    last_pull_id = F.col("pull_id").alias("last_pull_id")
+    return answers.select("SurveyID", "ResponseID", "QRecode", *_ANSWER, "first_pull_id", last_pull_id)
 
 
 def merge_pulled_answers(rows: DataFrame) -> DataFrame:

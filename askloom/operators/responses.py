@@ -14,17 +14,16 @@ from askloom.functions.headers import ID_COLUMN
 from askloom.functions.keys import response_key
 from askloom.operators.exports import (
     Exports,
-    code_label_join,
     distinct_records,
     export_body,
     export_columns,
     final_responses,
     header_columns,
-    is_response,
     join_shards,
     response_cutoff,
     with_column_keys,
 )
+from askloom.operators.takes import Census, pair_takes, take_census
 
 # The columns of the long response table, in order. The names are the ones that existing analyses expect.
 LONG_COLUMNS = ["QRecode", "QID", "ResponseID", "NumRespAnswer", "TxtRespAnswer", "SurveyID", "CQID"]
@@ -59,7 +58,7 @@ def with_answer(cells: DataFrame, markers: Sequence[str]) -> DataFrame:
     return cells.withColumns(read).drop("labels", "codes").withColumns(derived).withColumn("CQID", key)
 
 
-def column_map_join(exports: Exports, responses: DataFrame, columns: DataFrame) -> DataFrame:
+def answers_of(exports: Exports, responses: DataFrame, columns: DataFrame) -> DataFrame:
     """Unpivot paired records: one row per response and row of `columns`, with all columns of both.
 
     Being a join, it lets Spark push a filter on the columns ahead of the unpivoting.
@@ -69,8 +68,8 @@ def column_map_join(exports: Exports, responses: DataFrame, columns: DataFrame)
 
 
 def read_answers(exports: Exports, columns: DataFrame | None = None) -> DataFrame:
-    """The `column_map_join` of each response's last take, for some `export_columns` or for all."""
-    return column_map_join(exports, final_responses(exports), export_columns(exports) if columns is None else columns)
+    """The `answers_of` each response's last take, for some `export_columns` or for all."""
+    return answers_of(exports, final_responses(exports), export_columns(exports) if columns is None else columns)
 
 
 def final_answers(exports: Exports) -> DataFrame:
@@ -78,30 +77,40 @@ def final_answers(exports: Exports) -> DataFrame:
     return read_answers(exports).select(*exports.keys, *ANSWER_COLUMNS)
 
 
-def responses_long(exports: Exports, cutoff: datetime | None = None, cutoff_column: str = "EndDate") -> DataFrame:
-    """The long response table, with every take, unanswered cell and metadata column.
+def code_label_join(exports: Exports, census: Census, carried: Sequence[str] = ()) -> DataFrame:
+    """Every label beside every code of the same response and column name, with its column's description.
+
+    This is a full outer join of the two exports' cells, but whole records are paired and cells never move.
+    """
+    pairs = pair_takes(exports, census, export_columns(exports, carried))
+    # Retakes multiply the cells that pair. A column that only one export has gives one cell per record.
+    is_surplus = (F.col("codes_retaken") & F.isnull("code_at")) | (F.col("labels_retaken") & F.isnull("label_at"))
+    cells = pairs.filter(has_cell(F.isnotnull("labels"), F.isnotnull("codes")) & ~is_surplus)
+    return with_answer(cells, exports.missing_markers)
+
+
+def column_map_join(exports: Exports, census: Census, carried: Sequence[str] = ()) -> DataFrame:
+    """All cells of `code_label_join` under their `QID` and `CQID`, with any `carried` columns of the headers.
 
     A labels column that gets no cell keeps one row without a response, so that an empty survey
     still shows its columns.
     """
-    keys, body, headers = list(exports.keys), export_body(exports), exports.headers
-    sizes = {"label_responses": F.col("use_labels"), "code_responses": ~F.col("use_labels")}
-    if cutoff is not None:
-        body = response_cutoff(exports, body, cutoff, cutoff_column)
-        counts = (F.count_if(export & is_response()).alias(name) for name, export in sizes.items())
-        headers = headers.drop(*sizes).join(body.groupBy(*keys).agg(*counts), keys, "left")
+    keys = list(exports.keys)
+    cells = code_label_join(exports, census, carried).select(*keys[1:], *LONG_COLUMNS, *carried)
+    sizes = census.shards.groupBy(*keys).agg(F.sum("labels").alias("labels"), F.sum("codes").alias("codes"))
+    unanswered = exports.headers.join(sizes, keys, "left").fillna(0, ["labels", "codes"]).filter("labels = 0")
+    empty = header_columns(unanswered, [*keys, *carried, "codes"]).filter("code_at is null or codes = 0")
+    placeholders = empty.dropna(subset="label_at").select(*keys, *carried, "QRecode", "QID", F.col("column_key").alias("CQID"))
+    return cells.unionByName(placeholders, allowMissingColumns=True)
 
-    cells = column_map_join(exports, code_label_join(exports, body), export_columns(exports))
-    # Retakes multiply the cells that pair. A column that only one export has gives one cell per record.
-    is_surplus = (F.col("labels_again") & F.isnull("code_at")) | (F.col("codes_again") & F.isnull("label_at"))
-    rows = cells.filter(~is_surplus).select(*keys[1:], *LONG_COLUMNS)
 
-    unanswered = headers.fillna(0, list(sizes)).filter("label_responses = 0")
-    empty_columns = header_columns(unanswered, [*keys, "code_responses"]).filter(
-        "label_at is not null and (code_at is null or code_responses = 0)"
-    )
-    placeholders = empty_columns.select(*keys, "QRecode", "QID", F.col("column_key").alias("CQID"))
-    return rows.unionByName(placeholders, allowMissingColumns=True)
+def responses_long(
+    exports: Exports, cutoff: datetime | None = None, cutoff_column: str = "EndDate", carried: Sequence[str] = ()
+) -> DataFrame:
+    """The long response table, with every take, unanswered cell and metadata column. This runs a Spark job."""
+    if cutoff is not None:
+        exports = response_cutoff(exports, cutoff, cutoff_column)
+    return column_map_join(exports, take_census(exports), carried)
 
 
 def _unpivot(exports: Exports, use_labels: bool, position: str) -> DataFrame:

@@ -7,15 +7,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from askloom.session import shuffle_partitions
+from askloom.session import materialize_table, shuffle_partitions
 
 _SKETCH_ACCURACY = 10_000
+# Spark makes no task for fewer bytes of a file than this.
+_SMALL_SHARE = 4 << 20
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that is costly to parse. Large scans are left alone."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+def spread(rows: DataFrame) -> DataFrame:
+    """Give every core a share of rows that are costly to parse but come from a few small files.
+
+    Anything larger is left alone. Only the files' sizes are looked at, so no job runs.
+    """
+    cores, plan = rows.sparkSession.sparkContext.defaultParallelism, rows._jdf
+    sources = plan.queryExecution().analyzed().collectLeaves()
+    size = sum(int(str(sources.apply(at).computeStats().sizeInBytes())) for at in range(sources.size()))
+    return rows.repartition(cores) if size < cores * _SMALL_SHARE and len(plan.inputFiles()) < cores else rows
 
 
 def spread_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -35,6 +42,17 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     return joined.drop("_hash")
 
 
+def without_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key, for heavy rows that are seldom repeated. This runs a Spark job on the keys alone.
+
+    The list of repeated keys is measured, so Spark broadcasts it if it is short, and then only the
+    repeated rows are shuffled.
+    """
+    keys = list(keys)
+    repeated = materialize_table(rows.groupBy(*keys).count().filter("count > 1").select(*keys))
+    return rows.join(repeated, keys, "left_anti").unionByName(rows.join(repeated, keys, "left_semi").dropDuplicates(keys))
+
+
 def with_previous(
     rows: DataFrame, keys: Sequence[str], period: Column, order: Sequence[str], values: Sequence[str]
 ) -> DataFrame:

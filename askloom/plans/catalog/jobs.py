@@ -35,9 +35,7 @@ def catalog_upsert(
     """
     folder = output_folder(spark, output_dir, "catalog_upsert")
     merged = BatchedTable(spark, f"{folder}/merged_pages", "page_id bigint")
-    table = BatchedTable(
-        spark, f"{folder}/current_catalog", catalog.SIGHTING_SCHEMA, catalog.merge_sightings, rewrite_every=1
-    )
+    table = BatchedTable(spark, f"{folder}/current_catalog", catalog.SIGHTING_SCHEMA, catalog.merge_sightings)
     new_pages = merged.not_yet_stored(read_table(spark, data_dir, "catalog_pages"))
     for batch, pages in split_batches(new_pages, "page_id", batches):
         table.add(batch, catalog.sightings(pages))

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askloom.operators import pulls
 from askloom.operators.batches import DEFAULT_BATCHES, split_batches
-from askloom.operators.responses import responses_long
+from askloom.operators.exports import response_cutoff
+from askloom.operators.responses import LONG_COLUMNS, responses_long
 from askloom.session import output_folder
 from askloom.sinks.batched import BatchedTable
 from askloom.sinks.tables import write_by_survey, write_table
 from askloom.sources.tables import read_table
 
+DEFAULT_ARCHIVE_CUTOFF = datetime(2024, 6, 30, 23, 59, 59)
+
 
 def responses_from_archives(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, survey_id: str | None = None
@@ -28,6 +33,28 @@ def responses_from_archives(
     return write_by_survey(responses_long(pulls.open_latest_pulls(archives, verdicts)), f"{folder}/responses")
 
 
+def archives_until_cutoff(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    survey_id: str | None = None,
+    cutoff: datetime | None = DEFAULT_ARCHIVE_CUTOFF,
+) -> DataFrame:
+    """Like `responses_from_archives`, but only with the responses that had ended by a cutoff.
+
+    The codes are exported after the labels and may hold later responses. So each survey's `cutoff` is
+    the moment its labels were requested, or the given one if that is earlier. Rows carry it and their
+    `pull_id`.
+    """
+    archives = read_table(spark, data_dir, "export_archives", survey_id)
+    folder, verdicts = output_folder(spark, output_dir, "archives_until_cutoff"), pulls.archive_verdicts(archives)
+    write_table(pulls.unusable_archives(verdicts), f"{folder}/unusable_archives")
+    latest = pulls.latest_pulls(verdicts)
+    exports = response_cutoff(pulls.open_pulls(archives, latest), pulls.pull_cutoffs(archives, latest, cutoff))
+    rows = responses_long(exports, carried=["cutoff"]).select(*LONG_COLUMNS, "pull_id", "cutoff")
+    return write_by_survey(rows, f"{folder}/responses")
+
+
 def archive_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack every archive into numbered records, with unique column names and missing cells as null."""
     return pulls.archive_records(read_table(spark, data_dir, "export_archives"))
@@ -51,8 +78,8 @@ def responses_upsert(
 ) -> DataFrame:
     """Merge successive pulls into one table of answers, applying edits and marking deletions.
 
-    Merges into `answers` batch by batch, and keeps every archive's verdict, with the content of the
-    broken ones, in `verdicts`. Run it again on the same `output_dir` to resume, or to merge
+    Adds to `answers` batch by batch and leaves it merged. Keeps every archive's verdict, with the content
+    of the broken ones, in `verdicts`. Run it again on the same `output_dir` to resume, or to merge
     further pulls and those whose other half has landed since.
     """
     folder = output_folder(spark, output_dir, "responses_upsert")
@@ -65,6 +92,7 @@ def responses_upsert(
             verdicts = pulls.archive_verdicts(archives)
             answers.add(batch, pulls.pulled_answers(pulls.open_pulls(archives, pulls.usable_pulls(verdicts))))
             ledger.add(batch, verdicts)
+    answers.compact()
     return pulls.with_deletions(answers.read(), ledger.read())
 
 

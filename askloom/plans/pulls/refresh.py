@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askloom.operators import catalog, codebooks, pulls
 from askloom.operators.batches import survey_cuts, survey_ranges
 from askloom.operators.definitions import readable_definitions, unreadable_definitions
-from askloom.operators.exports import Exports, open_exports, unusable_exports
-from askloom.operators.responses import LONG_SCHEMA, responses_long
+from askloom.operators.exports import MOST_LARGE_SURVEYS, Exports, open_exports, unusable_exports
+from askloom.operators.responses import LONG_SCHEMA, column_map_join
+from askloom.operators.takes import take_census
 from askloom.session import output_folder
 from askloom.sinks.batched import BatchedTable
 from askloom.sources.archives import ARCHIVE_KEYS
@@ -38,12 +41,13 @@ class AccountTables:
         """The listed surveys that have no responses yet."""
         return self.catalog.read().join(self.loaded.read(), "SurveyID", "left_anti").select("SurveyID")
 
-    def record_as_done(self, batch: str, source: str) -> None:
-        """Note the surveys of a batch of responses, with counts of what was really written."""
-        written = self.responses.read_batch(batch).groupBy("SurveyID").agg(
-            F.count("*").alias("response_rows"), F.count_distinct("ResponseID").alias("respondents")
-        )
-        self.loaded.add(batch, written.withColumn("source", F.lit(source)))
+    def load(self, batch: str, source: str, exports: Exports) -> None:
+        """Write a batch of responses and then note its surveys as done, with the rows that were really written."""
+        census = take_census(exports)
+        self.responses.add(batch, column_map_join(exports, census))
+        written = self.responses.read_batch(batch).groupBy("SurveyID").agg(F.count("*").alias("response_rows"))
+        respondents = census.shards.groupBy("SurveyID").agg(F.sum("respondents").alias("respondents"))
+        self.loaded.add(batch, written.join(respondents, "SurveyID", "left").fillna(0).withColumn("source", F.lit(source)))
 
     def report(self) -> DataFrame:
         """One row per listed survey with what the tables hold for it."""
@@ -69,13 +73,19 @@ def _open_rows(tables: AccountTables, batch: str, records: DataFrame) -> Exports
 _SOURCES = (("archive", "export_archives", _open_archives), ("rows", "export_rows", _open_rows))
 
 
-def account_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 1) -> DataFrame:
+def account_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = 1,
+    surveys_per_batch: int = MOST_LARGE_SURVEYS,
+) -> DataFrame:
     """Load catalog, codebook and responses for every listed survey, and report what was loaded.
 
     A survey's responses come from its last usable pull, or else from its unpacked exports. Bad
     inputs go to `rejects` and never stop the job. One `output_dir` holds one refresh: running it
-    again finishes the steps that are left and repeats none. With several `batches`, each source is
-    loaded a range of surveys at a time, so that a stop costs less.
+    again finishes the steps that are left and repeats none. Each source is loaded a range of about
+    `surveys_per_batch` surveys at a time, in at least `batches` ranges, so a stop costs only one.
     """
     tables = AccountTables(spark, output_folder(spark, output_dir, "account_refresh"))
 
@@ -88,13 +98,11 @@ def account_refresh(spark: SparkSession, data_dir: str, output_dir: str | None =
     listed = readable_definitions(fetches).join(tables.catalog.read(), "SurveyID", "left_semi")
     tables.codebook.add("all", codebooks.codebook(listed))
 
+    batches = max(batches, math.ceil(tables.catalog.read().count() / surveys_per_batch))
     tables.cuts.add("all", survey_cuts(tables.catalog.read(), batches))
     for number, in_range in enumerate(survey_ranges(tables.cuts.read())):
         for source, table, open_source in _SOURCES:
             batch = f"{source}-{number}"
-            if has_table(spark, data_dir, table) and not tables.responses.has(batch):
-                exports = open_source(tables, batch, read_table(spark, data_dir, table).filter(in_range))
-                tables.responses.add(batch, responses_long(exports))
-            if tables.responses.has(batch):
-                tables.record_as_done(batch, source)
+            if has_table(spark, data_dir, table) and not tables.loaded.has(batch):
+                tables.load(batch, source, open_source(tables, batch, read_table(spark, data_dir, table).filter(in_range)))
     return tables.report()

@@ -1,4 +1,5 @@
--- uses: response_records
-SELECT SurveyID, ResponseID, l.cells AS labels, c.cells AS codes
-FROM (FROM response_records WHERE use_labels) l
-FULL JOIN (FROM response_records WHERE NOT use_labels) c USING (SurveyID, ResponseID)
+-- uses: unpivot_labels, unpivot_codes, response_id_rows
+SELECT SurveyID, ResponseID, QRecode, NumRespAnswer, TxtRespAnswer
+FROM unpivot_labels FULL JOIN unpivot_codes USING (SurveyID, ResponseID, QRecode)
+UNION ALL BY NAME
+FROM response_id_rows

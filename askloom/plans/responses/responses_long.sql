@@ -1,14 +1,5 @@
--- uses: unpivot_labels, unpivot_codes, response_id_rows, export_column_map
-WITH paired AS (
-    FROM unpivot_labels FULL JOIN unpivot_codes USING (SurveyID, ResponseID, QRecode)
-    UNION ALL BY NAME
-    FROM response_id_rows
-), with_empty_columns AS (
-    FROM paired
-    UNION ALL BY NAME
-    SELECT SurveyID, QRecode FROM export_column_map ANTI JOIN paired USING (SurveyID, QRecode)
-    WHERE SurveyID IN (SELECT SurveyID FROM export_column_map WHERE QRecode = 'ResponseID')
-), keyed AS (
+-- uses: column_map_join
+WITH keyed AS (
     SELECT *,
            CASE WHEN TxtRespAnswer IS NOT NULL AND NumRespAnswer IS DISTINCT FROM TxtRespAnswer AND contains(QID, 'QID')
                      AND NOT (contains(QID, 'TEXT') OR contains(QID, '#') OR contains(QID, '-'))
@@ -17,8 +8,7 @@ WITH paired AS (
                     THEN if(contains(QID, '-'), array_to_string(string_split(QID, '-')[:-2], '-'), QID)
                 ELSE replace(replace(replace(QID, '-Group', ''), '-Rank', ''), '-TEXT', '') END AS looped,
            replace(replace(looped, '-xyValues-x', ''), '-xyValues-y', '') AS unclicked
-    FROM (SELECT c.*, coalesce(m.QID, QRecode) AS QID
-          FROM with_empty_columns c LEFT JOIN export_column_map m USING (SurveyID, QRecode))
+    FROM column_map_join
 )
 SELECT QRecode, QID, ResponseID, NumRespAnswer, TxtRespAnswer, SurveyID,
        if(contains(looped, '_QID'), unclicked[strpos(unclicked, '_QID') + 1:], looped) AS CQID

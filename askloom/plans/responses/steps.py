@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from askloom.functions import keys
 from askloom.operators import exports, responses
+from askloom.operators.takes import take_census
 from askloom.plans.inputs import read_exports
 from askloom.plans.responses.jobs import DEFAULT_CUTOFF
 from askloom.sources import archives
@@ -31,9 +32,8 @@ def export_body(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def response_cutoff(spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
     """The response records that a cutoff keeps."""
-    opened = read_exports(spark, data_dir)
-    kept = exports.response_cutoff(opened, exports.export_body(opened), cutoff)
-    return exports.distinct_records(opened, kept).select(_RECORD)
+    kept = exports.response_cutoff(read_exports(spark, data_dir), cutoff)
+    return exports.distinct_records(kept, exports.export_body(kept)).select(_RECORD)
 
 
 def unpivot_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,15 +52,15 @@ def response_id_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def code_label_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every labels record beside every codes record of the same response."""
+    """Every cell's code beside its label, matched by response and column name. Cells of one export alone stay."""
     opened = read_exports(spark, data_dir)
-    paired = exports.code_label_join(opened, exports.export_body(opened))
-    return paired.select("SurveyID", "ResponseID", "labels", "codes")
+    return responses.code_label_join(opened, take_census(opened)).select(*_CELL, "NumRespAnswer", "TxtRespAnswer")
 
 
 def column_map_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The two cells of each final answer under their column's question id, with the code as written."""
-    return responses.read_answers(read_exports(spark, data_dir)).select(*_CELL, "QID", "raw_code", "TxtRespAnswer")
+    """The cells of all takes under their column's question id, and a row for each column that has none."""
+    opened = read_exports(spark, data_dir)
+    return responses.column_map_join(opened, take_census(opened)).select(*_CELL, "QID", "NumRespAnswer", "TxtRespAnswer")
 
 
 def numeric_or_blank(spark: SparkSession, data_dir: str) -> DataFrame:

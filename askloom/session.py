@@ -9,7 +9,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -81,6 +81,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """Like `materialize`, and the values of some aggregates over the rows, which cost no further job."""
+    observation = Observation()
+    observed = rows.observe(observation, *(value.alias(name) for name, value in aggregates.items()))
+    return materialize(observed), observation.get
+
+
 def materialize_table(rows: DataFrame) -> DataFrame:
     """Like `materialize`, but as Parquet, which is slower to start but splits and has a measured size.
 

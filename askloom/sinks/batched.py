@@ -6,6 +6,7 @@ import re
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import takewhile
 from typing import NamedTuple
 
@@ -15,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from askloom.folders import finished_subfolders
 from askloom.session import no_rows
-from askloom.sinks.tables import select_survey, survey_writer
+from askloom.sinks.tables import select_buckets, select_survey, survey_writer
 
 _FEW_FILES = 2_000
 
@@ -34,7 +35,8 @@ class BatchedTable:
     A batch is thus in the table wholly or not at all, and adding it again does nothing. With a
     `merge` function, which must not care how its input was split, the table is the merge of its
     batches: adding costs only the batch, and every `rewrite_every` batches the merged table is
-    written out so that reading stays cheap. One job at a time may write to a table.
+    written out so that reading stays cheap. One job at a time may write to a table, so its
+    folders are listed only once; to see what another job has added since, open it anew.
     """
 
     spark: SparkSession
@@ -68,14 +70,22 @@ class BatchedTable:
         if not self.has(batch):
             self._write(batch, rows, is_whole_table=True)
 
+    def compact(self) -> None:
+        """Write out the merge of the batches, so that reading merges nothing."""
+        live = _live(self._parts())
+        if len(live) > 1:
+            self._write(f"merged-{live[-1].number}", self.read(), is_whole_table=True)
+
     def read(self, before: str | None = None, survey_id: str | None = None) -> DataFrame:
         """The table, or one survey of it. `before` gives it as a repeated batch first found it."""
         live = _live(self._parts(before))
         rows = self._scan(live, survey_id)
         return self.merge(rows) if self.merge and len(live) > 1 else rows
 
-    def find(self, pick: Callable[[DataFrame], DataFrame], before: str | None = None) -> DataFrame:
-        """The few stored rows that `pick` keeps, unmerged.
+    def find(
+        self, pick: Callable[[DataFrame], DataFrame], before: str | None = None, surveys: DataFrame | None = None
+    ) -> DataFrame:
+        """The few stored rows that `pick` keeps, unmerged. Of a table `by_survey`, only the `surveys`' folders are read.
 
         A first pass reads only the columns that `pick` looks at. Whole rows are then read only from
         the files in which it found any, or from all files if those are too many to list.
@@ -83,7 +93,7 @@ class BatchedTable:
         live, file = _live(self._parts(before)), F.col("_metadata.file_path")
         if not live:
             return self._scan([])
-        stored = self._files(live)
+        stored = self._files(live) if surveys is None else select_buckets(self._files(live), surveys)
         hits = pick(stored.select("*", file.alias("_file"))).select("_file").distinct()
         files = [row[0] for row in hits.take(_FEW_FILES + 1)]
         if not files:
@@ -121,14 +131,20 @@ class BatchedTable:
         writer = survey_writer(rows) if self.by_survey else rows.write
         marking = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         number = max((part.number for part in self._parts()), default=-1) + 1
-        marking.parquet(f"{self.path}/part={number:08d}.{kind}.{batch}.{attempt}")
+        path = f"{self.path}/part={number:08d}.{kind}.{batch}.{attempt}"
+        marking.parquet(path)
+        self._listed.append(_Part(number, is_whole_table, batch, path))
 
-    def _parts(self, before: str | None = None) -> list[_Part]:
+    @cached_property
+    def _listed(self) -> list[_Part]:
         parts = []
         for folder in finished_subfolders(self.spark, self.path):
             number, kind, batch, _attempt = folder.removeprefix("part=").split(".")
             parts.append(_Part(int(number), kind == "table", batch, f"{self.path}/{folder}"))
-        return list(takewhile(lambda part: part.batch != before, sorted(parts)))
+        return sorted(parts)
+
+    def _parts(self, before: str | None = None) -> list[_Part]:
+        return list(takewhile(lambda part: part.batch != before, self._listed))
 
     @property
     def _columns(self) -> list[str]:

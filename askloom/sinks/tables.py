@@ -21,6 +21,12 @@ def _bucket(survey_id: Column, buckets: Column) -> Column:
     return F.pmod(F.hash(survey_id, F.lit(0)), buckets)
 
 
+def gathered_by_bucket(rows: DataFrame) -> DataFrame:
+    """Shuffle rows that lie anyhow so that `survey_writer` makes few files of them. Spark splits a full bucket."""
+    bucket = _bucket(F.col("SurveyID"), F.lit(shuffle_partitions(rows.sparkSession)))
+    return rows.withColumn("_bucket", bucket).hint("rebalance", "_bucket").drop("_bucket")
+
+
 def survey_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer that lays rows out so that `select_survey` can skip nearly all of the table.
 
@@ -47,6 +53,18 @@ def select_survey(stored: DataFrame, survey_id: str) -> DataFrame:
     return stored.filter(F.col("SurveyID") == survey_id).drop(*BUCKET_COLUMNS)
 
 
+def select_buckets(stored: DataFrame, surveys: DataFrame) -> DataFrame:
+    """The folders of a table written by `survey_writer` that can hold rows of some surveys.
+
+    At most one number per folder is fetched. Rows laid out for another number of folders are all kept.
+    """
+    (buckets, bucket), count = BUCKET_COLUMNS, shuffle_partitions(stored.sparkSession)
+    if bucket not in stored.columns:
+        return stored
+    touched = [row[0] for row in surveys.select(_bucket(F.col("SurveyID"), F.lit(count))).distinct().collect()]
+    return stored.filter((F.col(buckets) != count) | F.col(bucket).isin(touched))
+
+
 def read_survey(spark: SparkSession, path: str, survey_id: str) -> DataFrame:
     """Read one survey alone from a table that `write_by_survey` wrote."""
     return select_survey(spark.read.parquet(path), survey_id)

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from askloom.functions.headers import FIRST_RESPONSE, ID_COLUMN, OTHER_ID_COLUMN
+from askloom.operators.scaling import without_copies
 from askloom.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -130,11 +131,11 @@ def _inspect(batches: Iterator[pa.RecordBatch], count: bool) -> Iterator[pa.Reco
             yield _as_batch(rows, _VERDICT)
 
 
-def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _unpack(batches: Iterator[pa.RecordBatch], inspected: bool) -> Iterator[pa.RecordBatch]:
     rows, characters = [], 0
     for batch in batches:
         for key, content in _archives(batch):
-            if _unpacking_fault(content):
+            if not inspected and _unpacking_fault(content):
                 continue
             for record_no, cells in enumerate(_records(content)):
                 rows.append((*key, record_no, cells))
@@ -158,10 +159,12 @@ def inspect_archives(archives: DataFrame, count_responses: bool = False) -> Data
     return archives.select(*ARCHIVE_KEYS, "zip_bytes").mapInArrow(inspect, f"{ARCHIVE_KEY_SCHEMA}, {verdict}")
 
 
-def export_records(archives: DataFrame) -> DataFrame:
+def export_records(archives: DataFrame, inspected: bool = False) -> DataFrame:
     """One row per CSV record, numbered from 0, with its cells unquoted but otherwise raw.
 
-    An archive delivered twice is opened once. One that yields no UTF-8 text gives no rows.
+    An archive delivered twice is opened once. One that yields no UTF-8 text gives no rows; that takes
+    a pass of its own, unless the archives were `inspected` and found sound.
     """
-    once = archives.select(*ARCHIVE_KEYS, "zip_bytes").dropDuplicates(ARCHIVE_KEYS)
-    return once.mapInArrow(_unpack, f"{ARCHIVE_KEY_SCHEMA}, record_no bigint, cells array<string>")
+    once = without_copies(archives.select(*ARCHIVE_KEYS, "zip_bytes"), ARCHIVE_KEYS)
+    unpack = partial(_unpack, inspected=inspected)
+    return once.mapInArrow(unpack, f"{ARCHIVE_KEY_SCHEMA}, record_no bigint, cells array<string>")

@@ -4,40 +4,52 @@
     <root>/definitions/SurveyID=<id>/*.json
     <root>/exports/SurveyID=<id>/[pull_id=<n>/]kind=<labels or codes>/*.zip
 
-A filter on `SurveyID` skips the folders of all other surveys.
+Given a `survey_id`, only that survey's folder is listed.
 """
 
 from __future__ import annotations
 
+import re
+from urllib.parse import quote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from askloom.folders import listed_files
+from askloom.folders import empty_files, exists
+from askloom.session import no_rows
 
 _FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _FOLDER_COLUMNS = ("SurveyID", "pull_id", "kind")
+# The characters that Spark and Hive escape in the name of a partition's folder.
+_ESCAPED_IN_FOLDERS = re.compile(r"""[\x00-\x1F\x7F"#%'*/:=?\\{\[\]^]""")
 
 
 def _unescaped(text: Column) -> Column:
     return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
 
 
-def _files(spark: SparkSession, folder: str, suffix: str, *folder_columns: str) -> DataFrame:
-    """One row per file. Spark skips files of zero bytes, so these failed downloads are added without content."""
-    reader = spark.read.format("binaryFile").schema(", ".join((_FILE, *folder_columns)))
-    files = reader.option("pathGlobFilter", f"*{suffix}").load(folder)
-    read = files.select(F.col("_metadata.file_path").alias("uri"))
+def _survey_folders(spark: SparkSession, folder: str, survey_id: str) -> list[str]:
+    """A survey's folder, whether its name was escaped as in Spark or as in a URL."""
+    spellings = {_ESCAPED_IN_FOLDERS.sub(lambda found: f"%{ord(found[0]):02X}", survey_id), quote(survey_id, safe="")}
+    return [path for name in sorted(spellings) if exists(spark, path := f"{folder}/SurveyID={name}")]
 
-    def located(rows: DataFrame) -> DataFrame:
-        return rows.select(_unescaped(F.regexp_replace("uri", ":///", ":/")).alias("path"))
 
-    skipped = located(listed_files(files)).filter(F.col("path").endswith(suffix)).subtract(located(read))
+def _files(spark: SparkSession, folder: str, suffix: str, survey_id: str | None, *folder_columns: str) -> DataFrame:
+    """One row per file. Spark skips files of zero bytes, so these failed downloads are added without content."""
+    schema = ", ".join((_FILE, *folder_columns))
+    folders = [folder] if survey_id is None else _survey_folders(spark, folder, survey_id)
+    if not folders:
+        return no_rows(spark, schema)
+    files = spark.read.load(folders, "binaryFile", schema, pathGlobFilter=f"*{suffix}", basePath=folder)
     from_path = {
         name: _unescaped(F.regexp_extract("path", f".*/{name}=([^/]*)/", 1)).cast(kind)
         for name, kind in files.dtypes
         if name in _FOLDER_COLUMNS
     }
-    return files.unionByName(skipped.withColumns(from_path), allowMissingColumns=True)
+    for listed in folders:
+        skipped = empty_files(spark, listed).filter(F.col("path").endswith(suffix))
+        files = files.unionByName(skipped.withColumns(from_path), allowMissingColumns=True)
+    return files
 
 
 def _landed_at() -> Column:
@@ -51,7 +63,7 @@ def _body() -> Column:
 
 def catalog_scan(spark: SparkSession, root: str) -> DataFrame:
     """One row per page of the survey list. The files count as one listing."""
-    return _files(spark, f"{root}/catalog", ".json").select(
+    return _files(spark, f"{root}/catalog", ".json", None).select(
         F.xxhash64("path").alias("page_id"),
         F.lit(0).cast("bigint").alias("listing_id"),
         F.col("path").alias("page_url"),
@@ -60,15 +72,15 @@ def catalog_scan(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def definition_scan(spark: SparkSession, root: str) -> DataFrame:
+def definition_scan(spark: SparkSession, root: str, survey_id: str | None = None) -> DataFrame:
     """One row per questionnaire file. Each survey's folder holds one."""
-    files = _files(spark, f"{root}/definitions", ".json", "SurveyID string")
+    files = _files(spark, f"{root}/definitions", ".json", survey_id, "SurveyID string")
     return files.select("SurveyID", _landed_at().alias("fetched_at"), _body())
 
 
-def export_archive_scan(spark: SparkSession, root: str) -> DataFrame:
+def export_archive_scan(spark: SparkSession, root: str, survey_id: str | None = None) -> DataFrame:
     """One row per export archive. Without `pull_id` folders every survey has the one pull 0."""
-    files = _files(spark, f"{root}/exports", ".zip", "SurveyID string", "kind string")
+    files = _files(spark, f"{root}/exports", ".zip", survey_id, "SurveyID string", "kind string")
     return files.filter(F.col("kind").isin("labels", "codes")).select(
         (F.col("pull_id") if "pull_id" in files.columns else F.lit(0)).cast("bigint").alias("pull_id"),
         "SurveyID",

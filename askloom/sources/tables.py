@@ -32,6 +32,10 @@ SCHEMAS = {
     "tracker_codes": _TRACKER,
     "comment_themes": "response_id string, theme string, coded_at timestamp_ntz",
     "weight_targets": "field_name string, category string, target_share double",
+    "question_judgements": (
+        "judgement_id bigint, survey_a string, version_a bigint, item_a string, "
+        "survey_b string, version_b bigint, item_b string, is_same boolean, judged_at timestamp_ntz"
+    ),
 }
 
 _LANDED_FILES = {
@@ -72,7 +76,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str, survey_id: str | N
     """
     path = table_path(data_dir, name)
     if _has_landed_files(spark, data_dir, name) and not exists(spark, path):
-        rows = _LANDED_FILES[name][1](spark, data_dir)
+        scan = _LANDED_FILES[name][1]
+        rows = scan(spark, data_dir) if survey_id is None else scan(spark, data_dir, survey_id)
     else:
         rows = with_survey_key(spark.read.schema(SCHEMAS[name]).parquet(path))
     return only_survey(rows, survey_id)

@@ -16,6 +16,7 @@ from askloom.operators.exports import export_headers, header_columns, is_header,
 from askloom.operators.scaling import lookup_join
 from askloom.session import materialize, materialize_table
 from askloom.sinks.batched import BatchedTable
+from askloom.sinks.tables import gathered_by_bucket
 from askloom.streaming.runner import run_stream
 
 BURST_GAP = "INTERVAL 60 MINUTES"
@@ -103,7 +104,7 @@ def _affected_takes(takes: BatchedTable, batch: str, arrived: DataFrame, records
         marked = lookup_join(stored, remapped.distinct(), ["SurveyID"], "left").join(retaken, _RESPONSE, "left")
         return marked.filter("retaken or remapped")
 
-    return _last_takes(takes.find(affected, before=batch))
+    return _last_takes(takes.find(affected, before=batch, surveys=records))
 
 
 def _closed_answers(responses: DataFrame, headers: DataFrame) -> DataFrame:
@@ -123,12 +124,12 @@ def tally_answers(stream: DataFrame, work_dir: str) -> DataFrame:
     """
     spark = stream.sparkSession
     intake = RecordIntake(spark, work_dir)
-    takes = BatchedTable(spark, f"{work_dir}/takes", _TAKE, _last_takes)
+    takes = BatchedTable(spark, f"{work_dir}/takes", _TAKE, _last_takes, by_survey=True)
     tallies = BatchedTable(spark, f"{work_dir}/tallies", _TALLY, _sum_tallies)
 
     def handle(records: DataFrame, batch: str) -> None:
         arrived = materialize_table(_last_takes(intake.admit(records, batch, ID_COLUMN).dropna(subset=ID_COLUMN)))
-        takes.add(batch, arrived, merged=True)
+        takes.add(batch, gathered_by_bucket(arrived), merged=True)
         old = materialize(_affected_takes(takes, batch, arrived, records))
         responses = _before_and_after(old, _last_takes(old.unionByName(arrived)))
         headers = _before_and_after(intake.headers.read(before=batch), intake.headers.read())
@@ -161,7 +162,7 @@ def detect_bursts(stream: DataFrame, work_dir: str) -> DataFrame:
     """The runs of two or more submissions to one survey from one address."""
     spark, record = stream.sparkSession, ["SurveyID", "record_no"]
     intake = RecordIntake(spark, work_dir)
-    counted = BatchedTable(spark, f"{work_dir}/submissions", _SUBMISSION)
+    counted = BatchedTable(spark, f"{work_dir}/submissions", _SUBMISSION, by_survey=True)
     bursts = BatchedTable(spark, f"{work_dir}/bursts", _BURST, merge_bursts)
 
     def handle(records: DataFrame, batch: str) -> None:
@@ -170,8 +171,8 @@ def detect_bursts(stream: DataFrame, work_dir: str) -> DataFrame:
         )
         arrived = materialize_table(submissions.dropna().distinct())
         # The stored side is narrowed to the batch first, so that it is only scanned and not shuffled.
-        repeats = counted.read(before=batch).join(arrived, record, "left_semi")
-        counted.add(batch, arrived.join(repeats, record, "left_anti"))
+        repeats = counted.find(lambda stored: stored.join(arrived, record, "left_semi"), before=batch, surveys=arrived)
+        counted.add(batch, gathered_by_bucket(arrived.join(repeats, record, "left_anti")))
         alone = {"first_end": F.col("ended_at"), "last_end": F.col("ended_at"), "submissions": F.lit(1)}
         bursts.add(batch, counted.read_batch(batch).withColumns(alone))
 

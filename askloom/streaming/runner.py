@@ -8,10 +8,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from askloom.folders import count_files, is_file
 from askloom.session import SHUFFLE_PARTITIONS, settings_for_now, shuffle_partitions
 from askloom.sinks.batched import BatchedTable
 from askloom.sources.tables import SCHEMAS, table_path, with_survey_key
 
+# However large the backlog is, a batch takes no more files than this.
+MOST_FILES_PER_BATCH = 1_000
+
 BatchHandler = Callable[[DataFrame, str], None]
 
 
@@ -25,20 +29,19 @@ def stream_folder(spark: SparkSession, folder: str, table: str, files_per_batch:
 def stream_table(
     spark: SparkSession, data_dir: str, table: str, arrival: str, work_dir: str, batches: int
 ) -> DataFrame:
-    """Read a raw table as a stream that delivers its present content in about `batches` batches.
+    """Read a raw table as a stream that delivers its present content in about `batches` batches or more.
 
     A folder is watched where it lies, so a later run picks up new files. Spark cannot watch a single
     file; that is first cut into files in order of `arrival`, once, under `work_dir`.
     """
     folder = table_path(data_dir, table)
-    stored = spark.read.schema(SCHEMAS[table]).parquet(folder)
-    files = stored.inputFiles()
-    if len(files) == 1 and files[0].endswith(f"/{table}.parquet"):
+    if is_file(spark, folder):
+        stored = spark.read.schema(SCHEMAS[table]).parquet(folder)
         pieces = BatchedTable(spark, f"{work_dir}/replay", SCHEMAS[table])
         pieces.add(table, stored.repartitionByRange(batches * spark.sparkContext.defaultParallelism, arrival))
-        files = pieces.read().inputFiles()
         folder = pieces.folder_of(table)
-    return stream_folder(spark, folder, table, max(1, math.ceil(len(files) / batches)))
+    files = count_files(spark, folder, at_most=batches * MOST_FILES_PER_BATCH)
+    return stream_folder(spark, folder, table, max(1, math.ceil(files / batches)))
 
 
 def run_stream(stream: DataFrame, work_dir: str, handle: BatchHandler, output_mode: str = "append") -> None:

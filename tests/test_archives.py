@@ -109,3 +109,43 @@ def test_a_file_of_zero_bytes_is_quarantined_rather_than_overlooked(spark, tmp_p
         (folder / "notes.txt").write_bytes(b"")
     verdicts = jobs.archive_validation(spark, f"{tmp_path}/raw data+").select(*ARCHIVE_KEYS, "status")
     assert_same_rows(verdicts, [("SV+1 /", 4, True, "not_zip"), ("SV+1 /", 4, False, "ok")])
+
+
+def test_one_survey_is_loaded_without_listing_the_others(spark, tmp_path):
+    # A folder that fits no layout, so that listing everything would fail.
+    names = {"SurveyID=SV%2F1/d.json": definition({"QID1": {}}), "SurveyID=SV_2/stray=1/d.json": "{}", "SurveyID=SV_3/d.json": ""}
+    for name, content in names.items():
+        (tmp_path / "definitions" / name).parent.mkdir(parents=True)
+        (tmp_path / "definitions" / name).write_text(content)
+    assert_same_rows(codebook(spark, str(tmp_path), survey_id="SV/1").select("SurveyID", "CQID"), [("SV/1", "QID1")])
+    assert codebook(spark, str(tmp_path), survey_id="SV_absent").isEmpty()
+    assert codebook(spark, str(tmp_path), f"{tmp_path}/out", "SV_3").isEmpty()
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out/unreadable_definitions").select("SurveyID"), [("SV_3",)])
+
+
+def test_archives_are_cut_off_at_the_given_instant_or_when_their_labels_were_requested(spark, tmp_path):
+    columns = [("ResponseID", "id"), ("EndDate", "end"), ("Q1", "QID1")]
+    times = {"R_1": "2024-01-02 00:00:00", "R_2": "2024-01-02 00:00:01", "R_3": "2024-01-09 00:00:00", "R_4": "soon"}
+    labels = zipped(export(columns, *([who, time, "Yes"] for who, time in times.items())))
+    codes = zipped(export(columns[::-1], *(["1", time, who] for who, time in times.items())))
+    undated = zipped(export(columns[:1], ["R_1"]))
+    early, half_a_second = day(1), 0.5 / 86_400
+    archives = [
+        (1, "SV_early", True, day(1 + half_a_second), labels),
+        (1, "SV_early", False, day(30), codes),
+        (2, "SV_early", True, day(40), labels),
+        *[(3, "SV_late", True, day(30), labels), (3, "SV_late", False, day(0), codes)] * 2,
+        *((4, "SV_undated", use_labels, day(30), undated) for use_labels in (True, False)),
+    ]
+    data = write_tables(tmp_path, export_archives=archives)
+    rows = jobs.archives_until_cutoff(spark, data, cutoff=day(5))
+    expected = [
+        ("SV_early", "R_1", "QID1-1", 1, early),
+        *(("SV_late", who, "QID1-1", 3, day(5)) for who in ("R_1", "R_2")),
+        ("SV_undated", None, "ResponseID", 4, day(5)),
+    ]
+    shown = rows.filter("QRecode = 'Q1' OR ResponseID IS NULL").select("SurveyID", "ResponseID", "CQID", "pull_id", "cutoff")
+    assert_same_rows(shown, expected)
+    assert rows.count() == 10
+    alone = jobs.archives_until_cutoff(spark, data, survey_id="SV_late", cutoff=None).filter("QRecode = 'Q1'")
+    assert_same_rows(alone.select("ResponseID", "cutoff"), [(who, day(30)) for who in ("R_1", "R_2", "R_3")])

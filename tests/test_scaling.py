@@ -7,13 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from askloom.analysis import fieldwork, linking, quality, tabulation
-from askloom.operators import scaling
+from askloom.operators import scaling, takes
 from askloom.operators.codebooks import codebook
 from askloom.operators.exports import export_body, open_exports
 from askloom.operators.graphs import connected_components
 from askloom.operators.responses import final_answers, responses_long
 from askloom.plans.catalog.jobs import catalog_page_chains
 from askloom.plans.inputs import read_definitions, read_exports, read_versions
+from askloom.plans.responses.jobs import DEFAULT_CUTOFF
 from askloom.session import settings_for_now
 from askloom.sources.tables import read_table
 from tests.support import (
@@ -124,8 +125,7 @@ def test_a_band_keeps_the_exact_median_and_few_values(spark):
     assert_same_rows(banded, [(size, float(np.median(values)), True) for size, values in groups.items()])
 
 
-@pytest.mark.parametrize("few_edges", [0, 10_000])
-def test_components_of_a_long_chain_a_hub_and_a_ring(spark, few_edges):
+def test_components_of_a_long_chain_a_hub_and_a_ring_are_named_by_their_smallest_node(spark):
     chain = [f"chain{n}" for n in Random(0).sample(range(300), 300)]
     edges = [
         *zip(chain, chain[1:]),
@@ -134,9 +134,43 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark, few_edges):
         ("ring1", "ring0"),
         ("self", "self"),
     ]
-    found = connected_components(frame(spark, edges, "a string, b string"), few_edges).toPandas()
+    found = connected_components(frame(spark, edges, "a string, b string")).toPandas()
     sizes = found.groupby(["component", found.node.str.rstrip("0123456789")]).size()
-    assert sorted(sizes) == [1, 2, 300, 301] and found.component.nunique() == 4
+    assert sizes.to_dict() == {("chain0", "chain"): 300, ("hub", "hub"): 301, ("ring0", "ring"): 2, ("self", "self"): 1}
+
+
+def test_the_pairs_of_a_flooded_response_id_are_spread_over_all_tasks(spark):
+    columns = [("ResponseID", "id"), ("Q1", "QID1")]
+    labels = export(columns, ["R_1", "once"], *(["R_hot", f"label {n}"] for n in range(1_000)))
+    codes = export([*columns, ("Late", "x")], ["R_1", "1", "2"], *(["R_hot", str(n), str(n)] for n in range(1_000)))
+    rows = as_rows("SV_1", True, labels) + as_rows("SV_1", False, codes)
+    long = responses_long(open_exports(raw_frame(spark, "export_rows", rows + rows[:200])))
+    found = long.select("QRecode", "NumRespAnswer", "TxtRespAnswer", F.spark_partition_id().alias("task")).toPandas()
+    assert found.QRecode.value_counts().to_dict() == {"Q1": 1_000_001, "ResponseID": 1_001, "Late": 1_001}
+    assert not found[found.QRecode != "ResponseID"].duplicated(["QRecode", "NumRespAnswer", "TxtRespAnswer"]).any()
+    assert found.task.value_counts(normalize=True).max() < 0.2
+
+
+@pytest.mark.parametrize("large_above", [20, 10_000])
+def test_treating_every_retake_as_a_flood_changes_no_result(spark, odd_dir, monkeypatch, large_above):
+    monkeypatch.setattr(takes, "TILE_TAKES", 1)
+    exports = open_exports(read_table(spark, odd_dir, "export_rows"), large_above=large_above)
+    assert takes.take_census(exports).has_floods
+    assert_same_rows(responses_long(exports, DEFAULT_CUTOFF), sql_table(odd_dir, "responses_until_cutoff"))
+
+
+def test_spreading_a_join_starts_no_job(spark, odd_dir):
+    archives = read_table(spark, odd_dir, "export_archives")
+    joined = archives.join(archives.groupBy("pull_id").count().hint("merge"), "pull_id", "left_anti")
+    jobs_before = spark.sparkContext.statusTracker().getJobIdsForGroup()
+    assert scaling.spread(joined) is not joined
+    assert set(spark.sparkContext.statusTracker().getJobIdsForGroup()) <= set(jobs_before)
+
+
+def test_only_repeated_rows_are_shuffled_to_drop_copies(spark):
+    once = scaling.without_copies(spark.range(1_000).selectExpr("greatest(id, 5) AS key", "'heavy' AS load"), ["key"])
+    unrepeated = executed_plan(once).split("LeftAnti")[1].split("Aggregate")[0]
+    assert once.count() == 995 and "ShuffleQueryStage" not in unrepeated
 
 
 def test_a_long_listing_is_followed_to_its_end(spark, tmp_path):
