@@ -7,18 +7,9 @@ from pyspark.sql import functions as F
 
 from askloom.analysis.common import QUESTION, by_question_id, count_with_respondents
 from askloom.functions.cells import hour_of
-from askloom.functions.documents import parse
-from askloom.functions.headers import position_of
-from askloom.functions.text import html_to_text, normal_wording
+from askloom.functions.text import normal_wording
 from askloom.operators.exports import Exports, final_responses
-from askloom.operators.questions import (
-    WORDING_SCHEMA,
-    display_markup,
-    exported_codes,
-    question_rows,
-    question_texts,
-    wording,
-)
+from askloom.operators.questions import WORDING_SCHEMA, question_rows, question_texts, wording
 from askloom.operators.respondents import question_columns, responses_with_facts, with_questions_answered
 from askloom.operators.responses import read_answers
 from askloom.operators.scaling import lookup_join, with_running_max
@@ -68,49 +59,6 @@ def unmatched_answer_keys(exports: Exports, codebook: DataFrame) -> DataFrame:
     return unmatched.select(*QUESTION, key, reason.alias("reason"), "cells", "respondents")
 
 
-def _columns_with_choices(exports: Exports, definitions: DataFrame) -> DataFrame:
-    """The question columns with their question's choices, and the key `of_column` where the column decides it."""
-    schema = "Choices map<string,string>, RecodeValues map<string,string>, AdditionalQuestions map<string,string>"
-    questions = by_question_id(question_rows(definitions, schema)).select(*QUESTION, "question.*")
-    choices = questions.withColumns(
-        {
-            "choice_ids": F.coalesce(F.map_keys("Choices"), F.array()),
-            "choice_codes": exported_codes(F.map_keys("Choices"), F.col("RecodeValues")),
-            "choice_texts": F.transform(F.map_values("Choices"), lambda choice: html_to_text(display_markup(choice))),
-        }
-    ).withColumn("coded_texts", F.zip_with("choice_codes", "choice_texts", lambda code, text: F.array(code, text)))
-
-    question_id = F.col("question_id")
-    sub_id, choice_id = (F.regexp_extract("item", r"\A(?:#([0-9]+))?-([0-9]+)", group) for group in (1, 2))
-    sub_question = parse(F.col("AdditionalQuestions")[sub_id], "Choices map<string,string>")
-    in_sub_question = F.concat(question_id, F.lit("#"), sub_id, F.lit("-"), choice_id)
-    of_column = (
-        F.when(sub_id != "", F.when(F.map_contains_key(sub_question["Choices"], choice_id), in_sub_question))
-        .when(F.array_size("choice_ids") == 0, question_id)
-        .when(F.array_contains("choice_ids", choice_id), F.concat_ws("-", question_id, choice_id))
-    )
-    return question_columns(exports).join(choices, QUESTION, "left").withColumn("of_column", of_column)
-
-
-def repaired_answer_keys(exports: Exports, definitions: DataFrame) -> DataFrame:
-    """Every given answer with `true_CQID`, the key that the questionnaire gives to what was answered.
-
-    An answer's own key is built from its exported code, so it misses the codebook, or hits the wrong
-    row, where choices were recoded, labels equal their codes or a question has sub-questions. Among
-    choices that share a code the label decides, or else the first is taken. An answer that lists
-    several codes gives a row for each. The key is null if no such choice exists.
-    """
-    lists_choices = (F.col("item") == "") & (F.array_size("choice_ids") > 0)
-    code = F.explode_outer(F.when(lists_choices, F.array_distinct(F.split("raw_code", ","))))
-    by_label = position_of("coded_texts", F.array("code", "TxtRespAnswer"))
-    picked = F.get("choice_ids", F.coalesce(by_label, position_of("choice_codes", F.col("code"))))
-    of_code = F.concat("question_id", F.lit("-"), picked)
-    columns = _columns_with_choices(exports, definitions)
-    answers = read_answers(exports, columns).filter("answered").withColumn("code", code)
-    true_key = F.coalesce("of_column", of_code).alias("true_CQID")
-    return answers.select("SurveyID", "ResponseID", "QRecode", "TxtRespAnswer", "CQID", true_key)
-
-
 def question_bank(exports: Exports, definitions: DataFrame) -> DataFrame:
     """The wordings that several surveys ask with the same question type, and how often they are answered."""
     questions = question_rows(definitions, f"{WORDING_SCHEMA}, QuestionType string").select(
@@ -127,20 +75,29 @@ def question_bank(exports: Exports, definitions: DataFrame) -> DataFrame:
     return pooled.filter("surveys > 1 and wording != '' and QuestionType is not null")
 
 
+def with_version(responses: DataFrame, versions: DataFrame, if_none: int = 1) -> DataFrame:
+    """Add `version_no`: the last of a survey's `definition_versions` that was fetched by a row's `started_at`.
+
+    This is an as-of join, in which a survey's fetches and responses form one timeline. Rows that
+    started before the first fetch, or at an unknown time, get the version `if_none`.
+    """
+    starts = responses.withColumns({"version_no": F.lit(0), "is_response": F.lit(True)})
+    fetches = versions.select("SurveyID", F.col("fetched_at").alias("started_at"), "version_no")
+    timeline = materialize(starts.unionByName(fetches, allowMissingColumns=True))
+    timed, order = timeline.dropna(subset="started_at"), ["started_at", F.desc("version_no")]
+    dated = with_running_max(timed, ["SurveyID"], hour_of(F.col("started_at")), order, "version_no")
+    dated = dated.unionByName(timeline.filter("started_at is null")).filter("is_response").drop("is_response")
+    return dated.withColumn("version_no", F.greatest("version_no", F.lit(if_none)))
+
+
 def wording_at_response(exports: Exports, versions: DataFrame) -> DataFrame:
     """Per question and version of `definition_versions`, the responses that began under that wording.
 
-    This is an as-of join: a survey's fetches and responses form one timeline, and each response takes
-    the last version fetched by its start. Version 0 stands for none.
+    Version 0 stands for none.
     """
     responses = with_questions_answered(exports, responses_with_facts(exports))
-    starts = responses.select("SurveyID", F.col("started_at").alias("at"), F.lit(0).alias("version_no"), "question_ids")
-    fetches = versions.select("SurveyID", F.col("fetched_at").alias("at"), "version_no")
-    timeline = materialize(starts.unionByName(fetches, allowMissingColumns=True))
-    timed, order = timeline.filter("at is not null"), ["at", F.desc("version_no")]
-    dated = with_running_max(timed, ["SurveyID"], hour_of(F.col("at")), order, "version_no")
+    dated = with_version(responses.select("SurveyID", "started_at", "question_ids"), versions, if_none=0)
     keys = ["SurveyID", "version_no", "question_id"]
-    answered = dated.unionByName(timeline.filter("at is null")).withColumn("question_id", F.explode("question_ids"))
-    counts = answered.groupBy(*keys).agg(F.count("*").alias("responses"))
+    counts = dated.withColumn("question_id", F.explode("question_ids")).groupBy(*keys).agg(F.count("*").alias("responses"))
     texts = by_question_id(question_texts(versions.select("SurveyID", "version_no", "body")))
     return counts.join(texts, keys, "left").select(*keys, "QuestionText", "responses")

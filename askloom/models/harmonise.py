@@ -1,100 +1,113 @@
-"""One id for a question, and for each of its choices, however it is dressed up or reworded.
+"""One group for a question, and for each of its choices, however it is dressed up or reworded.
 
-Similar wording alone is a poor guide: "How was the delivery?" and "How was the invoice?" differ
-by one word and must stay apart. So two kinds of evidence are used, and chained:
+Questions of one type are in one group if a chain of these leads from one to the other:
 
-* Questions of one type match if their wording has the same words, once markup, piped text, case,
-  order and stock sentences such as "Pick one or skip." are set aside.
-* A question matches its own successor in the next version of its survey if most words remain.
+* They have the same gist (see `phrasing`).
+* One is a rephrasing of the other, of a kind that people have vouched for.
+* One replaced the other in a survey and only adds a few words before or after it.
+
+Choices match within their question's group, by their text. Two that appear together never do.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from askloom.functions.documents import members
 from askloom.functions.text import html_to_text
+from askloom.models.phrasing import gists, rephrasing_links
 from askloom.operators.graphs import connected_components
 from askloom.operators.questions import WORDING_SCHEMA, display_markup, question_rows, wording
 from askloom.operators.scaling import lookup_join
-from askloom.session import materialize
-
-# A sentence is stock if it never stands alone and is part of this many wordings, in this many surveys.
-STOCK_WORDINGS, STOCK_SURVEYS = 4, 3
-# The share of the shorter wording's words that a successor must keep.
-KEPT_WORDS = 0.8
+from askloom.session import materialize_table
 
 _ASKED = ["SurveyID", "version_no", "QID"]
-_PIPED_TEXT = r"\$\{[^}]*\}"
-_SENTENCE_END = r"[?!:…\n]|\.(?![0-9])"
-_TEXT_ONLY_TYPE = "DB"
+# Signs and symbols tell choices such as "-1" and "+1" apart, so there they count as words.
+_CHOICE_TOKEN = r"-?\p{N}[\p{N}.]*|[\p{L}\p{M}]+|\p{S}"
+_CLOSING_REMARKS = r"(?:\([^()]*+\)\s*+)++\z"
 
 
-def _tokens(text: Column) -> Column:
-    return F.sort_array(F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)))
+def _fingerprint(*parts: Column | str) -> Column:
+    named = ((F.col(part) if isinstance(part, str) else part).alias(str(at)) for at, part in enumerate(parts))
+    return F.substring(F.sha2(F.to_json(F.struct(*named)), 256), 1, 24)
 
 
-def _fingerprint(*parts: Column | str) -> Column:
-    return F.substring(F.sha2(F.to_json(F.struct(*parts)), 256), 1, 24)
-
-
-def _core_words(questions: DataFrame) -> DataFrame:
-    """Per distinct `QuestionText`, the `words` of its own sentences; of its rarest if all are stock."""
-    pieces = F.split(F.regexp_replace("QuestionText", _PIPED_TEXT, " "), _SENTENCE_END)
-    sentences = F.array_distinct(F.filter(F.transform(pieces, _tokens), lambda tokens: F.size(tokens) > 0))
-    texts = questions.select("SurveyID", "QuestionText").distinct().withColumn("sentences", sentences)
-    uses = materialize(
-        texts.select(
-            "SurveyID",
-            _fingerprint("QuestionText").alias("text_id"),
-            F.xxhash64("sentences").alias("wording"),
-            (F.size("sentences") == 1).alias("alone"),
-            "sentences",
-        ).select("SurveyID", "text_id", "wording", "alone", F.explode_outer("sentences").alias("sentence"))
-    )
-    wordings = F.count_distinct("wording")
-    is_stock = ~F.max("alone") & (wordings >= STOCK_WORDINGS) & (F.count_distinct("SurveyID") >= STOCK_SURVEYS)
-    usage = uses.groupBy("sentence").agg(wordings.alias("wordings"), is_stock.alias("is_stock"))
-    parts = lookup_join(uses.select("text_id", "sentence").distinct(), usage, ["sentence"]).groupBy("text_id").agg(
-        F.flatten(F.collect_list(F.when(~F.col("is_stock"), F.col("sentence")))).alias("own"),
-        F.min(F.struct("wordings", "sentence"))["sentence"].alias("rarest"),
-    )
-    core = F.when(F.size("own") > 0, F.sort_array(F.array_distinct("own"))).otherwise(F.col("rarest"))
-    return parts.select("text_id", core.alias("words"))
+def _with_predecessor(rows: DataFrame, line: list[str], *values: str) -> DataFrame:
+    """The rows whose `line` was in the version before too, with the `values` that it had there as `old`."""
+    earlier = rows.select(*line, (F.col("version_no") + 1).alias("version_no"), F.struct(*values).alias("old"))
+    return rows.join(earlier, [*line, "version_no"])
+
+
+def _extensions(questions: DataFrame) -> DataFrame:
+    """Links between successive wordings of which one holds the other whole, and is at most twice as long."""
+
+    def extends(longer: str, shorter: str) -> Column:
+        whole, part = (F.concat_ws(" ", F.lit(""), gist, F.lit("")) for gist in (longer, shorter))
+        return whole.contains(part) & (F.size(longer) <= 2 * F.size(shorter))
+
+    successors = _with_predecessor(questions, ["SurveyID", "QID", "QuestionType"], "node", "gist")
+    extended = successors.filter(extends("gist", "old.gist") | extends("old.gist", "gist"))
+    return extended.select(F.col("old.node").alias("a"), F.col("node").alias("b"))
+
+
+def _judged_nodes(questions: DataFrame, judgements: DataFrame) -> DataFrame:
+    judged = judgements.dropna(subset="is_same").distinct()
+    for end in ("a", "b"):
+        item = [f"survey_{end}", f"version_{end}", f"item_{end}"]
+        nodes = questions.select("SurveyID", F.col("version_no").cast("bigint"), "QID", "node").toDF(*item, end)
+        judged = lookup_join(judged, nodes, item)
+    return judged
+
 
+def _group_questions(questions: DataFrame, judgements: DataFrame | None) -> DataFrame:
+    """Add `question_group`. A question without words matches only itself in other versions."""
+    worded = lookup_join(questions, gists(questions), ["text_id"], "left")
+    wordless = F.when(F.isnull("gist"), F.struct("SurveyID", "QID"))
+    worded = materialize_table(worded.withColumn("node", _fingerprint("QuestionType", "gist", wordless)))
+    links = _extensions(worded)
+    if judgements is not None:
+        nodes = worded.select("node", F.col("QuestionType").alias("scope"), "gist").distinct()
+        links = links.unionByName(rephrasing_links(nodes, _judged_nodes(worded, judgements)))
+    components = connected_components(materialize_table(links.filter("a != b").distinct()))
+    grouped = lookup_join(worded, components, ["node"], "left").withColumn("question_group", F.coalesce("component", "node"))
+    return materialize_table(grouped.drop("text_id", "gist", "node", "component"))
 
-def _harmonise(rows: DataFrame, identity: Sequence[str], scope: str, text: str, result: str) -> DataFrame:
-    """Give rows with `words` a shared `<result>_id`, its most used text and its number of surveys.
 
-    Rows match only within one `scope`. `identity` says which rows succeed each other from version
-    to version. A row without words matches nothing but its own successors.
+def _group_choices(questions: DataFrame) -> DataFrame:
+    """One row per choice with its `choice_group`.
+
+    A closing remark, as in "Phone (new)", is set aside if some survey of the group added or removed
+    just that, unless it is all that tells two choices of one question apart. Choices of one question
+    with the same text are told apart by their order, and one without text matches only itself.
     """
-    wordless = F.when(F.size("words") == 0, F.struct(*identity)).alias("own")
-    rows = materialize(rows.withColumn("node", _fingerprint(scope, "words", wordless)))
-    line = [*identity, scope]
-    earlier = rows.selectExpr(*line, "version_no + 1 AS version_no", "node AS a", "words AS old")
-    kept = F.size(F.array_intersect("old", "words"))
-    edited = rows.join(earlier, [*line, "version_no"]).filter("a != node")
-    successions = edited.filter((kept > 0) & (kept >= KEPT_WORDS * F.least(F.size("old"), F.size("words"))))
-    components = connected_components(materialize(successions.select("a", F.col("node").alias("b")).distinct()))
-
-    shared_id = f"{result}_id"
-    grouped = lookup_join(rows, components, ["node"], "left").withColumn(shared_id, F.coalesce("component", "node"))
-    spellings = grouped.groupBy(shared_id, text).count()
-    usual = F.min(F.struct(-F.col("count"), F.length(text), text))[text].alias(f"{result}_text")
-    spread = grouped.groupBy(shared_id).agg(F.count_distinct("SurveyID").alias(f"{result}_surveys"))
-    groups = spellings.groupBy(shared_id).agg(usual).join(spread, shared_id)
-    return lookup_join(grouped, groups, [shared_id]).drop("words", "node", "component")
-
-
-def harmonised_questions(versions: DataFrame) -> DataFrame:
+
+    def words(text: Column) -> Column:
+        return F.array_join(F.regexp_extract_all(F.lower(text), F.lit(_CHOICE_TOKEN), 0), " ")
+
+    listed = questions.select(*_ASKED, "question_group", F.posexplode(members(F.col("Choices"))).alias("at", "choice"))
+    shown = listed.withColumns({"choice_id": F.col("choice.key"), "Display": html_to_text(display_markup(F.col("choice.value")))})
+    texts = {"full": words(F.col("Display")), "bare": words(F.regexp_replace("Display", _CLOSING_REMARKS, ""))}
+    choices = materialize_table(shown.drop("choice").withColumns(texts))
+
+    successors = _with_predecessor(choices, ["SurveyID", "QID", "choice_id", "question_group", "bare"], "full")
+    remarked = successors.filter("bare != '' AND full != old.full AND bare IN (full, old.full)")
+    edits = remarked.select("question_group", "bare", F.greatest("full", "old.full").alias("full")).distinct()
+    rivals = choices.groupBy(*_ASKED, "question_group", "bare").agg((F.min("full") != F.max("full")).alias("differ"))
+    needed = rivals.filter("differ").select("question_group", "bare").distinct()
+    aliases = edits.join(needed, ["question_group", "bare"], "left_anti").withColumn("text", F.col("bare"))
+
+    named = lookup_join(choices, aliases, ["question_group", "bare", "full"], "left").withColumn("text", F.coalesce("text", "full"))
+    order = F.row_number().over(Window.partitionBy(*_ASKED, "text").orderBy("at")).cast("string")
+    identity = F.when(F.col("text") == "", F.array("SurveyID", "QID", "choice_id")).otherwise(F.array("text", order))
+    return named.select(*_ASKED, "choice_id", "Display", _fingerprint("question_group", identity).alias("choice_group"))
+
+
+def grouped_questions(versions: DataFrame, judgements: DataFrame | None = None) -> DataFrame:
     """One row per choice, or choiceless question, of every one of `definition_versions`.
 
-    Rows with the same `harmonised_question_id` and `harmonised_choice_id` can be put on one trend.
-    Texts that ask nothing are left out.
+    Rows with the same `question_group` and `choice_group` can be put on one trend. The ids depend only
+    on the input. `judgements` holds people's opinions on pairs of questions.
     """
     schema = f"{WORDING_SCHEMA}, QuestionType string, Choices map<string,string>"
     listed = question_rows(versions.select("SurveyID", "version_no", "body"), schema).select(
@@ -103,39 +116,25 @@ def harmonised_questions(versions: DataFrame) -> DataFrame:
         wording(F.col("question")).alias("QuestionText"),
         "question.Choices",
     )
-    questions = materialize(listed).filter(F.col("QuestionType") != _TEXT_ONLY_TYPE)
-    identified = questions.withColumn("text_id", _fingerprint("QuestionText"))
-    worded = lookup_join(identified, _core_words(questions), ["text_id"], "left").drop("text_id")
-    matched = materialize(
-        _harmonise(
-            worded.withColumn("words", F.coalesce("words", F.array())),
-            identity=["SurveyID", "QID"],
-            scope="QuestionType",
-            text="QuestionText",
-            result="harmonised_question",
-        )
-    )
-
-    choices = matched.select(*_ASKED, "harmonised_question_id", F.inline(members(F.col("Choices")))).select(
-        *_ASKED,
-        "harmonised_question_id",
-        F.col("key").alias("choice_id"),
-        html_to_text(display_markup(F.col("value"))).alias("Display"),
-    )
-    # Signs and symbols tell choices such as "-1" and "+1" apart, so here they count as words.
-    tokens = F.regexp_extract_all(F.lower("Display"), F.lit(r"-?\p{N}[\p{N}.]*|[\p{L}\p{M}]+|\p{S}"), 0)
-    options = _harmonise(
-        choices.withColumn("words", F.sort_array(F.array_distinct(tokens))),
-        identity=["SurveyID", "QID", "choice_id"],
-        scope="harmonised_question_id",
-        text="Display",
-        result="harmonised_choice",
-    )
-    return matched.join(options, [*_ASKED, "harmonised_question_id"], "left").select(
+    questions = _group_questions(materialize_table(listed.withColumn("text_id", _fingerprint("QuestionText"))), judgements)
+    return questions.join(_group_choices(questions), _ASKED, "left").select(
         *_ASKED,
+        F.concat_ws("-", "QID", "choice_id").alias("CQID"),
+        "question_group",
+        "choice_group",
         "choice_id",
         "QuestionType",
         "QuestionText",
         "Display",
-        *(f"harmonised_{level}_{part}" for level in ("question", "choice") for part in ("id", "text", "surveys")),
     )
+
+
+def harmonised_questions(versions: DataFrame, judgements: DataFrame | None = None) -> DataFrame:
+    """`grouped_questions` with each group's most used text and its number of surveys, to check matches by eye."""
+    described = grouped = materialize_table(grouped_questions(versions, judgements))
+    for group, text in (("question_group", "QuestionText"), ("choice_group", "Display")):
+        usual = F.min(F.struct(-F.col("count"), F.length(text), text))[text].alias(f"{group}_text")
+        surveys = grouped.groupBy(group).agg(F.count_distinct("SurveyID").alias(f"{group}_surveys"))
+        summary = grouped.groupBy(group, text).count().groupBy(group).agg(usual).join(surveys, group)
+        described = lookup_join(described, summary, [group], "left").select(*described.columns, *summary.columns[1:])
+    return described

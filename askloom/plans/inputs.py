@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from askloom.operators.definitions import all_fetches, definition_versions, readable_definitions
 from askloom.operators.exports import Exports, open_exports
 from askloom.session import materialize
-from askloom.sources.tables import read_table
+from askloom.sources.tables import has_table, read_table
 
 
 def read_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +27,12 @@ def read_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(definition_versions(read_fetches(spark, data_dir)))
 
 
+def read_judgements(spark: SparkSession, data_dir: str) -> DataFrame | None:
+    """People's opinions on whether two questions are the same, if the folder has any."""
+    table = "question_judgements"
+    return read_table(spark, data_dir, table) if has_table(spark, data_dir, table) else None
+
+
 def read_exports(spark: SparkSession, data_dir: str, survey_id: str | None = None) -> Exports:
     """The exports that landed unpacked."""
     return open_exports(read_table(spark, data_dir, "export_rows", survey_id))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from askloom.analysis import identities, linking, quality
+from askloom.analysis import identities, linking, picks, quality
 from askloom.operators.codebooks import codebook
 from askloom.operators.respondents import responses_with_facts
 from askloom.plans.inputs import read_definitions, read_exports
@@ -37,6 +37,16 @@ def number_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.number_rule_violations(read_exports(spark, data_dir), read_definitions(spark, data_dir))
 
 
+def routing_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay display conditions on every response, to tell skipped questions from those never shown.
+
+    A question is `shown` if it depends on no choice or one of those choices was picked; null if an
+    answer that it depends on has no code. The `violation` is 'answered_hidden', or 'skipped_required'
+    where a finished response left out a question that was shown and forced.
+    """
+    return picks.routing_check(read_exports(spark, data_dir), read_definitions(spark, data_dir))
+
+
 def careless_respondents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag those who took under a third of the median time, or gave one answer throughout every grid.
 

@@ -8,7 +8,7 @@ from askloom.models import harmonise
 from askloom.operators import attributes, blocks, codebooks, flow, logic, questions
 from askloom.operators.batches import DEFAULT_BATCHES, split_batches, whole_batch
 from askloom.operators.definitions import latest_definitions, readable_definitions, unreadable_definitions
-from askloom.plans.inputs import read_definitions, read_fetches, read_versions
+from askloom.plans.inputs import read_definitions, read_fetches, read_judgements, read_versions
 from askloom.session import materialize, output_folder
 from askloom.sinks.batched import BatchedTable
 from askloom.sinks.tables import write_table
@@ -195,7 +195,8 @@ def question_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
 def harmonised_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give questions and choices ids that hold across surveys and rewordings, so trends can span them.
 
-    One row per choice, or choiceless question, of every version. Each id comes with its most used
-    wording and its number of surveys, so that a match can be checked by eye.
+    One row per choice, or choiceless question, of every version, with its `question_group` and
+    `choice_group`. Each comes with its most used wording and its number of surveys, so that a match
+    can be checked by eye. Rephrasings are learned from `question_judgements` if there is such a table.
     """
-    return harmonise.harmonised_questions(read_versions(spark, data_dir))
+    return harmonise.harmonised_questions(read_versions(spark, data_dir), read_judgements(spark, data_dir))

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from askloom.analysis import linking
+from askloom.analysis import linking, picks
 from askloom.operators import codebooks, exports, respondents, responses
 from askloom.plans.inputs import read_definitions, read_exports
 from askloom.session import output_folder
@@ -86,10 +86,10 @@ def answers_with_codebook(spark: SparkSession, data_dir: str) -> DataFrame:
 def repaired_answer_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every answer the key of the choice that was really picked, undoing recodes.
 
-    Join `true_CQID` with the codebook's `CQID` where `unmatched_answer_keys` shows that the answer's
+    Join `repaired_key` with the codebook's `CQID` where `unmatched_answer_keys` shows that the answer's
     own key fails.
     """
-    return linking.repaired_answer_keys(read_exports(spark, data_dir), read_definitions(spark, data_dir))
+    return picks.repaired_answer_keys(read_exports(spark, data_dir), read_definitions(spark, data_dir))
 
 
 def answers_wide(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

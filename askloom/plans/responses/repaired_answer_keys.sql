@@ -15,14 +15,18 @@ WITH choices AS (
     SELECT *, unnest(if(item = '' AND has_choices AND cell IS NOT NULL, list_distinct(string_split(cell, ',')),
           [NULL])) AS piece
     FROM answers
+), keyed AS (
+    SELECT SurveyID, ResponseID, QRecode, question_id, TxtRespAnswer, CQID, coalesce(piece, cell) AS given_code,
+           CASE WHEN sub_id != '' THEN
+                     if(json_exists(question, format('$.AdditionalQuestions."{}".Choices."{}"', sub_id, choice_id)),
+                        format('{}#{}-{}', question_id, sub_id, choice_id), NULL)
+                WHEN is_defined AND NOT has_choices THEN question_id
+                ELSE (SELECT o.question_id || '-' || option_id FROM choices o
+                      WHERE o.SurveyID = p.SurveyID AND o.question_id = p.question_id
+                        AND (option_id = choice_id OR code = piece)
+                      ORDER BY option_text IS DISTINCT FROM TxtRespAnswer, written_at LIMIT 1) END AS repaired_key
+    FROM pieces p
 )
-SELECT SurveyID, ResponseID, QRecode, TxtRespAnswer, CQID,
-       CASE WHEN sub_id != '' THEN
-                 if(json_exists(question, format('$.AdditionalQuestions."{}".Choices."{}"', sub_id, choice_id)),
-                    format('{}#{}-{}', question_id, sub_id, choice_id), NULL)
-            WHEN is_defined AND NOT has_choices THEN question_id
-            ELSE (SELECT o.question_id || '-' || option_id FROM choices o
-                  WHERE o.SurveyID = p.SurveyID AND o.question_id = p.question_id
-                    AND (option_id = choice_id OR code = piece)
-                  ORDER BY option_text IS DISTINCT FROM TxtRespAnswer, written_at LIMIT 1) END AS true_CQID
-FROM pieces p
+SELECT * EXCLUDE (given_code, repaired_key), given_code AS code,
+       nullif(regexp_extract(repaired_key, '-(.*)', 1), '') AS option_id, repaired_key
+FROM keyed

@@ -68,7 +68,13 @@ def _option(rng: Random) -> object:
 
 def _condition(rng: Random, depth: int) -> object:
     if depth == 0:
-        return {"QuestionID": _sometimes(rng, f"QID{rng.randint(1, 15)}", 7, None), "Note": '{"QuestionID":"QID99"}'}
+        source = rng.randint(1, 15)
+        return {
+            "QuestionID": _sometimes(rng, f"QID{source}", 7, None),
+            "Operator": "NotSelected" if source % 5 == 0 else "Selected",
+            "ChoiceLocator": f"q://QID{source % 4 + 1}/SelectableChoice/{source % 3 + 1}",
+            "Note": '{"QuestionID":"QID99"}',
+        }
     return _sometimes(rng, {"0": _condition(rng, depth - 1), "Type": "If"}, [_condition(rng, 0)])
 
 

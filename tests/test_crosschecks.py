@@ -11,7 +11,7 @@ from tests.support import assert_same_rows, sql_table
 
 JOBS = all_jobs()
 CHECKED = [name for name in JOBS if any(Path(askloom.plans.__file__).parent.glob(f"*/{name}.sql"))]
-CORE = ["survey_catalog", "codebook", "responses_long", "tracker_long", "option_counts"]
+CORE = ["survey_catalog", "codebook", "responses_long", "tracker_long", "option_counts", "routing_check"]
 
 
 @pytest.fixture(scope="module")

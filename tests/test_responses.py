@@ -83,7 +83,7 @@ def test_repaired_keys_find_the_choice_whose_text_is_the_label(spark, sample_dir
         joined = answers.merge(codebook, left_on=["SurveyID", key], right_on=["SurveyID", "CQID"])
         return (joined.TxtRespAnswer == joined.Display).mean()
 
-    assert share_right("true_CQID") > 0.99 > share_right("CQID")
+    assert share_right("repaired_key") > 0.99 > share_right("CQID")
 
 
 def test_wide_tables_may_differ_in_columns_and_types(spark):

@@ -1,13 +1,16 @@
 """Ranking strengths, topics and harmonised questions."""
 
+from itertools import product
 from random import Random
 
 import numpy as np
 import pandas as pd
 import pytest
 
+from askloom.models.harmonise import grouped_questions
 from askloom.models.rankings import bradley_terry
 from askloom.models.topics import comment_topics
+from askloom.plans.inputs import read_judgements, read_versions
 from askloom.plans.questionnaires.jobs import harmonised_questions
 from askloom.plans.reports import jobs
 from tests.support import assert_same_rows, day, definition, frame, sql_table, write_tables
@@ -60,6 +63,16 @@ def test_topics_recover_planted_subjects_and_not_phrasing(spark):
     assert set(found.topic_terms[found.subject == 0].iloc[0].split(", ")) == set(subjects[0])
 
 
+def test_topics_are_found_in_single_clauses_and_among_the_rarest_words(spark):
+    rng = Random(1)
+    subjects = [["parcel", "courier", "van", "depot"], ["fee", "refund", "tax", "vat"], ["ui", "app", "login", "menu"]]
+    rows = [(at, "the {} and the {} were fine".format(*rng.sample(subjects[at], 2))) for at in [0, 1, 2] * 60]
+    commoner = [(-1, "".join(letters)) for letters in product("bcdfghjklmnpq", repeat=3)] * 50
+    found = comment_topics(frame(spark, rows + commoner, "subject int, text string"), topics=3).toPandas()
+    pairs = set(zip(found.subject, found.topic))
+    assert len(pairs) == found.topic.nunique() == 4 and (-1, 0) in pairs
+
+
 def test_topics_follow_hand_coded_themes(spark, sample_dir):
     labels = spark.read.parquet(f"{sample_dir}/tracker_labels.parquet")
     comments = labels.selectExpr("response_id", "q5 AS text").dropna()
@@ -73,14 +86,11 @@ def test_every_typed_answer_gets_one_topic(spark, odd_dir):
     assert_same_rows(found.select(typed.column_names), typed)
 
 
-def test_rewordings_are_matched_and_other_subjects_kept_apart(spark, tmp_path):
-    def asking(text, *choices, kind="MC"):
-        return {
-            "QuestionText": text,
-            "QuestionType": kind,
-            "Choices": {key: {"Display": label} for key, label in choices},
-        }
+def asking(text, *choices, kind="MC"):
+    return {"QuestionText": text, "QuestionType": kind, "Choices": {key: {"Display": label} for key, label in choices}}
 
+
+def test_rewordings_are_matched_and_other_subjects_kept_apart(spark, tmp_path):
     others = {
         f"QID{n}": asking(f"How was the {thing}? Pick one.") for n, thing in enumerate(["app", "bill", "shop"], 5)
     }
@@ -110,10 +120,79 @@ def test_rewordings_are_matched_and_other_subjects_kept_apart(spark, tmp_path):
         )
         return sorted(sorted(group) for group in members if len(group) > 1)
 
-    assert groups(found, "harmonised_question_id", ["SurveyID", "version_no", "QID"]) == [
+    assert groups(found, "question_group", ["SurveyID", "version_no", "QID"]) == [
         ["SV_1/1/QID1", "SV_1/2/QID1", "SV_2/1/QID3", "SV_4/1/QID1"],
         *([f"SV_{survey}/1/{qid}" for survey in (2, 3, 4)] for qid in others),
     ]
     good = ["SV_1/1/1", "SV_1/2/1", "SV_2/1/7", "SV_4/1/1"]
-    assert groups(found, "harmonised_choice_id", ["SurveyID", "version_no", "choice_id"]) == [good]
-    assert set(found.query("Display == 'good'").harmonised_choice_surveys) == {3}
+    assert groups(found, "choice_group", ["SurveyID", "version_no", "choice_id"]) == [good]
+    assert set(found.query("Display == 'good'").choice_group_surveys) == {3}
+
+
+def test_tense_is_ignored_but_not_order_and_rephrasings_need_several_votes(spark, tmp_path):
+    things = ["app", "bill", "shop", "garden centre"]
+    texts = [
+        "How satisfied are you with the delivery?",
+        "How satisfied were you with the delivery?",
+        "How satisfied are you with the invoice?",
+        "Is tea better than coffee?",
+        "Is coffee better than tea?",
+        *(wording.format(thing) for wording in ("Describe the {}.", "Which answer fits the {} best?", "Skip the {}?") for thing in things),
+    ]
+    judged = [*((f"Describe the {thing}.", f"Which answer fits the {thing} best?") for thing in things[:3]), ("Describe the app.", "Skip the app?")]
+    data = write_tables(
+        tmp_path,
+        survey_definitions=[(text, day(0), definition({"QID1": asking(text)})) for text in texts],
+        question_judgements=[(at, a, 1, "QID1", b, 1, "QID1", True, day(0)) for at, (a, b) in enumerate(judged)] * 3,
+    )
+    groups = harmonised_questions(spark, data).toPandas().groupby("question_group").QuestionText.agg(sorted)
+    rephrased = [[f"Describe the {thing}.", f"Which answer fits the {thing} best?"] for thing in things]
+    assert sorted(group for group in groups if len(group) > 1) == sorted([texts[:2], *rephrased])
+
+
+def test_choices_that_appear_together_are_never_merged(spark, tmp_path):
+    def offering(*labels):
+        return definition({"QID1": asking("How was it?", *((str(at), label) for at, label in enumerate(labels)))})
+
+    together = ["Satisfied", "Very satisfied", "Phone", "Phone (mobile)", "Other", "Other", "", ""]
+    data = write_tables(
+        tmp_path,
+        survey_definitions=[("SV_A", day(0), offering("Satisfied", "Phone")), ("SV_B", day(0), offering(*together))],
+        definition_refetches=[(1, "SV_A", day(1), offering("Very satisfied", "Phone (mobile)"))],
+    )
+    found = harmonised_questions(spark, data).toPandas()
+    assert found.choice_group.nunique() == found[found.SurveyID == "SV_B"].choice_group.nunique() == len(together)
+    assert (found.groupby("choice_group").Display.nunique() == 1).all()
+
+
+def test_groups_agree_with_judgements_that_were_not_learned_from(spark, sample_dir):
+    judgements = read_judgements(spark, sample_dir)
+    groups = grouped_questions(read_versions(spark, sample_dir), judgements.filter("judgement_id % 4 != 0")).toPandas()
+    group_of = dict(zip(zip(groups.SurveyID, groups.version_no, groups.CQID), groups.choice_group))
+    group_of |= dict(zip(zip(groups.SurveyID, groups.version_no, groups.QID), groups.question_group))
+    held_out = [
+        (group_of.get((row.survey_a, row.version_a, row.item_a)), group_of.get((row.survey_b, row.version_b, row.item_b)), row.is_same)
+        for row in judgements.filter("judgement_id % 4 = 0").dropna().collect()
+    ]
+    assert np.mean([(a == b) == is_same for a, b, is_same in held_out if a and b]) >= 0.88
+
+
+def test_the_trend_pools_repaired_picks_by_the_groups_of_their_version(spark, odd_dir):
+    picks = sql_table(odd_dir, "repaired_answer_keys").to_pandas().dropna(subset="option_id")
+    settings = sql_table(odd_dir, "question_settings").to_pandas().query("QuestionType == 'MC' and Selector in ('SAVR', 'SAHR', 'DL')")
+    facts = sql_table(odd_dir, "respondent_facts").to_pandas().dropna(subset="ended_at")
+    fetched = sql_table(odd_dir, "definition_versions").to_pandas().groupby("SurveyID").fetched_at.agg(list)
+    facts["version_no"] = [max(1, sum(at <= row.started_at for at in fetched.get(row.SurveyID, []))) for row in facts.itertuples()]
+    rows = (
+        picks.drop(columns="CQID")
+        .rename(columns={"question_id": "QID", "repaired_key": "CQID"})
+        .merge(settings[["SurveyID", "QID"]])
+        .merge(facts)
+        .merge(harmonised_questions(spark, odd_dir).toPandas())
+    )
+    rows["quarter"] = rows.ended_at.dt.year.astype(str) + "-Q" + rows.ended_at.dt.quarter.astype(str)
+    expected = rows.groupby(["question_group", "choice_group", "quarter"]).SurveyID.agg(["size", "nunique"])
+    expected["base"] = expected.groupby(["question_group", "quarter"])["size"].transform("sum")
+    expected["share"] = expected["size"] / expected["base"]
+    assert len(expected) > 10
+    assert_same_rows(jobs.harmonised_trend(spark, odd_dir), expected.reset_index().itertuples(index=False))
