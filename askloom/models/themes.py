@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer, VarianceThresholdSelector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,10 +14,6 @@ from askloom.analysis.tracker import tracker_responses
 from askloom.functions.text import words
 from askloom.session import materialize
 
-# Words are hashed, so that every one counts and no vocabulary is gathered. Most buckets stay empty,
-# so each gets little smoothing.
-_BUCKETS, _SMOOTHING = 1 << 18, 0.003
-
 
 def _evidence(text: Column) -> Column:
     """A comment's distinct words, and its length in powers of two, which even '-' has."""
@@ -25,6 +21,17 @@ def _evidence(text: Column) -> Column:
     return F.array_append(F.array_distinct(words(text)), length)
 
 
+def _hashing(examples: DataFrame) -> PipelineModel:
+    """Hash `evidence` into `features`, so that every word counts and no vocabulary is gathered.
+
+    Buckets that no example uses would only soak up the smoothing. They are the ones without variance
+    once a blank example is added, and are left out.
+    """
+    with_blank = examples.select("evidence").union(examples.sparkSession.range(1).select(F.array()))
+    used = VarianceThresholdSelector(featuresCol="buckets", outputCol="features")
+    return Pipeline(stages=[HashingTF(inputCol="evidence", outputCol="buckets"), used]).fit(with_blank)
+
+
 def code_comment_themes(labels: DataFrame, themes: DataFrame, test_from: date) -> DataFrame:
     """Every comment with its latest hand-coded theme, if any, and the theme that naive Bayes predicts.
 
@@ -48,11 +55,8 @@ def code_comment_themes(labels: DataFrame, themes: DataFrame, test_from: date) -
     if examples.isEmpty():
         return comments.select(*result, F.lit(None).cast("string").alias("predicted_theme"))
 
-    stages = [
-        StringIndexer(inputCol="coded_theme", outputCol="label", stringOrderType="alphabetAsc"),
-        HashingTF(inputCol="evidence", outputCol="features", numFeatures=_BUCKETS),
-        NaiveBayes(smoothing=_SMOOTHING),
-    ]
-    names, hashing, classifier = Pipeline(stages=stages).fit(examples).stages
-    naming = IndexToString(inputCol="prediction", outputCol="predicted_theme", labels=names.labels)
-    return naming.transform(classifier.transform(hashing.transform(comments))).select(*result, "predicted_theme")
+    indexing = StringIndexer(inputCol="coded_theme", outputCol="label", stringOrderType="alphabetAsc")
+    stages = [indexing, _hashing(examples), NaiveBayes(smoothing=0.3)]
+    model = Pipeline(stages=stages).fit(examples)
+    naming = IndexToString(inputCol="prediction", outputCol="predicted_theme", labels=model.stages[0].labels)
+    return naming.transform(model.transform(comments)).select(*result, "predicted_theme")

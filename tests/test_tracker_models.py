@@ -228,3 +228,9 @@ def test_the_latest_coding_counts_and_held_out_themes_are_not_learned(spark, tmp
         spark, write_tables(tmp_path / "b", tracker_labels=comments, comment_themes=held_out)
     )
     assert_same_rows(untaught.select("predicted_theme"), [(None,)] * 3)
+
+
+def test_a_single_coded_comment_gives_its_theme_to_all(spark, tmp_path):
+    labels = [tracker_row("R_1", q5="late parcel"), tracker_row("R_2", q5="rude clerk")]
+    data = write_tables(tmp_path, tracker_labels=labels, comment_themes=[("R_1", "delivery", day(0))])
+    assert [row.predicted_theme for row in jobs.comment_theme_coding(spark, data).collect()] == ["delivery"] * 2
