@@ -98,6 +98,8 @@ def wording_at_response(exports: Exports, versions: DataFrame) -> DataFrame:
     responses = with_questions_answered(exports, responses_with_facts(exports))
     dated = with_version(responses.select("SurveyID", "started_at", "question_ids"), versions, if_none=0)
     keys = ["SurveyID", "version_no", "question_id"]
-    counts = dated.withColumn("question_id", F.explode("question_ids")).groupBy(*keys).agg(F.count("*").alias("responses"))
+    counts = dated.withColumn("question_id", F.explode("question_ids")).groupBy(*keys).agg(
+        F.count("*").alias("responses")
+    )
     texts = by_question_id(question_texts(versions.select("SurveyID", "version_no", "body")))
     return counts.join(texts, keys, "left").select(*keys, "QuestionText", "responses")

@@ -72,7 +72,9 @@ def repaired_answer_keys(exports: Exports, definitions: DataFrame) -> DataFrame:
     several codes gives a row for each. Key and `option_id` are null if no such choice exists.
     """
     answers = answers_of(exports, final_responses(exports), _described_columns(exports, definitions))
-    return answers.select("SurveyID", "ResponseID", "QRecode", "question_id", "TxtRespAnswer", "CQID", F.inline(_picks()))
+    return answers.select(
+        "SurveyID", "ResponseID", "QRecode", "question_id", "TxtRespAnswer", "CQID", F.inline(_picks())
+    )
 
 
 def _conditions(logic: Column) -> Column:
@@ -122,7 +124,8 @@ def harmonised_trend(exports: Exports, definitions: DataFrame, versions: DataFra
     answers = answers_of(exports, responses_with_facts(exports).dropna(subset="ended_at"), columns)
     picks = answers.select("*", F.inline(_picks())).dropna(subset="option_id")
     chosen = F.collect_list(F.struct(F.col("question_id").alias("QID"), F.col("repaired_key").alias("CQID")))
-    forms = picks.groupBy(*RESPONSE, "started_at", quarter_of(F.col("ended_at")).alias("end_quarter")).agg(chosen.alias("chosen"))
+    quarter = quarter_of(F.col("ended_at")).alias("end_quarter")
+    forms = picks.groupBy(*RESPONSE, "started_at", quarter).agg(chosen.alias("chosen"))
     dated = with_version(forms.drop("shard", "ResponseID"), versions).select("*", F.inline("chosen"))
 
     item, trend = ["SurveyID", "version_no", "QID", "CQID"], ["question_group", "end_quarter"]

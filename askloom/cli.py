@@ -65,12 +65,12 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name and show the start of its result.
+def main(arguments: Sequence[str] | None = None, jobs: dict[str, Job] | None = None) -> None:
+    """Run the one of `jobs`, by default of all survey jobs, that the arguments name and show the start of its result.
 
     A job that stores no tables of its own has its result written to `<output>/<job>`.
     """
-    jobs = all_jobs()
+    jobs = jobs or all_jobs()
     options = vars(_parser(jobs).parse_args(arguments))
     name, data_dir, output_dir = (options.pop(key) for key in ("job", "data", "output"))
     job, spark = jobs[name], build_session()

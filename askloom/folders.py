@@ -76,4 +76,6 @@ def empty_files(spark: SparkSession, folder: str) -> DataFrame:
 
     root = spark.range(1, numPartitions=1).select(F.lit(base).alias("path"), F.lit(True).alias("is_folder"))
     below = entries(entries(root, recursive=False).repartition(shuffle_partitions(spark), "path"), recursive=True)
-    return below.filter("NOT is_folder").select(F.concat(F.lit(prefix), F.substr("path", F.lit(len(base) + 1))).alias("path"))
+    return below.filter("NOT is_folder").select(
+        F.concat(F.lit(prefix), F.substr("path", F.lit(len(base) + 1))).alias("path")
+    )

@@ -70,7 +70,9 @@ def _group_questions(questions: DataFrame, judgements: DataFrame | None) -> Data
         nodes = worded.select("node", F.col("QuestionType").alias("scope"), "gist").distinct()
         links = links.unionByName(rephrasing_links(nodes, _judged_nodes(worded, judgements)))
     components = connected_components(materialize_table(links.filter("a != b").distinct()))
-    grouped = lookup_join(worded, components, ["node"], "left").withColumn("question_group", F.coalesce("component", "node"))
+    grouped = lookup_join(worded, components, ["node"], "left").withColumn(
+        "question_group", F.coalesce("component", "node")
+    )
     return materialize_table(grouped.drop("text_id", "gist", "node", "component"))
 
 
@@ -86,7 +88,9 @@ def _group_choices(questions: DataFrame) -> DataFrame:
         return F.array_join(F.regexp_extract_all(F.lower(text), F.lit(_CHOICE_TOKEN), 0), " ")
 
     listed = questions.select(*_ASKED, "question_group", F.posexplode(members(F.col("Choices"))).alias("at", "choice"))
-    shown = listed.withColumns({"choice_id": F.col("choice.key"), "Display": html_to_text(display_markup(F.col("choice.value")))})
+    shown = listed.withColumns(
+        {"choice_id": F.col("choice.key"), "Display": html_to_text(display_markup(F.col("choice.value")))}
+    )
     texts = {"full": words(F.col("Display")), "bare": words(F.regexp_replace("Display", _CLOSING_REMARKS, ""))}
     choices = materialize_table(shown.drop("choice").withColumns(texts))
 
@@ -97,7 +101,9 @@ def _group_choices(questions: DataFrame) -> DataFrame:
     needed = rivals.filter("differ").select("question_group", "bare").distinct()
     aliases = edits.join(needed, ["question_group", "bare"], "left_anti").withColumn("text", F.col("bare"))
 
-    named = lookup_join(choices, aliases, ["question_group", "bare", "full"], "left").withColumn("text", F.coalesce("text", "full"))
+    named = lookup_join(choices, aliases, ["question_group", "bare", "full"], "left").withColumn(
+        "text", F.coalesce("text", "full")
+    )
     order = F.row_number().over(Window.partitionBy(*_ASKED, "text").orderBy("at")).cast("string")
     identity = F.when(F.col("text") == "", F.array("SurveyID", "QID", "choice_id")).otherwise(F.array("text", order))
     return named.select(*_ASKED, "choice_id", "Display", _fingerprint("question_group", identity).alias("choice_group"))
@@ -116,7 +122,9 @@ def grouped_questions(versions: DataFrame, judgements: DataFrame | None = None)
         wording(F.col("question")).alias("QuestionText"),
         "question.Choices",
     )
-    questions = _group_questions(materialize_table(listed.withColumn("text_id", _fingerprint("QuestionText"))), judgements)
+    questions = _group_questions(
+        materialize_table(listed.withColumn("text_id", _fingerprint("QuestionText"))), judgements
+    )
     return questions.join(_group_choices(questions), _ASKED, "left").select(
         *_ASKED,
         F.concat_ws("-", "QID", "choice_id").alias("CQID"),

@@ -44,7 +44,9 @@ def gists(questions: DataFrame) -> DataFrame:
     sentences = F.array_distinct(F.filter(F.transform(pieces, _content_words), lambda words: F.size(words) > 0))
     texts = questions.select("SurveyID", "text_id", "QuestionText").distinct().withColumn("sentences", sentences)
     described = texts.withColumns({"wording": F.xxhash64("sentences"), "alone": F.size("sentences") == 1})
-    uses = described.select("SurveyID", "text_id", "wording", "alone", F.posexplode_outer("sentences").alias("at", "words"))
+    uses = described.select(
+        "SurveyID", "text_id", "wording", "alone", F.posexplode_outer("sentences").alias("at", "words")
+    )
     uses = materialize_table(uses.dropna(subset="words").withColumn("sentence", F.xxhash64("words")))
 
     wordings = F.count_distinct("wording")
@@ -52,7 +54,9 @@ def gists(questions: DataFrame) -> DataFrame:
     usage = uses.groupBy("sentence").agg(wordings.alias("wordings"), is_stock.alias("is_stock"))
     judged = lookup_join(uses.select("text_id", "at", "words", "sentence").distinct(), usage, ["sentence"])
     parts = judged.groupBy("text_id").agg(
-        F.flatten(F.sort_array(F.collect_list(F.when(~F.col("is_stock"), F.struct("at", "words"))))["words"]).alias("own"),
+        F.flatten(
+            F.sort_array(F.collect_list(F.when(~F.col("is_stock"), F.struct("at", "words"))))["words"]
+        ).alias("own"),
         F.min(F.struct("wordings", "at", "words"))["words"].alias("rarest"),
     )
     return parts.select("text_id", F.when(F.size("own") > 0, F.col("own")).otherwise(F.col("rarest")).alias("gist"))
@@ -67,7 +71,9 @@ def _frames(rows: DataFrame) -> DataFrame:
         found = F.struct(frame.alias("frame"), F.xxhash64(F.slice("gist", first, count)).alias("subject"))
         return F.when((first + count - 1 <= length) & (count < length), found)
 
-    slots = F.transform("gist", lambda _, at: F.array(*(slot(at + 1, count) for count in range(1, _LONGEST_SUBJECT + 1))))
+    slots = F.transform(
+        "gist", lambda _, at: F.array(*(slot(at + 1, count) for count in range(1, _LONGEST_SUBJECT + 1)))
+    )
     return rows.select(*(name for name in rows.columns if name != "gist"), F.inline(F.array_compact(F.flatten(slots))))
 
 
@@ -81,7 +87,9 @@ def rephrasing_links(nodes: DataFrame, judged: DataFrame) -> DataFrame:
     frames = materialize_table(_frames(nodes))
     pairs = judged.filter("a != b").groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     verdicts = pairs.agg(F.avg(F.col("is_same").cast("int")).alias("same"))
-    of_a, of_b = (frames.select(F.col("node").alias(end), F.col("frame").alias(f"frame_{end}"), "subject") for end in "ab")
+    of_a, of_b = (
+        frames.select(F.col("node").alias(end), F.col("frame").alias(f"frame_{end}"), "subject") for end in "ab"
+    )
     aligned = lookup_join(lookup_join(verdicts, of_a, ["a"]), of_b, ["b", "subject"])
     rule = [F.least("frame_a", "frame_b").alias("frame"), F.greatest("frame_a", "frame_b").alias("other_frame")]
     by_subject = aligned.groupBy(*rule, "subject").agg((F.avg("same") > 0.5).alias("same"))

@@ -48,8 +48,12 @@ def _meetings(texts: DataFrame) -> DataFrame:
         following = F.transform(F.sequence(at + 1, at + _REACH), lambda later: F.get("placed", later))
         return F.transform(F.array_compact(following), meeting)
 
-    placed = texts.select("count", F.flatten(F.transform(F.split("text", _CLAUSE_END), placed_words)).alias("placed"), "text_id")
-    pairs = placed.select("text_id", "count", F.size("placed").alias("words"), F.inline(F.flatten(F.transform("placed", met))))
+    placed = texts.select(
+        "count", F.flatten(F.transform(F.split("text", _CLAUSE_END), placed_words)).alias("placed"), "text_id"
+    )
+    pairs = placed.select(
+        "text_id", "count", F.size("placed").alias("words"), F.inline(F.flatten(F.transform("placed", met)))
+    )
     in_all = F.col("words") * F.least((F.col("words") - 1) / 2, F.lit(_REACH))
     weight = F.col("count") * F.least(F.lit(1), _WEIGHT_OF_AN_ANSWER / in_all)
     return pairs.distinct().groupBy("across", "a", "b").agg(F.round(F.sum(weight), 6).alias("n"))
@@ -58,9 +62,13 @@ def _meetings(texts: DataFrame) -> DataFrame:
 def _affinities(meetings: DataFrame) -> DataFrame:
     """Pointwise mutual information of the words that go together, with each count lowered by its standard error."""
     both_ways = meetings.selectExpr("across", "stack(2, a, b, n, 0D, b, a, 0D, n) AS (a, b, leads, follows)")
-    margins = both_ways.groupBy("across", F.col("a").alias("word")).agg(*(F.sum(way).alias(way) for way in ("leads", "follows")))
+    margins = both_ways.groupBy("across", F.col("a").alias("word")).agg(
+        *(F.sum(way).alias(way) for way in ("leads", "follows"))
+    )
     met_across = F.sum(F.when(F.col("across"), F.col("leads") + F.col("follows")).otherwise(0))
-    margins = margins.select("across", "word", F.struct("leads", "follows", met_across.over(Window.partitionBy("word")).alias("met")))
+    margins = margins.select(
+        "across", "word", F.struct("leads", "follows", met_across.over(Window.partitionBy("word")).alias("met"))
+    )
     pairs = both_ways.groupBy("across", "a", "b").agg(F.sum(F.col("leads") + F.col("follows")).alias("n"))
     for end in ("a", "b"):
         pairs = lookup_join(pairs, margins.toDF("across", end, f"of_{end}"), ["across", end])
@@ -76,7 +84,9 @@ def _affinities(meetings: DataFrame) -> DataFrame:
     # Words that never share a clause but share their partners, like the nouns of one subject, hold
     # together only if each also goes with itself.
     own = evidence.filter("NOT across").groupBy("a", F.col("a").alias("b")).agg(F.max("affinity").alias("affinity"))
-    affinities = evidence.drop("across").unionByName(own).groupBy("a", "b").agg(F.round(F.sum("affinity"), 4).alias("affinity"))
+    affinities = evidence.drop("across").unionByName(own).groupBy("a", "b").agg(
+        F.round(F.sum("affinity"), 4).alias("affinity")
+    )
     return affinities.filter(F.col("affinity") > _LEAST_AFFINITY)
 
 
@@ -94,7 +104,9 @@ def _word_vectors(affinities: DataFrame, size: int, seed: int) -> DataFrame:
         array_to_vector(F.zip_with("left", "right", lambda x, y: x + y)).alias("vector"),
         F.round(product, 3).alias("weight"),
     )
-    return Normalizer(inputCol="vector", outputCol="features").transform(vectors.filter(F.col("weight") > _LEAST_WEIGHT))
+    return Normalizer(inputCol="vector", outputCol="features").transform(
+        vectors.filter(F.col("weight") > _LEAST_WEIGHT)
+    )
 
 
 def _word_topics(vectors: DataFrame, topics: int, seed: int) -> DataFrame:
@@ -123,7 +135,9 @@ def comment_topics(typed: DataFrame, topics: int = 8, seed: int = 0) -> DataFram
     weights = _word_topics(materialize_table(_word_vectors(affinities, topics, seed)), topics, seed)
 
     used = texts.select("text_id", F.explode(F.array_distinct(words(F.col("text")))).alias("word"))
-    votes = lookup_join(used, weights, ["word"]).groupBy("text_id", "topic").agg(F.round(F.sum("weight"), 3).alias("vote"))
+    votes = lookup_join(used, weights, ["word"]).groupBy("text_id", "topic").agg(
+        F.round(F.sum("weight"), 3).alias("vote")
+    )
     chosen = votes.groupBy("text_id").agg(
         F.min_by("topic", F.struct(-F.col("vote"), "topic")).alias("topic"),
         (F.max("vote") / F.round(F.sum("vote"), 3)).alias("topic_share"),

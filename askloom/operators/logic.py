@@ -43,7 +43,9 @@ def carried_choices(definitions: DataFrame) -> DataFrame:
     """The choices that each question inherits, with the question they come from and its distance."""
     questions = question_rows(definitions, f"{_CARRIES}, Choices map<string,string>")
     offered = questions.select("SurveyID", F.col("QID").alias("target"), "question.Choices")
-    inherited = lookup_join(_reached(questions, _carry_source).filter("source != target"), offered, ["SurveyID", "target"])
+    inherited = lookup_join(
+        _reached(questions, _carry_source).filter("source != target"), offered, ["SurveyID", "target"]
+    )
     return inherited.select("*", F.inline(members(F.col("Choices")))).select(
         "SurveyID",
         F.col("source").alias("QID"),
@@ -59,7 +61,9 @@ def question_dependencies(definitions: DataFrame) -> DataFrame:
     questions = question_rows(definitions, f"{_CARRIES}, DisplayLogic variant")
     known = questions.select("SurveyID", F.col("QID").alias("target"), F.lit(True).alias("is_known"))
     checked = lookup_join(_reached(questions, _prerequisites), known, ["SurveyID", "target"], "left").fillna(False)
-    return checked.select("SurveyID", F.col("source").alias("QID"), F.col("target").alias("depends_on"), "hops", "is_known")
+    return checked.select(
+        "SurveyID", F.col("source").alias("QID"), F.col("target").alias("depends_on"), "hops", "is_known"
+    )
 
 
 def _repeated(values: Column) -> Column:

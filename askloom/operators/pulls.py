@@ -103,7 +103,9 @@ def pulled_answers(pulls: Exports) -> DataFrame:
         F.min("pull_id").alias("first_pull_id"),
         F.max_by(F.struct("pull_id", "shard", "labels", "codes"), "pull_id").alias("last"),
     )
-    answers = answers_of(pulls, alike.select("SurveyID", "ResponseID", "first_pull_id", "last.*"), export_columns(pulls))
+    answers = answers_of(
+        pulls, alike.select("SurveyID", "ResponseID", "first_pull_id", "last.*"), export_columns(pulls)
+    )
     last_pull_id = F.col("pull_id").alias("last_pull_id")
     return answers.select("SurveyID", "ResponseID", "QRecode", *_ANSWER, "first_pull_id", last_pull_id)
 

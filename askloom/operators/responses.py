@@ -100,7 +100,9 @@ def column_map_join(exports: Exports, census: Census, carried: Sequence[str] = (
     sizes = census.shards.groupBy(*keys).agg(F.sum("labels").alias("labels"), F.sum("codes").alias("codes"))
     unanswered = exports.headers.join(sizes, keys, "left").fillna(0, ["labels", "codes"]).filter("labels = 0")
     empty = header_columns(unanswered, [*keys, *carried, "codes"]).filter("code_at is null or codes = 0")
-    placeholders = empty.dropna(subset="label_at").select(*keys, *carried, "QRecode", "QID", F.col("column_key").alias("CQID"))
+    placeholders = empty.dropna(subset="label_at").select(
+        *keys, *carried, "QRecode", "QID", F.col("column_key").alias("CQID")
+    )
     return cells.unionByName(placeholders, allowMissingColumns=True)
 
 

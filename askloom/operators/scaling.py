@@ -50,7 +50,8 @@ def without_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     keys = list(keys)
     repeated = materialize_table(rows.groupBy(*keys).count().filter("count > 1").select(*keys))
-    return rows.join(repeated, keys, "left_anti").unionByName(rows.join(repeated, keys, "left_semi").dropDuplicates(keys))
+    one_of_each = rows.join(repeated, keys, "left_semi").dropDuplicates(keys)
+    return rows.join(repeated, keys, "left_anti").unionByName(one_of_each)
 
 
 def with_previous(

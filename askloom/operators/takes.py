@@ -71,7 +71,7 @@ def _multiplied(takes: DataFrame) -> DataFrame:
 
 def _flood_pairs(exports: Exports, records: DataFrame, columns: DataFrame) -> DataFrame:
     """Labels records choose a row of their id's grid and codes records a column, and go to all tiles of it."""
-    lines = {side: F.ceil(F.col("flood")[side] / TILE_TAKES) for side in _SIDES}
+    lines = {side: F.greatest(F.ceil(F.col("flood")[side] / TILE_TAKES), F.lit(1)) for side in _SIDES}
     for side, count in lines.items():
         own, every = F.array(F.pmod(F.xxhash64("record_no"), count)), F.sequence(F.lit(0), count - 1)
         records = records.withColumn(f"{side}_line", F.explode(F.when(_is_in(side), own).otherwise(every)))

@@ -47,7 +47,8 @@ class AccountTables:
         self.responses.add(batch, column_map_join(exports, census))
         written = self.responses.read_batch(batch).groupBy("SurveyID").agg(F.count("*").alias("response_rows"))
         respondents = census.shards.groupBy("SurveyID").agg(F.sum("respondents").alias("respondents"))
-        self.loaded.add(batch, written.join(respondents, "SurveyID", "left").fillna(0).withColumn("source", F.lit(source)))
+        counts = written.join(respondents, "SurveyID", "left").fillna(0)
+        self.loaded.add(batch, counts.withColumn("source", F.lit(source)))
 
     def report(self) -> DataFrame:
         """One row per listed survey with what the tables hold for it."""
@@ -104,5 +105,6 @@ def account_refresh(
         for source, table, open_source in _SOURCES:
             batch = f"{source}-{number}"
             if has_table(spark, data_dir, table) and not tables.loaded.has(batch):
-                tables.load(batch, source, open_source(tables, batch, read_table(spark, data_dir, table).filter(in_range)))
+                exports = open_source(tables, batch, read_table(spark, data_dir, table).filter(in_range))
+                tables.load(batch, source, exports)
     return tables.report()

@@ -60,7 +60,9 @@ def code_label_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def column_map_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of all takes under their column's question id, and a row for each column that has none."""
     opened = read_exports(spark, data_dir)
-    return responses.column_map_join(opened, take_census(opened)).select(*_CELL, "QID", "NumRespAnswer", "TxtRespAnswer")
+    return responses.column_map_join(opened, take_census(opened)).select(
+        *_CELL, "QID", "NumRespAnswer", "TxtRespAnswer"
+    )
 
 
 def numeric_or_blank(spark: SparkSession, data_dir: str) -> DataFrame:

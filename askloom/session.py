@@ -9,7 +9,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -82,10 +82,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
-    """Like `materialize`, and the values of some aggregates over the rows, which cost no further job."""
-    observation = Observation()
-    observed = rows.observe(observation, *(value.alias(name) for name, value in aggregates.items()))
-    return materialize(observed), observation.get
+    """Like `materialize`, together with the values of some aggregates over the rows."""
+    rows = materialize(rows)
+    return rows, rows.agg(*(value.alias(name) for name, value in aggregates.items())).first().asDict()
 
 
 def materialize_table(rows: DataFrame) -> DataFrame:

@@ -85,10 +85,11 @@ class BatchedTable:
     def find(
         self, pick: Callable[[DataFrame], DataFrame], before: str | None = None, surveys: DataFrame | None = None
     ) -> DataFrame:
-        """The few stored rows that `pick` keeps, unmerged. Of a table `by_survey`, only the `surveys`' folders are read.
+        """The few stored rows that `pick` keeps, unmerged.
 
         A first pass reads only the columns that `pick` looks at. Whole rows are then read only from
-        the files in which it found any, or from all files if those are too many to list.
+        the files in which it found any, or from all files if those are too many to list. Of a
+        table `by_survey`, only the folders that can hold the given `surveys` are looked at.
         """
         live, file = _live(self._parts(before)), F.col("_metadata.file_path")
         if not live:

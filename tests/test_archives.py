@@ -113,7 +113,11 @@ def test_a_file_of_zero_bytes_is_quarantined_rather_than_overlooked(spark, tmp_p
 
 def test_one_survey_is_loaded_without_listing_the_others(spark, tmp_path):
     # A folder that fits no layout, so that listing everything would fail.
-    names = {"SurveyID=SV%2F1/d.json": definition({"QID1": {}}), "SurveyID=SV_2/stray=1/d.json": "{}", "SurveyID=SV_3/d.json": ""}
+    names = {
+        "SurveyID=SV%2F1/d.json": definition({"QID1": {}}),
+        "SurveyID=SV_2/stray=1/d.json": "{}",
+        "SurveyID=SV_3/d.json": "",
+    }
     for name, content in names.items():
         (tmp_path / "definitions" / name).parent.mkdir(parents=True)
         (tmp_path / "definitions" / name).write_text(content)
@@ -144,7 +148,9 @@ def test_archives_are_cut_off_at_the_given_instant_or_when_their_labels_were_req
         *(("SV_late", who, "QID1-1", 3, day(5)) for who in ("R_1", "R_2")),
         ("SV_undated", None, "ResponseID", 4, day(5)),
     ]
-    shown = rows.filter("QRecode = 'Q1' OR ResponseID IS NULL").select("SurveyID", "ResponseID", "CQID", "pull_id", "cutoff")
+    shown = rows.filter("QRecode = 'Q1' OR ResponseID IS NULL").select(
+        "SurveyID", "ResponseID", "CQID", "pull_id", "cutoff"
+    )
     assert_same_rows(shown, expected)
     assert rows.count() == 10
     alone = jobs.archives_until_cutoff(spark, data, survey_id="SV_late", cutoff=None).filter("QRecode = 'Q1'")

@@ -145,7 +145,9 @@ def test_unfiltered_codebook_has_no_limit_on_its_columns(spark, tmp_path):
 def test_numbers_keep_their_spelling_as_leaves_and_inside_lists(spark, tmp_path):
     numbers = ["0.0005", "10000000.5", "1.50", "1e3", "-0", "12"]
     listed = f'[{",".join(numbers)},{{"a":[2.50]}},"3.50","x\\":1.0"]'
-    question = ", ".join([*(f'"N{at}": {number}' for at, number in enumerate(numbers)), f'"List": {listed}', '"Text": "a:1.0"'])
+    question = ", ".join(
+        [*(f'"N{at}": {number}' for at, number in enumerate(numbers)), f'"List": {listed}', '"Text": "a:1.0"']
+    )
     body = '{"result": {"Questions": {"QID1": {' + question + "}}}}"
     leaves = jobs.question_leaves(spark, write_tables(tmp_path, survey_definitions=[("SV_1", day(0), body)]))
     assert_same_rows(leaves.select("leaf_no", "leaf_value"), enumerate([*numbers, listed, "a:1.0"]))

@@ -24,7 +24,10 @@ def exports_of(names, responses, survey="SV_1"):
     columns = [(name, name) for name in ("ResponseID", *names)]
 
     def records(side):
-        return ([f"R_{at}", *(cell[side] if isinstance(cell, tuple) else cell for cell in cells)] for at, cells in enumerate(responses, 1))
+        return (
+            [f"R_{at}", *(cell[side] if isinstance(cell, tuple) else cell for cell in cells)]
+            for at, cells in enumerate(responses, 1)
+        )
 
     return as_rows(survey, True, export(columns, *records(0))) + as_rows(survey, False, export(columns, *records(1)))
 
@@ -34,7 +37,9 @@ def report(spark, tmp_path):
     """Run a job on one survey, and leave out the survey's id."""
 
     def run(job, body, names, *responses):
-        data = write_tables(tmp_path, survey_definitions=[("SV_1", day(0), body)], export_rows=exports_of(names, responses))
+        data = write_tables(
+            tmp_path, survey_definitions=[("SV_1", day(0), body)], export_rows=exports_of(names, responses)
+        )
         return job(spark, data).drop("SurveyID")
 
     return run
@@ -62,7 +67,9 @@ def test_number_rules(report):
 def test_recoded_choices(report):
     recoded = {**SINGLE, "Choices": options("A", "<b>B</b>", "C", None), "RecodeValues": {"1": "1.50", "2": 7, "3": 7}}
     body = with_numbers(definition({"QID1": recoded, "QID2": {**SINGLE, "Choices": options("Unasked")}}), "1.50")
-    found = report(reports.recoded_choice_counts, body, ["QID1", "2_QID1"], ["1.50", "1.50"], [("C", "7"), "1.5"], ["4", "1"])
+    found = report(
+        reports.recoded_choice_counts, body, ["QID1", "2_QID1"], ["1.50", "1.50"], [("C", "7"), "1.5"], ["4", "1"]
+    )
     expected = [
         ("QID1", "1", "1.50", "A", 2, 0.5),
         ("QID1", "2", "7", "B", 1, 0.25),
@@ -74,16 +81,25 @@ def test_recoded_choices(report):
 
 
 def test_matrix_scales(report):
-    grid = {**MATRIX, "Choices": options("Price", "Speed"), "Answers": options("Low", "High"), "RecodeValues": {"1": "1.50"}}
+    grid = {
+        **MATRIX, "Choices": options("Price", "Speed"), "Answers": options("Low", "High"), "RecodeValues": {"1": "1.50"}
+    }
     body = with_numbers(definition({"QID1": grid}), "1.50")
     found = report(reports.matrix_scale_counts, body, ["QID1-1", "QID1-2"], ["1.50", ""], ["1.50", "1"], ["2", "N/A"])
-    expected = [("1", "1", "Low", 2, 2 / 3), ("1", "2", "High", 1, 1 / 3), ("2", "1", "Low", 0, None), ("2", "2", "High", 0, None)]
+    expected = [
+        ("1", "1", "Low", 2, 2 / 3),
+        ("1", "2", "High", 1, 1 / 3),
+        ("2", "1", "Low", 0, None),
+        ("2", "2", "High", 0, None),
+    ]
     assert_same_rows(found.drop("question_id"), expected)
 
 
 def test_reach_of_ticked_choices(report):
     body = definition({"QID1": {"QuestionType": "MC", "Selector": "MAVR"}})
-    found = report(reports.multi_select_reach, body, ["QID1", "QID1-2"], ["2,10,2", "1"], ["", "1"], ["3", "0"], ["", "0"])
+    found = report(
+        reports.multi_select_reach, body, ["QID1", "QID1-2"], ["2,10,2", "1"], ["", "1"], ["3", "0"], ["", "0"]
+    )
     expected = [
         ("10", "10", 1, 1, 3, 1 / 3),
         ("10", "2", 1, 2, 3, 2 / 3),
@@ -98,7 +114,9 @@ def test_reach_of_ticked_choices(report):
 def test_banners(report):
     fields = [{"Field": name, "Type": "Custom"} for name in ("area", "unexported")]
     body = definition({"QID1": SINGLE}, flow=[{"FlowID": "FL_1", "Type": "EmbeddedData", "EmbeddedData": fields}])
-    found = report(reports.banner_tables, body, ["area", "QID1"], ["North", "Yes"], [" north ", "No"], [" ", "Yes"], ["South", ""])
+    found = report(
+        reports.banner_tables, body, ["area", "QID1"], ["North", "Yes"], [" north ", "No"], [" ", "Yes"], ["South", ""]
+    )
     expected = [
         ("(all)", "(all)", "Yes", 2, 3, 2 / 3),
         ("(all)", "(all)", "No", 1, 3, 1 / 3),
@@ -120,7 +138,9 @@ def test_associations(report):
 def test_reliability(report):
     body = definition(dict.fromkeys(["QID1", "QID2", "QID3"], MATRIX))
     names = ["QID1-1", "QID1-2", "QID2-1", "QID2-2", "QID3-1"]
-    found = report(reports.scale_reliability, body, names, "11131", "23222", "32313", ["5", ("N/A", "99"), "", "1", "4"])
+    found = report(
+        reports.scale_reliability, body, names, "11131", "23222", "32313", ["5", ("N/A", "99"), "", "1", "4"]
+    )
     assert_same_rows(found, [("QID1", 2, 3, 2 * (1 - 2 / 3)), ("QID2", 2, 3, None)])
 
 
@@ -156,12 +176,21 @@ def test_routing(report):
     def selected(choice, operator="Selected"):
         return {"Operator": operator, "ChoiceLocator": f"q://QID1/SelectableChoice/{choice}", "Note": {"by": "Ann"}}
 
-    logic = {"0": {"0": selected(1), "1": [[selected(3)]], "2": selected(2, "NotSelected"), "3": json.dumps(selected(2))}}
+    logic = {
+        "0": {"0": selected(1), "1": [[selected(3)]], "2": selected(2, "NotSelected"), "3": json.dumps(selected(2))}
+    }
     questions = {
         "QID1": {**SINGLE, "Choices": options("A", "B", "C"), "RecodeValues": {"1": "2", "2": "1"}},
         "QID2": {"DisplayLogic": logic, "Validation": {"Settings": {"ForceResponse": "ON"}}},
     }
-    rows = [["True", "2", "x"], ["True", "3", ""], ["False", "2", ""], ["True", "1", "x"], ["True", "", ""], ["True", ("A", ""), "x"]]
+    rows = [
+        ["True", "2", "x"],
+        ["True", "3", ""],
+        ["False", "2", ""],
+        ["True", "1", "x"],
+        ["True", "", ""],
+        ["True", ("A", ""), "x"],
+    ]
     found = report(quality.routing_check, definition(questions), ["Finished", "QID1", "QID2", "QID9"], *rows)
     expected = [
         ("R_1", True, True, None),
@@ -187,11 +216,21 @@ def test_identities_follow_chains_but_never_match_a_reference_with_an_address(sp
 
 def test_catalog_history(spark, tmp_path):
     def page(page_id, days, *names):
-        return page_id, 1, "list", day(days), listing({"name": "No id"}, *({"id": "SV_1", "name": name} for name in names))
+        return page_id, 1, "list", day(days), listing(
+            {"name": "No id"}, *({"id": "SV_1", "name": name} for name in names)
+        )
 
     pages = [page(9, 0, "A", "A"), page(2, 1, "B"), page(1, 1, "A"), page(3, 2, "A", None), page(4, 3, None)]
-    expected = [(1, "A", day(0), day(1), 3), (2, "B", day(1), day(2), 1), (3, "A", day(2), day(2), 1), (4, None, day(2), None, 2)]
-    assert_same_rows(catalog.catalog_history(spark, write_tables(tmp_path, catalog_pages=pages)).drop("SurveyID", "IsActive"), expected)
+    expected = [
+        (1, "A", day(0), day(1), 3),
+        (2, "B", day(1), day(2), 1),
+        (3, "A", day(2), day(2), 1),
+        (4, None, day(2), None, 2),
+    ]
+    assert_same_rows(
+        catalog.catalog_history(spark, write_tables(tmp_path, catalog_pages=pages)).drop("SurveyID", "IsActive"),
+        expected,
+    )
 
 
 def test_codebook_changes(spark, tmp_path):
@@ -210,7 +249,9 @@ def test_codebook_changes(spark, tmp_path):
         (2, "QID4", "removed", "Gone", None),
         (2, "QID5", "added", None, "Added"),
     ]
-    found = questionnaires.codebook_changes(spark, data).select("version_no", "CQID", "change", "old_question", "new_question")
+    found = questionnaires.codebook_changes(spark, data).select(
+        "version_no", "CQID", "change", "old_question", "new_question"
+    )
     assert_same_rows(found, expected)
 
 
@@ -234,7 +275,10 @@ def test_definition_issues(spark, tmp_path):
         "unknown_block": "key",
         "repeated_tag": "Q",
     }
-    expected = [*(("faulty", *issue) for issue in issues.items()), *((f"broken{at}", "unreadable", "") for at in range(len(broken)))]
+    expected = [
+        *(("faulty", *issue) for issue in issues.items()),
+        *((f"broken{at}", "unreadable", "") for at in range(len(broken))),
+    ]
     assert_same_rows(questionnaires.definition_validation(spark, data), expected)
 
 

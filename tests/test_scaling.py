@@ -142,7 +142,7 @@ def test_components_of_a_long_chain_a_hub_and_a_ring_are_named_by_their_smallest
 def test_the_pairs_of_a_flooded_response_id_are_spread_over_all_tasks(spark):
     columns = [("ResponseID", "id"), ("Q1", "QID1")]
     labels = export(columns, ["R_1", "once"], *(["R_hot", f"label {n}"] for n in range(1_000)))
-    codes = export([*columns, ("Late", "x")], ["R_1", "1", "2"], *(["R_hot", str(n), str(n)] for n in range(1_000)))
+    codes = export([*columns, ("Late", "x")], ["R_1", "1", "-1"], *(["R_hot", str(n), str(n)] for n in range(1_000)))
     rows = as_rows("SV_1", True, labels) + as_rows("SV_1", False, codes)
     long = responses_long(open_exports(raw_frame(spark, "export_rows", rows + rows[:200])))
     found = long.select("QRecode", "NumRespAnswer", "TxtRespAnswer", F.spark_partition_id().alias("task")).toPandas()

@@ -137,9 +137,16 @@ def test_tense_is_ignored_but_not_order_and_rephrasings_need_several_votes(spark
         "How satisfied are you with the invoice?",
         "Is tea better than coffee?",
         "Is coffee better than tea?",
-        *(wording.format(thing) for wording in ("Describe the {}.", "Which answer fits the {} best?", "Skip the {}?") for thing in things),
+        *(
+            wording.format(thing)
+            for wording in ("Describe the {}.", "Which answer fits the {} best?", "Skip the {}?")
+            for thing in things
+        ),
+    ]
+    judged = [
+        *((f"Describe the {thing}.", f"Which answer fits the {thing} best?") for thing in things[:3]),
+        ("Describe the app.", "Skip the app?"),
     ]
-    judged = [*((f"Describe the {thing}.", f"Which answer fits the {thing} best?") for thing in things[:3]), ("Describe the app.", "Skip the app?")]
     data = write_tables(
         tmp_path,
         survey_definitions=[(text, day(0), definition({"QID1": asking(text)})) for text in texts],
@@ -171,7 +178,11 @@ def test_groups_agree_with_judgements_that_were_not_learned_from(spark, sample_d
     group_of = dict(zip(zip(groups.SurveyID, groups.version_no, groups.CQID), groups.choice_group))
     group_of |= dict(zip(zip(groups.SurveyID, groups.version_no, groups.QID), groups.question_group))
     held_out = [
-        (group_of.get((row.survey_a, row.version_a, row.item_a)), group_of.get((row.survey_b, row.version_b, row.item_b)), row.is_same)
+        (
+            group_of.get((row.survey_a, row.version_a, row.item_a)),
+            group_of.get((row.survey_b, row.version_b, row.item_b)),
+            row.is_same,
+        )
         for row in judgements.filter("judgement_id % 4 = 0").dropna().collect()
     ]
     assert np.mean([(a == b) == is_same for a, b, is_same in held_out if a and b]) >= 0.88
@@ -179,10 +190,14 @@ def test_groups_agree_with_judgements_that_were_not_learned_from(spark, sample_d
 
 def test_the_trend_pools_repaired_picks_by_the_groups_of_their_version(spark, odd_dir):
     picks = sql_table(odd_dir, "repaired_answer_keys").to_pandas().dropna(subset="option_id")
-    settings = sql_table(odd_dir, "question_settings").to_pandas().query("QuestionType == 'MC' and Selector in ('SAVR', 'SAHR', 'DL')")
+    settings = sql_table(odd_dir, "question_settings").to_pandas().query(
+        "QuestionType == 'MC' and Selector in ('SAVR', 'SAHR', 'DL')"
+    )
     facts = sql_table(odd_dir, "respondent_facts").to_pandas().dropna(subset="ended_at")
     fetched = sql_table(odd_dir, "definition_versions").to_pandas().groupby("SurveyID").fetched_at.agg(list)
-    facts["version_no"] = [max(1, sum(at <= row.started_at for at in fetched.get(row.SurveyID, []))) for row in facts.itertuples()]
+    facts["version_no"] = [
+        max(1, sum(at <= row.started_at for at in fetched.get(row.SurveyID, []))) for row in facts.itertuples()
+    ]
     rows = (
         picks.drop(columns="CQID")
         .rename(columns={"question_id": "QID", "repaired_key": "CQID"})
