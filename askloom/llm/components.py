@@ -49,7 +49,8 @@ def as_stars(links: Iterable[np.ndarray], seed: int = 0, at_once: int = LINKS_PE
 
 def _task_roots(seed: int, at_once: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for node, root in as_stars((np.stack((batch["a"], batch["b"])) for batch in batches), seed, at_once):
-        yield pa.record_batch({"node": node, "root": root, "rank": (scrambled(root.view(np.uint64), seed) >> 1).view(np.int64)})
+        rank = scrambled(root.view(np.uint64), seed) >> 1
+        yield pa.record_batch({"node": node, "root": root, "rank": rank.view(np.int64)})
 
 
 def linked_groups(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
@@ -61,7 +62,9 @@ def linked_groups(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> Dat
     links, passes = saved(links), []
     while (left := links.count()) or not passes:
         shares = links.coalesce(max(1, -(-left // links_per_task)))
-        stars = saved(shares.mapInArrow(partial(_task_roots, len(passes), links_per_task), "node long, root long, rank long"))
+        stars = saved(
+            shares.mapInArrow(partial(_task_roots, len(passes), links_per_task), "node long, root long, rank long")
+        )
         merges = saved(stars.groupBy("node").agg(F.min_by("root", "rank").alias("root")))
         rivals = lookup_join(stars.select("node", F.col("root").alias("a")), merges.toDF("node", "b"), ["node"])
         links = saved(rivals.filter("a != b").select("a", "b").distinct())

@@ -55,11 +55,12 @@ class Archive:
         Each payload is hashed again, and the job fails on one that is lost or altered. Spark can split
         the join where very many headers share a payload.
         """
-        address = F.col("address")
+        address, payload = F.col("address"), F.col("payload")
         joined = self.headers.filter(address.isNotNull()).join(self.payloads, "address", "left")
         damaged = F.raise_error(F.concat(F.lit("Payload lost or altered: "), F.hex(address)))
-        verified = joined.withColumn("payload", F.when(_address(F.col("payload")) == address, F.col("payload")).otherwise(damaged))
-        return verified.unionByName(self.headers.filter(address.isNull()).withColumn("payload", F.lit(b""))).drop("address")
+        verified = joined.withColumn("payload", F.when(_address(payload) == address, payload).otherwise(damaged))
+        empty = self.headers.filter(address.isNull()).withColumn("payload", F.lit(b""))
+        return verified.unionByName(empty).drop("address")
 
 
 def _distinct_payloads(rows: DataFrame, payload: Column) -> DataFrame:
@@ -116,7 +117,9 @@ def archive_pages(
     revisits = (F.col("record_id") != F.col("original.record_id")) & (F.col("size") >= min_revisit_bytes)
     stored_bytes = F.when(revisits, 0).otherwise(F.col("size"))
     date = (captured_at or datetime.now(UTC)).strftime("%Y-%m-%dT%H:%M:%SZ")
-    http = header_lines("HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8", "Content-Length": F.col("size")})
+    http = header_lines(
+        "HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8", "Content-Length": F.col("size")}
+    )
     fields = {
         "WARC-Type": F.when(revisits, "revisit").otherwise("response"),
         "WARC-Record-ID": F.col("record_id"),
@@ -152,7 +155,9 @@ def list_captures(records: DataFrame) -> DataFrame:
         "declared": "WARC-Payload-Digest",
     }
     fields = [header_field(F.col("head"), field).alias(name) for name, field in names.items()]
-    read = saved(records.select(*fields, F.length("payload").cast("long").alias("size"), F.sha1("payload").alias("sha1")))
+    read = saved(
+        records.select(*fields, F.length("payload").cast("long").alias("size"), F.sha1("payload").alias("sha1"))
+    )
     responses, revisits = read.filter("record_type = 'response'"), read.filter("record_type = 'revisit'")
     found = F.min(F.struct(F.col("page_id").alias("refers_to"), "size", "sha1")).alias("found")
     originals = responses.groupBy(F.col("record_id").alias("original_id")).agg(found).select("original_id", "found.*")

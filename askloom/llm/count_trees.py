@@ -147,8 +147,8 @@ def with_edits(counted: DataFrame, edit_log: DataFrame, key: str = "doc_id") ->
     Edits are ordered by those columns, and identical rows count once. A document without edits, or
     with a null key, gets null. One document's edits must fit in a row, as its text does.
     """
-    entries = edit_log.select(key, F.struct("edit_no", F.struct("start", "deleted", "inserted").alias("edit")).alias("e"))
-    in_order = entries.groupBy(key).agg(F.sort_array(F.collect_set("e"))["edit"].alias("edits"))
+    entry = F.struct("edit_no", F.struct("start", "deleted", "inserted").alias("edit"))
+    in_order = edit_log.groupBy(key).agg(F.sort_array(F.collect_set(entry))["edit"].alias("edits"))
     return lookup_join(counted.drop("edits"), in_order, [key], "left")
 
 
@@ -174,7 +174,9 @@ def apply_edits(
         def follow(texts: pa.Array, trees: pa.Array, edits: pa.Array) -> dict[str, object]:
             before = texts.to_pylist()
             rows = zip(before, trees.to_pylist(), edits.to_pylist())
-            after, mended, encoded = zip(*(counter.follow(old or "", tree, changes or []) for old, tree, changes in rows))
+            after, mended, encoded = zip(
+                *(counter.follow(old or "", tree, changes or []) for old, tree, changes in rows)
+            )
             after = [new if new or old is not None else None for old, new in zip(before, after)]
             return {text: after, **_tree_columns(mended), "n_encoded_chars": encoded}
 

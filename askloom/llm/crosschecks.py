@@ -1,4 +1,4 @@
-"""A second statement of some corpus jobs' results, as plain SQL for DuckDB. It takes the obvious route, however slow."""
+"""A second statement of some corpus jobs' results, as plain SQL for DuckDB."""
 
 _WORDS = r"SELECT doc_id, text, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents"
 
@@ -50,7 +50,8 @@ WITH grouped AS (
 )
 SELECT page_id, strlen(payload) AS payload_bytes,
        array_to_string(list_transform(range(1, 160, 5),
-           lambda place: 'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[('0b' || bits[place:place + 4])::INT + 1]), '') AS payload_digest,
+           lambda place: 'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[('0b' || bits[place:place + 4])::INT + 1]
+       ), '') AS payload_digest,
        if(page_id = first_id, 'response', 'revisit') AS record_type, nullif(first_id, page_id) AS refers_to,
        coalesce(nullif(regexp_replace(url, '[\x00-\x20\x7F]', '%20', 'g'), ''), 'about:blank') AS url,
        true AS digest_matches

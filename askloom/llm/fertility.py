@@ -225,7 +225,8 @@ def apply_bands(measured: DataFrame, bands: DataFrame, language: str | None = "l
     limits = [name for name in bands.columns if name != "band"]
     banded = measured.withColumn("band", F.coalesce(*_band_names(language))).drop(*limits)
     excess = F.col("chars_per_token") - F.col("usual_chars_per_token")
-    leeway = F.col("chars_per_token_leeway") * F.sqrt(F.greatest(F.try_divide(F.lit(STEADY_WORDS), "n_words"), F.lit(1)))
+    shortness = F.greatest(F.try_divide(F.lit(STEADY_WORDS), "n_words"), F.lit(1))
+    leeway = F.col("chars_per_token_leeway") * F.sqrt(shortness)
     rejected_by = (
         F.when(F.col("base_failed"), "base_rules")
         .when(F.col("script") == "None", "no_letters")

@@ -69,7 +69,9 @@ def quality_scores(spark: SparkSession, data_dir: str, threshold: float = 0.3) -
     docs, held_out = read_documents(spark, data_dir).select("doc_id", "text"), _in_fold(0, 5)
     network = fit_quality_network(docs, read_corpus_table(spark, data_dir, "labels").filter(~held_out))
     predicted = (F.col("score") >= threshold).cast("int")
-    return score_quality(docs, network).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    return score_quality(docs, network).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
 
 
 def page_captures(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

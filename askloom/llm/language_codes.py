@@ -122,7 +122,9 @@ def fit_language_code(docs: DataFrame, language: str = "lang", text: str = "text
     languages, counts = _sum_by_language(examples, _bucket_tally, 1 << BUCKET_BITS)
     shares, words = counts / counts.sum(axis=1, keepdims=True), codewords(len(languages))
     plus, minus = (shares.T @ (side / side.sum(axis=0)).astype(np.float32) for side in (words > 0, words < 0))
-    code = LanguageCode(languages, words, np.log((plus + _UNSEEN_SHARE) / (minus + _UNSEEN_SHARE)), np.ones(words.shape))
+    code = LanguageCode(
+        languages, words, np.log((plus + _UNSEEN_SHARE) / (minus + _UNSEEN_SHARE)), np.ones(words.shape)
+    )
     if not words.size:
         return code
     _, votes = _sum_by_language(examples, partial(_vote_tally, code), words.shape[1] + 1)

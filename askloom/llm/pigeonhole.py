@@ -142,7 +142,8 @@ def _summed(fingerprints: DataFrame, tally: Callable[[np.ndarray], np.ndarray])
         slots = np.flatnonzero(counts)
         yield pa.record_batch({"slot": slots, "n": counts[slots]})
 
-    sums = fingerprints.mapInArrow(partial_sums, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    parts = fingerprints.mapInArrow(partial_sums, "slot long, n long")
+    sums = parts.groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
     totals = tally(np.zeros((0, BITS), np.int64))
     totals.flat[sums["slot"].to_numpy()] = sums["n"].to_numpy()
     return totals
@@ -186,7 +187,8 @@ def _entries(plan: SearchPlan, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
             values = _projected(bit_matrix, bits)
             yield rows(part, values, fingerprints, False)
             for distance in range(thresholds[:, part].max(initial=-1) + 1):
-                flips, probing = np.array(_flips(len(bits), distance), np.int64), np.flatnonzero(thresholds[:, part] >= distance)
+                flips = np.array(_flips(len(bits), distance), np.int64)
+                probing = np.flatnonzero(thresholds[:, part] >= distance)
                 for some in np.array_split(probing, 1 + len(probing) * len(flips) // _AT_ONCE):
                     yield rows(part, (values[some, None] ^ flips).ravel(), fingerprints[some].repeat(len(flips)), True)
 

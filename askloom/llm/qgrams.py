@@ -63,11 +63,15 @@ class PassageIndex:
         return hashes >> 32 - self.bucket_bits
 
     def _bands(self, texts: Folded) -> np.ndarray:
-        """The bands in which some k + 1 neighbouring diagonals hold enough shared q-grams, as packed keys."""
+        """The bands in which some k + 1 neighbouring diagonals hold enough shared q-grams.
+
+        Text, passage and diagonal are packed into one number, so that sorting brings a band's hits together.
+        """
         buckets = self._buckets(texts.points)
         places = np.flatnonzero(self.occupied.take(buckets))
         sizes, firsts = self.sizes.take(buckets[places]), self.firsts.take(buckets[places])
-        origins = places + (owners_of(np.diff(np.searchsorted(places, texts.offsets))) * len(self.lengths) << _DIAGONAL_BITS)
+        owners = owners_of(np.diff(np.searchsorted(places, texts.offsets)))
+        origins = places + (owners * len(self.lengths) << _DIAGONAL_BITS)
         bands = [np.zeros(0, np.int64)]
         for part in bounded_slices(sizes, _HITS_AT_ONCE):
             part = slice(part.start, np.searchsorted(places, places[part.stop - 1] + self.reach))
@@ -93,8 +97,8 @@ class PassageIndex:
         found = texts.points.take(places, mode="clip") * inside
         sought = self.points.take(self.offsets[passage, None] + np.arange(lengths.max()), mode="clip")
 
-        columns = np.arange(width, dtype=np.int32)
-        row, last_rows, edit = np.tile(columns, (len(bands), 1)), np.empty((len(bands), width), np.int32), np.int32(width)
+        columns, edit = np.arange(width, dtype=np.int32), np.int32(width)
+        row, last_rows = np.tile(columns, (len(bands), 1)), np.empty((len(bands), width), np.int32)
         for done in range(lengths.max()):
             above, row = row, row + (found[:, done : done + width] != sought[:, done, None]) * edit
             np.minimum(row[:, :-1], above[:, 1:] + edit, out=row[:, :-1])

@@ -15,7 +15,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from askloom.llm.arrays import offsets_of, owners_of, ranges
+from askloom.llm.arrays import offsets_of, owners_of
 from askloom.llm.tasks import valid_text, with_computed
 from askloom.llm.texts import as_bytes
 

@@ -47,7 +47,9 @@ def quoted_passages(messages: DataFrame) -> DataFrame:
         return F.concat(F.when(goes_on, "").otherwise(F.concat(F.lit("\n"), line["level"])), F.lit(" "), line["body"])
 
     others, lines = [name for name in messages.columns if name != "text"], F.col("lines")
-    split = messages.select(*others, F.transform(F.split(_without_attributions(F.col("text")), "\n"), parsed).alias("lines"))
+    split = messages.select(
+        *others, F.transform(F.split(_without_attributions(F.col("text")), "\n"), parsed).alias("lines")
+    )
     joined = F.array_join(F.zip_with(lines, F.array_prepend(lines, F.lit(None)), unwrapped), "")
     paragraphs = split.select(*others, F.explode(F.split(F.substr(joined, F.lit(2)), "\n")).alias("paragraph"))
     level, body = (F.split("paragraph", " ", 2)[part] for part in (0, 1))
@@ -139,7 +141,9 @@ def format_conversations(turns: DataFrame, turns_per_part: int = 64, template: s
     """
     line = F.format_string(template, F.coalesce(F.col("role").cast("string"), F.lit("unknown")), "text")
     parts = turns.groupBy("conversation_id", F.floor(F.col("turn") / turns_per_part).alias("part"))
-    gathered = parts.agg(F.sort_array(F.collect_list(F.struct("turn", "message_id", "parent_id", line.alias("line")))).alias("turns"))
+    gathered = parts.agg(
+        F.sort_array(F.collect_list(F.struct("turn", "message_id", "parent_id", line.alias("line")))).alias("turns")
+    )
     return gathered.select(
         "conversation_id",
         "part",

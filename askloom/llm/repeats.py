@@ -74,7 +74,9 @@ def _windows(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
         owners = owners_of(batch["spans"].value_lengths().to_numpy()).repeat(counts)
         digests = _digests(words, words.first[owners] + starts, words.first[owners] + starts + window)
         firsts, counts = runs(*digests, owners, starts - np.arange(len(starts)))
-        yield pa.record_batch(_span_columns(batch, owners[firsts], starts[firsts], counts, digests.take(firsts, axis=1)))
+        yield pa.record_batch(
+            _span_columns(batch, owners[firsts], starts[firsts], counts, digests.take(firsts, axis=1))
+        )
 
 
 def _by_document(spans: DataFrame) -> DataFrame:

@@ -45,11 +45,18 @@ def test_foreign_records_come_back_byte_for_byte_and_payloads_are_stored_once(sp
 
 def test_damaged_files_give_their_sound_records_and_a_fault(spark, tmp_path):
     # Deliberately corrupted.
-    files = {"cut": RECORDS[0] + RECORDS[1][:-9], "text": b"hello", "headless": b"WARC/1.1\r\n", "gzip": gzip.compress(RECORDS[0])[:30]}
+    files = {
+        "cut": RECORDS[0] + RECORDS[1][:-9],
+        "text": b"hello",
+        "headless": b"WARC/1.1\r\n",
+        "gzip": gzip.compress(RECORDS[0])[:30],
+    }
     for name, content in files.items():
         (tmp_path / name).write_bytes(content)
     rows = read_warc(spark, str(tmp_path)).select(F.substring_index("file", "/", -1), "record_no", F.isnotnull("fault"))
-    assert_same_rows(rows, [("cut", 0, False), ("cut", 1, True), ("text", 0, True), ("headless", 0, True), ("gzip", 0, True)])
+    assert_same_rows(
+        rows, [("cut", 0, False), ("cut", 1, True), ("text", 0, True), ("headless", 0, True), ("gzip", 0, True)]
+    )
 
 
 def test_altered_lost_and_colliding_payloads_are_refused(spark, tmp_path):
@@ -72,7 +79,15 @@ def test_captures_agree_with_sql(spark, sample_dir, tmp_path):
 
 def test_small_payloads_odd_keys_and_clashing_columns(spark):
     rows = [(1, "ab"), (2, "ab"), (None, "abc"), (4, "abc"), (4, "abc"), (5, "abc")]
-    pages = frame(spark, [(key, "u", html, "clash") for key, html in rows], "page_id int, url string, html string, address string")
+    pages = frame(
+        spark, [(key, "u", html, "clash") for key, html in rows], "page_id int, url string, html string, address string"
+    )
     captures = list_captures(archive_pages(pages, min_revisit_bytes=3).records())
-    expected = [("1", "response", None), ("2", "response", None), ("4", "response", None), (None, "revisit", "4"), ("5", "revisit", "4")]
+    expected = [
+        ("1", "response", None),
+        ("2", "response", None),
+        ("4", "response", None),
+        (None, "revisit", "4"),
+        ("5", "revisit", "4"),
+    ]
     assert_same_rows(captures.select("page_id", "record_type", "refers_to"), expected)

@@ -12,7 +12,9 @@ from tests.llm.support import ODD_TEXTS, by_id, numbered, prose
 from tests.support import assert_same_rows, frame
 
 ENCODE = byte_encoder(byte_ranks(read_vocabulary(BYTE_RANKS)))
-FRAGMENTS = st.lists(st.sampled_from([*"ab1 \n\t.,'é日。 \x1c", "'s", "'ll", "  ", "the", "ing", "🙂"]), max_size=30).map("".join)
+FRAGMENTS = st.lists(
+    st.sampled_from([*"ab1 \n\t.,'é日。 \x1c", "'s", "'ll", "  ", "the", "ing", "🙂"]), max_size=30
+).map("".join)
 LOG = "doc_id bigint, edit_no int, start int, deleted int, inserted string"
 
 
@@ -47,7 +49,9 @@ def test_a_log_is_applied_in_order_and_little_is_encoded_again(spark):
     counted = count_tokens(numbered(spark, [long, "we", None, None, "untouched"]))
     rows = by_id(apply_edits(with_edits(counted, frame(spark, log, LOG))))
     first = long[:10] + "new " + long[10:]
-    assert [row["text"] for row in rows] == [first[:70_000] + "ing, twice" + first[70_005:], "we'll", "born", None, "untouched"]
+    assert [row["text"] for row in rows] == [
+        first[:70_000] + "ing, twice" + first[70_005:], "we'll", "born", None, "untouched"
+    ]
     assert [row["n_tokens"] for row in rows] == [len(ENCODE(row["text"] or "")) for row in rows]
     assert 0 < rows[0]["n_encoded_chars"] < 600 and rows[4]["n_encoded_chars"] == 0
 

@@ -42,14 +42,19 @@ def test_the_filter_loses_no_match_and_distances_are_exact(monkeypatch, alphabet
         return "".join(rng.choices(alphabet, k=rng.randint(least, most)))
 
     items = [noise(q, 140) for _ in range(12)]
-    texts = [noise(0, 3) * rng.randint(0, 20) + edited(rng, item, rng.randint(0, len(item) // 4), alphabet) + noise(0, 9) for item in items * 15]
+    texts = [
+        noise(0, 3) * rng.randint(0, 20) + edited(rng, item, rng.randint(0, len(item) // 4), alphabet) + noise(0, 9)
+        for item in items * 15
+    ]
     index, folded = qgrams.PassageIndex([code_points(item) for item in items], error_rate, q), Folded.of(texts, "L")
     found = {}
     for matches in index.search(folded):
         for text, item, edits in zip(*matches[:3]):
             found[text, item] = min(edits, found.get((text, item), edits))
     distances = {
-        (text, item): fewest_edits(code_points(items[item]), points) for text, points in enumerate(folded.each()) for item in range(len(items))
+        (text, item): fewest_edits(
+            code_points(items[item]), points
+        ) for text, points in enumerate(folded.each()) for item in range(len(items))
     }
     assert found == {pair: edits for pair, edits in distances.items() if edits <= index.budgets[pair[1]]}
     assert len(found) > 50
@@ -68,15 +73,25 @@ def test_reworded_and_buried_quotes_are_found_where_they_stand(spark):
         QUESTION[40:],
         *ODD_TEXTS,
     ]
-    items = frame(spark, [(1, QUESTION), (1, QUESTION), (2, long_item), (3, "Two Words"), (4, None), (5, "?" * 40)], ITEMS)
+    items = frame(
+        spark, [(1, QUESTION), (1, QUESTION), (2, long_item), (3, "Two Words"), (4, None), (5, "?" * 40)], ITEMS
+    )
     leaks = find_leaks(numbered(spark, texts), items, block_chars=1_000)
-    assert_same_rows(leaks.select("doc_id", "item_id", "edits"), [(0, 1, 0), (1, 1, 0), (2, 1, 2), (3, 1, 0), (4, 2, 0)])
-    assert {texts[row.doc_id][row.start : row.stop] for row in leaks.filter("doc_id IN (0, 3)").collect()} == {QUESTION[:-1]}
+    assert_same_rows(
+        leaks.select("doc_id", "item_id", "edits"), [(0, 1, 0), (1, 1, 0), (2, 1, 2), (3, 1, 0), (4, 2, 0)]
+    )
+    assert {
+        texts[row.doc_id][row.start : row.stop] for row in leaks.filter("doc_id IN (0, 3)").collect()
+    } == {QUESTION[:-1]}
 
 
 def test_odd_keys_clashing_columns_and_an_empty_benchmark(spark):
     clean = [(2, "clean", 9, "x")] * 2
-    docs = frame(spark, [(None, QUESTION, 9, "x"), *[(1, QUESTION, 9, "x")] * 2, *clean], "doc_id int, text string, item_id int, edits string")
+    docs = frame(
+        spark,
+        [(None, QUESTION, 9, "x"), *[(1, QUESTION, 9, "x")] * 2, *clean],
+        "doc_id int, text string, item_id int, edits string",
+    )
     leaks = find_leaks(docs, frame(spark, [(None, QUESTION)], ITEMS))
     assert_same_rows(leaks.select("doc_id", "item_id"), [(None, None), (1, None)])
     assert_same_rows(drop_leaking(docs, leaks), clean)

@@ -20,7 +20,9 @@ def test_base_counts_agree_with_sql(spark, tmp_path):
     rng = Random(0)
     eight = "a b c d e f g h"
     few_words = [" ".join(rng.choices("ab", k=rng.randint(7, 60))) for _ in range(60)]
-    texts = [*ODD_TEXTS, *few_words, eight, eight, f"{eight} {prose(rng, 37)} {eight}", f"{eight} {prose(rng, 38)} {eight}"]
+    texts = [
+        *ODD_TEXTS, *few_words, eight, eight, f"{eight} {prose(rng, 37)} {eight}", f"{eight} {prose(rng, 38)} {eight}"
+    ]
     data = write_corpus(tmp_path, documents=as_documents(texts))
     expected = sql_result(data, BASE_COUNTS_SQL)
     assert_same_rows(fertility_verdicts(spark, data).select(expected.column_names), expected)
@@ -45,7 +47,9 @@ def test_each_language_or_script_has_its_own_band(spark):
     usual = [(language, prose(rng, 300, language)) for language in ("west", "east") for _ in range(40)]
     unusual = {
         "short_tokens": ("west", " ".join("".join(rng.choices("qxzjQXZJ0123456789", k=7)) for _ in range(300))),
-        "byte_fallback": ("west", " ".join("".join(chr(rng.randint(0x1401, 0x1600)) for _ in range(4)) for _ in range(300))),
+        "byte_fallback": (
+            "west", " ".join("".join(chr(rng.randint(0x1401, 0x1600)) for _ in range(4)) for _ in range(300))
+        ),
         "low_entropy": ("west", " ".join(rng.choices(["th", "er", "ing", "ed"], k=300))),
         "no_letters": ("west", " ".join(map(str, range(300)))),
         "base_rules": ("west", "too short"),
@@ -60,7 +64,11 @@ def test_each_language_or_script_has_its_own_band(spark):
 
 
 def test_clashing_columns_are_replaced_and_repeated_rows_stay(spark):
-    docs = frame(spark, [(None, "a b", "x", "y", "z")] * 2, "doc_id bigint, text string, n_words string, KEPT string, band string")
+    docs = frame(
+        spark,
+        [(None, "a b", "x", "y", "z")] * 2,
+        "doc_id bigint, text string, n_words string, KEPT string, band string",
+    )
     measured = measure_fertility(docs)
     judged = apply_bands(measured, fit_bands(measured, None), None)
     assert_same_rows(judged.select("doc_id", "n_words", "kept", "band"), [(None, 2, False, "script:Latin")] * 2)

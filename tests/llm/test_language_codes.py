@@ -18,8 +18,12 @@ EXAMPLES = "lang string, text string"
 @pytest.fixture(scope="module")
 def code(spark):
     rng = Random(0)
-    rows = [(language, prose(rng, 80, language)) for language in SYLLABLES for _ in range(200 if language == "west" else 8)]
-    return fit_language_code(frame(spark, [*rows, (None, "unlabelled"), ("mute", None), ("mute", "123")], EXAMPLES).repartition(3))
+    rows = [
+        (language, prose(rng, 80, language)) for language in SYLLABLES for _ in range(200 if language == "west" else 8)
+    ]
+    return fit_language_code(
+        frame(spark, [*rows, (None, "unlabelled"), ("mute", None), ("mute", "123")], EXAMPLES).repartition(3)
+    )
 
 
 @pytest.mark.parametrize("n_languages", [2, 3, 4, 5, 6, 7, 16, 17, 100])
@@ -52,7 +56,10 @@ def test_new_texts_get_their_language_however_rare_it_was(spark, code):
 
 def test_the_whole_text_decides_and_an_even_mixture_is_ambiguous(spark, code):
     rng = Random(2)
-    texts = [f"{prose(rng, 2_000, 'east')} {prose(rng, 200_000, 'lake')}", f"{prose(rng, 300, 'east')} {prose(rng, 300, 'isle')}"]
+    texts = [
+        f"{prose(rng, 2_000, 'east')} {prose(rng, 200_000, 'lake')}",
+        f"{prose(rng, 300, 'east')} {prose(rng, 300, 'isle')}",
+    ]
     long, mixed = by_id(identify_language(numbered(spark, texts), code, min_lead=0.8))
     assert (long["lang_pred"], long["ambiguous"]) == ("lake", False)
     assert {mixed["lang_pred"], mixed["runner_up"]} == {"east", "isle"} and mixed["ambiguous"]
@@ -67,7 +74,11 @@ def test_only_texts_without_letters_are_undetermined(spark, code):
 
 @pytest.mark.parametrize(
     ("examples", "expected"),
-    [([], ("und", 0.0, True)), ([("a", "word")], ("a", 1.0, False)), ([("b", "word"), ("a", "word")], ("a", 0.5, True))],
+    [
+        ([], ("und", 0.0, True)),
+        ([("a", "word")], ("a", 1.0, False)),
+        ([("b", "word"), ("a", "word")], ("a", 0.5, True)),
+    ],
 )
 def test_no_language_one_language_and_a_tie(spark, examples, expected):
     docs = frame(spark, [("text", "clash")] * 2, "text string, score string")

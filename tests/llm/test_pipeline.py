@@ -27,7 +27,7 @@ def test_each_stages_decisions_take_effect_and_a_second_run_repeats_none(spark,
     data, output = write_corpus(tmp_path / "raw", documents=documents, benchmark=[(1, item)]), tmp_path / "out"
     rows = by_id(corpus_pipeline.run(spark, data, str(output)))
 
-    stages = [spark.read.parquet(f"{output}/{name}") for name, _ in corpus_pipeline.STAGES]
+    stages = [spark.read.parquet(f"{output}/{name}.*") for name, _ in corpus_pipeline.STAGES]
     assert [stage.count() for stage in stages] == [34, 33, 32, 31, 31]
     assert all(stage.dtypes == frame(spark, [], CORPUS_SCHEMAS["documents"]).dtypes for stage in stages[:-1])
     assert [tuple(row.values())[:5] for row in rows] == [*documents[:30], (35, own, None, "web", len(own))]
@@ -41,7 +41,10 @@ def test_each_stages_decisions_take_effect_and_a_second_run_repeats_none(spark,
 def test_every_stage_copes_with_odd_rows_and_keeps_further_columns(spark, tmp_path, name, stage):
     clashing = ["doc", "row", "key", "member", "ambiguous", "score", "fingerprint", "n_words", "n_removed", "item_id"]
     long = prose(Random(1), 200_000)
-    rows = [(0, long, "west", None, None), *((number or None, text, None, None, None) for number, text in enumerate(ODD_TEXTS))]
+    rows = [
+        (0, long, "west", None, None),
+        *((number or None, text, None, None, None) for number, text in enumerate(ODD_TEXTS)),
+    ]
     schema = ", ".join([CORPUS_SCHEMAS["documents"], *(f"`{column}` string" for column in clashing)])
     docs = frame(spark, [(*row, *clashing) for row in rows + rows[1:]], schema)
     kept = stage(spark, docs, write_corpus(tmp_path, benchmark=[(None, None)]))

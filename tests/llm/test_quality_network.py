@@ -28,7 +28,9 @@ def test_the_gradient_is_the_slope_of_the_loss():
     texts, labels = [chunks_of(prose(rng, size).encode()) for size in (3, 60, 150)], np.array([1, 0, 1])
 
     def loss(step, name, direction):
-        scores = QualityNetwork(**vars(network) | {name: getattr(network, name) + step * direction}).probabilities(texts)
+        scores = QualityNetwork(
+            **vars(network) | {name: getattr(network, name) + step * direction}
+        ).probabilities(texts)
         return -np.log(np.where(labels, scores, 1 - scores)).mean()
 
     for name, slope in vars(network.gradient(texts, labels)).items():
@@ -46,13 +48,20 @@ def test_junk_at_the_very_end_of_a_long_text_is_seen(spark):
     docs = numbered(spark, [text(number % 2, rng.randint(5, 400)) for number in range(200)])
     labels = [*((number, number % 2) for number in range(200)), (0, 0), (None, 1), (3, None), (5, 7), (999, 1)]
     network = fit_quality_network(docs, frame(spark, labels, LABELS), max_examples=150, steps=80)
-    scores = [row["score"] for row in by_id(score_quality(numbered(spark, [text(0, 200_000), text(1, 200_000), *ODD_TEXTS]), network))]
+    scores = [
+        row["score"]
+        for row in by_id(score_quality(numbered(spark, [text(0, 200_000), text(1, 200_000), *ODD_TEXTS]), network))
+    ]
     assert scores[0] < 0.3 < scores[1] and all(0 <= score <= 1 for score in scores)
     assert scores[2] == scores[3]
 
 
 def test_without_labels_every_text_scores_one_half(spark):
-    docs = frame(spark, [(1, "a text", "clash"), (1, "a text", "clash"), (None, None, None)], "doc_id bigint, text string, score string")
+    docs = frame(
+        spark,
+        [(1, "a text", "clash"), (1, "a text", "clash"), (None, None, None)],
+        "doc_id bigint, text string, score string",
+    )
     network = fit_quality_network(docs, frame(spark, [], LABELS))
     assert_same_rows(score_quality(docs, network).select("doc_id", "score"), [(1, 0.5), (1, 0.5), (None, 0.5)])
 

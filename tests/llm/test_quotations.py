@@ -13,7 +13,13 @@ PLACES = ["message_id", "conversation_id", "turn", "parent_id", "quote_level"]
 THREAD = [
     ("ask", 1, "ann", "My kiln cracks every bowl. What am I doing wrong?", "pots"),
     ("hint", 2, "bo", "On Monday, Ann wrote:\r\n> my kiln cracks\r\n> EVERY bowl.\r\n\r\nLet it cool slowly.", "pots"),
-    ("thanks", 3, "ann", "That did it!\n\nBo wrote:\n> Ann wrote:\n>> My kiln cracks every bowl.\n>\n> Let it cool slowly.", "pots"),
+    (
+        "thanks",
+        3,
+        "ann",
+        "That did it!\n\nBo wrote:\n> Ann wrote:\n>> My kiln cracks every bowl.\n>\n> Let it cool slowly.",
+        "pots",
+    ),
     ("other", 3, "cy", " > What am I doing wrong?\nToo much water.\n> Something nobody wrote.\nProbably.", "pots"),
     ("bridge", 5, "di", "> > Too much water.\n> A message that was lost.\nAgreed: 2 > 1.", "pots"),
     ("early", 0, None, "> Let it cool slowly.\nQuotes the future.", "pots"),
@@ -33,7 +39,9 @@ def test_replies_find_their_parents_and_lose_their_quotes(spark):
         ("elsewhere", "elsewhere", 0, None, None, "Another topic."),
     ]
     assert_same_rows(turns.select(*PLACES, "text"), expected)
-    chats = format_conversations(turns, turns_per_part=2, template="%s: %s\n").filter("conversation_id IN ('ask', 'early')")
+    chats = format_conversations(turns, turns_per_part=2, template="%s: %s\n").filter(
+        "conversation_id IN ('ask', 'early')"
+    )
     assert_same_rows(
         chats,
         [
@@ -55,7 +63,9 @@ def test_a_long_chain_and_a_much_answered_message_are_recovered(spark):
         quote = "" if parent is None else textwrap.indent(textwrap.fill(own[parent], rng.randint(30, 80)), "> ")
         messages.append((number, number, "user", f"{quote}\n{own[number]}"))
         continues = parent is not None and parents.index(parent) == number
-        places.append((number, places[parent][1], places[parent][2] + 1, parent) if continues else (number, number, 0, parent))
+        places.append(
+            (number, places[parent][1], places[parent][2] + 1, parent) if continues else (number, number, 0, parent)
+        )
     rng.shuffle(messages)
     turns = link_quotations(frame(spark, messages, "message_id int, sent_at int, role string, text string"))
     assert_same_rows(turns.select(*PLACES[:4], "text"), [(*place, text) for place, text in zip(places, own)])
@@ -71,7 +81,10 @@ def test_nulls_ties_and_very_long_messages(spark):
         ("e", 3, None, "> First source. Other source.", None),
         (None, 4, None, "> First source.\nNo key.", None),
     ]
-    odd = [(f"odd{number}", 0, "user", text, "odd") for number, text in enumerate([*ODD_TEXTS, ">", ">" * 50_000 + " deep"])]
+    odd = [
+        (f"odd{number}", 0, "user", text, "odd")
+        for number, text in enumerate([*ODD_TEXTS, ">", ">" * 50_000 + " deep"])
+    ]
     expected = [("a", "a", 0, None, None), ("b", "a", 1, "a", 1), ("e", "d", 1, "d", 1)]
     expected += [(key, key, 0, None, None) for key in ("c", "d", None, *(row[0] for row in odd))]
     assert_same_rows(link_quotations(frame(spark, messages + odd, MESSAGES), topic="turn").select(PLACES), expected)

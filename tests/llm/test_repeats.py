@@ -32,7 +32,9 @@ def patchwork(rng, alphabet, n_texts, longest_piece):
         for _ in range(rng.randint(1, 5)):
             size, source = rng.randint(1, longest_piece), rng.choice(texts)
             at, period = rng.randrange(len(source)), rng.choices(alphabet[:3], k=rng.randint(1, 3))
-            words += rng.choice([source[at : at + size], source[at : at + size], rng.choices(alphabet, k=size), (period * size)[:size]])
+            words += rng.choice(
+                [source[at : at + size], source[at : at + size], rng.choices(alphabet, k=size), (period * size)[:size]]
+            )
         texts.append(words)
     return texts
 
@@ -55,7 +57,10 @@ def test_anchors_of_prose_are_few_and_long():
 @pytest.mark.parametrize(("window", "alphabet"), [(50, 500), (6, 3)])
 def test_the_same_words_go_as_by_looking_up_every_window(spark, window, alphabet):
     rng = Random(window)
-    texts = [rng.choice([" ", "\n", " \t"]).join(words) for words in patchwork(rng, prose(rng, alphabet).split(), 300, 3 * window)]
+    texts = [
+        rng.choice([" ", "\n", " \t"]).join(words)
+        for words in patchwork(rng, prose(rng, alphabet).split(), 300, 3 * window)
+    ]
     texts += [*ODD_TEXTS, *ODD_TEXTS, *texts[:20], f"{prose(rng, 170_000)} {texts[0]}"]
     rng.shuffle(texts)
     rows, expected = by_id(remove_repeats(numbered(spark, texts), window=window)), plain_kept_words(texts, window)
@@ -65,8 +70,21 @@ def test_the_same_words_go_as_by_looking_up_every_window(spark, window, alphabet
 
 
 def test_odd_keys_clashing_columns_and_the_white_space_that_stays(spark):
-    rows = [(1, "a b c"), (1, "a b c"), (1, "a b c d"), (2, "x\n\ny  a b c\tz"), (2, "p q r s"), (None, "a b c"), (None, "u v w"), (3, "u v w")]
-    docs = frame(spark, [(*row, "k", "s", "n") for row in rows], "doc_id int, text string, key string, spans string, n_words string")
+    rows = [
+        (1, "a b c"),
+        (1, "a b c"),
+        (1, "a b c d"),
+        (2, "x\n\ny  a b c\tz"),
+        (2, "p q r s"),
+        (None, "a b c"),
+        (None, "u v w"),
+        (3, "u v w"),
+    ]
+    docs = frame(
+        spark,
+        [(*row, "k", "s", "n") for row in rows],
+        "doc_id int, text string, key string, spans string, n_words string",
+    )
     expected = [(key, text, "k", "s", len(text.split()), 0) for key, text in rows]
     expected[3] = (2, "x\n\ny  z", "k", "s", 6, 3)
     assert_same_rows(remove_repeats(docs, window=3), expected)

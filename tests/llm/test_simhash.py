@@ -32,7 +32,9 @@ def plain_groups(fingerprints, distance):
 
 
 def as_frame(spark, fingerprints):
-    return frame(spark, zip(np.array(fingerprints, np.uint64).view(np.int64).tolist()), "fingerprint long").repartition(3)
+    return frame(
+        spark, zip(np.array(fingerprints, np.uint64).view(np.int64).tolist()), "fingerprint long"
+    ).repartition(3)
 
 
 def test_groups_of_documents(spark, tmp_path):
@@ -52,7 +54,9 @@ def test_groups_of_documents(spark, tmp_path):
 @pytest.mark.parametrize(("distance", "n_parts"), [(3, None), (3, 2), (5, 4)])
 def test_no_link_is_lost_where_buckets_are_full(spark, distance, n_parts):
     rng = Random(distance)
-    fingerprints = {0, 2**64 - 1, *(rng.getrandbits(24) << 40 for _ in range(500)), *(rng.getrandbits(64) for _ in range(100))}
+    fingerprints = {
+        0, 2**64 - 1, *(rng.getrandbits(24) << 40 for _ in range(500)), *(rng.getrandbits(64) for _ in range(100))
+    }
     for value in sorted(fingerprints)[::2]:
         fingerprints.add(value ^ sum(1 << bit for bit in rng.sample(range(64), rng.randint(1, distance + 1))))
     fingerprints = sorted(fingerprints)
@@ -76,7 +80,9 @@ def test_thresholds_are_the_cheapest_that_the_principle_allows():
     costs = np.random.default_rng(0).lognormal(0, 2, (50, 3, 4)).cumsum(axis=2)
     allowed = [choice for choice in product(range(-1, 4), repeat=3) if sum(choice) == 3 - 3 + 1]
     for query, found in zip(costs, allocate_thresholds(costs)):
-        assert tuple(found) == min(allowed, key=lambda choice: sum(query[part, t] for part, t in enumerate(choice) if t >= 0))
+        assert tuple(found) == min(
+            allowed, key=lambda choice: sum(query[part, t] for part, t in enumerate(choice) if t >= 0)
+        )
 
 
 def test_a_chain_and_a_hub_are_joined_up_across_tasks(spark):
