@@ -9,6 +9,7 @@ but the last return the columns that they were given. An empty table passes thro
 from __future__ import annotations
 
 import sys
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,17 +74,17 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to the `documents` table and return what the last one wrote.
 
-    Each stage writes Parquet to `<output_dir>/<stage>`, which the next reads. Run again with the same
-    folder, it skips the stages that had finished; the folder of one that had not must be removed first.
+    Each stage writes Parquet to a folder `<output_dir>/<stage>.<attempt>`, which the next reads. Run
+    again with the same `output_dir` after a stop, it skips the stages that had finished.
     """
     folder, docs = output_folder(spark, output_dir, "corpus"), read_corpus_table(spark, sf_dir, "documents")
-    finished = finished_subfolders(spark, folder)
+    written = {attempt.partition(".")[0]: attempt for attempt in finished_subfolders(spark, folder)}
     for name, stage in STAGES:
-        if name not in finished:
-            kept = stage(spark, spread(docs), sf_dir)
+        if name not in written:
+            kept, written[name] = stage(spark, spread(docs), sf_dir), f"{name}.{uuid.uuid4().hex[:8]}"
             with sparing_disk(spark):
-                kept.write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+                kept.write.parquet(f"{folder}/{written[name]}")
+        docs = spark.read.parquet(f"{folder}/{written[name]}")
     return docs
 
 
