@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from askloom.functions.documents import parse
-from askloom.operators.definitions import block_map, carried, section_members
+from askloom.operators.definitions import block_map, carried, parsed_once, section_members
 from askloom.operators.flow import flow_steps
 
 BLOCK_SCHEMA = "ID string, Type string, Description string, BlockElements array<string>"
@@ -18,7 +18,9 @@ ELEMENT_COLUMNS = ["BlockElementSort", "BlockElementType", "QID"]
 def block_attributes(definitions: DataFrame) -> DataFrame:
     """One row per block with its inner id, type, description and list of elements."""
     keys = carried(definitions)
-    blocks = section_members(definitions, block_map()).select(*keys, parse("value", BLOCK_SCHEMA).alias("block"))
+    blocks = section_members(definitions, block_map(definitions)).select(
+        *keys, parse("value", BLOCK_SCHEMA).alias("block")
+    )
     return blocks.select(*keys, "block.*").toDF(*keys, *BLOCK_COLUMNS, "BlockElements")
 
 
@@ -50,4 +52,5 @@ def flow_block_join(blocks: DataFrame) -> DataFrame:
 
 def block_layout(definitions: DataFrame) -> DataFrame:
     """The elements of every block in order, with the block's place in the top-level flow."""
-    return block_elements(flow_block_join(block_attributes(definitions.withColumn("flow", flow_steps()))))
+    definitions = parsed_once(definitions, "Blocks", "SurveyFlow")
+    return block_elements(flow_block_join(block_attributes(definitions.withColumn("flow", flow_steps(definitions)))))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from askloom.functions.documents import parse
 from askloom.functions.keys import codebook_key
 from askloom.operators.blocks import block_layout
-from askloom.operators.definitions import VERSION_ORDER, carried, question_map
+from askloom.operators.definitions import VERSION_ORDER, carried, parsed_once, question_map
 from askloom.operators.questions import KIND_COLUMNS, KIND_SCHEMA, WORDING_SCHEMA, with_choices, wording
 from askloom.operators.scaling import spread_by
 
@@ -55,7 +55,8 @@ def conform_columns(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def placed_choices(definitions: DataFrame) -> DataFrame:
     """One row per choice, choiceless question or page break, for every place where it is shown."""
-    layout = block_layout(definitions.withColumn("questions", question_map()))
+    definitions = parsed_once(definitions)
+    layout = block_layout(definitions.withColumn("questions", question_map(definitions)))
     about = F.col("about")
     questions = (
         layout.withColumn("question", F.col("questions")[F.col("QID")])

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from askloom.functions.documents import is_json, members, parse
 from askloom.operators.scaling import spread, with_position
@@ -16,8 +17,11 @@ from askloom.operators.scaling import spread, with_position
 # Versions are ordered by fetch time. On a tie the initial load, which has no fetch id, comes first.
 VERSION_ORDER = ["fetched_at", "fetch_id"]
 
-# The sections share one schema, so that Spark parses a body once however many of them a job uses.
-_SECTIONS = "Questions: map<string,string>, Blocks: map<string,string>, SurveyFlow: struct<Flow: array<string>>"
+_SECTIONS = {
+    "Questions": "map<string,string>",
+    "Blocks": "map<string,string>",
+    "SurveyFlow": "struct<Flow: array<string>>",
+}
 
 
 def _result(schema: str) -> Column:
@@ -34,19 +38,30 @@ def questions_text() -> Column:
     return _result("Questions: string")["Questions"]
 
 
-def question_map() -> Column:
+def parsed_once(definitions: DataFrame, *sections: str) -> DataFrame:
+    """Replace `body` by some of its sections, or by all, so that a job which uses several parses it only once."""
+    return definitions.withColumn("body", _sections(definitions, *(sections or _SECTIONS)))
+
+
+def _sections(definitions: DataFrame, *names: str) -> Column:
+    if isinstance(definitions.schema["body"].dataType, StructType):
+        return F.col("body")
+    return _result(", ".join(f"{name}: {_SECTIONS[name]}" for name in names))
+
+
+def question_map(definitions: DataFrame) -> Column:
     """A definition's questions, each as JSON under its id."""
-    return _result(_SECTIONS)["Questions"]
+    return _sections(definitions, "Questions")["Questions"]
 
 
-def block_map() -> Column:
+def block_map(definitions: DataFrame) -> Column:
     """A definition's blocks, each as JSON under its key."""
-    return _result(_SECTIONS)["Blocks"]
+    return _sections(definitions, "Blocks")["Blocks"]
 
 
-def flow_list() -> Column:
+def flow_list(definitions: DataFrame) -> Column:
     """The top-level elements of a definition's flow, each as JSON."""
-    return _result(_SECTIONS)["SurveyFlow"]["Flow"]
+    return _sections(definitions, "SurveyFlow")["SurveyFlow"]["Flow"]
 
 
 def carried(rows: DataFrame, *consumed: str) -> list[str]:

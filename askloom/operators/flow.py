@@ -17,9 +17,9 @@ _TREE_NODES = (
 )
 
 
-def flow_steps() -> Column:
+def flow_steps(definitions: DataFrame) -> Column:
     """A definition's top-level flow as an array with one struct for each row of `flow_elements`."""
-    elements = F.transform(flow_list(), lambda element: parse(element, f"{_ELEMENT}, EmbeddedData string"))
+    elements = F.transform(flow_list(definitions), lambda element: parse(element, f"{_ELEMENT}, EmbeddedData string"))
     return F.transform(
         elements,
         lambda element, position: F.struct(
@@ -41,7 +41,7 @@ def _fields_set(embedded_data: Column) -> Column:
 
 def flow_elements(definitions: DataFrame) -> DataFrame:
     """One row per top-level flow element, with its position from 0. `EmbeddedData` stays JSON."""
-    return definitions.select(*carried(definitions), F.inline(flow_steps()))
+    return definitions.select(*carried(definitions), F.inline(flow_steps(definitions)))
 
 
 def embedded_fields(flow: DataFrame) -> DataFrame:
@@ -59,7 +59,7 @@ def flow_outline(definitions: DataFrame) -> DataFrame:
         return F.transform(fields, lambda field: F.struct(element.alias("element"), field.alias("field")))
 
     keys = carried(definitions)
-    outline = F.posexplode(F.flatten(F.transform(flow_steps(), lines))).alias("outline_no", "line")
+    outline = F.posexplode(F.flatten(F.transform(flow_steps(definitions), lines))).alias("outline_no", "line")
     return definitions.select(*keys, outline).select(*keys, "outline_no", "line.element.*", "line.field.*")
 
 
@@ -93,7 +93,7 @@ def flow_tree(definitions: DataFrame) -> DataFrame:
     keys = carried(definitions)
     levels = F.array_max(F.transform("flow", nesting_depth))
     nodes = unfold(_subflow(F.col("flow"), None), lambda node: node["children"].isNotNull(), with_children, levels)
-    visits = definitions.select(*keys, flow_list().alias("flow")).select(
+    visits = definitions.select(*keys, flow_list(definitions).alias("flow")).select(
         *keys, F.posexplode(nodes).alias("visit_no", "node")
     )
     return visits.select(*keys, "visit_no", "node.*").drop("children")

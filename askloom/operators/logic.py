@@ -10,7 +10,7 @@ from askloom.functions.headers import position_of
 from askloom.functions.loops import ColumnRule
 from askloom.functions.text import html_to_text
 from askloom.operators.blocks import BLOCK_SCHEMA, ELEMENT_SCHEMA
-from askloom.operators.definitions import block_map, is_readable, question_map
+from askloom.operators.definitions import block_map, is_readable, parsed_once, question_map
 from askloom.operators.flow import flow_steps
 from askloom.operators.graphs import reachable
 from askloom.operators.questions import display_markup, question_rows
@@ -73,12 +73,14 @@ def _repeated(values: Column) -> Column:
 def definition_issues(fetches: DataFrame) -> DataFrame:
     """One row per survey, `issue` and `subject` for the faults that cost or merge codebook rows."""
     readable, no_values = F.col("readable"), F.array()
-    sections = spread(fetches).withColumn("readable", is_readable()).select(
+    parsed = parsed_once(spread(fetches).withColumn("readable", is_readable()))
+    blocks = F.transform_values(block_map(parsed), lambda _, text: parse(text, BLOCK_SCHEMA))
+    sections = parsed.select(
         "SurveyID",
         "readable",
-        F.when(readable, question_map()).alias("questions"),
-        F.transform_values(F.when(readable, block_map()), lambda _, text: parse(text, BLOCK_SCHEMA)).alias("blocks"),
-        F.array_compact(F.when(readable, flow_steps())["BlockID"]).alias("shown"),
+        F.when(readable, question_map(parsed)).alias("questions"),
+        F.when(readable, blocks).alias("blocks"),
+        F.array_compact(F.when(readable, flow_steps(parsed))["BlockID"]).alias("shown"),
     )
 
     def member_of_each(texts: Column, schema: str, name: str) -> Column:

@@ -35,7 +35,7 @@ _BY_CHOICE_ID = (
 def question_rows(definitions: DataFrame, schema: str | None = None) -> DataFrame:
     """One row per question with its `QID`, and `question` parsed by `schema` or left as JSON."""
     question = F.col("value") if schema is None else parse("value", schema)
-    listed = section_members(definitions, question_map())
+    listed = section_members(definitions, question_map(definitions))
     return listed.select(*carried(definitions), F.col("key").alias("QID"), question.alias("question"))
 
 

@@ -52,7 +52,8 @@ def block_elements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flow_block_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every block at each place where the flow shows it."""
-    with_flow = read_definitions(spark, data_dir).withColumn("flow", flow.flow_steps())
+    readable = read_definitions(spark, data_dir)
+    with_flow = readable.withColumn("flow", flow.flow_steps(readable))
     return blocks.flow_block_join(blocks.block_attributes(with_flow))
 
 
