@@ -29,9 +29,13 @@ from askloom.session import build_session, output_folder
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or are not clearly in one of the languages that `lang` names.
 
-    The languages are learned from the documents themselves. One whose `lang` is null is judged like any other.
+    The languages are learned from the documents themselves. One whose `lang` is null is judged like any
+    other. If no document names a language there is nothing to judge by, and every text with a letter stays.
     """
-    identified = identify_language(docs.select(F.struct("*").alias("doc")), fit_language_code(docs), "doc.text")
+    code = fit_language_code(docs)
+    if not code.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    identified = identify_language(docs.select(F.struct("*").alias("doc")), code, "doc.text")
     return identified.filter("NOT ambiguous").select("doc.*")
 
 
