@@ -31,8 +31,8 @@ def own_text(text: Column) -> Column:
     return F.btrim(F.regexp_replace(unquoted, r"\n{3,}", "\n\n"), F.lit(" \t\n"))
 
 
-def quoted_passages(messages: DataFrame) -> DataFrame:
-    """A row per sentence of each `text`, in place of it: its quote `level` (0: its own), `passage` hash and `chars`.
+def quoted_passages(messages: DataFrame, *carried: str) -> DataFrame:
+    """A row per sentence of each `text`: the `carried` columns, its quote `level` from 0, `passage` hash and `chars`.
 
     Neighbouring lines of one level are joined first, and a sentence counts by its letters and digits in
     lower case. So it has the same hash however a mail program has wrapped or indented it.
@@ -46,24 +46,23 @@ def quoted_passages(messages: DataFrame) -> DataFrame:
         goes_on = (line["level"] == previous["level"]) & (line["body"] != "")
         return F.concat(F.when(goes_on, "").otherwise(F.concat(F.lit("\n"), line["level"])), F.lit(" "), line["body"])
 
-    others, lines = [name for name in messages.columns if name != "text"], F.col("lines")
-    split = messages.select(
-        *others, F.transform(F.split(_without_attributions(F.col("text")), "\n"), parsed).alias("lines")
-    )
+    lines = F.col("lines")
+    as_lines = F.transform(F.split(_without_attributions(F.col("text")), "\n"), parsed)
+    split = messages.select(*carried, as_lines.alias("lines"))
     joined = F.array_join(F.zip_with(lines, F.array_prepend(lines, F.lit(None)), unwrapped), "")
-    paragraphs = split.select(*others, F.explode(F.split(F.substr(joined, F.lit(2)), "\n")).alias("paragraph"))
+    paragraphs = split.select(*carried, F.explode(F.split(F.substr(joined, F.lit(2)), "\n")).alias("paragraph"))
     level, body = (F.split("paragraph", " ", 2)[part] for part in (0, 1))
-    levelled = paragraphs.select(*others, level.cast("int").alias("level"), body.alias("body"))
-    sentences = levelled.select(*others, "level", F.explode(F.split("body", _SENTENCE_END)).alias("sentence"))
+    levelled = paragraphs.select(*carried, level.cast("int").alias("level"), body.alias("body"))
+    sentences = levelled.select(*carried, "level", F.explode(F.split("body", _SENTENCE_END)).alias("sentence"))
     normal = F.regexp_replace(F.lower("sentence"), r"[^\p{L}\p{N}]+", "")
     return sentences.filter(F.col("sentence").rlike(r"[\p{L}\p{N}]")).select(
-        *others, "level", F.xxhash64(normal).alias("passage"), F.length(normal).alias("chars")
+        *carried, "level", F.xxhash64(normal).alias("passage"), F.length(normal).alias("chars")
     )
 
 
 def _parents(messages: DataFrame, min_quoted_chars: int) -> DataFrame:
     """For each `message` that quotes an earlier one of its topic: that `parent`, and how it is quoted."""
-    passages = quoted_passages(messages.select("message", "topic", "text"))
+    passages = quoted_passages(messages, "message", "topic")
     passages = saved(passages.select("message", "level", "chars", F.xxhash64("topic", "passage").alias("passage")))
     originals = passages.filter("level = 0").groupBy("passage", "chars").agg(F.min("message").alias("parent"))
     traced = lookup_join(passages.filter("level > 0"), originals, ["passage", "chars"]).filter("parent < message")

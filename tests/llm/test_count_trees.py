@@ -61,3 +61,7 @@ def test_stale_and_missing_trees_are_built_afresh(spark):
     stale = count_tokens(docs).withColumn("text", F.lit("a newer text"))
     missing = stale.withColumn("count_tree", F.when(F.lit(False), F.col("count_tree")))
     assert_same_rows(apply_edits(stale.union(missing)).select("n_tokens", "n_encoded_chars"), [(3, 12)] * 4)
+
+
+def test_no_documents_give_no_counts(spark):
+    assert apply_edits(with_edits(count_tokens(numbered(spark, [])), frame(spark, [], LOG))).collect() == []

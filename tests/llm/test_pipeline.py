@@ -1,13 +1,16 @@
 """The corpus pipeline from end to end, and every job on empty tables."""
 
+import runpy
+import sys
 from random import Random
 
 import pytest
 
 import corpus_pipeline
-from askloom.llm import jobs
+from askloom.llm import __main__ as command_line
+from askloom.llm.__main__ import COMMANDS
 from askloom.llm.vocabularies import PIECE_MODEL, piece_processor, read_vocabulary
-from tests.llm.support import CORPUS_SCHEMAS, ODD_TEXTS, by_id, prose, write_corpus
+from tests.llm.support import CORPUS_SCHEMAS, ODD_TEXTS, as_documents, by_id, prose, write_corpus
 from tests.support import frame
 
 
@@ -52,19 +55,31 @@ def test_every_stage_copes_with_odd_rows_and_keeps_further_columns(spark, tmp_pa
     assert {tuple(row) for row in kept.select(docs.columns).collect()} >= {(*rows[0], *clashing)}
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
-        jobs.fertility_verdicts,
-        jobs.piece_digests,
-        jobs.quality_scores,
-        jobs.page_captures,
-        jobs.simhash_groups,
-        jobs.language_predictions,
-        jobs.repeat_removals,
-        jobs.benchmark_leaks,
-        corpus_pipeline.run,
-    ],
-)
+def test_without_any_language_only_texts_without_letters_go(spark):
+    docs = frame(spark, as_documents([None, "12", "word"], language=None), CORPUS_SCHEMAS["documents"])
+    assert [row.text for row in corpus_pipeline.keep_known_languages(spark, docs, "").collect()] == ["word"]
+
+
+@pytest.mark.parametrize("job", [*COMMANDS, corpus_pipeline.run])
 def test_empty_tables_give_no_rows(spark, tmp_path, job):
     assert job(spark, write_corpus(tmp_path)).collect() == []
+
+
+@pytest.mark.parametrize("job", COMMANDS)
+def test_tables_without_a_single_word_give_a_row_each(spark, tmp_path, job):
+    texts = [None, "", " \n"]
+    data = write_corpus(
+        tmp_path,
+        documents=as_documents(texts),
+        labels=[(number, None) for number in range(3)],
+        benchmark=[(1, prose(Random(2), 30))],
+        pages=[(number, None, text) for number, text in enumerate(texts)],
+    )
+    assert sorted(row[0] for row in job(spark, data).collect()) == [0, 1, 2]
+
+
+def test_the_command_line_writes_a_jobs_result(spark, tmp_path, monkeypatch):
+    data = write_corpus(tmp_path / "raw", documents=as_documents(["one", "two"]))
+    monkeypatch.setattr(sys, "argv", ["askloom.llm", "piece_digests", "--data", data, "--output", str(tmp_path)])
+    runpy.run_path(command_line.__file__, run_name="__main__")
+    assert spark.read.parquet(f"{tmp_path}/piece_digests").count() == 2
