@@ -185,7 +185,7 @@ def test_groups_agree_with_judgements_that_were_not_learned_from(spark, sample_d
         )
         for row in judgements.filter("judgement_id % 4 = 0").dropna().collect()
     ]
-    assert np.mean([(a == b) == is_same for a, b, is_same in held_out if a and b]) >= 0.88
+    assert np.mean([(a == b) == is_same for a, b, is_same in held_out if a and b]) >= 0.92
 
 
 def test_the_trend_pools_repaired_picks_by_the_groups_of_their_version(spark, odd_dir):
