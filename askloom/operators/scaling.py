@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from askloom.session import materialize_table, shuffle_partitions
+from askloom.session import shuffle_partitions
 
 _SKETCH_ACCURACY = 10_000
 # Spark makes no task for fewer bytes of a file than this.
@@ -42,14 +42,19 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     return joined.drop("_hash")
 
 
-def without_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def without_copies(rows: DataFrame, keys: Sequence[str], most_broadcast: int = 100_000) -> DataFrame:
     """One row per key, for heavy rows that are seldom repeated. This runs a Spark job on the keys alone.
 
-    The list of repeated keys is measured, so Spark broadcasts it if it is short, and then only the
-    repeated rows are shuffled.
+    If at most `most_broadcast` keys are repeated, they are broadcast and only their rows are shuffled.
     """
     keys = list(keys)
-    repeated = materialize_table(rows.groupBy(*keys).count().filter("count > 1").select(*keys))
+    counted = rows.groupBy(*keys).count().filter("count > 1").select(*keys)
+    found = counted.limit(most_broadcast + 1).toArrow()
+    if len(found) > most_broadcast:
+        return rows.dropDuplicates(keys)
+    if not len(found):
+        return rows
+    repeated = F.broadcast(rows.sparkSession.createDataFrame(found, counted.schema))
     one_of_each = rows.join(repeated, keys, "left_semi").dropDuplicates(keys)
     return rows.join(repeated, keys, "left_anti").unionByName(one_of_each)
 

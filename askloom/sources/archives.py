@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from askloom.functions.headers import FIRST_RESPONSE, ID_COLUMN, OTHER_ID_COLUMN
-from askloom.operators.scaling import without_copies
+from askloom.operators.scaling import spread, without_copies
 from askloom.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -165,6 +165,6 @@ def export_records(archives: DataFrame, inspected: bool = False) -> DataFrame:
     An archive delivered twice is opened once. One that yields no UTF-8 text gives no rows; that takes
     a pass of its own, unless the archives were `inspected` and found sound.
     """
-    once = without_copies(archives.select(*ARCHIVE_KEYS, "zip_bytes"), ARCHIVE_KEYS)
+    once = spread(without_copies(archives.select(*ARCHIVE_KEYS, "zip_bytes"), ARCHIVE_KEYS))
     unpack = partial(_unpack, inspected=inspected)
     return once.mapInArrow(unpack, f"{ARCHIVE_KEY_SCHEMA}, record_no bigint, cells array<string>")

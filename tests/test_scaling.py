@@ -168,9 +168,11 @@ def test_spreading_a_join_starts_no_job(spark, odd_dir):
 
 
 def test_only_repeated_rows_are_shuffled_to_drop_copies(spark):
-    once = scaling.without_copies(spark.range(1_000).selectExpr("greatest(id, 5) AS key", "'heavy' AS load"), ["key"])
+    rows = spark.range(1_000).selectExpr("greatest(id, 5) AS key", "'heavy' AS load")
+    once = scaling.without_copies(rows, ["key"])
     unrepeated = executed_plan(once).split("LeftAnti")[1].split("Aggregate")[0]
     assert once.count() == 995 and "ShuffleQueryStage" not in unrepeated
+    assert_same_rows(scaling.without_copies(rows, ["key"], most_broadcast=0), once)
 
 
 def test_a_long_listing_is_followed_to_its_end(spark, tmp_path):
