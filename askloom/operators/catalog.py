@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +28,7 @@ _ENTRY = {
 }
 
 
+@cache
 def _page() -> Column:
     result = parse("body", "result struct<elements: array<string>, nextPage: string>")["result"]
     return F.when(is_json(F.col("body")), result)

@@ -7,6 +7,8 @@ questionnaire per survey or many versions of each.
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -24,10 +26,12 @@ _SECTIONS = {
 }
 
 
+@cache
 def _result(schema: str) -> Column:
     return parse("body", f"result struct<{schema}>")["result"]
 
 
+@cache
 def is_readable() -> Column:
     """Whether `body` is valid JSON with a `result` object."""
     return is_json(F.col("body"), with_object="result")

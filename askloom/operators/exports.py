@@ -9,6 +9,8 @@ records are placed once and cells never move:
 * Whatever is known per survey is copied to each of its shards. Pairing labels with codes, reading
   cells and grouping by response then all happen in place.
 * Records are paired whole, and turned into cells only afterwards and only for wanted columns.
+
+Expressions that never change are built once, since every batch and stream step needs them again.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime, timezone
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -67,8 +70,9 @@ class Exports:
 
     def without_answers(self) -> Exports:
         """With null for all cells but those that place a record, so that records are cheap to shuffle."""
-        kept = F.lit([position in self.key_positions for position in range(max(self.key_positions, default=0) + 1)])
-        cells = F.zip_with(F.slice("cells", 1, F.size(kept)), kept, lambda cell, is_key: F.when(is_key, cell))
+        positions = range(max(self.key_positions, default=0) + 1)
+        kept = (f"get(cells, {at})" if at in self.key_positions else "string(null)" for at in positions)
+        cells = F.expr(f"array({', '.join(kept)})")
         return replace(self, records=self.records.filter(is_response()).withColumn("cells", cells))
 
     def only(self, surveys: DataFrame) -> Exports:
@@ -82,45 +86,50 @@ class Exports:
         return replace(self, headers=headers, records=wanted if measured["n"] <= MOST_LARGE_SURVEYS else self.records)
 
 
+@cache
 def is_header() -> Column:
     """Whether a record is one of the two header records that carry meaning."""
     return F.col("record_no").isin(NAME_RECORD, IMPORT_RECORD)
 
 
+@cache
 def is_response() -> Column:
     """Whether a record holds a response."""
     return (F.col("record_no") >= FIRST_RESPONSE) & F.col("cells").isNotNull()
 
 
+@cache
 def own_export(for_labels: str, for_codes: str) -> Column:
     """Of two columns, the one that applies to a record's own export."""
     return F.when(F.col("use_labels"), F.col(for_labels)).otherwise(F.col(for_codes))
 
 
-def export_headers(records: DataFrame, keys: Sequence[str] = ("SurveyID",)) -> DataFrame:
-    """One row per survey: the names, id position and number of responses of either export.
-
-    `import_ids` come from the labels export. Cells are read for header records only. Responses are
-    counted by their numbers alone; the count is null for an export that has no records at all.
-    """
-    labels, export = F.col("use_labels"), [*keys, "use_labels"]
-    counts = records.groupBy(*export).agg(F.count_if(F.col("record_no") >= FIRST_RESPONSE).alias("count"))
-    headers = records.filter(is_header()).select(*export, "record_no", F.col("cells").alias("header"))
-    summary = headers.unionByName(counts, allowMissingColumns=True)
+@cache
+def _header_aggregates() -> tuple[Column, ...]:
+    labels = F.col("use_labels")
 
     def header(export: Column, record_no: int) -> Column:
         return F.first(F.when(export & (F.col("record_no") == record_no), F.col("header")), ignorenulls=True)
 
-    def responses(export: Column) -> Column:
-        return F.sum(F.when(export, F.col("count")))
-
-    gathered = summary.groupBy(*keys).agg(
+    return (
         column_names(header(labels, NAME_RECORD)).alias("label_names"),
         column_names(header(~labels, NAME_RECORD)).alias("code_names"),
         F.transform(header(labels, IMPORT_RECORD), import_id).alias("import_ids"),
-        responses(labels).alias("label_responses"),
-        responses(~labels).alias("code_responses"),
+        F.sum(F.when(labels, F.col("count"))).alias("label_responses"),
+        F.sum(F.when(~labels, F.col("count"))).alias("code_responses"),
     )
+
+
+def export_headers(records: DataFrame, keys: Sequence[str] = ("SurveyID",)) -> DataFrame:
+    """One row per survey: the names, id position and number of responses of either export.
+
+    `import_ids` come from the labels export. Cells are read for header records only. Responses are
+    counted by their numbers alone; the count is null for an export that has no records at all.
+    """
+    export = [*keys, "use_labels"]
+    counts = records.groupBy(*export).agg(F.count_if(F.col("record_no") >= FIRST_RESPONSE).alias("count"))
+    headers = records.filter(is_header()).select(*export, "record_no", F.col("cells").alias("header"))
+    gathered = headers.unionByName(counts, allowMissingColumns=True).groupBy(*keys).agg(*_header_aggregates())
     return gathered.withColumns(
         {"label_id_at": position_of("label_names", ID_COLUMN), "code_id_at": position_of("code_names", ID_COLUMN)}
     )
@@ -182,32 +191,42 @@ def unusable_exports(exports: Exports) -> DataFrame:
     return exports.headers.select(*exports.keys, F.inline(F.array(verdict("label"), verdict("code")))).dropna()
 
 
-def with_column_keys(columns: DataFrame) -> DataFrame:
-    """From a column's `QRecode` and `import_id`, derive all that its answers have in common."""
+@cache
+def _column_keys() -> tuple[Column, dict[str, Column]]:
     qid = F.col("QID")
-    identified = columns.withColumn("QID", key_rules.question_id_fallback(F.col("import_id"), F.col("QRecode")))
     derived = {"column_key": key_rules.column_key(qid), "takes_code": key_rules.takes_code(qid)}
-    return identified.withColumns({**derived, **key_rules.question_id_parts(qid)})
+    identity = key_rules.question_id_fallback(F.col("import_id"), F.col("QRecode"))
+    return identity, derived | key_rules.question_id_parts(qid)
 
 
-def header_columns(headers: DataFrame, carried: Sequence[str]) -> DataFrame:
-    """One row per column name of a survey's two exports.
+def with_column_keys(columns: DataFrame) -> DataFrame:
+    """From a column's `QRecode` and `import_id`, derive all that its answers have in common."""
+    qid, derived = _column_keys()
+    return columns.withColumn("QID", qid).withColumns(derived)
 
-    `column_no` is its position in the labels export. `label_at` and `code_at` say where its cells
-    lie in either export's records, and are null where that export gives it none.
-    """
-    names = F.array_union(F.coalesce("label_names", F.array()), F.coalesce("code_names", F.array()))
+
+@cache
+def _column_places() -> tuple[Column, ...]:
     name, position = F.col("QRecode"), F.col("position")
     column_no = F.when(position < F.array_size("label_names"), position)
-    columns = headers.select("*", F.posexplode(names).alias("position", "QRecode")).select(
-        *carried,
+    return (
         column_no.alias("column_no"),
         name,
         F.get("import_ids", column_no).alias("import_id"),
         F.when(F.isnotnull("label_id_at"), column_no).alias("label_at"),
         F.when(F.isnotnull("code_id_at") & (name != ID_COLUMN), position_of("code_names", name)).alias("code_at"),
     )
-    return with_column_keys(columns)
+
+
+def header_columns(headers: DataFrame, carried: Sequence[str]) -> DataFrame:
+    """One row per column name of a survey's two exports.
+
+    `column_no` is its position in the labels export. `label_at` and `code_at` say where its cells
+    lie in either export's records, and are null where that export gives it none.
+    """
+    names = F.array_union(F.coalesce("label_names", F.array()), F.coalesce("code_names", F.array()))
+    columns = headers.select("*", F.posexplode(names).alias("position", "QRecode"))
+    return with_column_keys(columns.select(*carried, *_column_places()))
 
 
 def export_columns(exports: Exports, carried: Sequence[str] = ()) -> DataFrame:
@@ -246,8 +265,9 @@ def _layouts(exports: Exports) -> DataFrame:
 
 def _in_time(records: DataFrame) -> DataFrame:
     """Of records that have met their `_layouts`, those within the cutoff if there is one."""
-    time = export_time(F.get("cells", own_export("label_time_at", "code_time_at")))
-    return records.filter(time <= F.col("cutoff")) if "cutoff" in records.columns else records
+    if "cutoff" not in records.columns:
+        return records
+    return records.filter(export_time(F.get("cells", own_export("label_time_at", "code_time_at"))) <= F.col("cutoff"))
 
 
 def _shard(by: Column, shards: Column) -> Column:
@@ -300,6 +320,7 @@ def distinct_records(exports: Exports, body: DataFrame) -> DataFrame:
     return body.dropDuplicates([*exports.keys, "shard", "use_labels", "record_no"])
 
 
+@cache
 def anonymous_record() -> Column:
     """What tells apart the records of `export_body` that have no id; null for all others."""
     return F.when(F.isnull("ResponseID"), F.struct("use_labels", "record_no"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -88,8 +90,9 @@ def question_settings(definitions: DataFrame) -> DataFrame:
     )
 
 
-def _choice_leaves(qid: Column, question: Column) -> Column:
-    """The filled leaves of a question that describe a choice. Other members are never opened."""
+@cache
+def _choice_leaves() -> Column:
+    """The filled leaves of a row's `question` that describe a choice. Other members are never opened."""
 
     def may_hold_choices(node: Column) -> Column:
         mentions = node["path"].contains("Choices") | (node["is_object"] & node["value"].contains("Choices"))
@@ -102,7 +105,8 @@ def _choice_leaves(qid: Column, question: Column) -> Column:
         parts = (part.alias(name) for name, part in paths.path_split(leaf["path"]).items())
         return F.struct(*parts, leaf["value"].alias("value"))
 
-    return F.filter(F.transform(leaves(question, qid, may_hold_choices), split), describes_choice)
+    found = leaves(F.col("question"), F.col("QID"), may_hold_choices)
+    return F.filter(F.transform(found, split), describes_choice)
 
 
 def with_choices(questions: DataFrame) -> DataFrame:
@@ -111,7 +115,7 @@ def with_choices(questions: DataFrame) -> DataFrame:
     Adds the `CHOICE_COLUMNS`. A row without choices stays, with a null `CQID`.
     """
     kept = carried(questions, "question")
-    found = F.posexplode_outer(_choice_leaves(F.col("QID"), F.col("question"))).alias("leaf_no", "leaf")
+    found = F.posexplode_outer(_choice_leaves()).alias("leaf_no", "leaf")
     qpath, choice_id = F.col("leaf.QPath"), F.col("choice_id")
     described = (
         questions.withColumn("by_id", parse("question", _BY_CHOICE_ID))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Mapping, Sequence
 from datetime import datetime
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,11 +40,8 @@ def has_cell(has_labels: Column, has_codes: Column) -> Column:
     return (has_labels & F.isnotnull("label_at")) | (has_codes & F.isnotnull("code_at"))
 
 
-def with_answer(cells: DataFrame, markers: Sequence[str]) -> DataFrame:
-    """Where a response has met a column, replace its two records by its answer in that column.
-
-    That is `TxtRespAnswer`, `raw_code`, `NumRespAnswer`, `num_value`, `answered` and `CQID`.
-    """
+@cache
+def _answer_rules(markers: tuple[str, ...]) -> tuple[dict[str, Column], dict[str, Column], Column]:
     code, label = F.col("raw_code"), F.col("TxtRespAnswer")
     read = {
         "raw_code": present(F.get("codes", "code_at"), markers),
@@ -54,7 +52,15 @@ def with_answer(cells: DataFrame, markers: Sequence[str]) -> DataFrame:
         "num_value": plain_number(code),
         "answered": code.isNotNull() | label.isNotNull(),
     }
-    key = response_key(F.col("column_key"), F.col("takes_code"), F.col("NumRespAnswer"), label)
+    return read, derived, response_key(F.col("column_key"), F.col("takes_code"), F.col("NumRespAnswer"), label)
+
+
+def with_answer(cells: DataFrame, markers: Sequence[str]) -> DataFrame:
+    """Where a response has met a column, replace its two records by its answer in that column.
+
+    That is `TxtRespAnswer`, `raw_code`, `NumRespAnswer`, `num_value`, `answered` and `CQID`.
+    """
+    read, derived, key = _answer_rules(tuple(markers))
     return cells.withColumns(read).drop("labels", "codes").withColumns(derived).withColumn("CQID", key)
 
 
