@@ -14,56 +14,82 @@ from askloom.operators.scaling import lookup_join
 
 TURN_TEMPLATE = "<|im_start|>%s\n%s<|im_end|>\n"
 
-_QUOTE_MARKS = r"^[ \t>]*"
-# A line such as "On Monday, Kim wrote:" right above a quote.
-_ATTRIBUTION = r"(?md)^.*\b(?:wrote|writes|said):[ \t]*\n(?=\s*>)"
-_QUOTED_LINE = r"(?md)^[ \t]*>.*\n?"
-_SENTENCE_END = r"(?<=[.!?])\s+|(?<=[。！？])"
+_QUOTE_MARKS = " \t>"
+# These patterns pass over every character, so none of them backtracks or starts with a look behind.
+# An attribution is a line such as "On Monday, Kim wrote:" right above a quote.
+_ATTRIBUTION = r"(?:[^:\n]*+:)++(?<=\b(?:wrote|writes|said):)[ \t]*+\n(?=\s*+>)"
+_QUOTED_LINE = r"[ \t]*+>[^\n]*+\n?"
+_SENTENCE_END = r"[.!?。！？](?:\s|(?<![.!?]))"
 
 
-def _without_attributions(text: Column) -> Column:
-    return F.regexp_replace(F.regexp_replace(F.coalesce(text, F.lit("")), r"\r\n?", "\n"), _ATTRIBUTION, "")
+def _without_lines(text: Column, *patterns: str) -> Column:
+    """The text with plain line feeds, and without the lines that match any of the patterns."""
+    for line_end in ("\r\n", "\r"):
+        text = F.replace(text, F.lit(line_end), F.lit("\n"))
+    return F.regexp_replace(F.coalesce(text, F.lit("")), f"(?md)^(?:{'|'.join(patterns)})", "")
 
 
 def own_text(text: Column) -> Column:
     """What a message's author wrote: the text without quotes, their attributions and outer white space."""
-    unquoted = F.regexp_replace(_without_attributions(text), _QUOTED_LINE, "")
-    return F.btrim(F.regexp_replace(unquoted, r"\n{3,}", "\n\n"), F.lit(" \t\n"))
+    unquoted = _without_lines(text, _QUOTED_LINE, _ATTRIBUTION)
+    return F.btrim(F.regexp_replace(unquoted, r"\n\n\n++", "\n\n"), F.lit(" \t\n"))
 
 
-def quoted_passages(messages: DataFrame, *carried: str) -> DataFrame:
-    """A row per sentence of each `text`: the `carried` columns, its quote `level` from 0, `passage` hash and `chars`.
+def _parsed_line(line: Column) -> Column:
+    body = F.ltrim(line, F.lit(_QUOTE_MARKS))
+    marks = F.substring(line, 1, F.octet_length(line) - F.octet_length(body))
+    return F.struct(F.octet_length(F.translate(marks, " \t", "")).alias("level"), body.alias("body"))
 
-    Neighbouring lines of one level are joined first, and a sentence counts by its letters and digits in
-    lower case. So it has the same hash however a mail program has wrapped or indented it.
-    """
 
-    def parsed(line: Column) -> Column:
-        level = F.regexp_count(F.regexp_extract(line, _QUOTE_MARKS, 0), F.lit(">"))
-        return F.struct(level.alias("level"), F.regexp_replace(line, _QUOTE_MARKS, "").alias("body"))
+def _paragraphs(lines: Column) -> Column:
+    """Neighbouring lines of one level as one text, which starts with that level and a space."""
 
     def unwrapped(line: Column, previous: Column) -> Column:
         goes_on = (line["level"] == previous["level"]) & (line["body"] != "")
         return F.concat(F.when(goes_on, "").otherwise(F.concat(F.lit("\n"), line["level"])), F.lit(" "), line["body"])
 
-    lines = F.col("lines")
-    as_lines = F.transform(F.split(_without_attributions(F.col("text")), "\n"), parsed)
-    split = messages.select(*carried, as_lines.alias("lines"))
     joined = F.array_join(F.zip_with(lines, F.array_prepend(lines, F.lit(None)), unwrapped), "")
-    paragraphs = split.select(*carried, F.explode(F.split(F.substr(joined, F.lit(2)), "\n")).alias("paragraph"))
-    level, body = (F.split("paragraph", " ", 2)[part] for part in (0, 1))
-    levelled = paragraphs.select(*carried, level.cast("int").alias("level"), body.alias("body"))
-    sentences = levelled.select(*carried, "level", F.explode(F.split("body", _SENTENCE_END)).alias("sentence"))
-    normal = F.regexp_replace(F.lower("sentence"), r"[^\p{L}\p{N}]+", "")
-    return sentences.filter(F.col("sentence").rlike(r"[\p{L}\p{N}]")).select(
-        *carried, "level", F.xxhash64(normal).alias("passage"), F.length(normal).alias("chars")
-    )
+    return F.split(F.substr(joined, F.lit(2)), "\n")
+
+
+def _passages(paragraph: Column) -> Column:
+    level = F.substring_index(paragraph, " ", 1).cast("int").alias("level")
+
+    def normal(sentence: Column) -> Column:
+        # Spaces go first, which leaves the pattern few matches.
+        return F.regexp_replace(F.replace(F.lower(sentence), F.lit(" ")), r"[^\p{L}\p{N}]", "")
+
+    def passage(letters: Column) -> Column:
+        return F.struct(level, F.xxhash64(letters).alias("passage"), F.length(letters).alias("chars"))
+
+    sentences = F.split(F.substr(paragraph, F.instr(paragraph, " ")), _SENTENCE_END)
+    return F.transform(F.array_remove(F.transform(sentences, normal), ""), passage)
+
+
+def with_passages(messages: DataFrame) -> DataFrame:
+    """Add `passages`: for each sentence of `text` its quote `level` from 0, its `passage` hash and its `chars`.
+
+    Neighbouring lines of one level are joined first, and a sentence counts by its letters and digits in
+    lower case. So it has the same hash however a mail program has wrapped or indented it. A null text
+    has no passages, and a column of that name is replaced.
+    """
+    lines = F.transform(F.split(_without_lines(F.col("text"), _ATTRIBUTION), "\n"), _parsed_line)
+    passages = F.flatten(F.transform(_paragraphs(F.col("passages")), _passages))
+    return messages.withColumn("passages", lines).withColumn("passages", passages)
+
+
+def _one_per_id(messages: DataFrame) -> DataFrame:
+    """Ids are seldom repeated, so they are counted before any text is shuffled to drop a repeat."""
+    if messages.groupBy("id").count().filter("count > 1").isEmpty():
+        return messages
+    first = F.min(F.struct("sent", "role", "text", "topic", "passages")).alias("first")
+    return saved(messages.groupBy("id").agg(first).select("id", "first.*"))
 
 
 def _parents(messages: DataFrame, min_quoted_chars: int) -> DataFrame:
     """For each `message` that quotes an earlier one of its topic: that `parent`, and how it is quoted."""
-    passages = quoted_passages(messages, "message", "topic")
-    passages = saved(passages.select("message", "level", "chars", F.xxhash64("topic", "passage").alias("passage")))
+    passages = messages.select("message", "topic", F.inline("passages"))
+    passages = passages.select("message", "level", "chars", F.xxhash64("topic", "passage").alias("passage"))
     originals = passages.filter("level = 0").groupBy("passage", "chars").agg(F.min("message").alias("parent"))
     traced = lookup_join(passages.filter("level > 0"), originals, ["passage", "chars"]).filter("parent < message")
     sources = traced.groupBy("message", "level", "parent").agg(F.sum("chars").alias("quoted_chars"))
@@ -110,12 +136,15 @@ def link_quotations(
     column. A parent's first reply continues its conversation and each further reply starts a new one.
 
     Messages are ordered by `sent`, nulls first, and then by key. Of rows with one key, the first by
-    `sent`, role and text counts; a null key is a key like any other, but is never linked. A null text
-    is empty, null topics are one topic, and other columns are ignored.
+    `sent`, role, own text, topic and passages counts; a null key is a key like any other, but is never
+    linked. A null text is empty, null topics are one topic, and other columns are ignored.
+
+    Each message is parsed once, where it is read. From there on its quotes travel as hashes only.
     """
-    details = [F.col(name).alias(alias) for name, alias in ((sent, "sent"), (role, "role"), (text, "text"))]
-    first = F.min(F.struct(*details, (F.col(topic) if topic else F.lit(0)).alias("topic"))).alias("first")
-    unique = saved(messages.groupBy(F.col(key).alias("id")).agg(first).select("id", "first.*"))
+    names = {"id": key, "sent": sent, "role": role, "text": text}
+    topics = (F.col(topic) if topic else F.lit(0)).alias("topic")
+    named = messages.select(*(F.col(name).alias(alias) for alias, name in names.items()), topics)
+    unique = _one_per_id(saved(with_passages(named).withColumn("text", own_text(F.col("text")))))
     ordered = unique.filter("id IS NOT NULL").withColumn("message", F.struct("sent", "id"))
     parents = saved(_parents(ordered, min_quoted_chars))
     first_replies = parents.groupBy(F.col("parent.id").alias("head")).agg(F.min("message")["id"].alias("id"))
@@ -128,7 +157,7 @@ def link_quotations(
         "quote_level",
         "quoted_chars",
         "role",
-        own_text(F.col("text")).alias("text"),
+        "text",
     )
 
 

@@ -1,9 +1,12 @@
 """Conversations rebuilt from quotes. All messages are made up for these tests."""
 
+import re
 import textwrap
 from random import Random
 
-from askloom.llm.quotations import format_conversations, link_quotations, quoted_passages
+import xxhash
+
+from askloom.llm.quotations import format_conversations, link_quotations, own_text, with_passages
 from tests.llm.support import ODD_TEXTS, prose
 from tests.support import assert_same_rows, executed_plan, frame
 
@@ -50,7 +53,7 @@ def test_replies_find_their_parents_and_lose_their_quotes(spark):
             ("early", 0, None, 1, ["early"], "unknown: Quotes the future.\n"),
         ],
     )
-    for rows in (chats, quoted_passages(frame(spark, THREAD, MESSAGES))):
+    for rows in (chats, with_passages(frame(spark, THREAD, MESSAGES))):
         assert not any(slow in executed_plan(rows) for slow in ("Python", "Arrow", "Pandas", "Cartesian", "NestedLoop"))
 
 
@@ -92,3 +95,31 @@ def test_nulls_ties_and_very_long_messages(spark):
 
 def test_no_messages_give_no_conversations(spark):
     assert format_conversations(link_quotations(frame(spark, [], MESSAGES))).isEmpty()
+
+
+def plain_parse(text):
+    """A message's own text and its passages, line by line."""
+    text = re.sub(r"(?m)^.*\b(?:wrote|writes|said):[ \t]*\n(?=\s*>)", "", re.sub(r"\r\n?", "\n", text))
+    own, paragraphs = re.sub(r"\n{3,}", "\n\n", re.sub(r"(?m)^[ \t]*>.*\n?", "", text)).strip(" \t\n"), []
+    for line in text.split("\n"):
+        body = line.lstrip(" \t>")
+        level = line.count(">") - body.count(">")
+        if not (body and paragraphs and paragraphs[-1][0] == level):
+            paragraphs.append((level, []))
+        paragraphs[-1][1].append(body)
+    return own, [
+        (level, xxhash.xxh64_intdigest(letters.encode(), 42), len(letters))
+        for level, lines in paragraphs
+        for sentence in re.split(r"(?<=[.!?])\s+|(?<=[。！？])", " ".join(lines))
+        if (letters := "".join(filter(str.isalnum, sentence.lower())))
+    ]
+
+
+def test_jumbled_messages_are_parsed_as_line_by_line(spark):
+    rng = Random(1)
+    bits = ["\n", "\n", "\r\n", "\r", "\n> ", ">", " ", "\t", ":", " wrote:", "said:", "Kiln", "é7", ".", "? ", "。", "窯"]
+    texts = ["".join(rng.choices(bits, k=rng.randrange(60))) for _ in range(2_000)] + ["a: " * 50_000 + "said:\n> b"]
+    messages = with_passages(frame(spark, zip(texts), "text string"))
+    for row in messages.withColumn("own", own_text(messages.text)).collect():
+        passages = [(level, passage % 2**64, chars) for level, passage, chars in row.passages]
+        assert (row.own, passages) == plain_parse(row.text)
