@@ -18,11 +18,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from askloom.llm.tasks import SLICE_BYTES, sparing_disk
+from askloom.llm.tasks import SLICE_BYTES, sparing_disk, with_computed
 
 RECORD_END = "\r\n\r\n"
 
 _RECORDS = "file string, record_no long, head binary, payload binary, fault string"
+_GZIP_LEVEL = 4
+_EMPTY_MEMBER = gzip.compress(b"", mtime=0)
 _CONTENT_LENGTH = re.compile(rb"\nContent-Length:[ \t]*(\d{1,10})\s*\n", re.IGNORECASE)
 _HOLDS_HTTP = re.compile(rb"\nContent-Type:[ \t]*application/http", re.IGNORECASE)
 # The digits of Spark's base 32, and the letters that RFC 4648 has in their place.
@@ -47,16 +49,32 @@ def header_field(head: Column, name: str) -> Column:
     return F.nullif(F.trim(F.regexp_extract(header, rf"(?i)\n{re.escape(name)}:([^\r\n]*)", 1)), F.lit(""))
 
 
-def write_warc(records: DataFrame, folder: str, records_per_file: int = 10_000) -> None:
-    """Write records to a new folder as WARC files, each gzipped as a whole.
+def _gzip_members(records: pa.Array) -> dict[str, object]:
+    """Each record as a gzip member, less its last byte, which the writer puts back as its line separator.
 
-    Spark's text writer does the work, with the end of a record for its line separator. So any file
-    system serves and a lost task leaves nothing behind, but the files' names end in `.txt.gz`.
+    That is the top byte of the record's length: zero below 16 MiB. An empty member ends any other record.
     """
-    whole = records.select(F.concat("head", F.coalesce("payload", F.lit(b""))).cast("string")).dropna()
-    options = {"lineSep": RECORD_END, "compression": "gzip", "zlib.compress.level": "FOUR"}
+    members = [gzip.compress(record, _GZIP_LEVEL, mtime=0) for record in records.to_pylist()]
+    return {"member": [(member + _EMPTY_MEMBER if member[-1] else member)[:-1] for member in members]}
+
+
+def write_warc(records: DataFrame, folder: str, records_per_file: int = 10_000, by_record: bool = False) -> None:
+    """Write records to a new folder as gzipped WARC files. A null payload is empty; a null head is no record.
+
+    Files gzipped as a whole are smallest. Gzipped `by_record`, a record can be read from its offset
+    alone, as replay and indexing tools require. Spark's text writer does the work, so any file system
+    serves and a lost task leaves nothing behind, but names end in `.txt.gz`, or in `.txt` if by record.
+    """
+    whole = records.select(F.concat("head", F.coalesce("payload", F.lit(b""))).alias("record")).dropna()
+    if by_record:
+        ended = F.concat("record", F.lit(RECORD_END.encode()))
+        whole = with_computed(whole, lambda: _gzip_members, "member binary", ended).select("member")
+        options = {"lineSep": "\0", "compression": "none"}
+    else:
+        options = {"lineSep": RECORD_END, "compression": "gzip", "zlib.compress.level": "FOUR"}
+    lines = whole.select(whole[0].cast("string"))
     with sparing_disk(records.sparkSession):
-        whole.write.options(**options, maxRecordsPerFile=records_per_file).text(folder)
+        lines.write.options(**options, maxRecordsPerFile=records_per_file).text(folder)
 
 
 def _parse(content: bytes) -> Iterator[tuple[bytes, bytes]]:

@@ -1,6 +1,7 @@
 """WARC files and the content-addressed archive: exact round trips."""
 
 import gzip
+import zlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -43,6 +44,23 @@ def test_foreign_records_come_back_byte_for_byte_and_payloads_are_stored_once(sp
     assert archive.payloads.count() == 4
 
 
+def test_records_gzipped_one_by_one_can_each_be_read_alone(spark, tmp_path):
+    records = [*RECORDS[:3], record(b"resource", b"over 16 MiB " * 1_500_000, b"text/plain"), *RECORDS[3:]]
+    (tmp_path / "in.warc").write_bytes(b"".join(records))
+    read = read_warc(spark, f"{tmp_path}/in.warc").drop("file")
+    write_warc(read, f"{tmp_path}/out", by_record=True)
+    (file,) = tmp_path.glob("out/part-*")
+    rest, members = file.read_bytes(), []
+    while rest:
+        member = zlib.decompressobj(wbits=31)
+        members.append(member.decompress(rest))
+        assert member.eof
+        rest = member.unused_data
+    assert [member for member in members if member] == records
+    again = read_warc(spark, f"{tmp_path}/out").drop("file")
+    assert again.select(F.xxhash64("*")).collect() == read.select(F.xxhash64("*")).collect()
+
+
 def test_damaged_files_give_their_sound_records_and_a_fault(spark, tmp_path):
     # Deliberately corrupted.
     files = {
