@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from askloom.session import no_rows
+
 DEFAULT_BATCHES = 3
 
 
@@ -38,6 +40,8 @@ def split_batches(rows: DataFrame, id_column: str, batches: int, *identity: str)
 
 def survey_cuts(surveys: DataFrame, batches: int) -> DataFrame:
     """The `SurveyID`s at which the second and later of some ranges start that hold about equally many surveys."""
+    if batches == 1:
+        return no_rows(surveys.sparkSession, "SurveyID string")
     ranges = surveys.select("SurveyID").repartitionByRange(batches, "SurveyID")
     starts = ranges.groupBy(F.spark_partition_id()).agg(F.min("SurveyID").alias("SurveyID"))
     return starts.select("SurveyID").orderBy("SurveyID").offset(1)

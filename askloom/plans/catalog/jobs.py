@@ -10,7 +10,7 @@ from askloom.operators.definitions import is_readable
 from askloom.plans.inputs import read_fetches
 from askloom.session import output_folder
 from askloom.sinks.batched import BatchedTable
-from askloom.sinks.tables import write_table
+from askloom.sinks.tables import also_writing, write_table
 from askloom.sources.tables import read_table
 
 
@@ -20,8 +20,8 @@ def survey_catalog(spark: SparkSession, data_dir: str, output_dir: str | None =
     Writes `catalog`, and the pages that hold no list to `unreadable_pages`.
     """
     pages, folder = read_table(spark, data_dir, "catalog_pages"), output_folder(spark, output_dir, "survey_catalog")
-    write_table(catalog.unreadable_pages(pages), f"{folder}/unreadable_pages")
-    return write_table(catalog.survey_catalog(pages), f"{folder}/catalog")
+    with also_writing(catalog.unreadable_pages(pages), f"{folder}/unreadable_pages"):
+        return write_table(catalog.survey_catalog(pages), f"{folder}/catalog")
 
 
 def catalog_upsert(

@@ -13,7 +13,7 @@ from askloom.operators.exports import response_cutoff
 from askloom.operators.responses import LONG_COLUMNS, responses_long
 from askloom.session import output_folder
 from askloom.sinks.batched import BatchedTable
-from askloom.sinks.tables import write_by_survey, write_table
+from askloom.sinks.tables import also_writing, write_by_survey, write_table
 from askloom.sources.tables import read_table
 
 DEFAULT_ARCHIVE_CUTOFF = datetime(2024, 6, 30, 23, 59, 59)
@@ -29,8 +29,8 @@ def responses_from_archives(
     """
     archives = read_table(spark, data_dir, "export_archives", survey_id)
     folder, verdicts = output_folder(spark, output_dir, "responses_from_archives"), pulls.archive_verdicts(archives)
-    write_table(pulls.unusable_archives(verdicts), f"{folder}/unusable_archives")
-    return write_by_survey(responses_long(pulls.open_latest_pulls(archives, verdicts)), f"{folder}/responses")
+    with also_writing(pulls.unusable_archives(verdicts), f"{folder}/unusable_archives"):
+        return write_by_survey(responses_long(pulls.open_latest_pulls(archives, verdicts)), f"{folder}/responses")
 
 
 def archives_until_cutoff(
@@ -48,11 +48,11 @@ def archives_until_cutoff(
     """
     archives = read_table(spark, data_dir, "export_archives", survey_id)
     folder, verdicts = output_folder(spark, output_dir, "archives_until_cutoff"), pulls.archive_verdicts(archives)
-    write_table(pulls.unusable_archives(verdicts), f"{folder}/unusable_archives")
-    latest = pulls.latest_pulls(verdicts)
-    exports = response_cutoff(pulls.open_pulls(archives, latest), pulls.pull_cutoffs(archives, latest, cutoff))
-    rows = responses_long(exports, carried=["cutoff"]).select(*LONG_COLUMNS, "pull_id", "cutoff")
-    return write_by_survey(rows, f"{folder}/responses")
+    with also_writing(pulls.unusable_archives(verdicts), f"{folder}/unusable_archives"):
+        latest = pulls.latest_pulls(verdicts)
+        exports = response_cutoff(pulls.open_pulls(archives, latest), pulls.pull_cutoffs(archives, latest, cutoff))
+        rows = responses_long(exports, carried=["cutoff"]).select(*LONG_COLUMNS, "pull_id", "cutoff")
+        return write_by_survey(rows, f"{folder}/responses")
 
 
 def archive_records(spark: SparkSession, data_dir: str) -> DataFrame:

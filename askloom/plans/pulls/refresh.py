@@ -13,7 +13,7 @@ from askloom.operators.definitions import readable_definitions, unreadable_defin
 from askloom.operators.exports import MOST_LARGE_SURVEYS, Exports, open_exports, unusable_exports
 from askloom.operators.responses import LONG_SCHEMA, column_map_join
 from askloom.operators.takes import take_census
-from askloom.session import output_folder
+from askloom.session import meanwhile, output_folder
 from askloom.sinks.batched import BatchedTable
 from askloom.sources.archives import ARCHIVE_KEYS
 from askloom.sources.tables import has_table, read_table
@@ -41,14 +41,13 @@ class AccountTables:
         """The listed surveys that have no responses yet."""
         return self.catalog.read().join(self.loaded.read(), "SurveyID", "left_anti").select("SurveyID")
 
-    def load(self, batch: str, source: str, exports: Exports) -> None:
-        """Write a batch of responses and then note its surveys as done, with the rows that were really written."""
+    def add_responses(self, batch: str, exports: Exports) -> DataFrame:
+        """Write a batch of responses. Returns each survey's respondents and the rows that were really written."""
         census = take_census(exports)
         self.responses.add(batch, column_map_join(exports, census))
         written = self.responses.read_batch(batch).groupBy("SurveyID").agg(F.count("*").alias("response_rows"))
         respondents = census.shards.groupBy("SurveyID").agg(F.sum("respondents").alias("respondents"))
-        counts = written.join(respondents, "SurveyID", "left").fillna(0)
-        self.loaded.add(batch, counts.withColumn("source", F.lit(source)))
+        return written.join(respondents, "SurveyID", "left").fillna(0)
 
     def report(self) -> DataFrame:
         """One row per listed survey with what the tables hold for it."""
@@ -58,20 +57,28 @@ class AccountTables:
         return counted.fillna(0).fillna("none", "source")
 
 
-def _open_archives(tables: AccountTables, batch: str, archives: DataFrame) -> Exports:
+def _set_aside_unreadable(tables: AccountTables, pages: DataFrame, fetches: DataFrame) -> None:
+    tables.set_aside("pages", "catalog_pages", catalog.unreadable_pages(pages), "page_id", "page_url")
+    tables.set_aside("definitions", "survey_definitions", unreadable_definitions(fetches), "SurveyID")
+
+
+def _load_archives(tables: AccountTables, batch: str, archives: DataFrame) -> DataFrame:
     verdicts = pulls.archive_verdicts(archives)
-    tables.set_aside(batch, "export_archives", pulls.unusable_archives(verdicts), *ARCHIVE_KEYS)
-    return pulls.open_latest_pulls(archives, verdicts.join(tables.pending_surveys(), "SurveyID", "left_semi"))
+    rejected = pulls.unusable_archives(verdicts)
+    with meanwhile(archives.sparkSession, lambda: tables.set_aside(batch, "export_archives", rejected, *ARCHIVE_KEYS)):
+        pending = verdicts.join(tables.pending_surveys(), "SurveyID", "left_semi")
+        return tables.add_responses(batch, pulls.open_latest_pulls(archives, pending))
 
 
-def _open_rows(tables: AccountTables, batch: str, records: DataFrame) -> Exports:
+def _load_rows(tables: AccountTables, batch: str, records: DataFrame) -> DataFrame:
     exports = open_exports(records)
-    tables.set_aside(batch, "export_rows", unusable_exports(exports), "SurveyID", "use_labels")
-    return exports.only(tables.pending_surveys())
+    rejected, identity = unusable_exports(exports), ("SurveyID", "use_labels")
+    with meanwhile(records.sparkSession, lambda: tables.set_aside(batch, "export_rows", rejected, *identity)):
+        return tables.add_responses(batch, exports.only(tables.pending_surveys()))
 
 
-# Where a survey's responses may come from, best first: a name, its raw table and how to open that.
-_SOURCES = (("archive", "export_archives", _open_archives), ("rows", "export_rows", _open_rows))
+# Where a survey's responses may come from, best first: a name, its raw table and how to load that.
+_SOURCES = (("archive", "export_archives", _load_archives), ("rows", "export_rows", _load_rows))
 
 
 def account_refresh(
@@ -87,24 +94,22 @@ def account_refresh(
     inputs go to `rejects` and never stop the job. One `output_dir` holds one refresh: running it
     again finishes the steps that are left and repeats none. Each source is loaded a range of about
     `surveys_per_batch` surveys at a time, in at least `batches` ranges, so a stop costs only one.
+    Independent tables are written side by side; a range is done once its responses and rejects are both stored.
     """
     tables = AccountTables(spark, output_folder(spark, output_dir, "account_refresh"))
-
-    pages = read_table(spark, data_dir, "catalog_pages")
-    tables.set_aside("pages", "catalog_pages", catalog.unreadable_pages(pages), "page_id", "page_url")
-    tables.catalog.add("all", catalog.current_catalog(pages))
-
-    fetches = read_table(spark, data_dir, "survey_definitions")
-    tables.set_aside("definitions", "survey_definitions", unreadable_definitions(fetches), "SurveyID")
-    listed = readable_definitions(fetches).join(tables.catalog.read(), "SurveyID", "left_semi")
-    tables.codebook.add("all", codebooks.codebook(listed))
-
-    batches = max(batches, math.ceil(tables.catalog.read().count() / surveys_per_batch))
-    tables.cuts.add("all", survey_cuts(tables.catalog.read(), batches))
-    for number, in_range in enumerate(survey_ranges(tables.cuts.read())):
-        for source, table, open_source in _SOURCES:
-            batch = f"{source}-{number}"
-            if has_table(spark, data_dir, table) and not tables.loaded.has(batch):
-                exports = open_source(tables, batch, read_table(spark, data_dir, table).filter(in_range))
-                tables.load(batch, source, exports)
+    pages, fetches = read_table(spark, data_dir, "catalog_pages"), read_table(spark, data_dir, "survey_definitions")
+
+    with meanwhile(spark, lambda: _set_aside_unreadable(tables, pages, fetches)):
+        tables.catalog.add("all", catalog.current_catalog(pages))
+        surveys = tables.catalog.read()
+        tables.cuts.add("all", survey_cuts(surveys, max(batches, math.ceil(surveys.count() / surveys_per_batch))))
+
+    listed = readable_definitions(fetches).join(surveys, "SurveyID", "left_semi")
+    with meanwhile(spark, lambda: tables.codebook.add("all", codebooks.codebook(listed))):
+        for number, in_range in enumerate(survey_ranges(tables.cuts.read())):
+            for source, table, load in _SOURCES:
+                batch = f"{source}-{number}"
+                if has_table(spark, data_dir, table) and not tables.loaded.has(batch):
+                    counts = load(tables, batch, read_table(spark, data_dir, table).filter(in_range))
+                    tables.loaded.add(batch, counts.withColumn("source", F.lit(source)))
     return tables.report()

@@ -11,7 +11,7 @@ from askloom.operators.definitions import latest_definitions, readable_definitio
 from askloom.plans.inputs import read_definitions, read_fetches, read_judgements, read_versions
 from askloom.session import materialize, output_folder
 from askloom.sinks.batched import BatchedTable
-from askloom.sinks.tables import write_table
+from askloom.sinks.tables import also_writing, write_table
 from askloom.sources.tables import read_table
 
 # The objects of a question that hold one setting per choice id.
@@ -29,8 +29,8 @@ def codebook(
     """
     fetches = read_table(spark, data_dir, "survey_definitions", survey_id)
     folder = output_folder(spark, output_dir, "codebook")
-    write_table(unreadable_definitions(fetches), f"{folder}/unreadable_definitions")
-    return write_table(codebooks.codebook(readable_definitions(fetches)), f"{folder}/codebook")
+    with also_writing(unreadable_definitions(fetches), f"{folder}/unreadable_definitions"):
+        return write_table(codebooks.codebook(readable_definitions(fetches)), f"{folder}/codebook")
 
 
 def codebook_upsert(

@@ -12,7 +12,7 @@ from askloom.operators import codebooks, exports, respondents, responses
 from askloom.plans.inputs import read_definitions, read_exports
 from askloom.session import output_folder
 from askloom.sinks.analysis_files import write_survey_files
-from askloom.sinks.tables import write_by_survey, write_table
+from askloom.sinks.tables import also_writing, write_by_survey, write_table
 from askloom.sources.tables import read_table
 
 DEFAULT_CUTOFF = datetime(2024, 3, 31, 23, 59, 59)
@@ -27,8 +27,8 @@ def responses_long(
     and lists the exports without names or id column in `unusable_exports`.
     """
     opened, folder = read_exports(spark, data_dir, survey_id), output_folder(spark, output_dir, "responses_long")
-    write_table(exports.unusable_exports(opened), f"{folder}/unusable_exports")
-    return write_by_survey(responses.responses_long(opened), f"{folder}/responses")
+    with also_writing(exports.unusable_exports(opened), f"{folder}/unusable_exports"):
+        return write_by_survey(responses.responses_long(opened), f"{folder}/responses")
 
 
 def responses_until_cutoff(

@@ -5,10 +5,11 @@ from __future__ import annotations
 import sys
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
-from pyspark import cloudpickle
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -54,6 +55,19 @@ def settings_for_now(spark: SparkSession, settings: Mapping[str, object]) -> Ite
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def meanwhile(spark: SparkSession, step: Callable[[], object]) -> Iterator[None]:
+    """Run a step that the block does not depend on at the same time, on the cores that the block leaves idle.
+
+    The step's jobs belong to the caller's job group. The block ends only once the step has, even if
+    it fails itself, and otherwise raises whatever the step raised.
+    """
+    with ThreadPoolExecutor(1) as thread:
+        running = thread.submit(inheritable_thread_target(spark)(step))
+        yield
+    running.result()
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`, which every executor can reach.
 

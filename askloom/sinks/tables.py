@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from askloom.session import shuffle_partitions
+from askloom.session import meanwhile, shuffle_partitions
 
 BUCKET_COLUMNS = ("survey_buckets", "survey_bucket")
 
@@ -16,6 +18,11 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def also_writing(rows: DataFrame, path: str) -> AbstractContextManager[None]:
+    """Write a side table, such as a job's rejected inputs, while the block does the main work."""
+    return meanwhile(rows.sparkSession, lambda: rows.write.parquet(path))
+
+
 def _bucket(survey_id: Column, buckets: Column) -> Column:
     """The shuffle partition of a survey's first shard, so that most tasks fill a single folder."""
     return F.pmod(F.hash(survey_id, F.lit(0)), buckets)

@@ -1,10 +1,11 @@
 """Where intermediate results go."""
 
+from threading import Event
 from types import SimpleNamespace
 
 import pytest
 
-from askloom.session import materialize_table, settings_for_now, shared_folder
+from askloom.session import materialize_table, meanwhile, settings_for_now, shared_folder
 
 
 def test_intermediate_tables_lie_in_the_configured_folder(spark):
@@ -24,3 +25,21 @@ def test_settings_are_put_back_even_after_an_error(spark):
     with pytest.raises(KeyError), settings_for_now(spark, changed):
         raise KeyError
     assert [spark.conf.get(name, None) for name in changed] == ["8", None]
+
+
+def test_a_side_step_overlaps_the_block_and_inherits_its_properties(spark):
+    block_runs, seen = Event(), []
+    spark.sparkContext.setLocalProperty("load", "nightly")
+    with meanwhile(spark, lambda: seen.append((block_runs.wait(30), spark.sparkContext.getLocalProperty("load")))):
+        block_runs.set()
+    spark.sparkContext.setLocalProperty("load", None)
+    assert seen == [(True, "nightly")]
+
+
+def test_a_failed_side_step_fails_the_job_and_a_failed_block_waits_for_its_side_step(spark):
+    with pytest.raises(ZeroDivisionError), meanwhile(spark, lambda: 1 / 0):
+        pass
+    counts = []
+    with pytest.raises(KeyError), meanwhile(spark, lambda: counts.append(spark.range(3).count())):
+        raise KeyError
+    assert counts == [3]
