@@ -8,9 +8,12 @@ COMMANDS = (
     jobs.quality_scores,
     jobs.language_predictions,
     jobs.simhash_groups,
+    jobs.minhash_groups,
     jobs.repeat_removals,
     jobs.benchmark_leaks,
     jobs.piece_digests,
+    jobs.infill_digests,
+    jobs.embedding_codes,
     jobs.page_captures,
 )
 

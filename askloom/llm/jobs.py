@@ -1,7 +1,7 @@
 """The corpus operators applied to the tables of a data folder, with their usual settings.
 
 Tables: `documents` (doc_id, text, lang, source, n_chars), `labels` (doc_id, quality), `benchmark`
-(item_id, text) and `pages` (page_id, url, html).
+(item_id, text), `pages` (page_id, url, html) and `embeddings` (vec_id, embedding, label).
 """
 
 from __future__ import annotations
@@ -12,15 +12,18 @@ from pyspark.sql import functions as F
 from askloom.llm.content_archive import archive_pages, list_captures
 from askloom.llm.decontamination import find_leaks
 from askloom.llm.fertility import apply_bands, fit_bands, measure_fertility
+from askloom.llm.infilling import choose_cuts, digests_of, output_pieces, restored_pieces
 from askloom.llm.language_codes import fit_language_code, identify_language
+from askloom.llm.minhash import similar_set_groups
 from askloom.llm.pieces import encode_with_offsets
 from askloom.llm.quality_network import fit_quality_network, score_quality
 from askloom.llm.repeats import remove_repeats
 from askloom.llm.simhash import near_duplicate_groups
 from askloom.llm.tasks import saved
+from askloom.llm.vector_codes import encode_vectors, fit_codebooks
 from askloom.llm.vocabularies import PIECE_MODEL
 from askloom.llm.warc import read_warc, write_warc
-from askloom.operators.scaling import spread
+from askloom.operators.scaling import lookup_join, spread
 from askloom.session import output_folder
 from askloom.sources.tables import table_path
 
@@ -115,3 +118,32 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("n_items", F.lit(0)).alias("n_items"),
         "closest.*",
     )
+
+
+def infill_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make each document a fill-in-the-middle example, restore it from that, and digest both texts."""
+    pieces = output_pieces(choose_cuts(read_documents(spark, data_dir)))
+    digests = digests_of(restored_pieces(pieces))
+    return digests.withColumnsRenamed({"key": "doc_id", "sha256": "restored_sha256"})
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compress each usable embedding to eight bytes, with the error of that for it and for all of its label."""
+    vectors = spread(read_corpus_table(spark, data_dir, "embeddings"))
+    books = fit_codebooks(vectors)
+    # Within a struct, null labels are equal.
+    coded = saved(encode_vectors(vectors, books).select("vec_id", "code", "error", F.struct("label").alias("label")))
+    label_error = F.when(F.every(F.isnotnull("error")), F.try_sum("error")).alias("label_error")
+    return lookup_join(coded, saved(coded.groupBy("label").agg(label_error)), ["label"]).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(books.sha256()).alias("codebooks_sha256"),
+    )
+
+
+def minhash_groups(spark: SparkSession, data_dir: str, threshold: float = 0.85) -> DataFrame:
+    """Group the documents whose five-word shingles mostly agree, and keep the first of each group."""
+    groups = similar_set_groups(read_documents(spark, data_dir), threshold=threshold)
+    return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))

@@ -20,6 +20,7 @@ CORPUS_SCHEMAS = {
     "labels": "doc_id bigint, quality int",
     "benchmark": "item_id bigint, text string",
     "pages": "page_id bigint, url string, html string",
+    "embeddings": "vec_id bigint, embedding array<float>, label int",
 }
 
 ODD_TEXTS = [
