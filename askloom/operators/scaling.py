@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from askloom.session import shuffle_partitions
 
 _SKETCH_ACCURACY = 10_000
+_FILTER_WORDS = 1 << 21
 # Spark makes no task for fewer bytes of a file than this.
 _SMALL_SHARE = 4 << 20
 
@@ -42,6 +43,25 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     return joined.drop("_hash")
 
 
+def likely_matches(rows: DataFrame, wanted: DataFrame, on: Sequence[str], words: int = _FILTER_WORDS) -> DataFrame:
+    """All rows whose key `wanted` has, and few others, found without shuffling the rows. Use it ahead of a join.
+
+    The keys, which must have the same types on both sides, become a Bloom filter of at most `words` 64-bit
+    words, and only that is broadcast. Beyond some ten keys a word it lets more and more other rows through.
+    """
+    key_hash = F.xxhash64(*on)
+    word, bits = F.pmod(F.shiftright(key_hash, 18), F.lit(words)), F.lit(0).cast("long")
+    for shift in (0, 6, 12):
+        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), _six_bits(key_hash, shift)))
+    bloom = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    probed = rows.withColumn("_word", word).join(F.broadcast(bloom), "_word")
+    return probed.filter(F.col("_bits").bitwiseAND(bits) == bits).drop("_word", "_bits")
+
+
+def _six_bits(value: Column, shift: int) -> Column:
+    return F.shiftright(value, shift).bitwiseAND(63).cast("int")
+
+
 def without_copies(rows: DataFrame, keys: Sequence[str], most_broadcast: int = 100_000) -> DataFrame:
     """One row per key, for heavy rows that are seldom repeated. This runs a Spark job on the keys alone.
 

@@ -94,6 +94,12 @@ def test_spark_splits_the_hot_key_of_a_lookup_join(spark):
         assert "skew=true" in executed_plan(counted.groupBy("key").agg(F.max("size"), F.max("load")))
 
 
+@pytest.mark.parametrize(("words", "most_passed"), [(1, 50_000), (200, 2_500), (1 << 21, 1_000)])
+def test_a_bloom_filter_keeps_every_match_however_full_it_is(spark, words, most_passed):
+    passed = scaling.likely_matches(spark.range(50_000), spark.range(0, 50_000, 50), ["id"], words)
+    assert passed.columns == ["id"] and passed.filter("id % 50 = 0").count() == 1_000 <= passed.count() <= most_passed
+
+
 def test_order_and_neighbours_carry_across_periods(spark):
     rows = frame(spark, [(key, at) for key in "ab" for at in (1, 2, 15, 40, 41, 42)], "key string, at int")
     period = F.floor(F.col("at") / 10)
