@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from askloom.llm.arrays import bounded_slices, offsets_of, owners_of, ranges, scrambled
 from askloom.llm.components import as_stars
 from askloom.llm.tasks import saved
-from askloom.operators.scaling import lookup_join
+from askloom.operators.scaling import likely_matches, lookup_join
 
 TOKENS = 256
 
@@ -159,6 +159,10 @@ def _branched(plan: PathPlan, depth: int, batches: Iterator[pa.RecordBatch]) ->
         yield pa.record_batch(onward | {"centrality": pa.nulls(len(children), pa.int64())})
 
 
+def _with_signature(paths: DataFrame, signatures: DataFrame) -> DataFrame:
+    return paths.join(likely_matches(signatures, paths, ["id"]), "id")
+
+
 def _grow(signatures: DataFrame, plan: PathPlan, trees: range) -> tuple[DataFrame, list[DataFrame]]:
     """The cells of some trees, which are grown side by side, and for each depth the paths that had to go on.
 
@@ -173,7 +177,7 @@ def _grow(signatures: DataFrame, plan: PathPlan, trees: range) -> tuple[DataFram
         leaves.append(shared.filter(~is_large))
         if sizes.filter(is_large).isEmpty():
             break
-        large = shared.filter(is_large).join(signatures, "id")
+        large = _with_signature(shared.filter(is_large), signatures)
         sampled = large.filter(F.pmod(F.xxhash64("node", "id"), "size") < _SAMPLED_MEMBERS)
         samples = sampled.groupBy("node").agg(F.collect_list("signature").alias("sample"))
         centres = saved(samples.mapInArrow(partial(_crowd_centres, plan), "node long, centre binary"))
@@ -182,7 +186,7 @@ def _grow(signatures: DataFrame, plan: PathPlan, trees: range) -> tuple[DataFram
         crowds.append(moved.filter("centrality IS NOT NULL").withColumnRenamed("node", "cell"))
         deeper.append(shared.filter(is_large))
         paths = moved.filter("centrality IS NULL").drop("centrality")
-    members = reduce(DataFrame.unionByName, leaves).join(signatures, "id")
+    members = _with_signature(reduce(DataFrame.unionByName, leaves), signatures)
     nodes = members.groupBy("node").agg(F.collect_list(F.struct("id", "signature")).alias("members"))
     cells = nodes.mapInArrow(partial(_leaf_cells, plan), "cell long, id long, centrality long")
     return reduce(DataFrame.unionByName, crowds, cells), deeper

@@ -26,7 +26,7 @@ from askloom.llm.chosen_paths import TOKENS, PathPlan, candidate_cells
 from askloom.llm.components import linked_groups
 from askloom.llm.shingles import FullSets, hashed_sets, minwise_signatures
 from askloom.llm.tasks import saved, valid_text, with_computed
-from askloom.operators.scaling import lookup_join, spread_by, with_group_values
+from askloom.operators.scaling import likely_matches, lookup_join, spread_by, with_group_values
 
 # A text weighs at least this share of a block, which bounds the number of texts in one.
 _TEXTS_PER_BLOCK = 512
@@ -143,9 +143,9 @@ def similar_set_groups(
     cells = candidate_cells(sets.select("id", "signature"), PathPlan(threshold, recall, leaf_size))
 
     wanted = saved(sets.select("id", "member").join(cells, "id", "left_semi"))
-    texts = lookup_join(rows, wanted, ["member"]).drop("member").dropDuplicates(["id"])
+    texts = lookup_join(likely_matches(rows, wanted, ["member"]), wanted, ["member"]).drop("member")
     comparison = _Comparison(shingle_words, Fraction(threshold).limit_denominator(10**6), block_bytes)
-    rooted = _with_known(sets.drop("signature"), _confirmed_groups(cells, texts, comparison))
+    rooted = _with_known(sets.drop("signature"), _confirmed_groups(cells, texts.dropDuplicates(["id"]), comparison))
 
     components = with_group_values(rooted, ["known"], F.min("member.key").alias("component_id"))
     grouped = lookup_join(sketched.drop("signature"), components.select("digest", "component_id"), ["digest"], "left")
