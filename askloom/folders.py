@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import warnings
 from collections.abc import Iterator
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -18,7 +19,7 @@ _HIDDEN = re.compile(r"/(?:\.|_[^/=]*(?:/|$))")
 
 
 def _locate(spark: SparkSession, path: str):
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
@@ -34,6 +35,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.getFileStatus(located).isFile()
 
 
+def file_size(spark: SparkSession, uri: str) -> int:
+    """The bytes of one of a DataFrame's `inputFiles`."""
+    file_system, located = _locate(spark, unquote(uri))
+    return file_system.getFileStatus(located).getLen()
+
+
 def count_files(spark: SparkSession, folder: str, at_most: int) -> int:
     """How many data files lie under a folder. The listing stops once there are `at_most`."""
     file_system, located = _locate(spark, folder)

@@ -52,9 +52,11 @@ class Exports:
     records: DataFrame
     headers: DataFrame
     keys: tuple[str, ...]
+    large_above: int
     has_large_surveys: bool
     missing_markers: Sequence[str]
-    key_positions: frozenset[int]  # where any export has its id, or the time that a cutoff goes by
+    id_positions: frozenset[int]  # where any export has its id
+    time_positions: frozenset[int] = frozenset()  # where any export has the time that a cutoff goes by
 
     def cell(self, record: str, position: Column | str) -> Column:
         """The cell of a record at a position; null if it is missing or the record too short."""
@@ -68,13 +70,6 @@ class Exports:
         """Without the responses of the labels export. Its header still names the questions."""
         return replace(self, records=self.records.filter("not use_labels"))
 
-    def without_answers(self) -> Exports:
-        """With null for all cells but those that place a record, so that records are cheap to shuffle."""
-        positions = range(max(self.key_positions, default=0) + 1)
-        kept = (f"get(cells, {at})" if at in self.key_positions else "string(null)" for at in positions)
-        cells = F.expr(f"array({', '.join(kept)})")
-        return replace(self, records=self.records.filter(is_response()).withColumn("cells", cells))
-
     def only(self, surveys: DataFrame) -> Exports:
         """The exports of some surveys.
 
@@ -157,7 +152,8 @@ def open_exports(
     limit = max(large_above, math.ceil((measured["total"] or 0) / MOST_LARGE_SURVEYS))
     shards = F.when(size > limit, F.ceil(size * _SHARDS_AT_THE_LIMIT / limit)).otherwise(1).cast("int")
     has_large, positions = (measured["largest"] or 0) > limit, frozenset(measured["label"] + measured["code"])
-    return Exports(records, headers.withColumn("shards", shards), tuple(keys), has_large, missing_markers, positions)
+    sharded = headers.withColumn("shards", shards)
+    return Exports(records, sharded, tuple(keys), limit, has_large, missing_markers, positions)
 
 
 def utc_time(instant: datetime) -> Column:
@@ -177,7 +173,7 @@ def response_cutoff(exports: Exports, cutoff: datetime | DataFrame, column: str
         limited = exports.headers.withColumn("cutoff", utc_time(cutoff))
     positions = {f"{export}_time_at": position_of(f"{export}_names", column) for export in ("label", "code")}
     headers, used = materialize_measured(limited.withColumns(positions), **_positions_used("time"))
-    return replace(exports, headers=headers, key_positions=exports.key_positions.union(*used.values()))
+    return replace(exports, headers=headers, time_positions=frozenset().union(*used.values()))
 
 
 def unusable_exports(exports: Exports) -> DataFrame:
@@ -252,25 +248,27 @@ def join_shards(
     return rows.join(per_shard(lookup).hint(strategy), [*exports.keys, "shard"], how)
 
 
-def _response_id(exports: Exports) -> Column:
+def response_id(exports: Exports) -> Column:
+    """The id of a record that has met its `layouts`."""
     return exports.cell("cells", own_export("label_id_at", "code_id_at"))
 
 
-def _layouts(exports: Exports) -> DataFrame:
+def layouts(exports: Exports) -> DataFrame:
     """The little that is needed of a survey's headers to place and choose its records."""
     cutoff = [name for name in ("cutoff", "label_time_at", "code_time_at") if name in exports.headers.columns]
     width = F.array_size("code_names").alias("code_columns")
     return exports.headers.select(*exports.keys, "shards", "label_id_at", "code_id_at", width, *cutoff)
 
 
-def _in_time(records: DataFrame) -> DataFrame:
-    """Of records that have met their `_layouts`, those within the cutoff if there is one."""
+def in_time(records: DataFrame) -> DataFrame:
+    """Of records that have met their `layouts`, those within the cutoff if there is one."""
     if "cutoff" not in records.columns:
         return records
     return records.filter(export_time(F.get("cells", own_export("label_time_at", "code_time_at"))) <= F.col("cutoff"))
 
 
-def _shard(by: Column, shards: Column) -> Column:
+def shard_of(by: Column, shards: Column) -> Column:
+    """The one of so many shards that a value belongs to."""
     return F.pmod(F.xxhash64(by), shards).cast("int")
 
 
@@ -283,16 +281,16 @@ def _assign_shards(exports: Exports, responses: DataFrame, last_takes_only: bool
     """
     keys, record_no = list(exports.keys), F.col("record_no")
     # This is always 0. A literal would be folded out of the shuffle key, which `survey_writer` relies on.
-    in_one_shard = responses.withColumn("shard", _shard(record_no, F.lit(1)))
+    in_one_shard = responses.withColumn("shard", shard_of(record_no, F.lit(1)))
     if not exports.has_large_surveys:
         return in_one_shard
-    large = F.broadcast(_layouts(exports).filter("shards > 1"))
+    large = F.broadcast(layouts(exports).filter("shards > 1"))
     # Records without an id never pair, so any shard will do for them.
-    placed_by = F.coalesce(_response_id(exports), record_no.cast("string"))
-    alike = _response_id(exports) if last_takes_only else record_no
+    placed_by = F.coalesce(response_id(exports), record_no.cast("string"))
+    alike = response_id(exports) if last_takes_only else record_no
     thinned = (
-        _in_time(responses.join(large, keys))
-        .withColumns({"shard": _shard(placed_by, F.col("shards")), "alike": alike})
+        in_time(responses.join(large, keys))
+        .withColumns({"shard": shard_of(placed_by, F.col("shards")), "alike": alike})
         .groupBy("alike", *keys, "shard", "use_labels")
         .agg(F.max(record_no).alias("record_no"), F.max_by("cells", record_no).alias("cells"))
     )
@@ -308,9 +306,9 @@ def export_body(exports: Exports, last_takes_only: bool = False) -> DataFrame:
     keys, record = list(exports.keys), ["use_labels", "record_no", "cells"]
     sharded = _assign_shards(exports, exports.records.filter(is_response()).select(*keys, *record), last_takes_only)
     return (
-        _in_time(join_shards(exports, sharded, _layouts(exports), strategy="shuffle_hash"))
+        in_time(join_shards(exports, sharded, layouts(exports), strategy="shuffle_hash"))
         .filter(own_export("label_id_at", "code_id_at").isNotNull())
-        .withColumns({"ResponseID": _response_id(exports), "has_cells": F.expr("use_labels or code_columns > 1")})
+        .withColumns({"ResponseID": response_id(exports), "has_cells": F.expr("use_labels or code_columns > 1")})
         .select(*keys, "shard", *record, "ResponseID", "has_cells")
     )
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,9 +12,15 @@ from askloom.functions.cells import present
 from askloom.functions.headers import NAME_RECORD, column_names, position_of
 from askloom.operators.exports import Exports, export_columns, final_responses, join_shards, open_exports, utc_time
 from askloom.operators.responses import answers_of
-from askloom.operators.scaling import lookup_join, spread, with_group_values, with_previous
+from askloom.operators.scaling import count_copies, lookup_join, spread, with_group_values, with_previous
 from askloom.session import materialize, materialize_table
-from askloom.sources.archives import ARCHIVE_KEY_SCHEMA, export_records, inspect_archives
+from askloom.sources.archives import (
+    ARCHIVE_KEY_SCHEMA,
+    distinct_archives,
+    export_records,
+    inspect_archives,
+    unpack_archives,
+)
 
 PULL = ["SurveyID", "pull_id"]
 
@@ -30,18 +37,22 @@ PULLED_ANSWER_SCHEMA = (
 _PULLS_PER_PERIOD = 1 << 16
 
 
-def archive_records(archives: DataFrame) -> DataFrame:
-    """The records of all archives, with unique names in the first and missing cells as null in the others."""
+@cache
+def _cells_as_read() -> Column:
     cells = F.col("cells")
     values = F.transform(cells, lambda cell: present(cell))
-    read = F.when(F.col("record_no") == NAME_RECORD, column_names(cells)).otherwise(values)
-    return export_records(archives).select("pull_id", "use_labels", "record_no", "SurveyID", read.alias("cells"))
+    return F.when(F.col("record_no") == NAME_RECORD, column_names(cells)).otherwise(values).alias("cells")
+
+
+def archive_records(archives: DataFrame) -> DataFrame:
+    """The records of all archives, with unique names in the first and missing cells as null in the others."""
+    return export_records(archives).select("pull_id", "use_labels", "record_no", "SurveyID", _cells_as_read())
 
 
 def with_usable(verdicts: DataFrame) -> DataFrame:
-    """Count each verdict once, and mark those of pulls whose two archives are both sound as `usable`."""
+    """Each verdict once, as from `count_copies`. Those of pulls whose two archives are both sound are `usable`."""
     sound_halves = F.count_if(F.col("status") == "ok").over(Window.partitionBy(*PULL))
-    return verdicts.distinct().withColumn("usable", sound_halves == 2)
+    return count_copies(verdicts, verdicts.drop("place").columns).withColumn("usable", sound_halves == 2)
 
 
 def archive_verdicts(archives: DataFrame, count_responses: bool = False) -> DataFrame:
@@ -67,20 +78,27 @@ def latest_pulls(verdicts: DataFrame) -> DataFrame:
     return usable_pulls(verdicts).groupBy("SurveyID").agg(F.max("pull_id").alias("pull_id"))
 
 
-def _unpacked(archives: DataFrame, pulls: DataFrame) -> DataFrame:
-    # With its size measured, a short list of pulls is broadcast and the other archives stay where they are.
-    chosen = archives.join(materialize_table(pulls), PULL, "left_semi")
-    return materialize_table(export_records(chosen, inspected=True))
+def _unpacked(archives: DataFrame, verdicts: DataFrame, pulls: DataFrame) -> DataFrame:
+    """The verdicts have counted the copies, and where archives have places they name the very rows to open.
+
+    With its size measured, a short list of those is broadcast and the other archives stay where they are.
+    """
+    if "place" in archives.columns:
+        candidates, wanted = spread(archives), verdicts.join(pulls, PULL, "left_semi").select(*PULL, "place")
+    else:
+        candidates, wanted = distinct_archives(archives, verdicts), pulls
+    chosen = candidates.join(materialize_table(wanted), wanted.columns, "left_semi")
+    return materialize_table(unpack_archives(chosen, inspected=True))
 
 
-def open_pulls(archives: DataFrame, pulls: DataFrame) -> Exports:
-    """Unpack the archives of some usable pulls, once, as exports keyed by survey and pull."""
-    return open_exports(_unpacked(archives, pulls), PULL)
+def open_pulls(archives: DataFrame, verdicts: DataFrame, pulls: DataFrame) -> Exports:
+    """Unpack some of the pulls that `archive_verdicts` found usable, once, as exports keyed by survey and pull."""
+    return open_exports(_unpacked(archives, verdicts, pulls), PULL)
 
 
 def open_latest_pulls(archives: DataFrame, verdicts: DataFrame) -> Exports:
     """Unpack each survey's last usable pull. Earlier pulls are never split into records."""
-    return open_exports(_unpacked(archives, latest_pulls(verdicts)))
+    return open_exports(_unpacked(archives, verdicts, latest_pulls(verdicts)))
 
 
 def pull_cutoffs(archives: DataFrame, pulls: DataFrame, latest: datetime | None) -> DataFrame:

@@ -9,7 +9,7 @@ from askloom.functions.cells import export_time, numeric_or_blank
 from askloom.functions.headers import position_of
 from askloom.functions.text import folded
 from askloom.operators.exports import Exports, export_columns, final_responses, join_shards
-from askloom.operators.responses import has_cell
+from askloom.operators.takes import has_cell
 
 FACT_COLUMNS = ["started_at", "ended_at", "seconds", "finished", "panel_ref", "address", "email"]
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from askloom.functions.cells import MISSING_MARKERS, numeric_or_blank, plain_number, present
 from askloom.functions.headers import ID_COLUMN
 from askloom.functions.keys import response_key
+from askloom.operators.census import Census, take_census
 from askloom.operators.exports import (
     Exports,
     distinct_records,
@@ -24,7 +25,7 @@ from askloom.operators.exports import (
     response_cutoff,
     with_column_keys,
 )
-from askloom.operators.takes import Census, pair_takes, take_census
+from askloom.operators.takes import has_cell, pair_takes
 
 # The columns of the long response table, in order. The names are the ones that existing analyses expect.
 LONG_COLUMNS = ["QRecode", "QID", "ResponseID", "NumRespAnswer", "TxtRespAnswer", "SurveyID", "CQID"]
@@ -35,11 +36,6 @@ ANSWER_COLUMNS = [
 ]
 
 
-def has_cell(has_labels: Column, has_codes: Column) -> Column:
-    """Whether a column gets a cell from a response, or a survey, that has these records."""
-    return (has_labels & F.isnotnull("label_at")) | (has_codes & F.isnotnull("code_at"))
-
-
 @cache
 def _answer_rules(markers: tuple[str, ...]) -> tuple[dict[str, Column], dict[str, Column], Column]:
     code, label = F.col("raw_code"), F.col("TxtRespAnswer")
@@ -88,11 +84,7 @@ def code_label_join(exports: Exports, census: Census, carried: Sequence[str] = (
 
     This is a full outer join of the two exports' cells, but whole records are paired and cells never move.
     """
-    pairs = pair_takes(exports, census, export_columns(exports, carried))
-    # Retakes multiply the cells that pair. A column that only one export has gives one cell per record.
-    is_surplus = (F.col("codes_retaken") & F.isnull("code_at")) | (F.col("labels_retaken") & F.isnull("label_at"))
-    cells = pairs.filter(has_cell(F.isnotnull("labels"), F.isnotnull("codes")) & ~is_surplus)
-    return with_answer(cells, exports.missing_markers)
+    return with_answer(pair_takes(exports, census, export_columns(exports, carried)), exports.missing_markers)
 
 
 def column_map_join(exports: Exports, census: Census, carried: Sequence[str] = ()) -> DataFrame:
@@ -103,9 +95,10 @@ def column_map_join(exports: Exports, census: Census, carried: Sequence[str] = (
     """
     keys = list(exports.keys)
     cells = code_label_join(exports, census, carried).select(*keys[1:], *LONG_COLUMNS, *carried)
-    sizes = census.shards.groupBy(*keys).agg(F.sum("labels").alias("labels"), F.sum("codes").alias("codes"))
-    unanswered = exports.headers.join(sizes, keys, "left").fillna(0, ["labels", "codes"]).filter("labels = 0")
-    empty = header_columns(unanswered, [*keys, *carried, "codes"]).filter("code_at is null or codes = 0")
+    sides = F.max("use_labels").alias("has_labels"), (~F.min("use_labels")).alias("has_codes")
+    filled = exports.headers.join(census.filled.groupBy(*keys).agg(*sides), keys, "left")
+    unanswered = header_columns(filled.filter("has_labels IS NOT TRUE"), [*keys, *carried, "has_codes"])
+    empty = unanswered.filter("code_at IS NULL OR has_codes IS NOT TRUE")
     placeholders = empty.dropna(subset="label_at").select(
         *keys, *carried, "QRecode", "QID", F.col("column_key").alias("CQID")
     )

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from askloom.folders import file_size
 from askloom.session import shuffle_partitions
 
 _SKETCH_ACCURACY = 10_000
@@ -15,15 +16,19 @@ _FILTER_WORDS = 1 << 21
 _SMALL_SHARE = 4 << 20
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def _leaves_cores_idle(rows: DataFrame) -> bool:
+    spark, files = rows.sparkSession, rows.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    return 0 < len(files) < cores and sum(file_size(spark, file) for file in files) < cores * _SMALL_SHARE
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Give every core a share of rows that are costly to parse but come from a few small files.
 
-    Anything larger is left alone. Only the files' sizes are looked at, so no job runs.
+    Anything larger is returned as it is. Only the files' sizes are looked at, so no job runs.
     """
-    cores, plan = rows.sparkSession.sparkContext.defaultParallelism, rows._jdf
-    sources = plan.queryExecution().analyzed().collectLeaves()
-    size = sum(int(str(sources.apply(at).computeStats().sizeInBytes())) for at in range(sources.size()))
-    return rows.repartition(cores) if size < cores * _SMALL_SHARE and len(plan.inputFiles()) < cores else rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, *keys) if _leaves_cores_idle(rows) else rows
 
 
 def spread_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -62,21 +67,32 @@ def _six_bits(value: Column, shift: int) -> Column:
     return F.shiftright(value, shift).bitwiseAND(63).cast("int")
 
 
-def without_copies(rows: DataFrame, keys: Sequence[str], most_broadcast: int = 100_000) -> DataFrame:
-    """One row per key, for heavy rows that are seldom repeated. This runs a Spark job on the keys alone.
+def count_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key with its number of `copies` and, if rows have a `place`, the first of theirs."""
+    first = [F.min("place").alias("place")] if "place" in rows.columns else []
+    return rows.groupBy(*keys).agg(F.count("*").alias("copies"), *first)
+
+
+def without_copies(
+    rows: DataFrame, keys: Sequence[str], counted: DataFrame | None = None, most_broadcast: int = 100_000
+) -> DataFrame:
+    """One row per key, for heavy rows that are seldom repeated and never have a null key. No job runs.
 
-    If at most `most_broadcast` keys are repeated, they are broadcast and only their rows are shuffled.
+    The plan counts the keys alone, unless they were `counted` by `count_copies` before. If rows have a
+    `place`, the surplus copies of up to `most_broadcast` keys are dropped as they are scanned. Any further
+    repeated keys are hashed into ten times as many slots, and only rows of those slots are shuffled. So
+    both broadcasts are bounded, and where no key is left for the slots Spark skips their scan.
     """
-    keys = list(keys)
-    counted = rows.groupBy(*keys).count().filter("count > 1").select(*keys)
-    found = counted.limit(most_broadcast + 1).toArrow()
-    if len(found) > most_broadcast:
-        return rows.dropDuplicates(keys)
-    if not len(found):
-        return rows
-    repeated = F.broadcast(rows.sparkSession.createDataFrame(found, counted.schema))
-    one_of_each = rows.join(repeated, keys, "left_semi").dropDuplicates(keys)
-    return rows.join(repeated, keys, "left_anti").unionByName(one_of_each)
+    keys, in_place = list(keys), rows
+    repeated = (count_copies(rows, keys) if counted is None else counted).filter("copies > 1")
+    if "place" in rows.columns:
+        firsts = repeated.select(F.struct(*keys).alias("_key"), F.col("place").alias("_first"))
+        listed, is_listed = F.broadcast(firsts.orderBy("_key").limit(most_broadcast)), F.struct(*keys) == F.col("_key")
+        in_place = rows.join(listed, is_listed & (F.col("place") != F.col("_first")), "left_anti")
+        repeated = repeated.join(listed, is_listed, "left_anti")
+    slot = F.pmod(F.xxhash64(*keys), F.lit(10 * most_broadcast + 1))
+    slots, in_slot = F.broadcast(repeated.select(slot.alias("_slot")).distinct()), slot == F.col("_slot")
+    return in_place.join(slots, in_slot, "left_anti").union(rows.join(slots, in_slot, "left_semi").dropDuplicates(keys))
 
 
 def with_previous(

@@ -1,101 +1,134 @@
 """Pairing the labels and codes records of a response, however often it was taken.
 
-Every labels record of an id pairs with every codes record of it, so an id that a broken form
-repeats a thousand times yields a million pairs. A census, which moves ids but no answers, finds
-such *floods* first. Ordinary responses are paired where they lie. A flood's pairs are cut into
-tiles, which are dealt out over all tasks before they are multiplied out.
+Every labels record of an id pairs with every codes record of it, so an id that a broken form repeats a
+thousand times yields a million pairs. The records of such floods leave the others at the scan, before
+any shuffle by id. Ordinary responses are then paired in their shards. A flood's records are dealt over all
+tasks by their numbers, and meet in the tiles of a grid: a labels record goes to one row of tiles and a
+codes record to one column, so each pair meets exactly once (Okcan and Riedewald, 2011).
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import replace
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from askloom.operators.exports import Exports, anonymous_record, export_body, join_shards
+from askloom.operators.census import Census
+from askloom.operators.exports import (
+    Exports,
+    anonymous_record,
+    export_body,
+    in_time,
+    is_response,
+    join_shards,
+    layouts,
+    response_id,
+)
 from askloom.operators.scaling import spread_by
-from askloom.session import materialize_measured
+from askloom.session import materialize, shuffle_partitions
 
-# An id with more records than this in either export is a flood. Tiles have about as many each way.
+# A tile has at least about this many records each way, and a flood about `TILES_PER_TASK` for each task at most.
 TILE_TAKES = 64
+TILES_PER_TASK = 32
 
-_SIDES = {"labels": True, "codes": False}
-
-
-@dataclass(frozen=True)
-class Census:
-    """Per shard: its number of `labels` and `codes` records, its `respondents` and its `floods` by id."""
-
-    shards: DataFrame
-    has_floods: bool
+_RECORD = ["use_labels", "record_no", "cells"]
+_POSITIONS = {"labels": "label_at", "codes": "code_at"}
 
 
 def _is_in(side: str) -> Column:
-    return F.col("use_labels") == _SIDES[side]
-
-
-def take_census(exports: Exports) -> Census:
-    """Count the records of every response id. This runs a Spark job."""
-    shard, has_id = [*exports.keys, "shard"], F.isnotnull("ResponseID")
-    ids = export_body(exports.without_answers()).groupBy(*shard, "ResponseID").agg(
-        *(F.count_if(_is_in(side)).alias(side) for side in _SIDES),
-        *(F.min(F.when(_is_in(side), F.col("record_no"))).alias(f"first_{side}") for side in _SIDES),
-        F.bool_or("has_cells").alias("has_cells"),
+    return F.col("use_labels") == (side == "labels")
+
+
+def has_cell(has_labels: Column, has_codes: Column) -> Column:
+    """Whether a column gets a cell from a response, or a survey, that has these records."""
+    return (has_labels & F.isnotnull("label_at")) | (has_codes & F.isnotnull("code_at"))
+
+
+@cache
+def _take_rules() -> tuple[list[Column], Column]:
+    takes = {side: F.collect_list(F.when(_is_in(side), F.struct("record_no", "cells"))) for side in _POSITIONS}
+    gathered = [F.array_distinct(of_side)["cells"].alias(side) for side, of_side in takes.items()]
+    is_surplus = F.expr("codes_take > 0 AND code_at IS NULL OR labels_take > 0 AND label_at IS NULL")
+    return gathered, has_cell(F.isnotnull("labels"), F.isnotnull("codes")) & ~is_surplus.eqNullSafe(True)
+
+
+def _pairs_in_shards(exports: Exports, columns: DataFrame) -> DataFrame:
+    gathered, gives_cell = _take_rules()
+    takes = export_body(exports).groupBy(*exports.keys, "shard", "ResponseID", anonymous_record()).agg(*gathered)
+    for side, others in (("labels", ["codes"]), ("codes", ["labels_take", "labels"])):
+        numbered = F.posexplode_outer(side).alias(f"{side}_take", side)
+        takes = takes.select(*exports.keys, "shard", "ResponseID", *others, numbered)
+    return join_shards(exports, takes, columns).filter(gives_cell).drop("shard", "labels_take", "codes_take")
+
+
+def split_floods(exports: Exports, census: Census) -> tuple[Exports, DataFrame]:
+    """The exports without their floods, and the floods' records, each once and dealt evenly over all tasks."""
+    keys, floods = list(exports.keys), census.floods()
+    flooded_surveys = census.join_per_flood(layouts(exports), floods, keys, "left_semi")
+    responses = exports.records.filter(is_response()).select(*keys, *_RECORD)
+
+    def matched(layout_join: str, flood_join: str) -> DataFrame:
+        laid_out = census.join_per_flood(responses, flooded_surveys, keys, layout_join)
+        named = laid_out.withColumn("ResponseID", response_id(exports))
+        return census.join_per_flood(named, floods, [*keys, "ResponseID"], flood_join)
+
+    record = [*keys, "use_labels", "record_no"]
+    flooded = in_time(matched("inner", "left_semi")).select(*keys, "ResponseID", *_RECORD)
+    if exports.has_large_surveys:
+        # Only a large survey can hold so many copies of one record that they must be thinned out before they move.
+        flooded = flooded.dropDuplicates(record)
+    ordinary = replace(exports, records=matched("left", "left_anti").select(*keys, *_RECORD))
+    return ordinary, spread_by(flooded, record).dropDuplicates(record)
+
+
+def _grids(records: DataFrame, response: list[str]) -> DataFrame:
+    """Each flood's number of records, and of `lines` of tiles, for either export."""
+    tasks = shuffle_partitions(records.sparkSession)
+    counted = records.groupBy(*response).agg(*(F.count_if(_is_in(side)).alias(f"n_{side}") for side in _POSITIONS))
+    tiles, labels, codes = tasks * TILES_PER_TASK, F.col("n_labels").cast("double"), F.col("n_codes")
+    # With as many pairs in a tile as there are tasks, listing a flood's tiles is no more work than one task's pairs.
+    side = F.greatest(F.lit(max(TILE_TAKES, tasks**0.5)), F.sqrt(labels * codes / tiles), (labels + codes) / tiles)
+    return counted.withColumns(
+        {f"{name}_lines": F.greatest(F.ceil(F.col(f"n_{name}") / side), F.lit(1)) for name in _POSITIONS}
     )
-    flood = F.struct("ResponseID", F.struct(*_SIDES, "first_labels", "first_codes"))
-    shards = ids.groupBy(*shard).agg(
-        *(F.sum(side).alias(side) for side in _SIDES),
-        F.count_if(has_id & F.col("has_cells")).alias("respondents"),
-        F.map_from_entries(F.collect_list(F.when(has_id & (F.greatest(*_SIDES) > TILE_TAKES), flood))).alias("floods"),
-    )
-    shards, measured = materialize_measured(shards, floods=F.max(F.size("floods")))
-    return Census(shards, bool(measured["floods"]))
-
-
-def _gathered(exports: Exports, records: DataFrame, *within: Column | str) -> DataFrame:
-    """The distinct takes of each response as arrays `labels` and `codes`."""
-    take = F.struct("record_no", "cells")
-    grouped = records.groupBy(*exports.keys, "shard", "ResponseID", *within)
-    return grouped.agg(*(F.array_distinct(F.collect_list(F.when(_is_in(side), take))).alias(side) for side in _SIDES))
-
-
-def _multiplied(takes: DataFrame) -> DataFrame:
-    """One row per pair of gathered takes. A record stays unpaired only if its id has none in the other export."""
-    for side in _SIDES:
-        first, take = F.col(f"first_{side}"), F.col(side)
-        takes = takes.withColumn(side, F.explode_outer(side)).filter(take.isNotNull() | first.isNull())
-        takes = takes.withColumns({f"{side}_retaken": ~take["record_no"].eqNullSafe(first), side: take["cells"]})
-    return takes.drop("first_labels", "first_codes")
 
 
-def _flood_pairs(exports: Exports, records: DataFrame, columns: DataFrame) -> DataFrame:
-    """Labels records choose a row of their id's grid and codes records a column, and go to all tiles of it."""
-    lines = {side: F.greatest(F.ceil(F.col("flood")[side] / TILE_TAKES), F.lit(1)) for side in _SIDES}
-    for side, count in lines.items():
-        own, every = F.array(F.pmod(F.xxhash64("record_no"), count)), F.sequence(F.lit(0), count - 1)
-        records = records.withColumn(f"{side}_line", F.explode(F.when(_is_in(side), own).otherwise(every)))
-    tile = (F.col("labels_line") * lines["codes"] + F.col("codes_line")).alias("tile")
-    tiles = _gathered(exports, records, "flood.first_labels", "flood.first_codes", tile)
-    fields = [name for name in columns.columns if name not in (*exports.keys, "shards")]
-    layouts = columns.groupBy(*exports.keys, "shards").agg(F.collect_list(F.struct(*fields)).alias("layout"))
-    dealt = spread_by(join_shards(exports, tiles, layouts), [*exports.keys, "ResponseID", "tile"])
-    return _multiplied(dealt).select("*", F.inline("layout")).drop("layout", "tile")
+def _pairs_in_tiles(records: DataFrame, census: Census, columns: DataFrame) -> DataFrame:
+    """Every tile and column is joined with the tile's records of both exports, by a sort that can spill."""
+    response = [*census.keys, "ResponseID"]
+    tile, grids = [*response, "labels_line", "codes_line"], _grids(records, response)
+    placed = census.join_per_flood(records, grids, response)
+
+    # An export that gives a column no cells takes no part in its tiles, so each record of the other counts once.
+    gives = {side: (F.col(f"n_{side}") > 0) & F.isnotnull(at) for side, at in _POSITIONS.items()}
+    pairs = census.join_per_flood(columns, grids, list(census.keys)).filter(gives["labels"] | gives["codes"])
+    for side in _POSITIONS:
+        last_line = F.when(gives[side], F.col(f"{side}_lines") - 1).otherwise(0)
+        pairs = pairs.withColumn(f"{side}_line", F.explode(F.sequence(F.lit(0), last_line)))
+    pairs = spread_by(pairs, tile)
+
+    for side, other in zip(_POSITIONS, reversed(_POSITIONS)):
+        copies = placed.filter(_is_in(side)).select(
+            *response,
+            F.pmod(F.xxhash64("record_no"), F.col(f"{side}_lines")).alias(f"{side}_line"),
+            F.explode(F.sequence(F.lit(0), F.col(f"{other}_lines") - 1)).alias(f"{other}_line"),
+            F.col("cells").alias(side),
+        )
+        copies = copies.withColumnsRenamed({name: f"{side}_{name}" for name in tile}).hint("merge")
+        pairs = pairs.join(copies, [gives[side], *(F.col(name) == F.col(f"{side}_{name}") for name in tile)], "left")
+    complete = (F.isnotnull("labels") == gives["labels"]) & (F.isnotnull("codes") == gives["codes"])
+    return pairs.filter(complete).select("ResponseID", *_POSITIONS, *columns.drop("shards").columns)
 
 
 def pair_takes(exports: Exports, census: Census, columns: DataFrame) -> DataFrame:
-    """One row per pair of a `labels` and a `codes` record of one id, and per row of `columns` for its survey.
+    """One row per pair of a `labels` and a `codes` record of one id, and per row of `columns` that it has a cell in.
 
-    Unpaired records stay, those without an id never pair, and copies of a record count once.
-    `labels_retaken` and `codes_retaken` say that the record is not its id's first in that export.
+    Unpaired records stay, those without an id never pair, and copies of a record count once. In a column
+    that only one export has, each of its records gives one row. If there are floods, this runs a Spark job.
     """
-    shard, body, flooded = [*exports.keys, "shard"], export_body(exports), None
-    if census.has_floods:
-        marked = body.join(census.shards.select(*shard, "floods").hint("shuffle_hash"), shard)
-        marked = marked.withColumn("flood", F.col("floods")[F.col("ResponseID")]).drop("floods")
-        floods = marked.filter("flood IS NOT NULL").dropDuplicates([*shard, "use_labels", "record_no"])
-        body, flooded = marked.filter("flood IS NULL"), _flood_pairs(exports, floods, columns)
-    firsts = {f"first_{side}": F.array_min(f"{side}.record_no") for side in _SIDES}
-    takes = _gathered(exports, body, anonymous_record().alias("anonymous")).drop("anonymous").withColumns(firsts)
-    pairs = join_shards(exports, _multiplied(takes), columns)
-    return pairs if flooded is None else pairs.unionByName(flooded)
+    if not census.n_floods:
+        return _pairs_in_shards(exports, columns)
+    ordinary, flooded = split_floods(exports, census)
+    return _pairs_in_shards(ordinary, columns).unionByName(_pairs_in_tiles(materialize(flooded), census, columns))

@@ -14,7 +14,7 @@ from askloom.operators.responses import LONG_COLUMNS, responses_long
 from askloom.session import output_folder
 from askloom.sinks.batched import BatchedTable
 from askloom.sinks.tables import also_writing, write_by_survey, write_table
-from askloom.sources.tables import read_table
+from askloom.sources.tables import read_archives, read_table
 
 DEFAULT_ARCHIVE_CUTOFF = datetime(2024, 6, 30, 23, 59, 59)
 
@@ -27,7 +27,7 @@ def responses_from_archives(
     Covers one survey or all. Writes `responses`, from which `read_survey` can take a survey alone,
     and broken archives and half pulls to `unusable_archives`.
     """
-    archives = read_table(spark, data_dir, "export_archives", survey_id)
+    archives = read_archives(spark, data_dir, survey_id)
     folder, verdicts = output_folder(spark, output_dir, "responses_from_archives"), pulls.archive_verdicts(archives)
     with also_writing(pulls.unusable_archives(verdicts), f"{folder}/unusable_archives"):
         return write_by_survey(responses_long(pulls.open_latest_pulls(archives, verdicts)), f"{folder}/responses")
@@ -46,18 +46,19 @@ def archives_until_cutoff(
     the moment its labels were requested, or the given one if that is earlier. Rows carry it and their
     `pull_id`.
     """
-    archives = read_table(spark, data_dir, "export_archives", survey_id)
+    archives = read_archives(spark, data_dir, survey_id)
     folder, verdicts = output_folder(spark, output_dir, "archives_until_cutoff"), pulls.archive_verdicts(archives)
     with also_writing(pulls.unusable_archives(verdicts), f"{folder}/unusable_archives"):
         latest = pulls.latest_pulls(verdicts)
-        exports = response_cutoff(pulls.open_pulls(archives, latest), pulls.pull_cutoffs(archives, latest, cutoff))
+        opened = pulls.open_pulls(archives, verdicts, latest)
+        exports = response_cutoff(opened, pulls.pull_cutoffs(archives, latest, cutoff))
         rows = responses_long(exports, carried=["cutoff"]).select(*LONG_COLUMNS, "pull_id", "cutoff")
         return write_by_survey(rows, f"{folder}/responses")
 
 
 def archive_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack every archive into numbered records, with unique column names and missing cells as null."""
-    return pulls.archive_records(read_table(spark, data_dir, "export_archives"))
+    return pulls.archive_records(read_archives(spark, data_dir))
 
 
 def archive_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -66,7 +67,7 @@ def archive_validation(spark: SparkSession, data_dir: str, output_dir: str | Non
     One row per archive. For a sound one it counts columns, responses and the `ragged` responses that
     have too few or too many cells. `usable` says whether both archives of its pull are sound.
     """
-    verdicts = pulls.archive_verdicts(read_table(spark, data_dir, "export_archives"), count_responses=True)
+    verdicts = pulls.archive_verdicts(read_archives(spark, data_dir), count_responses=True)
     archive = ["pull_id", "use_labels", "SurveyID", "status"]
     broken = verdicts.filter("status != 'ok'").select(*archive, F.col("rejected_bytes").alias("zip_bytes"))
     write_table(broken, f"{output_folder(spark, output_dir, 'archive_validation')}/quarantine")
@@ -86,11 +87,11 @@ def responses_upsert(
     answers = BatchedTable(spark, f"{folder}/answers", pulls.PULLED_ANSWER_SCHEMA, pulls.merge_pulled_answers)
     ledger = BatchedTable(spark, f"{folder}/verdicts", pulls.VERDICT_SCHEMA)
     merged = pulls.usable_pulls(ledger.read())
-    new_archives = read_table(spark, data_dir, "export_archives").join(merged, pulls.PULL, "left_anti")
+    new_archives = read_archives(spark, data_dir).join(merged, pulls.PULL, "left_anti")
     for batch, archives in split_batches(new_archives, "pull_id", batches, "SurveyID", "use_labels"):
         if not ledger.has(batch):
             verdicts = pulls.archive_verdicts(archives)
-            answers.add(batch, pulls.pulled_answers(pulls.open_pulls(archives, pulls.usable_pulls(verdicts))))
+            answers.add(batch, pulls.pulled_answers(pulls.open_pulls(archives, verdicts, pulls.usable_pulls(verdicts))))
             ledger.add(batch, verdicts)
     answers.compact()
     return pulls.with_deletions(answers.read(), ledger.read())
@@ -103,7 +104,7 @@ def pull_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     'bad_download' if both completed, or 'unfinished'. Only a survey's last pull can need a retry, since
     each pull holds all responses so far.
     """
-    verdicts = pulls.archive_verdicts(read_table(spark, data_dir, "export_archives"))
+    verdicts = pulls.archive_verdicts(read_archives(spark, data_dir))
     return pulls.pull_outcomes(read_table(spark, data_dir, "export_polls"), verdicts)
 
 
@@ -113,6 +114,7 @@ def pull_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per usable pull but a survey's first. Only labels are compared, and an edit counts only in
     columns that both pulls have.
     """
-    archives = read_table(spark, data_dir, "export_archives")
-    usable = pulls.usable_pulls(pulls.archive_verdicts(archives))
-    return pulls.pull_changes(pulls.open_pulls(archives.filter("use_labels"), usable))
+    archives = read_archives(spark, data_dir)
+    verdicts = pulls.archive_verdicts(archives)
+    labels = pulls.open_pulls(archives.filter("use_labels"), verdicts, pulls.usable_pulls(verdicts))
+    return pulls.pull_changes(labels)

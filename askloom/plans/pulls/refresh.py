@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from askloom.operators import catalog, codebooks, pulls
 from askloom.operators.batches import survey_cuts, survey_ranges
+from askloom.operators.census import take_census
 from askloom.operators.definitions import readable_definitions, unreadable_definitions
 from askloom.operators.exports import MOST_LARGE_SURVEYS, Exports, open_exports, unusable_exports
 from askloom.operators.responses import LONG_SCHEMA, column_map_join
-from askloom.operators.takes import take_census
 from askloom.session import meanwhile, output_folder
 from askloom.sinks.batched import BatchedTable
 from askloom.sources.archives import ARCHIVE_KEYS
@@ -43,11 +43,10 @@ class AccountTables:
 
     def add_responses(self, batch: str, exports: Exports) -> DataFrame:
         """Write a batch of responses. Returns each survey's respondents and the rows that were really written."""
-        census = take_census(exports)
-        self.responses.add(batch, column_map_join(exports, census))
-        written = self.responses.read_batch(batch).groupBy("SurveyID").agg(F.count("*").alias("response_rows"))
-        respondents = census.shards.groupBy("SurveyID").agg(F.sum("respondents").alias("respondents"))
-        return written.join(respondents, "SurveyID", "left").fillna(0)
+        if not self.responses.has(batch):
+            self.responses.add(batch, column_map_join(exports, take_census(exports)))
+        written = self.responses.read_batch(batch).groupBy("SurveyID", "ResponseID").count().groupBy("SurveyID")
+        return written.agg(F.sum("count").alias("response_rows"), F.count("ResponseID").alias("respondents"))
 
     def report(self) -> DataFrame:
         """One row per listed survey with what the tables hold for it."""
@@ -110,6 +109,6 @@ def account_refresh(
             for source, table, load in _SOURCES:
                 batch = f"{source}-{number}"
                 if has_table(spark, data_dir, table) and not tables.loaded.has(batch):
-                    counts = load(tables, batch, read_table(spark, data_dir, table).filter(in_range))
+                    counts = load(tables, batch, read_table(spark, data_dir, table, placed=True).filter(in_range))
                     tables.loaded.add(batch, counts.withColumn("source", F.lit(source)))
     return tables.report()

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from askloom.functions import keys
 from askloom.operators import exports, responses
-from askloom.operators.takes import take_census
+from askloom.operators.census import take_census
 from askloom.plans.inputs import read_exports
 from askloom.plans.responses.jobs import DEFAULT_CUTOFF
 from askloom.sources import archives
-from askloom.sources.tables import read_table
+from askloom.sources.tables import read_archives
 
 _RECORD = ["SurveyID", "use_labels", "record_no", "ResponseID", "cells"]
 _CELL = ["SurveyID", "ResponseID", "QRecode"]
@@ -21,7 +21,7 @@ _CELL = ["SurveyID", "ResponseID", "QRecode"]
 
 def export_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of every archive with their cells as written."""
-    return archives.export_records(read_table(spark, data_dir, "export_archives"))
+    return archives.export_records(read_archives(spark, data_dir))
 
 
 def export_body(spark: SparkSession, data_dir: str) -> DataFrame:

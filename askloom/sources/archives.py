@@ -33,7 +33,6 @@ _KEY_FIELDS = [("SurveyID", pa.string()), ("pull_id", pa.int64()), ("use_labels"
 _RECORD = pa.schema([*_KEY_FIELDS, ("record_no", pa.int64()), ("cells", pa.list_(pa.string()))])
 _VERDICT = pa.schema(
     [
-        *_KEY_FIELDS,
         ("status", pa.string()),
         ("column_count", pa.int32()),
         ("responses", pa.int64()),
@@ -122,13 +121,12 @@ def _as_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
 
 
 def _inspect(batches: Iterator[pa.RecordBatch], count: bool) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows = []
-        for key, content in _archives(batch):
+    for batch in filter(len, batches):
+        rows, carried = [], batch.drop_columns("zip_bytes")
+        for _, content in _archives(batch):
             status, *counts = _verdict(content, count)
-            rows.append((*key, status, *counts, None if status == "ok" else content))
-        if rows:
-            yield _as_batch(rows, _VERDICT)
+            rows.append((status, *counts, None if status == "ok" else content))
+        yield pa.record_batch([*carried.columns, *zip(*rows)], pa.schema([*carried.schema, *_VERDICT]))
 
 
 def _unpack(batches: Iterator[pa.RecordBatch], inspected: bool) -> Iterator[pa.RecordBatch]:
@@ -147,24 +145,39 @@ def _unpack(batches: Iterator[pa.RecordBatch], inspected: bool) -> Iterator[pa.R
         yield _as_batch(rows, _RECORD)
 
 
+def _needed(archives: DataFrame) -> DataFrame:
+    return archives.select(*ARCHIVE_KEYS, *(["place"] if "place" in archives.columns else []), "zip_bytes")
+
+
 def inspect_archives(archives: DataFrame, count_responses: bool = False) -> DataFrame:
-    """One row per input row with the archive's `status`.
+    """One row per input row with the archive's keys, any `place` and its `status`.
 
     That is 'ok' or the first of 'not_zip', 'empty', 'not_utf8', 'no_header' and 'no_id', in which
     case the content comes back as `rejected_bytes`. Only `count_responses` splits the whole CSV,
     to fill in `responses` and `ragged`.
     """
     verdict = "status string, column_count int, responses bigint, ragged bigint, rejected_bytes binary"
-    inspect = partial(_inspect, count=count_responses)
-    return archives.select(*ARCHIVE_KEYS, "zip_bytes").mapInArrow(inspect, f"{ARCHIVE_KEY_SCHEMA}, {verdict}")
+    carried = f"{ARCHIVE_KEY_SCHEMA}, place bigint" if "place" in archives.columns else ARCHIVE_KEY_SCHEMA
+    return _needed(archives).mapInArrow(partial(_inspect, count=count_responses), f"{carried}, {verdict}")
 
 
-def export_records(archives: DataFrame, inspected: bool = False) -> DataFrame:
-    """One row per CSV record, numbered from 0, with its cells unquoted but otherwise raw.
+def distinct_archives(archives: DataFrame, counted: DataFrame | None = None) -> DataFrame:
+    """Each archive once, by `without_copies`. A table so small that it is `spread` loses its copies on the way."""
+    needed = _needed(archives)
+    dealt = spread(needed, *ARCHIVE_KEYS)
+    return without_copies(needed, ARCHIVE_KEYS, counted) if dealt is needed else dealt.dropDuplicates(ARCHIVE_KEYS)
 
-    An archive delivered twice is opened once. One that yields no UTF-8 text gives no rows; that takes
-    a pass of its own, unless the archives were `inspected` and found sound.
+
+def unpack_archives(archives: DataFrame, inspected: bool = False) -> DataFrame:
+    """One row per CSV record of every row, numbered from 0, with its cells unquoted but otherwise raw.
+
+    An archive that yields no UTF-8 text gives no rows; that takes a pass of its own, unless the archives
+    were `inspected` and found sound.
     """
-    once = spread(without_copies(archives.select(*ARCHIVE_KEYS, "zip_bytes"), ARCHIVE_KEYS))
-    unpack = partial(_unpack, inspected=inspected)
-    return once.mapInArrow(unpack, f"{ARCHIVE_KEY_SCHEMA}, record_no bigint, cells array<string>")
+    schema = f"{ARCHIVE_KEY_SCHEMA}, record_no bigint, cells array<string>"
+    return archives.select(*ARCHIVE_KEYS, "zip_bytes").mapInArrow(partial(_unpack, inspected=inspected), schema)
+
+
+def export_records(archives: DataFrame, inspected: bool = False) -> DataFrame:
+    """The records of `unpack_archives`, as one lazy plan in which an archive delivered twice is opened once."""
+    return unpack_archives(distinct_archives(archives), inspected)

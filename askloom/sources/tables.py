@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from askloom.folders import exists
 from askloom.sources import landed
@@ -69,15 +70,25 @@ def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     return exists(spark, table_path(data_dir, name)) or _has_landed_files(spark, data_dir, name)
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, survey_id: str | None = None) -> DataFrame:
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, survey_id: str | None = None, placed: bool = False
+) -> DataFrame:
     """Read a raw table with its declared schema, for one survey or for all.
 
     Where the table is absent but its downloads lie in `data_dir` as single files, those are read.
+    `placed` gives the rows of a Parquet table a `place`: a number that tells even identical rows apart.
     """
     path = table_path(data_dir, name)
     if _has_landed_files(spark, data_dir, name) and not exists(spark, path):
         scan = _LANDED_FILES[name][1]
         rows = scan(spark, data_dir) if survey_id is None else scan(spark, data_dir, survey_id)
     else:
-        rows = with_survey_key(spark.read.schema(SCHEMAS[name]).parquet(path))
-    return only_survey(rows, survey_id)
+        rows = spark.read.schema(SCHEMAS[name]).parquet(path)
+        if placed:
+            rows = rows.withColumn("place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+    return only_survey(with_survey_key(rows), survey_id)
+
+
+def read_archives(spark: SparkSession, data_dir: str, survey_id: str | None = None) -> DataFrame:
+    """The zipped exports with their places, by which copies can be dropped without moving any archive."""
+    return read_table(spark, data_dir, "export_archives", survey_id, placed=True)

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from askloom.operators.pulls import PULL, open_pulls, usable_pulls, with_usable
+from askloom.operators.exports import open_exports
+from askloom.operators.pulls import PULL, usable_pulls, with_usable
 from askloom.operators.responses import LONG_SCHEMA, responses_long
 from askloom.session import materialize, materialize_table
 from askloom.sinks.batched import BatchedTable
-from askloom.sources.archives import ARCHIVE_KEY_SCHEMA, ARCHIVE_KEYS, inspect_archives
+from askloom.sources.archives import ARCHIVE_KEY_SCHEMA, ARCHIVE_KEYS, export_records, inspect_archives
 from askloom.streaming.runner import run_stream
 
 _VERDICT = f"{ARCHIVE_KEY_SCHEMA}, status string, rejected_bytes binary"
@@ -39,7 +40,9 @@ def load_archive_stream(stream: DataFrame, work_dir: str) -> DataFrame:
         completed_now = materialize_table(complete.join(completed_before, PULL, "left_anti"))
         if not responses.has(batch) and not completed_now.isEmpty():
             first_halves = waiting.find(lambda rows: rows.join(completed_now, PULL, "left_semi"), before=batch)
-            responses.add(batch, responses_long(open_pulls(first_halves.unionByName(arrived), completed_now)))
+            both_halves = first_halves.unionByName(arrived).join(completed_now, PULL, "left_semi")
+            records = materialize_table(export_records(both_halves, inspected=True))
+            responses.add(batch, responses_long(open_exports(records, PULL)))
 
     run_stream(stream, work_dir, handle)
     return responses.read()

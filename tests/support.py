@@ -6,8 +6,9 @@ import csv
 import io
 import json
 import math
+import uuid
 import zipfile
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -134,3 +135,38 @@ def executed_plan(rows: DataFrame) -> str:
     """The physical plan that Spark ended up running."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def _nodes(plan) -> Iterator:
+    yield plan
+    if plan.nodeName().endswith("QueryStage"):
+        yield from _nodes(plan.plan())
+    for at in range(plan.children().size()):
+        yield from _nodes(plan.children().apply(at))
+
+
+def shuffled_rows(rows: DataFrame, *columns: str) -> int:
+    """Run a query, and count the rows that its shuffles moved together with a column of one of these names."""
+    rows.collect()
+    plan = rows._jdf.queryExecution().executedPlan().executedPlan()
+    shuffles = (node for node in _nodes(plan) if node.nodeName() == "Exchange")
+    carrying = (node for node in shuffles if any(f"{name}#" in node.output().toString() for name in columns))
+    return sum(node.metrics().apply("shuffleRecordsWritten").value() for node in carrying)
+
+
+def task_loads(spark: SparkSession, work: Callable[[], object]) -> list[list[int]]:
+    """Do some work, and list for each stage the rows that each task read from a shuffle, and those it wrote to one."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "measured by a test")
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store, loads = context.statusTracker(), context._jsc.sc().statusStore(), []
+    for stage in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
+        tasks = store.taskList(stage, 0, 1_000)
+        metrics = [tasks.apply(at).taskMetrics().get() for at in range(tasks.size())]
+        loads.append([task.shuffleReadMetrics().recordsRead() for task in metrics])
+        loads.append([task.shuffleWriteMetrics().recordsWritten() for task in metrics])
+    return [load for load in loads if any(load)]

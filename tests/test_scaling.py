@@ -7,14 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from askloom.analysis import fieldwork, linking, quality, tabulation
-from askloom.operators import scaling, takes
+from askloom.operators import scaling
 from askloom.operators.codebooks import codebook
 from askloom.operators.exports import export_body, open_exports
 from askloom.operators.graphs import connected_components
 from askloom.operators.responses import final_answers, responses_long
 from askloom.plans.catalog.jobs import catalog_page_chains
 from askloom.plans.inputs import read_definitions, read_exports, read_versions
-from askloom.plans.responses.jobs import DEFAULT_CUTOFF
 from askloom.session import settings_for_now
 from askloom.sources.tables import read_table
 from tests.support import (
@@ -26,6 +25,7 @@ from tests.support import (
     frame,
     listing,
     raw_frame,
+    shuffled_rows,
     sql_table,
     write_tables,
 )
@@ -145,26 +145,6 @@ def test_components_of_a_long_chain_a_hub_and_a_ring_are_named_by_their_smallest
     assert sizes.to_dict() == {("chain0", "chain"): 300, ("hub", "hub"): 301, ("ring0", "ring"): 2, ("self", "self"): 1}
 
 
-def test_the_pairs_of_a_flooded_response_id_are_spread_over_all_tasks(spark):
-    columns = [("ResponseID", "id"), ("Q1", "QID1")]
-    labels = export(columns, ["R_1", "once"], *(["R_hot", f"label {n}"] for n in range(1_000)))
-    codes = export([*columns, ("Late", "x")], ["R_1", "1", "-1"], *(["R_hot", str(n), str(n)] for n in range(1_000)))
-    rows = as_rows("SV_1", True, labels) + as_rows("SV_1", False, codes)
-    long = responses_long(open_exports(raw_frame(spark, "export_rows", rows + rows[:200])))
-    found = long.select("QRecode", "NumRespAnswer", "TxtRespAnswer", F.spark_partition_id().alias("task")).toPandas()
-    assert found.QRecode.value_counts().to_dict() == {"Q1": 1_000_001, "ResponseID": 1_001, "Late": 1_001}
-    assert not found[found.QRecode != "ResponseID"].duplicated(["QRecode", "NumRespAnswer", "TxtRespAnswer"]).any()
-    assert found.task.value_counts(normalize=True).max() < 0.2
-
-
-@pytest.mark.parametrize("large_above", [20, 10_000])
-def test_treating_every_retake_as_a_flood_changes_no_result(spark, odd_dir, monkeypatch, large_above):
-    monkeypatch.setattr(takes, "TILE_TAKES", 1)
-    exports = open_exports(read_table(spark, odd_dir, "export_rows"), large_above=large_above)
-    assert takes.take_census(exports).has_floods
-    assert_same_rows(responses_long(exports, DEFAULT_CUTOFF), sql_table(odd_dir, "responses_until_cutoff"))
-
-
 def test_spreading_a_join_starts_no_job(spark, odd_dir):
     archives = read_table(spark, odd_dir, "export_archives")
     joined = archives.join(archives.groupBy("pull_id").count().hint("merge"), "pull_id", "left_anti")
@@ -176,11 +156,21 @@ def test_spreading_a_join_starts_no_job(spark, odd_dir):
 def test_only_repeated_rows_are_shuffled_to_drop_copies(spark):
     rows = spark.range(1_000).selectExpr("greatest(id, 5) AS key", "'heavy' AS load")
     once = scaling.without_copies(rows, ["key"])
-    unrepeated = executed_plan(once).split("LeftAnti")[1].split("Aggregate")[0]
-    assert once.count() == 995 and "ShuffleQueryStage" not in unrepeated
+    assert once.count() == 995 and shuffled_rows(once.groupBy().agg(F.max("load")), "load", "first") <= 6
     assert_same_rows(scaling.without_copies(rows, ["key"], most_broadcast=0), once)
 
 
+@pytest.mark.parametrize(("most_broadcast", "may_move"), [(100, 0), (20, 150), (0, 1_030)])
+def test_copies_with_places_are_dropped_where_they_lie_and_without_a_job(spark, most_broadcast, may_move):
+    rows = spark.range(1_030).selectExpr("id % 1000 AS key", "sha2(string(id % 1000), 256) AS load", "id AS place")
+    jobs_before = set(spark.sparkContext.statusTracker().getJobIdsForGroup())
+    once = scaling.without_copies(rows, ["key"], most_broadcast=most_broadcast).drop("place")
+    assert set(spark.sparkContext.statusTracker().getJobIdsForGroup()) <= jobs_before
+    assert shuffled_rows(once, "load", "first") <= may_move
+    assert ("Union" in executed_plan(once)) == bool(may_move)
+    assert_same_rows(once, rows.drop("place").distinct())
+
+
 def test_a_long_listing_is_followed_to_its_end(spark, tmp_path):
     urls = ["list", *(f"list?{n}" for n in range(1, 700))]
     links = [*zip(urls, [*urls[1:], None]), ("list?stray", urls[5])]
