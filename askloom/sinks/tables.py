@@ -34,21 +34,23 @@ def gathered_by_bucket(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_bucket", bucket).hint("rebalance", "_bucket").drop("_bucket")
 
 
-def survey_writer(rows: DataFrame) -> DataFrameWriter:
+def survey_writer(rows: DataFrame, *order: str) -> DataFrameWriter:
     """A writer that lays rows out so that `select_survey` can skip nearly all of the table.
 
     A folder per survey would mean millions of tiny files. Surveys share as many folders as the
-    session has shuffle partitions instead, and are sorted within each file. Nothing is shuffled,
-    so a large survey is written by many tasks.
+    session has shuffle partitions instead, and are sorted within each file, and then by `order`. Nothing
+    is shuffled, so a large survey is written by many tasks.
     """
     buckets = F.lit(shuffle_partitions(rows.sparkSession))
-    placed = rows.withColumns(dict(zip(BUCKET_COLUMNS, (buckets, _bucket(F.col("SurveyID"), buckets)))))
-    return placed.sortWithinPartitions(*BUCKET_COLUMNS, "SurveyID").write.partitionBy(*BUCKET_COLUMNS)
+    bucket = _bucket(F.col("SurveyID"), buckets)
+    # The greater is always `buckets`. Spark would fold a literal out of the sort, and then put its own in its place.
+    placed = rows.withColumns(dict(zip(BUCKET_COLUMNS, (F.greatest(buckets, bucket), bucket))))
+    return placed.sortWithinPartitions(*BUCKET_COLUMNS, "SurveyID", *order).write.partitionBy(*BUCKET_COLUMNS)
 
 
-def write_by_survey(rows: DataFrame, path: str) -> DataFrame:
+def write_by_survey(rows: DataFrame, path: str, *order: str) -> DataFrame:
     """Write a new table with `survey_writer` and return it as stored."""
-    survey_writer(rows).parquet(path)
+    survey_writer(rows, *order).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).drop(*BUCKET_COLUMNS)
 
 
