@@ -1,24 +1,24 @@
 """One group for a question, and for each of its choices, however it is dressed up or reworded.
 
-Questions of one type are in one group if a chain of these leads from one to the other:
+Questions are in one group if a chain of these leads from one to the other:
 
 * They have the same gist (see `phrasing`).
 * One is a rephrasing of the other, of a kind that people have vouched for.
 * One replaced the other in a survey and only adds a few words before or after it.
 
-Choices match within their question's group, by their text. Two that appear together never do.
+Choices match within their question's group, by their text. Two different ones that appear together never do.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import string
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from askloom.functions.documents import members
-from askloom.functions.text import html_to_text
 from askloom.models.phrasing import gists, rephrasing_links
 from askloom.operators.graphs import connected_components
-from askloom.operators.questions import WORDING_SCHEMA, display_markup, question_rows, wording
+from askloom.operators.questions import question_choices, question_texts
 from askloom.operators.scaling import lookup_join
 from askloom.session import materialize_table
 
@@ -28,6 +28,10 @@ _CHOICE_TOKEN = r"-?\p{N}[\p{N}.]*|[\p{L}\p{M}]+|\p{S}"
 _CLOSING_REMARKS = r"(?:\([^()]*+\)\s*+)++\z"
 
 
+def _ascii_lower(text: str) -> Column:
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def _fingerprint(*parts: Column | str) -> Column:
     named = ((F.col(part) if isinstance(part, str) else part).alias(str(at)) for at, part in enumerate(parts))
     return F.substring(F.sha2(F.to_json(F.struct(*named)), 256), 1, 24)
@@ -46,7 +50,7 @@ def _extensions(questions: DataFrame) -> DataFrame:
         whole, part = (F.concat_ws(" ", F.lit(""), gist, F.lit("")) for gist in (longer, shorter))
         return whole.contains(part) & (F.size(longer) <= 2 * F.size(shorter))
 
-    successors = _with_predecessor(questions, ["SurveyID", "QID", "QuestionType"], "node", "gist")
+    successors = _with_predecessor(questions, ["SurveyID", "QID"], "node", "gist")
     extended = successors.filter(extends("gist", "old.gist") | extends("old.gist", "gist"))
     return extended.select(F.col("old.node").alias("a"), F.col("node").alias("b"))
 
@@ -61,13 +65,14 @@ def _judged_nodes(questions: DataFrame, judgements: DataFrame) -> DataFrame:
 
 
 def _group_questions(questions: DataFrame, judgements: DataFrame | None) -> DataFrame:
-    """Add `question_group`. A question without words matches only itself in other versions."""
+    """Add `question_group`. A text without words matches only its like, and no text only itself in other versions."""
     worded = lookup_join(questions, gists(questions), ["text_id"], "left")
-    wordless = F.when(F.isnull("gist"), F.struct("SurveyID", "QID"))
-    worded = materialize_table(worded.withColumn("node", _fingerprint("QuestionType", "gist", wordless)))
+    wordless = F.when(F.isnull("gist"), F.col("text_id"))
+    textless = F.when(F.col("QuestionText") == "", F.struct("SurveyID", "QID"))
+    worded = materialize_table(worded.withColumn("node", _fingerprint("gist", wordless, textless)))
     links = _extensions(worded)
     if judgements is not None:
-        nodes = worded.select("node", F.col("QuestionType").alias("scope"), "gist").distinct()
+        nodes = worded.select("node", "gist").distinct()
         links = links.unionByName(rephrasing_links(nodes, _judged_nodes(worded, judgements)))
     components = connected_components(materialize_table(links.filter("a != b").distinct()))
     grouped = lookup_join(worded, components, ["node"], "left").withColumn(
@@ -76,37 +81,35 @@ def _group_questions(questions: DataFrame, judgements: DataFrame | None) -> Data
     return materialize_table(grouped.drop("text_id", "gist", "node", "component"))
 
 
-def _group_choices(questions: DataFrame) -> DataFrame:
-    """One row per choice with its `choice_group`.
+def _group_choices(shown: DataFrame) -> DataFrame:
+    """Add a `choice_group` to choices that have their `question_group`.
 
     A closing remark, as in "Phone (new)", is set aside if some survey of the group added or removed
-    just that, unless it is all that tells two choices of one question apart. Choices of one question
-    with the same text are told apart by their order, and one without text matches only itself.
+    just that, unless it is all that tells two choices of one question apart. A choice without
+    text matches only itself.
     """
 
     def words(text: Column) -> Column:
         return F.array_join(F.regexp_extract_all(F.lower(text), F.lit(_CHOICE_TOKEN), 0), " ")
 
-    listed = questions.select(*_ASKED, "question_group", F.posexplode(members(F.col("Choices"))).alias("at", "choice"))
-    shown = listed.withColumns(
-        {"choice_id": F.col("choice.key"), "Display": html_to_text(display_markup(F.col("choice.value")))}
-    )
     texts = {"full": words(F.col("Display")), "bare": words(F.regexp_replace("Display", _CLOSING_REMARKS, ""))}
-    choices = materialize_table(shown.drop("choice").withColumns(texts))
+    choices = materialize_table(shown.withColumns(texts))
 
-    successors = _with_predecessor(choices, ["SurveyID", "QID", "choice_id", "question_group", "bare"], "full")
+    successors = _with_predecessor(choices, ["SurveyID", "QID", "CQID", "question_group", "bare"], "full")
     remarked = successors.filter("bare != '' AND full != old.full AND bare IN (full, old.full)")
     edits = remarked.select("question_group", "bare", F.greatest("full", "old.full").alias("full")).distinct()
     rivals = choices.groupBy(*_ASKED, "question_group", "bare").agg((F.min("full") != F.max("full")).alias("differ"))
     needed = rivals.filter("differ").select("question_group", "bare").distinct()
     aliases = edits.join(needed, ["question_group", "bare"], "left_anti").withColumn("text", F.col("bare"))
 
-    named = lookup_join(choices, aliases, ["question_group", "bare", "full"], "left").withColumn(
-        "text", F.coalesce("text", "full")
+    text = F.coalesce("text", "full")
+    identity = (
+        F.when(F.col("Display") == "", F.array("SurveyID", "QID", "CQID"))
+        .when(text == "", F.array(text, "Display"))
+        .otherwise(F.array(text))
     )
-    order = F.row_number().over(Window.partitionBy(*_ASKED, "text").orderBy("at")).cast("string")
-    identity = F.when(F.col("text") == "", F.array("SurveyID", "QID", "choice_id")).otherwise(F.array("text", order))
-    return named.select(*_ASKED, "choice_id", "Display", _fingerprint("question_group", identity).alias("choice_group"))
+    named = lookup_join(choices, aliases, ["question_group", "bare", "full"], "left")
+    return named.select(*_ASKED, "CQID", "Display", _fingerprint("question_group", identity).alias("choice_group"))
 
 
 def grouped_questions(versions: DataFrame, judgements: DataFrame | None = None) -> DataFrame:
@@ -115,31 +118,25 @@ def grouped_questions(versions: DataFrame, judgements: DataFrame | None = None)
     Rows with the same `question_group` and `choice_group` can be put on one trend. The ids depend only
     on the input. `judgements` holds people's opinions on pairs of questions.
     """
-    schema = f"{WORDING_SCHEMA}, QuestionType string, Choices map<string,string>"
-    listed = question_rows(versions.select("SurveyID", "version_no", "body"), schema).select(
+    definitions = versions.select("SurveyID", "version_no", "body")
+    texts = question_texts(definitions).withColumn("text_id", _fingerprint(_ascii_lower("QuestionText")))
+    questions = _group_questions(materialize_table(texts), judgements)
+    shown = question_choices(definitions).select(*_ASKED, "CQID", "Display")
+    choices = _group_choices(shown.join(questions.select(*_ASKED, "question_group"), _ASKED))
+    is_choice = F.col("CQID") != F.col("QID")
+    return questions.join(choices, _ASKED, "left").select(
         *_ASKED,
-        F.coalesce("question.QuestionType", F.lit("")).alias("QuestionType"),
-        wording(F.col("question")).alias("QuestionText"),
-        "question.Choices",
-    )
-    questions = _group_questions(
-        materialize_table(listed.withColumn("text_id", _fingerprint("QuestionText"))), judgements
-    )
-    return questions.join(_group_choices(questions), _ASKED, "left").select(
-        *_ASKED,
-        F.concat_ws("-", "QID", "choice_id").alias("CQID"),
-        "question_group",
-        "choice_group",
-        "choice_id",
-        "QuestionType",
+        F.coalesce("CQID", "QID").alias("CQID"),
         "QuestionText",
-        "Display",
+        F.when(is_choice, F.col("Display")).alias("Display"),
+        "question_group",
+        F.when(is_choice, F.col("choice_group")).alias("choice_group"),
     )
 
 
-def harmonised_questions(versions: DataFrame, judgements: DataFrame | None = None) -> DataFrame:
+def describe_groups(groups: DataFrame) -> DataFrame:
     """`grouped_questions` with each group's most used text and its number of surveys, to check matches by eye."""
-    described = grouped = materialize_table(grouped_questions(versions, judgements))
+    described = grouped = materialize_table(groups)
     for group, text in (("question_group", "QuestionText"), ("choice_group", "Display")):
         usual = F.min(F.struct(-F.col("count"), F.length(text), text))[text].alias(f"{group}_text")
         surveys = grouped.groupBy(group).agg(F.count_distinct("SurveyID").alias(f"{group}_surveys"))

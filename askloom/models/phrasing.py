@@ -14,35 +14,43 @@ from pyspark.sql import functions as F
 from askloom.operators.scaling import lookup_join
 from askloom.session import materialize_table
 
-# English articles, auxiliaries and politenesses, which do not change what a question asks.
-FUNCTION_WORDS = (
-    "a", "an", "the", "our", "am", "is", "are", "was", "were", "be", "been", "do", "does", "did",
-    "has", "have", "had", "will", "would", "please", "overall",
-)
+# English articles and politenesses, which do not change what a question asks.
+FUNCTION_WORDS = ("a", "an", "the", "our", "please", "overall")
+# The forms of one English auxiliary ask the same thing. Different auxiliaries, such as "did" and "would", do not.
+AUXILIARY_FORMS = {"be": ("am", "is", "are", "was", "were", "been"), "do": ("does", "did"), "have": ("has", "had")}
 # A sentence is stock if it never stands alone and is part of this many wordings, in this many surveys.
 STOCK_WORDINGS, STOCK_SURVEYS = 4, 3
 # A rephrasing is accepted if it was judged right for this many subjects, and for this share of all it was judged for.
 REPHRASING_SUBJECTS, REPHRASING_AGREEMENT = 3, 0.75
 
-_LONGEST_SUBJECT = 4
 _PIPED_TEXT = r"\$\{[^}]*\}"
 _SENTENCE_END = r"[?!:…\n\p{So}]|\.(?![0-9])|(?<=\p{L})>"
-_TOKEN = r"[\p{L}\p{M}]+|\p{N}+(?:\.\p{N}+)?|[<>=≤≥](?=\s*\p{N})"
+_TOKEN = r"[\p{L}\p{M}]+[+#*]*|\p{Sc}?\p{N}+(?:\.\p{N}+)?[%+\p{Sc}]?|[<>=≤≥](?=\s*\p{N})"
+# A capital A that follows a word in lower case is a name, as in "vitamin A", and no article.
+_LETTER_A = r"(?<=\p{Ll} )A\b"
 
 
 def _content_words(sentence: Column) -> Column:
-    return F.filter(F.regexp_extract_all(sentence, F.lit(_TOKEN), 0), lambda word: ~word.isin(*FUNCTION_WORDS))
+    def base_form(word: Column) -> Column:
+        return F.coalesce(*(F.when(word.isin(*forms), verb) for verb, forms in AUXILIARY_FORMS.items()), word)
+
+    words = F.filter(F.regexp_extract_all(sentence, F.lit(_TOKEN), 0), lambda word: ~word.isin(*FUNCTION_WORDS))
+    return F.transform(words, base_form)
 
 
 def gists(questions: DataFrame) -> DataFrame:
     """Per `text_id` of some `QuestionText`s, its `gist`: the words that matter, in order.
 
     Case, punctuation, piped text, function words and stock sentences such as "Pick one or skip." do
-    not. Of a text that is all stock, the rarest sentence does. A text without words gets no row.
+    not. Of a text that is all stock, the rarest sentence does. A text without words gets no row, and of
+    texts that share an id the one with the fewest capitals up front is read.
     """
-    pieces = F.split(F.lower(F.regexp_replace("QuestionText", _PIPED_TEXT, " ")), _SENTENCE_END)
+    spelled = F.regexp_replace(F.regexp_replace("QuestionText", _PIPED_TEXT, " "), _LETTER_A, "ª")
+    pieces = F.split(F.lower(spelled), _SENTENCE_END)
     sentences = F.array_distinct(F.filter(F.transform(pieces, _content_words), lambda words: F.size(words) > 0))
-    texts = questions.select("SurveyID", "text_id", "QuestionText").distinct().withColumn("sentences", sentences)
+    read = questions.groupBy("text_id").agg(F.max("QuestionText").alias("QuestionText"))
+    parsed = read.select("text_id", sentences.alias("sentences"))
+    texts = lookup_join(questions.select("SurveyID", "text_id").distinct(), parsed, ["text_id"])
     described = texts.withColumns({"wording": F.xxhash64("sentences"), "alone": F.size("sentences") == 1})
     uses = described.select(
         "SurveyID", "text_id", "wording", "alone", F.posexplode_outer("sentences").alias("at", "words")
@@ -62,40 +70,57 @@ def gists(questions: DataFrame) -> DataFrame:
     return parts.select("text_id", F.when(F.size("own") > 0, F.col("own")).otherwise(F.col("rarest")).alias("gist"))
 
 
-def _frames(rows: DataFrame) -> DataFrame:
-    """Every way to see a row's `gist` as a `subject` of a few words within a `frame`, both as hashes."""
-    length = F.size("gist")
+def _shared_runs(one: Column, other: Column) -> Column:
+    """Where each longest possible run of words that two gists share starts in them, from 0, and its `length`."""
 
-    def slot(first: Column, count: int) -> Column:
-        frame = F.xxhash64(F.slice("gist", 1, first - 1), first, F.slice("gist", first + count, length))
-        found = F.struct(frame.alias("frame"), F.xxhash64(F.slice("gist", first, count)).alias("subject"))
-        return F.when((first + count - 1 <= length) & (count < length), found)
+    def run(at_a: Column, at_b: Column) -> Column:
+        rests = (F.slice(gist, at + 1, F.size(gist)) for gist, at in ((one, at_a), (other, at_b)))
+        equal = F.array_append(F.zip_with(*rests, lambda a, b: a.eqNullSafe(b)), False)
+        starts = (one[at_a] == other[at_b]) & ~(F.get(one, at_a - 1) == F.get(other, at_b - 1)).eqNullSafe(True)
+        length = (F.array_position(equal, False) - 1).cast("int").alias("length")
+        return F.when(starts, F.struct(at_a.alias("at_a"), at_b.alias("at_b"), length))
 
-    slots = F.transform(
-        "gist", lambda _, at: F.array(*(slot(at + 1, count) for count in range(1, _LONGEST_SUBJECT + 1)))
-    )
-    return rows.select(*(name for name in rows.columns if name != "gist"), F.inline(F.array_compact(F.flatten(slots))))
+    def runs_from(_: Column, at_a: Column) -> Column:
+        return F.array_compact(F.transform(other, lambda _, at_b: run(at_a, at_b)))
 
+    return F.flatten(F.transform(one, runs_from))
 
-def rephrasing_links(nodes: DataFrame, judged: DataFrame) -> DataFrame:
-    """Links `a`, `b` between `node`s of one `scope` whose `gist`s put one subject into equivalent frames.
 
-    `judged` has opinions `is_same` on pairs of nodes `a` and `b`. Two frames are equivalent if people
-    said so for several subjects, so that a single mistake joins nothing; they then match for all subjects.
-    A frame and a subject make up one gist, so no join here multiplies rows.
-    """
-    frames = materialize_table(_frames(nodes))
+def _rephrasings(nodes: DataFrame, judged: DataFrame) -> DataFrame:
+    """Each `frame` and `other_frame` that people vouch for. A frame has words `before` and `after` a subject."""
     pairs = judged.filter("a != b").groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    verdicts = pairs.agg(F.avg(F.col("is_same").cast("int")).alias("same"))
-    of_a, of_b = (
-        frames.select(F.col("node").alias(end), F.col("frame").alias(f"frame_{end}"), "subject") for end in "ab"
-    )
-    aligned = lookup_join(lookup_join(verdicts, of_a, ["a"]), of_b, ["b", "subject"])
-    rule = [F.least("frame_a", "frame_b").alias("frame"), F.greatest("frame_a", "frame_b").alias("other_frame")]
-    by_subject = aligned.groupBy(*rule, "subject").agg((F.avg("same") > 0.5).alias("same"))
+    verdicts, frames = pairs.agg(F.avg(F.col("is_same").cast("int")).alias("same")), []
+    for end in "ab":
+        gist, at = f"gist_{end}", F.col(f"at_{end}")
+        verdicts = lookup_join(verdicts, nodes.toDF(end, gist), [end])
+        after = F.slice(gist, at + F.col("length") + 1, F.size(gist))
+        frames.append(F.struct(F.slice(gist, 1, at).alias("before"), after.alias("after")))
+    aligned = verdicts.select("*", F.inline(_shared_runs(F.col("gist_a"), F.col("gist_b"))))
+    rule = [F.least(*frames).alias("frame"), F.greatest(*frames).alias("other_frame")]
+    subject = F.slice("gist_a", F.col("at_a") + 1, F.col("length"))
+    framed = aligned.filter(F.col("length") < F.least(F.size("gist_a"), F.size("gist_b")))
+    by_subject = framed.groupBy(*rule, subject).agg((F.avg("same") > 0.5).alias("same"))
     support = by_subject.groupBy("frame", "other_frame").agg(F.count_if("same").alias("yes"), F.count("*").alias("all"))
-    rules = support.filter(F.col("yes") >= F.greatest(F.lit(REPHRASING_SUBJECTS), REPHRASING_AGREEMENT * F.col("all")))
+    return support.filter(F.col("yes") >= F.greatest(F.lit(REPHRASING_SUBJECTS), REPHRASING_AGREEMENT * F.col("all")))
+
 
-    others = frames.select(F.col("node").alias("b"), "scope", F.col("frame").alias("other_frame"), "subject")
-    matched = lookup_join(frames, rules, ["frame"]).join(others, ["scope", "other_frame", "subject"])
-    return matched.select(F.col("node").alias("a"), "b")
+def rephrasing_links(nodes: DataFrame, judged: DataFrame) -> DataFrame:
+    """Links `a`, `b` between `node`s whose `gist`s put one subject, of any length, into equivalent frames.
+
+    `judged` has opinions `is_same` on pairs of nodes `a` and `b`; the words that two gists share are their
+    subject. Two frames are equivalent if people said so for several subjects, so that a single mistake joins
+    nothing. A gist meets only the frames that start and end as it does, and is then rewritten and looked up.
+    """
+    nodes, gist = materialize_table(nodes.dropna()), F.col("gist")
+    rules = materialize_table(_rephrasings(nodes, judged)).withColumn(
+        "outline", F.xxhash64("frame.before", F.coalesce(F.try_element_at("frame.after", F.lit(-1)), F.lit("")))
+    )
+    ends = F.lit(""), F.element_at(gist, -1)
+    outlines = F.transform(gist, lambda _, at: F.array(*(F.xxhash64(F.slice(gist, 1, at), end) for end in ends)))
+    tried = lookup_join(nodes.withColumn("outline", F.explode(F.flatten(outlines))), rules, ["outline"])
+    before, after = F.col("frame.before"), F.col("frame.after")
+    subject = F.slice(gist, F.size(before) + 1, F.greatest(F.size(gist) - F.size(before) - F.size(after), F.lit(1)))
+    rewritten = tried.filter(F.concat(before, subject, after) == gist).select(
+        F.col("node").alias("a"), F.concat("other_frame.before", subject, "other_frame.after").alias("gist")
+    )
+    return rewritten.join(nodes.toDF("b", "gist"), "gist").drop("gist")

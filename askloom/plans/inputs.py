@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from askloom.operators.definitions import all_fetches, definition_versions, readable_definitions
-from askloom.operators.exports import Exports, open_exports
+from askloom.operators.exports import Exports, open_exports, utc_time
 from askloom.session import materialize
 from askloom.sources.tables import has_table, read_table
 
+# Later judgements are kept for measuring how well questions are harmonised, and are not learned from.
+DEFAULT_LEARNED_BEFORE = datetime(2024, 7, 1)
+
 
-def read_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_definitions(spark: SparkSession, data_dir: str, survey_id: str | None = None) -> DataFrame:
     """Each survey's questionnaire as first loaded, where that is readable."""
-    return readable_definitions(read_table(spark, data_dir, "survey_definitions"))
+    return readable_definitions(read_table(spark, data_dir, "survey_definitions", survey_id))
 
 
 def read_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,10 +32,12 @@ def read_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(definition_versions(read_fetches(spark, data_dir)))
 
 
-def read_judgements(spark: SparkSession, data_dir: str) -> DataFrame | None:
-    """People's opinions on whether two questions are the same, if the folder has any."""
-    table = "question_judgements"
-    return read_table(spark, data_dir, table) if has_table(spark, data_dir, table) else None
+def read_judgements(spark: SparkSession, data_dir: str, before: datetime | None = None) -> DataFrame | None:
+    """People's opinions on whether two questions are the same, if the folder has any: all, or those `before` a time."""
+    if not has_table(spark, data_dir, "question_judgements"):
+        return None
+    judgements = read_table(spark, data_dir, "question_judgements")
+    return judgements if before is None else judgements.filter(judgements["judged_at"] < utc_time(before))
 
 
 def read_exports(spark: SparkSession, data_dir: str, survey_id: str | None = None) -> Exports:

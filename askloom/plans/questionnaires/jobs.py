@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from askloom.models import harmonise
 from askloom.operators import attributes, blocks, codebooks, flow, logic, questions
 from askloom.operators.batches import DEFAULT_BATCHES, split_batches, whole_batch
 from askloom.operators.definitions import latest_definitions, readable_definitions, unreadable_definitions
-from askloom.plans.inputs import read_definitions, read_fetches, read_judgements, read_versions
+from askloom.plans.inputs import DEFAULT_LEARNED_BEFORE, read_definitions, read_fetches, read_judgements, read_versions
 from askloom.session import materialize, output_folder
 from askloom.sinks.batched import BatchedTable
 from askloom.sinks.tables import also_writing, write_table
@@ -192,11 +194,14 @@ def question_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
     return logic.question_dependencies(read_definitions(spark, data_dir))
 
 
-def harmonised_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+def harmonised_questions(
+    spark: SparkSession, data_dir: str, learned_before: datetime | None = DEFAULT_LEARNED_BEFORE
+) -> DataFrame:
     """Give questions and choices ids that hold across surveys and rewordings, so trends can span them.
 
     One row per choice, or choiceless question, of every version, with its `question_group` and
-    `choice_group`. Each comes with its most used wording and its number of surveys, so that a match
-    can be checked by eye. Rephrasings are learned from `question_judgements` if there is such a table.
+    `choice_group`. Rephrasings are learned from the `question_judgements` given before `learned_before`, if
+    there is such a table. `askloom.models.harmonise.describe_groups` prepares the result for checking by eye.
     """
-    return harmonise.harmonised_questions(read_versions(spark, data_dir), read_judgements(spark, data_dir))
+    judgements = read_judgements(spark, data_dir, learned_before)
+    return harmonise.grouped_questions(read_versions(spark, data_dir), judgements)

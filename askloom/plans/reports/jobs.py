@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from askloom.analysis import association, comments, fieldwork, linking, picks, tabulation
 from askloom.models import harmonise, rankings, topics
 from askloom.operators.respondents import responses_with_facts
-from askloom.plans.inputs import read_definitions, read_exports, read_judgements, read_versions
+from askloom.plans.inputs import DEFAULT_LEARNED_BEFORE, read_definitions, read_exports, read_judgements, read_versions
 
 
 def _labelled_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,14 +149,16 @@ def wording_at_response(spark: SparkSession, data_dir: str) -> DataFrame:
     return linking.wording_at_response(read_exports(spark, data_dir), read_versions(spark, data_dir))
 
 
-def harmonised_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def harmonised_trend(
+    spark: SparkSession, data_dir: str, learned_before: datetime | None = DEFAULT_LEARNED_BEFORE
+) -> DataFrame:
     """Pool each single-choice question's answers across surveys, versions and recodes into a quarterly trend.
 
     Questions and choices are the groups of `harmonised_questions`, in the version under which a response
     started, or the first if that is unknown. A response counts in the quarter in which it ended.
     """
     versions = read_versions(spark, data_dir)
-    groups = harmonise.grouped_questions(versions, read_judgements(spark, data_dir))
+    groups = harmonise.grouped_questions(versions, read_judgements(spark, data_dir, learned_before))
     return picks.harmonised_trend(read_exports(spark, data_dir), read_definitions(spark, data_dir), versions, groups)
 
 

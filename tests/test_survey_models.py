@@ -7,10 +7,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from askloom.models.harmonise import grouped_questions
+from askloom.models.harmonise import describe_groups
 from askloom.models.rankings import bradley_terry
 from askloom.models.topics import comment_topics
-from askloom.plans.inputs import read_judgements, read_versions
+from askloom.plans.inputs import DEFAULT_LEARNED_BEFORE, read_judgements
 from askloom.plans.questionnaires.jobs import harmonised_questions
 from askloom.plans.reports import jobs
 from tests.support import assert_same_rows, day, definition, frame, sql_table, write_tables
@@ -112,7 +112,7 @@ def test_rewordings_are_matched_and_other_subjects_kept_apart(spark, tmp_path):
         survey_definitions=[(survey, day(0), definition(questions)) for survey, questions in initial.items()],
         definition_refetches=[(1, "SV_1", day(1), definition(edited))],
     )
-    found = harmonised_questions(spark, data).toPandas()
+    found = describe_groups(harmonised_questions(spark, data)).toPandas()
 
     def groups(rows, shared_id, columns):
         members = (
@@ -121,22 +121,24 @@ def test_rewordings_are_matched_and_other_subjects_kept_apart(spark, tmp_path):
         return sorted(sorted(group) for group in members if len(group) > 1)
 
     assert groups(found, "question_group", ["SurveyID", "version_no", "QID"]) == [
-        ["SV_1/1/QID1", "SV_1/2/QID1", "SV_2/1/QID3", "SV_4/1/QID1"],
+        ["SV_1/1/QID1", "SV_1/2/QID1", "SV_2/1/QID3", "SV_3/1/QID1", "SV_4/1/QID1"],
         *([f"SV_{survey}/1/{qid}" for survey in (2, 3, 4)] for qid in others),
     ]
-    good = ["SV_1/1/1", "SV_1/2/1", "SV_2/1/7", "SV_4/1/1"]
-    assert groups(found, "choice_group", ["SurveyID", "version_no", "choice_id"]) == [good]
+    good = ["SV_1/1/QID1-1", "SV_1/2/QID1-1", "SV_2/1/QID3-7", "SV_4/1/QID1-1"]
+    assert groups(found, "choice_group", ["SurveyID", "version_no", "CQID"]) == [good]
     assert set(found.query("Display == 'good'").choice_group_surveys) == {3}
 
 
 def test_tense_is_ignored_but_not_order_and_rephrasings_need_several_votes(spark, tmp_path):
-    things = ["app", "bill", "shop", "garden centre"]
+    things = ["app", "bill", "shop", "garden centre", "new north garden centre cafe by car park seven"]
     texts = [
         "How satisfied are you with the delivery?",
         "How satisfied were you with the delivery?",
         "How satisfied are you with the invoice?",
         "Is tea better than coffee?",
         "Is coffee better than tea?",
+        *(f"{verb} you buy the product?" for verb in ("Did", "Would", "Will")),
+        *(f"Do you use {name}?" for name in ("C", "C++", "C#", "vitamin A", "a vitamin")),
         *(
             wording.format(thing)
             for wording in ("Describe the {}.", "Which answer fits the {} best?", "Skip the {}?")
@@ -150,21 +152,25 @@ def test_tense_is_ignored_but_not_order_and_rephrasings_need_several_votes(spark
     data = write_tables(
         tmp_path,
         survey_definitions=[(text, day(0), definition({"QID1": asking(text)})) for text in texts],
-        question_judgements=[(at, a, 1, "QID1", b, 1, "QID1", True, day(0)) for at, (a, b) in enumerate(judged)] * 3,
+        question_judgements=[(at, a, 1, "QID1", b, 1, "QID1", True, day(0)) for at, (a, b) in enumerate(judged)] * 3
+        + [(9 + at, f"Describe the {thing}.", 1, "QID1", f"Skip the {thing}?", 1, "QID1", True, DEFAULT_LEARNED_BEFORE)
+           for at, thing in enumerate(things)],
     )
     groups = harmonised_questions(spark, data).toPandas().groupby("question_group").QuestionText.agg(sorted)
     rephrased = [[f"Describe the {thing}.", f"Which answer fits the {thing} best?"] for thing in things]
     assert sorted(group for group in groups if len(group) > 1) == sorted([texts[:2], *rephrased])
 
 
-def test_choices_that_appear_together_are_never_merged(spark, tmp_path):
+def test_different_choices_that_appear_together_are_never_merged(spark, tmp_path):
     def offering(*labels):
         return definition({"QID1": asking("How was it?", *((str(at), label) for at, label in enumerate(labels)))})
 
-    together = ["Satisfied", "Very satisfied", "Phone", "Phone (mobile)", "Other", "Other", "", ""]
+    together = ["Satisfied", "Very satisfied", "Phone", "Phone (mobile)", "Other", "?", "", ""]
     data = write_tables(
         tmp_path,
-        survey_definitions=[("SV_A", day(0), offering("Satisfied", "Phone")), ("SV_B", day(0), offering(*together))],
+        survey_definitions=[
+            ("SV_A", day(0), offering("Satisfied", "Phone")), ("SV_B", day(0), offering(*together, "Other", "?"))
+        ],
         definition_refetches=[(1, "SV_A", day(1), offering("Very satisfied", "Phone (mobile)"))],
     )
     found = harmonised_questions(spark, data).toPandas()
@@ -174,7 +180,7 @@ def test_choices_that_appear_together_are_never_merged(spark, tmp_path):
 
 def test_groups_agree_with_judgements_that_were_not_learned_from(spark, sample_dir):
     judgements = read_judgements(spark, sample_dir)
-    groups = grouped_questions(read_versions(spark, sample_dir), judgements.filter("judgement_id % 4 != 0")).toPandas()
+    groups = harmonised_questions(spark, sample_dir).toPandas()
     group_of = dict(zip(zip(groups.SurveyID, groups.version_no, groups.CQID), groups.choice_group))
     group_of |= dict(zip(zip(groups.SurveyID, groups.version_no, groups.QID), groups.question_group))
     held_out = [
@@ -182,10 +188,14 @@ def test_groups_agree_with_judgements_that_were_not_learned_from(spark, sample_d
             group_of.get((row.survey_a, row.version_a, row.item_a)),
             group_of.get((row.survey_b, row.version_b, row.item_b)),
             row.is_same,
+            "-" in row.item_a,
         )
-        for row in judgements.filter("judgement_id % 4 = 0").dropna().collect()
+        for row in judgements.dropna().distinct().collect()
+        if row.judged_at >= DEFAULT_LEARNED_BEFORE
     ]
-    assert np.mean([(a == b) == is_same for a, b, is_same in held_out if a and b]) >= 0.92
+    tests = pd.DataFrame(held_out, columns=["a", "b", "is_same", "is_choice"]).dropna()
+    agrees = (tests.a == tests.b) == tests.is_same
+    assert agrees.mean() >= 0.92 and (agrees.groupby([tests.is_choice, tests.is_same]).mean() >= 0.8).all()
 
 
 def test_the_trend_pools_repaired_picks_by_the_groups_of_their_version(spark, odd_dir):
