@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 from importlib import import_module
 
@@ -32,6 +33,7 @@ _JOB_MODULES = (
 _READERS = {
     int: int,
     float: float,
+    Mapping[str, Sequence[str]] | None: json.loads,
     date: date.fromisoformat,
     datetime: datetime.fromisoformat,
     datetime | None: lambda text: None if text == "none" else datetime.fromisoformat(text),

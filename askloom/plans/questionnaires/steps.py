@@ -1,7 +1,13 @@
-"""The stages between a definition and its codebook, for tracing where a row came from or was lost."""
+"""The stages between a definition and its codebook, for tracing where a row came from or was lost.
+
+Jobs that turn open-ended attributes into columns show the usual ones. Their `keys` choose others, by map:
+`{"attributes": ["QuestionText", "ChoiceOrder"], "settings": ["Validation.Settings.ContentType"]}`.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +18,7 @@ from askloom.plans.inputs import read_definitions
 from askloom.plans.questionnaires.jobs import CHOICE_SETTINGS, question_leaves
 from askloom.session import materialize
 
-# The names that are shown as columns, out of each open-ended map.
+# The names that are shown as columns unless a job is given `keys`, out of each open-ended map.
 _SHOWN = {
     "attributes": ["QuestionText", "QuestionType", "Selector", "SubSelector", "DataExportTag", "Labels"],
     "settings": ["Validation.Settings.ForceResponse", "DynamicChoices.Locator", "AdditionalQuestions.QuestionText"],
@@ -20,9 +26,14 @@ _SHOWN = {
     "choice_settings": CHOICE_SETTINGS,
 }
 
+Keys = Mapping[str, Sequence[str]] | None
+
 
-def _shown(rows: DataFrame) -> DataFrame:
-    return attributes.widen(rows, **{name: keys for name, keys in _SHOWN.items() if name in rows.columns})
+def _shown(rows: DataFrame, keys: Keys) -> DataFrame:
+    shown = {name: usual for name, usual in _SHOWN.items() if name in rows.columns}
+    if unknown := set(keys or ()) - set(shown):
+        raise ValueError(f"This job has keys for {sorted(shown)}, but not for {sorted(unknown)}.")
+    return attributes.widen(rows, **shown | dict(keys or {}))
 
 
 def flow_elements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,14 +114,14 @@ def html_to_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return worded.select("SurveyID", "path", markup.alias("markup"), text.html_to_text(markup).alias("plain"))
 
 
-def question_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+def question_attributes(spark: SparkSession, data_dir: str, keys: Keys = None) -> DataFrame:
     """Each question's top-level attributes as written."""
-    return _shown(attributes.question_attributes(classify_paths(spark, data_dir)))
+    return _shown(attributes.question_attributes(classify_paths(spark, data_dir)), keys)
 
 
-def choice_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+def choice_attributes(spark: SparkSession, data_dir: str, keys: Keys = None) -> DataFrame:
     """Each choice's text and image as written."""
-    return _shown(attributes.choice_attributes(question_leaves(spark, data_dir)))
+    return _shown(attributes.choice_attributes(question_leaves(spark, data_dir)), keys)
 
 
 def choice_order(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,35 +129,36 @@ def choice_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return attributes.choice_order(attributes.classify_paths(question_leaves(spark, data_dir)))
 
 
-def question_settings_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def question_settings_join(spark: SparkSession, data_dir: str, keys: Keys = None) -> DataFrame:
     """Questions with their nested settings."""
     leaves = materialize(classify_paths(spark, data_dir))
     questions, settings = attributes.question_attributes(leaves), attributes.nested_settings(leaves)
-    return _shown(attributes.question_settings_join(questions, settings))
+    return _shown(attributes.question_settings_join(questions, settings), keys)
 
 
-def choice_settings_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def choice_settings_join(spark: SparkSession, data_dir: str, keys: Keys = None) -> DataFrame:
     """Choices with their recodes and other settings."""
     leaves = materialize(classify_paths(spark, data_dir))
     choices, settings = attributes.choice_attributes(leaves), attributes.choice_settings(leaves)
-    return _shown(attributes.choice_settings_join(choices, settings))
+    return _shown(attributes.choice_settings_join(choices, settings), keys)
 
 
-def choice_order_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def choice_order_join(spark: SparkSession, data_dir: str, keys: Keys = None) -> DataFrame:
     """Choices with their display position."""
     leaves = materialize(classify_paths(spark, data_dir))
-    return _shown(attributes.choice_order_join(attributes.choice_attributes(leaves), attributes.choice_order(leaves)))
+    choices, order = attributes.choice_attributes(leaves), attributes.choice_order(leaves)
+    return _shown(attributes.choice_order_join(choices, order), keys)
 
 
-def question_choice_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def question_choice_join(spark: SparkSession, data_dir: str, keys: Keys = None) -> DataFrame:
     """All questions with their choices, including the questions that no block shows."""
-    return _shown(attributes.described_choices(materialize(classify_paths(spark, data_dir))))
+    return _shown(attributes.described_choices(materialize(classify_paths(spark, data_dir))), keys)
 
 
-def block_question_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def block_question_join(spark: SparkSession, data_dir: str, keys: Keys = None) -> DataFrame:
     """The block layout with the questions and choices that it shows."""
     layout = blocks.block_layout(read_definitions(spark, data_dir))
-    return attributes.block_question_join(layout, question_choice_join(spark, data_dir))
+    return attributes.block_question_join(layout, question_choice_join(spark, data_dir, keys))
 
 
 def codebook_key(spark: SparkSession, data_dir: str) -> DataFrame:
