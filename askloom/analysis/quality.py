@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
@@ -69,23 +70,30 @@ def number_rule_violations(exports: Exports, definitions: DataFrame) -> DataFram
     )
 
 
-def careless_respondents(exports: Exports, definitions: DataFrame) -> DataFrame:
-    """One row per finished response, flagged if it was rushed or gave one value throughout its grids."""
+def grid_columns(exports: Exports, definitions: DataFrame) -> DataFrame:
+    """All `export_columns`, with `in_grid` true for those of matrix questions."""
     matrices = question_settings(definitions).filter("QuestionType = 'Matrix'")
     marked = by_question_id(matrices).select(*QUESTION, F.lit(True).alias("in_grid"))
-    # Reading the id column too gives every response a row, whether or not its survey has a grid.
-    is_needed = F.col("in_grid") | (F.col("QRecode") == ID_COLUMN)
-    columns = export_columns(exports).join(marked, QUESTION, "left").filter(is_needed)
-    cells = answers_of(exports, responses_with_facts(exports).filter("finished"), columns)
-    grids = cells.groupBy(*RESPONSE, "seconds", "question_id", "loop_no").agg(
-        (F.count("num_value") >= SMALLEST_GRID).alias("counts"),
-        (F.min("num_value") == F.max("num_value")).alias("flat"),
+    return export_columns(exports).join(marked, QUESTION, "left")
+
+
+def count_grids(exports: Exports, responses: DataFrame, columns: DataFrame, carried: Sequence[str]) -> DataFrame:
+    """Per response with any `cells` in some `grid_columns`: its rated `grids`, and the `flat_grids` of one value."""
+    rating = F.when(F.col("in_grid"), F.col("num_value"))
+    grids = answers_of(exports, responses, columns).groupBy(*RESPONSE, *carried, "question_id", "loop_no").agg(
+        F.count("*").alias("cells"),
+        (F.count(rating) >= SMALLEST_GRID).alias("counts"),
+        (F.min(rating) == F.max(rating)).alias("flat"),
     )
-    responses = materialize(
-        grids.groupBy(*RESPONSE, "seconds").agg(
-            F.count_if("counts").alias("grids"), F.count_if(F.col("counts") & F.col("flat")).alias("flat_grids")
-        )
+    return grids.groupBy(*RESPONSE, *carried).agg(
+        F.sum("cells").alias("cells"),
+        F.count_if("counts").alias("grids"),
+        F.count_if(F.col("counts") & F.col("flat")).alias("flat_grids"),
     )
+
+
+def flag_careless(responses: DataFrame) -> DataFrame:
+    """Judge the rows of `count_grids`, which must carry `seconds` and are read several times."""
     timed = with_median_band(responses.select("SurveyID", "seconds"), ["SurveyID"], "seconds")
     medians = timed.groupBy("SurveyID").agg(F.median("banded").alias("median_seconds"))
     return lookup_join(responses, medians, ["SurveyID"]).select(
@@ -100,24 +108,42 @@ def careless_respondents(exports: Exports, definitions: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_submissions(exports: Exports) -> DataFrame:
-    """The responses that share a survey, an address and a whole form, with the one to keep.
+def careless_respondents(exports: Exports, definitions: DataFrame) -> DataFrame:
+    """One row per finished response, flagged if it was rushed or gave one value throughout its grids."""
+    # Reading the id column too gives every response a row, whether or not its survey has a grid.
+    columns = grid_columns(exports, definitions).filter(F.col("in_grid") | (F.col("QRecode") == ID_COLUMN))
+    finished = responses_with_facts(exports).filter("finished")
+    return flag_careless(materialize(count_grids(exports, finished, columns, ["seconds"])))
 
-    Forms are compared by their SHA-256 digest, so only a few bytes per response are shuffled.
-    """
-    addressed = responses_with_facts(exports).filter(F.isnotnull("address"))
-    listed = with_column_list(exports, addressed, question_columns(exports), "QRecode")
-    forms = listed.withColumns(aligned_answers(exports))
-    answers = F.size(F.array_compact(F.zip_with("labels", "codes", lambda label, code: F.coalesce(label, code))))
-    digest = F.when(answers >= SMALLEST_FORM, F.unhex(F.sha2(F.to_json(F.array("codes", "labels")), 256)))
-    digests = materialize(forms.select("SurveyID", "ResponseID", "address", "ended_at", digest.alias("digest")))
-    submissions, same = digests.dropna(subset="digest"), ["SurveyID", "address", "digest"]
+
+def with_form_digest(exports: Exports, responses: DataFrame) -> DataFrame:
+    """Add the SHA-256 `digest` of all of a response's answers to questions; null if they are too few to compare."""
+    forms = with_column_list(exports, responses, question_columns(exports), "QRecode")
+    forms = forms.withColumn("form", F.array(*aligned_answers(exports).values()))
+    given = F.zip_with(F.col("form")[0], F.col("form")[1], lambda code, label: F.coalesce(code, label))
+    digest = F.when(F.size(F.array_compact(given)) >= SMALLEST_FORM, F.unhex(F.sha2(F.to_json("form"), 256)))
+    return forms.withColumn("digest", digest).drop("form", "columns")
+
+
+def group_submissions(digests: DataFrame) -> DataFrame:
+    """Of responses with an `address`, `ended_at` and `digest`, those that are alike, with the one to keep."""
+    same = ["SurveyID", "address", "digest"]
+    submissions = digests.dropna(subset=same)
     earliest = F.min(F.struct(F.isnull("ended_at"), "ended_at", "ResponseID"))["ResponseID"]
     groups = submissions.groupBy(*same).agg(earliest.alias("kept_id"), F.count("*").alias("group_size"))
     members = lookup_join(submissions, groups.filter("group_size > 1"), same)
     return members.select("SurveyID", "ResponseID", "address", "kept_id", "group_size")
 
 
+def duplicate_submissions(exports: Exports) -> DataFrame:
+    """The responses that share a survey, an address and a whole form, with the one to keep.
+
+    Forms are compared by their digests, so only a few bytes per response are shuffled.
+    """
+    forms = with_form_digest(exports, responses_with_facts(exports).filter(F.isnotnull("address")))
+    return group_submissions(materialize(forms.select("SurveyID", "ResponseID", "address", "ended_at", "digest")))
+
+
 def value_labels(exports: Exports) -> DataFrame:
     """The pairs of code and label that each coded column holds, with those that contradict each other."""
     column, code, label = ["SurveyID", "QRecode"], "NumRespAnswer", "TxtRespAnswer"

@@ -41,6 +41,14 @@ def responses_with_facts(exports: Exports) -> DataFrame:
     return responses.withColumn("seconds", F.when(ended >= started, (ended - started).cast("bigint")))
 
 
+def with_labels_of(exports: Exports, responses: DataFrame, *names: str) -> DataFrame:
+    """Add each response's label in some export columns, under their names; null where its export lacks one."""
+    positions = F.array(*(position_of("label_names", name) for name in names)).alias("labels_at")
+    located = join_shards(exports, responses, exports.headers.select(*exports.keys, "shards", positions))
+    labels = {name: exports.cell("labels", F.col("labels_at")[at]) for at, name in enumerate(names)}
+    return located.withColumns(labels).drop("labels_at")
+
+
 def question_columns(exports: Exports) -> DataFrame:
     """The `export_columns` that belong to a question."""
     return export_columns(exports).filter(F.isnotnull("question_id"))

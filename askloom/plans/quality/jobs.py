@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from askloom.analysis import identities, linking, picks, quality
+from askloom.analysis import identities, linking, picks, quality, screening
 from askloom.operators.codebooks import codebook
 from askloom.operators.respondents import responses_with_facts
 from askloom.plans.inputs import read_definitions, read_exports
+from askloom.session import meanwhile, output_folder
+from askloom.sinks.tables import also_writing, write_by_survey, write_table
 
 
 def export_pair_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,3 +97,26 @@ def respondent_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     is named after their first response in text order.
     """
     return identities.respondent_identities(responses_with_facts(read_exports(spark, data_dir)))
+
+
+def screened_responses(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, survey_id: str | None = None
+) -> DataFrame:
+    """Sort each survey's responses into those fit for analysis and those to set aside, with all reasons.
+
+    The `disposition` is the first of 'preview', 'spam', 'unfinished', 'empty', 'duplicate', 'speeder' and
+    'straightliner' that applies, or else 'kept'. Covers one survey or all. Every final answer goes either
+    to `clean` or, with its disposition, to `rejects`; `read_survey` can take a survey alone from both.
+    Also writes the `verdicts` that it returns, and their `disposition_counts`.
+    """
+    exports, folder = read_exports(spark, data_dir, survey_id), output_folder(spark, output_dir, "screened_responses")
+    verdicts = screening.screen_responses(exports, read_definitions(spark, data_dir, survey_id))
+    verdicts = write_table(verdicts, f"{folder}/verdicts")
+    is_kept = verdicts["disposition"] == screening.KEPT
+    clean, rejects = (screening.screened_answers(exports, verdicts.filter(chosen)) for chosen in (is_kept, ~is_kept))
+    with (
+        also_writing(screening.disposition_counts(verdicts), f"{folder}/disposition_counts"),
+        meanwhile(spark, lambda: write_by_survey(rejects, f"{folder}/rejects")),
+    ):
+        write_by_survey(clean.drop("disposition"), f"{folder}/clean")
+    return verdicts.drop("shard")

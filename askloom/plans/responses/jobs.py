@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import secrets
 from datetime import datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from askloom.analysis import linking, picks
+from askloom.analysis import disclosure, linking, picks
 from askloom.operators import codebooks, exports, respondents, responses
 from askloom.plans.inputs import read_definitions, read_exports
-from askloom.session import output_folder
+from askloom.session import materialize_table, output_folder
 from askloom.sinks.analysis_files import write_survey_files
-from askloom.sinks.tables import also_writing, write_by_survey, write_table
+from askloom.sinks.tables import also_writing, gathered_by_bucket, write_by_survey, write_table
 from askloom.sources.tables import read_table
 
 DEFAULT_CUTOFF = datetime(2024, 3, 31, 23, 59, 59)
@@ -101,3 +103,24 @@ def answers_wide(spark: SparkSession, data_dir: str, output_dir: str | None = No
     wide = write_table(respondents.answers_wide(read_exports(spark, data_dir)), f"{folder}/answers_wide")
     write_survey_files(wide, f"{folder}/analysis_files")
     return wide
+
+
+def deidentified_release(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 5, secret_file: str | None = None
+) -> DataFrame:
+    """Write a copy of the coded answers that can be shared: no ids, contact fields, typed text or rare profiles.
+
+    In `release`, at least `k` respondents of a survey have each profile of area, age band, channel and
+    device; that is checked on the written table, from which `read_survey` can take a survey alone. The
+    result, also written to `private/links`, ties responses to their pseudonyms and must not be shared.
+    Pseudonyms are new in every run, unless `secret_file` names a file whose content keys them. The key
+    shows in the job's query plans, so Spark's logs are as private as the links.
+    """
+    folder = output_folder(spark, output_dir, "deidentified_release")
+    secret = Path(secret_file).read_bytes().hex() if secret_file else secrets.token_hex()
+    forms = materialize_table(disclosure.shareable_forms(read_exports(spark, data_dir)))
+    judged = materialize_table(disclosure.with_release(forms, k, secret))
+    # Ordering by pseudonym leaves no trace of the order of the ids.
+    answers = disclosure.released_answers(gathered_by_bucket(judged))
+    disclosure.check_anonymity(write_by_survey(answers, f"{folder}/release", "pseudonym"), k)
+    return write_table(judged.drop("answers"), f"{folder}/private/links")
