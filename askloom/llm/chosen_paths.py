@@ -6,7 +6,8 @@ members by signature; a large one branches again. Near copies would never part,
 mostly of them gives them up as a whole. Independent trees are grown until a pair at the threshold has
 been met with the wanted probability.
 
-The result is a table of *cells*: sets that must be compared in full. No pairs are ever listed.
+The result is a table of *cells*: sets that must be compared in full, named by their most central member,
+the *hub*. No pairs are ever listed.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from askloom.llm.arrays import bounded_slices, offsets_of, owners_of, ranges, scrambled
 from askloom.llm.components import as_stars
 from askloom.llm.tasks import saved
-from askloom.operators.scaling import likely_matches, lookup_join
+from askloom.operators.scaling import lookup_join, with_group_values
 
 TOKENS = 256
 
@@ -105,10 +106,7 @@ def _from_roots(trees: range, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
 
 
 def _leaf_cells(plan: PathPlan, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare all signatures of each small node. Those that agree enough, directly or not, make a cell.
-
-    A cell is named by its members, so that it counts once however many trees find it.
-    """
+    """Compare all signatures of each small node. Those that agree enough, directly or not, make a cell."""
     least = plan.least_agreement()
     for batch in batches:
         sizes = batch["members"].value_lengths().to_numpy().astype(np.int64)
@@ -119,28 +117,28 @@ def _leaf_cells(plan: PathPlan, batches: Iterator[pa.RecordBatch]) -> Iterator[p
             pairs = np.stack((owners_of(earlier), ranges(offsets_of(sizes[part])[:-1].repeat(sizes[part]), earlier)))
             agreement = _agreement(tokens[pairs[0]], tokens[pairs[1]])
             pairs, agreement = pairs[:, agreement >= least], agreement[agreement >= least]
-            centrality = np.bincount(pairs.ravel(), np.tile(agreement, 2), len(ids)).astype(np.int64)
+            by_centrality = np.lexsort((ids, np.bincount(pairs.ravel(), np.tile(agreement, 2), len(ids))))
             for member, root in as_stars([pairs]):
-                names = np.zeros(len(ids), np.int64)
-                np.add.at(names, root, scrambled(ids[member].view(np.uint64)).view(np.int64))
-                yield pa.record_batch({"cell": names[root], "id": ids[member], "centrality": centrality[member]})
+                best = np.zeros(len(ids), np.int64)
+                np.maximum.at(best, root, np.argsort(by_centrality)[member])
+                yield pa.record_batch({"hub": ids[by_centrality[best[root]]], "id": ids[member]})
 
 
 def _crowd_centres(plan: PathPlan, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The most frequent tokens of each node in which at least half of a sample are near copies of that `centre`."""
     for batch in batches:
-        centres = {}
         for node, sample in zip(batch["node"].to_pylist(), batch["sample"]):
-            tokens = _tokens(sample.values.sort())
+            ids, signatures = sample.values.flatten()
+            tokens = _tokens(signatures)
             centre = np.take_along_axis(tokens, (tokens[:, None] == tokens).sum(axis=1).argmax(axis=0)[None], axis=0)
-            if np.median(_agreement(tokens, centre)) >= plan.threshold * TOKENS:
-                centres[node] = centre.tobytes()
-        columns = pa.array(list(centres), pa.int64()), pa.array(list(centres.values()), pa.binary())
-        yield pa.record_batch(list(columns), ["node", "centre"])
+            centrality = _agreement(tokens, centre)
+            if np.median(centrality) >= plan.threshold * TOKENS:
+                hub = ids.take([centrality.argmax()])
+                yield pa.record_batch({"node": [node], "centre": [centre.tobytes()], "hub": hub})
 
 
 def _branched(plan: PathPlan, depth: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Send the members of large nodes to their children. Rows with a `centrality` make up their node's cell instead.
+    """Send the members of large nodes to their children. Rows with a `hub` make up their node's cell instead.
 
     Those near a centre go no further. By the triangle inequality, all that agree enough with any of
     them are within `reach` of the centre, so these join the cell as well as going on.
@@ -151,16 +149,12 @@ def _branched(plan: PathPlan, depth: int, batches: Iterator[pa.RecordBatch]) ->
         nodes, ids, tokens = block["node"].to_numpy(), block["id"].to_numpy(), _tokens(block["signature"])
         crowded, centrality = block["centre"].is_valid().to_numpy(False), np.zeros(len(block), np.int64)
         centrality[crowded] = _agreement(tokens[crowded], _tokens(block["centre"].drop_null()))
-        stays, goes = crowded & (centrality >= reach), ~crowded | (centrality < near)
-        yield pa.record_batch({"node": nodes[stays], "id": ids[stays], "centrality": centrality[stays]})
+        yield block.select(["node", "id", "hub"]).filter(crowded & (centrality >= reach))
+        goes = ~crowded | (centrality < near)
         choices = scrambled(nodes[goes, None].view(np.uint64) + branches)
         children = _children(choices, tokens[goes], _BRANCH_TOKENS).ravel()
-        onward = {"node": children, "id": ids[goes].repeat(len(branches))}
-        yield pa.record_batch(onward | {"centrality": pa.nulls(len(children), pa.int64())})
-
-
-def _with_signature(paths: DataFrame, signatures: DataFrame) -> DataFrame:
-    return paths.join(likely_matches(signatures, paths, ["id"]), "id")
+        no_hubs = pa.nulls(len(children), pa.int64())
+        yield pa.record_batch({"node": children, "id": ids[goes].repeat(len(branches)), "hub": no_hubs})
 
 
 def _grow(signatures: DataFrame, plan: PathPlan, trees: range) -> tuple[DataFrame, list[DataFrame]]:
@@ -170,30 +164,28 @@ def _grow(signatures: DataFrame, plan: PathPlan, trees: range) -> tuple[DataFram
     never gathered: it costs a partial count, a sample and joins that Spark can split.
     """
     paths, leaves, crowds, deeper = signatures.mapInArrow(partial(_from_roots, trees), "node long, id long"), [], [], []
-    is_large = F.col("size") > plan.leaf_size
+    is_large, members = F.col("size") > plan.leaf_size, F.collect_list(F.struct("id", "signature"))
     while True:
-        sizes = saved(paths.groupBy("node").agg(F.count("*").alias("size")).filter("size > 1"))
-        shared = saved(lookup_join(paths, sizes, ["node"]))
+        sized = with_group_values(paths, ["node"], F.count("*").alias("size"))
+        shared = saved(sized.filter("size > 1").join(signatures, "id"))
         leaves.append(shared.filter(~is_large))
-        if sizes.filter(is_large).isEmpty():
+        if (large := shared.filter(is_large)).isEmpty():
             break
-        large = _with_signature(shared.filter(is_large), signatures)
         sampled = large.filter(F.pmod(F.xxhash64("node", "id"), "size") < _SAMPLED_MEMBERS)
-        samples = sampled.groupBy("node").agg(F.collect_list("signature").alias("sample"))
-        centres = saved(samples.mapInArrow(partial(_crowd_centres, plan), "node long, centre binary"))
+        samples = sampled.groupBy("node").agg(F.sort_array(members).alias("sample"))
+        centres = samples.mapInArrow(partial(_crowd_centres, plan), "node long, centre binary, hub long")
         centred, branch = lookup_join(large, centres, ["node"], "left"), partial(_branched, plan, len(deeper))
-        moved = saved(centred.mapInArrow(branch, "node long, id long, centrality long"))
-        crowds.append(moved.filter("centrality IS NOT NULL").withColumnRenamed("node", "cell"))
-        deeper.append(shared.filter(is_large))
-        paths = moved.filter("centrality IS NULL").drop("centrality")
-    members = _with_signature(reduce(DataFrame.unionByName, leaves), signatures)
-    nodes = members.groupBy("node").agg(F.collect_list(F.struct("id", "signature")).alias("members"))
-    cells = nodes.mapInArrow(partial(_leaf_cells, plan), "cell long, id long, centrality long")
+        moved = saved(centred.mapInArrow(branch, "node long, id long, hub long"))
+        crowds.append(moved.filter("hub IS NOT NULL").drop("node"))
+        deeper.append(large)
+        paths = moved.filter("hub IS NULL").drop("hub")
+    nodes = reduce(DataFrame.unionByName, leaves).groupBy("node").agg(members.alias("members"))
+    cells = nodes.mapInArrow(partial(_leaf_cells, plan), "hub long, id long")
     return reduce(DataFrame.unionByName, crowds, cells), deeper
 
 
 def candidate_cells(signatures: DataFrame, plan: PathPlan) -> DataFrame:
-    """From each set's `id` and `signature`, rows of `cell`, `id` and the set's `centrality` in that cell.
+    """From each set's `id` and `signature`, a row of `hub` and `id` for each member of each cell.
 
     Two sets of the plan's similarity share a cell with at least the plan's probability. Only sets that linger in
     large nodes on more paths than the spare trees make up for go through further trees, as many as the depth

@@ -65,6 +65,9 @@ def linked_groups(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> Dat
         stars = saved(
             shares.mapInArrow(partial(_task_roots, len(passes), links_per_task), "node long, root long, rank long")
         )
+        if left <= links_per_task:
+            passes.append(stars.drop("rank"))
+            break
         merges = saved(stars.groupBy("node").agg(F.min_by("root", "rank").alias("root")))
         rivals = lookup_join(stars.select("node", F.col("root").alias("a")), merges.toDF("node", "b"), ["node"])
         links = saved(rivals.filter("a != b").select("a", "b").distinct())

@@ -4,8 +4,8 @@ Documents with equal sets are searched for once. Chosen paths through MinHash si
 of sets that may be similar, and every link is then confirmed on the full sets:
 
 * Overlapping cells make a *clump*, whose texts go to one task, once, however many trees found them.
-* A clump too heavy for that is dealt into *blocks*. The most central member of each cell visits all the
-  cell's blocks, which joins up a group of near copies at a cost linear in its size.
+* A clump too heavy for that is dealt into *blocks*. The hub of each cell visits all the cell's blocks,
+  which joins up a group of near copies at a cost linear in its size.
 * Members that are still apart from that hub then visit all their cell's blocks too, so no link is lost.
 """
 
@@ -38,13 +38,10 @@ class _Comparison:
     threshold: Fraction
     block_bytes: int
 
-    def weight(self) -> Column:
-        return F.greatest("bytes", F.lit(self.block_bytes // _TEXTS_PER_BLOCK))
-
-    def dealt(self, rows: DataFrame, group: str, share: str) -> DataFrame:
-        """Give each row a `share` of its group, out of as many `shares` as make each about as heavy as a block."""
-        counted = with_group_values(rows, [group], F.ceil(F.sum(self.weight()) / self.block_bytes).alias("shares"))
-        return counted.withColumn(share, F.pmod(F.xxhash64("id", group), "shares"))
+    def shares(self) -> Column:
+        """Into how many shares a group's texts must be dealt for each to be about as heavy as a block."""
+        weight = F.greatest("bytes", F.lit(self.block_bytes // _TEXTS_PER_BLOCK))
+        return F.ceil(F.sum(weight) / self.block_bytes).alias("shares")
 
     def _links(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -76,34 +73,41 @@ def _with_known(rows: DataFrame, groups: DataFrame, member: str = "id", known: s
     return rooted.withColumn(known, F.coalesce(known, member))
 
 
-def _tiles(guests: DataFrame, cell_blocks: DataFrame, homes: DataFrame, comparison: _Comparison, how: str) -> DataFrame:
-    """The `id`s of each `tile`: a block's residents with one party of the guests whose cells reach into it.
+def _tiles(visits: DataFrame, homes: DataFrame, comparison: _Comparison, how: str) -> DataFrame:
+    """The `id`s of each `tile`: a block's residents with one party of those who visit it.
 
-    `how` is 'left' to keep the blocks that get no guests, and 'inner' to leave them out.
+    `how` is 'left' to keep the blocks that get no visits, and 'inner' to leave them out.
     """
-    hosts = lookup_join(guests.select("cell", "id", "bytes", F.col("block").alias("home")), cell_blocks, ["cell"])
-    visits = saved(hosts.filter("block != home").select("id", "bytes", "block").distinct())
-    parties = comparison.dealt(visits, "block", "party").select("id", "block", "party")
-    residents = homes.select("id", "block").join(parties.drop("id").distinct(), "block", how)
-    return saved(parties.unionByName(residents).select("id", F.xxhash64("block", "party").alias("tile")))
-
-
-def _confirmed_groups(cells: DataFrame, texts: DataFrame, comparison: _Comparison) -> DataFrame:
-    """The `linked_groups` of all sets that share a cell and are similar."""
-    cells = saved(with_group_values(cells, ["cell"], F.max(F.struct("centrality", "id"))["id"].alias("hub")))
-    clumps = linked_groups(cells.select("hub", "id").distinct().toDF("a", "b")).toDF("id", "clump")
-    texts = saved(clumps.join(texts, "id"))
-    dealt = comparison.dealt(texts.drop("text"), "clump", "share")
-    homes = saved(dealt.select("id", F.xxhash64("clump", "share").alias("block"), "shares", "bytes"))
-    spanning = saved(cells.join(homes.filter("shares > 1"), "id"))
-    cell_blocks = spanning.select("cell", "block").distinct()
-
-    tiles = _tiles(spanning.filter("id = hub"), cell_blocks, homes, comparison, "left")
-    groups = linked_groups(comparison.links_within(lookup_join(tiles, texts, ["id"]).withColumn("known", F.col("id"))))
-    known = _with_known(_with_known(spanning, groups), groups, "hub", "hub_known")
-    if (apart := saved(known.filter("known != hub_known"))).isEmpty():
+    visits = lookup_join(visits, homes.select("id", "bytes", F.col("block").alias("home")), ["id"])
+    guests = visits.filter("block != home")
+    present = guests.unionByName(homes.select("id", "bytes", "block", F.col("block").alias("home")))
+    loaded = lookup_join(present, guests.groupBy("block").agg(comparison.shares()), ["block"], how).fillna(1, "shares")
+    every_party, own_party = F.sequence(F.lit(0), F.col("shares") - 1), F.pmod(F.xxhash64("id", "block"), "shares")
+    party = F.explode(F.when(F.col("block") == F.col("home"), every_party).otherwise(F.array(own_party)))
+    return loaded.withColumn("party", party).select("id", F.xxhash64("block", "party").alias("tile"))
+
+
+def _confirmed_groups(cells: DataFrame, sets: DataFrame, rows: DataFrame, comparison: _Comparison) -> DataFrame:
+    """The `linked_groups` of all sets that share a cell and are similar. Only their texts are shuffled."""
+    clumps = linked_groups(cells.select("hub", "id").toDF("a", "b")).toDF("id", "clump")
+    dealt = with_group_values(clumps.join(sets, "id"), ["clump"], comparison.shares())
+    block = F.xxhash64("clump", F.pmod(F.xxhash64("id"), "shares")).alias("block")
+    homes = saved(dealt.select("id", "member", "bytes", block, (F.col("shares") > 1).alias("is_split")))
+    fetched = lookup_join(likely_matches(rows, homes, ["member"]), homes.select("member", "id", "block"), ["member"])
+    texts = fetched.select("id", "block", "text").dropDuplicates(["id"])
+    if homes.filter("is_split").isEmpty():
+        return linked_groups(comparison.links_within(texts.withColumns({"tile": F.col("block"), "known": F.col("id")})))
+
+    texts = saved(texts)
+    cell_blocks = saved(cells.join(homes.filter("is_split"), "id").select("hub", "block").distinct())
+    tiles = _tiles(cell_blocks.toDF("id", "block"), homes, comparison, "left").withColumn("known", F.col("id"))
+    groups = linked_groups(comparison.links_within(lookup_join(tiles, texts, ["id"])))
+
+    apart = _with_known(_with_known(cells, groups), groups, "hub", "hub_known").filter("known != hub_known")
+    visits = saved(lookup_join(apart, cell_blocks, ["hub"]).select("id", "block").distinct())
+    if visits.isEmpty():
         return groups
-    tiles = _with_known(_tiles(apart, cell_blocks, homes, comparison, "inner"), groups)
+    tiles = _with_known(_tiles(visits, homes, comparison, "inner"), groups)
     return linked_groups(groups.toDF("a", "b").unionByName(comparison.links_within(lookup_join(tiles, texts, ["id"]))))
 
 
@@ -135,17 +139,14 @@ def similar_set_groups(
     member = F.struct(F.isnull("key").alias("no_key"), "key", F.xxhash64("text").alias("text_hash"))
     rows = named.select(member.alias("member"), F.octet_length("text").alias("bytes"), "text")
     sketch, schema = partial(_sketches, shingle_words), "n_shingles long, digest binary, signature binary"
-    sketched = saved(with_computed(rows, lambda: sketch, schema, F.col("text")).drop("text", "bytes"))
+    sketched = saved(with_computed(rows, lambda: sketch, schema, F.col("text")).drop("text"))
 
-    first = F.min(F.struct("member", "signature")).alias("first")
+    first = F.min(F.struct("member", "bytes", "signature")).alias("first")
     firsts = sketched.filter("n_shingles > 0").groupBy("digest").agg(first)
     sets = saved(firsts.select(F.monotonically_increasing_id().alias("id"), "digest", "first.*"))
     cells = candidate_cells(sets.select("id", "signature"), PathPlan(threshold, recall, leaf_size))
-
-    wanted = saved(sets.select("id", "member").join(cells, "id", "left_semi"))
-    texts = lookup_join(likely_matches(rows, wanted, ["member"]), wanted, ["member"]).drop("member")
     comparison = _Comparison(shingle_words, Fraction(threshold).limit_denominator(10**6), block_bytes)
-    rooted = _with_known(sets.drop("signature"), _confirmed_groups(cells, texts.dropDuplicates(["id"]), comparison))
+    rooted = _with_known(sets, _confirmed_groups(cells, sets, rows, comparison))
 
     components = with_group_values(rooted, ["known"], F.min("member.key").alias("component_id"))
     grouped = lookup_join(sketched.drop("signature"), components.select("digest", "component_id"), ["digest"], "left")

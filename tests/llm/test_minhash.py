@@ -79,9 +79,9 @@ def test_pairs_at_the_threshold_are_met_as_often_as_asked(spark, recall):
     texts = [" ".join(own) for words in (fresh_words(rng, 104) for _ in range(1_000)) for own in (words, words[:89])]
     plan = PathPlan(0.85, recall, 200)
     cells = candidate_cells(signature_table(spark, texts), plan).toPandas()
-    assert (cells.groupby("cell").id.agg(lambda ids: len(set(ids // 2))) == 1).all()
+    assert (cells.groupby("hub").id.agg(lambda ids: len(set(ids // 2))) == 1).all()
     predicted = 1 - plan.agreement_chances() @ plan.parting_chances(0) ** plan.usual_trees()
-    assert recall <= cells.cell.nunique() / 1_000 == pytest.approx(predicted, abs=0.02)
+    assert recall <= cells.hub.nunique() / 1_000 == pytest.approx(predicted, abs=0.02)
 
 
 def test_only_sets_that_linger_in_deep_trees_go_through_more(monkeypatch, spark):
