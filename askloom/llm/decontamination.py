@@ -3,52 +3,69 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import lru_cache, partial, reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from askloom.llm.arrays import bounded_slices
-from askloom.llm.qgrams import PassageIndex
-from askloom.llm.tasks import column_type, saved, sliced, valid_text
+from askloom.llm.qgrams import PassageSearch
+from askloom.llm.tasks import column_type, saved, text_slices, valid_text
 from askloom.llm.texts import Folded
 
 _KEPT_CATEGORIES = "LMN"
 _SHELVES = 1 << 16
+_TEXT_BYTES_AT_ONCE = 2 << 20
+_WHOLE_ITEM = -1
 
 
-def _item_blocks(items: DataFrame, block_chars: int) -> Iterator[pa.Table]:
-    """The items in blocks of a measured size, fetched one at a time; one empty block if there are none."""
-    shelved = items.withColumn("shelf", F.pmod(F.xxhash64("item", "text"), F.lit(_SHELVES)))
-    sizes = shelved.groupBy("shelf").agg(F.sum(F.length("text")).alias("chars")).toArrow()
-    chars = np.zeros(_SHELVES, np.int64)
-    chars[sizes["shelf"].to_numpy()] = sizes["chars"].to_numpy()
-    for shelves in bounded_slices(chars, block_chars):
+def _shipments(items: DataFrame, most_bytes: int) -> Iterator[pa.Table]:
+    """The items in lots of a measured size, fetched one at a time; one empty lot if there are none."""
+    shelved = items.withColumn("shelf", F.pmod("wording", F.lit(_SHELVES)))
+    sizes = shelved.groupBy("shelf").agg(F.sum(F.octet_length("text")).alias("bytes")).toArrow()
+    on_shelf = np.zeros(_SHELVES, np.int64)
+    on_shelf[sizes["shelf"].to_numpy()] = sizes["bytes"].to_numpy()
+    for shelves in bounded_slices(on_shelf, most_bytes):
         yield shelved.filter(F.col("shelf").between(shelves.start, shelves.stop - 1)).toArrow()
 
 
+def _indexed(items: pa.Table, error_rate: float, q: int, passage_chars: int) -> tuple[PassageSearch, pa.Table]:
+    """A search for some items, each as a whole and as its passages, and a table that describes what is sought."""
+    owners, numbers, sought = [], [], []
+    for owner, padded in enumerate(Folded.of(items["text"].to_pylist(), _KEPT_CATEGORIES).each()):
+        if len(points := padded[1:-1]):
+            passages = np.array_split(points, len(points) // passage_chars) if len(points) >= 2 * passage_chars else []
+            owners += [owner] * (1 + len(passages))
+            numbers += [_WHOLE_ITEM, *range(len(passages))]
+            sought += [points, *passages]
+    chars = np.array([len(points) for points in sought], np.int64)
+    of_items = items.select(["item", "wording"]).take(np.array(owners, np.int64))
+    columns = [*of_items.columns, chars[np.searchsorted(owners, owners)], np.array(numbers, np.int64), chars]
+    described = pa.table(columns, ["item", "wording", "item_chars", "passage", "chars"])
+    return PassageSearch(sought, error_rate, q), described
+
+
 def _search(
-    items: pa.Table, error_rate: float, q: int, min_chars: int, passage_chars: int, batches: Iterator[pa.RecordBatch]
+    shipped: Broadcast, block_bytes: int, settings: tuple, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    folded_items = [points[1:-1] for points in Folded.of(items["text"].to_pylist(), _KEPT_CATEGORIES).each()]
-    passages = [
-        (item, passage)
-        for item, points in enumerate(folded_items)
-        if len(points) >= min_chars
-        for passage in np.array_split(points, -(-len(points) // passage_chars))
-    ]
-    if not passages:
-        return
-    item_of = items["item"].combine_chunks().take([item for item, _ in passages])
-    index = PassageIndex([passage for _, passage in passages], error_rate, q)
-    for batch in sliced(batches):
+    """An index is far larger than its items, so a task holds that of one block at a time."""
+
+    @lru_cache(maxsize=1)
+    def index_of(block: int) -> tuple[PassageSearch, pa.Table]:
+        return _indexed(shipped.value[blocks[block]], *settings)
+
+    blocks = list(text_slices(shipped.value["text"], block_bytes))
+    for batch in (batch[part] for batch in batches for part in text_slices(batch["text"], _TEXT_BYTES_AT_ONCE)):
         texts = Folded.of(batch["text"].to_pylist(), _KEPT_CATEGORIES)
-        for found in index.search(texts):
-            start, last = (texts.source_offsets(found.text, place) for place in (found.start, found.stop - 1))
-            columns = [batch["key"].take(found.text), item_of.take(found.passage), found.edits, start, last + 1]
-            yield pa.record_batch(columns, ["key", "item", "edits", "start", "stop"])
+        for index, sought in map(index_of, range(len(blocks))):
+            for found in index.search(texts):
+                start, last = (texts.source_offsets(found.text, place) for place in (found.start, found.stop - 1))
+                described = dict(zip(sought.column_names, sought.take(found.passage).columns))
+                match = {"edits": found.edits.astype(np.int32), "start": start, "stop": last + 1}
+                yield from pa.table({"key": batch["key"].take(found.text)} | described | match).to_batches()
 
 
 def find_leaks(
@@ -60,36 +77,50 @@ def find_leaks(
     item_text: str = "text",
     error_rate: float = 0.1,
     q: int = 8,
-    min_chars: int = 24,
-    passage_chars: int = 300,
-    block_chars: int = 500_000,
+    passage_chars: int = 64,
+    block_bytes: int = 500_000,
+    broadcast_bytes: int = 64 << 20,
 ) -> DataFrame:
-    """One row per document and benchmark item that it quotes: `key`, `item_key`, `edits`, `start` and `stop`.
+    """One row per document and benchmark item of which it holds the whole or a passage.
 
-    Both sides are compared in lower case, with one space for each run of characters that are no
-    letters or digits. An item longer than `passage_chars` is cut into equal passages. It is quoted if
-    any passage occurs with at most `error_rate` edits per character, as one must if the whole item
-    does. The row describes the match with the fewest edits, of equals the first, in characters of the
-    original text.
+    Both sides are compared in lower case, with one space for each run of characters that are no letters
+    or digits; that leaves `item_chars` of an item. An item of any length is `quoted` if all of it occurs with
+    at most `error_rate` edits per character. `edits`, `start` and `stop` then describe the match with the
+    fewest edits, of equals the first, in characters of the original text, and `coverage` is 1. Otherwise
+    they are null, and `coverage` is the share of the item in those of its equal passages, of
+    `passage_chars` or more, that occur by the same rule. Filter on `item_chars` to ignore items so short that
+    they occur by chance.
 
-    Items of fewer than `min_chars` characters prove nothing and never match, nor do null texts. Rows
-    of one key, null included, count as one document or item. Other columns are ignored.
+    Null texts and items without a letter or digit never match. Rows of one key, null included, count as
+    one document or item, by their best match. Other columns are ignored, and empty tables give no rows.
 
-    Texts are never shuffled. The items go to the tasks in blocks of `block_chars` characters, each
-    of which costs one scan of the documents.
+    Texts are never shuffled, and are scanned once for every `broadcast_bytes` of items. Tasks index
+    `block_bytes` of those at a time. Aligning an item takes time that grows with the square of its length.
     """
-    if min(min_chars, passage_chars // 2) < q:
-        raise ValueError("min_chars and half of passage_chars must be at least q.")
+    if not 0 <= error_rate < 1:
+        raise ValueError("error_rate must be at least 0 and less than 1.")
     texts = docs.select(F.col(key).alias("key"), valid_text(text).alias("text"))
-    items = benchmark.select(F.col(item_key).alias("item"), valid_text(item_text).alias("text"))
-    schema = f"key {column_type(texts, 'key')}, item {column_type(items, 'item')}, edits int, start long, stop long"
-    matches = [
-        saved(texts.mapInArrow(partial(_search, block, error_rate, q, min_chars, passage_chars), schema))
-        for block in _item_blocks(items.filter(F.length("text") >= min_chars).distinct(), block_chars)
-    ]
-    best = F.min(F.struct("edits", "start", "stop")).alias("best")
-    leaks = reduce(DataFrame.unionByName, matches).groupBy("key", "item").agg(best)
-    return leaks.select(F.col("key").alias(key), F.col("item").alias(item_key), "best.*")
+    items = benchmark.select(F.col(item_key).alias("item"), valid_text(item_text).alias("text")).dropna(subset="text")
+    schema = (
+        f"key {column_type(texts, 'key')}, item {column_type(items, 'item')}, "
+        "wording long, item_chars long, passage long, chars long, edits int, start long, stop long"
+    )
+    matches = []
+    for lot in _shipments(items.distinct().withColumn("wording", F.xxhash64("item", "text")), broadcast_bytes):
+        shipped = docs.sparkSession.sparkContext.broadcast(lot)
+        search = partial(_search, shipped, block_bytes, (error_rate, q, passage_chars))
+        matches.append(saved(texts.mapInArrow(search, schema)))
+        shipped.destroy()
+
+    wording, is_whole = ["key", "item", "wording", "item_chars"], F.col("passage") == _WHOLE_ITEM
+    found = reduce(DataFrame.union, matches).groupBy(*wording, "passage", "chars")
+    wordings = found.agg(F.min(F.when(is_whole, F.struct("edits", "start", "stop"))).alias("match")).groupBy(*wording)
+    judged = wordings.agg(F.min("match").alias("match"), F.sum("chars").alias("chars"))
+    coverage = F.least(F.col("chars") / F.col("item_chars"), F.lit(1.0)).alias("coverage")
+    best = F.min(F.struct(F.isnull("match"), -coverage, "match", coverage, "item_chars")).alias("best")
+    return judged.groupBy(F.col("key").alias(key), F.col("item").alias(item_key)).agg(best).select(
+        key, item_key, F.isnotnull("best.match").alias("quoted"), "best.coverage", "best.item_chars", "best.match.*"
+    )
 
 
 def drop_leaking(docs: DataFrame, leaks: DataFrame, key: str = "doc_id") -> DataFrame:

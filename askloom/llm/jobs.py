@@ -107,17 +107,19 @@ def repeat_removals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say for each document whether it quotes the benchmark, how many items, and which of them most closely."""
+    """Say for each document whether it quotes the benchmark, how many items, and which of them most closely.
+
+    `coverage` is the largest share of any item that it holds, which also shows quotes in part.
+    """
     docs = read_documents(spark, data_dir)
     leaks = find_leaks(docs, read_corpus_table(spark, data_dir, "benchmark"))
-    closest = F.min(F.struct("edits", "item_id", "start", "stop")).alias("closest")
-    per_document = leaks.groupBy("doc_id").agg(F.count("*").alias("n_items"), closest)
-    return docs.select("doc_id").join(per_document, "doc_id", "left").select(
-        "doc_id",
-        F.col("n_items").isNotNull().alias("contaminated"),
-        F.coalesce("n_items", F.lit(0)).alias("n_items"),
-        "closest.*",
+    per_document = leaks.groupBy("doc_id").agg(
+        F.count_if("quoted").alias("n_items"),
+        F.min(F.when(F.col("quoted"), F.struct("edits", "item_id", "start", "stop", "item_chars"))).alias("closest"),
+        F.max("coverage").alias("coverage"),
     )
+    judged = docs.select("doc_id").join(per_document, "doc_id", "left").fillna(0, ["n_items", "coverage"])
+    return judged.select("doc_id", (F.col("n_items") > 0).alias("contaminated"), "n_items", "closest.*", "coverage")
 
 
 def infill_digests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from askloom.llm.texts import Folded
 
 _BAND_STEP = 32
 _HITS_AT_ONCE = 1 << 20
-_BANDS_AT_ONCE = 1 << 10
+_BAND_CHARS_AT_ONCE = 1 << 18
 _DIAGONAL_BITS = 32
 
 
@@ -31,17 +31,25 @@ class Matches(NamedTuple):
     stop: np.ndarray
 
 
-def edit_budget(length: np.ndarray, error_rate: float, q: int) -> np.ndarray:
-    """The edits allowed in a passage: its share, but never so many that no q-gram need survive."""
-    return np.minimum(np.floor(length * error_rate + 1e-9).astype(np.int64), length // q - 1)
+def edit_budget(length: np.ndarray, error_rate: float) -> np.ndarray:
+    """The edits allowed in passages of some lengths."""
+    return np.floor(length * error_rate + 1e-9).astype(np.int64)
+
+
+def longest_safe_q(length: np.ndarray, error_rate: float) -> np.ndarray:
+    """The largest q for which some q-gram of a passage must survive its edits."""
+    return length // (edit_budget(length, error_rate) + 1)
 
 
 class PassageIndex:
-    """The places of all q-grams of some passages, by hash. A collision can only add candidates."""
+    """The places of all q-grams of some passages, by hash. A collision can only add candidates.
+
+    `q` must not exceed any passage's `longest_safe_q`.
+    """
 
     def __init__(self, passages: Sequence[np.ndarray], error_rate: float, q: int):
         self.q, self.lengths = q, np.array([len(passage) for passage in passages])
-        self.budgets = edit_budget(self.lengths, error_rate, q)
+        self.budgets = edit_budget(self.lengths, error_rate)
         self.needed = self.lengths + 1 - q * (self.budgets + 1)
         self.points, self.offsets = np.concatenate(passages), offsets_of(self.lengths)
         self.reach = int(self.lengths.max() + self.budgets.max())
@@ -87,9 +95,9 @@ class PassageIndex:
 
         A cell holds edits times the width, plus the column at which its alignment started.
         """
-        margin = int(self.budgets.max())
-        width = _BAND_STEP + 2 * margin
         text, passage = np.divmod(bands >> _DIAGONAL_BITS, len(self.lengths))
+        margin = int(self.budgets[passage].max())
+        width = _BAND_STEP + 2 * margin
         lowest, lengths = (bands & (1 << _DIAGONAL_BITS) - 1) - self.reach - margin, self.lengths[passage]
         text_start, text_stop = texts.offsets[text], texts.offsets[text + 1]
         places = lowest[:, None] + np.arange(width + lengths.max())
@@ -97,8 +105,9 @@ class PassageIndex:
         found = texts.points.take(places, mode="clip") * inside
         sought = self.points.take(self.offsets[passage, None] + np.arange(lengths.max()), mode="clip")
 
-        columns, edit = np.arange(width, dtype=np.int32), np.int32(width)
-        row, last_rows = np.tile(columns, (len(bands), 1)), np.empty((len(bands), width), np.int32)
+        cell = np.promote_types(np.int32, np.min_scalar_type(-width * (int(lengths.max()) + width)))
+        columns, edit = np.arange(width, dtype=cell), cell.type(width)
+        row, last_rows = np.tile(columns, (len(bands), 1)), np.empty((len(bands), width), cell)
         for done in range(lengths.max()):
             above, row = row, row + (found[:, done : done + width] != sought[:, done, None]) * edit
             np.minimum(row[:, :-1], above[:, 1:] + edit, out=row[:, :-1])
@@ -113,5 +122,25 @@ class PassageIndex:
     def search(self, texts: Folded) -> Iterator[Matches]:
         """Every passage that a text holds within its budget, at least once with its fewest edits."""
         bands = self._bands(texts)
-        for start in range(0, len(bands), _BANDS_AT_ONCE):
-            yield self._aligned(texts, bands[start : start + _BANDS_AT_ONCE])
+        lengths = self.lengths[(bands >> _DIAGONAL_BITS) % len(self.lengths)]
+        octaves = np.log2(lengths).astype(np.int64)
+        for alike in (octaves == octave for octave in np.unique(octaves)):
+            for part in bounded_slices(lengths[alike] + _BAND_STEP, _BAND_CHARS_AT_ONCE):
+                yield self._aligned(texts, bands[alike][part])
+
+
+class PassageSearch:
+    """Passages of any length from 1. Those too short for `q` are indexed by shorter q-grams, down to the whole."""
+
+    def __init__(self, passages: Sequence[np.ndarray], error_rate: float, q: int):
+        sizes = np.minimum(longest_safe_q(np.array([len(passage) for passage in passages], np.int64), error_rate), q)
+        groups = {int(size): np.flatnonzero(sizes == size) for size in np.unique(sizes)}
+        self.indexes = [
+            (numbers, PassageIndex([passages[number] for number in numbers], error_rate, size))
+            for size, numbers in groups.items()
+        ]
+
+    def search(self, texts: Folded) -> Iterator[Matches]:
+        """As `PassageIndex.search`."""
+        for numbers, index in self.indexes:
+            yield from (found._replace(passage=numbers[found.passage]) for found in index.search(texts))

@@ -10,7 +10,7 @@ from askloom.llm import qgrams
 from askloom.llm.decontamination import drop_leaking, find_leaks
 from askloom.llm.jobs import benchmark_leaks
 from askloom.llm.texts import Folded, code_points
-from tests.llm.support import ODD_TEXTS, numbered, prose
+from tests.llm.support import DOCS, ODD_TEXTS, numbered, prose
 from tests.support import assert_same_rows, frame
 
 ITEMS = "item_id bigint, text string"
@@ -41,12 +41,12 @@ def test_the_filter_loses_no_match_and_distances_are_exact(monkeypatch, alphabet
     def noise(least, most):
         return "".join(rng.choices(alphabet, k=rng.randint(least, most)))
 
-    items = [noise(q, 140) for _ in range(12)]
+    items = [*(noise(q, 140) for _ in range(12)), *(noise(size, size) for size in (1, 7, 10, 20, 30))]
     texts = [
         noise(0, 3) * rng.randint(0, 20) + edited(rng, item, rng.randint(0, len(item) // 4), alphabet) + noise(0, 9)
         for item in items * 15
     ]
-    index, folded = qgrams.PassageIndex([code_points(item) for item in items], error_rate, q), Folded.of(texts, "L")
+    index, folded = qgrams.PassageSearch([code_points(item) for item in items], error_rate, q), Folded.of(texts, "L")
     found = {}
     for matches in index.search(folded):
         for text, item, edits in zip(*matches[:3]):
@@ -56,7 +56,7 @@ def test_the_filter_loses_no_match_and_distances_are_exact(monkeypatch, alphabet
             code_points(items[item]), points
         ) for text, points in enumerate(folded.each()) for item in range(len(items))
     }
-    assert found == {pair: edits for pair, edits in distances.items() if edits <= index.budgets[pair[1]]}
+    assert found == {pair: edits for pair, edits in distances.items() if edits <= error_rate * len(items[pair[1]])}
     assert len(found) > 50
 
 
@@ -76,15 +76,49 @@ def test_reworded_and_buried_quotes_are_found_where_they_stand(spark):
     items = frame(
         spark, [(1, QUESTION), (1, QUESTION), (2, long_item), (3, "Two Words"), (4, None), (5, "?" * 40)], ITEMS
     )
-    leaks = find_leaks(numbered(spark, texts), items, block_chars=1_000)
-    assert_same_rows(
-        leaks.select("doc_id", "item_id", "edits"), [(0, 1, 0), (1, 1, 0), (2, 1, 2), (3, 1, 0), (4, 2, 0)]
-    )
+    leaks = find_leaks(numbered(spark, texts), items, block_bytes=1_000)
+    expected = [(0, 1, 0), (1, 1, 0), (2, 1, 2), (3, 1, 0), (4, 2, None), (texts.index("Two Words"), 3, 0)]
+    assert_same_rows(leaks.select("doc_id", "item_id", "edits"), expected)
+    assert leaks.filter("NOT quoted").first().coverage == pytest.approx(700 / len(long_item), abs=0.1)
     assert {
         texts[row.doc_id][row.start : row.stop] for row in leaks.filter("doc_id IN (0, 3)").collect()
     } == {QUESTION[:-1]}
 
 
+def test_short_and_long_items_follow_one_rule(spark):
+    rng = Random(1)
+    long = ["".join(rng.choices("abcdefghij", k=size)) for size in (300, 301, 5_000)]
+    items = ["Who wrote Marrowby Mill?", "马罗比古城的第一座桥是由谁来建造的呢", *long]
+    texts = [f"Quiz: {items[0]}", f"请问{items[1]}？"]
+    texts += [item[: len(item) * percent // 100] for item in long for percent in (80, 91)]
+    leaks = find_leaks(numbered(spark, texts), frame(spark, enumerate(items), ITEMS))
+    expected = [(0, 0, True), (1, 1, True), *((key, key // 2 + 1, key % 2 == 1) for key in range(2, 8))]
+    assert_same_rows(leaks.select("doc_id", "item_id", "quoted"), expected)
+    assert all(0.7 < row.coverage <= 0.81 for row in leaks.filter("NOT quoted").collect())
+
+
+@pytest.mark.parametrize(("broadcast_bytes", "scans"), [(1 << 20, 1), (1_500, 2)])
+def test_many_blocks_of_items_take_one_scan(spark, broadcast_bytes, scans):
+    rng, rows_read = Random(2), spark.sparkContext.accumulator(0)
+    items = ["".join(rng.choices("abcdef", k=60)) for _ in range(40)]
+    texts = [edited(rng, item, rng.randint(0, 12), "abcdef") for item in items]
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    docs, benchmark = numbered(spark, texts).mapInArrow(counted, DOCS), frame(spark, enumerate(items), ITEMS)
+    leaks = find_leaks(docs, benchmark, block_bytes=200, broadcast_bytes=broadcast_bytes)
+    distances = [
+        (key, number, fewest_edits(code_points(item), code_points(text)))
+        for key, text in enumerate(texts)
+        for number, item in enumerate(items)
+    ]
+    assert_same_rows(leaks.select("doc_id", "item_id", "edits"), [(*row, int(n)) for *row, n in distances if n <= 6])
+    assert rows_read.value == scans * len(texts)
+
+
 def test_odd_keys_clashing_columns_and_an_empty_benchmark(spark):
     clean = [(2, "clean", 9, "x")] * 2
     docs = frame(
