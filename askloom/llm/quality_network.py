@@ -7,6 +7,7 @@ descriptions over the whole text give one probability. It needs no tokeniser and
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from askloom.llm.arrays import offsets_of, owners_of
-from askloom.llm.tasks import valid_text, with_computed
+from askloom.llm.tasks import saved, valid_text, with_computed
 from askloom.llm.texts import as_bytes
 
 CHUNK, OVERLAP = 256, 16
@@ -24,14 +25,15 @@ FILTER_WIDTH, EMBEDDING, FILTERS, HIDDEN = 8, 8, 32, 16
 
 _PADDING = b"\xff"  # never part of UTF-8
 _BLOCK = 16  # chunks convolved at a time, which keeps their windows in the processor's cache
+_GRADIENT_BLOCK = 512
 _BATCH, _LEARNING_RATE, _WEIGHT_DECAY = 32, 0.01, 0.05
 
 
-def chunks_of(text: bytes, most: int | None = None) -> np.ndarray:
-    """Evenly spaced rows of `CHUNK` bytes. Without `most`, they cover the text and share `OVERLAP` or more."""
+def chunks_of(text: bytes) -> np.ndarray:
+    """Evenly spaced rows of `CHUNK` bytes that cover the text and share `OVERLAP` or more."""
     data = np.frombuffer(text.ljust(CHUNK, _PADDING), np.uint8)
     last_start = len(data) - CHUNK
-    count = min(1 + -(-last_start // (CHUNK - OVERLAP)), most or len(data))
+    count = 1 + -(-last_start // (CHUNK - OVERLAP))
     return data[(np.arange(count) * last_start // max(count - 1, 1))[:, None] + np.arange(CHUNK)]
 
 
@@ -84,13 +86,19 @@ class QualityNetwork:
         """For each text, given as its chunks, how likely it is to have label 1."""
         return self._head(self._pooled(np.concatenate(texts), np.max), np.array([len(text) for text in texts]))[-1]
 
+    def _best_windows(self, chunks: np.ndarray, best: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """For a bounded slice of the chunks at a time: the bytes at each filter's `best` place, and those embedded."""
+        for start in range(0, len(chunks), _GRADIENT_BLOCK):
+            part = slice(start, start + _GRADIENT_BLOCK)
+            seen = chunks[np.arange(len(chunks))[part, None, None], best[part, :, None] + np.arange(FILTER_WIDTH)]
+            yield part, seen, self.embedding.take(seen, axis=0).reshape(len(seen), FILTERS, -1)
+
     def gradient(self, texts: list[np.ndarray], labels: np.ndarray) -> QualityNetwork:
         """The gradient of the mean cross-entropy. Below the pooling, only each filter's best window has one."""
         chunks, counts = np.concatenate(texts), np.array([len(text) for text in texts])
         best = self._pooled(chunks, np.argmax)
-        seen = chunks[np.arange(len(chunks))[:, None, None], best[:, :, None] + np.arange(FILTER_WIDTH)]
-        windows = self.embedding.take(seen, axis=0).reshape(len(chunks), FILTERS, -1)
-        features, described, summaries, scores = self._head(np.einsum("cfw,wf->cf", windows, self.filters), counts)
+        peaks = [np.einsum("cfw,wf->cf", windows, self.filters) for _, _, windows in self._best_windows(chunks, best)]
+        features, described, summaries, scores = self._head(np.concatenate(peaks), counts)
 
         owners, by_logit = owners_of(counts), (scores - labels) / len(labels)
         is_top = described == summaries[owners, HIDDEN:]
@@ -98,10 +106,14 @@ class QualityNetwork:
         routes = self.output[:HIDDEN] / counts[owners, None] + self.output[HIDDEN:] * top_share
         by_hidden = by_logit[owners, None] * routes * (1 - described**2)
         by_peak = ((by_hidden @ self.hidden.T) * (features > 0)).astype(self.filters.dtype)
-        by_window = (by_peak[:, :, None] * self.filters.T).reshape(-1, EMBEDDING)
+        by_embedding, by_filters = np.zeros(self.embedding.shape), np.zeros(self.filters.shape)
+        for part, seen, windows in self._best_windows(chunks, best):
+            by_window = (by_peak[part, :, None] * self.filters.T).reshape(-1, EMBEDDING)
+            by_embedding += np.stack([np.bincount(seen.ravel(), column, 256) for column in by_window.T], axis=1)
+            by_filters += np.einsum("cfw,cf->wf", windows, by_peak[part])
         return QualityNetwork(
-            np.stack([np.bincount(seen.ravel(), column, 256) for column in by_window.T], axis=1),
-            np.einsum("cfw,cf->wf", windows, by_peak),
+            by_embedding,
+            by_filters,
             by_peak.sum(axis=0),
             features.T @ by_hidden,
             by_hidden.sum(axis=0),
@@ -134,28 +146,31 @@ def fit_quality_network(
     key: str = "doc_id",
     text: str = "text",
     max_examples: int = 4_000,
-    chunks_per_example: int = 16,
+    max_sample_bytes: int = 64 << 20,
     steps: int = 400,
     seed: int = 0,
 ) -> QualityNetwork:
     """Learn from the documents to which `labels` gives a 0 or a 1; other labels and null keys are ignored.
 
-    The sample is bounded: the `max_examples` keys that hash lowest, each with at most
-    `chunks_per_example` chunks spread over its whole text (16 MB by default). It is chosen from the
-    labels, so documents are scanned once and not shuffled. A repeated key counts once, with its
-    lowest label. A null text is empty. Without examples, the network gives every text 0.5.
+    The sample is bounded: the `max_examples` keys that hash lowest, without any whose text would take it
+    past `max_sample_bytes`. Every byte of a sampled text is learned from. The keys are chosen from the
+    labels, so documents are scanned once and not shuffled. A repeated key counts once, with its lowest
+    label and first text. A null text is empty. Without examples, the network gives every text 0.5.
     """
     usable = labels.select(F.col(key).alias("key"), F.col(label).try_cast("double").alias("label"))
     lowest = usable.filter("key IS NOT NULL AND label IN (0, 1)").groupBy("key").agg(F.min("label").alias("label"))
-    chosen = lowest.orderBy(F.xxhash64("key", F.lit(seed)), "key").limit(max_examples)
-    examples = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(F.broadcast(chosen), "key")
-
-    def cut(texts: pa.Array) -> dict[str, object]:
-        return {"chunks": [chunks_of(text, chunks_per_example).tobytes() for text in as_bytes(texts)]}
-
-    chunked = with_computed(examples, lambda: cut, "chunks binary", valid_text("text"))
-    sample = chunked.groupBy("key", "label").agg(F.min("chunks").alias("chunks")).toArrow().sort_by("key")
-    texts = [np.frombuffer(chunks, np.uint8).reshape(-1, CHUNK) for chunks in sample["chunks"].to_pylist()]
+    by_lot = F.xxhash64("key", F.lit(seed)), "key"
+    chosen = lowest.orderBy(*by_lot).limit(max_examples)
+    keyed = docs.select(F.col(key).alias("key"), F.coalesce(valid_text(text), F.lit("")).alias("text"))
+    examples = saved(keyed.join(F.broadcast(chosen), "key").groupBy("key", "label").agg(F.min("text").alias("text")))
+    room, too_long = max_sample_bytes, []
+    for example, size in examples.orderBy(*by_lot).select("key", F.octet_length("text")).take(max_examples):
+        if size <= room:
+            room -= size
+        else:
+            too_long.append(example)
+    sample = examples.filter(~F.col("key").isin(too_long)).toArrow().sort_by("key")
+    texts = list(map(chunks_of, as_bytes(sample["text"])))
     return _train(texts, sample["label"].to_numpy(), steps, seed)
 
 

@@ -1,5 +1,7 @@
 """The byte-level network: its chunks, its gradient and what it learns."""
 
+import math
+import zlib
 from random import Random
 
 import numpy as np
@@ -8,7 +10,7 @@ import pytest
 
 from askloom.llm.jobs import quality_scores
 from askloom.llm.quality_network import CHUNK, OVERLAP, QualityNetwork, chunks_of, fit_quality_network, score_quality
-from tests.llm.support import ODD_TEXTS, by_id, numbered, prose
+from tests.llm.support import ODD_TEXTS, as_documents, by_id, numbered, prose, write_corpus
 from tests.support import assert_same_rows, frame
 
 LABELS = "doc_id bigint, quality int"
@@ -56,6 +58,43 @@ def test_junk_at_the_very_end_of_a_long_text_is_seen(spark):
     assert scores[2] == scores[3]
 
 
+def test_scores_are_those_of_a_plain_forward_pass():
+    random = np.random.default_rng(2)
+    start = vars(QualityNetwork.untrained(random, 0.5)).values()
+    net = QualityNetwork(*(weights + random.normal(0, 0.2, weights.shape) for weights in start))
+    texts = [chunks_of(prose(Random(size), size).encode()) for size in (0, 5, 900)]
+    for chunks, score in zip(texts, net.probabilities(texts)):
+        described = []
+        for chunk in chunks:
+            responses = [net.embedding[chunk[at : at + 8]].ravel() @ net.filters for at in range(CHUNK - 7)]
+            features = [max(0, max(column) + bias) for column, bias in zip(zip(*responses), net.filter_bias)]
+            described.append(np.tanh(features @ net.hidden + net.hidden_bias))
+        summary = [*map(np.mean, zip(*described)), *map(max, zip(*described))]
+        assert score == pytest.approx(1 / (1 + math.exp(-(summary @ net.output + net.output_bias[0]))))
+
+
+def test_junk_at_one_place_of_long_texts_is_learned(spark):
+    rng = Random(3)
+    texts = [prose(rng, 2_700) for _ in range(120)]
+    docs = numbered(spark, [text[:500] + "$#" * 20 * (1 - at % 2) + text[500:] for at, text in enumerate(texts)])
+    network = fit_quality_network(docs, frame(spark, [(key, key % 2) for key in range(100)], LABELS), steps=60)
+    assert [round(row["score"]) for row in by_id(score_quality(docs, network))[100:]] == [0, 1] * 10
+
+
+def test_a_text_that_the_sample_has_no_room_for_is_left_out_whole(spark):
+    docs, labels = numbered(spark, ["short", "long " * 100]), frame(spark, [(0, 1), (1, 0)], LABELS)
+    bounded = fit_quality_network(docs, labels, max_sample_bytes=99, steps=3)
+    assert (bounded.filters == fit_quality_network(docs, labels.filter("doc_id = 0"), steps=3).filters).all()
+
+
+def test_held_out_labels_leave_no_trace_in_the_scores(spark, tmp_path):
+    documents, results = as_documents(prose(Random(key), 9) for key in range(40)), []
+    for flip in (0, 1):
+        labels = [(key, (key + flip * (zlib.crc32(b"%d" % key) % 5 == 0)) % 2) for key in range(40)]
+        results.append(quality_scores(spark, write_corpus(tmp_path / str(flip), documents=documents, labels=labels)))
+    assert_same_rows(*results)
+
+
 def test_without_labels_every_text_scores_one_half(spark):
     docs = frame(
         spark,
