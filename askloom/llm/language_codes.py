@@ -8,39 +8,49 @@ Nearness is a loss in which each bit counts as much as it proved reliable for th
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from askloom.llm.tasks import text_slices, valid_text, with_computed
+from askloom.llm.arrays import owners_of
+from askloom.llm.tasks import SLICE_BYTES, saved, text_slices, valid_text, with_computed
 from askloom.llm.texts import Folded
 
 UNDETERMINED = "und"
 LONGEST_NGRAM = 4
 BUCKET_BITS = 18
+# This bounds a code to 60 bits, and so a model to 64 MB.
+MOST_LANGUAGES = 4_096
 
 _UNSEEN_SHARE = 1e-6  # added to the share of every n-gram, so that none decides a bit alone
 _DOUBT = 20  # n-grams without evidence added to every text, so that short texts get small margins
 _SMALLEST_CODE = 16
+_BITS_PER_DOUBLING, _CODES_TRIED = 5, 200
+_LANGUAGES_AT_ONCE = 32
+_UNITS = 10**6  # fractions are summed as whole millionths, which does not depend on their order
 
 
 def codewords(n_languages: int) -> np.ndarray:
-    """A row of +1 and -1 per language. Any two rows differ in about half of their bits.
+    """A row of +1 and -1 per language, of a length that grows with the logarithm of their number.
 
-    Up to five languages get every possible split, more get the rows of a Hadamard matrix.
+    Up to five languages get every possible split. More get the rows of a Hadamard matrix: beyond sixteen
+    only some of its columns, the best of many random choices. Rows differ in a quarter of their bits or more.
     """
     languages = np.arange(n_languages)[:, None]
     if 2**n_languages <= 2 * _SMALLEST_CODE:
-        bits = np.arange(1, 2**n_languages // 2) >> languages & 1
-    else:
-        bits = np.bitwise_count(np.arange(1, 1 << (n_languages - 1).bit_length()) & languages) & 1
-    return 2 * bits.astype(np.int64) - 1
+        return 2 * (np.arange(1, 2**n_languages // 2) >> languages & 1) - 1
+    order, random = (n_languages - 1).bit_length(), np.random.default_rng(0)
+    columns = np.arange(1, 1 << order)
+    choices = (np.sort(random.permutation(columns)[: _BITS_PER_DOUBLING * order]) for _ in range(_CODES_TRIED))
+    best = max(choices, key=lambda chosen: (np.bitwise_count(chosen & columns[:, None]) & 1).sum(axis=1).min())
+    return 2 * (np.bitwise_count(best & languages) & 1).astype(np.int64) - 1
 
 
 def _ngram_counts(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -60,16 +70,19 @@ class LanguageCode:
 
     languages: list[str]
     codewords: np.ndarray  # by language and bit
-    log_ratios: np.ndarray  # by n-gram bucket and bit: the evidence for +1
+    evidence: np.ndarray  # by n-gram bucket: for +1 in each bit, and last how familiar it is to any language
     reliability: np.ndarray  # by language and bit; the mean of each row is 1
+    usual_agreement: np.ndarray | None = None  # by language: the mean margin of its texts towards its codeword
+    usual_familiarity: np.ndarray | None = None  # by language: the mean familiarity of its n-grams
 
-    def margins(self, texts: pa.Array) -> np.ndarray:
-        """By text and bit, the mean evidence of the text's n-grams."""
+    def measure(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """By text: the mean evidence of its n-grams for each bit, their summed familiarity, and their number."""
         rows = [
-            counts.astype(np.float32) @ self.log_ratios.take(buckets, axis=0) / (counts.sum() + _DOUBT)
+            np.append(counts.astype(np.float32) @ self.evidence.take(buckets, axis=0), counts.sum())
             for buckets, counts in _ngram_counts(texts)
         ]
-        return np.array(rows, np.float64)
+        sums = np.array(rows, np.float64)
+        return sums[:, :-2] / (sums[:, -1:] + _DOUBT), sums[:, -2], sums[:, -1]
 
     def decode(self, margins: np.ndarray) -> np.ndarray:
         """By text and language, a probability that falls with the weighted logistic loss of the codeword."""
@@ -80,22 +93,49 @@ class LanguageCode:
         return odds / odds.sum(axis=1, keepdims=True)
 
 
-def _sum_by_language(examples: DataFrame, tally, width: int) -> tuple[list[str], np.ndarray]:
-    """The languages in order, and for each the sum of the `width` counts that `tally` makes of its texts."""
+def _sum_by_language(examples: DataFrame, tally: Callable[[pa.Array], np.ndarray]) -> DataFrame:
+    """Per `language` and `slot`, the sum `n` of the counts that `tally` makes of its texts."""
 
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for language in batch["language"].unique():
-                counts = tally(batch["text"].filter(pc.equal(batch["language"], language)))
-                slots = np.flatnonzero(counts)
-                yield pa.record_batch({"language": pa.repeat(language, len(slots)), "slot": slots, "n": counts[slots]})
+    def as_rows(held: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
+        while held:
+            language, counts = held.popitem()
+            slots = np.flatnonzero(counts)
+            yield pa.record_batch({"language": pa.repeat(language, len(slots)), "slot": slots, "n": counts[slots]})
 
-    parts = examples.mapInArrow(partial_sums, "language string, slot long, n long")
-    sums = parts.groupBy("language", "slot").agg(F.sum("n").alias("n")).toArrow()
-    languages = sums["language"].unique().sort()
-    totals = np.zeros((len(languages), width), np.float32)
-    totals[pc.index_in(sums["language"], languages).to_numpy(), sums["slot"].to_numpy()] = sums["n"].to_numpy()
-    return languages.to_pylist(), totals
+    def task_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[str, np.ndarray] = {}
+        for batch in batches:
+            for language in batch["language"].unique().to_pylist():
+                texts = batch["text"].filter(pc.equal(batch["language"], language))
+                held[language] = held.get(language, 0) + tally(texts)
+                if len(held) > _LANGUAGES_AT_ONCE:
+                    yield from as_rows({language: held.pop(language)})
+        yield from as_rows(held)
+
+    parts = examples.mapInArrow(task_sums, "language string, slot long, n long")
+    return parts.groupBy("language", "slot").agg(F.sum("n").alias("n"))
+
+
+def _evidence(counts: DataFrame, totals: pa.Table, words: np.ndarray) -> np.ndarray:
+    """The `evidence` of a code. Tasks work it out bucket by bucket, so no table by language is ever fetched."""
+    languages, sizes = totals["language"].combine_chunks(), totals["n"].to_numpy()
+    sides = [side / side.sum(axis=0) for side in (words > 0, words < 0)]
+
+    def weigh(uses: pa.Array) -> dict[str, object]:
+        names, n = uses.flatten().flatten()
+        language, shares = pc.index_in(names, languages).to_numpy(), np.zeros((len(uses), len(sizes)))
+        shares[owners_of(uses.value_lengths().to_numpy()), language] = n.to_numpy() / sizes[language]
+        plus, minus = (shares @ side + _UNSEEN_SHARE for side in sides)
+        weights = np.log(np.column_stack((plus / minus, 1 + shares.max(axis=1) / _UNSEEN_SHARE)))
+        return {"evidence": [row.tobytes() for row in weights.astype(np.float32)]}
+
+    buckets = counts.groupBy("slot").agg(F.collect_list(F.struct("language", "n")).alias("uses"))
+    at_once = SLICE_BYTES // max(len(sizes), 1)
+    found = with_computed(buckets, lambda: weigh, "evidence binary", F.col("uses"), slice_bytes=at_once)
+    slots, rows = found.select("slot", "evidence").toArrow().columns
+    evidence = np.zeros((1 << BUCKET_BITS, words.shape[1] + 1), np.float32)
+    evidence[slots.to_numpy()] = np.frombuffer(b"".join(rows.to_pylist()), np.float32).reshape(-1, evidence.shape[1])
+    return evidence
 
 
 def _bucket_tally(texts: pa.Array) -> np.ndarray:
@@ -105,9 +145,16 @@ def _bucket_tally(texts: pa.Array) -> np.ndarray:
     return totals
 
 
-def _vote_tally(code: LanguageCode, texts: pa.Array) -> np.ndarray:
-    """How many texts each bit is predicted +1 for, and last how many texts there are."""
-    return np.append((code.margins(texts) > 0).sum(axis=0), len(texts))
+def _without_evidence(code: LanguageCode) -> LanguageCode:
+    """The small rest of a code, which travels with the tasks while its evidence is broadcast."""
+    return replace(code, evidence=np.zeros(0))
+
+
+def _vote_tally(code: LanguageCode, evidence: Broadcast, texts: pa.Array) -> np.ndarray:
+    """For each bit its votes for +1, then for each its summed margins, and last familiarity, n-grams and texts."""
+    margins, familiarity, ngrams = replace(code, evidence=evidence.value).measure(texts)
+    by_text = margins > 0, margins * _UNITS, familiarity, ngrams, np.ones(len(texts))
+    return np.column_stack(by_text).round().astype(np.int64).sum(axis=0)
 
 
 def fit_language_code(docs: DataFrame, language: str = "lang", text: str = "text") -> LanguageCode:
@@ -115,38 +162,66 @@ def fit_language_code(docs: DataFrame, language: str = "lang", text: str = "text
 
     The first counts n-grams by language, the second measures how often each bit is right for each
     language. Only sums are shuffled and collected. Languages weigh the same however many rows they
-    have, and repeated rows count each time. Without usable rows, the code has no languages.
+    have, and repeated rows count each time. Without usable rows, the code has no languages. More than
+    `MOST_LANGUAGES` are refused with a `ValueError`.
     """
     examples = docs.select(valid_text(language).alias("language"), valid_text(text).alias("text"))
     examples = examples.filter(F.col("language").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    languages, counts = _sum_by_language(examples, _bucket_tally, 1 << BUCKET_BITS)
-    shares, words = counts / counts.sum(axis=1, keepdims=True), codewords(len(languages))
-    plus, minus = (shares.T @ (side / side.sum(axis=0)).astype(np.float32) for side in (words > 0, words < 0))
-    code = LanguageCode(
-        languages, words, np.log((plus + _UNSEEN_SHARE) / (minus + _UNSEEN_SHARE)), np.ones(words.shape)
-    )
-    if not words.size:
-        return code
-    _, votes = _sum_by_language(examples, partial(_vote_tally, code), words.shape[1] + 1)
-    for_plus, texts = votes[:, :-1], votes[:, -1:]
+    counts = saved(_sum_by_language(examples, _bucket_tally))
+    # New text holds about as many unseen n-grams as the examples hold single ones (Good, 1953).
+    seen = (1 - F.count_if(F.col("n") == 1) / F.sum("n")).alias("seen")
+    totals = counts.groupBy("language").agg(F.sum("n").alias("n"), seen).orderBy("language")
+    if len(totals := totals.limit(MOST_LANGUAGES + 1).toArrow()) > MOST_LANGUAGES:
+        raise ValueError(f"Column {language} names more than {MOST_LANGUAGES} languages.")
+    words = codewords(len(totals))
+    code = LanguageCode(totals["language"].to_pylist(), words, _evidence(counts, totals, words), np.ones(words.shape))
+
+    shipped = docs.sparkSession.sparkContext.broadcast(code.evidence)
+    sums = _sum_by_language(examples, partial(_vote_tally, _without_evidence(code), shipped)).toArrow()
+    shipped.unpersist()
+    votes = np.zeros((len(words), 2 * words.shape[1] + 3))
+    votes[pc.index_in(sums["language"], totals["language"]).to_numpy(), sums["slot"].to_numpy()] = sums["n"].to_numpy()
+    (for_plus, margins), (familiarity, ngrams, texts) = np.hsplit(votes[:, :-3], 2), np.hsplit(votes[:, -3:], 3)
     accuracy = (np.where(words > 0, for_plus, texts - for_plus) + 1) / (texts + 2)
-    return replace(code, reliability=accuracy / accuracy.mean(axis=1, keepdims=True))
-
+    return replace(
+        code,
+        reliability=accuracy * words.shape[1] / accuracy.sum(axis=1, keepdims=True),
+        usual_agreement=(words * margins / _UNITS / texts).sum(axis=1),
+        usual_familiarity=(familiarity / ngrams).ravel() * totals["seen"].to_numpy(),
+    )
 
-def identify_language(docs: DataFrame, code: LanguageCode, text: str = "text", min_lead: float = 0.02) -> DataFrame:
-    """Add `lang_pred`, its `score` from 0 to 1, the `runner_up` and whether the choice is `ambiguous`.
 
-    It is ambiguous if the score leads the runner-up's by less than `min_lead`; of equal languages
-    the first by name wins. A text that is null or has no letter, and any text if the code has no
-    languages, is 'und' and ambiguous, with score 0. Whole texts are read, repeated rows each get
-    their result, columns of the same names are replaced, and nothing is shuffled.
+def identify_language(
+    docs: DataFrame,
+    code: LanguageCode,
+    text: str = "text",
+    min_lead: float = 0.02,
+    min_agreement: float = 0.4,
+    max_surprise: float = 1.0,
+) -> DataFrame:
+    """Add `lang_pred`, its `score` from 0 to 1, the `runner_up`, and whether the text is `foreign` or `ambiguous`.
+
+    A text is foreign to all learned languages if its bits back the best codeword less than `min_agreement`
+    as much as that language's texts do, and its n-grams are also rarer than theirs, by over `max_surprise`
+    in natural logarithms. It is ambiguous if it is foreign, or its score leads the runner-up's by less than
+    `min_lead`; of equal languages the first by name wins.
+
+    A text that is null or has no letter, and any text if the code has no languages, is 'und' and ambiguous,
+    with score 0. Whole texts are read, repeated rows each get their result, columns of the same names are
+    replaced, an empty table gives no rows, and nothing is shuffled.
     """
+    shipped, code = docs.sparkSession.sparkContext.broadcast(code.evidence), _without_evidence(code)
     names = np.array([*code.languages, None, UNDETERMINED], object)
 
     def identify(texts: pa.Array) -> dict[str, object]:
-        chances = np.zeros((len(texts), len(names)))
+        chances, foreign = np.zeros((len(texts), len(names))), np.ones(len(texts), bool)
         if code.languages:
-            chances[:, :-2] = code.decode(code.margins(texts)).round(6)
+            margins, familiarity, ngrams = replace(code, evidence=shipped.value).measure(texts)
+            chances[:, :-2] = code.decode(margins).round(6)
+            chosen = chances.argmax(axis=1)
+            surprise = (ngrams * code.usual_familiarity[chosen] - familiarity) / (ngrams + _DOUBT)
+            agreement = (margins * code.codewords[chosen]).sum(axis=1)
+            foreign = (agreement <= min_agreement * code.usual_agreement[chosen]) & (surprise > max_surprise)
         chances *= np.array([any(map(str.isalpha, text or "")) for text in texts.to_pylist()])[:, None]
         order = np.argsort(-chances, axis=1, kind="stable")[:, :2]
         best, second = np.take_along_axis(chances, order, axis=1).T
@@ -154,8 +229,9 @@ def identify_language(docs: DataFrame, code: LanguageCode, text: str = "text", m
             "lang_pred": names[np.where(best > 0, order[:, 0], -1)],
             "score": best.copy(),
             "runner_up": names[np.where(best > 0, order[:, 1], -2)],
-            "ambiguous": (best == 0) | (best - second < min_lead),
+            "foreign": foreign & (best > 0),
+            "ambiguous": foreign | (best == 0) | (best - second < min_lead),
         }
 
-    schema = "lang_pred string, score double, runner_up string, ambiguous boolean"
+    schema = "lang_pred string, score double, runner_up string, foreign boolean, ambiguous boolean"
     return with_computed(docs, lambda: identify, schema, valid_text(text))

@@ -1,5 +1,7 @@
 """Language codewords, their decoding, and held-out accuracy."""
 
+import zlib
+from collections import Counter
 from itertools import combinations
 from random import Random
 
@@ -9,7 +11,7 @@ import pytest
 
 from askloom.llm.jobs import language_predictions
 from askloom.llm.language_codes import LanguageCode, codewords, fit_language_code, identify_language
-from tests.llm.support import ODD_TEXTS, SYLLABLES, by_id, numbered, prose
+from tests.llm.support import ODD_TEXTS, SYLLABLES, by_id, numbered, prose, write_corpus
 from tests.support import assert_same_rows, frame
 
 EXAMPLES = "lang string, text string"
@@ -26,13 +28,67 @@ def code(spark):
     )
 
 
-@pytest.mark.parametrize("n_languages", [2, 3, 4, 5, 6, 7, 16, 17, 100])
+@pytest.mark.parametrize("n_languages", [2, 3, 4, 5, 6, 7, 16])
 def test_codewords_differ_in_half_their_bits_and_every_bit_splits(n_languages):
     words = codewords(n_languages)
     assert min((a != b).mean() for a, b in combinations(words, 2)) >= 0.5
     assert (np.abs(words.sum(axis=0)) < n_languages).all()
 
 
+@pytest.mark.parametrize("n_languages", [17, 100, 150, 1_000])
+def test_many_languages_get_short_codewords_that_stay_far_apart(n_languages):
+    words = codewords(n_languages)
+    differing = (words.shape[1] - words @ words.T)[np.triu_indices(n_languages, 1)] / 2
+    assert words.shape[1] <= 5 * np.ceil(np.log2(n_languages)) and differing.min() >= 0.3 * words.shape[1]
+    assert (np.abs(words.sum(axis=0)) < n_languages).all()
+
+
+def test_scores_are_those_of_a_plain_classifier_and_decoder(spark):
+    def ngrams(text):
+        return Counter(f" {text} "[at : at + size] for size in range(1, 5) for at in range(len(text) + 3 - size))
+
+    rng, names, words = Random(3), ["east", "isle", "west"], codewords(3)
+    examples = {name: prose(rng, 15, name) for name in names}
+    counts = [ngrams(text) for text in examples.values()]
+
+    def side(gram, bit, sign):
+        return 1e-6 + np.mean([own[gram] / own.total() for own, word in zip(counts, words) if word[bit] == sign])
+
+    def margin(text, bit):
+        evidence = sum(n * np.log(side(gram, bit, 1) / side(gram, bit, -1)) for gram, n in ngrams(text).items())
+        return evidence / (ngrams(text).total() + 20)
+
+    texts = [f"{prose(rng, 4, one)} {prose(rng, 2, other)}" for one in names for other in names]
+    code = fit_language_code(frame(spark, examples.items(), EXAMPLES))
+    for row in by_id(identify_language(numbered(spark, texts), code)):
+        margins = np.array([margin(row["text"], bit) for bit in range(3)])
+        odds = [np.prod(1 / (1 + np.exp(-word * margins))) for word in words]
+        assert row["lang_pred"] == names[np.argmax(odds)]
+        assert row["score"] == pytest.approx(max(odds) / sum(odds), abs=0.01)
+
+
+def test_held_out_languages_leave_no_trace_in_the_predictions(spark, tmp_path):
+    results = []
+    for held_out_as in ("west", "other"):
+        truths = {key: ["west", "east"][key % 2] for key in range(30)}
+        labels = {key: held_out_as if zlib.crc32(b"%d" % key) % 4 == 2 else name for key, name in truths.items()}
+        documents = [(key, prose(Random(key), 9, name), labels[key], "web", 0) for key, name in truths.items()]
+        results.append(language_predictions(spark, write_corpus(tmp_path / held_out_as, documents=documents)))
+    assert_same_rows(*results)
+
+
+def test_unlearned_languages_and_random_letters_are_foreign(spark, sample_dir):
+    rng = Random(4)
+    texts = [
+        "Tänään on kaunis päivä ja me menemme yhdessä järven rannalle uimaan sekä syömään hyvää ruokaa",
+        "Сегодня хорошая погода и мы идём гулять в парк с друзьями",
+        " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(40)),
+    ]
+    code = fit_language_code(spark.read.parquet(f"{sample_dir}/documents.parquet"))
+    for row in by_id(identify_language(numbered(spark, texts), code)):
+        assert row["foreign"] and row["ambiguous"] and row["lang_pred"] in code.languages
+
+
 def test_wrong_bits_are_corrected_and_unreliable_bits_count_less():
     words = codewords(5)
     plain = LanguageCode(list("abcde"), words, np.zeros(0), np.ones(words.shape))
