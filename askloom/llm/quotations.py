@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from askloom.llm.tasks import saved
-from askloom.operators.scaling import lookup_join
+from askloom.operators.scaling import lookup_join, with_running_max
 
 TURN_TEMPLATE = "<|im_start|>%s\n%s<|im_end|>\n"
 
@@ -18,21 +18,22 @@ _QUOTE_MARKS = " \t>"
 # These patterns pass over every character, so none of them backtracks or starts with a look behind.
 # An attribution is a line such as "On Monday, Kim wrote:" right above a quote.
 _ATTRIBUTION = r"(?:[^:\n]*+:)++(?<=\b(?:wrote|writes|said):)[ \t]*+\n(?=\s*+>)"
-_QUOTED_LINE = r"[ \t]*+>[^\n]*+\n?"
+_BLANK_LINES = r"(?:[ \t]*+\n)*+"
+_QUOTE = rf"(?:(?![ \t]*+>){_ATTRIBUTION}{_BLANK_LINES})?+(?:[ \t]*+>[^\n]*+\n?+)++{_BLANK_LINES}"
+_FENCED_CODE = r"```[^\n]*+\n(?:(?!```)[^\n]*+\n)*+```[^\n]*+\n?+"
+_OWN_LINES = rf"(?:{_FENCED_CODE}|(?![ \t]*+>|{_ATTRIBUTION})(?:[^\n]++\n?+|\n))++"
 _SENTENCE_END = r"[.!?。！？](?:\s|(?<![.!?]))"
 
 
-def _without_lines(text: Column, *patterns: str) -> Column:
-    """The text with plain line feeds, and without the lines that match any of the patterns."""
+def _blocks(text: Column) -> Column:
+    """A text with plain line feeds, cut into quotes with their attributions, and the own lines between them."""
     for line_end in ("\r\n", "\r"):
         text = F.replace(text, F.lit(line_end), F.lit("\n"))
-    return F.regexp_replace(F.coalesce(text, F.lit("")), f"(?md)^(?:{'|'.join(patterns)})", "")
+    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(f"{_QUOTE}|{_OWN_LINES}"), 0)
 
 
-def own_text(text: Column) -> Column:
-    """What a message's author wrote: the text without quotes, their attributions and outer white space."""
-    unquoted = _without_lines(text, _QUOTED_LINE, _ATTRIBUTION)
-    return F.btrim(F.regexp_replace(unquoted, r"\n\n\n++", "\n\n"), F.lit(" \t\n"))
+def _is_attributed(block: Column) -> Column:
+    return block.rlike(rf"\A(?![ \t]*+>){_ATTRIBUTION}")
 
 
 def _parsed_line(line: Column) -> Column:
@@ -52,50 +53,93 @@ def _paragraphs(lines: Column) -> Column:
     return F.split(F.substr(joined, F.lit(2)), "\n")
 
 
-def _passages(paragraph: Column) -> Column:
-    level = F.substring_index(paragraph, " ", 1).cast("int").alias("level")
+def _passages(paragraph: Column, block: Column) -> Column:
+    level, body = F.substring_index(paragraph, " ", 1).cast("int"), F.substr(paragraph, F.instr(paragraph, " "))
 
     def normal(sentence: Column) -> Column:
         # Spaces go first, which leaves the pattern few matches.
         return F.regexp_replace(F.replace(F.lower(sentence), F.lit(" ")), r"[^\p{L}\p{N}]", "")
 
     def passage(letters: Column) -> Column:
-        return F.struct(level, F.xxhash64(letters).alias("passage"), F.length(letters).alias("chars"))
+        hashed = F.xxhash64(letters).alias("passage"), F.length(letters).alias("chars")
+        return F.struct(block.alias("block"), level.alias("level"), *hashed)
 
-    sentences = F.split(F.substr(paragraph, F.instr(paragraph, " ")), _SENTENCE_END)
-    return F.transform(F.array_remove(F.transform(sentences, normal), ""), passage)
+    sentences, symbols = F.transform(F.split(body, _SENTENCE_END), normal), F.array(F.translate(body, " \t", ""))
+    return F.transform(F.array_remove(F.when(body.rlike(r"[\p{L}\p{N}]"), sentences).otherwise(symbols), ""), passage)
 
 
 def with_passages(messages: DataFrame) -> DataFrame:
-    """Add `passages`: for each sentence of `text` its quote `level` from 0, its `passage` hash and its `chars`.
+    """Add the `blocks` of `text` and its `passages`: each sentence's `block`, quote `level`, hash and `chars`.
 
     Neighbouring lines of one level are joined first, and a sentence counts by its letters and digits in
-    lower case. So it has the same hash however a mail program has wrapped or indented it. A null text
-    has no passages, and a column of that name is replaced.
+    lower case. So it has the same hash however a mail program has wrapped or indented it. A paragraph
+    without any, such as "?", counts by its symbols. A null text has no blocks, and columns of the same names
+    are replaced.
     """
-    lines = F.transform(F.split(_without_lines(F.col("text"), _ATTRIBUTION), "\n"), _parsed_line)
-    passages = F.flatten(F.transform(_paragraphs(F.col("passages")), _passages))
-    return messages.withColumn("passages", lines).withColumn("passages", passages)
+
+    def lines(block: Column) -> Column:
+        has_code = block.startswith("```") | block.contains("\n```")
+        prose = F.when(has_code, F.regexp_replace(block, r"(?md)^[ \t]*+>.*+", "")).otherwise(block)
+        return F.transform(F.split(F.regexp_replace(prose, f"(?md)^{_ATTRIBUTION}", ""), "\n"), _parsed_line)
+
+    def passages(lines: Column, block: Column) -> Column:
+        return F.flatten(F.transform(_paragraphs(lines), lambda paragraph: _passages(paragraph, block)))
+
+    found = F.flatten(F.transform(F.transform("blocks", lines), passages))
+    return messages.withColumn("blocks", _blocks(F.col("text"))).withColumn("passages", found)
 
 
 def _one_per_id(messages: DataFrame) -> DataFrame:
     """Ids are seldom repeated, so they are counted before any text is shuffled to drop a repeat."""
     if messages.groupBy("id").count().filter("count > 1").isEmpty():
         return messages
-    first = F.min(F.struct("sent", "role", "text", "topic", "passages")).alias("first")
+    first = F.min(F.struct("sent", "role", "blocks", "topic", "passages")).alias("first")
     return saved(messages.groupBy("id").agg(first).select("id", "first.*"))
 
 
-def _parents(messages: DataFrame, min_quoted_chars: int) -> DataFrame:
-    """For each `message` that quotes an earlier one of its topic: that `parent`, and how it is quoted."""
+def _latest_writers(uses: DataFrame, passages: DataFrame) -> DataFrame:
+    """For the quotes of passages that several messages wrote, the `parent` that is meant.
+
+    That is the latest earlier one that quoted what this quote has one level deeper, or else the latest
+    earlier one. Uses are dealt out in sorted ranges, so a passage that everyone writes fills no task.
+    """
+    below = passages.filter("level > 0").groupBy("message", (F.col("level") - 1).alias("level"))
+    contexts = below.agg(F.bit_xor("passage").alias("context"))
+    readings = uses.join(contexts, ["message", "level"], "left").withColumn(
+        "context", F.explode(F.array_distinct(F.array(F.lit(0), F.zeroifnull("context"))))
+    )
+    order = ["passage", "context", "message"]
+    ranged = saved(readings.repartitionByRange(*order).withColumn("range", F.spark_partition_id()))
+    written = ranged.withColumn("parent", F.when(F.col("level") == 0, F.col("message")))
+    matched = with_running_max(written, order[:2], F.col("range"), ["message", F.desc("level")], "parent")
+    best = F.max(F.struct(F.col("context") != 0, "parent"))["parent"].alias("parent")
+    return matched.filter("level > 0 AND parent IS NOT NULL").groupBy(uses.columns).agg(best)
+
+
+def _traced_quotes(messages: DataFrame) -> DataFrame:
+    """The quoted passages that a `parent` wrote, an earlier message of the same topic."""
     passages = messages.select("message", "topic", F.inline("passages"))
-    passages = passages.select("message", "level", "chars", F.xxhash64("topic", "passage").alias("passage"))
-    originals = passages.filter("level = 0").groupBy("passage", "chars").agg(F.min("message").alias("parent"))
-    traced = lookup_join(passages.filter("level > 0"), originals, ["passage", "chars"]).filter("parent < message")
-    sources = traced.groupBy("message", "level", "parent").agg(F.sum("chars").alias("quoted_chars"))
-    best = F.max(F.struct(-F.col("level"), "quoted_chars", "parent", "level")).alias("best")
-    chosen = sources.filter(F.col("quoted_chars") >= min_quoted_chars).groupBy("message").agg(best)
-    return chosen.select("message", "best.parent", F.col("best.level").alias("quote_level"), "best.quoted_chars")
+    passages = passages.withColumn("passage", F.xxhash64("topic", "passage", "chars")).drop("topic")
+    writers = passages.filter("level = 0").groupBy("passage").agg(
+        F.min("message").alias("parent"), (F.min("message") != F.max("message")).alias("is_contested")
+    )
+    uses = saved(lookup_join(passages, writers, ["passage"]).filter("is_contested OR level > 0 AND parent < message"))
+    traced, contested = (uses.filter(which).drop("is_contested") for which in ("NOT is_contested", "is_contested"))
+    if not contested.isEmpty():
+        traced = traced.unionByName(_latest_writers(contested.drop("parent"), passages))
+    return traced
+
+
+def _parents(messages: DataFrame, min_quoted_chars: int) -> DataFrame:
+    """For each `message` that quotes an earlier one: that `parent`, how it is quoted, and all `traced` blocks."""
+    sources = _traced_quotes(messages).groupBy("message", "level", "parent").agg(
+        F.sum("chars").alias("quoted_chars"), F.collect_set("block").alias("blocks")
+    )
+    chosen = sources.filter(F.col("quoted_chars") >= min_quoted_chars).groupBy("message").agg(
+        F.max(F.struct(-F.col("level"), "quoted_chars", "parent", F.col("level").alias("quote_level"))).alias("best"),
+        F.array_distinct(F.flatten(F.collect_set("blocks"))).alias("traced"),
+    )
+    return chosen.select("message", "best.parent", "best.quote_level", "best.quoted_chars", "traced")
 
 
 def _chain_places(links: DataFrame) -> DataFrame:
@@ -116,6 +160,14 @@ def _chain_places(links: DataFrame) -> DataFrame:
     return places.drop("open")
 
 
+def _own_text(escaped: bool) -> Column:
+    def is_own(block: Column, number: Column) -> Column:
+        return ~(F.array_contains("traced", number) & block.rlike(r"\A[ \t]*+>")).eqNullSafe(True)
+
+    text = F.array_join(F.filter("blocks", is_own), "")
+    return F.btrim(F.regexp_replace(text, r"(?md)^\\(?=\\*+[ \t]*+>)", "") if escaped else text, F.lit(" \t\n"))
+
+
 def link_quotations(
     messages: DataFrame,
     key: str = "message_id",
@@ -124,31 +176,37 @@ def link_quotations(
     text: str = "text",
     topic: str | None = None,
     min_quoted_chars: int = 1,
+    escaped: bool = False,
 ) -> DataFrame:
     """Place every message in a conversation in which each turn answers the one before.
 
     Returns `conversation_id` (its first message), `turn` from 0, `message_id`, `parent_id`,
-    `quote_level`, `quoted_chars`, `role` and the `text` without quotes.
+    `quote_level`, `quoted_chars`, `role` and the `text` without quotes and outer white space. A quote goes
+    only if it stands under an attribution or was traced to an earlier message. Other lines that start with
+    '>', and all fenced code, are the author's own. If such lines are `escaped` by a backslash, that is removed.
 
     A message's parent is the earlier message that it quotes at the shallowest level, so a lost message
     is bridged by the quote within the quote. Of several, the one quoted most wins, then the latest. It
     must be quoted for `min_quoted_chars` letters and digits, and be of the same `topic` if that names a
     column. A parent's first reply continues its conversation and each further reply starts a new one.
+    Where several messages wrote the same words, the deeper quotes and then the time tell which is meant.
 
     Messages are ordered by `sent`, nulls first, and then by key. Of rows with one key, the first by
     `sent`, role, own text, topic and passages counts; a null key is a key like any other, but is never
-    linked. A null text is empty, null topics are one topic, and other columns are ignored.
+    linked. A null text is empty, null topics are one topic, other columns are ignored, and an empty table
+    gives no rows.
 
-    Each message is parsed once, where it is read. From there on its quotes travel as hashes only.
+    Each message is parsed once, where it is read. From there on its attributed quotes travel as hashes only.
     """
     names = {"id": key, "sent": sent, "role": role, "text": text}
     topics = (F.col(topic) if topic else F.lit(0)).alias("topic")
     named = messages.select(*(F.col(name).alias(alias) for alias, name in names.items()), topics)
-    unique = _one_per_id(saved(with_passages(named).withColumn("text", own_text(F.col("text")))))
+    unattributed = F.transform("blocks", lambda block: F.when(~_is_attributed(block), block))
+    unique = _one_per_id(saved(with_passages(named).withColumn("blocks", unattributed).drop("text")))
     ordered = unique.filter("id IS NOT NULL").withColumn("message", F.struct("sent", "id"))
     parents = saved(_parents(ordered, min_quoted_chars))
     first_replies = parents.groupBy(F.col("parent.id").alias("head")).agg(F.min("message")["id"].alias("id"))
-    replies = parents.select("message.id", F.col("parent.id").alias("parent_id"), "quote_level", "quoted_chars")
+    replies = parents.withColumns({"id": F.col("message.id"), "parent_id": F.col("parent.id")})
     return unique.join(replies, "id", "left").join(_chain_places(first_replies), "id", "left").select(
         F.coalesce("head", "id").alias("conversation_id"),
         F.coalesce("turn", F.lit(0)).alias("turn"),
@@ -157,7 +215,7 @@ def link_quotations(
         "quote_level",
         "quoted_chars",
         "role",
-        "text",
+        _own_text(escaped).alias("text"),
     )
 
 

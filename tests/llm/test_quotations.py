@@ -6,7 +6,8 @@ from random import Random
 
 import xxhash
 
-from askloom.llm.quotations import format_conversations, link_quotations, own_text, with_passages
+from askloom.llm.quotations import format_conversations, link_quotations, with_passages
+from askloom.session import settings_for_now
 from tests.llm.support import ODD_TEXTS, prose
 from tests.support import assert_same_rows, executed_plan, frame
 
@@ -36,10 +37,10 @@ def test_replies_find_their_parents_and_lose_their_quotes(spark):
         ("ask", "ask", 0, None, None, "My kiln cracks every bowl. What am I doing wrong?"),
         ("hint", "ask", 1, "ask", 1, "Let it cool slowly."),
         ("thanks", "ask", 2, "hint", 1, "That did it!"),
-        ("other", "other", 0, "ask", 1, "Too much water.\nProbably."),
+        ("other", "other", 0, "ask", 1, "Too much water.\n> Something nobody wrote.\nProbably."),
         ("bridge", "other", 1, "other", 2, "Agreed: 2 > 1."),
-        ("early", "early", 0, None, None, "Quotes the future."),
-        ("elsewhere", "elsewhere", 0, None, None, "Another topic."),
+        ("early", "early", 0, None, None, "> Let it cool slowly.\nQuotes the future."),
+        ("elsewhere", "elsewhere", 0, None, None, "> Let it cool slowly.\nAnother topic."),
     ]
     assert_same_rows(turns.select(*PLACES, "text"), expected)
     chats = format_conversations(turns, turns_per_part=2, template="%s: %s\n").filter(
@@ -50,7 +51,7 @@ def test_replies_find_their_parents_and_lose_their_quotes(spark):
         [
             ("ask", 0, None, 2, ["ask", "hint"], f"ann: {THREAD[0][3]}\nbo: Let it cool slowly.\n"),
             ("ask", 1, "hint", 1, ["thanks"], "ann: That did it!\n"),
-            ("early", 0, None, 1, ["early"], "unknown: Quotes the future.\n"),
+            ("early", 0, None, 1, ["early"], "unknown: > Let it cool slowly.\nQuotes the future.\n"),
         ],
     )
     for rows in (chats, with_passages(frame(spark, THREAD, MESSAGES))):
@@ -74,6 +75,29 @@ def test_a_long_chain_and_a_much_answered_message_are_recovered(spark):
     assert_same_rows(turns.select(*PLACES[:4], "text"), [(*place, text) for place, text in zip(places, own)])
 
 
+def test_letterless_repeated_and_marked_up_turns_come_back_whole_and_in_order(spark):
+    example = "Like this:\n>>> 1 + 1\n2\nAs the manual says:\n> Addition is commutative.\n\n\nTry it."
+    chats = {
+        "a": ["How to add?", example, "👍", "More?", "?", "```\n> More?\n```", "Continue.", "A.", "Continue.", "B."],
+        "b": ["A tale!", "Once.", "Continue.", "Twice.", "👍", "Thrice.", "Continue.", "Four.", "Continue.", "End."],
+    }
+    messages = []
+    for name, turns in chats.items():
+        text = ""
+        for turn, own in enumerate(turns):
+            text = textwrap.indent(text, "> ", bool) + "\n\n" + own
+            messages.append((f"{name}{turn}", turn, "user", text, None))
+    found = link_quotations(frame(spark, messages, MESSAGES)).select("conversation_id", "turn", "text")
+    assert_same_rows(found, [(f"{name}0", *turn) for name, turns in chats.items() for turn in enumerate(turns)])
+
+
+def test_a_passage_that_everyone_writes_leads_to_its_latest_writer(spark):
+    messages = [(at, at, "user", "> Thanks!\nWelcome." if at % 2 else "Thanks!") for at in range(2_000)]
+    with settings_for_now(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        turns = link_quotations(frame(spark, messages, "message_id int, sent_at int, role string, text string"))
+    assert_same_rows(turns.select("message_id", "parent_id"), [(at, at - 1 if at % 2 else None) for at in range(2_000)])
+
+
 def test_nulls_ties_and_very_long_messages(spark):
     long = "\n".join(prose(Random(line), 8) + "." for line in range(20_000))
     messages = [
@@ -97,22 +121,23 @@ def test_no_messages_give_no_conversations(spark):
     assert format_conversations(link_quotations(frame(spark, [], MESSAGES))).isEmpty()
 
 
-def plain_parse(text):
-    """A message's own text and its passages, line by line."""
-    text = re.sub(r"(?m)^.*\b(?:wrote|writes|said):[ \t]*\n(?=\s*>)", "", re.sub(r"\r\n?", "\n", text))
-    own, paragraphs = re.sub(r"\n{3,}", "\n\n", re.sub(r"(?m)^[ \t]*>.*\n?", "", text)).strip(" \t\n"), []
+def plain_passages(text):
+    """A message's passages, line by line."""
+    text = re.sub(r"(?m)^(?![ \t]*>).*\b(?:wrote|writes|said):[ \t]*\n(?=\s*>)", "\n", text)
+    text, paragraphs = re.sub(r"(?m)^.*\b(?:wrote|writes|said):[ \t]*\n(?=[ \t]*>)", "", text), []
     for line in text.split("\n"):
         body = line.lstrip(" \t>")
         level = line.count(">") - body.count(">")
         if not (body and paragraphs and paragraphs[-1][0] == level):
             paragraphs.append((level, []))
         paragraphs[-1][1].append(body)
-    return own, [
-        (level, xxhash.xxh64_intdigest(letters.encode(), 42), len(letters))
-        for level, lines in paragraphs
-        for sentence in re.split(r"(?<=[.!?])\s+|(?<=[。！？])", " ".join(lines))
-        if (letters := "".join(filter(str.isalnum, sentence.lower())))
-    ]
+    found = []
+    for level, lines in paragraphs:
+        sentences = re.split(r"(?<=[.!?])\s+|(?<=[。！？])", " ".join(lines))
+        spelled = [letters for sentence in sentences if (letters := "".join(filter(str.isalnum, sentence.lower())))]
+        for letters in filter(None, spelled or ["".join("".join(lines).split())]):
+            found.append((level, xxhash.xxh64_intdigest(letters.encode(), 42), len(letters)))
+    return found
 
 
 def test_jumbled_messages_are_parsed_as_line_by_line(spark):
@@ -120,6 +145,7 @@ def test_jumbled_messages_are_parsed_as_line_by_line(spark):
     bits = ["\n", "\n", "\r\n", "\r", "\n> ", ">", " ", "\t", ":", " wrote:", "said:", "Kiln", "é7", ".", "? ", "。", "窯"]
     texts = ["".join(rng.choices(bits, k=rng.randrange(60))) for _ in range(2_000)] + ["a: " * 50_000 + "said:\n> b"]
     messages = with_passages(frame(spark, zip(texts), "text string"))
-    for row in messages.withColumn("own", own_text(messages.text)).collect():
-        passages = [(level, passage % 2**64, chars) for level, passage, chars in row.passages]
-        assert (row.own, passages) == plain_parse(row.text)
+    for row in messages.collect():
+        assert "".join(row.blocks) == re.sub(r"\r\n?", "\n", row.text)
+        passages = [(level, passage % 2**64, chars) for _, level, passage, chars in row.passages]
+        assert passages == plain_passages("".join(row.blocks))
