@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +21,7 @@ from askloom.llm.vocabularies import BYTE_RANKS, byte_encoder, byte_ranks, read_
 from askloom.operators.scaling import lookup_join
 
 SEGMENT_CHARS = 128
-TREE = "struct<chars: array<int>, tokens: array<int>>"
+TREE = "struct<chars: array<int>, tokens: array<int>, digest: binary>"
 EDITS = "array<struct<start: long, deleted: long, inserted: string>>"
 
 # Places where a pre-token ends whatever stands further left or right: before white space that follows
@@ -81,6 +82,19 @@ class SegmentCounter:
 
     encode: Callable[[str], list[int]]
     segment_chars: int
+    vocabulary_hash: int = 0
+
+    @classmethod
+    def of(cls, rank_file: bytes, segment_chars: int) -> SegmentCounter:
+        return cls(byte_encoder(byte_ranks(rank_file)), segment_chars, xxhash.xxh3_64_intdigest(rank_file))
+
+    def digest(self, text: str) -> bytes:
+        """What ties a stored tree to the text and the vocabulary that it was made for."""
+        return xxhash.xxh3_128_digest(text.encode(), self.vocabulary_hash)
+
+    def columns(self, texts: Sequence[str], trees: Sequence[CountTree]) -> dict[str, object]:
+        stored = [vars(tree) | {"digest": self.digest(text)} for text, tree in zip(texts, trees)]
+        return {"n_tokens": [tree.tokens[1] for tree in trees], "count_tree": stored}
 
     def _leaves(self, text: str, least_chars: int) -> Iterator[Leaf]:
         start = 0
@@ -110,8 +124,9 @@ class SegmentCounter:
 
     def follow(self, text: str, stored: Mapping | None, edits: Sequence[Mapping | None]) -> tuple[str, CountTree, int]:
         """The text and tree after some edits, and how many characters were encoded."""
-        tree, encoded = CountTree(**stored) if stored else None, 0
-        if tree is None or not tree.chars or tree.chars[1] != len(text):
+        if stored and stored.get("digest") == self.digest(text):
+            tree, encoded = CountTree(stored["chars"], stored["tokens"]), 0
+        else:
             tree, encoded = self.build(text), len(text)
         for edit in edits:
             if edit and edit["start"] is not None:
@@ -120,10 +135,6 @@ class SegmentCounter:
         return text, tree, encoded
 
 
-def _tree_columns(trees: Sequence[CountTree]) -> dict[str, object]:
-    return {"n_tokens": [tree.tokens[1] for tree in trees], "count_tree": [vars(tree) for tree in trees]}
-
-
 def count_tokens(
     docs: DataFrame, text: str = "text", ranks_path: str = BYTE_RANKS, segment_chars: int = SEGMENT_CHARS
 ) -> DataFrame:
@@ -132,11 +143,16 @@ def count_tokens(
     `ranks_path` names a byte-level vocabulary. A null or empty text has no tokens. Repeated rows are
     each counted, columns of the same names are replaced, and nothing is shuffled.
     """
-    ranks = byte_ranks(read_vocabulary(ranks_path))
+    rank_file = read_vocabulary(ranks_path)
 
     def start():
-        counter = SegmentCounter(byte_encoder(ranks), segment_chars)
-        return lambda texts: _tree_columns([counter.build(text or "") for text in texts.to_pylist()])
+        counter = SegmentCounter.of(rank_file, segment_chars)
+
+        def count(texts: pa.Array) -> dict[str, object]:
+            whole = [text or "" for text in texts.to_pylist()]
+            return counter.columns(whole, list(map(counter.build, whole)))
+
+        return count
 
     return with_computed(docs, start, f"n_tokens long, count_tree {TREE}", valid_text(text))
 
@@ -164,12 +180,12 @@ def apply_edits(
     `edits` lists structs of `start`, `deleted` and `inserted`, applied in order. Each counts characters
     from 0 in the text that the ones before it left, and is clipped to that text. An edit without a
     start is skipped, and other nulls mean nothing to delete or insert. A null text is empty, and stays
-    null if nothing is inserted. A tree that is null, or not of its text's length, is built afresh.
+    null if nothing is inserted. A tree that is null, or of another text or vocabulary, is built afresh.
     """
-    ranks = byte_ranks(read_vocabulary(ranks_path))
+    rank_file = read_vocabulary(ranks_path)
 
     def start():
-        counter = SegmentCounter(byte_encoder(ranks), segment_chars)
+        counter = SegmentCounter.of(rank_file, segment_chars)
 
         def follow(texts: pa.Array, trees: pa.Array, edits: pa.Array) -> dict[str, object]:
             before = texts.to_pylist()
@@ -177,8 +193,8 @@ def apply_edits(
             after, mended, encoded = zip(
                 *(counter.follow(old or "", tree, changes or []) for old, tree, changes in rows)
             )
-            after = [new if new or old is not None else None for old, new in zip(before, after)]
-            return {text: after, **_tree_columns(mended), "n_encoded_chars": encoded}
+            edited = [new if new or old is not None else None for old, new in zip(before, after)]
+            return {text: edited, **counter.columns(after, mended), "n_encoded_chars": encoded}
 
         return follow
 

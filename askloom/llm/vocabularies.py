@@ -5,10 +5,8 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Callable
-from functools import cache
 from pathlib import Path
 
-import regex
 import sentencepiece
 import tiktoken
 
@@ -16,11 +14,9 @@ PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
 MULTILINGUAL_BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 
-# How the byte-level vocabularies split a text into pre-tokens, which are then encoded one by one.
-PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-# The tokenizer's own splitting runs out of stack on a million blanks in a row, so longer texts are split for it.
-_LONGEST_SAFE_TEXT = 500_000
+# How the byte-level vocabularies split a text into pre-tokens, which are then encoded one by one. A long run of
+# blanks is passed over in blocks, which changes no match but keeps the matcher from running out of stack.
+PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|(?:(?>\s{256})(?=\s\s))*\s+(?!\S)|\s+"""
 
 
 def read_vocabulary(path: str) -> bytes:
@@ -40,14 +36,4 @@ def byte_ranks(rank_file: bytes) -> dict[bytes, int]:
 
 def byte_encoder(ranks: dict[bytes, int]) -> Callable[[str], list[int]]:
     """A function that gives the ids of a text of any length. There are no special tokens."""
-
-    @cache
-    def splitting_by(pattern: str) -> Callable[[str], list[int]]:
-        return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-
-    def encode(text: str) -> list[int]:
-        if len(text) <= _LONGEST_SAFE_TEXT:
-            return splitting_by(PRE_TOKEN)(text)
-        return [token for pre_token in regex.findall(PRE_TOKEN, text) for token in splitting_by("(?s).+")(pre_token)]
-
-    return encode
+    return tiktoken.Encoding("ranks", pat_str=PRE_TOKEN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary

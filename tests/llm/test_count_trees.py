@@ -2,12 +2,13 @@
 
 from random import Random
 
+import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from askloom.llm.count_trees import EDITS, CountTree, SegmentCounter, apply_edits, count_tokens, with_edits
-from askloom.llm.vocabularies import BYTE_RANKS, byte_encoder, byte_ranks, read_vocabulary
+from askloom.llm.vocabularies import BYTE_RANKS, MULTILINGUAL_BYTE_RANKS, byte_encoder, byte_ranks, read_vocabulary
 from tests.llm.support import ODD_TEXTS, by_id, numbered, prose
 from tests.support import assert_same_rows, frame
 
@@ -63,5 +64,22 @@ def test_stale_and_missing_trees_are_built_afresh(spark):
     assert_same_rows(apply_edits(stale.union(missing)).select("n_tokens", "n_encoded_chars"), [(3, 12)] * 4)
 
 
+def test_a_tree_of_an_equally_long_text_or_of_another_vocabulary_is_not_trusted(spark):
+    docs = frame(spark, [("the same size", [])], f"text string, edits {EDITS}")
+    changed = count_tokens(docs).withColumn("text", F.lit("q#z 9$x!k&j^v"))
+    foreign = count_tokens(docs.withColumn("text", F.lit("Привет, мир")), ranks_path=MULTILINGUAL_BYTE_RANKS)
+    assert all(row.n_tokens == len(ENCODE(row.text)) for row in apply_edits(changed.union(foreign)).collect())
+
+
+def test_runs_of_blanks_are_split_as_by_the_published_pattern():
+    published = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+    ranks = byte_ranks(read_vocabulary(BYTE_RANKS))
+    plain = tiktoken.Encoding("plain", pat_str=published, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    texts = [f"a{blank * size}{end}" for blank in " \n" for size in range(800) for end in ("", "b", " b")]
+    assert all(ENCODE(text) == plain(text) for text in texts)
+    rare_characters = "a ".join(map(chr, range(0x10000, 0x40000)))
+    assert ENCODE(rare_characters) == plain(rare_characters)
+
+
 def test_no_documents_give_no_counts(spark):
     assert apply_edits(with_edits(count_tokens(numbered(spark, [])), frame(spark, [], LOG))).collect() == []
