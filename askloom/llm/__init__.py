@@ -2,6 +2,9 @@
 
 Operators take and return DataFrames; `jobs` applies them to the tables of a data folder. Nothing
 else in askloom depends on this package.
+
+Every operator gives an empty table an empty result, and reads texts whole. Tasks work on a few megabytes
+of text at a time, but a single text must fit in a task's memory some fifty times over.
 """
 
 from askloom.session import ship_with_tasks

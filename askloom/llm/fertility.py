@@ -191,12 +191,16 @@ def fit_bands(
     fertility_spreads: float = 3.5,
     entropy_spreads: float = 2.0,
     extra_byte_share: float = 0.2,
+    script_rows: int = 20,
 ) -> DataFrame:
     """What is usual in every language and every script, and how far a text may stray from it.
 
     One row per `band`, such as 'lang:de' or 'script:Latin'. Limits lie some interquartile ranges
     ("spreads") from the medians, so junk cannot move them much. The quartiles cover all rows that pass
     the base rules, rounded to thousandths so that even the largest language is a small histogram.
+
+    A language's band is blended with that of its main script, which counts for `script_rows` rows. So a
+    language with very few rows is not judged against itself. An empty table gives no bands.
     """
 
     def quantile(name: str, share: float) -> Column:
@@ -206,12 +210,18 @@ def fit_bands(
         return F.greatest(quantile(name, 0.75) - quantile(name, 0.25), _LEAST_SPREAD[name] * quantile(name, 0.5))
 
     members = measured.filter("NOT base_failed").withColumn("band", F.explode(F.array(*_band_names(language))))
-    return members.dropna(subset="band").groupBy("band").agg(
+    bands = members.dropna(subset="band").groupBy("band").agg(
+        F.mode(_band_names(language)[1], deterministic=True).alias("script_band"),
+        (F.count("*") / (F.count("*") + script_rows)).alias("weight"),
         quantile("chars_per_token", 0.5).alias("usual_chars_per_token"),
         (fertility_spreads * spread("chars_per_token")).alias("chars_per_token_leeway"),
         (quantile("byte_share", 0.5) + extra_byte_share).alias("max_byte_share"),
         (quantile("entropy_ratio", 0.5) - entropy_spreads * spread("entropy_ratio")).alias("min_entropy_ratio"),
     )
+    limits, weight = bands.columns[3:], F.col("weight")
+    of_scripts = bands.select(F.col("band").alias("script_band"), F.struct(*limits).alias("of_script"))
+    blended = ((weight * F.col(name) + (1 - weight) * F.col("of_script")[name]).alias(name) for name in limits)
+    return bands.join(of_scripts, "script_band").select("band", *blended)
 
 
 def apply_bands(measured: DataFrame, bands: DataFrame, language: str | None = "lang") -> DataFrame:

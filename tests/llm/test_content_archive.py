@@ -1,6 +1,8 @@
 """WARC files and the content-addressed archive: exact round trips."""
 
+import base64
 import gzip
+import hashlib
 import zlib
 
 import pytest
@@ -95,6 +97,14 @@ def test_captures_agree_with_sql(spark, sample_dir, tmp_path):
         assert_same_rows(page_captures(spark, data), sql_result(data, PAGE_CAPTURES_SQL))
 
 
+def test_sizes_and_digests_are_those_of_the_payload_bytes(spark, tmp_path):
+    bodies = [(html or "").encode() for html in ODD_TEXTS * 2]
+    data = write_corpus(tmp_path, pages=[(key, "u", html) for key, html in enumerate(ODD_TEXTS * 2)])
+    digests = [base64.b32encode(hashlib.sha1(body).digest()).decode() for body in bodies]
+    found, expected = page_captures(spark, data), zip(range(len(bodies)), map(len, bodies), digests)
+    assert_same_rows(found.select("page_id", "payload_bytes", "payload_digest"), expected)
+
+
 def test_small_payloads_odd_keys_and_clashing_columns(spark):
     rows = [(1, "ab"), (2, "ab"), (None, "abc"), (4, "abc"), (4, "abc"), (5, "abc")]
     pages = frame(

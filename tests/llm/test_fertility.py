@@ -11,12 +11,20 @@ from askloom.llm.crosschecks import BASE_COUNTS_SQL
 from askloom.llm.fertility import apply_bands, fit_bands, measure_fertility
 from askloom.llm.jobs import fertility_verdicts
 from askloom.llm.tasks import saved
-from askloom.llm.vocabularies import PIECE_MODEL, piece_processor, read_vocabulary
+from askloom.llm.vocabularies import BYTE_RANKS, PIECE_MODEL, byte_encoder, byte_ranks, piece_processor, read_vocabulary
 from tests.llm.support import ODD_TEXTS, as_documents, by_id, numbered, prose, sql_result, words_of, write_corpus
 from tests.support import assert_same_rows, frame
 
 
-def test_base_counts_agree_with_sql(spark, tmp_path):
+def plain_counts(text):
+    words, lines = words_of(text), [line for line in (text or "").split("\n") if words_of(line)]
+    windows = [tuple(words[at : at + 8]) for at in range(len(words) - 7)]
+    repeated = {at + n for at, window in enumerate(windows) if windows.count(window) > 1 for n in range(8)}
+    symbols, failed = sum(map((text or "").count, "#*$%&|<>")), len(words) < 20 or 100 * len(repeated) > 30 * len(words)
+    return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeated), failed
+
+
+def test_base_counts_agree_with_plain_loops_and_sql(spark, tmp_path):
     rng = Random(0)
     eight = "a b c d e f g h"
     few_words = [" ".join(rng.choices("ab", k=rng.randint(7, 60))) for _ in range(60)]
@@ -26,6 +34,17 @@ def test_base_counts_agree_with_sql(spark, tmp_path):
     data = write_corpus(tmp_path, documents=as_documents(texts))
     expected = sql_result(data, BASE_COUNTS_SQL)
     assert_same_rows(fertility_verdicts(spark, data).select(expected.column_names), expected)
+    assert_same_rows(expected, [(key, *plain_counts(text)) for key, text in enumerate(texts)])
+
+
+def test_byte_level_tokens_fall_back_where_they_are_no_whole_characters(spark):
+    ranks = byte_ranks(read_vocabulary(BYTE_RANKS))
+    encode, spelled = byte_encoder(ranks), {rank: token.decode(errors="replace") for token, rank in ranks.items()}
+    texts = [text for text in ODD_TEXTS if words_of(text)]
+    for row in by_id(measure_fertility(numbered(spark, texts), vocabularies=[BYTE_RANKS])):
+        tokens = [spelled[token] for word in words_of(row["text"]) for token in encode(f" {word}")]
+        assert row["chars_per_token"] == pytest.approx(row["word_chars"] / len(tokens))
+        assert row["byte_share"] == pytest.approx(sum("\ufffd" in token for token in tokens) / len(tokens))
 
 
 def test_measures_are_those_of_the_tokenizer(spark):
@@ -56,11 +75,12 @@ def test_each_language_or_script_has_its_own_band(spark):
         None: (None, prose(rng, 300, "east")),
     }
     rows = [(None, *doc) for doc in usual] + [(reason, *doc) for reason, doc in unusual.items()]
+    rows.append(("short_tokens", "lone", unusual["short_tokens"][1]))
     measured = saved(measure_fertility(frame(spark, rows, "expected string, lang string, text string")))
     judged = apply_bands(measured, fit_bands(measured)).collect()
     assert [row.rejected_by for row in judged] == [row.expected for row in judged]
     assert all(row.kept == (row.expected is None) for row in judged)
-    assert {row.band for row in judged} == {"lang:west", "lang:east", "script:Cyrillic"}
+    assert {row.band for row in judged} == {"lang:west", "lang:east", "lang:lone", "script:Cyrillic"}
 
 
 def test_clashing_columns_are_replaced_and_repeated_rows_stay(spark):

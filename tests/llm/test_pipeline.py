@@ -55,6 +55,12 @@ def test_every_stage_copes_with_odd_rows_and_keeps_further_columns(spark, tmp_pa
     assert {tuple(row) for row in kept.select(docs.columns).collect()} >= {(*rows[0], *clashing)}
 
 
+def test_encoding_replaces_columns_named_like_its_results(spark):
+    docs = frame(spark, [("a", "x", "y", "z")], "text string, ids string, offsets string, n_tokens string")
+    (row,) = corpus_pipeline.encode_documents(spark, docs, "").collect()
+    assert row[1:] == (piece_processor(read_vocabulary(PIECE_MODEL)).encode("a"), [0, 1], 1)
+
+
 def test_without_any_language_only_texts_without_letters_go(spark):
     docs = frame(spark, as_documents([None, "12", "word"], language=None), CORPUS_SCHEMAS["documents"])
     assert [row.text for row in corpus_pipeline.keep_known_languages(spark, docs, "").collect()] == ["word"]
