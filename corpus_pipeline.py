@@ -3,7 +3,8 @@
     spark-submit corpus_pipeline.py <data folder> <output folder>
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. All
-but the last return the columns that they were given. An empty table passes through every stage.
+but the last return the columns that they were given. An empty table passes through every stage, texts
+of any length are read whole, and further columns pass through under any name unless a stage says otherwise.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     The languages are learned from the documents themselves. One whose `lang` is null is judged like any
     other. If no document names a language there is nothing to judge by, and every text with a letter stays.
+    Text in a language that was not learned goes, and so do random letters. Repeated rows share one fate.
     """
     code = fit_language_code(docs)
     if not code.languages:
@@ -40,14 +42,19 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of copies and near copies, keep the one row with the smallest `doc_id`."""
+    """Of each group of copies and near copies, keep the one row with the smallest `doc_id`.
+
+    Null and blank texts are copies of each other, and so are repeated rows. Null ids come last, and of rows
+    with equal ids a hash picks one.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 50 words or more that an earlier document has, and update `n_chars`.
 
-    A document that loses all of its words is dropped.
+    A document that loses all of its words is dropped. A null text stays, a row with a null id neither loses
+    words nor causes losses, and rows with equal ids, repeated rows among them, take nothing from each other.
     """
     others = F.struct("*").withField("text", F.lit(""))
     cut = remove_repeats(docs.select("doc_id", "text", others.alias("doc")))
@@ -57,12 +64,18 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote an item of the `benchmark` table."""
-    return drop_leaking(docs, find_leaks(docs, read_corpus_table(spark, sf_dir, "benchmark")))
+    """Drop the documents that quote a whole item of the `benchmark` table, with up to a tenth of it changed.
+
+    Null texts and null items match nothing. Rows with equal ids, null ones included, go or stay together.
+    """
+    return drop_leaking(docs, find_leaks(docs, read_corpus_table(spark, sf_dir, "benchmark")).filter("quoted"))
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each document's SentencePiece `ids`, their byte `offsets` in its text, and `n_tokens`."""
+    """Add each document's SentencePiece `ids`, their byte `offsets` in its text, and `n_tokens`.
+
+    Columns of these three names are replaced. A null text has no tokens, and every row is encoded whatever its id.
+    """
     return encode_with_offsets(docs).withColumn("n_tokens", F.size("ids").cast("long"))
 
 
