@@ -46,7 +46,8 @@ def safe_profiles(forms: DataFrame, n_fields: int, k: int) -> DataFrame:
         common.append(merged.filter(F.col("n") >= k).drop("n"))
         rare = merged.filter(F.col("n") < k)
     maskings = F.explode(F.array(*(F.slice("profile", 1, kept) for kept in range(n_fields + 1))))
-    allowed = lookup_join(profiles.withColumn("shown", maskings), reduce(DataFrame.union, common), ["SurveyID", "shown"])
+    masked = profiles.withColumn("shown", maskings)
+    allowed = lookup_join(masked, reduce(DataFrame.union, common), ["SurveyID", "shown"])
     return allowed.groupBy("SurveyID", "profile").agg(F.max_by("shown", F.size("shown")).alias("shown"))
 
 

@@ -4,6 +4,7 @@ import shutil
 from collections import Counter
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from askloom.plans.pulls.jobs import responses_upsert
 from askloom.plans.pulls.refresh import AccountTables, account_refresh
 from askloom.plans.questionnaires.jobs import codebook_upsert
 from askloom.sinks.batched import BatchedTable
+from askloom.sinks.tables import write_by_survey
 from tests.support import assert_same_rows, day, definition, export, frame, land, listing, rows_of, sql_table, zipped
 
 COUNTS = "name string, total bigint"
@@ -136,3 +138,10 @@ def test_account_refresh_resumes_and_then_changes_nothing(spark, odd_dir, odd_pu
     assert_same_rows(tables.responses.read(survey_id="SV_8"), [row for row in responses if row[5] == "SV_8"])
     inputs = {row.input for row in tables.rejects.read().collect()}
     assert inputs == {"catalog_pages", "survey_definitions", "export_archives", "export_rows"}
+
+
+def test_surveys_are_sorted_within_each_written_file(spark, tmp_path):
+    rows = spark.range(400, numPartitions=1).selectExpr("concat('SV_', id % 40) AS SurveyID", "hash(id) AS mark")
+    write_by_survey(rows, f"{tmp_path}/table", "mark")
+    files = [list(zip(*pq.ParquetFile(file).read().to_pydict().values())) for file in tmp_path.rglob("*.parquet")]
+    assert sum(map(len, files)) == 400 and all(file == sorted(file) for file in files)
