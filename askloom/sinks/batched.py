@@ -23,7 +23,7 @@ _FEW_FILES = 2_000
 
 class _Part(NamedTuple):
     number: int
-    is_whole_table: bool
+    first: int  # the number of the earliest part that it stands in for, or its own
     batch: str
     path: str
 
@@ -34,9 +34,10 @@ class BatchedTable:
 
     A batch is thus in the table wholly or not at all, and adding it again does nothing. With a
     `merge` function, which must not care how its input was split, the table is the merge of its
-    batches: adding costs only the batch, and every `rewrite_every` batches the merged table is
-    written out so that reading stays cheap. One job at a time may write to a table, so its
-    folders are listed only once; to see what another job has added since, open it anew.
+    batches, and adding costs only the batch. Once there are `rewrite_every` folders to read, the newest
+    are written out as one. An older folder joins in only when the newer ones hold as many batches, so
+    a row is rewritten a few times however long the table grows. One job at a time may write to a table,
+    so its folders are listed only once; to see what another job has added since, open it anew.
     """
 
     spark: SparkSession
@@ -58,29 +59,29 @@ class BatchedTable:
         if self.has(batch):
             return
         live, rows = _live(self._parts()), rows.select(self._columns)
-        rewrite = self.merge is not None and len(live) >= self.rewrite_every
-        if rewrite:
-            rows = self.merge(self._scan(live).unionByName(rows))
+        replaced = _outgrown(live) if self.merge and len(live) >= self.rewrite_every else []
+        if replaced:
+            rows = self.merge(self._scan(replaced).unionByName(rows))
         elif self.merge and not merged:
             rows = self.merge(rows)
-        self._write(batch, rows, is_whole_table=rewrite)
+        self._write(batch, rows, first=replaced[0].first if replaced else None)
 
     def replace(self, batch: str, rows: DataFrame) -> None:
         """Make a batch the whole table, unless it is there already."""
         if not self.has(batch):
-            self._write(batch, rows, is_whole_table=True)
+            self._write(batch, rows, first=0)
 
     def compact(self) -> None:
         """Write out the merge of the batches, so that reading merges nothing."""
         live = _live(self._parts())
         if len(live) > 1:
-            self._write(f"merged-{live[-1].number}", self.read(), is_whole_table=True)
+            self._write(f"merged-{live[-1].number}", self.read(), first=0)
 
-    def read(self, before: str | None = None, survey_id: str | None = None) -> DataFrame:
-        """The table, or one survey of it. `before` gives it as a repeated batch first found it."""
+    def read(self, before: str | None = None, survey_id: str | None = None, merged: bool = True) -> DataFrame:
+        """The table or one survey of it, `merged` or as stored. `before` gives it as a repeated batch found it."""
         live = _live(self._parts(before))
         rows = self._scan(live, survey_id)
-        return self.merge(rows) if self.merge and len(live) > 1 else rows
+        return self.merge(rows) if merged and self.merge and len(live) > 1 else rows
 
     def find(
         self, pick: Callable[[DataFrame], DataFrame], before: str | None = None, surveys: DataFrame | None = None
@@ -125,23 +126,24 @@ class BatchedTable:
         """Where the files of one batch lie."""
         return next(part.path for part in self._parts() if part.batch == batch)
 
-    def _write(self, batch: str, rows: DataFrame, is_whole_table: bool) -> None:
+    def _write(self, batch: str, rows: DataFrame, first: int | None) -> None:
         if not re.fullmatch(r"[\w-]+", batch):
             raise ValueError(f"not a batch name: {batch!r}")
-        kind, attempt = "table" if is_whole_table else "batch", uuid.uuid4().hex[:8]
+        kind, attempt = {None: "batch", 0: "table"}.get(first, f"since{first}"), uuid.uuid4().hex[:8]
         writer = survey_writer(rows) if self.by_survey else rows.write
         marking = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         number = max((part.number for part in self._parts()), default=-1) + 1
         path = f"{self.path}/part={number:08d}.{kind}.{batch}.{attempt}"
         marking.parquet(path)
-        self._listed.append(_Part(number, is_whole_table, batch, path))
+        self._listed.append(_Part(number, number if first is None else first, batch, path))
 
     @cached_property
     def _listed(self) -> list[_Part]:
         parts = []
         for folder in finished_subfolders(self.spark, self.path):
             number, kind, batch, _attempt = folder.removeprefix("part=").split(".")
-            parts.append(_Part(int(number), kind == "table", batch, f"{self.path}/{folder}"))
+            first = {"batch": number, "table": 0}.get(kind, kind.removeprefix("since"))
+            parts.append(_Part(int(number), int(first), batch, f"{self.path}/{folder}"))
         return sorted(parts)
 
     def _parts(self, before: str | None = None) -> list[_Part]:
@@ -163,5 +165,17 @@ class BatchedTable:
 
 
 def _live(parts: list[_Part]) -> list[_Part]:
-    """The last part that holds the whole table, and the batches after it."""
-    return parts[max((at for at, part in enumerate(parts) if part.is_whole_table), default=0):]
+    """The parts that no later one stands in for."""
+    live: list[_Part] = []
+    for part in reversed(parts):
+        if not live or part.number < live[-1].first:
+            live.append(part)
+    return live[::-1]
+
+
+def _outgrown(live: list[_Part]) -> list[_Part]:
+    """The last part, and those before it that hold no more batches than follow them, a new one included."""
+    start, newest = len(live) - 1, live[-1].number + 1
+    while start and (older := live[start - 1]).number - older.first < newest - older.number:
+        start -= 1
+    return live[start:]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from askloom.functions.cells import export_time, hour_of, present
 from askloom.functions.headers import ID_COLUMN, IMPORT_RECORD, NAME_RECORD, column_names, position_of
 from askloom.operators.exports import export_headers, header_columns, is_header, is_response
-from askloom.operators.scaling import lookup_join
+from askloom.operators.scaling import likely_matches, lookup_join
 from askloom.session import materialize, materialize_table
 from askloom.sinks.batched import BatchedTable
 from askloom.sinks.tables import gathered_by_bucket
@@ -29,31 +29,35 @@ _RECORD = "SurveyID string, use_labels boolean, record_no bigint, recorded_at ti
 _ARRIVAL = "SurveyID string, ResponseID string, labels_at timestamp_ntz, codes_at timestamp_ntz"
 _TAKE = "SurveyID string, ResponseID string, record_no bigint, cells array<string>"
 _TALLY = "SurveyID string, QRecode string, TxtRespAnswer string, responses bigint"
-_SUBMISSION = "SurveyID string, record_no bigint, address string, ended_at timestamp_ntz"
+_COUNTED = "SurveyID string, word bigint, bits bigint"
 _BURST = "SurveyID string, address string, first_end timestamp_ntz, last_end timestamp_ntz, submissions bigint"
 
 
+def _each_once(records: DataFrame) -> DataFrame:
+    return records.distinct()
+
+
 class RecordIntake:
     """Keeps the header records seen so far, and the responses that came before theirs."""
 
     def __init__(self, spark: SparkSession, work_dir: str) -> None:
-        self.headers = BatchedTable(spark, f"{work_dir}/headers", _RECORD)
-        self.waiting = BatchedTable(spark, f"{work_dir}/waiting", _RECORD)
+        self.headers = BatchedTable(spark, f"{work_dir}/headers", _RECORD, _each_once)
+        self.waiting = BatchedTable(spark, f"{work_dir}/waiting", _RECORD, _each_once)
 
     def admit(self, records: DataFrame, batch: str, *columns: str) -> DataFrame:
         """The responses that this batch makes readable, with their cells in the named columns.
 
         A response may be admitted more than once, just as it may be delivered more than once.
         """
-        self.headers.add(batch, records.filter(is_header()).dropna(subset="cells").distinct())
+        self.headers.add(batch, records.filter(is_header()).dropna(subset="cells"))
         is_name_record = F.col("record_no") == NAME_RECORD
-        wanted = self.headers.read().filter(is_name_record).join(records.select(_EXPORT).distinct(), _EXPORT)
+        wanted = self.headers.read(merged=False).filter(is_name_record).join(records.select(_EXPORT).distinct(), _EXPORT)
         named = wanted.withColumn("names", column_names(F.col("cells")))
         positions = named.select(*_EXPORT, *(position_of("names", name).alias(name) for name in columns))
         known = materialize_table(positions.distinct())
 
         responses = records.filter(is_response())
-        self.waiting.add(batch, lookup_join(responses, known.select(_EXPORT), _EXPORT, "left_anti"))
+        self.waiting.add(batch, lookup_join(responses, known.select(_EXPORT), _EXPORT, "left_anti"), merged=True)
         newly_named = records.filter(is_name_record).select(_EXPORT)
         released = self.waiting.find(lambda rows: lookup_join(rows, newly_named, _EXPORT, "left_semi"), before=batch)
         readable = lookup_join(released.unionByName(responses), known, _EXPORT)
@@ -96,13 +100,18 @@ def _before_and_after(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def _affected_takes(takes: BatchedTable, batch: str, arrived: DataFrame, records: DataFrame) -> DataFrame:
-    """The stored takes whose answers a batch may change: those retaken, and all under new import ids."""
-    retaken = arrived.select(*_RESPONSE, F.lit(True).alias("retaken"))
-    remapped = records.filter(F.col("record_no") == IMPORT_RECORD).select("SurveyID", F.lit(True).alias("remapped"))
+    """The stored takes whose answers a batch may change: those retaken, and all under new import ids.
+
+    Stored ids are scanned against a Bloom filter of the batch, so that however many there are, few are shuffled.
+    """
+    remapped = records.filter(F.col("record_no") == IMPORT_RECORD).select("SurveyID").distinct()
 
     def affected(stored: DataFrame) -> DataFrame:
-        marked = lookup_join(stored, remapped.distinct(), ["SurveyID"], "left").join(retaken, _RESPONSE, "left")
-        return marked.filter("retaken or remapped")
+        retaken, of_remapped = (
+            lookup_join(likely_matches(stored, wanted, keys), wanted, keys, "left_semi").select(stored.columns)
+            for wanted, keys in ((arrived, _RESPONSE), (remapped, ["SurveyID"]))
+        )
+        return retaken.union(of_remapped)
 
     return _last_takes(takes.find(affected, before=batch, surveys=records))
 
@@ -132,7 +141,7 @@ def tally_answers(stream: DataFrame, work_dir: str) -> DataFrame:
         takes.add(batch, gathered_by_bucket(arrived), merged=True)
         old = materialize(_affected_takes(takes, batch, arrived, records))
         responses = _before_and_after(old, _last_takes(old.unionByName(arrived)))
-        headers = _before_and_after(intake.headers.read(before=batch), intake.headers.read())
+        headers = _before_and_after(*(intake.headers.read(before, merged=False) for before in (batch, None)))
         tallies.add(batch, _closed_answers(responses, headers.join(records.select("SurveyID").distinct(), "SurveyID")))
 
     run_stream(stream.filter("use_labels"), work_dir, handle)
@@ -158,23 +167,35 @@ def merge_bursts(bursts: DataFrame) -> DataFrame:
     return numbered.groupBy(*_SENDER, "burst").agg(*extent).drop("burst")
 
 
+def _merge_bitmaps(words: DataFrame) -> DataFrame:
+    return words.groupBy("SurveyID", "word").agg(F.bit_or("bits").alias("bits"))
+
+
 def detect_bursts(stream: DataFrame, work_dir: str) -> DataFrame:
-    """The runs of two or more submissions to one survey from one address."""
-    spark, record = stream.sparkSession, ["SurveyID", "record_no"]
+    """The runs of two or more submissions to one survey from one address.
+
+    A record that is delivered again must not count again. Which numbers were counted is kept as a bitmap per
+    survey, so a batch reads a bit for each earlier record and never the submissions themselves.
+    """
+    spark, word, seen = stream.sparkSession, ["SurveyID", "word"], F.col("seen")
     intake = RecordIntake(spark, work_dir)
-    counted = BatchedTable(spark, f"{work_dir}/submissions", _SUBMISSION, by_survey=True)
+    counted = BatchedTable(spark, f"{work_dir}/counted", _COUNTED, _merge_bitmaps)
     bursts = BatchedTable(spark, f"{work_dir}/bursts", _BURST, merge_bursts)
 
     def handle(records: DataFrame, batch: str) -> None:
         submissions = intake.admit(records, batch, "IPAddress", "EndDate").select(
-            *record, F.col("IPAddress").alias("address"), export_time(F.col("EndDate")).alias("ended_at")
+            "SurveyID",
+            F.shiftright("record_no", 6).alias("word"),
+            F.expr("shiftleft(1L, int(record_no % 64))").alias("bits"),
+            F.col("IPAddress").alias("address"),
+            export_time(F.col("EndDate")).alias("ended_at"),
         )
         arrived = materialize_table(submissions.dropna().distinct())
-        # The stored side is narrowed to the batch first, so that it is only scanned and not shuffled.
-        repeats = counted.find(lambda stored: stored.join(arrived, record, "left_semi"), before=batch, surveys=arrived)
-        counted.add(batch, gathered_by_bucket(arrived.join(repeats, record, "left_anti")))
+        stored = likely_matches(counted.read(before=batch, merged=False), arrived, word)
+        marked = arrived.join(_merge_bitmaps(stored).withColumnRenamed("bits", "seen"), word, "left")
         alone = {"first_end": F.col("ended_at"), "last_end": F.col("ended_at"), "submissions": F.lit(1)}
-        bursts.add(batch, counted.read_batch(batch).withColumns(alone))
+        counted.add(batch, arrived)
+        bursts.add(batch, marked.filter(seen.isNull() | (seen.bitwiseAND(F.col("bits")) == 0)).withColumns(alone))
 
     run_stream(stream.filter("use_labels"), work_dir, handle)
     return bursts.read().filter("submissions > 1")

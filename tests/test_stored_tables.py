@@ -145,3 +145,12 @@ def test_surveys_are_sorted_within_each_written_file(spark, tmp_path):
     write_by_survey(rows, f"{tmp_path}/table", "mark")
     files = [list(zip(*pq.ParquetFile(file).read().to_pydict().values())) for file in tmp_path.rglob("*.parquet")]
     assert sum(map(len, files)) == 400 and all(file == sorted(file) for file in files)
+
+
+def test_a_long_history_is_not_rewritten_for_every_few_batches(spark, tmp_path):
+    for batch in range(24):
+        table = BatchedTable(spark, str(tmp_path), COUNTS, add_up, rewrite_every=4)
+        table.add(str(batch), frame(spark, [("all", 1), (f"only{batch}", 1)], COUNTS), merged=True)
+    assert_same_rows(table.read(), [("all", 24), *((f"only{batch}", 1) for batch in range(24))])
+    assert table.read(before="20").count() == 21 and len(list(tmp_path.glob("*.table.*"))) == 2
+    assert len({Path(file).parent for file in table.read().inputFiles()}) <= 4
