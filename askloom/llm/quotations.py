@@ -104,7 +104,7 @@ def _latest_writers(uses: DataFrame, passages: DataFrame) -> DataFrame:
     earlier one. Uses are dealt out in sorted ranges, so a passage that everyone writes fills no task.
     """
     below = passages.filter("level > 0").groupBy("message", (F.col("level") - 1).alias("level"))
-    contexts = below.agg(F.bit_xor("passage").alias("context"))
+    contexts = below.agg(F.sum(F.shiftright("passage", 24)).alias("context"))
     readings = uses.join(contexts, ["message", "level"], "left").withColumn(
         "context", F.explode(F.array_distinct(F.array(F.lit(0), F.zeroifnull("context"))))
     )
