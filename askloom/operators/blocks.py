@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from askloom.functions.documents import parse
@@ -15,27 +17,37 @@ BLOCK_COLUMNS = ["BlockID", "BlockType", "BlockDescription"]
 ELEMENT_COLUMNS = ["BlockElementSort", "BlockElementType", "QID"]
 
 
+@cache
+def _parsed_block() -> Column:
+    return parse("value", BLOCK_SCHEMA).alias("block")
+
+
+@cache
+def _listed_elements() -> Column:
+    def described(element: Column, position: Column) -> Column:
+        values = position, element["Type"], F.coalesce(element["QuestionID"], F.lit(""))
+        return F.struct(*(value.alias(name) for value, name in zip(values, ELEMENT_COLUMNS)))
+
+    listed = F.when(F.concat(*BLOCK_COLUMNS).isNotNull(), F.col("BlockElements"))
+    return F.inline(F.transform(F.transform(listed, lambda element: parse(element, ELEMENT_SCHEMA)), described))
+
+
+@cache
+def _showing_step() -> Column:
+    return F.explode_outer(F.filter("flow", lambda step: step["BlockID"] == F.col("BlockID")))
+
+
 def block_attributes(definitions: DataFrame) -> DataFrame:
     """One row per block with its inner id, type, description and list of elements."""
     keys = carried(definitions)
-    blocks = section_members(definitions, block_map(definitions)).select(
-        *keys, parse("value", BLOCK_SCHEMA).alias("block")
-    )
-    return blocks.select(*keys, "block.*").toDF(*keys, *BLOCK_COLUMNS, "BlockElements")
+    blocks = section_members(definitions, block_map(definitions)).select(*keys, _parsed_block())
+    described = (F.col("block")[name.removeprefix("Block")].alias(name) for name in BLOCK_COLUMNS)
+    return blocks.select(*keys, *described, "block.BlockElements")
 
 
 def block_elements(blocks: DataFrame) -> DataFrame:
     """One row per element of each fully described block. `QID` is '' for a page break."""
-    kept = carried(blocks, "BlockElements")
-    described = F.concat(*BLOCK_COLUMNS).isNotNull()
-    listed = F.posexplode(F.when(described, F.col("BlockElements"))).alias("BlockElementSort", "element")
-    elements = blocks.select(*kept, listed).withColumn("element", parse("element", ELEMENT_SCHEMA))
-    return elements.select(
-        *kept,
-        "BlockElementSort",
-        F.col("element.Type").alias("BlockElementType"),
-        F.coalesce("element.QuestionID", F.lit("")).alias("QID"),
-    )
+    return blocks.select(*carried(blocks, "BlockElements"), _listed_elements())
 
 
 def flow_block_join(blocks: DataFrame) -> DataFrame:
@@ -44,9 +56,7 @@ def flow_block_join(blocks: DataFrame) -> DataFrame:
     Blocks and flow come from the same row, so they meet without a shuffle. A block that no
     top-level step shows stays, with a null position.
     """
-    shows_block = F.filter("flow", lambda step: step["BlockID"] == F.col("BlockID"))
-    block = [*BLOCK_COLUMNS, "BlockElements"]
-    placed = blocks.withColumn("step", F.explode_outer(shows_block))
+    block, placed = [*BLOCK_COLUMNS, "BlockElements"], blocks.withColumn("step", _showing_step())
     return placed.select(*carried(blocks, "flow", *block), "step.FlowSort", "step.FlowID", *block)
 
 

@@ -78,6 +78,16 @@ def readable_definitions(fetches: DataFrame, *version_columns: str) -> DataFrame
     return spread(fetches.select("SurveyID", *version_columns, "body")).filter(is_readable())
 
 
+def readable_sections(fetches: DataFrame, *sections: str) -> DataFrame:
+    """Like `parsed_once` of `readable_definitions`, but an unreadable definition stays, without sections.
+
+    That suits jobs which only list a section's members: with no filter to push into the scan, checking the
+    JSON is shared by all cores as parsing it is.
+    """
+    checked = F.when(is_readable(), _sections(fetches, *sections)).alias("body")
+    return spread(fetches).select("SurveyID", checked)
+
+
 def unreadable_definitions(fetches: DataFrame) -> DataFrame:
     """The fetches that hold no definition, each with the `reason`."""
     body = F.col("body")

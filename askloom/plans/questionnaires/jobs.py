@@ -9,7 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from askloom.models import harmonise
 from askloom.operators import attributes, blocks, codebooks, flow, logic, questions
 from askloom.operators.batches import DEFAULT_BATCHES, split_batches, whole_batch
-from askloom.operators.definitions import latest_definitions, readable_definitions, unreadable_definitions
+from askloom.operators.definitions import (
+    latest_definitions,
+    readable_definitions,
+    readable_sections,
+    unreadable_definitions,
+)
 from askloom.plans.inputs import DEFAULT_LEARNED_BEFORE, read_definitions, read_fetches, read_judgements, read_versions
 from askloom.session import materialize, output_folder
 from askloom.sinks.batched import BatchedTable
@@ -146,7 +151,8 @@ def block_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     A block that the flow shows twice appears twice. One that only a branch shows, or none, has a null
     `FlowSort`.
     """
-    return blocks.block_layout(read_definitions(spark, data_dir))
+    fetches = read_table(spark, data_dir, "survey_definitions")
+    return blocks.block_layout(readable_sections(fetches, "Blocks", "SurveyFlow"))
 
 
 def flow_outline(spark: SparkSession, data_dir: str) -> DataFrame:
