@@ -8,7 +8,19 @@ from askloom.plans.pulls.refresh import account_refresh
 from askloom.plans.questionnaires.jobs import codebook
 from askloom.sources.archives import ARCHIVE_KEYS, export_records, inspect_archives
 from tests.plain_archives import split_csv
-from tests.support import assert_same_rows, day, definition, export, listing, raw_frame, write_tables, zipped
+from tests.support import (
+    assert_same_rows,
+    day,
+    definition,
+    executed_plan,
+    export,
+    land,
+    listing,
+    raw_frame,
+    shuffled_rows,
+    write_tables,
+    zipped,
+)
 
 
 def archive_rows(contents):
@@ -155,3 +167,14 @@ def test_archives_are_cut_off_at_the_given_instant_or_when_their_labels_were_req
     assert rows.count() == 10
     alone = jobs.archives_until_cutoff(spark, data, survey_id="SV_late", cutoff=None).filter("QRecode = 'Q1'")
     assert_same_rows(alone.select("ResponseID", "cutoff"), [(who, day(30)) for who in ("R_1", "R_2", "R_3")])
+
+
+def test_archives_in_many_files_lose_their_copies_in_one_scan_and_without_moving(spark, odd_tables, odd_dir, tmp_path):
+    delivered, files = odd_tables["export_archives"] * 2, spark.sparkContext.defaultParallelism + 1
+    for part in range(files):
+        data = land(tmp_path, "export_archives", delivered[part::files])
+    records = jobs.archive_records(spark, data)
+    scans = [line for line in executed_plan(records).splitlines() if "FileScan" in line and "zip_bytes#" in line]
+    assert len(scans) == 1 and shuffled_rows(records, "zip_bytes", "first") == 0
+    assert_same_rows(records, jobs.archive_records(spark, odd_dir))
+    assert_same_rows(jobs.responses_from_archives(spark, data), jobs.responses_from_archives(spark, odd_dir))

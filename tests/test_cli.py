@@ -1,7 +1,7 @@
 import pytest
 
 from askloom.cli import all_jobs, main
-from tests.support import as_rows, assert_same_rows, export, write_tables
+from tests.support import as_rows, assert_same_rows, day, definition, export, write_tables
 
 
 @pytest.fixture
@@ -21,6 +21,16 @@ def test_a_load_writes_its_own_tables(spark, clicks, tmp_path):
     assert_same_rows(spark.read.parquet(f"{tmp_path}/out/responses").select("SurveyID"), [("SV_2",)] * 3)
 
 
+def test_a_pivot_job_takes_the_attributes_to_show(spark, tmp_path):
+    body = definition({"QID1": {"QuestionType": "TE", "GradingData": "none", "Configuration": {"Width": 5}}})
+    data = write_tables(tmp_path / "raw", survey_definitions=[("SV_1", day(0), body)])
+    keys = '{"attributes": ["GradingData"], "settings": ["Configuration.Width"]}'
+    main(["question_settings_join", "--data", data, "--output", f"{tmp_path}/out", "--keys", keys])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out/question_settings_join"), [("SV_1", "QID1", "none", "5")])
+    with pytest.raises(ValueError, match="not for"):
+        all_jobs()["question_attributes"](spark, data, keys={"settings": []})
+
+
 def test_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         main(["--help"])

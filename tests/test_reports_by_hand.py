@@ -9,7 +9,8 @@ from askloom.plans.catalog import jobs as catalog
 from askloom.plans.quality import jobs as quality
 from askloom.plans.questionnaires import jobs as questionnaires
 from askloom.plans.reports import jobs as reports
-from tests.support import as_rows, assert_same_rows, day, definition, export, listing, write_tables
+from askloom.plans.tracker import jobs as tracker
+from tests.support import as_rows, assert_same_rows, day, definition, export, listing, tracker_row, write_tables
 
 SINGLE = {"QuestionType": "MC", "Selector": "SAVR"}
 MATRIX = {"QuestionType": "Matrix"}
@@ -285,3 +286,110 @@ def test_definition_issues(spark, tmp_path):
 def test_a_page_with_members_after_its_end_lists_nothing(spark, tmp_path):
     pages = [(1, 1, "list", day(0), listing({"id": "SV_1"}) + ',"x":1')]
     assert catalog.survey_catalog(spark, write_tables(tmp_path, catalog_pages=pages)).isEmpty()
+
+
+def test_card_sorts(report):
+    sorts = ["Like", "1"], ["Like", "4"], ["Like", ""], ["Dislike", ""], ["", "2"]
+    found = report(reports.card_sort_summary, None, ["QID1-7-Group", "QID1-7-Rank"], *sorts)
+    assert_same_rows(found, [("QID1", "7", "Like", 3, 0.75, 2.5), ("QID1", "7", "Dislike", 1, 0.25, None)])
+
+
+def test_top_terms(report):
+    found = report(reports.comment_top_terms, None, ["QID1_TEXT"], ["Slow, SLOW app"], ["slow café42"], ["bill"])
+    assert_same_rows(found, [("QID1", 1, "slow", 2), ("QID1", 2, "bill", 1), ("QID1", 3, "café", 1)])
+
+
+def test_fieldwork_days(report):
+    ends = [str(day(0)), "True"], [str(day(0.5)), "False"], [str(day(7)), "True"], ["2024-02-30 00:00:00", "True"]
+    found = report(reports.fieldwork_progress, None, ["EndDate", "Finished"], *ends)
+    counts = [(2, 1, 1, 2), *[(0, 0, 1, 2)] * 6, (1, 1, 2, 1)]
+    assert_same_rows(found, [(day(at).date(), *row) for at, row in enumerate(counts)])
+
+
+def test_number_summaries(report):
+    body = definition({"QID1": {"QuestionType": "Slider"}, "QID2": {"QuestionType": "TE"}})
+    found = report(reports.numeric_summary, body, ["QID1", "QID2"], *([text, "3"] for text in [*"1278", "1,200", ""]))
+    assert_same_rows(found, [("QID1", "QID1", 4, 1, 4.5, math.sqrt(37 / 3), 1.0, 4.5, 8.0)])
+
+
+def test_crosstabs(report):
+    body = definition({"QID1": SINGLE, "QID2": SINGLE})
+    found = report(reports.question_crosstabs, body, ["QID1", "QID2"], "11", "11", "12", "22", ["2", ""])
+    cells = ("1", "1", 2, 2 / 3, 1.5), ("1", "2", 1, 1 / 3, 1.5), ("2", "2", 1, 1.0, 0.5)
+    assert_same_rows(found, [("QID1", "QID2", *cell) for cell in cells])
+
+
+def test_recommendation_scores(report):
+    scores = ([score, str(day(at))] for score, at in (("10", 0), ("7", 1), ("11", 2), ("6", 40)))
+    body = definition({"QID1": {"Selector": "NPS"}})
+    found = report(reports.recommend_score_trend, body, ["QID1", "EndDate"], *scores)
+    assert_same_rows(found, [("QID1", "2024-01", 2, 1, 0, 50.0, 50.0), ("QID1", "2024-02", 1, 0, 1, -100.0, 0.0)])
+
+
+def test_side_by_side_picks(report):
+    sub_question = {"QuestionText": "<b>Now</b>", "Choices": options("Tea")}
+    body = definition({"QID1": {"AdditionalQuestions": {"1": sub_question}}})
+    found = report(reports.side_by_side_counts, body, ["QID1#1-1", "QID1#2-1-1"], ["Yes", "5"], ["Yes", ""])
+    assert_same_rows(found, [("QID1", "1", "1", "Yes", "Now", "Tea", 2), ("QID1", "2", "1", "5", None, None, 1)])
+
+
+def test_unmatched_keys(report):
+    body = definition({"QID1": {**SINGLE, "Choices": options("Tea")}})
+    answers = [("Tea", "1"), "7"], ["3", ""], [("Tea", ""), ""], [("Milk", "2"), ""], [("Milk", "2"), ""]
+    expected = [
+        ("QID1", "QID1", "bare_key", 1, 1),
+        ("QID1", "QID1-nan", "no_code", 1, 1),
+        ("QID1", "QID1-2", "unknown_choice", 2, 2),
+        ("QID9", "QID9", "unknown_question", 1, 1),
+    ]
+    assert_same_rows(report(quality.unmatched_answer_keys, body, ["QID1", "QID9"], *answers), expected)
+
+
+def test_labels_of_codes(report):
+    answers = ([pair, "5"] for pair in (("Yes", "1"), ("Yes", "1"), ("No", "2"), ("no", "2")))
+    expected = [("QID1", "1", "Yes", 2, False), ("QID1", "2", "No", 1, True), ("QID1", "2", "no", 1, True)]
+    assert_same_rows(report(quality.value_labels, None, ["QID1", "QID2"], *answers), expected)
+
+
+def test_labels_that_read_as_missing(report):
+    found = report(quality.swallowed_labels, None, ["QID1"], [("N/A", "99")], ["N/A"], [("Yes", "1")], [""])
+    assert_same_rows(found, [("QID1", "QID1", "N/A", 2, 1)])
+
+
+def test_translations(report):
+    languages = {"DE": {"QuestionText": "Was?", "Choices": options("Tee", "", "Kein Choice")}, "FR": {"Choices": []}}
+    body = definition({"QID1": {"Choices": options("Tea", "Milk"), "Language": languages}, "QID2": {}})
+    assert_same_rows(report(questionnaires.translation_coverage, body, []), [("DE", 2, 1, 2, 1), ("FR", 2, 0, 2, 0)])
+
+
+def test_questions_shared_by_surveys(spark, tmp_path):
+    def asking(*texts):
+        return definition({f"QID{at}": {**SINGLE, "QuestionText": text} for at, text in enumerate(texts, 1)})
+
+    bodies = [("SV_1", day(0), asking("Your age?", "your  age?")), ("SV_2", day(0), asking("<b>YOUR age?</b>", "Why?"))]
+    rows = exports_of(["QID1", "QID2"], [["1", "2"], ["1", ""]])
+    found = reports.question_bank(spark, write_tables(tmp_path, survey_definitions=bodies, export_rows=rows))
+    assert_same_rows(found, [("your age?", "MC", 2, 3, "SV_1", 3)])
+
+
+def test_definitions_to_fetch_again(spark, tmp_path):
+    changed = {"SV_1": "2024-01-03T00:00:00Z", "SV_2": "2024-01-03T00:00:00Z", "SV_3": "soon", "SV_4": None}
+    page = listing(*({"id": survey, "lastModified": at} for survey, at in changed.items()))
+    data = write_tables(
+        tmp_path,
+        catalog_pages=[(1, 1, "list", day(9), page)],
+        survey_definitions=[(survey, day(0), definition({})) for survey in ("SV_1", "SV_2", "SV_3", "SV_9")],
+        definition_refetches=[(1, "SV_1", day(2), definition({})), (2, "SV_2", day(5), "{")],
+    )
+    expected = [("SV_2", "modified", day(2), day(0)), ("SV_3", "unknown", None, day(0))]
+    assert_same_rows(catalog.stale_definitions(spark, data), [*expected, ("SV_4", "no_definition", None, None)])
+
+
+def test_moves_of_panel_members(spark, tmp_path):
+    visits = [("P1", 0, "Yes", 9), ("P1", 1, "No", 4), ("P1", 2, None, 1), ("P1", 95, "No", 11), ("P2", 0, "Yes", 5)]
+    rows = [
+        tracker_row(f"R_{number}", panel_ref=member, end_date=day(at), q3=renews, q1=score)
+        for number, (member, at, renews, score) in enumerate(visits)
+    ]
+    found = tracker.panel_transitions(spark, write_tables(tmp_path, tracker_labels=rows * 2))
+    assert_same_rows(found, [("2024-Q1", "Yes", "No", 1, 1, -5.0), ("2024-Q2", "No", "No", 1, 1, None)])
