@@ -79,6 +79,7 @@ def test_tables_without_a_single_word_give_a_row_each(spark, tmp_path, job):
         documents=as_documents(texts),
         labels=[(number, None) for number in range(3)],
         benchmark=[(1, prose(Random(2), 30))],
+        embeddings=[(number, [0.0] * 8, None) for number in range(3)],
         pages=[(number, None, text) for number, text in enumerate(texts)],
     )
     assert sorted(row[0] for row in job(spark, data).collect()) == [0, 1, 2]
