@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from askloom.llm.arrays import bounded_slices, offsets_of, owners_of, ranges, scrambled
 from askloom.llm.components import as_stars
 from askloom.llm.tasks import saved
-from askloom.operators.scaling import lookup_join, with_group_values
+from askloom.operators.scaling import likely_matches, lookup_join, with_group_values
 
 TOKENS = 256
 
@@ -167,7 +167,8 @@ def _grow(signatures: DataFrame, plan: PathPlan, trees: range) -> tuple[DataFram
     is_large, members = F.col("size") > plan.leaf_size, F.collect_list(F.struct("id", "signature"))
     while True:
         sized = with_group_values(paths, ["node"], F.count("*").alias("size"))
-        shared = saved(sized.filter("size > 1").join(signatures, "id"))
+        needed = likely_matches(signatures, paths, ["id"]) if deeper else signatures
+        shared = saved(sized.filter("size > 1").join(needed, "id"))
         leaves.append(shared.filter(~is_large))
         if (large := shared.filter(is_large)).isEmpty():
             break
