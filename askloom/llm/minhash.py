@@ -99,8 +99,10 @@ def _confirmed_groups(cells: DataFrame, sets: DataFrame, rows: DataFrame, compar
         return linked_groups(comparison.links_within(texts.withColumns({"tile": F.col("block"), "known": F.col("id")})))
 
     texts = saved(texts)
-    cell_blocks = saved(cells.join(homes.filter("is_split"), "id").select("hub", "block").distinct())
-    tiles = _tiles(cell_blocks.toDF("id", "block"), homes, comparison, "left").withColumn("known", F.col("id"))
+    cell_blocks = saved(cells.join(homes.filter("is_split"), "id").groupBy("hub", "block").count())
+    # Where a block holds just one member of a cell, a visit by the hub could spare no more than it costs.
+    hub_visits = cell_blocks.filter("count > 1").select(F.col("hub").alias("id"), "block")
+    tiles = _tiles(hub_visits, homes, comparison, "left").withColumn("known", F.col("id"))
     groups = linked_groups(comparison.links_within(lookup_join(tiles, texts, ["id"])))
 
     apart = _with_known(_with_known(cells, groups), groups, "hub", "hub_known").filter("known != hub_known")
