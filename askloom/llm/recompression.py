@@ -6,72 +6,121 @@ and sides are hashes of content, so all tasks agree on them without exchanging a
 Near the ends of a passage the parsing depends on the words around it. So every symbol carries its
 *context*: the words that suffice to bring it about. The *anchor* of a window is the longest symbol
 whose context lies within the window. It depends on nothing else, so equal windows have equal anchors.
+
+Anchors reveal repeats, and *signatures* verify them. Before each round, a passage sheds the symbols at its
+ends that could merge with a neighbour outside (the popped sequence of I, 2017). The few symbols shed
+spell the whole passage and do not depend on what surrounds it, so passages are equal just if those are.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count, islice
 from typing import NamedTuple
 
 import numpy as np
 
-from askloom.llm.arrays import runs, scrambled
+from askloom.llm.arrays import owners_of, runs, scrambled
 
 # Naming runs widens every context, and runs are rare in prose, so it is done before every third pairing only.
-_PAIRINGS_PER_RUN_ROUND = 3
+_ROUNDS_PER_RUN_ROUND = 4
+_ROUNDS_PER_DOUBLING = 3
 _LENGTH_BITS = 6
 _WINDOWS_AT_ONCE = 1 << 16
 
 
+class Round(NamedTuple):
+    """Each `new` symbol stands for `sizes` of the `old` from `firsts` on. Only a pairing gives the old ones sides."""
+
+    old: np.ndarray
+    new: np.ndarray
+    firsts: np.ndarray
+    sizes: np.ndarray
+    is_left: np.ndarray | None = None
+
+    def deciders(self) -> tuple[np.ndarray, np.ndarray]:
+        """The first and last old symbol that each new one depends on.
+
+        A run depends on both of its neighbours, and a symbol that stays alone on the neighbour that it missed.
+        """
+        if self.is_left is None:
+            return self.firsts - 1, self.firsts + self.sizes
+        last = self.firsts + self.is_left.take(self.firsts)
+        return last - 1, last
+
+    def loose_ends(self, parents: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How many old symbols at the head and at the tail of each passage could merge with one outside it."""
+        if self.is_left is not None:
+            return ~self.is_left.take(starts), self.is_left.take(stops - 1)
+        first_run, last_run = parents.take(starts), parents.take(stops - 1)
+        head_stop = np.minimum(self.firsts.take(first_run) + self.sizes.take(first_run), stops)
+        return head_stop - starts, stops - np.maximum(self.firsts.take(last_run), head_stop)
+
+
 class Symbols(NamedTuple):
-    """A sequence of symbols. Lengths and places count words."""
+    """The extents of a sequence of symbols, in words. A context's name covers all symbols that brought one about."""
 
-    name: np.ndarray
     length: np.ndarray
     context_start: np.ndarray
     context_stop: np.ndarray
+    context_name: np.ndarray
 
     def take(self, chosen: np.ndarray) -> Symbols:
         return Symbols(*(column.take(chosen) for column in self))
 
-    def contexts_with_edges(self, window: int) -> tuple[np.ndarray, np.ndarray]:
-        """Context starts and stops, with an unknown neighbour beyond each end that no window can hold."""
-        starts = np.concatenate(([self.context_start[0] - window], self.context_start))
-        return starts, np.concatenate((self.context_stop, [self.context_stop[-1] + window]))
+    def after(self, step: Round, window: int) -> Symbols:
+        """What a round makes of them. Beyond each end lies an unknown neighbour that no window can hold."""
+        first, last = step.deciders()
+        around = [self.context_name.take(decider, mode="clip") for decider in (first, last)]
+        return Symbols(
+            np.diff(self.length.cumsum().take(step.firsts + step.sizes - 1), prepend=0),
+            np.append(self.context_start[0] - window, self.context_start).take(first + 1),
+            np.append(self.context_stop, self.context_stop[-1] + window).take(last),
+            _pair_names(around[0], around[1] + step.new),
+        )
+
 
+def _run_names(names: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    return scrambled(names + scrambled(sizes.astype(np.uint64)))
 
-def _name_runs(symbols: Symbols, window: int) -> tuple[Symbols, np.ndarray]:
-    """Replace each run by one symbol. Where a run ends depends on both of its neighbours."""
-    firsts, counts = runs(symbols.name)
-    made, names = np.flatnonzero(counts > 1), symbols.name.take(firsts)
-    names[made] = scrambled(names[made] + scrambled(counts[made].astype(np.uint64)))
-    starts, stops = symbols.contexts_with_edges(window)
-    return Symbols(names, symbols.length.take(firsts) * counts, starts.take(firsts), stops.take(firsts + counts)), made
 
+def _pair_names(lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
+    return scrambled(lefts * np.uint64(3) + rights)
 
-def _name_pairs(symbols: Symbols, window: int, round_no: int) -> tuple[Symbols, np.ndarray]:
-    """Replace each left symbol before a right one by their pair. A lone symbol depends on the neighbour it missed."""
-    is_left = scrambled(symbols.name, round_no).view(np.int64) < 0
+
+def _name_runs(names: np.ndarray) -> Round:
+    """Replace each run of equal symbols by one symbol."""
+    firsts, sizes = runs(names)
+    made, new = np.flatnonzero(sizes > 1), names.take(firsts)
+    new[made] = _run_names(new[made], sizes[made])
+    return Round(names, new, firsts, sizes)
+
+
+def _name_pairs(names: np.ndarray, round_no: int) -> Round:
+    """Replace each left symbol before a right one by their pair."""
+    is_left = scrambled(names, round_no).view(np.int64) < 0
     opens = np.append(is_left[:-1] & ~is_left[1:], False)
     firsts = np.flatnonzero(~np.roll(opens, 1))
-    made, names, lengths = np.flatnonzero(opens.take(firsts)), symbols.name.take(firsts), symbols.length.take(firsts)
-    seconds = firsts[made] + 1
-    names[made] = scrambled(names[made] * np.uint64(3) + symbols.name[seconds])
-    lengths[made] += symbols.length[seconds]
-    (starts, stops), reach = symbols.contexts_with_edges(window), firsts + is_left.take(firsts)
-    return Symbols(names, lengths, starts.take(reach), stops.take(reach)), made
+    is_pair, new = opens.take(firsts), names.take(firsts)
+    made = np.flatnonzero(is_pair)
+    new[made] = _pair_names(new[made], names.take(firsts[made] + 1))
+    return Round(names, new, firsts, is_pair + 1, is_left)
+
+
+def _rounds(names: np.ndarray) -> Iterator[Round]:
+    """Round after round over at least one word, without end."""
+    for round_no in count():
+        yield (step := _name_pairs(names, round_no) if round_no % _ROUNDS_PER_RUN_ROUND else _name_runs(names))
+        names = step.new
 
 
 def _all_symbols(words: np.ndarray, window: int) -> Iterator[Symbols]:
-    """The words, and the symbols that each round makes."""
+    """The words, and the symbols that each round makes until hardly any would fit in a window."""
     places = np.arange(len(words))
-    yield (symbols := Symbols(words, np.ones(len(words), np.int64), places, places + 1))
-    for round_no in range(2 * window.bit_length()):
-        if round_no % _PAIRINGS_PER_RUN_ROUND == 0:
-            symbols, made = _name_runs(symbols, window)
-            yield symbols.take(made)
-        symbols, made = _name_pairs(symbols, window, round_no)
-        yield symbols.take(made)
+    yield (symbols := Symbols(np.ones(len(words), np.int64), places, places + 1, words))
+    for step in islice(_rounds(words), _ROUNDS_PER_DOUBLING * (window.bit_length() - 1) + 1):
+        symbols = symbols.after(step, window)
+        yield symbols.take(np.flatnonzero(step.sizes > 1))
 
 
 def _best_per_window(words: np.ndarray, window: int) -> np.ndarray:
@@ -83,7 +132,7 @@ def _best_per_window(words: np.ndarray, window: int) -> np.ndarray:
         symbols = symbols.take(np.flatnonzero(symbols.context_stop - symbols.context_start <= window))
         first, stop = np.maximum(symbols.context_stop - window, 0), np.minimum(symbols.context_start + 1, n_windows)
         rank = np.minimum(symbols.length, (1 << _LENGTH_BITS) - 1).astype(np.uint64)
-        bid, level = rank << 64 - _LENGTH_BITS | symbols.name >> _LENGTH_BITS, level_of.take(stop - first)
+        bid, level = rank << 64 - _LENGTH_BITS | symbols.context_name >> _LENGTH_BITS, level_of.take(stop - first)
         for start in (first, stop - (1 << level)):
             np.maximum.at(bids.ravel(), level * n_windows + start, bid)
     for level in range(len(bids) - 1, 0, -1):
@@ -94,7 +143,28 @@ def _best_per_window(words: np.ndarray, window: int) -> np.ndarray:
 
 
 def window_anchors(words: np.ndarray, window: int) -> np.ndarray:
-    """The anchor of every `window` consecutive words, given as 64-bit names: its length, then its name."""
+    """The anchor of every `window` consecutive words, given as 64-bit names: its length, then its context's name."""
     starts = range(0, len(words) - window + 1, _WINDOWS_AT_ONCE)
     blocks = [_best_per_window(words[start : start + _WINDOWS_AT_ONCE + window - 1], window) for start in starts]
     return np.concatenate([np.zeros(0, np.uint64), *blocks]).view(np.int64)
+
+
+def passage_signatures(words: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """Two rows of 64 bits: for each passage of at least one word, the symbols that it sheds, hashed in order.
+
+    A passage costs a step for each round that it lasts, which is logarithmic in its length.
+    """
+    signatures, passages, rounds = np.zeros((2, len(starts)), np.uint64), np.arange(len(starts)), _rounds(words)
+    so_far = scrambled(np.arange(2, dtype=np.uint64))[:, None]
+    while len(passages):
+        step = next(rounds)
+        parents = owners_of(step.sizes)
+        heads, tails = step.loose_ends(parents, starts, stops)
+        for end, shed in ((starts, heads), (stops - 1, tails)):
+            so_far = scrambled(so_far + _run_names(step.old.take(end), shed) * (shed > 0))
+        starts, stops = starts + heads, stops - tails
+        spent, lasting = np.flatnonzero(starts == stops), np.flatnonzero(starts < stops)
+        signatures[:, passages.take(spent)] = so_far.take(spent, axis=1)
+        passages, so_far = passages.take(lasting), so_far.take(lasting, axis=1)
+        starts, stops = parents.take(starts.take(lasting)), parents.take(stops.take(lasting) - 1) + 1
+    return signatures.view(np.int64)

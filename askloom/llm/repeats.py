@@ -3,13 +3,13 @@
 1. Recompression gives every window of words an anchor symbol. Consecutive windows with one anchor
    form a *stretch*, so a document yields a row for about every ten words, not for every word.
 2. Only a stretch whose anchor occurs in another document can hold a repeat.
-3. A stretch whose words an earlier document has too is repeated as a whole. This settles copies and
-   the insides of passages.
+3. A stretch whose signature an earlier document has too is repeated as a whole. This settles copies
+   and the insides of passages.
 4. Where an anchor has different stretches, as at the ends of a passage, the first of each is
-   compared window by window.
+   compared window by window. Only the texts that have such a stretch are fetched for it.
 
-Words are compared by 128-bit BLAKE2 digests. Each step is a partial aggregate and a join that Spark
-can split, so a passage that a third of all documents share makes neither pairs nor a large task.
+Passages are compared by the symbols that spell them, never word by word. Each step is a partial aggregate and
+a join that Spark can split, so a passage that a third of all documents share makes neither pairs nor a large task.
 """
 
 from __future__ import annotations
@@ -17,7 +17,6 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import partial
-from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -25,43 +24,41 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from askloom.llm.arrays import owners_of, ranges, runs
-from askloom.llm.recompression import window_anchors
+from askloom.llm.arrays import offsets_of, owners_of, ranges, runs
+from askloom.llm.recompression import passage_signatures, window_anchors
 from askloom.llm.tasks import column_type, saved, sliced, valid_text, with_computed
 from askloom.llm.texts import Words
-from askloom.operators.scaling import lookup_join, with_group_values
+from askloom.operators.scaling import likely_matches, lookup_join, with_group_values
 
 WINDOW_WORDS = 50
 
 _DOCUMENT = ["key", "text_hash"]
-_DIGEST = ["digest_high", "digest_low"]
-_SPAN_COLUMNS = "text_hash int, start int, windows int, digest_high long, digest_low long"
+_SIGNATURE = ["signature_high", "signature_low"]
+_SPAN_COLUMNS = "text_hash int, start int, windows int, signature_high long, signature_low long"
 _WORD_AND_SPACE = re.compile(rb"\S+\s*")
 
 
-def _digests(words: Words, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-    digests = b"".join([blake2b(phrase, digest_size=16).digest() for phrase in words.phrases(starts, stops)])
-    return np.frombuffer(digests, np.int64).reshape(-1, 2).T.copy()
+def _word_names(words: Words) -> np.ndarray:
+    numbers, spellings = words.numbered()
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)[numbers]
 
 
 def _span_columns(
-    batch: pa.RecordBatch, owners: np.ndarray, starts: np.ndarray, windows: np.ndarray, digests: np.ndarray
+    batch: pa.RecordBatch, owners: np.ndarray, starts: np.ndarray, windows: np.ndarray, signatures: np.ndarray
 ) -> dict[str, object]:
-    spans = {"start": starts.astype(np.int32), "windows": windows.astype(np.int32), **dict(zip(_DIGEST, digests))}
-    return {name: batch[name].take(owners) for name in _DOCUMENT} | spans
+    spans = {"start": starts.astype(np.int32), "windows": windows.astype(np.int32)}
+    return {name: batch[name].take(owners) for name in _DOCUMENT} | spans | dict(zip(_SIGNATURE, signatures))
 
 
 def _stretches(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in sliced(batches):
         words = Words.of(batch["text"])
-        numbers, spellings = words.numbered()
-        names = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)[numbers]
-        starts, owners = words.windows(window)
+        names, (starts, owners) = _word_names(words), words.windows(window)
         anchors = window_anchors(names, window)[starts]
         firsts, counts = runs(anchors, owners)
         starts, owners = starts[firsts], owners[firsts]
-        digests = _digests(words, starts, starts + counts + window - 1)
-        columns = _span_columns(batch, owners, starts - words.first[owners], counts, digests)
+        signatures = passage_signatures(names, starts, starts + counts + window - 1)
+        columns = _span_columns(batch, owners, starts - words.first[owners], counts, signatures)
         yield pa.record_batch(columns | {"anchor": anchors[firsts]})
 
 
@@ -69,13 +66,16 @@ def _windows(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
     """The windows in each document's `spans`. Equal windows in a row, as in a run of one word, share a row."""
     for batch in sliced(batches):
         words, spans = Words.of(batch["text"]), batch["spans"].flatten()
-        counts = spans.field("windows").to_numpy()
-        starts = ranges(spans.field("start").to_numpy(), counts)
-        owners = owners_of(batch["spans"].value_lengths().to_numpy()).repeat(counts)
-        digests = _digests(words, words.first[owners] + starts, words.first[owners] + starts + window)
-        firsts, counts = runs(*digests, owners, starts - np.arange(len(starts)))
+        starts, counts = (spans.field(name).to_numpy() for name in ("start", "windows"))
+        owners, lengths = owners_of(batch["spans"].value_lengths().to_numpy()), counts + window - 1
+        # Signatures do not depend on the words around, so the spans are parsed end to end without the rest.
+        names = _word_names(words)[ranges(words.first[owners] + starts, lengths)]
+        places = ranges(offsets_of(lengths)[:-1], counts)
+        signatures = passage_signatures(names, places, places + window)
+        starts, owners = ranges(starts, counts), owners.repeat(counts)
+        firsts, counts = runs(*signatures, owners, starts - np.arange(len(starts)))
         yield pa.record_batch(
-            _span_columns(batch, owners[firsts], starts[firsts], counts, digests.take(firsts, axis=1))
+            _span_columns(batch, owners[firsts], starts[firsts], counts, signatures.take(firsts, axis=1))
         )
 
 
@@ -94,14 +94,15 @@ def _repeated_windows(texts: DataFrame, window: int) -> DataFrame:
     first_key, is_later = F.min("key").alias("first_key"), F.col("key") > F.col("first_key")
 
     stretches = saved(texts.mapInArrow(partial(_stretches, window), f"{schema}, anchor long"))
-    shared, varies = (F.min(column) < F.max(column) for column in ("key", "digest_high"))
+    shared, varies = (F.min(column) < F.max(column) for column in ("key", "signature_high"))
     anchors = stretches.groupBy("anchor").agg(shared.alias("shared"), varies.alias("varies"))
     candidates = saved(lookup_join(stretches, anchors.filter("shared").drop("shared"), ["anchor"]).drop("anchor"))
-    judged = saved(with_group_values(candidates, _DIGEST, first_key).drop(*_DIGEST))
+    judged = saved(with_group_values(candidates, _SIGNATURE, first_key).drop(*_SIGNATURE))
 
-    undecided = _by_document(judged.filter(F.col("varies") & ~is_later))
-    windows = saved(lookup_join(texts, undecided, _DOCUMENT).mapInArrow(partial(_windows, window), schema))
-    partly = with_group_values(windows, _DIGEST, first_key).drop(*_DIGEST)
+    undecided = judged.filter(F.col("varies") & ~is_later)
+    fetched = lookup_join(likely_matches(texts, undecided, _DOCUMENT), _by_document(undecided), _DOCUMENT)
+    windows = saved(fetched.mapInArrow(partial(_windows, window), schema))
+    partly = with_group_values(windows, _SIGNATURE, first_key).drop(*_SIGNATURE)
     return saved(_by_document(judged.drop("varies").unionByName(partly).filter(is_later)))
 
 

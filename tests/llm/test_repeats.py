@@ -8,7 +8,7 @@ import pytest
 from askloom.llm.arrays import scrambled
 from askloom.llm.crosschecks import REPEAT_REMOVALS_SQL
 from askloom.llm.jobs import repeat_removals
-from askloom.llm.recompression import window_anchors
+from askloom.llm.recompression import passage_signatures, window_anchors
 from askloom.llm.repeats import remove_repeats
 from tests.llm.support import ODD_TEXTS, as_documents, by_id, numbered, prose, sql_result, words_of, write_corpus
 from tests.support import assert_same_rows, frame
@@ -54,6 +54,33 @@ def test_anchors_of_prose_are_few_and_long():
     assert len(np.unique(anchors)) < len(anchors) / 8 and np.median(anchors.view(np.uint64) >> 58) >= 10
 
 
+def test_windows_that_share_only_stock_phrases_seldom_share_an_anchor():
+    rng = Random(5)
+    phrases = [list(range(start, start + 8)) for start in range(0, 1_600, 8)]
+    texts = [scrambled(np.array(rng.choices(phrases, k=2_000), np.uint64).ravel()) for _ in range(2)]
+    ours, theirs = (set(window_anchors(words, 50).tolist()) for words in texts)
+    assert len(ours & theirs) < len(ours) / 200
+
+
+@pytest.mark.parametrize("alphabet", [1, 2, 3, 1_000])
+def test_signatures_are_equal_just_if_the_passages_are(alphabet):
+    words = sum(patchwork(Random(alphabet), list(range(alphabet)), 60, 150), [])
+    places = [(at, at + size) for size in (1, 2, 3, 7, 50, 51, 120) for at in range(len(words) - size + 1)]
+    signatures = passage_signatures(scrambled(np.array(words, np.uint64)), *np.array(places).T)
+    passages, signatures = [tuple(words[start:stop]) for start, stop in places], list(zip(*signatures.tolist()))
+    assert len(set(passages)) == len(set(signatures)) == len(set(zip(passages, signatures))) < len(places)
+
+
+def test_a_signature_covers_every_word_of_a_long_passage():
+    passage, changed = np.tile(np.arange(3, dtype=np.uint64), 20_000), [0, 1, 29_999, 59_998, 59_999]
+    versions = np.tile(passage, (len(changed) + 2, 1))
+    versions[np.arange(len(changed)), changed] = 7
+    starts = np.arange(len(versions)) * len(passage)
+    signatures = list(zip(*passage_signatures(scrambled(versions.ravel()), starts, starts + len(passage)).tolist()))
+    assert signatures[-1] == signatures[-2] and len(set(signatures)) == len(changed) + 1
+    assert passage_signatures(passage[:0], starts[:0], starts[:0]).shape == (2, 0)
+
+
 @pytest.mark.parametrize(("window", "alphabet"), [(50, 500), (6, 3)])
 def test_the_same_words_go_as_by_looking_up_every_window(spark, window, alphabet):
     rng = Random(window)
