@@ -81,7 +81,7 @@ class Symbols(NamedTuple):
 
 
 def _run_names(names: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    return scrambled(names + scrambled(sizes.astype(np.uint64)))
+    return scrambled(names * np.uint64(5) + scrambled(sizes.astype(np.uint64)))
 
 
 def _pair_names(lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
