@@ -20,7 +20,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from askloom.llm.arrays import owners_of, runs, scrambled
+from askloom.llm.arrays import runs, scrambled
 
 # Naming runs widens every context, and runs are rare in prose, so it is done before every third pairing only.
 _ROUNDS_PER_RUN_ROUND = 4
@@ -38,6 +38,12 @@ class Round(NamedTuple):
     sizes: np.ndarray
     is_left: np.ndarray | None = None
 
+    def parents(self) -> np.ndarray:
+        """For each old symbol, the place of the new one that stands for it."""
+        opens = np.zeros(len(self.old), np.int64)
+        opens[self.firsts[1:]] = 1
+        return opens.cumsum(out=opens)
+
     def deciders(self) -> tuple[np.ndarray, np.ndarray]:
         """The first and last old symbol that each new one depends on.
 
@@ -56,28 +62,19 @@ class Round(NamedTuple):
         head_stop = np.minimum(self.firsts.take(first_run) + self.sizes.take(first_run), stops)
         return head_stop - starts, stops - np.maximum(self.firsts.take(last_run), head_stop)
 
+    def end_names(self, ends: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """One name for each loose end, which is so many times the old symbol at that place; 0 for none."""
+        names = self.old.take(ends)
+        return names * sizes if self.is_left is not None else _run_names(names, sizes) * (sizes > 0)
+
 
 class Symbols(NamedTuple):
-    """The extents of a sequence of symbols, in words. A context's name covers all symbols that brought one about."""
+    """Some symbols. Lengths and places count words."""
 
+    name: np.ndarray
     length: np.ndarray
     context_start: np.ndarray
     context_stop: np.ndarray
-    context_name: np.ndarray
-
-    def take(self, chosen: np.ndarray) -> Symbols:
-        return Symbols(*(column.take(chosen) for column in self))
-
-    def after(self, step: Round, window: int) -> Symbols:
-        """What a round makes of them. Beyond each end lies an unknown neighbour that no window can hold."""
-        first, last = step.deciders()
-        around = [self.context_name.take(decider, mode="clip") for decider in (first, last)]
-        return Symbols(
-            np.diff(self.length.cumsum().take(step.firsts + step.sizes - 1), prepend=0),
-            np.append(self.context_start[0] - window, self.context_start).take(first + 1),
-            np.append(self.context_stop, self.context_stop[-1] + window).take(last),
-            _pair_names(around[0], around[1] + step.new),
-        )
 
 
 def _run_names(names: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -114,25 +111,33 @@ def _rounds(names: np.ndarray) -> Iterator[Round]:
         names = step.new
 
 
-def _all_symbols(words: np.ndarray, window: int) -> Iterator[Symbols]:
-    """The words, and the symbols that each round makes until hardly any would fit in a window."""
-    places = np.arange(len(words))
-    yield (symbols := Symbols(np.ones(len(words), np.int64), places, places + 1, words))
+def _fitting_symbols(words: np.ndarray, window: int) -> Iterator[Symbols]:
+    """The words, and the symbols that each round makes whose context fits in a window."""
+    bounds = np.arange(len(words) + 1)
+    starts, stops = bounds[:-1], bounds[1:]
+    yield Symbols(words, stops - starts, starts, stops)
     for step in islice(_rounds(words), _ROUNDS_PER_DOUBLING * (window.bit_length() - 1) + 1):
-        symbols = symbols.after(step, window)
-        yield symbols.take(np.flatnonzero(step.sizes > 1))
+        first, last = step.deciders()
+        # Beyond each end lies an unknown neighbour that no window can hold.
+        starts = np.append(starts[0] - window, starts).take(first + 1)
+        stops = np.append(stops, stops[-1] + window).take(last)
+        bounds = np.append(bounds.take(step.firsts), len(words))
+        made = np.flatnonzero((step.sizes > 1) & (stops - starts <= window))
+        yield Symbols(step.new.take(made), np.diff(bounds).take(made), starts.take(made), stops.take(made))
 
 
 def _best_per_window(words: np.ndarray, window: int) -> np.ndarray:
     """A symbol bids for the range of windows that hold its context, as two ranges of a power of two."""
     n_windows = len(words) - window + 1
     bids = np.zeros((window.bit_length(), n_windows), np.uint64)
-    level_of = np.array([max(count.bit_length() - 1, 0) for count in range(window + 1)])
-    for symbols in _all_symbols(words, window):
-        symbols = symbols.take(np.flatnonzero(symbols.context_stop - symbols.context_start <= window))
+    level_of = np.array([max(size.bit_length() - 1, 0) for size in range(window + 1)])
+    sums = np.append(np.uint64(0), words.cumsum())
+    for symbols in _fitting_symbols(words, window):
+        # Adding the context's words keeps a stock phrase from being one anchor wherever it stands.
+        name = symbols.name + sums.take(symbols.context_stop) - sums.take(symbols.context_start)
         first, stop = np.maximum(symbols.context_stop - window, 0), np.minimum(symbols.context_start + 1, n_windows)
         rank = np.minimum(symbols.length, (1 << _LENGTH_BITS) - 1).astype(np.uint64)
-        bid, level = rank << 64 - _LENGTH_BITS | symbols.context_name >> _LENGTH_BITS, level_of.take(stop - first)
+        bid, level = rank << 64 - _LENGTH_BITS | name >> _LENGTH_BITS, level_of.take(stop - first)
         for start in (first, stop - (1 << level)):
             np.maximum.at(bids.ravel(), level * n_windows + start, bid)
     for level in range(len(bids) - 1, 0, -1):
@@ -143,7 +148,7 @@ def _best_per_window(words: np.ndarray, window: int) -> np.ndarray:
 
 
 def window_anchors(words: np.ndarray, window: int) -> np.ndarray:
-    """The anchor of every `window` consecutive words, given as 64-bit names: its length, then its context's name."""
+    """The anchor of every `window` consecutive words, given as 64-bit names: its length, then its name."""
     starts = range(0, len(words) - window + 1, _WINDOWS_AT_ONCE)
     blocks = [_best_per_window(words[start : start + _WINDOWS_AT_ONCE + window - 1], window) for start in starts]
     return np.concatenate([np.zeros(0, np.uint64), *blocks]).view(np.int64)
@@ -158,13 +163,12 @@ def passage_signatures(words: np.ndarray, starts: np.ndarray, stops: np.ndarray)
     so_far = scrambled(np.arange(2, dtype=np.uint64))[:, None]
     while len(passages):
         step = next(rounds)
-        parents = owners_of(step.sizes)
+        parents = step.parents()
         heads, tails = step.loose_ends(parents, starts, stops)
-        for end, shed in ((starts, heads), (stops - 1, tails)):
-            so_far = scrambled(so_far + _run_names(step.old.take(end), shed) * (shed > 0))
+        so_far = scrambled(so_far + _pair_names(step.end_names(starts, heads), step.end_names(stops - 1, tails)))
         starts, stops = starts + heads, stops - tails
-        spent, lasting = np.flatnonzero(starts == stops), np.flatnonzero(starts < stops)
-        signatures[:, passages.take(spent)] = so_far.take(spent, axis=1)
-        passages, so_far = passages.take(lasting), so_far.take(lasting, axis=1)
-        starts, stops = parents.take(starts.take(lasting)), parents.take(stops.take(lasting) - 1) + 1
+        if len(spent := np.flatnonzero(starts == stops)):
+            signatures[:, passages.take(spent)], lasting = so_far.take(spent, axis=1), np.flatnonzero(starts < stops)
+            passages, starts, stops, so_far = (part.take(lasting, -1) for part in (passages, starts, stops, so_far))
+        starts, stops = parents.take(starts), parents.take(stops - 1) + 1
     return signatures.view(np.int64)
