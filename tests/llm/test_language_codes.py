@@ -43,6 +43,20 @@ def test_many_languages_get_short_codewords_that_stay_far_apart(n_languages):
     assert (np.abs(words.sum(axis=0)) < n_languages).all()
 
 
+def test_a_hundred_and_fifty_languages_are_told_apart_by_a_small_model(spark):
+    # The languages are made up for the test: each has its own words, of its own syllables.
+    rng, rows = Random(150), []
+    for number in range(150):
+        syllables = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(2, 3))) for _ in range(30)]
+        vocabulary = ["".join(rng.choices(syllables, k=rng.randint(1, 3))) for _ in range(200)]
+        rows += [(f"l{number}", " ".join(rng.choices(vocabulary, k=120)), copy < 2) for copy in range(10)]
+    docs = spark.createDataFrame(rows, "lang string, text string, held_out boolean")
+    code = fit_language_code(docs.filter("NOT held_out"))
+    right = identify_language(docs.filter("held_out"), code).filter("lang_pred = lang")
+    assert len(code.languages) == 150 and code.evidence.nbytes < 48 << 20
+    assert right.filter("NOT ambiguous").count() >= 0.98 * 300
+
+
 def test_scores_are_those_of_a_plain_classifier_and_decoder(spark):
     def ngrams(text):
         return Counter(f" {text} "[at : at + size] for size in range(1, 5) for at in range(len(text) + 3 - size))
