@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from askloom.folders import finished_subfolders
 from askloom.session import no_rows
+from askloom.sinks.ranges import RANGE_SCHEMA, file_name, files_in_range, key_ranges
 from askloom.sinks.tables import select_buckets, select_survey, survey_writer
 
 _FEW_FILES = 2_000
@@ -38,6 +39,8 @@ class BatchedTable:
     are written out as one. An older folder joins in only when the newer ones hold as many batches, so
     a row is rewritten a few times however long the table grows. One job at a time may write to a table,
     so its folders are listed only once; to see what another job has added since, open it anew.
+
+    A table that is `ranged_by` a text column keeps the `key_ranges` of its files in the folder `<path>-ranges`.
     """
 
     spark: SparkSession
@@ -46,6 +49,7 @@ class BatchedTable:
     merge: Callable[[DataFrame], DataFrame] | None = None
     rewrite_every: int = 16
     by_survey: bool = False
+    ranged_by: str | None = None
 
     def has(self, batch: str) -> bool:
         """Whether a batch of this name is in the table."""
@@ -90,12 +94,13 @@ class BatchedTable:
 
         A first pass reads only the columns that `pick` looks at. Whole rows are then read only from
         the files in which it found any, or from all files if those are too many to list. Of a
-        table `by_survey`, only the folders that can hold the given `surveys` are looked at.
+        table `by_survey`, only the folders that can hold the given `surveys` are looked at. If it is
+        `ranged_by` a column, `surveys` has that too, and only the `files_in_range` are opened.
         """
         live, file = _live(self._parts(before)), F.col("_metadata.file_path")
         if not live:
             return self._scan([])
-        stored = self._files(live) if surveys is None else select_buckets(self._files(live), surveys)
+        stored = self._files(live) if surveys is None else self._files_for(live, surveys)
         hits = pick(stored.select("*", file.alias("_file"))).select("_file").distinct()
         files = [row[0] for row in hits.take(_FEW_FILES + 1)]
         if not files:
@@ -115,7 +120,8 @@ class BatchedTable:
         """The folders that a rewrite has made needless, even for repeating the last batch. They may be deleted."""
         parts = self._parts()
         needed = _live(parts[:-1]) + parts[-1:]
-        return [part.path for part in parts if part not in needed]
+        needless = [part for part in parts if part not in needed]
+        return [part.path for part in needless + (self._ranges_of(needless) if self.ranged_by else [])]
 
     def last_batch(self) -> str | None:
         """The name of the batch that was added last."""
@@ -157,6 +163,25 @@ class BatchedTable:
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*(part.path for part in parts))
 
+    @cached_property
+    def _ranges(self) -> BatchedTable:
+        return BatchedTable(self.spark, f"{self.path}-ranges", RANGE_SCHEMA)
+
+    def _ranges_of(self, parts: list[_Part]) -> list[_Part]:
+        batches = {part.batch for part in parts}
+        return [ranges for ranges in self._ranges._parts() if ranges.batch in batches]
+
+    def _files_for(self, parts: list[_Part], wanted: DataFrame) -> DataFrame:
+        """A part's ranges are written when it is first searched, so a stop can never leave them out of step."""
+        if self.ranged_by:
+            for part in parts:
+                if not self._ranges.has(part.batch):
+                    self._ranges.add(part.batch, key_ranges(self._files([part]), self.ranged_by))
+            files = files_in_range(self._ranges._scan(self._ranges_of(parts)), wanted, self.ranged_by)
+            if len(names := [row[0] for row in files.take(_FEW_FILES + 1)]) <= _FEW_FILES:
+                return self._files(parts).filter(file_name().isin(names))
+        return select_buckets(self._files(parts), wanted)
+
     def _scan(self, parts: list[_Part], survey_id: str | None = None) -> DataFrame:
         if not parts:
             return no_rows(self.spark, self.schema)

@@ -102,7 +102,8 @@ def _before_and_after(before: DataFrame, after: DataFrame) -> DataFrame:
 def _affected_takes(takes: BatchedTable, batch: str, arrived: DataFrame, records: DataFrame) -> DataFrame:
     """The stored takes whose answers a batch may change: those retaken, and all under new import ids.
 
-    Stored ids are scanned against a Bloom filter of the batch, so that however many there are, few are shuffled.
+    Only files whose ids lie in the batch's range for one of its surveys are opened. Their ids are scanned against
+    a Bloom filter of the batch, so that however many there are, few are shuffled.
     """
     remapped = records.filter(F.col("record_no") == IMPORT_RECORD).select("SurveyID").distinct()
 
@@ -113,7 +114,8 @@ def _affected_takes(takes: BatchedTable, batch: str, arrived: DataFrame, records
         )
         return retaken.union(of_remapped)
 
-    return _last_takes(takes.find(affected, before=batch, surveys=records))
+    touched = arrived.select(_RESPONSE).unionByName(remapped, allowMissingColumns=True)
+    return _last_takes(takes.find(affected, before=batch, surveys=touched))
 
 
 def _closed_answers(responses: DataFrame, headers: DataFrame) -> DataFrame:
@@ -133,7 +135,7 @@ def tally_answers(stream: DataFrame, work_dir: str) -> DataFrame:
     """
     spark = stream.sparkSession
     intake = RecordIntake(spark, work_dir)
-    takes = BatchedTable(spark, f"{work_dir}/takes", _TAKE, _last_takes, by_survey=True)
+    takes = BatchedTable(spark, f"{work_dir}/takes", _TAKE, _last_takes, by_survey=True, ranged_by="ResponseID")
     tallies = BatchedTable(spark, f"{work_dir}/tallies", _TALLY, _sum_tallies)
 
     def handle(records: DataFrame, batch: str) -> None:
