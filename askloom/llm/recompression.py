@@ -10,6 +10,7 @@ whose context lies within the window. It depends on nothing else, so equal windo
 Anchors reveal repeats, and *signatures* verify them. Before each round, a passage sheds the symbols at its
 ends that could merge with a neighbour outside (the popped sequence of I, 2017). The few symbols shed
 spell the whole passage and do not depend on what surrounds it, so passages are equal just if those are.
+Names have 64 bits and signatures 128; only a collision of these could make different passages equal.
 """
 
 from __future__ import annotations
