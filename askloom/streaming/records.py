@@ -51,7 +51,8 @@ class RecordIntake:
         """
         self.headers.add(batch, records.filter(is_header()).dropna(subset="cells"))
         is_name_record = F.col("record_no") == NAME_RECORD
-        wanted = self.headers.read(merged=False).filter(is_name_record).join(records.select(_EXPORT).distinct(), _EXPORT)
+        name_records = self.headers.read(merged=False).filter(is_name_record)
+        wanted = name_records.join(records.select(_EXPORT).distinct(), _EXPORT)
         named = wanted.withColumn("names", column_names(F.col("cells")))
         positions = named.select(*_EXPORT, *(position_of("names", name).alias(name) for name in columns))
         known = materialize_table(positions.distinct())
