@@ -89,6 +89,23 @@ def with_passages(messages: DataFrame) -> DataFrame:
     return messages.withColumn("blocks", _blocks(F.col("text"))).withColumn("passages", found)
 
 
+def _stand_ins(passages: Column, depth: Column) -> Column:
+    """Passages for messages without words of their own, which are known only by what they quote, and how deep.
+
+    `depth` is the shallowest level quoted. A wordless message writes one stand-in, and a message whose
+    quote has no words at level 1 quotes one.
+    """
+    quoted = F.filter(passages, lambda passage: passage["level"] == depth)
+    chars = F.aggregate(quoted["chars"], F.lit(0), lambda total, more: total + more).alias("chars")
+
+    def stand_in(level: int) -> Column:
+        passage = F.xxhash64(quoted["passage"], depth - level).alias("passage")
+        return F.struct(F.get(quoted, 0)["block"].alias("block"), F.lit(level).alias("level"), passage, chars)
+
+    is_wordless = (depth > 0) & ~F.array_contains(passages["level"], 0)
+    return F.array_compact(F.array(F.when(is_wordless, stand_in(0)), F.when(depth > 1, stand_in(1))))
+
+
 def _one_per_id(messages: DataFrame) -> DataFrame:
     """Ids are seldom repeated, so they are counted before any text is shuffled to drop a repeat."""
     if messages.groupBy("id").count().filter("count > 1").isEmpty():
@@ -118,7 +135,9 @@ def _latest_writers(uses: DataFrame, passages: DataFrame) -> DataFrame:
 
 def _traced_quotes(messages: DataFrame) -> DataFrame:
     """The quoted passages that a `parent` wrote, an earlier message of the same topic."""
-    passages = messages.select("message", "topic", F.inline("passages"))
+    measured = messages.withColumn("depth", F.array_min(F.array_remove("passages.level", 0)))
+    stand_ins = _stand_ins(F.col("passages"), F.col("depth"))
+    passages = measured.select("message", "topic", F.inline(F.concat("passages", stand_ins)))
     passages = passages.withColumn("passage", F.xxhash64("topic", "passage", "chars")).drop("topic")
     writers = passages.filter("level = 0").groupBy("passage").agg(
         F.min("message").alias("parent"), (F.min("message") != F.max("message")).alias("is_contested")
@@ -190,6 +209,8 @@ def link_quotations(
     must be quoted for `min_quoted_chars` letters and digits, and be of the same `topic` if that names a
     column. A parent's first reply continues its conversation and each further reply starts a new one.
     Where several messages wrote the same words, the deeper quotes and then the time tell which is meant.
+    A message without words of its own, such as a bare forward, is recognised by what it quotes. One that
+    neither says nor quotes anything cannot be quoted, and is a conversation by itself.
 
     Messages are ordered by `sent`, nulls first, and then by key. Of rows with one key, the first by
     `sent`, role, own text, topic and passages counts; a null key is a key like any other, but is never

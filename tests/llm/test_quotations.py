@@ -91,6 +91,22 @@ def test_letterless_repeated_and_marked_up_turns_come_back_whole_and_in_order(sp
     assert_same_rows(found, [(f"{name}0", *turn) for name, turns in chats.items() for turn in enumerate(turns)])
 
 
+def test_turns_without_words_keep_their_place_by_what_they_quote(spark):
+    chats = {
+        "a": ["See the photo.", "", "A fine bowl.", " \n", "", "Is anyone there?", ""],
+        "b": ["Again.", "", "Again.", "", "Enough."],
+    }
+    messages = [("blank", 0, "user", None, None), ("lost", 9, "user", "> > Enough.\nIts parent was lost.", None)]
+    for name, turns in chats.items():
+        text = ""
+        for turn, own in enumerate(turns):
+            text = textwrap.indent(text, "> ", bool) + "\n\n" + own
+            messages.append((f"{name}{turn}", turn, "user", text, None))
+    expected = [(f"{name}0", turn, own.strip()) for name, turns in chats.items() for turn, own in enumerate(turns)]
+    found = link_quotations(frame(spark, messages, MESSAGES)).select("conversation_id", "turn", "text")
+    assert_same_rows(found, [*expected, ("blank", 0, ""), ("b0", 5, "Its parent was lost.")])
+
+
 def test_a_passage_that_everyone_writes_leads_to_its_latest_writer(spark):
     messages = [(at, at, "user", "> Thanks!\nWelcome." if at % 2 else "Thanks!") for at in range(2_000)]
     with settings_for_now(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
