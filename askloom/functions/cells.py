@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,9 +24,15 @@ _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = r"[0-9]{2}:[0-9]{2}:[0-9]{2}"
 
 
+@cache
+def marker_literals(*markers: str) -> tuple[Column, ...]:
+    """Missing-value markers as columns, which all plans share."""
+    return tuple(map(F.lit, markers))
+
+
 def present(cell: Column, markers: Sequence[str] = MISSING_MARKERS) -> Column:
     """The cell, or null if it is one of the missing-value markers."""
-    return F.when(~cell.isin(*markers), cell)
+    return F.when(~cell.isin(*marker_literals(*markers)), cell)
 
 
 def _is_number(text: Column, pattern: str) -> Column:

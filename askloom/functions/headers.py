@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,6 +35,12 @@ def column_names(cells: Column) -> Column:
     return F.when(F.size(F.array_distinct(names)) == F.size(cells), names).otherwise(renamed)
 
 
+@cache
+def record_names() -> Column:
+    """The `column_names` of a record's `cells` if it is the name record; null for others, unless told `otherwise`."""
+    return F.when(F.col("record_no") == NAME_RECORD, column_names(F.col("cells")))
+
+
 def import_id(cell: Column) -> Column:
     """The `ImportId` string of a header cell, which is JSON in either kind of quotes; else null."""
     text = F.replace(cell, F.lit("'"), F.lit('"'))

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from askloom.functions.cells import export_time
+from askloom.functions.cells import export_time, marker_literals
 from askloom.operators.exports import Exports, is_response, layouts, own_export, shard_of
 from askloom.operators.scaling import lookup_join
 from askloom.session import materialize_measured
@@ -56,18 +56,18 @@ def _summaries(exports: Exports) -> DataFrame:
     places = F.explode(F.lit(sorted(exports.id_positions)).cast("array<int>"))
     times = {f"time_{at}": export_time(F.get("cells", at)) for at in exports.time_positions}
     cells = exports.records.filter(is_response()).withColumns(times | {"at": places})
-    cell, groups = F.get("cells", "at"), [*export, "at"]
+    groups = [*export, "at"]
     if exports.has_large_surveys:
         large = exports.headers.filter("shards > 1").select(*exports.keys, "shards")
         cells = cells.join(F.broadcast(large), list(exports.keys), "left")
-        groups.append(shard_of(cell, F.col("shards")).alias("shard"))
+        groups.append(shard_of(F.get("cells", "at"), F.col("shards")).alias("shard"))
     listed = min(math.ceil(exports.large_above / FLOOD_TAKES), _MOST_COUNTERS // _COUNTERS_PER_FLOOD)
-    frequent = F.call_function("approx_top_k", cell, F.lit(listed), F.lit(listed * _COUNTERS_PER_FLOOD))
-    earliest = F.map_from_arrays(F.lit(list(exports.time_positions)), F.array(*map(F.min, times))).alias("earliest")
-    return cells.groupBy(*groups).agg(
-        F.filter(frequent, lambda entry: entry["count"] > FLOOD_TAKES)["item"].alias("frequent"),
-        *([earliest] if times else []),
-    )
+    frequent = f"approx_top_k(get(cells, at), {listed}, {listed * _COUNTERS_PER_FLOOD})"
+    summary = [f"filter({frequent}, entry -> entry.count > {FLOOD_TAKES}).item AS frequent"]
+    if times:
+        earliest = ", ".join(f"{at}, min(time_{at})" for at in exports.time_positions)
+        summary.append(f"map({earliest}) AS earliest")
+    return cells.groupBy(*groups).agg(*map(F.expr, summary))
 
 
 def take_census(exports: Exports) -> Census:
@@ -80,7 +80,8 @@ def take_census(exports: Exports) -> Census:
     if "cutoff" in summaries.columns:
         earliest = F.col("earliest")[own_export("label_time_at", "code_time_at")] if exports.time_positions else None
         counts &= F.col("cutoff") >= earliest
-    floods = F.array_except(F.array_compact("frequent"), F.lit(list(exports.missing_markers)).cast("array<string>"))
+    markers = F.array(*marker_literals(*exports.missing_markers)).cast("array<string>")
+    floods = F.array_except(F.array_compact("frequent"), markers)
     filled = summaries.filter(counts).select(*exports.keys, "use_labels", floods.alias("floods"))
     filled, measured = materialize_measured(filled, floods=F.sum(F.size("floods")))
     return Census(filled, exports.keys, measured["floods"] or 0)

@@ -31,9 +31,9 @@ from askloom.functions.headers import (
     ID_COLUMN,
     IMPORT_RECORD,
     NAME_RECORD,
-    column_names,
     import_id,
     position_of,
+    record_names,
 )
 from askloom.session import materialize_measured
 
@@ -99,6 +99,12 @@ def own_export(for_labels: str, for_codes: str) -> Column:
     return F.when(F.col("use_labels"), F.col(for_labels)).otherwise(F.col(for_codes))
 
 
+@cache
+def _header_as_read() -> Column:
+    import_ids = F.when(F.col("use_labels"), F.transform("cells", import_id))
+    return record_names().otherwise(import_ids).alias("header")
+
+
 @cache
 def _header_aggregates() -> tuple[Column, ...]:
     labels = F.col("use_labels")
@@ -107,29 +113,35 @@ def _header_aggregates() -> tuple[Column, ...]:
         return F.first(F.when(export & (F.col("record_no") == record_no), F.col("header")), ignorenulls=True)
 
     return (
-        column_names(header(labels, NAME_RECORD)).alias("label_names"),
-        column_names(header(~labels, NAME_RECORD)).alias("code_names"),
-        F.transform(header(labels, IMPORT_RECORD), import_id).alias("import_ids"),
+        header(labels, NAME_RECORD).alias("label_names"),
+        header(~labels, NAME_RECORD).alias("code_names"),
+        header(labels, IMPORT_RECORD).alias("import_ids"),
         F.sum(F.when(labels, F.col("count"))).alias("label_responses"),
         F.sum(F.when(~labels, F.col("count"))).alias("code_responses"),
     )
 
 
+@cache
+def _positions(what: str, column: str) -> dict[str, Column]:
+    """The place at which either export has a column."""
+    return {f"{export}_{what}_at": position_of(f"{export}_names", column) for export in ("label", "code")}
+
+
 def export_headers(records: DataFrame, keys: Sequence[str] = ("SurveyID",)) -> DataFrame:
     """One row per survey: the names, id position and number of responses of either export.
 
-    `import_ids` come from the labels export. Cells are read for header records only. Responses are
-    counted by their numbers alone; the count is null for an export that has no records at all.
+    `import_ids` come from the labels export. Cells are read for header records only, and are parsed as they
+    are scanned, so that just names and ids are shuffled. Responses are counted by their numbers alone; the
+    count is null for an export that has no records at all.
     """
     export = [*keys, "use_labels"]
-    counts = records.groupBy(*export).agg(F.count_if(F.col("record_no") >= FIRST_RESPONSE).alias("count"))
-    headers = records.filter(is_header()).select(*export, "record_no", F.col("cells").alias("header"))
+    counts = records.groupBy(*export).agg(F.expr(f"count_if(record_no >= {FIRST_RESPONSE}) AS count"))
+    headers = records.filter(is_header()).select(*export, "record_no", _header_as_read())
     gathered = headers.unionByName(counts, allowMissingColumns=True).groupBy(*keys).agg(*_header_aggregates())
-    return gathered.withColumns(
-        {"label_id_at": position_of("label_names", ID_COLUMN), "code_id_at": position_of("code_names", ID_COLUMN)}
-    )
+    return gathered.withColumns(_positions("id", ID_COLUMN))
 
 
+@cache
 def _positions_used(what: str) -> dict[str, Column]:
     """The places at which exports have a column. There are no more of them than the widest has columns."""
     return {export: F.collect_set(f"{export}_{what}_at") for export in ("label", "code")}
@@ -171,20 +183,19 @@ def response_cutoff(exports: Exports, cutoff: datetime | DataFrame, column: str
         limited = exports.headers.join(cutoff.select(*exports.keys, "cutoff"), list(exports.keys))
     else:
         limited = exports.headers.withColumn("cutoff", utc_time(cutoff))
-    positions = {f"{export}_time_at": position_of(f"{export}_names", column) for export in ("label", "code")}
-    headers, used = materialize_measured(limited.withColumns(positions), **_positions_used("time"))
+    headers, used = materialize_measured(limited.withColumns(_positions("time", column)), **_positions_used("time"))
     return replace(exports, headers=headers, time_positions=frozenset().union(*used.values()))
 
 
 def unusable_exports(exports: Exports) -> DataFrame:
     """The exports that cannot be read, with the `reason` and the number of `responses` that this costs."""
 
-    def verdict(export: str) -> Column:
-        reason = F.when(F.isnull(f"{export}_names"), "no_names").when(F.isnull(f"{export}_id_at"), "no_id")
-        use_labels = F.lit(export == "label").alias("use_labels")
-        return F.struct(use_labels, reason.alias("reason"), F.col(f"{export}_responses").alias("responses"))
+    def verdict(export: str) -> str:
+        reason = f"CASE WHEN {export}_names IS NULL THEN 'no_names' WHEN {export}_id_at IS NULL THEN 'no_id' END"
+        return f"struct({export == 'label'} AS use_labels, {reason} AS reason, {export}_responses AS responses)"
 
-    return exports.headers.select(*exports.keys, F.inline(F.array(verdict("label"), verdict("code")))).dropna()
+    verdicts = F.expr(f"inline(array({verdict('label')}, {verdict('code')}))")
+    return exports.headers.select(*exports.keys, verdicts).dropna()
 
 
 @cache
@@ -220,8 +231,8 @@ def header_columns(headers: DataFrame, carried: Sequence[str]) -> DataFrame:
     `column_no` is its position in the labels export. `label_at` and `code_at` say where its cells
     lie in either export's records, and are null where that export gives it none.
     """
-    names = F.array_union(F.coalesce("label_names", F.array()), F.coalesce("code_names", F.array()))
-    columns = headers.select("*", F.posexplode(names).alias("position", "QRecode"))
+    names = "array_union(coalesce(label_names, array()), coalesce(code_names, array()))"
+    columns = headers.selectExpr("*", f"posexplode({names}) AS (position, QRecode)")
     return with_column_keys(columns.select(*carried, *_column_places()))
 
 
@@ -238,7 +249,7 @@ def export_column_map(records: DataFrame) -> DataFrame:
 
 def per_shard(lookup: DataFrame) -> DataFrame:
     """Copy each row of a per-survey table, which must have `shards`, to all shards of its survey."""
-    return lookup.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1))).drop("shards")
+    return lookup.withColumn("shard", F.expr("explode(sequence(0, shards - 1))")).drop("shards")
 
 
 def join_shards(
@@ -256,8 +267,8 @@ def response_id(exports: Exports) -> Column:
 def layouts(exports: Exports) -> DataFrame:
     """The little that is needed of a survey's headers to place and choose its records."""
     cutoff = [name for name in ("cutoff", "label_time_at", "code_time_at") if name in exports.headers.columns]
-    width = F.array_size("code_names").alias("code_columns")
-    return exports.headers.select(*exports.keys, "shards", "label_id_at", "code_id_at", width, *cutoff)
+    width = "array_size(code_names) AS code_columns"
+    return exports.headers.selectExpr(*exports.keys, "shards", "label_id_at", "code_id_at", width, *cutoff)
 
 
 def in_time(records: DataFrame) -> DataFrame:
@@ -304,12 +315,12 @@ def export_body(exports: Exports, last_takes_only: bool = False) -> DataFrame:
     and so may earlier takes even where `last_takes_only` allows them to be dropped.
     """
     keys, record = list(exports.keys), ["use_labels", "record_no", "cells"]
-    sharded = _assign_shards(exports, exports.records.filter(is_response()).select(*keys, *record), last_takes_only)
+    sharded = _assign_shards(exports, exports.records.filter(is_response()).selectExpr(*keys, *record), last_takes_only)
     return (
         in_time(join_shards(exports, sharded, layouts(exports), strategy="shuffle_hash"))
         .filter(own_export("label_id_at", "code_id_at").isNotNull())
-        .withColumns({"ResponseID": response_id(exports), "has_cells": F.expr("use_labels or code_columns > 1")})
-        .select(*keys, "shard", *record, "ResponseID", "has_cells")
+        .withColumn("ResponseID", response_id(exports))
+        .selectExpr(*keys, "shard", *record, "ResponseID", "use_labels OR code_columns > 1 AS has_cells")
     )
 
 

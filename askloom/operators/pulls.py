@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from askloom.functions.cells import present
-from askloom.functions.headers import NAME_RECORD, column_names, position_of
+from askloom.functions.headers import position_of, record_names
 from askloom.operators.exports import Exports, export_columns, final_responses, join_shards, open_exports, utc_time
 from askloom.operators.responses import answers_of
 from askloom.operators.scaling import count_copies, lookup_join, spread, with_group_values, with_previous
@@ -39,9 +39,7 @@ _PULLS_PER_PERIOD = 1 << 16
 
 @cache
 def _cells_as_read() -> Column:
-    cells = F.col("cells")
-    values = F.transform(cells, lambda cell: present(cell))
-    return F.when(F.col("record_no") == NAME_RECORD, column_names(cells)).otherwise(values).alias("cells")
+    return record_names().otherwise(F.transform("cells", lambda cell: present(cell))).alias("cells")
 
 
 def archive_records(archives: DataFrame) -> DataFrame:

@@ -94,14 +94,12 @@ def column_map_join(exports: Exports, census: Census, carried: Sequence[str] = (
     still shows its columns.
     """
     keys = list(exports.keys)
-    cells = code_label_join(exports, census, carried).select(*keys[1:], *LONG_COLUMNS, *carried)
-    sides = F.max("use_labels").alias("has_labels"), (~F.min("use_labels")).alias("has_codes")
+    cells = code_label_join(exports, census, carried).selectExpr(*keys[1:], *LONG_COLUMNS, *carried)
+    sides = F.expr("any(use_labels) AS has_labels"), F.expr("NOT every(use_labels) AS has_codes")
     filled = exports.headers.join(census.filled.groupBy(*keys).agg(*sides), keys, "left")
     unanswered = header_columns(filled.filter("has_labels IS NOT TRUE"), [*keys, *carried, "has_codes"])
-    empty = unanswered.filter("code_at IS NULL OR has_codes IS NOT TRUE")
-    placeholders = empty.dropna(subset="label_at").select(
-        *keys, *carried, "QRecode", "QID", F.col("column_key").alias("CQID")
-    )
+    empty = unanswered.filter("label_at IS NOT NULL AND (code_at IS NULL OR has_codes IS NOT TRUE)")
+    placeholders = empty.selectExpr(*keys, *carried, "QRecode", "QID", "column_key AS CQID")
     return cells.unionByName(placeholders, allowMissingColumns=True)
 
 

@@ -58,8 +58,8 @@ def _pairs_in_shards(exports: Exports, columns: DataFrame) -> DataFrame:
     gathered, gives_cell = _take_rules()
     takes = export_body(exports).groupBy(*exports.keys, "shard", "ResponseID", anonymous_record()).agg(*gathered)
     for side, others in (("labels", ["codes"]), ("codes", ["labels_take", "labels"])):
-        numbered = F.posexplode_outer(side).alias(f"{side}_take", side)
-        takes = takes.select(*exports.keys, "shard", "ResponseID", *others, numbered)
+        numbered = f"posexplode_outer({side}) AS ({side}_take, {side})"
+        takes = takes.selectExpr(*exports.keys, "shard", "ResponseID", *others, numbered)
     return join_shards(exports, takes, columns).filter(gives_cell).drop("shard", "labels_take", "codes_take")
 
 

@@ -19,6 +19,7 @@ from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from askloom.functions.headers import FIRST_RESPONSE, ID_COLUMN, OTHER_ID_COLUMN
 from askloom.operators.scaling import spread, without_copies
@@ -146,7 +147,7 @@ def _unpack(batches: Iterator[pa.RecordBatch], inspected: bool) -> Iterator[pa.R
 
 
 def _needed(archives: DataFrame) -> DataFrame:
-    return archives.select(*ARCHIVE_KEYS, *(["place"] if "place" in archives.columns else []), "zip_bytes")
+    return archives.selectExpr(*ARCHIVE_KEYS, *(["place"] if "place" in archives.columns else []), "zip_bytes")
 
 
 def inspect_archives(archives: DataFrame, count_responses: bool = False) -> DataFrame:
@@ -174,8 +175,8 @@ def unpack_archives(archives: DataFrame, inspected: bool = False) -> DataFrame:
     An archive that yields no UTF-8 text gives no rows; that takes a pass of its own, unless the archives
     were `inspected` and found sound.
     """
-    schema = f"{ARCHIVE_KEY_SCHEMA}, record_no bigint, cells array<string>"
-    return archives.select(*ARCHIVE_KEYS, "zip_bytes").mapInArrow(partial(_unpack, inspected=inspected), schema)
+    unpack = partial(_unpack, inspected=inspected)
+    return archives.selectExpr(*ARCHIVE_KEYS, "zip_bytes").mapInArrow(unpack, from_arrow_schema(_RECORD))
 
 
 def export_records(archives: DataFrame, inspected: bool = False) -> DataFrame:
