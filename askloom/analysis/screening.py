@@ -7,8 +7,13 @@ from pyspark.sql import functions as F
 
 from askloom.analysis.common import RESPONSE
 from askloom.analysis.quality import count_grids, flag_careless, grid_columns, group_submissions, with_form_digest
-from askloom.operators.exports import Exports, export_columns, final_responses
-from askloom.operators.respondents import responses_with_facts, with_labels_of, with_questions_answered
+from askloom.operators.exports import Exports, export_columns, final_responses, is_leading_column
+from askloom.operators.respondents import (
+    responses_with_facts,
+    with_answer_rows,
+    with_labels_of,
+    with_questions_answered,
+)
 from askloom.operators.responses import ANSWER_COLUMNS, answers_of
 from askloom.session import materialize_table
 
@@ -30,11 +35,12 @@ _ID = ["SurveyID", "ResponseID"]
 
 def _evidence(exports: Exports, definitions: DataFrame) -> DataFrame:
     """One small row per response with all that any check needs, from one pass over the records."""
-    responses = with_labels_of(exports, responses_with_facts(exports), "Status")
+    responses = with_answer_rows(exports, with_labels_of(exports, responses_with_facts(exports), "Status"))
     answered = with_questions_answered(exports, responses).withColumn("is_empty", F.size("question_ids") == 0)
-    facts = ["Status", "finished", "is_empty", "seconds", "ended_at", "address", "digest"]
+    facts = ["Status", "finished", "is_empty", "seconds", "ended_at", "address", "digest", "answer_rows"]
     described = with_form_digest(exports, answered.drop("columns")).select(*RESPONSE, "labels", "codes", *facts)
-    return count_grids(exports, described, grid_columns(exports, definitions), facts)
+    columns = grid_columns(exports, definitions).filter(F.col("in_grid") | is_leading_column())
+    return count_grids(exports, described, columns, facts)
 
 
 def screen_responses(exports: Exports, definitions: DataFrame) -> DataFrame:
@@ -51,14 +57,15 @@ def screen_responses(exports: Exports, definitions: DataFrame) -> DataFrame:
         *RESPONSE,
         F.coalesce(F.get(reasons, 0), F.lit(KEPT)).alias("disposition"),
         reasons.alias("reasons"),
-        F.col("cells").alias("answer_rows"),
+        "answer_rows",
     )
 
 
 def screened_answers(exports: Exports, screened: DataFrame) -> DataFrame:
     """The final answers of some rows of `screen_responses`, with their `disposition`.
 
-    Verdicts go to the records' shards, and only the chosen responses are turned into cells.
+    Only the chosen responses are turned into cells. Run it with `JOINS_IN_SHARDS`, so that the verdicts go to the
+    records' shards; otherwise the records are shuffled twice more.
     """
     responses = final_responses(exports).join(screened.select(*RESPONSE, "disposition"), RESPONSE)
     return answers_of(exports, responses, export_columns(exports)).select("SurveyID", *ANSWER_COLUMNS, "disposition")

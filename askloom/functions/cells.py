@@ -22,6 +22,7 @@ _FLOAT_TEXT = rf"\A{SPACE}*+[+-]?(?:{_DECIMAL}|(?i:infinity|inf|nan)){SPACE}*+\z
 _PLAIN_NUMBER = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = r"[0-9]{2}:[0-9]{2}:[0-9]{2}"
+_UNIT_SEPARATOR = "\x1f"
 
 
 @cache
@@ -35,6 +36,26 @@ def present(cell: Column, markers: Sequence[str] = MISSING_MARKERS) -> Column:
     return F.when(~cell.isin(*marker_literals(*markers)), cell)
 
 
+def packed(cells: Column) -> Column:
+    """A record in a form that is cheap to shuffle: Spark spends more bytes on placing a short cell than on its text.
+
+    That is an array of one text with all cells. If they would not come back from it unchanged, the text is
+    null and the cells follow it as they are.
+    """
+    line, size = F.concat_ws(_UNIT_SEPARATOR, cells), F.array_size(cells)
+    # Looking for what no cell holds gives null, rather than false, if some cell is null.
+    has_no_null = F.array_contains(cells, _UNIT_SEPARATOR).eqNullSafe(False)
+    first_pieces = F.call_function("substring_index", line, F.lit(_UNIT_SEPARATOR), size)
+    splits_back = (size > 0) & (first_pieces == line) & F.is_valid_utf8(line)
+    as_they_are = F.concat(F.array(F.lit(None).cast("string")), cells)
+    return F.when(splits_back & has_no_null, F.array(line)).otherwise(as_they_are)
+
+
+def unpacked(record: Column) -> Column:
+    """The cells of a `packed` record."""
+    return F.coalesce(F.split(F.get(record, 0), _UNIT_SEPARATOR), F.slice(record, 2, F.array_size(record) - 1))
+
+
 def _is_number(text: Column, pattern: str) -> Column:
     """Whether a text matches a number pattern. Most codes are one digit, which needs no pattern."""
     return ((F.octet_length(text) == 1) & text.between("0", "9")) | text.rlike(pattern)

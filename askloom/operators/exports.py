@@ -9,6 +9,7 @@ records are placed once and cells never move:
 * Whatever is known per survey is copied to each of its shards. Pairing labels with codes, reading
   cells and grouping by response then all happen in place.
 * Records are paired whole, and turned into cells only afterwards and only for wanted columns.
+* The number of tasks grows with the cells, so that a task can sort or group its own in memory.
 
 Expressions that never change are built once, since every batch and stream step needs them again.
 """
@@ -25,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from askloom.functions import keys as key_rules
-from askloom.functions.cells import MISSING_MARKERS, export_time, present
+from askloom.functions.cells import MISSING_MARKERS, export_time, packed, present, unpacked
 from askloom.functions.headers import (
     FIRST_RESPONSE,
     ID_COLUMN,
@@ -35,7 +36,7 @@ from askloom.functions.headers import (
     position_of,
     record_names,
 )
-from askloom.session import materialize_measured
+from askloom.session import materialize_measured, shuffle_partitions
 
 # A survey is large, and is cut into shards, if it has more records than `LARGE_ABOVE` and more than
 # one in `MOST_LARGE_SURVEYS` of all records. There cannot be more large surveys than that.
@@ -43,6 +44,10 @@ LARGE_ABOVE = 10_000
 MOST_LARGE_SURVEYS = 100_000
 # Shards are this many times smaller than the limit, so that they spread evenly over the tasks.
 _SHARDS_AT_THE_LIMIT = 4
+# A task gets about this many cells of both exports at most. As long rows they take some 100 MB of memory.
+CELLS_PER_TASK = 1_000_000
+# With these settings, a join on shard and further columns leaves the records in their shards too.
+JOINS_IN_SHARDS = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 
 
 @dataclass(frozen=True)
@@ -57,6 +62,12 @@ class Exports:
     missing_markers: Sequence[str]
     id_positions: frozenset[int]  # where any export has its id
     time_positions: frozenset[int] = frozenset()  # where any export has the time that a cutoff goes by
+    n_cells: int = 0  # of all responses, going by the widths of their headers
+
+    def tasks(self) -> int:
+        """How many tasks the cells call for. As a multiple of the session's, each fills one folder of a table."""
+        usual = shuffle_partitions(self.records.sparkSession)
+        return usual * max(1, math.ceil(self.n_cells / (usual * CELLS_PER_TASK)))
 
     def cell(self, record: str, position: Column | str) -> Column:
         """The cell of a record at a position; null if it is missing or the record too short."""
@@ -76,9 +87,17 @@ class Exports:
         If those prove to be no more than `MOST_LARGE_SURVEYS`, their ids are broadcast and other records
         are dropped at the scan. Otherwise these drop out when they find no header.
         """
-        headers, measured = materialize_measured(self.headers.join(surveys, "SurveyID", "left_semi"), n=F.count("*"))
+        chosen = self.headers.join(surveys, "SurveyID", "left_semi")
+        headers, measured = materialize_measured(chosen, n=F.count("*"), cells=_cell_count())
         wanted = self.records.join(F.broadcast(headers.select("SurveyID")), "SurveyID", "left_semi")
-        return replace(self, headers=headers, records=wanted if measured["n"] <= MOST_LARGE_SURVEYS else self.records)
+        records = wanted if measured["n"] <= MOST_LARGE_SURVEYS else self.records
+        return replace(self, headers=headers, records=records, n_cells=measured["cells"])
+
+
+@cache
+def _cell_count() -> Column:
+    labels, codes = (f"zeroifnull({export}_responses * array_size({export}_names))" for export in ("label", "code"))
+    return F.expr(f"coalesce(sum({labels} + {codes}), 0)")
 
 
 @cache
@@ -158,14 +177,13 @@ def open_exports(
     `records` has `use_labels`, `record_no` and `cells`, and the `keys` that identify a pair of exports.
     """
     size = F.zeroifnull("label_responses") + F.zeroifnull("code_responses")
-    headers, measured = materialize_measured(
-        export_headers(records, keys), total=F.sum(size), largest=F.max(size), **_positions_used("id")
-    )
+    sizes = {"total": F.sum(size), "largest": F.max(size), "cells": _cell_count()}
+    headers, measured = materialize_measured(export_headers(records, keys), **sizes, **_positions_used("id"))
     limit = max(large_above, math.ceil((measured["total"] or 0) / MOST_LARGE_SURVEYS))
     shards = F.when(size > limit, F.ceil(size * _SHARDS_AT_THE_LIMIT / limit)).otherwise(1).cast("int")
     has_large, positions = (measured["largest"] or 0) > limit, frozenset(measured["label"] + measured["code"])
-    sharded = headers.withColumn("shards", shards)
-    return Exports(records, sharded, tuple(keys), limit, has_large, missing_markers, positions)
+    sharded, n_cells = headers.withColumn("shards", shards), measured["cells"]
+    return Exports(records, sharded, tuple(keys), limit, has_large, missing_markers, positions, n_cells=n_cells)
 
 
 def utc_time(instant: datetime) -> Column:
@@ -241,6 +259,12 @@ def export_columns(exports: Exports, carried: Sequence[str] = ()) -> DataFrame:
     return header_columns(exports.headers, [*exports.keys, "shards", *carried])
 
 
+@cache
+def is_leading_column() -> Column:
+    """True for up to three `export_columns` of a survey, of which each of `final_responses` has a cell in one."""
+    return F.expr("label_at = 0 OR code_at <= 1")
+
+
 def export_column_map(records: DataFrame) -> DataFrame:
     """One row per column of each labels export, with its unique name and the question id it stands for."""
     headers = export_headers(records.filter(F.col("use_labels") & is_header()))
@@ -301,13 +325,26 @@ def _assign_shards(exports: Exports, responses: DataFrame, last_takes_only: bool
     alike = response_id(exports) if last_takes_only else record_no
     thinned = (
         in_time(responses.join(large, keys))
-        .withColumns({"shard": shard_of(placed_by, F.col("shards")), "alike": alike})
+        .withColumns({"shard": shard_of(placed_by, F.col("shards")), "alike": alike, "cells": packed(F.col("cells"))})
         .groupBy("alike", *keys, "shard", "use_labels")
         .agg(F.max(record_no).alias("record_no"), F.max_by("cells", record_no).alias("cells"))
+        .withColumn("cells", unpacked(F.col("cells")))
     )
     return in_one_shard.join(large, keys, "left_anti").unionByName(thinned.drop("alike"))
 
 
+def _move_to_shards(exports: Exports, sharded: DataFrame) -> DataFrame:
+    """Shuffle records into `Exports.tasks`, unless they are so few that the usual tasks will do.
+
+    Spark would size the tasks by the compressed records, which take many times the room once they are unpivoted.
+    """
+    spark, cells = sharded.sparkSession, F.col("cells")
+    if exports.n_cells <= CELLS_PER_TASK * min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism):
+        return sharded
+    moved = sharded.withColumn("cells", packed(cells)).repartition(exports.tasks(), *exports.keys, "shard")
+    return moved.withColumn("cells", unpacked(cells))
+
+
 def export_body(exports: Exports, last_takes_only: bool = False) -> DataFrame:
     """The response records of all usable exports, in their shards and with their `ResponseID`.
 
@@ -317,7 +354,7 @@ def export_body(exports: Exports, last_takes_only: bool = False) -> DataFrame:
     keys, record = list(exports.keys), ["use_labels", "record_no", "cells"]
     sharded = _assign_shards(exports, exports.records.filter(is_response()).selectExpr(*keys, *record), last_takes_only)
     return (
-        in_time(join_shards(exports, sharded, layouts(exports), strategy="shuffle_hash"))
+        in_time(join_shards(exports, _move_to_shards(exports, sharded), layouts(exports), strategy="shuffle_hash"))
         .filter(own_export("label_id_at", "code_id_at").isNotNull())
         .withColumn("ResponseID", response_id(exports))
         .selectExpr(*keys, "shard", *record, "ResponseID", "use_labels OR code_columns > 1 AS has_cells")

@@ -49,6 +49,15 @@ def with_labels_of(exports: Exports, responses: DataFrame, *names: str) -> DataF
     return located.withColumns(labels).drop("labels_at")
 
 
+def with_answer_rows(exports: Exports, responses: DataFrame) -> DataFrame:
+    """Add `answer_rows`, the number of `export_columns` in which a response has a cell, without unpivoting it."""
+    places = F.col("label_at"), F.col("code_at"), F.coalesce("label_at", "code_at")
+    counts = F.array(*map(F.count, places)).alias("widths")
+    widths = export_columns(exports).groupBy(*exports.keys, "shards").agg(counts)
+    own = F.when(F.isnull("codes"), 0).when(F.isnull("labels"), 1).otherwise(2)
+    return join_shards(exports, responses, widths).withColumn("answer_rows", F.get("widths", own)).drop("widths")
+
+
 def question_columns(exports: Exports) -> DataFrame:
     """The `export_columns` that belong to a question."""
     return export_columns(exports).filter(F.isnotnull("question_id"))

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from askloom.analysis import identities, linking, picks, quality, screening
 from askloom.operators.codebooks import codebook
+from askloom.operators.exports import JOINS_IN_SHARDS
 from askloom.operators.respondents import responses_with_facts
 from askloom.plans.inputs import read_definitions, read_exports
-from askloom.session import meanwhile, output_folder
+from askloom.session import meanwhile, output_folder, settings_for_now
 from askloom.sinks.tables import also_writing, write_by_survey, write_table
 
 
@@ -115,6 +116,7 @@ def screened_responses(
     is_kept = verdicts["disposition"] == screening.KEPT
     clean, rejects = (screening.screened_answers(exports, verdicts.filter(chosen)) for chosen in (is_kept, ~is_kept))
     with (
+        settings_for_now(spark, JOINS_IN_SHARDS),
         also_writing(screening.disposition_counts(verdicts), f"{folder}/disposition_counts"),
         meanwhile(spark, lambda: write_by_survey(rejects, f"{folder}/rejects")),
     ):

@@ -154,8 +154,8 @@ def shuffled_rows(rows: DataFrame, *columns: str) -> int:
     return sum(node.metrics().apply("shuffleRecordsWritten").value() for node in carrying)
 
 
-def task_loads(spark: SparkSession, work: Callable[[], object]) -> list[list[int]]:
-    """Do some work, and list for each stage the rows that each task read from a shuffle, and those it wrote to one."""
+def task_metrics(spark: SparkSession, work: Callable[[], object]) -> list[list]:
+    """Do some work, and list for each stage Spark's metrics of each task."""
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setJobGroup(group, "measured by a test")
     try:
@@ -163,10 +163,17 @@ def task_loads(spark: SparkSession, work: Callable[[], object]) -> list[list[int
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
-    tracker, store, loads = context.statusTracker(), context._jsc.sc().statusStore(), []
+    tracker, store, stages = context.statusTracker(), context._jsc.sc().statusStore(), []
     for stage in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
         tasks = store.taskList(stage, 0, 1_000)
-        metrics = [tasks.apply(at).taskMetrics().get() for at in range(tasks.size())]
+        stages.append([tasks.apply(at).taskMetrics().get() for at in range(tasks.size())])
+    return stages
+
+
+def task_loads(spark: SparkSession, work: Callable[[], object]) -> list[list[int]]:
+    """Do some work, and list for each stage the rows that each task read from a shuffle, and those it wrote to one."""
+    loads = []
+    for metrics in task_metrics(spark, work):
         loads.append([task.shuffleReadMetrics().recordsRead() for task in metrics])
         loads.append([task.shuffleWriteMetrics().recordsWritten() for task in metrics])
     return [load for load in loads if any(load)]
