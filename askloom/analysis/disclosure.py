@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from askloom.analysis.common import RESPONSE
 from askloom.functions.text import folded
-from askloom.operators.exports import Exports, export_columns, final_responses
+from askloom.operators.exports import Exports, export_columns, final_responses, is_leading_column
 from askloom.operators.respondents import with_labels_of
 from askloom.operators.responses import answers_of
 from askloom.operators.scaling import lookup_join
@@ -31,10 +31,16 @@ def shareable_forms(exports: Exports, fields: Sequence[str] = PROFILE_FIELDS) ->
     """One row per response with its `profile` and its `answers`: the numbers in question columns without typed text."""
     profile = F.array(*(F.coalesce(F.nullif(folded(F.col(name)), F.lit("")), F.lit(NO_VALUE)) for name in fields))
     responses = with_labels_of(exports, final_responses(exports), *fields).withColumn("profile", profile)
-    cells = answers_of(exports, responses.drop(*fields), export_columns(exports))
-    is_shareable = F.isnotnull("num_value") & F.isnotnull("question_id") & ~F.col("item").contains("TEXT")
-    answers = F.sort_array(F.collect_list(F.when(is_shareable, F.struct(*_ANSWER))))
-    return cells.groupBy(*RESPONSE, "profile").agg(answers.alias("answers"))
+    is_coded = F.isnotnull("question_id") & ~F.col("item").contains("TEXT")
+    cells = answers_of(exports, responses.drop(*fields), export_columns(exports).filter(is_coded | is_leading_column()))
+    # Spark sorts the cells to gather them, so only a response's leading ones carry its profile.
+    slim = cells.select(
+        *RESPONSE,
+        F.when(is_leading_column(), F.col("profile")).alias("profile"),
+        F.when(is_coded & F.isnotnull("num_value"), F.struct(*_ANSWER)).alias("answer"),
+    )
+    answers = F.sort_array(F.collect_list("answer"))
+    return slim.groupBy(*RESPONSE).agg(F.first("profile", ignorenulls=True).alias("profile"), answers.alias("answers"))
 
 
 def safe_profiles(forms: DataFrame, n_fields: int, k: int) -> DataFrame:

@@ -34,6 +34,15 @@ def gathered_by_bucket(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_bucket", bucket).hint("rebalance", "_bucket").drop("_bucket")
 
 
+def in_bucket_ranges(rows: DataFrame, tasks: int, *order: str) -> DataFrame:
+    """Like `gathered_by_bucket`, for rows that multiply before they are written, so that their size misleads Spark.
+
+    Each of so many tasks gets an equal stretch of the table in its written order. `rows` is read twice.
+    """
+    bucket = _bucket(F.col("SurveyID"), F.lit(shuffle_partitions(rows.sparkSession)))
+    return rows.repartitionByRange(tasks, bucket, "SurveyID", *order)
+
+
 def survey_writer(rows: DataFrame, *order: str) -> DataFrameWriter:
     """A writer that lays rows out so that `select_survey` can skip nearly all of the table.
 
