@@ -15,6 +15,8 @@ from askloom.operators.exports import Exports, final_responses
 from askloom.operators.questions import display_markup, exported_codes, is_single_choice, question_rows
 from askloom.operators.respondents import question_columns, responses_with_facts
 from askloom.operators.responses import answers_of
+from askloom.operators.scaling import likely_matches
+from askloom.session import materialize_table
 
 _QUESTION = (
     "QuestionType string, Selector string, Choices map<string,string>, RecodeValues map<string,string>, "
@@ -22,11 +24,13 @@ _QUESTION = (
     "Validation struct<Settings: struct<ForceResponse: string>>"
 )
 _CHOICE_LOCATOR = r"\Aq://([^/]+)/SelectableChoice/([^/]+)\z"
+_ITEM = ["SurveyID", "version_no", "QID", "CQID"]
 
 
 def _described_columns(exports: Exports, definitions: DataFrame) -> DataFrame:
     """The question columns with their question's members, and the choice that the column itself stands for."""
-    questions = by_question_id(question_rows(definitions, _QUESTION)).select(*QUESTION, "question.*")
+    # Spark pushes no filter through `inline`. It would otherwise parse a question anew for each member that is tested.
+    questions = by_question_id(question_rows(definitions, _QUESTION)).select(*QUESTION, F.inline(F.array("question")))
     choices = questions.withColumns(
         {
             "choice_ids": F.coalesce(F.map_keys("Choices"), F.array()),
@@ -118,18 +122,35 @@ def routing_check(exports: Exports, definitions: DataFrame) -> DataFrame:
     return asked.select("SurveyID", "ResponseID", "question_id", "shown", "answered", violation.alias("violation"))
 
 
-def harmonised_trend(exports: Exports, definitions: DataFrame, versions: DataFrame, groups: DataFrame) -> DataFrame:
-    """The picks of single-choice questions by the `groups` of their response's version, and by quarter."""
-    columns = _described_columns(exports, definitions).filter(is_single_choice())
-    answers = answers_of(exports, responses_with_facts(exports).dropna(subset="ended_at"), columns)
+def single_choice_columns(exports: Exports, definitions: DataFrame) -> DataFrame:
+    """The columns of single-choice questions, with what it takes to tell their picks. This runs a Spark job."""
+    exported = likely_matches(definitions, exports.headers, ["SurveyID"])
+    columns = _described_columns(exports, exported).filter(is_single_choice())
+    choices = ["choice_ids", "choice_codes", "coded_texts", "own_key", "own_option"]
+    return materialize_table(columns.select(*question_columns(exports).columns, *choices))
+
+
+def quarterly_picks(exports: Exports, columns: DataFrame, versions: DataFrame) -> DataFrame:
+    """The `count` of each pick in `single_choice_columns`, by version and quarter. This runs a Spark job.
+
+    When a response started matters only in a survey with several versions. All other picks add up in their shards.
+    """
+    revised = versions.filter("version_no = 2").select("SurveyID", F.lit(True).alias("revised"))
+    ended = responses_with_facts(exports).dropna(subset="ended_at")
+    ended = ended.withColumn("end_quarter", quarter_of(F.col("ended_at")))
+    answers = answers_of(exports, ended, columns.join(revised, "SurveyID", "left"))
+    answers = answers.withColumn("started_at", F.when(F.col("revised"), F.col("started_at")))
     picks = answers.select("*", F.inline(_picks())).dropna(subset="option_id")
-    chosen = F.collect_list(F.struct(F.col("question_id").alias("QID"), F.col("repaired_key").alias("CQID")))
-    quarter = quarter_of(F.col("ended_at")).alias("end_quarter")
-    forms = picks.groupBy(*RESPONSE, "started_at", quarter).agg(chosen.alias("chosen"))
-    dated = with_version(forms.drop("shard", "ResponseID"), versions).select("*", F.inline("chosen"))
+    moment = ["SurveyID", "shard", "started_at", "end_quarter"]
+    counted = picks.groupBy(*moment, F.col("question_id").alias("QID"), F.col("repaired_key").alias("CQID")).count()
+    gathered = counted.groupBy(moment).agg(F.collect_list(F.struct("QID", "CQID", "count")).alias("chosen"))
+    dated = with_version(gathered.drop("shard"), versions).select("*", F.inline("chosen"))
+    return materialize_table(dated.groupBy(*_ITEM, "end_quarter").agg(F.sum("count").alias("count")))
+
 
-    item, trend = ["SurveyID", "version_no", "QID", "CQID"], ["question_group", "end_quarter"]
-    grouped = dated.groupBy(*item, "end_quarter").count().join(groups, item)
+def harmonised_trend(counts: DataFrame, groups: DataFrame) -> DataFrame:
+    """The `quarterly_picks` pooled by the `groups` of their response's version."""
+    grouped, trend = counts.join(groups, _ITEM), ["question_group", "end_quarter"]
     pooled = grouped.groupBy("question_group", "choice_group", "end_quarter").agg(
         F.sum("count").alias("picks"), F.count_distinct("SurveyID").alias("surveys")
     )

@@ -112,16 +112,26 @@ def _group_choices(shown: DataFrame) -> DataFrame:
     return named.select(*_ASKED, "CQID", "Display", _fingerprint("question_group", identity).alias("choice_group"))
 
 
-def grouped_questions(versions: DataFrame, judgements: DataFrame | None = None) -> DataFrame:
+def grouped_questions(
+    versions: DataFrame, judgements: DataFrame | None = None, around: DataFrame | None = None
+) -> DataFrame:
     """One row per choice, or choiceless question, of every one of `definition_versions`.
 
     Rows with the same `question_group` and `choice_group` can be put on one trend. The ids depend only
     on the input. `judgements` holds people's opinions on pairs of questions.
+
+    `around` keeps just the groups that hold one of these `SurveyID`s and `QID`s. Their rows are the same: all questions
+    are still grouped, and choices match only within a group, so those of other groups need not be read.
     """
     definitions = versions.select("SurveyID", "version_no", "body")
     texts = question_texts(definitions).withColumn("text_id", _fingerprint(_ascii_lower("QuestionText")))
     questions = _group_questions(materialize_table(texts), judgements)
-    shown = question_choices(definitions).select(*_ASKED, "CQID", "Display")
+    kept = None
+    if around is not None:
+        groups = questions.join(around, ["SurveyID", "QID"], "left_semi").select("question_group").distinct()
+        questions = materialize_table(lookup_join(questions, groups, ["question_group"], "left_semi"))
+        kept = questions.select(_ASKED)
+    shown = question_choices(definitions, kept).select(*_ASKED, "CQID", "Display")
     choices = _group_choices(shown.join(questions.select(*_ASKED, "question_group"), _ASKED))
     is_choice = F.col("CQID") != F.col("QID")
     return questions.join(choices, _ASKED, "left").select(

@@ -146,9 +146,11 @@ def with_choices(questions: DataFrame) -> DataFrame:
     return listed.select(*kept, *CHOICE_COLUMNS)
 
 
-def question_choices(definitions: DataFrame) -> DataFrame:
-    """One row per choice of every question and sub-question."""
-    return with_choices(question_rows(definitions)).dropna(subset="CQID")
+def question_choices(definitions: DataFrame, only: DataFrame | None = None) -> DataFrame:
+    """One row per choice of every question and sub-question, or `only` of the questions with these keys and `QID`."""
+    questions = question_rows(definitions)
+    chosen = questions if only is None else questions.join(only, only.columns, "left_semi")
+    return with_choices(chosen).dropna(subset="CQID")
 
 
 def translation_coverage(definitions: DataFrame) -> DataFrame:

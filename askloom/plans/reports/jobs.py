@@ -10,6 +10,7 @@ from askloom.analysis import association, comments, fieldwork, linking, picks, t
 from askloom.models import harmonise, rankings, topics
 from askloom.operators.respondents import responses_with_facts
 from askloom.plans.inputs import DEFAULT_LEARNED_BEFORE, read_definitions, read_exports, read_judgements, read_versions
+from askloom.session import meanwhile
 
 
 def _labelled_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,9 +158,12 @@ def harmonised_trend(
     Questions and choices are the groups of `harmonised_questions`, in the version under which a response
     started, or the first if that is unknown. A response counts in the quarter in which it ended.
     """
-    versions = read_versions(spark, data_dir)
-    groups = harmonise.grouped_questions(versions, read_judgements(spark, data_dir, learned_before))
-    return picks.harmonised_trend(read_exports(spark, data_dir), read_definitions(spark, data_dir), versions, groups)
+    exports, versions = read_exports(spark, data_dir), read_versions(spark, data_dir)
+    columns = picks.single_choice_columns(exports, read_definitions(spark, data_dir))
+    asked = columns.selectExpr("SurveyID", "question_id AS QID")
+    with meanwhile(spark, lambda: picks.quarterly_picks(exports, columns, versions)) as counting:
+        groups = harmonise.grouped_questions(versions, read_judgements(spark, data_dir, learned_before), asked)
+    return picks.harmonised_trend(counting.result(), groups)
 
 
 def question_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

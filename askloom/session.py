@@ -6,7 +6,7 @@ import sys
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -56,15 +56,15 @@ def settings_for_now(spark: SparkSession, settings: Mapping[str, object]) -> Ite
 
 
 @contextmanager
-def meanwhile(spark: SparkSession, step: Callable[[], object]) -> Iterator[None]:
+def meanwhile(spark: SparkSession, step: Callable[[], object]) -> Iterator[Future]:
     """Run a step that the block does not depend on at the same time, on the cores that the block leaves idle.
 
     The step's jobs belong to the caller's job group. The block ends only once the step has, even if
-    it fails itself, and otherwise raises whatever the step raised.
+    it fails itself, and otherwise raises whatever the step raised. The future then holds the step's result.
     """
     with ThreadPoolExecutor(1) as thread:
         running = thread.submit(inheritable_thread_target(spark)(step))
-        yield
+        yield running
     running.result()
 
 
