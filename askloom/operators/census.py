@@ -55,14 +55,16 @@ def _summaries(exports: Exports) -> DataFrame:
     export = [*exports.keys, "use_labels"]
     places = F.explode(F.lit(sorted(exports.id_positions)).cast("array<int>"))
     times = {f"time_{at}": export_time(F.get("cells", at)) for at in exports.time_positions}
-    cells = exports.records.filter(is_response()).withColumns(times | {"at": places})
+    tried = exports.records.filter(is_response()).withColumns(times | {"at": places})
     groups = [*export, "at"]
+    # Spark sorts the rows of a task that fills many summaries, so all other cells are dropped first.
+    cells = tried.select(*groups, *times, F.get("cells", "at").alias("cell"))
     if exports.has_large_surveys:
         large = exports.headers.filter("shards > 1").select(*exports.keys, "shards")
         cells = cells.join(F.broadcast(large), list(exports.keys), "left")
-        groups.append(shard_of(F.get("cells", "at"), F.col("shards")).alias("shard"))
+        groups.append(shard_of(F.col("cell"), F.col("shards")).alias("shard"))
     listed = min(math.ceil(exports.large_above / FLOOD_TAKES), _MOST_COUNTERS // _COUNTERS_PER_FLOOD)
-    frequent = f"approx_top_k(get(cells, at), {listed}, {listed * _COUNTERS_PER_FLOOD})"
+    frequent = f"approx_top_k(cell, {listed}, {listed * _COUNTERS_PER_FLOOD})"
     summary = [f"filter({frequent}, entry -> entry.count > {FLOOD_TAKES}).item AS frequent"]
     if times:
         earliest = ", ".join(f"{at}, min(time_{at})" for at in exports.time_positions)
