@@ -14,7 +14,7 @@ from askloom.operators import codebooks, exports, respondents, responses
 from askloom.plans.inputs import read_definitions, read_exports
 from askloom.session import materialize_table, output_folder
 from askloom.sinks.analysis_files import write_survey_files
-from askloom.sinks.tables import also_writing, in_bucket_ranges, write_by_survey, write_table
+from askloom.sinks.tables import also_writing, gathered_by_bucket, in_bucket_ranges, write_by_survey, write_table
 from askloom.sources.tables import read_table
 
 DEFAULT_CUTOFF = datetime(2024, 3, 31, 23, 59, 59)
@@ -121,7 +121,11 @@ def deidentified_release(
     opened = read_exports(spark, data_dir)
     forms = materialize_table(disclosure.shareable_forms(opened))
     judged = materialize_table(disclosure.with_release(forms, k, secret))
+    if opened.n_cells > exports.CELLS_PER_TASK:
+        placed = in_bucket_ranges(judged.filter("released"), opened.tasks(), "pseudonym")
+    else:
+        placed = gathered_by_bucket(judged)
     # Ordering by pseudonym leaves no trace of the order of the ids.
-    answers = disclosure.released_answers(in_bucket_ranges(judged.filter("released"), opened.tasks(), "pseudonym"))
+    answers = disclosure.released_answers(placed)
     disclosure.check_anonymity(write_by_survey(answers, f"{folder}/release", "pseudonym"), k)
     return write_table(judged.drop("answers"), f"{folder}/private/links")
